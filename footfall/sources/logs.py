@@ -1,0 +1,17 @@
+"""Copies of the action log, divided by load date."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from footfall.functions.kinds import LOAD_DATE
+from footfall.sources.folders import Folder
+
+
+def write_log(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Write log rows to a new folder and return them as stored, with their ``load_date``.
+
+    The files keep the ``date`` column itself, because a folder name cannot tell an empty date from a missing one.
+    An existing folder is refused, so a job can never write over its input.
+    """
+    return folder.create_table(rows.selectExpr("*", f"{LOAD_DATE} AS load_date"), "load_date")
