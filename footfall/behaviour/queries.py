@@ -9,6 +9,7 @@ from footfall.operators.sampling import DEFAULT_SEED, draw_full_sample
 from footfall.operators.sessions import form_sessions
 from footfall.sources.folders import output_folder
 from footfall.sources.shop import Shop
+from footfall.sources.tables import create_table
 
 
 def daily_session_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,8 @@ def top_sessions_every_category(spark: SparkSession, data_dir: str) -> DataFrame
 def robot_free_category_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the list of robot sessions, and show how the category ranking changes without them."""
     actions, folder = Shop.in_folder(spark, data_dir).actions, output_folder(spark, "robots", output_dir)
-    return merchandise.ranking_without(actions, (folder / "robot_sessions").create_table(merchandise.find_robots(actions)))
+    robots = create_table(merchandise.find_robots(actions), folder / "robot_sessions")
+    return merchandise.ranking_without(actions, robots)
 
 
 def top_categories_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

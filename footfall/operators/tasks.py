@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.parsing import id_list, integer, json_object, text_list, valid_date
-from footfall.sources.staging import literal_table
+from footfall.sources.tables import literal_table
 
 BATCH_SIZE = 100
 

@@ -13,7 +13,8 @@ from footfall.operators.categories import TOP_LIMIT
 from footfall.operators.pairs import count_pairs
 from footfall.operators.ranking import top_rows
 from footfall.plans.analysis import Analysis
-from footfall.sources.staging import checkpoint, literal_table
+from footfall.sources.staging import checkpoint
+from footfall.sources.tables import literal_table
 
 
 def overlap(cohort: DataFrame, task_ids: Sequence[int]) -> DataFrame:

@@ -12,9 +12,8 @@ from footfall.operators.tasks import BATCH_SIZE, REJECTION_REASONS, TaskBatch, p
 from footfall.plans.analysis import DEFAULT_SETTINGS, Analysis, ReportSettings
 from footfall.sources import results
 from footfall.sources.results import ResultStore, TaskTable
-from footfall.sources.schemas import ddl
 from footfall.sources.shop import Shop
-from footfall.sources.staging import literal_table
+from footfall.sources.tables import stored_rows
 
 ALL_PARTS = (
     results.STATS,
@@ -93,10 +92,7 @@ def run_queue(
 
 def read_journal(store: ResultStore) -> DataFrame:
     """What the queue has recorded so far: ``task_id``, ``outcome`` and, for rejected tasks, ``reason``."""
-    folder = store.folder / _JOURNAL
-    if not folder.exists():
-        return literal_table(folder.spark, _JOURNAL_COLUMNS)
-    return folder.spark.read.schema(ddl(_JOURNAL_COLUMNS)).parquet(folder.path)
+    return stored_rows(store.folder / _JOURNAL, _JOURNAL_COLUMNS)
 
 
 def stored_sizes(store: ResultStore) -> DataFrame:

@@ -7,7 +7,7 @@ import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._hadoop_path).isFile()
+
     def uri(self) -> str:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._hadoop_path).toString()
@@ -40,11 +43,6 @@ class Folder:
         matches = self._files.globStatus((self / pattern)._hadoop_path)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def create_table(self, rows: DataFrame, *partitions: str) -> DataFrame:
-        """Write rows here as a new Parquet table and return them as stored. An existing folder is refused."""
-        rows.write.partitionBy(list(partitions)).parquet(self.path)
-        return self.spark.read.schema(rows.schema).parquet(self.path)
-
     def read_text(self, name: str) -> str:
         stream = self._files.open((self / name)._hadoop_path)
         try:

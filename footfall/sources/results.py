@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from footfall.functions.bands import BANDS
 from footfall.sources.folders import Folder
-from footfall.sources.schemas import ACTION_COLUMNS, ddl
-from footfall.sources.staging import checkpoint, literal_table
+from footfall.sources.schemas import ACTION_COLUMNS
+from footfall.sources.staging import checkpoint
+from footfall.sources.tables import replace_partitions, stored_rows
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,22 +78,18 @@ class ResultStore:
             for task_id in stored - filled:
                 rows.drop("task_id").limit(0).write.parquet(self._task_folder(table, task_id).path, mode="overwrite")
 
-        partitions = ["task_id"]
         if table.origin:
             rows = rows.selectExpr("*", f"'{table.origin}' AS origin")
-            partitions.append("origin")
-        writer = rows.hint("rebalance", "task_id").write.partitionBy(*partitions)
-        writer.option("partitionOverwriteMode", "dynamic").parquet((self.folder / table.name).path, mode="overwrite")
+            replace_partitions(rows, self.folder / table.name, "task_id", "origin")
+        else:
+            replace_partitions(rows, self.folder / table.name, "task_id")
 
     def read(self, table: TaskTable) -> DataFrame:
         """The stored rows of all tasks. A filter on ``task_id`` reads only that task's folder."""
-        spark, folder = self.folder.spark, self.folder / table.name
-        if not folder.exists():
-            return literal_table(spark, table.columns)
         if table.origin is None:
-            return table.shape(spark.read.schema(ddl(table.columns)).parquet(folder.path))
-        rows = spark.read.schema(ddl({**table.columns, "origin": "string"})).parquet(folder.path)
-        return table.shape(rows.where(f"origin = '{table.origin}'"))
+            return stored_rows(self.folder / table.name, table.columns)
+        rows = stored_rows(self.folder / table.name, {**table.columns, "origin": "string"})
+        return rows.where(f"origin = '{table.origin}'").drop("origin")
 
     def _task_folder(self, table: TaskTable, task_id: int) -> Folder:
         folder = self.folder / table.name / f"task_id={task_id}"

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from footfall.sources.folders import output_folder, shared_root
-from footfall.sources.schemas import ddl
+from footfall.sources.tables import create_table
 
 _LITERAL_ROWS = 50_000
 
@@ -31,10 +26,4 @@ def stage(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
     spark = frame.sparkSession
     if max_rows is not None and max_rows <= _LITERAL_ROWS:
         return spark.createDataFrame(frame.toArrow(), frame.schema)
-    return output_folder(spark, "staging/frame").create_table(frame)
-
-
-def literal_table(spark: SparkSession, columns: Mapping[str, str], rows: Sequence[Mapping] = ()) -> DataFrame:
-    """A few rows as a table of known size, which Spark reads without starting Python workers."""
-    schema = StructType.fromDDL(ddl(columns))
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+    return create_table(frame, output_folder(spark, "staging/frame"))

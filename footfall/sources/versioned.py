@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from footfall.functions.columns import over
 from footfall.sources.folders import Folder
 from footfall.sources.schemas import ddl
-from footfall.sources.staging import literal_table
+from footfall.sources.tables import literal_table
 
 
 class Ledger:
@@ -36,6 +36,7 @@ class VersionedTable:
     An update is written to a folder of its own and counts once the ledger names it, so a stop leaves the old or the
     new table. Readers take each key from its latest update. After ``max_parts`` updates the next one writes the
     table in full, which bounds the work of reading. Folders that the last note does not name may be expired.
+    A table without key columns is replaced as a whole by every update.
     """
 
     def __init__(self, folder: Folder, columns: Mapping[str, str], key: Sequence[str], max_parts: int = 16):
@@ -62,7 +63,9 @@ class VersionedTable:
         version, parts = self._ledger.length + 1, self._parts
         typed = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._columns.items())
         update = rows.selectExpr(*typed, f"{version}L AS version")
-        if len(parts) >= self._max_parts:
+        if not self._key:
+            parts = []
+        elif len(parts) >= self._max_parts:
             update, parts = self._latest(self._stored().unionByName(update)), []
         part = f"v{version}-{uuid.uuid4().hex}"
         update.write.parquet((self._folder / part).path)

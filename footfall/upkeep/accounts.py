@@ -13,9 +13,9 @@ from footfall.operators.sequences import with_latest
 from footfall.operators.sessions import form_sessions
 from footfall.sources import schemas
 from footfall.sources.folders import Folder
-from footfall.sources.logs import write_log
 from footfall.sources.schemas import PROFILE_COLUMNS, USER_COLUMNS
 from footfall.sources.staging import checkpoint, stage
+from footfall.sources.tables import create_log, create_table
 from footfall.sources.versioned import VersionedTable
 
 _IS_DELETE = "change_type <=> 'delete'"
@@ -96,8 +96,8 @@ def erase(log: DataFrame, users: DataFrame, changes: DataFrame, folder: Folder)
         by_user, closed_sessions.selectExpr("session_id", "user_id AS inherited"), ["session_id"], "left", skew_like=log
     ).selectExpr(*log.columns, f"IF({HAS_USER}, own, inherited) AS closed_owner")
 
-    kept_log = write_log(owned.where("closed_owner IS NULL").drop("closed_owner"), folder / schemas.LOG)
-    kept_users = (folder / schemas.USERS).create_table(users.join(closed, "user_id", "left_anti"))
+    kept_log = create_log(owned.where("closed_owner IS NULL").drop("closed_owner"), folder / schemas.LOG)
+    kept_users = create_table(users.join(closed, "user_id", "left_anti"), folder / schemas.USERS)
 
     erased = (
         owned.where("closed_owner IS NOT NULL")

@@ -17,8 +17,8 @@ from footfall.operators.actions import timed, typed
 from footfall.operators.categories import CATEGORY_COUNTS, touches
 from footfall.operators.sessions import FROM_PARTS, SESSION_COLUMNS, form_sessions
 from footfall.sources.folders import Folder
-from footfall.sources.schemas import ddl
 from footfall.sources.staging import checkpoint
+from footfall.sources.tables import replace_partitions, stored_rows
 from footfall.sources.versioned import VersionedTable
 
 
@@ -94,9 +94,7 @@ class DailyCategoryTable(LoadedTable):
         self._daily = folder / "daily"
 
     def read(self) -> DataFrame:
-        if not self._daily.exists():
-            return self._table.read()
-        return self._daily.spark.read.schema(ddl(self._COLUMNS)).parquet(self._daily.path).select(*self._COLUMNS)
+        return stored_rows(self._daily, self._COLUMNS)
 
     def _merge(self, actions: DataFrame) -> DataFrame:
         dated = timed(actions).selectExpr("*", f"{day_of('moment')} AS action_day")
@@ -112,6 +110,5 @@ class DailyCategoryTable(LoadedTable):
             .groupBy("action_day", "category_id")
             .agg(*totals(*self._MEASURES))
         )
-        by_day = restated.hint("rebalance", "action_day").write.partitionBy("action_day")
-        by_day.option("partitionOverwriteMode", "dynamic").parquet(self._daily.path, mode="overwrite")
+        replace_partitions(restated, self._daily, "action_day")
         return restated

@@ -11,8 +11,8 @@ from footfall.functions.parsing import id_list, valid_date, valid_time
 from footfall.operators.actions import ID_LISTS, timed
 from footfall.operators.joins import lookup_join
 from footfall.sources.folders import Folder
-from footfall.sources.logs import write_log
 from footfall.sources.schemas import ACTION_COLUMNS
+from footfall.sources.tables import create_log
 
 # The faults that send a raw row to the quarantine.
 FAULTS = {
@@ -30,9 +30,9 @@ def audit(log: DataFrame, users: DataFrame, folder: Folder) -> DataFrame:
     """
     found = ", ".join(f"IF({test}, '{fault}', NULL)" for fault, test in FAULTS.items())
     faulty = " OR ".join(FAULTS.values())
-    accepted = write_log(log.where(f"({faulty}) IS NOT TRUE"), folder / "accepted")
+    accepted = create_log(log.where(f"({faulty}) IS NOT TRUE"), folder / "accepted")
     rejected = log.where(faulty).selectExpr("*", f"array_compact(array({found})) AS reasons")
-    written = accepted.unionByName(write_log(rejected, folder / "quarantine"), allowMissingColumns=True)
+    written = accepted.unionByName(create_log(rejected, folder / "quarantine"), allowMissingColumns=True)
     return (
         lookup_join(written, users.selectExpr("user_id", "true AS is_known"), ["user_id"], "left")
         .groupBy("load_date")
@@ -57,7 +57,7 @@ def without_copies(log: DataFrame) -> DataFrame:
 
 def deduplicate(log: DataFrame, folder: Folder) -> DataFrame:
     """Write the log without copies to ``folder``, and count the rows that each load date kept and lost."""
-    kept = write_log(without_copies(log).hint("rebalance", "date"), folder).selectExpr("load_date", "true AS is_kept")
+    kept = create_log(without_copies(log).hint("rebalance", "date"), folder).selectExpr("load_date", "true AS is_kept")
     return (
         log.selectExpr(f"{LOAD_DATE} AS load_date", "false AS is_kept")
         .unionByName(kept)
