@@ -33,11 +33,12 @@ def _first_rows(frame: DataFrame, by: Sequence[str], order: Sequence[str], limit
 
 def rank_all(frame: DataFrame, order: Sequence[str], rank: str, rank_type: str = "INT") -> DataFrame:
     """Number all rows from 1 in ``order``: a parallel sort, plus the number of rows before each sorted partition."""
-    placed = checkpoint(frame.orderBy(*sort_columns(order)).selectExpr("*", "monotonically_increasing_id() AS place"))
-    part = f"CAST(shiftright(place, {_ROW_BITS}) AS INT)"
+    in_order = frame.orderBy(*sort_columns(order))
+    placed = checkpoint(in_order.selectExpr("*", "monotonically_increasing_id() AS _row_id"))
+    part = f"CAST(shiftright(_row_id, {_ROW_BITS}) AS INT)"
     sizes = dict(placed.selectExpr(f"{part} AS part").groupBy("part").count().collect())
     before = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    number = f"array({', '.join(map(str, before))})[{part}] + (place & {2**_ROW_BITS - 1}) + 1"
+    number = f"array({', '.join(map(str, before))})[{part}] + (_row_id & {2**_ROW_BITS - 1}) + 1"
     return placed.selectExpr(*frame.columns, f"CAST({number} AS {rank_type}) AS {rank}")
 
 

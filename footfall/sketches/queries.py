@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.sampling import DEFAULT_SEED
-from footfall.sketches import keywords, reach, sessions
+from footfall.sketches import keywords, lookalikes, reach, sessions
 from footfall.sources.folders import output_folder
 from footfall.sources.shop import Shop
 from footfall.sources.tables import create_table
@@ -35,3 +35,8 @@ def approx_session_stats_preview(spark: SparkSession, data_dir: str, seed: int =
 def approx_heavy_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords that make up at least a thousandth of all searches."""
     return keywords.heavy_keywords(Shop.in_folder(spark, data_dir).log)
+
+
+def lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user, up to five others who browse much the same categories, to widen an audience."""
+    return lookalikes.find_lookalikes(Shop.in_folder(spark, data_dir).log)

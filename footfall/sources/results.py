@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.bands import BANDS
-from footfall.sources.folders import Folder
+from footfall.sources.folders import Folder, output_folder
 from footfall.sources.schemas import ACTION_COLUMNS
 from footfall.sources.staging import checkpoint
 from footfall.sources.tables import replace_partitions, stored_rows
@@ -65,6 +65,11 @@ class ResultStore:
     def __init__(self, folder: Folder):
         self.folder = folder
 
+    @classmethod
+    def at(cls, spark: SparkSession, output_dir: str | None) -> ResultStore:
+        """The store in ``output_dir``, or else a new one under the shared root."""
+        return cls(output_folder(spark, "results", output_dir))
+
     def replace(self, table: TaskTable, task_ids: Sequence[int], rows: DataFrame) -> None:
         """Make ``rows`` the only rows of these tasks, even where a task now has none. Other tasks are not touched.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -84,3 +84,13 @@ class VersionedTable:
     def _latest(self, stored: DataFrame) -> DataFrame:
         ranked = stored.selectExpr("*", f"rank() {over(self._key, ['version DESC'])} AS recency")
         return ranked.where("recency = 1").drop("recency")
+
+
+def build_once(folder: Folder, build: Callable[[Folder], object]) -> Folder:
+    """The place inside ``folder`` that ``build`` has filled. It is only called if no earlier call ran to its end."""
+    ledger = Ledger(folder / "_ledger")
+    if not ledger.note:
+        attempt = f"build-{uuid.uuid4().hex}"
+        build(folder / attempt)
+        ledger.record(complete=attempt)
+    return folder / ledger.note["complete"]

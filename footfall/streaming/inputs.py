@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
-import uuid
 
 from pyspark.sql import DataFrame
 
 from footfall.sources import schemas
 from footfall.sources.folders import Folder
 from footfall.sources.shop import read_table, table_path
-from footfall.sources.versioned import Ledger
+from footfall.sources.versioned import build_once
 
 
 def stream_table(data_dir: str, table: str, folder: Folder, batches: int = 3) -> DataFrame:
@@ -19,16 +18,14 @@ def stream_table(data_dir: str, table: str, folder: Folder, batches: int = 3) ->
     A table that is a folder is followed in place, files that are added later included. A single file cannot arrive
     in batches, so its rows are first cut, once and in their order, into smaller files under ``folder``.
     """
-    spark = folder.spark
+    spark, schema = folder.spark, schemas.ddl(schemas.INPUT_TABLES[table])
+
+    def cut(pieces: Folder) -> None:
+        rows = read_table(spark, data_dir, table)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(pieces.path)
+
     source = Folder(spark, table_path(data_dir, table))
     if source.is_file():
-        ledger = Ledger(folder / "_ledger")
-        if not ledger.note:
-            rows, name = read_table(spark, data_dir, table), f"pieces-{uuid.uuid4().hex}"
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet((folder / name).path)
-            ledger.record(pieces=name)
-        source = folder / ledger.note["pieces"]
-
-    schema = schemas.ddl(schemas.INPUT_TABLES[table])
+        source = build_once(folder, cut)
     files = len(spark.read.schema(schema).parquet(source.path).inputFiles())
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(files / batches) or 1).parquet(source.path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max(files // batches, 1)).parquet(source.path)
