@@ -4,6 +4,8 @@ A *moment* is a whole number of seconds since 1970 on that clock. ``timestampdif
 ``date_format`` are avoided on purpose: they pass through the session's zone and shift times in its skipped hour.
 """
 
+from datetime import date
+
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
@@ -11,6 +13,11 @@ DAY = 86400
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
+def start_of(day: date) -> int:
+    """The moment at which a given day begins."""
+    return (day - date(1970, 1, 1)).days * DAY
+
+
 def seconds_between(start: str, end: str) -> str:
     """Whole seconds from one time to another."""
     return f"CAST({end} - {start} AS BIGINT)"
