@@ -29,32 +29,17 @@ DEFAULT_TASK_ID = 2
 COHORT_EXPORT = TaskTable("cohort_actions", {"task_id": "bigint", **schemas.INPUT_TABLES[schemas.LOG]})
 
 
-def store_for_all_tasks(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    *tables: TaskTable,
-    settings: ReportSettings = DEFAULT_SETTINGS,
-) -> tuple[ResultStore, list[Analysis]]:
-    """Write some result tables for all runnable tasks; returns the store and the analyses behind its rows."""
-    store = ResultStore(output_folder(spark, "results", output_dir))
-    batches = list(analyses(Shop.in_folder(spark, data_dir), settings))
-    for analysis in batches:
-        runs.store_results(analysis, store, tables)
-    return store, batches
-
-
 def run_task(
     spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID, output_dir: str | None = None
 ) -> DataFrame:
     """Run one task to its five result tables, and give an overview of them per top category."""
-    store = ResultStore(output_folder(spark, "results", output_dir))
+    store = ResultStore.at(spark, output_dir)
     return runs.run_one(catalog.register_views(spark, data_dir), task_id, store)
 
 
 def run_task_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all tasks that are not done yet, set broken ones aside, and give every task's outcome."""
-    store = ResultStore(output_folder(spark, "results", output_dir))
+    store = ResultStore.at(spark, output_dir)
     return runs.run_queue(catalog.register_views(spark, data_dir), store)
 
 
@@ -64,7 +49,7 @@ def publish_to_database(
     """Run a task of the front end's database and store its results there; a new database first gets the tasks."""
     shop, database = Shop.in_folder(spark, data_dir), Database.from_settings(spark)
     database.create(schemas.TASKS, shop.tasks)
-    return publishing.publish(shop, database, task_id, ResultStore(output_folder(spark, "results", output_dir)))
+    return publishing.publish(shop, database, task_id, ResultStore.at(spark, output_dir))
 
 
 def load_catalog_tables(
@@ -103,7 +88,7 @@ def cohort_filter_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_actions_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each cohort's log rows to a folder per task, and count what was written per task and load date."""
-    store = ResultStore(output_folder(spark, "results", output_dir))
+    store = ResultStore.at(spark, output_dir)
     for analysis in analyses(Shop.in_folder(spark, data_dir)):
         store.replace(COHORT_EXPORT, analysis.tasks.ids, analysis.cohort_rows())
     return (
@@ -115,7 +100,8 @@ def cohort_actions_export(spark: SparkSession, data_dir: str, output_dir: str |
 
 def session_stats_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and give the share of each task's sessions in every duration band and depth band."""
-    store, _ = store_for_all_tasks(spark, data_dir, output_dir, results.STATS)
+    shop, store = Shop.in_folder(spark, data_dir), ResultStore.at(spark, output_dir)
+    runs.store_for_all_tasks(shop, store, [results.STATS])
     return store.read(results.STATS).withColumnsRenamed({band.label: f"{band.name}_ratio" for band in BANDS})
 
 
@@ -135,8 +121,8 @@ def session_sample_report(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store and give a random sample of each task's sessions, even across days and proportional across hours."""
-    settings = ReportSettings(sample_size, seed)
-    _, batches = store_for_all_tasks(spark, data_dir, output_dir, results.SAMPLE, settings=settings)
+    shop, store = Shop.in_folder(spark, data_dir), ResultStore.at(spark, output_dir)
+    batches = runs.store_for_all_tasks(shop, store, [results.SAMPLE], ReportSettings(sample_size, seed))
     return reduce(DataFrame.unionByName, (analysis.sample() for analysis in batches))
 
 
@@ -148,26 +134,29 @@ def sampled_session_details(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store and give every action of each task's sampled sessions."""
-    settings = ReportSettings(sample_size, seed)
-    store, _ = store_for_all_tasks(spark, data_dir, output_dir, results.SAMPLE_DETAILS, settings=settings)
+    shop, store = Shop.in_folder(spark, data_dir), ResultStore.at(spark, output_dir)
+    runs.store_for_all_tasks(shop, store, [results.SAMPLE_DETAILS], ReportSettings(sample_size, seed))
     return store.read(results.SAMPLE_DETAILS)
 
 
 def top_categories_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and give each task's ten most popular categories by clicks, then orders, then payments."""
-    _, batches = store_for_all_tasks(spark, data_dir, output_dir, results.TOP_CATEGORIES)
+    shop, store = Shop.in_folder(spark, data_dir), ResultStore.at(spark, output_dir)
+    batches = runs.store_for_all_tasks(shop, store, [results.TOP_CATEGORIES])
     return reduce(DataFrame.unionByName, (analysis.top_categories for analysis in batches))
 
 
 def top_sessions_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and give the ten sessions that clicked most in each top category of each task."""
-    _, batches = store_for_all_tasks(spark, data_dir, output_dir, results.TOP_SESSIONS)
+    shop, store = Shop.in_folder(spark, data_dir), ResultStore.at(spark, output_dir)
+    batches = runs.store_for_all_tasks(shop, store, [results.TOP_SESSIONS])
     return reduce(DataFrame.unionByName, (analysis.top_sessions for analysis in batches))
 
 
 def top_session_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and give every action of each task's top sessions, once per category in which the session ranks."""
-    store, _ = store_for_all_tasks(spark, data_dir, output_dir, results.TOP_DETAILS)
+    shop, store = Shop.in_folder(spark, data_dir), ResultStore.at(spark, output_dir)
+    runs.store_for_all_tasks(shop, store, [results.TOP_DETAILS])
     return store.read(results.TOP_DETAILS)
 
 

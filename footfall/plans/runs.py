@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from footfall.functions.columns import named
 from footfall.operators.tasks import BATCH_SIZE, REJECTION_REASONS, TaskBatch, parse_tasks, task_batches
-from footfall.plans.analysis import DEFAULT_SETTINGS, Analysis, ReportSettings
+from footfall.plans.analysis import DEFAULT_SETTINGS, Analysis, ReportSettings, analyses
 from footfall.sources import results
 from footfall.sources.results import ResultStore, TaskTable
 from footfall.sources.shop import Shop
@@ -34,6 +34,16 @@ def store_results(analysis: Analysis, store: ResultStore, tables: Sequence[TaskT
         store.replace(table, analysis.tasks.ids, analysis.rows_of(table))
 
 
+def store_for_all_tasks(
+    shop: Shop, store: ResultStore, tables: Sequence[TaskTable], settings: ReportSettings = DEFAULT_SETTINGS
+) -> list[Analysis]:
+    """Replace the rows of all runnable tasks in the given tables, and return the analyses behind them."""
+    batches = list(analyses(shop, settings))
+    for analysis in batches:
+        store_results(analysis, store, tables)
+    return batches
+
+
 def run_one(shop: Shop, task_id: int, store: ResultStore, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Write a task's five result tables and return an overview of them, with one row per top category.
 

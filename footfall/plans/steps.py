@@ -17,9 +17,10 @@ from footfall.operators.ranking import rank_in_groups
 from footfall.operators.tasks import TaskBatch
 from footfall.plans import runs
 from footfall.plans.analysis import Analysis, for_all_tasks
-from footfall.plans.queries import DEFAULT_TASK_ID, store_for_all_tasks
+from footfall.plans.queries import DEFAULT_TASK_ID
 from footfall.sources import catalog, results, schemas
 from footfall.sources.database import Database
+from footfall.sources.results import ResultStore
 from footfall.sources.shop import Shop
 
 
@@ -261,35 +262,41 @@ def top_session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_session_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``session_aggr_stat`` and give it as the front end reads it."""
-    store, _ = store_for_all_tasks(spark, data_dir, output_dir, results.STATS)
+    shop, store = Shop.in_folder(spark, data_dir), ResultStore.at(spark, output_dir)
+    runs.store_for_all_tasks(shop, store, [results.STATS])
     return store.read(results.STATS)
 
 
 def sink_session_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``session_random_extract`` and give it as the front end reads it."""
-    store, _ = store_for_all_tasks(spark, data_dir, output_dir, results.SAMPLE)
+    shop, store = Shop.in_folder(spark, data_dir), ResultStore.at(spark, output_dir)
+    runs.store_for_all_tasks(shop, store, [results.SAMPLE])
     return store.read(results.SAMPLE)
 
 
 def sink_session_detail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``session_detail``, for sampled and top sessions, and give it as the front end reads it."""
-    store, _ = store_for_all_tasks(spark, data_dir, output_dir, results.SAMPLE_DETAILS, results.TOP_DETAILS)
+    shop, store = Shop.in_folder(spark, data_dir), ResultStore.at(spark, output_dir)
+    runs.store_for_all_tasks(shop, store, [results.SAMPLE_DETAILS, results.TOP_DETAILS])
     return store.read(results.DETAILS)
 
 
 def sink_top_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``top10_category`` and give it as the front end reads it."""
-    store, _ = store_for_all_tasks(spark, data_dir, output_dir, results.TOP_CATEGORIES)
+    shop, store = Shop.in_folder(spark, data_dir), ResultStore.at(spark, output_dir)
+    runs.store_for_all_tasks(shop, store, [results.TOP_CATEGORIES])
     return store.read(results.TOP_CATEGORIES)
 
 
 def sink_top_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``top10_session`` and give it as the front end reads it."""
-    store, _ = store_for_all_tasks(spark, data_dir, output_dir, results.TOP_SESSIONS)
+    shop, store = Shop.in_folder(spark, data_dir), ResultStore.at(spark, output_dir)
+    runs.store_for_all_tasks(shop, store, [results.TOP_SESSIONS])
     return store.read(results.TOP_SESSIONS)
 
 
 def write_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all five tables anew for all tasks, done before or not, and count each task's stored rows."""
-    store, _ = store_for_all_tasks(spark, data_dir, output_dir, *runs.ALL_PARTS)
+    shop, store = Shop.in_folder(spark, data_dir), ResultStore.at(spark, output_dir)
+    runs.store_for_all_tasks(shop, store, runs.ALL_PARTS)
     return runs.stored_sizes(store)
