@@ -36,13 +36,14 @@ def recommend_products(actions: DataFrame, cutoff: date, store: ModelStore, limi
         )
         .distinct()
     )
-    past, later = clicks.where("is_past"), clicks.where("NOT is_past")
+    past = clicks.where("is_past")
     catalogue = store.model_table(lambda: learn_catalogue(past))
     seen = checkpoint(past.select("user_id", "product_id").distinct())
 
     popular = _popular_candidates(catalogue, seen, limit)
     personal = popular.unionByName(_shelf_candidates(catalogue, seen, limit))
     recommended = store.table("recommendations", _best_unseen(personal, seen, limit))
+    later = lookup_join(clicks.where("NOT is_past"), seen.select("user_id").distinct(), ["user_id"], "left_semi")
     store.record(**_hit_rates(recommended, _best_unseen(popular, seen, limit), later))
     return recommended
 
@@ -87,7 +88,7 @@ def _best_unseen(candidates: DataFrame, seen: DataFrame, limit: int) -> DataFram
 
 
 def _hit_rates(recommended: DataFrame, popular: DataFrame, later: DataFrame) -> dict[str, float | None]:
-    """Among served users who click later, the share that clicks one of their products, for both lists."""
+    """Among the users who click ``later``, the share that clicks one of their products, for both lists."""
     lists = recommended.selectExpr("user_id", "product_id", "'model' AS list")
     lists = lists.union(popular.selectExpr("user_id", "product_id", "'popular'"))
     lists = lists.union(later.selectExpr("user_id", "product_id", "'later'"))
@@ -96,13 +97,7 @@ def _hit_rates(recommended: DataFrame, popular: DataFrame, later: DataFrame) ->
         lists.groupBy("user_id", "product_id")
         .agg(*named(**flags))
         .groupBy("user_id")
-        .agg(
-            *named(
-                counts="bool_or(model) AND bool_or(later)",
-                hit="bool_or(model AND later)",
-                popular_hit="bool_or(popular AND later)",
-            )
-        )
+        .agg(*named(returns="bool_or(later)", hit="bool_or(model AND later)", popular_hit="bool_or(popular AND later)"))
     )
     rates = named(users="count(*)", hit_rate="avg(int(hit))", popularity_hit_rate="avg(int(popular_hit))")
-    return users.where("counts").agg(*rates).first().asDict()
+    return users.where("returns").agg(*rates).first().asDict()

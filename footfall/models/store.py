@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from footfall.sources.folders import Folder
 from footfall.sources.tables import create_table, literal_table
-from footfall.sources.versioned import build_once
+from footfall.sources.versioned import build_once, is_built
 
 
 class ModelStore:
@@ -24,6 +24,9 @@ class ModelStore:
         self._model = folder / "model"
         self.run = folder / "runs" / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
+    def has_model(self) -> bool:
+        return is_built(self._model)
+
     def model(self, kind: type[Model], train: Callable[[], Model]) -> Model:
         """The saved Spark ML model of class ``kind``, which ``train`` makes if there is none."""
         trained = []

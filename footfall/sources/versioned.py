@@ -94,3 +94,8 @@ def build_once(folder: Folder, build: Callable[[Folder], object]) -> Folder:
         build(folder / attempt)
         ledger.record(complete=attempt)
     return folder / ledger.note["complete"]
+
+
+def is_built(folder: Folder) -> bool:
+    """Whether ``build_once`` has run to its end in ``folder``."""
+    return bool(Ledger(folder / "_ledger").note)

@@ -50,3 +50,14 @@ def assert_matches_sql(query, result, data_dir) -> int:
             assert found_row == tuple(close), f"{found_row} is not {expected_row}"
     assert len(found_rows) == len(expected_rows)
     return len(found_rows)
+
+
+def rows_of(frame, *columns: str) -> list[tuple]:
+    """A frame's rows, or some of their columns, as sorted tuples with nulls first."""
+    rows = (frame.selectExpr(*columns) if columns else frame).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def files_in(folder) -> set[Path]:
+    """The Parquet files below a folder. Spark never reuses a file name, so equal sets mean nothing was rewritten."""
+    return set(Path(getattr(folder, "path", folder)).rglob("*.parquet"))
