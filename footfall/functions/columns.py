@@ -18,6 +18,14 @@ def totals(*names: str) -> list[Column]:
     return named(**{name: f"sum(`{name}`)" for name in names})
 
 
+def evaluated_once(expression: str) -> str:
+    """A costly expression as a select item that later filters use as it is, instead of computing it again.
+
+    Spark copies a column's expression into a filter to push the filter down, but never through a generator.
+    """
+    return f"explode(array({expression}))"
+
+
 def over(by: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """The ``OVER`` clause of a window function."""
     partition = f"PARTITION BY {', '.join(by)}" if by else ""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from footfall.functions.clock import moment_of
+from footfall.functions.columns import evaluated_once
 from footfall.functions.kinds import HAS_SESSION
 from footfall.functions.parsing import id_list, valid_date, valid_time
 from footfall.sources.schemas import ACTION_COLUMNS
@@ -35,6 +36,5 @@ def timed(actions: DataFrame, *conditions: str) -> DataFrame:
     """The typed actions that meet all conditions and have a valid time, which becomes the column ``moment``."""
     if conditions:
         actions = actions.where(" AND ".join(f"({condition})" for condition in conditions))
-    # A filter cannot be pushed through a generator, so each time is parsed once rather than twice.
-    parsed = actions.selectExpr("* EXCEPT (action_time)", f"explode(array({moment_of('action_time')})) AS moment")
+    parsed = actions.selectExpr("* EXCEPT (action_time)", f"{evaluated_once(moment_of('action_time'))} AS moment")
     return parsed.where("moment IS NOT NULL")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.functions.columns import is_among, named
 from footfall.functions.kinds import HAS_SESSION
@@ -77,13 +76,12 @@ def attrition(judged: DataFrame, tasks: TaskBatch) -> DataFrame:
     return tasks.for_every_task(counts)
 
 
-def session_rows(log: DataFrame, sessions: DataFrame, tasks: TaskBatch) -> DataFrame:
-    """For each row of ``sessions``, that session's log rows in its task's range, unchanged and led by ``task_id``."""
-    ranges = F.broadcast(tasks.frame.select("task_id", "first_period", "last_period"))
+def session_rows(log: DataFrame, sessions: DataFrame, tasks: TaskBatch, cohort: DataFrame) -> DataFrame:
+    """For each row of ``sessions``, that session's log rows in its task's range, unchanged and led by ``task_id``.
+
+    The sessions are some or all of ``cohort``, whose depths tell the hot ones without another pass over the log.
+    """
+    wanted = sessions.select("task_id", "session_id")
     # Both joins run in one stage, so a row is shuffled at most once, however many tasks hold its session.
-    return (
-        lookup_join(tasks.in_range(log), sessions.select("task_id", "session_id"), ["session_id"])
-        .join(ranges, "task_id")
-        .where("period BETWEEN first_period AND last_period")
-        .selectExpr("task_id", *log.columns)
-    )
+    rows = lookup_join(tasks.in_range(log), wanted, ["session_id"], skew_like=cohort, weight="step_length")
+    return tasks.attach(rows).where("period BETWEEN first_period AND last_period").selectExpr("task_id", *log.columns)

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import totals
+
 _SAMPLE_SHARE = 0.01
 
 
@@ -17,21 +19,29 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """How many partitions a shuffle has in the frame's session."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     skew_like: DataFrame | None = None,
+    weight: str = "1",
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has few rows per key; ``how`` is inner, left, left_semi or left_anti.
+    """Join ``rows`` to a smaller ``lookup``; ``how`` is inner, left, left_semi or left_anti.
 
     A lookup within the broadcast limit is left to Spark, and ``rows`` stay where they are. A larger one is shuffled:
-    each hot key is then split over several partitions, and its lookup rows are repeated in each of them. Hot keys
-    are found in a sample of ``rows``, or of ``skew_like`` if that is cheaper to read and has the same ones.
+    each hot key is then split over several partitions, and its lookup rows are repeated in each of them.
+
+    Hot keys are found in a sample of ``rows``. ``skew_like`` can name a frame with the same hot keys that is cheaper
+    to read, each row of which stands for ``weight`` rows.
     """
     on = list(on)
-    splits = {} if fits_broadcast(lookup) else hot_key_splits(rows if skew_like is None else skew_like, on)
+    splits = {} if fits_broadcast(lookup) else _hot_keys(rows if skew_like is None else skew_like, on, weight)
     if not splits:
         return rows.join(lookup, on, how)
 
@@ -43,14 +53,15 @@ def lookup_join(
     return salted.join(repeated, [*on, "salt"], how).drop("salt")
 
 
-def hot_key_splits(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def _hot_keys(rows: DataFrame, on: Sequence[str], weight: str) -> dict[int, int]:
     """For each key that would fill over half a shuffle partition: its hash, and the pieces that bring it below that.
 
     The sample only steers the balance of a join, never its result.
     """
-    slots = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.selectExpr(f"{_key_hash(on)} AS key").sample(fraction=_SAMPLE_SHARE, seed=0)
-    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(slots + 1).collect())
+    slots = 2 * shuffle_partitions(rows)
+    sample = rows.selectExpr(f"{_key_hash(on)} AS key", f"floor({weight} * {_SAMPLE_SHARE}D + rand(0)) AS drawn")
+    counts = sample.where("drawn > 0").rollup("key").agg(*totals("drawn"))
+    largest = dict(counts.orderBy(F.desc("drawn")).limit(slots + 1).collect())
     sampled = largest.pop(None, 0)
     return {key: math.ceil(count * slots / sampled) for key, count in largest.items() if count * slots > sampled}
 

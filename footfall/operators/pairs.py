@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from footfall.functions.columns import named, totals
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import lookup_join, shuffle_partitions
 from footfall.operators.ranking import top_rows
 from footfall.sources.staging import checkpoint
 
@@ -77,7 +77,7 @@ def _count(baskets: DataFrame, relation: str, needed: Callable[..., np.ndarray],
     cells = narrow_pairs.where(in_tile).selectExpr(
         "item_block", "other_block", "array(item) AS items", "array(other) AS others", "together AS weight"
     )
-    tiled = _sum_tiles(_patches(wide, blocks).unionByName(cells), needed)
+    tiled = _sum_tiles(_patches(wide, blocks).unionByName(cells), blocks**2, needed)
     return tiled.unionByName(narrow_pairs.where(f"NOT ({in_tile})").select("item", "other", "together"))
 
 
@@ -98,7 +98,7 @@ def _patches(wide: DataFrame, blocks: int) -> DataFrame:
     )
 
 
-def _sum_tiles(patches: DataFrame, needed: Callable[..., np.ndarray]) -> DataFrame:
+def _sum_tiles(patches: DataFrame, tile_count: int, needed: Callable[..., np.ndarray]) -> DataFrame:
     def add_up(tile: pd.DataFrame) -> pd.DataFrame:
         items, rows = np.unique(np.concatenate(tile["items"].to_list()), return_inverse=True)
         others, columns = np.unique(np.concatenate(tile["others"].to_list()), return_inverse=True)
@@ -115,5 +115,7 @@ def _sum_tiles(patches: DataFrame, needed: Callable[..., np.ndarray]) -> DataFra
         row, column = np.nonzero(needed(matrix, items, others))
         return pd.DataFrame({"item": items[row], "other": others[column], "together": matrix[row, column]})
 
-    tiles = patches.groupBy("item_block", "other_block")
+    # Tiles are few bytes but much work, so their partitions are numbered here rather than merged by size.
+    blocks = ("item_block", "other_block")
+    tiles = patches.repartition(min(tile_count, shuffle_partitions(patches)), *blocks).groupBy(*blocks)
     return tiles.applyInPandas(add_up, "item bigint, other bigint, together bigint")

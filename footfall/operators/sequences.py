@@ -42,20 +42,18 @@ def with_latest(events: DataFrame, key: Sequence[str], marker: str) -> DataFrame
     This is an as-of join within one frame. A key may have only one marker value per moment. ``latest`` is null until
     the first marker.
     """
-    sliced = checkpoint(events).selectExpr(
-        "*", f"{_SLICE} AS slice", f"IF({marker} IS NULL, NULL, struct(moment, {marker})) AS mark"
+    mark = f"IF({marker} IS NULL, NULL, struct(moment, {marker}))"
+    in_slice = [*key, "slice"], ["moment", f"{marker} IS NULL"]
+    marked = checkpoint(
+        events.selectExpr("*", f"{_SLICE} AS slice").selectExpr(
+            "*",
+            f"last({mark}, true) {over(*in_slice, 'ROWS UNBOUNDED PRECEDING')} AS latest",
+            f"lead(moment) {over(*in_slice)} IS NULL AS is_last",
+        )
     )
     earlier_slices = over(key, ["slice"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    carried_in = (
-        sliced.groupBy(*key, "slice")
-        .agg(*named(mark="max(mark)"))
-        .selectExpr(*key, "slice", f"last(mark, true) {earlier_slices} AS mark")
-        .where("mark IS NOT NULL")
-    )
-    # Carried marks have no moment of their own, which sorts them to the front of their slice.
-    so_far = over([*key, "slice"], ["moment", "mark IS NULL"], "ROWS UNBOUNDED PRECEDING")
-    return (
-        sliced.unionByName(carried_in, allowMissingColumns=True)
-        .selectExpr(*events.columns, f"last(mark, true) {so_far} AS latest")
-        .where("moment IS NOT NULL")
-    )
+    carried_in = marked.where("is_last").selectExpr(*key, "slice", f"last(latest, true) {earlier_slices} AS latest")
+    # Only the events before the first marker of their slice have to look further back.
+    waiting = marked.where("latest IS NULL").drop("latest")
+    across = waiting.join(carried_in.where("latest IS NOT NULL"), [*key, "slice"], "left")
+    return marked.where("latest IS NOT NULL").unionByName(across).select(*events.columns, "latest")

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import evaluated_once
 from footfall.functions.parsing import id_list, integer, json_object, text_list, valid_date
 from footfall.sources.tables import literal_table
 
@@ -27,6 +28,18 @@ _PARAMETER_KEYS = {
     "categoryIds": "category_ids",
 }
 
+_READERS = {
+    "start_date": valid_date,
+    "end_date": valid_date,
+    "start_age": integer,
+    "end_age": integer,
+    "professionals": text_list,
+    "cities": text_list,
+    "sex": str,
+    "keywords": text_list,
+    "category_ids": id_list,
+}
+
 _FILTER_COLUMNS = {
     "start_age": "bigint",
     "end_age": "bigint",
@@ -59,49 +72,40 @@ def parse_tasks(tasks: DataFrame) -> DataFrame:
         parsed = json_object("task_param", dict.fromkeys(_PARAMETER_KEYS, data_type))
         return f"CAST({parsed} AS STRUCT<{', '.join(f'{name}: {data_type}' for name in names)}>)"
 
-    well_formed = " AND ".join(
-        ["shapes IS NOT NULL"]
-        + [f"(texts.{name} IS NULL OR schema_of_variant(shapes.{name}) LIKE 'ARRAY%')" for name in names]
-    )
-    given = tasks.selectExpr("task_id", f"{read_as('STRING')} AS texts", f"{read_as('VARIANT')} AS shapes").selectExpr(
+    is_array = "(text, shape) -> text IS NULL OR startswith(schema_of_variant(shape), 'ARRAY')"
+    first_element = "text -> nullif(get(from_json(text, 'ARRAY<STRING>'), 0), '')"
+    elements = tasks.selectExpr("task_id", f"{read_as('STRING')} AS texts", f"{read_as('VARIANT')} AS shapes").selectExpr(
         "task_id",
-        f"{well_formed} AS well_formed",
-        *(f"nullif(get(from_json(texts.{name}, 'ARRAY<STRING>'), 0), '') AS {name}" for name in names),
+        f"shapes IS NOT NULL AND array_min(zip_with(array(texts.*), array(shapes.*), {is_array})) AS well_formed",
+        f"{evaluated_once(f'transform(array(texts.*), {first_element})')} AS given",
     )
+    given = {name: f"given[{index}]" for index, name in enumerate(names)}
+    given["end_age"] = f"coalesce({given['end_age']}, {given.pop('other_end_age')})"
+    values = {name: read(given[name]) for name, read in _READERS.items()}
+
+    def unreadable(name: str) -> str:
+        return f"{given[name]} IS NOT NULL AND {values[name]} IS NULL"
 
-    end_age = "coalesce(end_age, other_end_age)"
-    values = {
-        "start_date": valid_date("start_date"),
-        "end_date": valid_date("end_date"),
-        "start_age": integer("start_age"),
-        "end_age": integer(end_age),
-        "professionals": text_list("professionals"),
-        "cities": text_list("cities"),
-        "sex": "sex",
-        "keywords": text_list("keywords"),
-        "category_ids": id_list("category_ids"),
-    }
     status = f"""CASE
         WHEN NOT well_formed THEN 'bad_json'
-        WHEN {values["start_date"]} IS NULL THEN 'bad_date'
-        WHEN end_date IS NOT NULL AND {values["end_date"]} IS NULL THEN 'bad_date'
-        WHEN start_age IS NOT NULL AND {values["start_age"]} IS NULL THEN 'bad_age'
-        WHEN {end_age} IS NOT NULL AND {values["end_age"]} IS NULL THEN 'bad_age'
+        WHEN {values["start_date"]} IS NULL OR {unreadable("end_date")} THEN 'bad_date'
+        WHEN {unreadable("start_age")} OR {unreadable("end_age")} THEN 'bad_age'
         ELSE 'ok' END"""
-    # The generator keeps a later filter on the status from repeating all the parsing inside its condition.
-    return given.selectExpr("*", f"explode(array({status})) AS status").selectExpr(
+    return elements.selectExpr("*", f"{status} AS status").selectExpr(
         "task_id", "status", *(f"IF(status = 'ok', {value}, NULL) AS {name}" for name, value in values.items())
     )
 
 
 class TaskBatch:
-    """A bounded number of runnable tasks, as rows of ``parse_tasks``, that are answered together.
+    """Runnable tasks, as rows of ``parse_tasks``, that are answered together and are few enough to broadcast.
 
     Their first and last dates cut the calendar into numbered *periods*, each wholly inside or outside any task's
     range. Rows can so be condensed per period before they meet the tasks, and they meet them in an equi-join.
     """
 
     def __init__(self, spark: SparkSession, tasks: Sequence[Row]):
+        if len(tasks) > BATCH_SIZE:
+            raise ValueError(f"A batch holds at most {BATCH_SIZE} tasks")
         self.spark = spark
         self.ids = [task.task_id for task in tasks]
         self.keywords = sorted({keyword for task in tasks for keyword in task.keywords or ()})
@@ -154,6 +158,10 @@ class TaskBatch:
         )
         return rows.join(F.broadcast(by_period), "period")
 
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Rows that have a ``task_id``, with that task's columns of ``frame``."""
+        return rows.join(F.broadcast(self.frame), "task_id")
+
     def for_every_task(self, counts: DataFrame) -> DataFrame:
         """Counts by ``task_id``, completed with zeros for the tasks that have none."""
         zeros = (f"coalesce(`{name}`, 0) AS `{name}`" for name in counts.columns if name != "task_id")

@@ -9,6 +9,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 
 from footfall.functions.bands import BANDS
+from footfall.functions.kinds import IS_CLICK, IS_ORDER, IS_PAYMENT
 from footfall.operators import categories, cohorts, distribution, sampling
 from footfall.operators.actions import typed
 from footfall.operators.tasks import TaskBatch, task_batches
@@ -53,7 +54,7 @@ class Analysis:
 
     def cohort_rows(self) -> DataFrame:
         """All raw log rows of the cohort's sessions, also those that matched no filter."""
-        return cohorts.session_rows(self.shop.log, self.cohort, self.tasks)
+        return self._rows(self.shop.log, self.cohort)
 
     def band_counts(self) -> DataFrame:
         return self.tasks.for_every_task(distribution.count_bands(self.cohort, ["task_id"]))
@@ -71,13 +72,14 @@ class Analysis:
         return self._stage_per_task(drawn, self.settings.sample_size)
 
     def sample_details(self) -> DataFrame:
-        return cohorts.session_rows(self.shop.log, self.drawn_sessions, self.tasks)
+        return self._rows(self.shop.log, self.drawn_sessions)
 
     def sample(self) -> DataFrame:
         return sampling.describe_sample(self.drawn_sessions, self.sample_details())
 
     def category_counts(self) -> DataFrame:
-        return categories.count_categories(typed(self.cohort_rows()), ["task_id"])
+        touching = self.shop.log.where(f"{IS_CLICK} OR {IS_ORDER} OR {IS_PAYMENT}")
+        return categories.count_categories(self._rows(typed(touching), self.cohort), ["task_id"])
 
     @cached_property
     def top_categories(self) -> DataFrame:
@@ -88,7 +90,7 @@ class Analysis:
         """Clicks per top category and cohort session. Clicks on other categories are dropped before any shuffle."""
         wanted = self.top_categories.selectExpr("task_id", "category_id AS click_category_id")
         clicks = self.shop.log.join(wanted, "click_category_id", "left_semi")
-        of_cohort = cohorts.session_rows(clicks, self.cohort, self.tasks).join(wanted, wanted.columns, "left_semi")
+        of_cohort = self._rows(clicks, self.cohort).join(wanted, wanted.columns, "left_semi")
         return categories.count_session_clicks(of_cohort, ["task_id"])
 
     @cached_property
@@ -98,7 +100,7 @@ class Analysis:
 
     def top_details(self) -> DataFrame:
         """The rows of the top sessions, once for every category in which a session ranks."""
-        return cohorts.session_rows(self.shop.log, self.top_sessions, self.tasks)
+        return self._rows(self.shop.log, self.top_sessions)
 
     def rows_of(self, table: TaskTable) -> DataFrame:
         """What these tasks store in one of the result tables."""
@@ -113,6 +115,9 @@ class Analysis:
         }
         return table.shape(sources[table]())
 
+    def _rows(self, log: DataFrame, sessions: DataFrame) -> DataFrame:
+        return cohorts.session_rows(log, sessions, self.tasks, self.cohort)
+
     def _stage_per_task(self, frame: DataFrame, rows_per_task: int) -> DataFrame:
         return stage(frame, max_rows=rows_per_task * len(self.tasks.ids))
 

@@ -123,7 +123,9 @@ def session_sample_report(
     """Store and give a random sample of each task's sessions, even across days and proportional across hours."""
     shop, store = Shop.in_folder(spark, data_dir), ResultStore.at(spark, output_dir)
     batches = runs.store_for_all_tasks(shop, store, [results.SAMPLE], ReportSettings(sample_size, seed))
-    return reduce(DataFrame.unionByName, (analysis.sample() for analysis in batches))
+    drawn = reduce(DataFrame.unionByName, (analysis.drawn_sessions for analysis in batches)).drop("start_time")
+    described = drawn.join(store.read(results.SAMPLE), ["task_id", "session_id"])
+    return described.select(*drawn.columns, "start_time", "search_keywords", "click_category_ids")
 
 
 def sampled_session_details(

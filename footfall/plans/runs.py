@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from footfall.functions.columns import named
@@ -15,14 +17,13 @@ from footfall.sources.results import ResultStore, TaskTable
 from footfall.sources.shop import Shop
 from footfall.sources.tables import stored_rows
 
-ALL_PARTS = (
-    results.STATS,
-    results.SAMPLE,
-    results.SAMPLE_DETAILS,
-    results.TOP_CATEGORIES,
-    results.TOP_SESSIONS,
-    results.TOP_DETAILS,
+# Each branch builds on the cohort alone, so the branches can run side by side.
+_BRANCHES = (
+    (results.STATS,),
+    (results.SAMPLE, results.SAMPLE_DETAILS),
+    (results.TOP_CATEGORIES, results.TOP_SESSIONS, results.TOP_DETAILS),
 )
+ALL_PARTS = tuple(table for branch in _BRANCHES for table in branch)
 
 _JOURNAL = "task_journal"
 _JOURNAL_COLUMNS = {"task_id": "bigint", "outcome": "string", "reason": "string"}
@@ -30,8 +31,17 @@ _JOURNAL_COLUMNS = {"task_id": "bigint", "outcome": "string", "reason": "string"
 
 def store_results(analysis: Analysis, store: ResultStore, tables: Sequence[TaskTable] = ALL_PARTS) -> None:
     """Replace the batch's rows in the given result tables, by default in all of them."""
-    for table in tables:
-        store.replace(table, analysis.tasks.ids, analysis.rows_of(table))
+    # Asking for the cohort here forms it once, before the branches need it.
+    spark = analysis.cohort.sparkSession
+
+    def write(branch: Sequence[TaskTable]) -> None:
+        for table in branch:
+            if table in tables:
+                store.replace(table, analysis.tasks.ids, analysis.rows_of(table))
+
+    with ThreadPoolExecutor(len(_BRANCHES)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(write), branch) for branch in _BRANCHES]:
+            running.result()
 
 
 def store_for_all_tasks(
@@ -92,12 +102,13 @@ def run_queue(
     for batch in task_batches(pending, batch_size):
         if batch.ids:
             store_results(Analysis(shop, batch, settings), store)
-            done = batch.frame.selectExpr("task_id", "'done' AS outcome", "CAST(NULL AS STRING) AS reason")
-            done.write.parquet(journal_path, mode="append")
+            entries = batch.frame.selectExpr("task_id", "'done' AS outcome", "CAST(NULL AS STRING) AS reason")
+            entries.coalesce(1).write.parquet(journal_path, mode="append")
 
-    outcome = "IF(bool_or(outcome = 'done'), 'done', 'rejected')"
-    outcomes = read_journal(store).groupBy("task_id").agg(*named(outcome=outcome))
-    return outcomes.join(stored_sizes(store), "task_id", "left")
+    done = read_journal(store).where("outcome = 'done'")
+    sizes = stored_sizes(store).join(done, "task_id", "left_semi")
+    outcome = "IF(session_count IS NULL, 'rejected', 'done') AS outcome"
+    return shop.tasks.join(sizes, "task_id", "left").selectExpr("task_id", outcome, *sizes.columns[1:])
 
 
 def read_journal(store: ResultStore) -> DataFrame:

@@ -29,12 +29,9 @@ def create_log(rows: DataFrame, folder: Folder) -> DataFrame:
 
 
 def replace_partitions(rows: DataFrame, folder: Folder, *partitions: str) -> None:
-    """Write the partitions that ``rows`` fall in anew, and leave the table's others alone.
-
-    Rebalancing spreads a large partition over many tasks and files, and gathers a small one into a single file.
-    """
-    writer = rows.hint("rebalance", *partitions).write.partitionBy(*partitions)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(folder.path, mode="overwrite")
+    """Write the partitions that ``rows`` fall in anew, without a shuffle, and leave the table's others alone."""
+    writer = rows.write.partitionBy(*partitions).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder.path, mode="overwrite")
 
 
 def stored_rows(folder: Folder, columns: Mapping[str, str]) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.functions.columns import named, totals
 from footfall.functions.kinds import HAS_SESSION, HAS_USER, KIND_COUNTS
@@ -76,8 +75,7 @@ class LiveCohorts(LiveTable):
         known = profiles(self._users).selectExpr("*", "true AS has_profile")
         is_member = " AND ".join(["has_profile", *PROFILE_FILTERS.values(), *ACTION_FILTERS])
         return (
-            lookup_join(sessions.where(HAS_USER), known, ["user_id"], "left")
-            .join(F.broadcast(self._tasks.frame), "task_id")
+            self._tasks.attach(lookup_join(sessions.where(HAS_USER), known, ["user_id"], "left"))
             .selectExpr("*", f"IF({is_member}, 1L, 0L) AS session_count")
             .selectExpr(
                 "task_id",

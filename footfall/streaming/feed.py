@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from footfall.functions.columns import evaluated_once
 from footfall.functions.parsing import json_object
 from footfall.sources import schemas
 from footfall.sources.schemas import ACTION_COLUMNS
@@ -24,8 +25,7 @@ def decode(messages: DataFrame) -> DataFrame:
         f"WHEN schema_of_variant(action.{name}) NOT IN ('BIGINT', 'VOID') THEN '{name} is not a 64-bit integer'"
         for name in ids
     )
-    # The generator keeps later filters from parsing the payload again.
-    opened = messages.selectExpr("*", f"explode(array({json_object('payload', fields)})) AS action")
+    opened = messages.selectExpr("*", f"{evaluated_once(json_object('payload', fields))} AS action")
     return opened.selectExpr(
         *_MESSAGE_COLUMNS,
         f"CASE WHEN action IS NULL THEN 'payload is not one JSON object' {mistyped} END AS reason",

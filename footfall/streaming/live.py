@@ -3,22 +3,30 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.sources.folders import Folder
 from footfall.sources.staging import checkpoint
 from footfall.sources.versioned import VersionedTable
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class LiveTable(ABC):
     """A stored result that follows a stream, and resumes from its ``folder`` after a stop.
 
     Spark's state store keeps running aggregates and emits those that a batch changed, and ``apply`` stores them. A
     row must count however late it comes, so there is no watermark: state grows with the number of keys, though not
-    with the rows of a key, and belongs in the RocksDB state store on a cluster.
+    with the rows of a key. It is kept on disk, in RocksDB, unless the session names another state store.
     """
 
     def __init__(self, folder: Folder):
@@ -41,7 +49,8 @@ class LiveTable(ABC):
         writer = self.changes(stream).writeStream.outputMode("update")
         writer = writer.option("checkpointLocation", (self.folder / "_stream").path)
         writer = writer.foreachBatch(lambda changed, batch_id: self.apply(checkpoint(changed), batch_id))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _defaults(stream.sparkSession, _STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work through all that the stream holds now, then stop and return the result."""
@@ -58,3 +67,16 @@ def upsert_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
         table.upsert(rows, progress=batch_id)
     elif table.progress > batch_id:
         raise RuntimeError(f"The table is at batch {table.progress} but the stream at {batch_id}; was its state lost?")
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, for a stream that starts in this block and copies them."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

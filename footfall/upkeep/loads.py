@@ -110,5 +110,5 @@ class DailyCategoryTable(LoadedTable):
             .groupBy("action_day", "category_id")
             .agg(*totals(*self._MEASURES))
         )
-        replace_partitions(restated, self._daily, "action_day")
+        replace_partitions(restated.hint("rebalance", "action_day"), self._daily, "action_day")
         return restated
