@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 
 from footfall.functions.columns import named
 from footfall.functions.kinds import HAS_SESSION, IS_CLICK, IS_ORDER
 from footfall.functions.parsing import joined
 from footfall.operators.actions import timed
-from footfall.operators.joins import lookup_join
 from footfall.operators.pairs import best_partners, count_pairs
+from footfall.operators.patterns import frequent_subsequences
 from footfall.sources.staging import checkpoint
 
 
@@ -55,17 +54,18 @@ def frequent_bundles(actions: DataFrame, one_in: int = 500, at_least: int = 2) -
     baskets = _session_baskets(actions.where(IS_ORDER).selectExpr("session_id", "explode(order_category_ids) AS item"))
     total = max(baskets.count(), 1)
     # The subsequences of an ascending list are its subsets.
-    bundles = _frequent_sequences(baskets, total, max(at_least, math.ceil(total / one_in)))
-    members = lookup_join(bundles.selectExpr("*", "explode(pattern) AS item"), _holders(baskets), ["item"])
+    bundles = frequent_subsequences(baskets, max(at_least, math.ceil(total / one_in)))
     return (
-        members.groupBy("pattern", "freq")
+        bundles.selectExpr("*", "explode(pattern) AS item")
+        .join(_holders(baskets), "item")
+        .groupBy("pattern", "lists")
         .agg(*named(by_chance=f"exp(sum(ln(holders / {total})))"))
         .selectExpr(
             f"{joined('pattern')} AS category_ids",
             "size(pattern) AS set_size",
-            "freq AS baskets",
-            f"freq / {total} AS support",
-            f"freq / {total} / by_chance AS lift",
+            "lists AS baskets",
+            f"lists / {total} AS support",
+            f"lists / {total} / by_chance AS lift",
         )
     )
 
@@ -84,11 +84,11 @@ def frequent_routes(actions: DataFrame, one_in: int = 1000, at_least: int = 3) -
         .select("items")
     )
     total = max(routes.count(), 1)
-    return _frequent_sequences(routes, total, max(at_least, math.ceil(total / one_in))).selectExpr(
+    return frequent_subsequences(routes, max(at_least, math.ceil(total / one_in))).selectExpr(
         f"{joined('pattern', '>')} AS category_path",
         "size(pattern) AS path_length",
-        "freq AS sessions",
-        f"freq / {total} AS support",
+        "lists AS sessions",
+        f"lists / {total} AS support",
     )
 
 
@@ -100,14 +100,3 @@ def _session_baskets(categories: DataFrame) -> DataFrame:
 
 def _holders(baskets: DataFrame) -> DataFrame:
     return baskets.selectExpr("explode(items) AS item").groupBy("item").agg(*named(holders="count(*)"))
-
-
-def _frequent_sequences(lists: DataFrame, total: int, min_count: int) -> DataFrame:
-    """Each ``pattern`` of two or three items that ``freq`` >= ``min_count`` of the ``total`` lists hold in order.
-
-    PrefixSpan extends only frequent prefixes, so a long list is never unfolded into its pairs and triples.
-    """
-    # The share is half a list short, because PrefixSpan takes the ceiling of its product with the total.
-    miner = PrefixSpan(minSupport=min((min_count - 0.5) / total, 1.0), maxPatternLength=3)
-    found = miner.findFrequentSequentialPatterns(lists.selectExpr("transform(items, item -> array(item)) AS sequence"))
-    return found.where(f"size(sequence) > 1 AND freq >= {min_count}").selectExpr("flatten(sequence) AS pattern", "freq")

@@ -33,19 +33,21 @@ def account_groups(actions: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """A ``component`` label for every ``node`` that the ``links`` (columns ``a`` and ``b``) join to another.
 
-    Randomised contraction: every node merges into the neighbour with the smallest hash, or stays if that is its own.
-    The graph shrinks by a constant factor per pass, whatever its shape, so a chain of n nodes takes log n passes.
+    Local contraction (Lacki et al., "Connected components at scale via local contractions", 2018): every node takes
+    the name of the node with the smallest hash within two links, and equal names merge. A star goes in one pass,
+    however large, and a chain of n nodes in about log n passes over ever fewer links.
     """
     merges = []
-    while not (links := stage(_between_different(links))).isEmpty():
+    while not (links := checkpoint(_between_different(links))).isEmpty():
         around = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
-        choice = f"min_by(near, xxhash64({len(merges)}, near))"
-        merges.append(stage(around.groupBy("node").agg(*named(component=choice))))
+        smallest = named(component=f"min_by(component, xxhash64({len(merges)}, component))")
+        one_link = around.toDF("near", "component").groupBy("near").agg(*smallest)
+        merges.append(stage(lookup_join(around, stage(one_link), ["near"]).groupBy("node").agg(*smallest)))
         for end in ("a", "b"):
             relabelled = lookup_join(links, merges[-1].toDF(end, "merged"), [end])
             links = relabelled.drop(end).withColumnRenamed("merged", end)
 
-    labels = links.toDF("node", "component")
+    labels = merges.pop() if merges else links.toDF("node", "component")
     for merge in reversed(merges):
         followed = lookup_join(merge, labels.toDF("component", "final"), ["component"], "left")
         labels = stage(followed.selectExpr("node", "coalesce(final, component) AS component"))

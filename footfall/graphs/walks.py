@@ -1,4 +1,8 @@
-"""Random walks over the browsing graph."""
+"""Random walks over the browsing graph.
+
+Both jobs repeat one linear step over a table of *flows*: a ``target``'s new value is the sum over its flows of
+``factor`` times the value of their ``source``, plus ``constant``.
+"""
 
 from __future__ import annotations
 
@@ -13,26 +17,25 @@ from footfall.operators.joins import fits_broadcast, lookup_join
 from footfall.operators.sequences import with_previous
 from footfall.sources.staging import checkpoint, stage
 
-_STEPS_PER_JOB = 6
+_STEPS_PER_JOB = 7
 _REMEMBERED_JOBS = 8
 
 
-def pagerank(actions: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def pagerank(actions: DataFrame, damping: float = 0.85, tolerance: float = 2e-8) -> DataFrame:
     """Every product's stationary probability in a walk that follows moves with chance ``damping`` and else jumps.
 
     All jumps, also those from dead ends, land uniformly. The scores are therefore proportional to the solution of
     ``x = 1 + damping * inflow(x)``, which needs no global sum between steps.
     """
     moves = checkpoint(product_moves(actions))
-    links = moves.where("source IS NOT NULL")
     ends = "stack(2, target, IF(source IS NULL, 0L, weight), 0L, source, 0L, weight) AS (node, in_weight, out_weight)"
-    nodes = checkpoint(
+    nodes = stage(
         moves.selectExpr(ends).where("node IS NOT NULL").groupBy("node").agg(*totals("in_weight", "out_weight"))
     )
-    flows = lookup_join(links, nodes.selectExpr("node AS source", "out_weight"), ["source"]).selectExpr(
-        "source", "target", f"{damping}D * weight / out_weight AS factor"
-    )
-    visits = _fixed_point(stage(flows), nodes.selectExpr("node", "1D AS value"), tolerance)
+    followed = lookup_join(moves, nodes.selectExpr("node AS source", "out_weight"), ["source"])
+    flows = _flows(followed.selectExpr("source", "target", f"{damping}D * weight / out_weight"), nodes, constant="1D")
+
+    visits = _fixed_point(flows, nodes.selectExpr("node", "1D AS value"), tolerance)
     total = visits.selectExpr("coalesce(sum(value), 1D)").first()[0]
     return visits.join(nodes, "node").selectExpr(
         "node AS product_id", f"value / {total!r}D AS score", "in_weight", "out_weight"
@@ -44,58 +47,68 @@ def order_chances(actions: DataFrame, max_moves: int = 20) -> DataFrame:
 
     From a product the walk goes where its clicks went: to a product, to an order, or out of the session.
     """
-    clicks = product_clicks(actions).selectExpr("*", "false AS is_order")
-    orders = timed(actions, HAS_SESSION, IS_ORDER).selectExpr("session_id", "moment", "true AS is_order")
-    events = clicks.unionByName(orders, allowMissingColumns=True).groupBy(*clicks.columns).count()
-    # A null target is an order. Of equal clicks, the first follows the previous event and the others each other.
-    moves = checkpoint(
-        with_previous(events, ["session_id"], ["is_order", "product_id"])
-        .selectExpr("stack(2, previous.product_id, 1L, product_id, count - 1) AS (source, weight)", "product_id AS target")
-        .where("weight > 0")
-        .groupBy("source", "target")
-        .agg(*totals("weight"))
-    )
-    products = checkpoint(
-        moves.selectExpr("coalesce(target, source) AS node", "target IS NULL AS orders", "weight")
+    moves = checkpoint(_moves_with_orders(actions))
+    products = stage(
+        moves.selectExpr("coalesce(target, source) AS node", "target IS NULL AS to_order", "weight")
         .where("node IS NOT NULL")
         .groupBy("node")
-        .agg(*named(clicks="sum(IF(orders, 0, weight))", ordered="sum(IF(orders, weight, 0))"))
-        .selectExpr("node", "clicks", "ordered / clicks AS direct_chance")
+        .agg(*named(clicks="sum(IF(to_order, 0, weight))", orders="sum(IF(to_order, weight, 0))"))
+        .selectExpr("node", "clicks", "orders / clicks AS direct_chance")
     )
     # Chances flow backwards, from the product that is moved to.
     onward = lookup_join(moves.where("target IS NOT NULL"), products.selectExpr("node AS source", "clicks"), ["source"])
-    flows = stage(onward.selectExpr("target AS source", "source AS target", "weight / clicks AS factor"))
+    flows = _flows(onward.selectExpr("target", "source", "weight / clicks"), products, constant="direct_chance")
 
-    chances = direct = products.selectExpr("node", "direct_chance AS value")
+    chances = products.selectExpr("node", "direct_chance AS value")
     for done in range(1, max_moves, _STEPS_PER_JOB):
-        chances = checkpoint(_advance(flows, direct, chances, min(_STEPS_PER_JOB, max_moves - done)))
+        chances = checkpoint(_advance(flows, chances, min(_STEPS_PER_JOB, max_moves - done)))
     return products.join(chances, "node").selectExpr(
         "node AS product_id", "clicks", "direct_chance", "value AS order_chance"
     )
 
 
-def _advance(flows: DataFrame, base: DataFrame, values: DataFrame, steps: int) -> DataFrame:
-    """Repeat ``value[target] = base[target] + sum(factor * value[source])``.
+def _moves_with_orders(actions: DataFrame) -> DataFrame:
+    """How often each event of a session follows another. A null ``source`` or ``target`` is not a product."""
+    clicks = product_clicks(actions).selectExpr("*", "false AS is_order")
+    orders = timed(actions, HAS_SESSION, IS_ORDER).selectExpr("session_id", "moment", "true AS is_order")
+    events = clicks.unionByName(orders, allowMissingColumns=True).groupBy(*clicks.columns).count()
+    # Of equal events, the first follows the previous event and the others follow each other.
+    sources = "stack(2, previous.product_id, 1L, product_id, count - 1) AS (source, weight)"
+    return (
+        with_previous(events, ["session_id"], ["is_order", "product_id"])
+        .selectExpr(sources, "product_id AS target")
+        .where("weight > 0")
+        .groupBy("source", "target")
+        .agg(*totals("weight"))
+    )
 
-    The steps form one plan, in which the flows are shuffled once and each step shuffles only its partial sums.
-    """
+
+def _flows(edges: DataFrame, nodes: DataFrame, constant: str) -> DataFrame:
+    """Edges (source, target, factor) as flows, plus one per node that brings its constant and so keeps it present."""
+    along_edges = edges.toDF("source", "target", "factor").selectExpr("*", "0D AS constant")
+    return stage(along_edges.union(nodes.selectExpr("node", "node", "0D", constant)))
+
+
+def _advance(flows: DataFrame, values: DataFrame, steps: int) -> DataFrame:
+    """Take several steps in one plan, so that the flows move once and each step shuffles only its partial sums."""
     outgoing, are_few = flows.withColumnRenamed("source", "node"), fits_broadcast(flows)
+    target, value = named(node="target", value="sum(factor * value + constant)")
     for _ in range(steps):
-        inflow = outgoing.join(values if are_few else values.hint("shuffle_hash"), "node")
-        values = base.union(inflow.selectExpr("target", "factor * value")).groupBy("node").agg(*totals("value"))
+        sides = (values, outgoing.hint("broadcast")) if are_few else (outgoing, values.hint("shuffle_hash"))
+        values = sides[0].join(sides[1], "node").groupBy(target).agg(value)
     return values
 
 
-def _fixed_point(flows: DataFrame, base: DataFrame, tolerance: float, max_jobs: int = 100) -> DataFrame:
-    """The values that ``_advance`` changes by less than the share ``tolerance`` at every node.
+def _fixed_point(flows: DataFrame, start: DataFrame, tolerance: float, max_jobs: int = 100) -> DataFrame:
+    """The values that further steps change by less than the share ``tolerance`` at every node.
 
     Each job starts from the mix of recent results whose changes cancel best (Anderson acceleration), which about
     halves the number of steps. Only the changes' inner products, a few dozen numbers, leave the cluster.
     """
-    state = base.selectExpr("node", "value", "array() AS results", "array() AS changes")
+    state = start.selectExpr("node", "value", "array() AS results", "array() AS changes")
     for job in range(1, max_jobs + 1):
         kept = min(job, _REMEMBERED_JOBS)
-        result = _advance(flows, base, state.select("node", "value"), _STEPS_PER_JOB).toDF("node", "result")
+        result = _advance(flows, state.select("node", "value"), _STEPS_PER_JOB).toDF("node", "result")
         state = stage(
             result.join(state, "node").selectExpr(
                 "node",
@@ -103,9 +116,9 @@ def _fixed_point(flows: DataFrame, base: DataFrame, tolerance: float, max_jobs:
                 f"slice(array(result - value) || changes, 1, {kept}) AS changes",
             )
         )
-        products = ", ".join(f"sum(changes[{one}] * changes[{other}])" for one in range(kept) for other in range(one + 1))
+        products = (f"sum(changes[{row}] * changes[{column}])" for row, column in zip(*np.tril_indices(kept)))
         unsettled, gram = state.selectExpr(
-            f"count_if(abs(changes[0]) > {tolerance} * abs(results[0]))", f"array({products})"
+            f"count_if(abs(changes[0]) > {tolerance} * abs(results[0]))", f"array({', '.join(products)})"
         ).first()
         if not unsettled:
             return state.selectExpr("node", "results[0] AS value")

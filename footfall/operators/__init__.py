@@ -1,6 +1,6 @@
 """Transformations from DataFrames to DataFrames.
 
 ``actions``, ``sessions``, ``tasks``, ``cohorts``, ``distribution``, ``sampling`` and ``categories`` are the steps of
-session analysis. ``joins``, ``ranking``, ``sequences`` and ``pairs`` are the general tools that keep all jobs
-balanced when one session, account or basket holds a large part of the log.
+session analysis. ``joins``, ``ranking``, ``sequences``, ``pairs`` and ``patterns`` are the general tools that keep
+jobs balanced when one session, account or basket holds a large part of the log.
 """
