@@ -13,7 +13,7 @@ from footfall.functions.columns import named, totals
 from footfall.functions.kinds import HAS_SESSION, IS_ORDER
 from footfall.graphs.browsing import product_clicks, product_moves
 from footfall.operators.actions import timed
-from footfall.operators.joins import fits_broadcast, lookup_join
+from footfall.operators.joins import lookup_join
 from footfall.operators.sequences import with_previous
 from footfall.sources.staging import checkpoint, stage
 
@@ -91,11 +91,10 @@ def _flows(edges: DataFrame, nodes: DataFrame, constant: str) -> DataFrame:
 
 def _advance(flows: DataFrame, values: DataFrame, steps: int) -> DataFrame:
     """Take several steps in one plan, so that the flows move once and each step shuffles only its partial sums."""
-    outgoing, are_few = flows.withColumnRenamed("source", "node"), fits_broadcast(flows)
+    outgoing = flows.withColumnRenamed("source", "node")
     target, value = named(node="target", value="sum(factor * value + constant)")
     for _ in range(steps):
-        sides = (values, outgoing.hint("broadcast")) if are_few else (outgoing, values.hint("shuffle_hash"))
-        values = sides[0].join(sides[1], "node").groupBy(target).agg(value)
+        values = outgoing.join(values.hint("shuffle_hash"), "node").groupBy(target).agg(value)
     return values
 
 
