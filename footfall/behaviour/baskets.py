@@ -44,7 +44,11 @@ def ordered_together(actions: DataFrame, limit: int = 5) -> DataFrame:
         best_partners(baskets, limit)
         .join(_holders(baskets), "item")
         .selectExpr(
-            "item AS product_id", "pair_rank", "other AS other_product_id", "together", "together / holders AS confidence"
+            "item AS product_id",
+            "pair_rank",
+            "other AS other_product_id",
+            "together",
+            "together / holders AS confidence",
         )
     )
 

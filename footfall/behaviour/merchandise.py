@@ -71,7 +71,10 @@ def daily_movers(actions: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
     counts = categories.count_categories(dated, ["action_day"])
     ranked = rank_in_groups(counts, ["action_day"], CATEGORY_ORDER, "category_rank")
     day_before = ranked.selectExpr(
-        "date_add(action_day, 1) AS action_day", "category_id", "category_rank AS previous_rank", "click_count AS before"
+        "date_add(action_day, 1) AS action_day",
+        "category_id",
+        "category_rank AS previous_rank",
+        "click_count AS previous_clicks",
     )
     return (
         ranked.where(f"category_rank <= {limit}")
@@ -82,7 +85,7 @@ def daily_movers(actions: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
             "category_id",
             *CATEGORY_COUNTS,
             "previous_rank",
-            "click_count - coalesce(before, 0) AS click_change",
+            "click_count - coalesce(previous_clicks, 0) AS click_change",
         )
     )
 

@@ -25,9 +25,8 @@ def funnel_by_day(actions: DataFrame) -> DataFrame:
     """
     stages = len(FUNNEL_STAGES)
     # A step is a second and a stage in one number, so that sorting puts the stages of one second in sequence.
-    steps = ", ".join(
-        f"collect_set(IF({test}, moment * {stages} + {stage}, NULL))" for stage, test in enumerate(FUNNEL_STAGES.values())
-    )
+    tests = enumerate(FUNNEL_STAGES.values())
+    steps = ", ".join(f"collect_set(IF({test}, moment * {stages} + {stage}, NULL))" for stage, test in tests)
     advance = f"(passed, step) -> IF(pmod(step, {stages}) = passed, passed + 1, passed)"
     after = ", ".join(f"aggregate(steps, {before}, {advance})" for before in range(stages))
     tables = (
@@ -50,15 +49,16 @@ def transitions(actions: DataFrame) -> DataFrame:
     """For every two pages that follow each other in sessions: the moves, their share of views and their duration."""
     views = timed(actions, HAS_SESSION, _HAS_PAGE).groupBy("session_id", "moment", "page_id").count()
     # Equal rows were merged: the first of them arrives from the previous page, and the others from their own.
+    ways = "stack(2, previous.page_id, 1L, moment - previous.moment, page_id, count - 1, 0L)"
     arrivals = with_previous(views, ["session_id"], ["page_id"]).selectExpr(
-        "page_id AS to_page",
-        "stack(2, previous.page_id, 1L, moment - previous.moment, page_id, count - 1, 0L) AS (from_page, moves, seconds)",
+        "page_id AS to_page", f"{ways} AS (from_page, moves, seconds)"
     )
     moves = checkpoint(
         arrivals.where("moves > 0")
         .groupBy("from_page", "to_page")
         .agg(*named(moves="sum(moves)", avg_seconds="sum(seconds) / sum(moves)"))
     )
+    # Every view is one arrival, that of a session's first page from nowhere.
     page_views = moves.groupBy(*named(from_page="to_page")).agg(*named(views="sum(moves)"))
     return moves.join(page_views, "from_page").selectExpr(
         "from_page", "to_page", "moves", "moves / views AS conversion", "avg_seconds"

@@ -49,11 +49,12 @@ def refinements(actions: DataFrame) -> DataFrame:
         .agg(*named(refinements="count(*)", sessions="count(DISTINCT session_id)"))
     )
     abandoned = pairs.groupBy("from_keyword").agg(*named(abandoned="sum(refinements)"))
-    return lookup_join(pairs, abandoned, ["from_keyword"]).selectExpr(*pairs.columns, "refinements / abandoned AS share")
+    shares = lookup_join(pairs, abandoned, ["from_keyword"])
+    return shares.selectExpr(*pairs.columns, "refinements / abandoned AS share")
 
 
 def paying_keywords(actions: DataFrame, look_back: int = DAY) -> DataFrame:
-    """Payments by the last keyword that their user searched within ``look_back`` seconds; ``''`` where there is none."""
+    """Payments by the last keyword that their user searched within ``look_back`` seconds, or else ``''``."""
     markers = (
         timed(actions, HAS_USER, IS_SEARCH).groupBy("user_id", "moment").agg(*named(keyword="min(search_keyword)"))
     )

@@ -13,5 +13,6 @@ chances (moves, product_id, clicks, chance) AS (
     FROM steps JOIN chances own USING (product_id)
     LEFT JOIN (SELECT product_id AS next_product, chance FROM chances) onward USING (next_product)
     WHERE own.moves < 20 GROUP BY own.moves, product_id)
-SELECT product_id, clicks, max(chance) FILTER (moves = 1) AS direct_chance, max(chance) FILTER (moves = 20) AS order_chance
+SELECT product_id, clicks,
+       max(chance) FILTER (moves = 1) AS direct_chance, max(chance) FILTER (moves = 20) AS order_chance
 FROM chances GROUP BY product_id, clicks

@@ -57,14 +57,22 @@ def learn_catalogue(clicks: DataFrame) -> DataFrame:
     everyone = ranked.selectExpr("coalesce(sum(users), 1)").first()[0]
     shelves = ranked.groupBy("shelf").agg(*named(shelf_users="sum(users)"))
     return lookup_join(rank_in_groups(ranked, ["shelf"], order, "shelf_place"), shelves, ["shelf"]).selectExpr(
-        "product_id", "shelf", "place", f"users / {everyone} AS share", "shelf_place", "users / shelf_users AS shelf_share"
+        "product_id",
+        "place",
+        f"users / {everyone} AS share",
+        "shelf",
+        "shelf_place",
+        "users / shelf_users AS shelf_share",
     )
 
 
 def _popular_candidates(catalogue: DataFrame, seen: DataFrame, limit: int) -> DataFrame:
     """Per user, as many of the most popular products as must hold ``limit`` unseen ones."""
-    places = seen.groupBy("user_id").count().selectExpr("user_id", f"explode(sequence(1, int(count) + {limit})) AS place")
-    return lookup_join(places, catalogue, ["place"]).selectExpr("user_id", "product_id", f"{_CROWD_WEIGHT} * share AS score")
+    counts = seen.groupBy("user_id").count()
+    places = counts.selectExpr("user_id", f"explode(sequence(1, int(count) + {limit})) AS place")
+    return lookup_join(places, catalogue, ["place"]).selectExpr(
+        "user_id", "product_id", f"{_CROWD_WEIGHT} * share AS score"
+    )
 
 
 def _shelf_candidates(catalogue: DataFrame, seen: DataFrame, limit: int) -> DataFrame:

@@ -30,8 +30,9 @@ def segment_sessions(actions: DataFrame, store: ModelStore, segments: int = 6, s
     """
     timed_sessions = form_sessions(actions, **KIND_COUNTS).where("start_time IS NOT NULL")
     sessions = checkpoint(timed_sessions.select("session_id", *MEASURES))
-    count, differ = sessions.selectExpr("count(*)", " OR ".join(f"min({name}) < max({name})" for name in MEASURES)).first()
-    if differ or store.has_model():
+    any_spread = " OR ".join(f"min({name}) < max({name})" for name in MEASURES)
+    count, can_be_clustered = sessions.selectExpr("count(*)", any_spread).first()
+    if can_be_clustered or store.has_model():
         logarithms = F.expr(f"array({', '.join(f'log1p({name})' for name in MEASURES)})")
         points = sessions.withColumn("logarithms", array_to_vector(logarithms))
         model = store.model(PipelineModel, lambda: _train(points, count, segments, seed))

@@ -41,7 +41,7 @@ def count_categories(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return touches(actions, by).groupBy(*by, "category_id").agg(*named(**CATEGORY_COUNTS))
 
 
-def best_categories(counts: DataFrame, by: Sequence[str] = (), limit: int = TOP_LIMIT) -> DataFrame:
+def best_categories(counts: DataFrame, by: Sequence[str], limit: int = TOP_LIMIT) -> DataFrame:
     """Each group's first categories by clicks, then orders, then payments; the smaller id wins a tie."""
     best = top_rows(counts, by, CATEGORY_ORDER, limit, "category_rank")
     return best.selectExpr(*by, "category_rank", "category_id", *CATEGORY_COUNTS)

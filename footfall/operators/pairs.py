@@ -2,8 +2,8 @@
 
 Baskets are rows of ``items`` (distinct integers) and a ``weight``. Equal baskets are merged first. A narrow basket
 gives each of its items fewer than ``NARROW_LIMIT`` partners, so those pairs grow in step with the input, and they are
-summed before the shuffle. The pairs of wide baskets never become rows: the item-by-item matrix is cut into tiles of
-bounded size and work, tasks add up one tile at a time, and only the cells that the result needs leave them.
+summed before the shuffle. Wide baskets are not unfolded: the item-by-item matrix is cut into tiles of bounded size and
+work, a basket travels to a tile as two slices of its items, and only the cells that the result needs leave the tile.
 """
 
 from __future__ import annotations

@@ -17,11 +17,12 @@ def frequent_subsequences(lists: DataFrame, min_count: int, narrow_limit: int =
     are found first, and patterns grow only along them. A list of any length is never unfolded into all its pairs.
     """
     merged = checkpoint(lists.where("size(items) > 1").groupBy("items").agg(*named(weight="count(*)")))
-    pairs = stage(count_pairs(merged, min_count, narrow_limit).selectExpr("stack(2, item, other, other, item) AS (a, b)"))
+    frequent = count_pairs(merged, min_count, narrow_limit)
+    pairs = stage(frequent.selectExpr("stack(2, item, other, other, item) AS (a, b)"))
     partners = stage(pairs.groupBy("a").agg(*named(partners="collect_list(b)")))
 
     def grow(patterns: DataFrame, items: list[str], new: str) -> DataFrame:
-        """Extend by each item in the ``rest`` of the list that pairs with all ``items``; a long rest is thinned first."""
+        """Extend by each item of the list's ``rest`` that pairs with all ``items``, thinning a long rest first."""
         offered = f"IF(size(rest) > {narrow_limit}, array_intersect(rest, partners), rest) AS items"
         thinned = lookup_join(patterns, partners.toDF(items[-1], "partners"), items[-1:])
         grown = _take_each(thinned.selectExpr(*items, "weight", offered), new)

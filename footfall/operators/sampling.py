@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from footfall.functions.clock import HOUR, floor_to, moment_of, time_of
-from footfall.functions.columns import named, over
+from footfall.functions.columns import named, over, sort_columns
 from footfall.functions.parsing import joined
 from footfall.operators.actions import typed
 from footfall.operators.ranking import top_rows
@@ -84,9 +84,9 @@ def draw_full_sample(sessions: DataFrame, size: int = 1000, seed: int = DEFAULT_
         )
     )
     spare = size - (shares.agg(*named(places="sum(floor_share)")).first().places or 0)
-    favoured = top_rows(shares, [], ["remainder DESC", "start_hour"], spare, "place").select("start_hour", "place")
-    quotas = shares.join(favoured, "start_hour", "left").selectExpr(
-        "start_hour", "stratum_sessions", "floor_share + IF(place IS NULL, 0, 1) AS quota"
+    favoured = shares.orderBy(*sort_columns(["remainder DESC", "start_hour"])).limit(spare)
+    quotas = shares.join(favoured.selectExpr("start_hour", "1 AS extra"), "start_hour", "left").selectExpr(
+        "start_hour", "stratum_sessions", "floor_share + coalesce(extra, 0) AS quota"
     )
     return _draw(candidates, quotas, ["start_hour"], size, seed).selectExpr(
         "start_hour", "draw_no", "session_id", "stratum_sessions", "stratum_sessions / quota AS weight"

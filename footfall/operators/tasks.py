@@ -74,7 +74,9 @@ def parse_tasks(tasks: DataFrame) -> DataFrame:
 
     is_array = "(text, shape) -> text IS NULL OR startswith(schema_of_variant(shape), 'ARRAY')"
     first_element = "text -> nullif(get(from_json(text, 'ARRAY<STRING>'), 0), '')"
-    elements = tasks.selectExpr("task_id", f"{read_as('STRING')} AS texts", f"{read_as('VARIANT')} AS shapes").selectExpr(
+    # As text a number keeps its spelling, but only the variant tells an array from a string that looks like one.
+    opened = tasks.selectExpr("task_id", f"{read_as('STRING')} AS texts", f"{read_as('VARIANT')} AS shapes")
+    elements = opened.selectExpr(
         "task_id",
         f"shapes IS NOT NULL AND array_min(zip_with(array(texts.*), array(shapes.*), {is_array})) AS well_formed",
         f"{evaluated_once(f'transform(array(texts.*), {first_element})')} AS given",

@@ -29,7 +29,7 @@ def overlap(cohort: DataFrame, task_ids: Sequence[int]) -> DataFrame:
 
     def shared(member: str, name: str) -> DataFrame:
         memberships = cohort.groupBy(member).agg(*named(items="collect_set(task_id)", weight="1L")).drop(member)
-        # One made-up member of every task makes disjoint pairs appear too, and is then taken off again.
+        # Counting from one instead of zero makes the pairs that share nobody appear too.
         pairs = count_pairs(memberships.unionByName(every_task))
         return pairs.selectExpr("item AS task_a", "other AS task_b", f"together - 1 AS {name}")
 

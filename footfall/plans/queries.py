@@ -17,7 +17,7 @@ from footfall.operators import cohorts, sampling
 from footfall.operators.joins import lookup_join
 from footfall.operators.tasks import parse_tasks
 from footfall.plans import comparisons, publishing, runs
-from footfall.plans.analysis import DEFAULT_SETTINGS, Analysis, ReportSettings, analyses, for_all_tasks
+from footfall.plans.analysis import DEFAULT_SETTINGS, ReportSettings, analyses, for_all_tasks
 from footfall.sources import catalog, results, schemas
 from footfall.sources.database import Database
 from footfall.sources.folders import output_folder

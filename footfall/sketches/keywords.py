@@ -17,10 +17,12 @@ def heavy_keywords(actions: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     searches = actions.where(IS_SEARCH).select("search_keyword")
     summary = searches.freqItems(["search_keyword"], min_share / 2)
-    candidates = summary.selectExpr("explode(search_keyword_freqItems) AS keyword")
-    counts = searches.join(F.broadcast(candidates), F.expr("search_keyword = keyword"), "left").groupBy("keyword").count()
+    candidates = F.broadcast(summary.selectExpr("explode(search_keyword_freqItems) AS keyword"))
     return (
-        counts.agg(*named(counted="collect_list(struct(keyword, count))", total_searches="sum(count)"))
+        searches.join(candidates, F.expr("search_keyword = keyword"), "left")
+        .groupBy("keyword")
+        .count()
+        .agg(*named(counted="collect_list(struct(keyword, count))", total_searches="sum(count)"))
         .selectExpr("inline(counted) AS (keyword, searches_estimate)", "total_searches")
         .where(f"keyword IS NOT NULL AND searches_estimate >= {min_share} * total_searches")
     )

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from footfall.functions.columns import named
+from footfall.functions.columns import evaluated_once, named
 from footfall.functions.kinds import HAS_USER, IS_CLICK
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import lookup_join, shuffle_partitions
 from footfall.operators.ranking import rank_all, top_rows
 from footfall.sources.staging import checkpoint, stage
 
@@ -20,16 +20,17 @@ _SIGNATURE_WORDS = 4
 
 
 def find_lookalikes(actions: DataFrame, threshold: float = 0.25, limit: int = 5, min_categories: int = 3) -> DataFrame:
-    """Up to ``limit`` others per user whose clicked categories have a Jaccard ``similarity`` of ``threshold`` or more."""
+    """Up to ``limit`` others per user whose categories have a Jaccard ``similarity`` of at least ``threshold``."""
     users = stage(_category_sets(actions).where(f"size(items) >= {min_categories}"))
 
-    def best(pairs: DataFrame) -> DataFrame:
-        return top_rows(pairs, ["user_id"], ["similarity DESC", "other_user_id"], limit, "match_rank")
+    def best(matches: DataFrame) -> DataFrame:
+        return top_rows(matches, ["user_id"], ["similarity DESC", "other_user_id"], limit, "match_rank")
 
     quick = checkpoint(best(_matches(_minhash_pairs(users), threshold).distinct()))
     served = quick.where(f"match_rank = {limit}").select("user_id")
-    rest = stage(users.join(served, "user_id", "left_anti"))
-    found = quick.join(served, "user_id", "left_semi").union(best(_matches(_prefix_pairs(rest, users, threshold), threshold)))
+    seekers = users.join(served, "user_id", "left_anti")
+    exact = best(_matches(_prefix_pairs(seekers, users, threshold), threshold))
+    found = quick.join(served, "user_id", "left_semi").unionByName(exact)
     return found.select("user_id", "other_user_id", "match_rank", "similarity")
 
 
@@ -42,7 +43,7 @@ def _category_sets(actions: DataFrame) -> DataFrame:
 
 
 def _matches(pairs: DataFrame, threshold: float) -> DataFrame:
-    counted = pairs.selectExpr("*", "explode(array(size(array_intersect(items, other_items)))) AS shared")
+    counted = pairs.selectExpr("*", f"{evaluated_once('size(array_intersect(items, other_items))')} AS shared")
     similarity = "shared / (size(items) + size(other_items) - shared) AS similarity"
     return counted.selectExpr("user_id", "other_user_id", similarity).where(f"similarity >= {threshold}D")
 
@@ -85,8 +86,8 @@ def _prefix_pairs(seekers: DataFrame, users: DataFrame, threshold: float) -> Dat
 
     needed = f"({threshold / (1 + threshold)}D * (length + other_length) - 1e-9)"
     differing = " + ".join(f"bit_count(bits_{word} ^ other_bits_{word})" for word in words)
-    spread = users.repartition(int(users.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
-    return lookup_join(postings(spread, "other_"), postings(seekers, ""), ["item"]).where(
+    spread = users.repartition(shuffle_partitions(users), "user_id")
+    return lookup_join(postings(spread, "other_"), stage(postings(seekers, "")), ["item"]).where(
         f"least(length - place, other_length - other_place) >= {needed}"
         f" AND length + other_length - ({differing}) >= 2 * {needed}"
         " AND user_id <> other_user_id AND get(array_intersect(items, other_items), 0) = item"

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from footfall.functions.clock import day_of, monday_of
-from footfall.functions.columns import named
+from footfall.functions.columns import named, sort_columns
 from footfall.functions.kinds import IS_CLICK
 from footfall.operators.actions import timed
-from footfall.operators.categories import TOP_LIMIT, best_categories, count_categories
+from footfall.operators.categories import CATEGORY_ORDER, TOP_LIMIT, count_categories
 from footfall.sources.staging import stage
 
 # Sketches have 2^14 slots, for a standard error of 0.8%.
@@ -48,7 +48,8 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
 
 def audience_overlap(actions: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
     """For every two of the top categories, the users who click either and both, from one theta sketch each."""
-    top = stage(best_categories(count_categories(actions), limit=limit).select("category_id"), max_rows=limit)
+    ranking = count_categories(actions).orderBy(*sort_columns(CATEGORY_ORDER))
+    top = stage(ranking.limit(limit).select("category_id"), max_rows=limit)
     clicks = actions.selectExpr("click_category_id AS category_id", "user_id").join(top, "category_id", "left_semi")
     # The list itself is added, without users, so that a category that was only ordered has an empty sketch.
     audiences = (
@@ -58,10 +59,10 @@ def audience_overlap(actions: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
         .agg(*named(audiences="collect_list(struct(category_id, users))"))
     )
     either = f"theta_sketch_estimate(theta_union(users_a, users_b, {_PRECISION}))"
-    both = "theta_sketch_estimate(theta_intersection(users_a, users_b))"
+    both = f"least(theta_sketch_estimate(theta_intersection(users_a, users_b)), {either})"
     return (
         audiences.selectExpr("inline(audiences) AS (category_a, users_a)", "audiences")
         .selectExpr("category_a", "users_a", "inline(audiences) AS (category_b, users_b)")
         .where("category_a < category_b")
-        .selectExpr("category_a", "category_b", f"{either} AS either_estimate", f"least({both}, {either}) AS both_estimate")
+        .selectExpr("category_a", "category_b", f"{either} AS either_estimate", f"{both} AS both_estimate")
     )

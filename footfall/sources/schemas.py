@@ -55,11 +55,11 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
-def conform(frame: DataFrame, table: str) -> DataFrame:
-    """Return the frame's columns in the order declared for ``table``, or raise naming every difference."""
+def conform(frame: DataFrame, table: str, allow_others: bool = False) -> DataFrame:
+    """Return the columns declared for ``table``, in their order, or raise naming every difference."""
     declared, found = INPUT_TABLES[table], dict(frame.dtypes)
     faults = [f"{name} is missing" for name in declared if name not in found]
-    faults += [f"{name} is not expected" for name in found if name not in declared]
+    faults += [f"{name} is not expected" for name in found if name not in declared and not allow_others]
     faults += [
         f"{name} is {found[name]} instead of {data_type}"
         for name, data_type in declared.items()

@@ -35,7 +35,8 @@ class Shop:
     @classmethod
     def in_catalog(cls, spark: SparkSession, database: str | None = None) -> Shop:
         """Tables or views of the session's catalog, a Hive metastore included, checked against their schemas."""
-        return cls(lambda name: schemas.conform(spark.table(f"{database}.{name}" if database else name), name))
+        prefix = f"{database}." if database else ""
+        return cls(lambda name: schemas.conform(spark.table(prefix + name), name, allow_others=True))
 
     @cached_property
     def log(self) -> DataFrame:

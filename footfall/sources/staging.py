@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from footfall.sources.folders import output_folder, shared_root
 from footfall.sources.tables import create_table
 
-_BROADCAST_ROWS = 50_000
+_LITERAL_ROWS = 50_000
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -21,9 +21,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Write a frame to the shared folder and read it back, so that later joins know its real size.
 
-    A narrow frame that by construction has only a few rows, at most ``max_rows``, becomes a broadcast table instead.
+    A narrow frame that by construction has only a few rows, at most ``max_rows``, stays as a literal table instead.
     """
     spark = frame.sparkSession
-    if max_rows is not None and max_rows <= _BROADCAST_ROWS:
-        return spark.createDataFrame(frame.toArrow(), frame.schema).hint("broadcast")
+    if max_rows is not None and max_rows <= _LITERAL_ROWS:
+        return spark.createDataFrame(frame.toArrow(), frame.schema)
     return create_table(frame, output_folder(spark, "staging/frame"))

@@ -33,7 +33,7 @@ def write_shop(folder, log=(), users=(), tasks=(), feed=(), changes=()) -> str:
 
 def action(session_id, user_id, action_time, **columns) -> dict:
     """A log row that was loaded on the day of its time."""
-    return {"date": action_time[:10], "session_id": session_id, "user_id": user_id, "action_time": action_time} | columns
+    return dict(date=action_time[:10], session_id=session_id, user_id=user_id, action_time=action_time, **columns)
 
 
 def task(task_id: int, **parameters) -> dict:

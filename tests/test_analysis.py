@@ -80,7 +80,8 @@ def test_each_filter(spark, tmp_path):
 
 
 def test_broken_tasks_are_told_apart(spark, unruly_shop):
-    statuses = [status for _, status in rows_of(parse_tasks(Shop.in_folder(spark, unruly_shop).tasks), "task_id", "status")]
+    parsed = parse_tasks(Shop.in_folder(spark, unruly_shop).tasks)
+    statuses = [status for _, status in rows_of(parsed, "task_id", "status")]
     assert statuses == ["ok"] * 10 + ["bad_age"] + ["bad_json"] * 2 + ["bad_date"] * 2 + ["bad_json"] * 5
 
 

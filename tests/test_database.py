@@ -41,8 +41,9 @@ def test_rows_that_a_retry_wrote_twice_are_stored_once(spark, database, monkeypa
 def test_a_database_error_is_raised_and_changes_no_table(spark, database):
     database.append({COUNTS: table_of(spark, COUNTS, [(1, 5)])}, [1])
     database.create("notes", spark.range(1).toDF("task_id"))
+    both = {COUNTS: table_of(spark, COUNTS, [(1, 6)]), NOTES: table_of(spark, NOTES, [(1, "a", 0.0)])}
     with pytest.raises(Exception, match="not a column"):
-        database.append({COUNTS: table_of(spark, COUNTS, [(1, 6)]), NOTES: table_of(spark, NOTES, [(1, "a", 0.0)])}, [1])
+        database.append(both, [1])
     assert rows_of(database.read("counts")) == [(1, 5)]
     tables = database.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own")
     assert rows_of(tables) == [("COUNTS",), ("NOTES",)]

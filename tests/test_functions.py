@@ -79,10 +79,8 @@ def test_shares_are_exact_at_halves(spark):
 def test_fractions_that_tie_as_doubles_are_told_apart(spark):
     small, large = Fraction(10**15 - 2, 10**15 - 1), Fraction(10**15 - 1, 10**15)
     assert float(small) == float(large)
-    low, high = (
-        tuple(spark.range(1).selectExpr(*fractions.fraction_digits(f"{value.numerator}L", f"{value.denominator}L")).first())
-        for value in (small, large)
-    )
+    digits = (fractions.fraction_digits(f"{value.numerator}L", f"{value.denominator}L") for value in (small, large))
+    low, high = (tuple(spark.range(1).selectExpr(*pair).first()) for pair in digits)
     assert low < high
 
 

@@ -79,4 +79,5 @@ def test_two_cliques_and_a_lone_pair_are_three_communities(spark):
     moves = [(a, b, 5) for start in (0, 10) for a in range(start, start + 4) for b in range(start, a)]
     frame = spark.createDataFrame([*moves, (3, 10, 1), (20, 21, 1)], "source bigint, target bigint, weight bigint")
     found = communities.find_communities(browsing.undirected(frame))
-    assert rows_of(found, "product_id", "community_id") == [(n, n // 10 * 10) for n in (0, 1, 2, 3, 10, 11, 12, 13, 20, 21)]
+    expected = [(product, product // 10 * 10) for product in (0, 1, 2, 3, 10, 11, 12, 13, 20, 21)]
+    assert rows_of(found, "product_id", "community_id") == expected

@@ -37,7 +37,8 @@ def test_order_propensity(spark, medium_shop, folder):
     assert rows_of(result, "session_id", "ordered_later") == sql_rows(
         medium_shop,
         f"""SELECT session_id, bool_or(order_category_ids NOTNULL AND acted_at >= start_time + INTERVAL 60 SECOND)
-            FROM timed_steps JOIN all_sessions USING (session_id) WHERE start_time >= '{CUTOFF}' GROUP BY 1 ORDER BY 1""",
+            FROM timed_steps JOIN all_sessions USING (session_id)
+            WHERE start_time >= '{CUTOFF}' GROUP BY 1 ORDER BY 1""",
     )
     scored = result.toPandas()
     area = area_under_roc(scored.ordered_later, scored.probability)

@@ -91,14 +91,16 @@ def test_session_preview(spark, data_dir):
 
 
 def test_heavy_keywords(spark, data_dir):
-    counts = dict(sql_rows(data_dir, "SELECT search_keyword, count(*) FROM actions WHERE search_keyword <> '' GROUP BY 1"))
+    searched = "SELECT search_keyword, count(*) FROM actions WHERE search_keyword <> '' GROUP BY 1"
+    counts = dict(sql_rows(data_dir, searched))
     total = sum(counts.values())
     heavy = {(keyword, count, total) for keyword, count in counts.items() if 1000 * count >= total}
     assert set(queries.approx_heavy_keywords(spark, data_dir).collect()) == heavy
 
 
 def test_a_keyword_just_at_the_threshold_survives_a_long_tail(spark):
-    searches = spark.range(100_000, numPartitions=7).selectExpr("IF(id % 1000 = 0, 'tea', string(id)) AS search_keyword")
+    numbers = spark.range(100_000, numPartitions=7)
+    searches = numbers.selectExpr("IF(id % 1000 = 0, 'tea', string(id)) AS search_keyword")
     assert keywords.heavy_keywords(searches).collect() == [("tea", 100, 100_000)]
 
 

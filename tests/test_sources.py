@@ -42,7 +42,8 @@ def test_a_schema_mismatch_is_named_before_anything_is_written(spark, tea_shop,
 def test_a_log_that_is_already_divided_by_date_keeps_its_date_text(spark, tea_shop, folder):
     log = Shop.in_folder(spark, tea_shop).log
     log.write.partitionBy("date").parquet(table_path(folder.path, schemas.LOG))
-    assert rows_of(schemas.conform(catalog.read_as_stored(spark, folder.path, schemas.LOG), schemas.LOG)) == rows_of(log)
+    stored = catalog.read_as_stored(spark, folder.path, schemas.LOG)
+    assert rows_of(schemas.conform(stored, schemas.LOG)) == rows_of(log)
 
 
 def test_a_versioned_table_keeps_the_latest_rows_of_each_key(spark, folder):
@@ -78,7 +79,8 @@ def test_a_build_is_repeated_only_if_it_did_not_finish(folder):
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_root(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -61,7 +61,8 @@ def test_a_session_joins_a_cohort_with_its_past_and_can_leave(arrive):
 
 
 def test_a_late_payment_withdraws_the_orders_it_was_in_time_for(arrive):
-    orders = [action("s", 1, f"2024-01-01 {time}", order_product_ids="10,9") for time in ("9:09:59", "9:10:00", "9:40:01")]
+    times = ("9:09:59", "9:10:00", "9:40:01")
+    orders = [action("s", 1, f"2024-01-01 {time}", order_product_ids="10,9") for time in times]
     assert arrive(queries.stream_unpaid_orders, *orders).count() == 3
     unpaid = arrive(queries.stream_unpaid_orders, action("t", 1, "2024-01-01 9:40:00", pay_product_ids="9,10"))
     assert rows_of(unpaid) == [(1, datetime(2024, 1, 1, 9, *time), "9,10", 2) for time in [(9, 59), (40, 1)]]
@@ -77,5 +78,6 @@ def test_a_late_click_raises_an_alert(arrive):
 def test_a_category_outside_the_list_enters_it_with_all_its_clicks(arrive):
     clicks = [action("s", 1, "2024-01-01 9:00:00", click_category_id=category) for category in range(12)]
     assert rows_of(arrive(queries.stream_hourly_top_categories, *clicks), "category_id") == [(n,) for n in range(10)]
-    ranking = rows_of(arrive(queries.stream_hourly_top_categories, clicks[11]), "category_rank", "category_id", "click_count")
-    assert ranking == [(1, 11, 2), *((category + 2, category, 1) for category in range(9))]
+    ranking = arrive(queries.stream_hourly_top_categories, clicks[11])
+    expected = [(1, 11, 2), *((category + 2, category, 1) for category in range(9))]
+    assert rows_of(ranking, "category_rank", "category_id", "click_count") == expected
