@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from footfall.functions.columns import is_among, named
+from footfall.functions.columns import is_among, named, totals
 from footfall.functions.kinds import HAS_SESSION
 from footfall.operators.actions import typed
 from footfall.operators.joins import lookup_join
@@ -25,24 +27,45 @@ ACTION_FILTERS = {
     "pass_categories": "(category_ids IS NULL OR array_contains(category_ids, click_category_id)) IS TRUE",
 }
 FILTERS = (*PROFILE_FILTERS, *ACTION_FILTERS)
+IS_MEMBER = " AND ".join(["known", *FILTERS])
 
 
-def judge_sessions(log: DataFrame, users: DataFrame, tasks: TaskBatch) -> DataFrame:
+def screen_sessions(log: DataFrame, users: DataFrame, tasks: TaskBatch) -> DataFrame:
     """One row per task and session id in its range, with the session's measures, profile and filter outcomes.
 
-    ``known`` tells whether it is a real session whose user is in the user table. A session that crosses the edge of
-    a range is cut there, so each task forms its own sessions. The log is still read once: it is condensed to a few
-    parts per session, and only after their last shuffle are the parts repeated for the tasks.
+    A session that crosses the edge of a range is cut there, so each task forms its own sessions. The log is still
+    read and shuffled once for all tasks.
     """
     in_range = tasks.in_range(log)
+    return screen_parts(session_parts(in_range, tasks), users, tasks, skew_like=in_range)
+
+
+def session_parts(in_range: DataFrame, tasks: TaskBatch, **measures: str) -> DataFrame:
+    """Condense log rows as far as the tasks allow: per session, period, and keyword or category that one asks for."""
     asked_for = {"search_keyword": tasks.keywords, "click_category_id": tasks.category_ids}
     if_asked_for = {name: f"IF({is_among(name, values)}, {name}, NULL)" for name, values in asked_for.items()}
-    parts = typed(in_range).groupBy("session_id", "period", *named(**if_asked_for)).agg(*named(**FROM_ACTIONS))
+    parts = typed(in_range).groupBy("session_id", "period", *named(**if_asked_for))
+    return parts.agg(*named(**FROM_ACTIONS, **measures))
+
+
+def screen_parts(
+    parts: DataFrame,
+    users: DataFrame,
+    tasks: TaskBatch,
+    by: Sequence[str] = (),
+    sums: Sequence[str] = (),
+    skew_like: DataFrame | None = None,
+) -> DataFrame:
+    """Put ``session_parts`` together per task, session and ``by``, adding up the further columns ``sums``.
+
+    ``known`` tells whether it is a real session whose user is in the user table. Parts are repeated for the tasks
+    only after their last shuffle, and a hot session has no more parts than the tasks have periods and values.
+    """
     known = profiles(users).selectExpr("*", "true AS has_profile")
-    parts = lookup_join(parts, known, ["user_id"], "left", skew_like=in_range)
+    with_profiles = lookup_join(parts, known, ["user_id"], "left", skew_like)
     return (
-        tasks.fan_out(parts.repartition("session_id"))
-        .groupBy("task_id", "session_id")
+        tasks.fan_out(with_profiles.repartition("session_id"))
+        .groupBy("task_id", "session_id", *by)
         .agg(
             *named(
                 **FROM_PARTS,
@@ -50,27 +73,28 @@ def judge_sessions(log: DataFrame, users: DataFrame, tasks: TaskBatch) -> DataFr
                 known=f"({HAS_SESSION} AND min_by(has_profile, user_id)) IS TRUE",
                 **{name: f"min_by({test}, user_id)" for name, test in PROFILE_FILTERS.items()},
                 **{name: f"bool_or({test})" for name, test in ACTION_FILTERS.items()},
-            )
+            ),
+            *totals(*sums),
         )
     )
 
 
-def select_cohort(judged: DataFrame, filters: tuple[str, ...] = FILTERS) -> DataFrame:
-    """The judged sessions of known users that pass ``filters``, by default all six."""
-    return judged.where(" AND ".join(["known", *filters])).selectExpr(
+def select_cohort(screened: DataFrame, filters: tuple[str, ...] = FILTERS) -> DataFrame:
+    """The screened sessions of known users that pass ``filters``, by default all six."""
+    return screened.where(" AND ".join(["known", *filters])).selectExpr(
         "task_id", "session_id", "user_id", *PROFILE_COLUMNS, "start_time", "visit_length", "step_length"
     )
 
 
-def attrition(judged: DataFrame, tasks: TaskBatch) -> DataFrame:
+def attrition(screened: DataFrame, tasks: TaskBatch) -> DataFrame:
     """Per task, how many sessions the dates, the user match, each single filter and all filters let through."""
-    counts = judged.groupBy("task_id").agg(
+    counts = screened.groupBy("task_id").agg(
         *named(
             range_rows="sum(step_length)",
             range_sessions=f"count_if({HAS_SESSION})",
             known_sessions="count_if(known)",
             **{name: f"count_if(known AND {name})" for name in FILTERS},
-            cohort_sessions=f"count_if(known AND {' AND '.join(FILTERS)})",
+            cohort_sessions=f"count_if({IS_MEMBER})",
         )
     )
     return tasks.for_every_task(counts)

@@ -44,12 +44,12 @@ class Analysis:
     tasks: TaskBatch
     settings: ReportSettings = DEFAULT_SETTINGS
 
-    def judged_sessions(self) -> DataFrame:
-        return cohorts.judge_sessions(self.shop.log, self.shop.users, self.tasks)
+    def screened_sessions(self) -> DataFrame:
+        return cohorts.screen_sessions(self.shop.log, self.shop.users, self.tasks)
 
     @cached_property
     def cohort(self) -> DataFrame:
-        members = cohorts.select_cohort(self.judged_sessions())
+        members = cohorts.select_cohort(self.screened_sessions())
         return stage(members.select("task_id", "session_id", "user_id", "start_time", "visit_length", "step_length"))
 
     def cohort_rows(self) -> DataFrame:

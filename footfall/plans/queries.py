@@ -77,13 +77,13 @@ def parse_task_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that each task selects, with their users' profiles."""
-    return for_all_tasks(Shop.in_folder(spark, data_dir), lambda run: cohorts.select_cohort(run.judged_sessions()))
+    return for_all_tasks(Shop.in_folder(spark, data_dir), lambda run: cohorts.select_cohort(run.screened_sessions()))
 
 
 def cohort_filter_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each cohort has its size: the sessions that the dates, the user match and each filter let through."""
     shop = Shop.in_folder(spark, data_dir)
-    return for_all_tasks(shop, lambda run: cohorts.attrition(run.judged_sessions(), run.tasks))
+    return for_all_tasks(shop, lambda run: cohorts.attrition(run.screened_sessions(), run.tasks))
 
 
 def cohort_actions_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,7 +109,7 @@ def sample_quotas(spark: SparkSession, data_dir: str, sample_size: int = DEFAULT
     """Each cohort's sessions per hour and per day, and how many of them its sample takes."""
     return for_all_tasks(
         Shop.in_folder(spark, data_dir),
-        lambda run: sampling.hourly_quotas(cohorts.select_cohort(run.judged_sessions()), sample_size),
+        lambda run: sampling.hourly_quotas(cohorts.select_cohort(run.screened_sessions()), sample_size),
     )
 
 

@@ -5,83 +5,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from footfall.functions.columns import named, totals
-from footfall.functions.kinds import HAS_SESSION, HAS_USER, KIND_COUNTS
-from footfall.operators.cohorts import ACTION_FILTERS, PROFILE_FILTERS
-from footfall.operators.joins import lookup_join
-from footfall.operators.sessions import profiles
+from footfall.functions.kinds import HAS_SESSION, KIND_COUNTS
+from footfall.operators.cohorts import IS_MEMBER, screen_parts, session_parts
+from footfall.operators.ranking import top_rows
+from footfall.operators.sessions import SESSION_COLUMNS
 from footfall.operators.tasks import TaskBatch
 from footfall.sources.folders import Folder
 from footfall.sources.staging import checkpoint
 from footfall.streaming.live import LiveTable, upsert_once
 
-_ACTIVITY = {"action_rows": "count(*)", **{kind: KIND_COUNTS[kind] for kind in ("clicks", "orders", "payments")}}
-_AMOUNTS = ("session_count", *_ACTIVITY)
-_SIZES = ("session_count", "users", *_ACTIVITY)
+_KINDS = {kind: KIND_COUNTS[kind] for kind in ("clicks", "orders", "payments")}
+_PART_KEY = {"session_id": "string", "period": "int", "search_keyword": "string", "click_category_id": "bigint"}
+_SIZES = ("session_count", "users", "action_rows", *_KINDS)
 
 
 class LiveCohorts(LiveTable):
     """The size and activity of each task's cohort, for fixed tasks and users.
 
-    State is kept for every session in a task's range, member or not, so one that qualifies late joins with all its
-    rows. Each batch judges its changed sessions anew and passes on only the differences: from sessions to users, and
-    from users to tasks.
+    The state is the parts of every session in range, shared by all tasks, so a session that qualifies late joins with
+    all its rows. Each batch screens its sessions as they were and as they are, and passes on only the differences:
+    from sessions to users, and from users to tasks.
     """
 
     def __init__(self, folder: Folder, tasks: TaskBatch, users: DataFrame):
         super().__init__(folder)
         self._tasks, self._users = tasks, users
-        session_columns = {"session_id": "string", **dict.fromkeys(["task_id", "user_id", *_AMOUNTS], "bigint")}
+        part_columns = {**_PART_KEY, **SESSION_COLUMNS, **dict.fromkeys(_KINDS, "bigint")}
         user_columns = dict.fromkeys(["task_id", "user_id", "member_sessions"], "bigint")
-        self._by_session = self._table("sessions", session_columns, ["task_id", "session_id"])
+        self._parts = self._table("parts", part_columns, ["session_id"])
         self._by_user = self._table("users", user_columns, ["task_id", "user_id"])
         self._by_task = self._table("cohorts", dict.fromkeys(["task_id", *_SIZES], "bigint"), key=[])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        passes = {name: f"bool_or({test})" for name, test in ACTION_FILTERS.items()}
-        return (
-            self._tasks.fan_out(self._tasks.in_range(stream).where(HAS_SESSION))
-            .groupBy("task_id", "session_id")
-            .agg(*named(user_id="min(user_id)", **_ACTIVITY, **passes))
-        )
+        return session_parts(self._tasks.in_range(stream).where(HAS_SESSION), self._tasks, **_KINDS)
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        sessions = self._contributions(changed)
-        withdrawn = self._by_session.read(changed.select("task_id", "session_id")).selectExpr(
-            "task_id", "session_id", "user_id", *(f"-{name} AS {name}" for name in _AMOUNTS)
-        )
-        moves = withdrawn.unionByName(sessions).groupBy("task_id", "user_id").agg(*totals(*_AMOUNTS))
+        before = checkpoint(self._parts.read(changed.select("session_id")))
+        # A part only grows, so its state with more rows is the newer one.
+        after = top_rows(changed.unionByName(before), list(_PART_KEY), ["step_length DESC"], 1, "age").drop("age")
         users = checkpoint(
-            moves.join(self._by_user.read(), ["task_id", "user_id"], "left")
+            self._moves(before, after)
+            .join(self._by_user.read(), ["task_id", "user_id"], "left")
             .fillna({"member_sessions": 0})
             .selectExpr(
-                "task_id",
-                "user_id",
-                *_AMOUNTS,
+                "* EXCEPT (member_sessions)",
                 "int(member_sessions + session_count > 0) - int(member_sessions > 0) AS users",
                 "member_sessions + session_count AS member_sessions",
             )
         )
-        sizes = self.read().unionByName(users.select("task_id", *_SIZES)).groupBy("task_id").agg(*totals(*_SIZES))
+        sizes = users.select("task_id", *_SIZES).unionByName(self._by_task.read())
         # Each table is written before those whose earlier state it needs.
-        upsert_once(self._by_task, sizes, batch_id)
+        upsert_once(self._by_task, sizes.groupBy("task_id").agg(*totals(*_SIZES)), batch_id)
         upsert_once(self._by_user, users.where("session_count <> 0"), batch_id)
-        upsert_once(self._by_session, sessions, batch_id)
+        upsert_once(self._parts, after, batch_id)
 
     def read(self) -> DataFrame:
         return self._tasks.for_every_task(self._by_task.read())
 
-    def _contributions(self, sessions: DataFrame) -> DataFrame:
-        """What each session adds to its task: its activity if it is in the cohort, and zeros if it is not."""
-        known = profiles(self._users).selectExpr("*", "true AS has_profile")
-        is_member = " AND ".join(["has_profile", *PROFILE_FILTERS.values(), *ACTION_FILTERS])
+    def _moves(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """Per task and user, what the cohort gains or loses when some sessions' parts change."""
+        both = before.selectExpr("*", "-1 AS sign").unionByName(after.selectExpr("*", "1 AS sign"))
+        amounts = {"session_count": "1", "action_rows": "step_length", **{kind: kind for kind in _KINDS}}
         return (
-            self._tasks.attach(lookup_join(sessions.where(HAS_USER), known, ["user_id"], "left"))
-            .selectExpr("*", f"IF({is_member}, 1L, 0L) AS session_count")
-            .selectExpr(
-                "task_id",
-                "session_id",
-                "user_id",
-                "session_count",
-                *(f"session_count * {name} AS {name}" for name in _ACTIVITY),
-            )
+            screen_parts(both, self._users, self._tasks, by=["sign"], sums=list(_KINDS))
+            .where(IS_MEMBER)
+            .groupBy("task_id", "user_id")
+            .agg(*named(**{name: f"sum(sign * {amount})" for name, amount in amounts.items()}))
         )

@@ -89,7 +89,7 @@ def test_cohorts_do_not_depend_on_how_tasks_are_batched(spark, unruly_shop):
     shop = Shop.in_folder(spark, unruly_shop)
     batches = list(task_batches(shop.tasks, size=4))
     assert [batch.ids for batch in batches] == [[1, 2, 3, 4], [5, 6, 7, 8], [9, 10]]
-    members = (cohorts.select_cohort(cohorts.judge_sessions(shop.log, shop.users, batch)) for batch in batches)
+    members = (cohorts.select_cohort(cohorts.screen_sessions(shop.log, shop.users, batch)) for batch in batches)
     found = [row for frame in members for row in rows_of(frame, "task_id", "session_id", "step_length")]
     assert found == sql_rows(unruly_shop, "SELECT task_id, session_id, step_length FROM cohort ORDER BY ALL")
 
