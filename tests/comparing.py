@@ -31,7 +31,7 @@ def sql_rows(data_dir, statement: str) -> list[tuple]:
 def assert_matches_sql(query, result, data_dir) -> int:
     """Check names, types and rows of a query's ``result`` against its SQL; returns the number of rows."""
     connection = connect(data_dir)
-    found = result.toArrow()
+    found = result if isinstance(result, pa.Table) else result.toArrow()
     connection.register("found", found)
     connection.execute(f"CREATE TABLE expected AS {sql_for(query)}")
 

@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
     session = build_session(
         local_cores=3,
         settings={
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[6,2]",
+            "spark.default.parallelism": "3",
             # This zone skips 02:00 to 03:00 on 2024-03-10, which no result may notice.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same names, types and rows as its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from footfall.crosscheck import sql_for
@@ -9,10 +11,23 @@ from tests.comparing import assert_matches_sql
 STATED = {name: query for name, query in all_queries().items() if sql_for(query)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, unruly_shop, name):
-    query = STATED[name]
-    assert assert_matches_sql(query, query(spark, unruly_shop), unruly_shop) > 0
+@pytest.fixture(scope="class")
+def results(spark, unruly_shop, request):
+    """The selected queries, run a few at a time, since on so small a shop most of their time is planning."""
+
+    def run(name):
+        return STATED[name](spark, unruly_shop).toArrow()
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnOddRows:
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, results, unruly_shop, name):
+        assert assert_matches_sql(STATED[name], results[name].result(), unruly_shop) > 0
 
 
 @pytest.mark.parametrize(

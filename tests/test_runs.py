@@ -1,13 +1,14 @@
 """Stored task results under reruns, stops and broken tasks."""
 
 import pytest
+from pyspark import TaskContext
 
 from footfall.operators.tasks import TaskError
 from footfall.plans import queries, runs
-from footfall.sources import results
+from footfall.sources import results, schemas
 from footfall.sources.folders import Folder
 from footfall.sources.results import ResultStore
-from footfall.sources.shop import Shop
+from footfall.sources.shop import Shop, read_table
 from tests.comparing import assert_matches_sql, files_in, rows_of
 from tests.shops import TEA_LOG, TEA_USERS, task, write_shop
 from tests.stopping import stop_at
@@ -52,6 +53,19 @@ def test_write_errors_are_raised(spark, tea_shop, tmp_path):
         runs.run_one(Shop.in_folder(spark, tea_shop), 1, ResultStore(Folder(spark, str(tmp_path / "file"))))
 
 
+def test_tasks_that_fail_halfway_and_are_retried_change_nothing(spark, small_shop, folder):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost, for the test")
+
+    def unreliable(table):
+        rows = read_table(spark, small_shop, table)
+        return rows.mapInArrow(fail_on_first_attempt, rows.schema) if table == schemas.LOG else rows
+
+    assert assert_matches_sql(queries.run_task, runs.run_one(Shop(unreliable), 2, ResultStore(folder)), small_shop)
+
+
 def test_a_stopped_queue_goes_on_and_ends_like_an_unbroken_one(spark, tea_shop, folder):
     shop, store = Shop.in_folder(spark, tea_shop), ResultStore(folder)
     with stop_at(ResultStore, "replace", call=len(runs.ALL_PARTS) + 3):
