@@ -13,12 +13,6 @@ from footfall.functions.columns import totals
 _SAMPLE_SHARE = 0.01
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size statistics put a frame within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def shuffle_partitions(frame: DataFrame) -> int:
     """How many partitions a shuffle has in the frame's session."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -34,14 +28,16 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a smaller ``lookup``; ``how`` is inner, left, left_semi or left_anti.
 
-    A lookup within the broadcast limit is left to Spark, and ``rows`` stay where they are. A larger one is shuffled:
-    each hot key is then split over several partitions, and its lookup rows are repeated in each of them.
+    A literal table is broadcast, and a lookup within the broadcast limit is left to Spark; ``rows`` then stay where
+    they are. With a larger one, each hot key is split over several partitions, which all get its lookup rows.
 
     Hot keys are found in a sample of ``rows``. ``skew_like`` can name a frame with the same hot keys that is cheaper
     to read, each row of which stands for ``weight`` rows.
     """
     on = list(on)
-    splits = {} if fits_broadcast(lookup) else _hot_keys(rows if skew_like is None else skew_like, on, weight)
+    if _is_literal(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+    splits = {} if _fits_broadcast(lookup) else _hot_keys(rows if skew_like is None else skew_like, on, weight)
     if not splits:
         return rows.join(lookup, on, how)
 
@@ -53,6 +49,17 @@ def lookup_join(
     return salted.join(repeated, [*on, "salt"], how).drop("salt")
 
 
+def _is_literal(frame: DataFrame) -> bool:
+    """Whether a frame's rows are part of its plan, as those of ``literal_table`` or of a bounded ``stage`` are."""
+    return frame._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
+
+
+def _fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's size statistics put a frame within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str], weight: str) -> dict[int, int]:
     """For each key that would fill over half a shuffle partition: its hash, and the pieces that bring it below that.
 

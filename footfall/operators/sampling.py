@@ -14,9 +14,10 @@ from footfall.functions.clock import HOUR, floor_to, moment_of, time_of
 from footfall.functions.columns import named, over, sort_columns
 from footfall.functions.parsing import joined
 from footfall.operators.actions import typed
+from footfall.operators.joins import lookup_join
 from footfall.operators.ranking import top_rows
 from footfall.operators.sessions import CATEGORY_SET, KEYWORD_SET, with_start_slot
-from footfall.sources.staging import checkpoint
+from footfall.sources.staging import checkpoint, stage
 
 DEFAULT_SEED = 42
 
@@ -95,7 +96,7 @@ def draw_full_sample(sessions: DataFrame, size: int = 1000, seed: int = DEFAULT_
 
 def _draw(candidates: DataFrame, quotas: DataFrame, stratum: Sequence[str], size: int, seed: int) -> DataFrame:
     """The ``quota`` candidates of each stratum with the smallest tickets, numbered by session id in ``draw_no``."""
-    entered = candidates.join(quotas.where("quota > 0"), list(stratum)).selectExpr(
+    entered = lookup_join(candidates, stage(quotas.where("quota > 0")), stratum).selectExpr(
         "*", f"md5(concat('{seed:d}:', session_id)) AS ticket"
     )
     winners = top_rows(entered, stratum, ["ticket", "session_id"], size, "place").where("place <= quota")

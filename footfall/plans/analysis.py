@@ -12,6 +12,7 @@ from footfall.functions.bands import BANDS
 from footfall.functions.kinds import IS_CLICK, IS_ORDER, IS_PAYMENT
 from footfall.operators import categories, cohorts, distribution, sampling
 from footfall.operators.actions import typed
+from footfall.operators.joins import lookup_join
 from footfall.operators.tasks import TaskBatch, task_batches
 from footfall.sources import results
 from footfall.sources.results import TaskTable
@@ -89,8 +90,8 @@ class Analysis:
     def top_category_clicks(self) -> DataFrame:
         """Clicks per top category and cohort session. Clicks on other categories are dropped before any shuffle."""
         wanted = self.top_categories.selectExpr("task_id", "category_id AS click_category_id")
-        clicks = self.shop.log.join(wanted, "click_category_id", "left_semi")
-        of_cohort = self._rows(clicks, self.cohort).join(wanted, wanted.columns, "left_semi")
+        clicks = lookup_join(self.shop.log, wanted, ["click_category_id"], "left_semi")
+        of_cohort = lookup_join(self._rows(clicks, self.cohort), wanted, wanted.columns, "left_semi")
         return categories.count_session_clicks(of_cohort, ["task_id"])
 
     @cached_property

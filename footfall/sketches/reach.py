@@ -9,6 +9,7 @@ from footfall.functions.columns import named, sort_columns
 from footfall.functions.kinds import IS_CLICK
 from footfall.operators.actions import timed
 from footfall.operators.categories import CATEGORY_ORDER, TOP_LIMIT, count_categories
+from footfall.operators.joins import lookup_join
 from footfall.sources.staging import stage
 
 # Sketches have 2^14 slots, for a standard error of 0.8%.
@@ -50,10 +51,11 @@ def audience_overlap(actions: DataFrame, limit: int = TOP_LIMIT) -> DataFrame:
     """For every two of the top categories, the users who click either and both, from one theta sketch each."""
     ranking = count_categories(actions).orderBy(*sort_columns(CATEGORY_ORDER))
     top = stage(ranking.limit(limit).select("category_id"), max_rows=limit)
-    clicks = actions.selectExpr("click_category_id AS category_id", "user_id").join(top, "category_id", "left_semi")
+    clicks = actions.selectExpr("click_category_id AS category_id", "user_id")
     # The list itself is added, without users, so that a category that was only ordered has an empty sketch.
     audiences = (
-        clicks.unionByName(top, allowMissingColumns=True)
+        lookup_join(clicks, top, ["category_id"], "left_semi")
+        .unionByName(top, allowMissingColumns=True)
         .groupBy("category_id")
         .agg(*named(users=f"theta_sketch_agg(user_id, {_PRECISION})"))
         .agg(*named(audiences="collect_list(struct(category_id, users))"))

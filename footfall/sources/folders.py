@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -77,3 +79,14 @@ def shared_root(spark: SparkSession) -> str:
 def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> Folder:
     """Where a job writes: the ``chosen`` folder, or else a new one under the shared root."""
     return Folder(spark, str(chosen) if chosen else f"{shared_root(spark)}/footfall/{job}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """Make a folder with a new random name for one block, and remove that same folder afterwards."""
+    folder = output_folder(spark, "staging/scratch")
+    folder._files.mkdirs(folder._hadoop_path)
+    try:
+        yield folder
+    finally:
+        folder._files.delete(folder._hadoop_path, True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.functions.bands import BANDS
 from footfall.sources.folders import Folder, output_folder
 from footfall.sources.schemas import ACTION_COLUMNS
-from footfall.sources.staging import checkpoint
 from footfall.sources.tables import replace_partitions, stored_rows
 
 
@@ -75,19 +74,15 @@ class ResultStore:
 
         Spark's commit protocol publishes each folder once, however often its tasks are retried.
         """
-        rows = table.shape(rows)
-        stored = self._stored_tasks(table, task_ids)
-        if stored:
-            rows = checkpoint(rows)
-            filled = {row.task_id for row in rows.select("task_id").distinct().limit(len(task_ids)).collect()}
-            for task_id in stored - filled:
-                rows.drop("task_id").limit(0).write.parquet(self._task_folder(table, task_id).path, mode="overwrite")
-
+        rows, folder = table.shape(rows), self.folder / table.name
+        before = self._one_file_each(table, task_ids) if folder.exists() else {}
         if table.origin:
-            rows = rows.selectExpr("*", f"'{table.origin}' AS origin")
-            replace_partitions(rows, self.folder / table.name, "task_id", "origin")
+            replace_partitions(rows.selectExpr("*", f"'{table.origin}' AS origin"), folder, "task_id", "origin")
         else:
-            replace_partitions(rows, self.folder / table.name, "task_id")
+            replace_partitions(rows, folder, "task_id")
+        # File names are never reused, so a task that still has its earlier file got no rows this time.
+        for task_id, _ in before.items() & self._one_file_each(table, before).items():
+            rows.drop("task_id").limit(0).write.parquet(self._task_folder(table, task_id).path, mode="overwrite")
 
     def read(self, table: TaskTable) -> DataFrame:
         """The stored rows of all tasks. A filter on ``task_id`` reads only that task's folder."""
@@ -100,7 +95,6 @@ class ResultStore:
         folder = self.folder / table.name / f"task_id={task_id}"
         return folder / f"origin={table.origin}" if table.origin else folder
 
-    def _stored_tasks(self, table: TaskTable, task_ids: Sequence[int]) -> set[int]:
-        if not (self.folder / table.name).exists():
-            return set()
-        return {task_id for task_id in task_ids if self._task_folder(table, task_id).exists()}
+    def _one_file_each(self, table: TaskTable, task_ids: Iterable[int]) -> dict[int, str]:
+        files = {task_id: self._task_folder(table, task_id).last_name("*.parquet") for task_id in task_ids}
+        return {task_id: name for task_id, name in files.items() if name}

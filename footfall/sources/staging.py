@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
-from footfall.sources.folders import output_folder, shared_root
+from footfall.sources.folders import output_folder, scratch_folder, shared_root
 from footfall.sources.tables import create_table
 
 _LITERAL_ROWS = 50_000
@@ -27,3 +30,10 @@ def stage(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
     if max_rows is not None and max_rows <= _LITERAL_ROWS:
         return spark.createDataFrame(frame.toArrow(), frame.schema)
     return create_table(frame, output_folder(spark, "staging/frame"))
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """``stage`` for the length of a block, so that a stream that runs for months leaves nothing behind."""
+    with scratch_folder(frame.sparkSession) as folder:
+        yield create_table(frame, folder / "rows")

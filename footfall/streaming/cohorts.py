@@ -11,7 +11,7 @@ from footfall.operators.ranking import top_rows
 from footfall.operators.sessions import SESSION_COLUMNS
 from footfall.operators.tasks import TaskBatch
 from footfall.sources.folders import Folder
-from footfall.sources.staging import checkpoint
+from footfall.sources.staging import staged
 from footfall.streaming.live import LiveTable, upsert_once
 
 _KINDS = {kind: KIND_COUNTS[kind] for kind in ("clicks", "orders", "payments")}
@@ -40,24 +40,16 @@ class LiveCohorts(LiveTable):
         return session_parts(self._tasks.in_range(stream).where(HAS_SESSION), self._tasks, **_KINDS)
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        before = checkpoint(self._parts.read(changed.select("session_id")))
-        # A part only grows, so its state with more rows is the newer one.
-        after = top_rows(changed.unionByName(before), list(_PART_KEY), ["step_length DESC"], 1, "age").drop("age")
-        users = checkpoint(
-            self._moves(before, after)
-            .join(self._by_user.read(), ["task_id", "user_id"], "left")
-            .fillna({"member_sessions": 0})
-            .selectExpr(
-                "* EXCEPT (member_sessions)",
-                "int(member_sessions + session_count > 0) - int(member_sessions > 0) AS users",
-                "member_sessions + session_count AS member_sessions",
-            )
-        )
-        sizes = users.select("task_id", *_SIZES).unionByName(self._by_task.read())
-        # Each table is written before those whose earlier state it needs.
-        upsert_once(self._by_task, sizes.groupBy("task_id").agg(*totals(*_SIZES)), batch_id)
-        upsert_once(self._by_user, users.where("session_count <> 0"), batch_id)
-        upsert_once(self._parts, after, batch_id)
+        with staged(self._parts.read(changed.select("session_id"))) as before:
+            # A part only grows, so its state with more rows is the newer one.
+            after = top_rows(changed.unionByName(before), list(_PART_KEY), ["step_length DESC"], 1, "age").drop("age")
+            with staged(self._moves(before, after)) as moves:
+                users = self._with_membership(moves)
+                sizes = users.select("task_id", *_SIZES).unionByName(self._by_task.read())
+                # Each table is written before those whose earlier state it needs.
+                upsert_once(self._by_task, sizes.groupBy("task_id").agg(*totals(*_SIZES)), batch_id)
+                upsert_once(self._by_user, users.where("session_count <> 0"), batch_id)
+            upsert_once(self._parts, after, batch_id)
 
     def read(self) -> DataFrame:
         return self._tasks.for_every_task(self._by_task.read())
@@ -72,3 +64,16 @@ class LiveCohorts(LiveTable):
             .groupBy("task_id", "user_id")
             .agg(*named(**{name: f"sum(sign * {amount})" for name, amount in amounts.items()}))
         )
+
+    def _with_membership(self, moves: DataFrame) -> DataFrame:
+        """Add each user's new number of ``member_sessions``, and ``users``: 1 if they joined, -1 if they left."""
+        key = ["task_id", "user_id"]
+        return (
+            moves.join(self._by_user.read(moves.select(key)), key, "left")
+            .fillna({"member_sessions": 0})
+            .selectExpr(
+                *moves.columns,
+                "int(member_sessions + session_count > 0) - int(member_sessions > 0) AS users",
+                "member_sessions + session_count AS member_sessions",
+            )
+        )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.sources.folders import Folder
-from footfall.sources.staging import checkpoint
+from footfall.sources.staging import staged
 from footfall.sources.versioned import VersionedTable
 
 _STATE_ON_DISK = {
@@ -48,9 +48,8 @@ class LiveTable(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow a stream in the background, with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.changes(stream).writeStream.outputMode("update")
+        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self._take_batch)
         writer = writer.option("checkpointLocation", (self.folder / "_stream").path)
-        writer = writer.foreachBatch(lambda changed, batch_id: self.apply(checkpoint(changed), batch_id))
         with _defaults(stream.sparkSession, _STATE_ON_DISK):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -59,6 +58,11 @@ class LiveTable(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
 
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # The state only advances when the whole batch is computed, even if the tables took it before a stop.
+        with staged(batch) as changed:
+            self.apply(changed, batch_id)
+
     def _table(self, name: str, columns: Mapping[str, str], key: Sequence[str]) -> VersionedTable:
         return VersionedTable(self.folder / name, columns, key)
 

@@ -17,7 +17,7 @@ from footfall.operators.actions import timed, typed
 from footfall.operators.categories import CATEGORY_COUNTS, touches
 from footfall.operators.sessions import FROM_PARTS, SESSION_COLUMNS, form_sessions
 from footfall.sources.folders import Folder
-from footfall.sources.staging import checkpoint
+from footfall.sources.staging import stage
 from footfall.sources.tables import replace_partitions, stored_rows
 from footfall.sources.versioned import VersionedTable
 
@@ -71,6 +71,7 @@ class SessionTable(LoadedTable):
         arrived = form_sessions(actions, categories="collect_set(click_category_id)", last_load_date="max(date)")
         if not self.applied_dates:
             return arrived
+        arrived = stage(arrived)
         categories = "array_distinct(flatten(collect_list(categories)))"
         return (
             arrived.unionByName(self._table.read(arrived.select("session_id")))
@@ -99,7 +100,7 @@ class DailyCategoryTable(LoadedTable):
     def _merge(self, actions: DataFrame) -> DataFrame:
         dated = timed(actions).selectExpr("*", f"{day_of('moment')} AS action_day")
         late = "IF(date > CAST(action_day AS STRING), count(*), 0)"
-        arrived = checkpoint(
+        arrived = stage(
             touches(dated, ["date", "action_day"])
             .groupBy("date", "action_day", "category_id")
             .agg(*named(**CATEGORY_COUNTS, late_touches=late))

@@ -6,8 +6,9 @@ import pytest
 
 from footfall.operators.tasks import TaskBatch
 from footfall.sources import catalog, schemas
-from footfall.sources.folders import shared_root
+from footfall.sources.folders import Folder, shared_root
 from footfall.sources.shop import Shop, table_path
+from footfall.sources.staging import staged
 from footfall.sources.versioned import Ledger, VersionedTable, build_once
 from tests.comparing import files_in, rows_of
 from tests.stopping import stop_at
@@ -77,6 +78,15 @@ def test_a_build_is_repeated_only_if_it_did_not_finish(folder):
     assert [build_once(folder, attempts.append), build_once(folder, attempts.append)] == attempts * 2
 
 
+def test_a_staged_block_removes_its_own_files_only(spark):
+    with staged(spark.range(3)) as outer:
+        with staged(outer) as inner:
+            files = [Folder(spark, path) for path in inner.inputFiles()]
+            assert files and all(shared_root(spark).removeprefix("file:") in file.path for file in files)
+        assert not any(file.exists() for file in files)
+        assert outer.count() == 3
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
