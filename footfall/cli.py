@@ -50,6 +50,9 @@ def _parser() -> argparse.ArgumentParser:
     source = analysis.add_mutually_exclusive_group()
     source.add_argument("--data", metavar="FOLDER", help="read the input tables from this folder")
     source.add_argument("--database", help="read them from this catalog database (default: the current one)")
+    tasks = analysis.add_mutually_exclusive_group()
+    tasks.add_argument("--tasks-file", metavar="PATH", help="read the tasks from this Parquet table instead")
+    tasks.add_argument("--tasks-table", metavar="NAME", help="read them from this table of the front end's database")
     analysis.add_argument("--output-dir", required=True, metavar="FOLDER", help="where the result tables are kept")
     analysis.add_argument("--sample-size", type=int, default=DEFAULT_SETTINGS.sample_size)
     analysis.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)
@@ -83,7 +86,7 @@ def _queue(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run one task of the front end's database and store its results there."""
+    """Run one task and store its results in the front end's database."""
     database = Database.from_settings(spark)
     return publishing.publish(database=database, task_id=options.task_id, **_analysis_arguments(spark, options))
 
@@ -94,8 +97,13 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _analysis_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
+    shop = Shop.in_folder(spark, options.data) if options.data else Shop.in_catalog(spark, options.database)
+    if options.tasks_file:
+        shop = shop.with_tasks(spark.read.parquet(options.tasks_file))
+    elif options.tasks_table:
+        shop = shop.with_tasks(Database.from_settings(spark).read(options.tasks_table))
     return {
-        "shop": Shop.in_folder(spark, options.data) if options.data else Shop.in_catalog(spark, options.database),
+        "shop": shop,
         "store": ResultStore(Folder(spark, options.output_dir)),
         "settings": ReportSettings(options.sample_size, options.seed),
     }

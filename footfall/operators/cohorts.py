@@ -100,12 +100,8 @@ def attrition(screened: DataFrame, tasks: TaskBatch) -> DataFrame:
     return tasks.for_every_task(counts)
 
 
-def session_rows(log: DataFrame, sessions: DataFrame, tasks: TaskBatch, cohort: DataFrame) -> DataFrame:
-    """For each row of ``sessions``, that session's log rows in its task's range, unchanged and led by ``task_id``.
-
-    The sessions are some or all of ``cohort``, whose depths tell the hot ones without another pass over the log.
-    """
-    wanted = sessions.select("task_id", "session_id")
+def session_rows(log: DataFrame, sessions: DataFrame, tasks: TaskBatch) -> DataFrame:
+    """For each row of ``sessions``, that session's log rows in its task's range, unchanged and led by ``task_id``."""
     # Both joins run in one stage, so a row is shuffled at most once, however many tasks hold its session.
-    rows = lookup_join(tasks.in_range(log), wanted, ["session_id"], skew_like=cohort, weight="step_length")
+    rows = lookup_join(tasks.in_range(log.where(HAS_SESSION)), sessions.select("task_id", "session_id"), ["session_id"])
     return tasks.attach(rows).where("period BETWEEN first_period AND last_period").selectExpr("task_id", *log.columns)

@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import totals
-
 _SAMPLE_SHARE = 0.01
 
 
@@ -24,20 +22,18 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     skew_like: DataFrame | None = None,
-    weight: str = "1",
 ) -> DataFrame:
     """Join ``rows`` to a smaller ``lookup``; ``how`` is inner, left, left_semi or left_anti.
 
     A literal table is broadcast, and a lookup within the broadcast limit is left to Spark; ``rows`` then stay where
     they are. With a larger one, each hot key is split over several partitions, which all get its lookup rows.
 
-    Hot keys are found in a sample of ``rows``. ``skew_like`` can name a frame with the same hot keys that is cheaper
-    to read, each row of which stands for ``weight`` rows.
+    Hot keys are found in a sample of ``rows``. ``skew_like`` can name a cheaper frame with the same hot keys.
     """
     on = list(on)
     if _is_literal(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    splits = {} if _fits_broadcast(lookup) else _hot_keys(rows if skew_like is None else skew_like, on, weight)
+    splits = {} if _fits_broadcast(lookup) else _hot_keys(rows if skew_like is None else skew_like, on)
     if not splits:
         return rows.join(lookup, on, how)
 
@@ -60,15 +56,14 @@ def _fits_broadcast(frame: DataFrame) -> bool:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str], weight: str) -> dict[int, int]:
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """For each key that would fill over half a shuffle partition: its hash, and the pieces that bring it below that.
 
     The sample only steers the balance of a join, never its result.
     """
     slots = 2 * shuffle_partitions(rows)
-    sample = rows.selectExpr(f"{_key_hash(on)} AS key", f"floor({weight} * {_SAMPLE_SHARE}D + rand(0)) AS drawn")
-    counts = sample.where("drawn > 0").rollup("key").agg(*totals("drawn"))
-    largest = dict(counts.orderBy(F.desc("drawn")).limit(slots + 1).collect())
+    sample = rows.selectExpr(f"{_key_hash(on)} AS key").sample(fraction=_SAMPLE_SHARE, seed=0)
+    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(slots + 1).collect())
     sampled = largest.pop(None, 0)
     return {key: math.ceil(count * slots / sampled) for key, count in largest.items() if count * slots > sampled}
 

@@ -117,7 +117,7 @@ class Analysis:
         return table.shape(sources[table]())
 
     def _rows(self, log: DataFrame, sessions: DataFrame) -> DataFrame:
-        return cohorts.session_rows(log, sessions, self.tasks, self.cohort)
+        return cohorts.session_rows(log, sessions, self.tasks)
 
     def _stage_per_task(self, frame: DataFrame, rows_per_task: int) -> DataFrame:
         return stage(frame, max_rows=rows_per_task * len(self.tasks.ids))

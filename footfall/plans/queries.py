@@ -49,6 +49,7 @@ def publish_to_database(
     """Run a task of the front end's database and store its results there; a new database first gets the tasks."""
     shop, database = Shop.in_folder(spark, data_dir), Database.from_settings(spark)
     database.create(schemas.TASKS, shop.tasks)
+    shop = shop.with_tasks(database.read(schemas.TASKS))
     return publishing.publish(shop, database, task_id, ResultStore.at(spark, output_dir))
 
 

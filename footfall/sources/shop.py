@@ -38,6 +38,10 @@ class Shop:
         prefix = f"{database}." if database else ""
         return cls(lambda name: schemas.conform(spark.table(prefix + name), name, allow_others=True))
 
+    def with_tasks(self, tasks: DataFrame) -> Shop:
+        """The same shop with its tasks from elsewhere, such as the front end's database."""
+        return Shop(lambda name: tasks if name == schemas.TASKS else self._table(name))
+
     @cached_property
     def log(self) -> DataFrame:
         """The action log as it was recorded."""

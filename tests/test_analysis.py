@@ -10,7 +10,7 @@ from footfall.plans.analysis import Analysis, ReportSettings
 from footfall.sources import results
 from footfall.sources.shop import Shop, read_table
 from tests.comparing import rows_of, sql_rows
-from tests.shops import TEA_DAY, TEA_LOG, TEA_USERS, task, write_shop
+from tests.shops import TEA_DAY, TEA_LOG, TEA_USERS, action, task, write_shop
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +94,15 @@ def test_cohorts_do_not_depend_on_how_tasks_are_batched(spark, unruly_shop):
     assert found == sql_rows(unruly_shop, "SELECT task_id, session_id, step_length FROM cohort ORDER BY ALL")
 
 
+def test_a_hot_session_outside_the_cohort_is_spread_too(spark, tmp_path, without_broadcast):
+    robot = [action("robot", None, "2019-02-27 8:00:00")] * 3000
+    shop = Shop.in_folder(spark, write_shop(tmp_path, TEA_LOG + robot, TEA_USERS, [task(1, **TEA_DAY)]))
+    rows = Analysis(shop, TaskBatch.of_task(shop.tasks, 1)).cohort_rows()
+    robot_hash = spark.range(1).selectExpr("xxhash64('robot')").first()[0]
+    assert str(robot_hash) in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert rows.count() == 9
+
+
 def cohort_starting(spark, times):
     rows = [(1, f"s{number}", time) for number, time in enumerate(times)]
     frame = spark.createDataFrame(rows, "task_id bigint, session_id string, time string")

@@ -4,11 +4,15 @@ import pytest
 
 from footfall import cli
 from footfall.registry import all_queries
+from footfall.sources.schemas import TASKS
+from footfall.sources.shop import table_path
 from tests.comparing import rows_of
 
 
-def test_a_task_runs_by_id(spark, tea_shop, folder, capsys):
-    assert cli.main(["task", "1", "--data", tea_shop, "--output-dir", folder.path]) == 0
+def test_a_task_runs_by_id_on_a_loaded_warehouse(spark, tea_shop, folder, capsys):
+    warehouse = ["--database", "commanded", "--output-dir"]
+    assert cli.main(["query", "load_catalog_tables", "--data", tea_shop, *warehouse, (folder / "tables").path]) == 0
+    assert cli.main(["task", "1", "--tasks-file", table_path(tea_shop, TASKS), *warehouse, folder.path]) == 0
     assert "top_session_clicks" in capsys.readouterr().out
     assert rows_of(spark.read.parquet((folder / "top10_category").path), "category_id") == [(1,), (2,), (12,)]
 
