@@ -82,21 +82,23 @@ class Database:
         Executors write in parallel to landing tables, where a retried Spark task may leave a row twice. A single
         transaction then moves each numbered row over once. Any database error is raised.
         """
-        landed: dict[TaskTable, str] = {}
+        of_tasks = ", ".join(f"{task_id:d}" for task_id in task_ids)
+        landings, statements = [], []
         try:
             for table, rows in results.items():
                 numbered, landing = self._numbered(table, rows), f"landing_{uuid.uuid4().hex}"
                 self._write(table.shape(rows).limit(0), table.name, "ignore", _text_columns(table))
                 self._write(numbered.limit(0), landing, "error", _text_columns(table))
-                landed[table] = landing
+                landings.append(landing)
                 self._write(numbered, landing, "append")
-            of_tasks = f"{self._quoted('task_id')} IN ({', '.join(f'{task_id:d}' for task_id in task_ids)})"
-            self._execute(
-                [f"DELETE FROM {table.name} WHERE {of_tasks}" for table in landed]
-                + [self._move(table, landing) for table, landing in landed.items()]
-            )
+                has_repeats = self._count(landing) > numbered.count()
+                statements += [
+                    f"DELETE FROM {table.name} WHERE {self._quoted('task_id')} IN ({of_tasks})",
+                    self._move(table, f"(SELECT DISTINCT * FROM {landing}) once" if has_repeats else landing),
+                ]
+            self._execute(statements)
         finally:
-            self._execute([f"DROP TABLE {landing}" for landing in landed.values()])
+            self._execute([f"DROP TABLE {landing}" for landing in landings])
 
     @staticmethod
     def _numbered(table: TaskTable, rows: DataFrame) -> DataFrame:
@@ -106,12 +108,18 @@ class Database:
         flags = (f"CAST(`{name}` IS NULL AS INT) AS `{name}_is_null`" for name in texts)
         return checkpoint(rows.selectExpr("monotonically_increasing_id() AS row_no", *values, *flags))
 
-    def _move(self, table: TaskTable, landing: str) -> str:
+    def _move(self, table: TaskTable, source: str) -> str:
         values = {name: self._quoted(name) for name in table.columns}
         target = f"{table.name} ({', '.join(values.values())})"
         for name in _text_columns(table):
             values[name] = f"CASE WHEN {self._quoted(f'{name}_is_null')} = 0 THEN {values[name]} END"
-        return f"INSERT INTO {target} SELECT {', '.join(values.values())} FROM (SELECT DISTINCT * FROM {landing}) once"
+        return f"INSERT INTO {target} SELECT {', '.join(values.values())} FROM {source}"
+
+    def _count(self, table: str) -> int:
+        with self._transaction() as connection:
+            result = connection.createStatement().executeQuery(f"SELECT count(*) FROM {table}")
+            result.next()
+            return result.getLong(1)
 
     def _write(self, rows: DataFrame, table: str, mode: str, short_texts: Sequence[str] = ()) -> None:
         # Spark holds one connection of its own while the executors write.

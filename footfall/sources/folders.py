@@ -36,6 +36,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._hadoop_path).isFile()
 
+    def file_count(self) -> int:
+        return self._files.getContentSummary(self._hadoop_path).getFileCount()
+
     def uri(self) -> str:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._hadoop_path).toString()

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from footfall.functions.columns import evaluated_once
@@ -14,6 +18,20 @@ from footfall.streaming.live import LiveTable
 _MESSAGE_COLUMNS = schemas.INPUT_TABLES[schemas.FEED]
 
 
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Each ``message_id`` of a stream once, however often and however late it is delivered again.
+
+    Streaming deduplication shuffles every row to the task that knows its id. Copies that lie close together are
+    dropped beforehand, so that a storm of redeliveries does not land on one task.
+    """
+
+    def without_neighbouring_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["message_id"].to_numpy(), return_index=True)[1])
+
+    return messages.mapInArrow(without_neighbouring_copies, messages.schema).dropDuplicates(["message_id"])
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Messages with the action in their payload as columns, and a ``reason`` that is null if they are readable.
 
@@ -44,7 +62,7 @@ class FeedIngest(LiveTable):
     _QUARANTINE = {**_MESSAGE_COLUMNS, "reason": "string", **_LAYOUT}
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return decode(stream.dropDuplicates(["message_id"]))
+        return decode(first_deliveries(stream))
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         dated = changed.selectExpr("*", "CAST(CAST(received_at AS DATE) AS STRING) AS date", f"{batch_id}L AS batch")

@@ -11,9 +11,12 @@ from footfall.sources.folders import Folder
 from footfall.sources.shop import read_table, table_path
 from footfall.sources.versioned import build_once
 
+# Bounds the work that a stop can undo while a large backlog is being read.
+_MAX_FILES_PER_BATCH = 10_000
+
 
 def stream_table(data_dir: str, table: str, folder: Folder, batches: int = 3) -> DataFrame:
-    """An input table as a file stream with its declared schema, whose backlog arrives in about ``batches`` batches.
+    """An input table as a file stream with its declared schema, whose backlog arrives in ``batches`` or more batches.
 
     A table that is a folder is followed in place, files that are added later included. A single file cannot arrive
     in batches, so its rows are first cut, once and in their order, into smaller files under ``folder``.
@@ -27,5 +30,5 @@ def stream_table(data_dir: str, table: str, folder: Folder, batches: int = 3) ->
     source = Folder(spark, table_path(data_dir, table))
     if source.is_file():
         source = build_once(folder, cut)
-    files = len(spark.read.schema(schema).parquet(source.path).inputFiles())
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max(files // batches, 1)).parquet(source.path)
+    per_batch = min(max(source.file_count() // batches, 1), _MAX_FILES_PER_BATCH)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(source.path)

@@ -14,7 +14,7 @@ from footfall.operators.actions import timed, typed
 from footfall.operators.categories import CATEGORY_COUNTS, CATEGORY_ORDER, TOP_LIMIT, count_categories
 from footfall.operators.ranking import top_rows
 from footfall.sources.folders import Folder
-from footfall.streaming.feed import decode
+from footfall.streaming.feed import decode, first_deliveries
 from footfall.streaming.live import LiveTable, upsert_once
 
 
@@ -62,11 +62,9 @@ class TrendingKeywords(LiveRanking):
         super().__init__(folder, columns, ["searches DESC", "keyword"], limit)
 
     def changes(self, stream: DataFrame) -> DataFrame:
+        searches = typed(decode(stream)).where(f"reason IS NULL AND {IS_SEARCH} AND action_time IS NOT NULL")
         return (
-            typed(decode(stream))
-            .where(f"reason IS NULL AND {IS_SEARCH} AND action_time IS NOT NULL")
-            .selectExpr("message_id", "action_time", "search_keyword AS keyword")
-            .dropDuplicates(["message_id"])
+            first_deliveries(searches.selectExpr("message_id", "action_time", "search_keyword AS keyword"))
             .groupBy(F.window("action_time", "60 minutes", "15 minutes"), "keyword")
             .agg(*named(searches="count(*)"))
             .selectExpr("window.start AS window_start", "keyword", "searches")

@@ -12,6 +12,12 @@ from footfall.crosscheck import sql_for, with_definitions
 from footfall.sources.schemas import INPUT_TABLES
 from footfall.sources.shop import table_path
 
+# Every product in a session's timed clicks, with its clicks and its most frequent category.
+PRODUCTS = """
+    SELECT click_product_id, sum(clicks), first(category ORDER BY category IS NULL, clicks DESC, category)
+    FROM (SELECT click_product_id, click_category_id AS category, count(*) AS clicks FROM timed_steps GROUP BY ALL)
+    WHERE click_product_id NOTNULL GROUP BY 1 ORDER BY 1"""
+
 
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()

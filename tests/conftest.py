@@ -76,3 +76,9 @@ def unruly_shop(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tea_shop(tmp_path_factory):
     return shops.write_tea_shop(tmp_path_factory.mktemp("tea"))
+
+
+@pytest.fixture(params=["unruly_shop", "medium_shop"])
+def data_dir(request):
+    """Runs a test on the odd rows and on realistic ones."""
+    return request.getfixturevalue(request.param)

@@ -8,7 +8,7 @@ import pytest
 
 from footfall.graphs import browsing, communities, components, queries
 from footfall.sources.tables import literal_table
-from tests.comparing import rows_of, sql_rows
+from tests.comparing import PRODUCTS, rows_of, sql_rows
 
 MOVES = """
     SELECT source, target, count(*) FROM (
@@ -17,11 +17,6 @@ MOVES = """
         FROM timed_steps WHERE click_product_id NOTNULL)
     WHERE source <> target GROUP BY ALL"""
 
-PRODUCTS = """
-    SELECT click_product_id, sum(clicks), first(category ORDER BY category IS NULL, clicks DESC, category)
-    FROM (SELECT click_product_id, click_category_id AS category, count(*) AS clicks FROM timed_steps GROUP BY ALL)
-    WHERE click_product_id NOTNULL GROUP BY 1 ORDER BY 1"""
-
 
 @pytest.mark.parametrize("shop", ["unruly_shop", "small_shop"])
 def test_pagerank_is_the_stationary_distribution(spark, request, shop):
@@ -51,8 +46,8 @@ def test_long_chains_and_busy_hubs_are_connected(spark):
     assert sorted(groups.values(), key=min) == [set(chain), set(range(2000, 2500)), {3000, 3001}]
 
 
-def test_communities_are_at_least_as_tight_as_categories(spark, medium_shop):
-    moves = sql_rows(medium_shop, MOVES)
+def test_communities_are_at_least_as_tight_as_categories(spark, data_dir):
+    moves = sql_rows(data_dir, MOVES)
     degrees = Counter()
     for source, target, weight in moves:
         degrees.update({source: weight, target: weight})
@@ -64,14 +59,14 @@ def test_communities_are_at_least_as_tight_as_categories(spark, medium_shop):
         inside = sum(2 * weight for source, target, weight in moves if group_of[source] == group_of[target])
         return inside / degrees.total() - sum((volume / degrees.total()) ** 2 for volume in volumes.values())
 
-    rows = queries.product_communities(spark, medium_shop).collect()
+    rows = queries.product_communities(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(degrees.items())
     members = defaultdict(list)
     for row in rows:
         members[row.community_id, row.community_size].append(row.product_id)
     assert all(name == (min(products), len(products)) for name, products in members.items())
 
-    categories = {product: (product,) if main is None else main for product, _, main in sql_rows(medium_shop, PRODUCTS)}
+    categories = {product: (product,) if main is None else main for product, _, main in sql_rows(data_dir, PRODUCTS)}
     assert modularity({row.product_id: row.community_id for row in rows}) >= modularity(categories)
 
 

@@ -11,13 +11,18 @@ import pytest
 from footfall.models import ages, keywords, propensity, queries, recommending, returning, segments
 from footfall.models.store import ModelStore
 from footfall.sources.shop import Shop
-from tests.comparing import rows_of, sql_rows
+from tests.comparing import PRODUCTS, rows_of, sql_rows
 from tests.shops import action, write_shop
-from tests.test_graphs import PRODUCTS
 
 CUTOFF = date(2024, 3, 11)
 
 
+@pytest.fixture
+def has_signal(data_dir, medium_shop):
+    """The odd rows are random, so there only the rows are checked and not the quality."""
+    return data_dir == medium_shop
+
+
 def stored(folder, table) -> pd.DataFrame:
     (path,) = Path(folder.path).glob(f"runs/*/{table}")
     return pd.read_parquet(path)
@@ -32,31 +37,34 @@ def area_under_roc(outcomes, probabilities) -> float:
     return ((yes > no) + (yes == no) / 2).mean()
 
 
-def test_order_propensity(spark, medium_shop, folder):
-    result = queries.order_propensity(spark, medium_shop, output_dir=folder.path)
+def test_order_propensity(spark, data_dir, has_signal, folder):
+    result = queries.order_propensity(spark, data_dir, output_dir=folder.path)
     assert rows_of(result, "session_id", "ordered_later") == sql_rows(
-        medium_shop,
+        data_dir,
         f"""SELECT session_id, bool_or(order_category_ids NOTNULL AND acted_at >= start_time + INTERVAL 60 SECOND)
             FROM timed_steps JOIN all_sessions USING (session_id)
             WHERE start_time >= '{CUTOFF}' GROUP BY 1 ORDER BY 1""",
     )
     scored = result.toPandas()
     area = area_under_roc(scored.ordered_later, scored.probability)
-    assert area > 0.63
-    assert scored.probability.mean() == pytest.approx(scored.ordered_later.mean(), abs=0.03)
     assert quality(folder)["area_under_roc"] == pytest.approx(area, abs=1e-3)
+    if has_signal:
+        assert area > 0.63
+        assert scored.probability.mean() == pytest.approx(scored.ordered_later.mean(), abs=0.03)
 
 
-def test_user_returns(spark, medium_shop):
-    result = queries.user_return_prediction(spark, medium_shop)
+def test_user_returns(spark, data_dir, has_signal):
+    result = queries.user_return_prediction(spark, data_dir)
     assert rows_of(result, "user_id", "active_days", "returned") == sql_rows(
-        medium_shop,
+        data_dir,
         f"""SELECT user_id, count(DISTINCT action_day) FILTER (action_day < '{CUTOFF}') AS days,
                    bool_or(action_day - DATE '{CUTOFF}' BETWEEN 0 AND 6)
             FROM user_steps GROUP BY 1 HAVING days > 0 ORDER BY 1""",
     )
     scored = result.toPandas()
-    assert area_under_roc(scored.returned, scored.probability) > 0.7
+    assert scored.probability.between(0, 1).all()
+    if has_signal:
+        assert area_under_roc(scored.returned, scored.probability) > 0.7
 
 
 def test_later_rows_change_no_probability(spark, small_shop, folder):
@@ -78,9 +86,7 @@ def test_later_rows_change_no_probability(spark, small_shop, folder):
     assert until_mark[session] == pytest.approx(probabilities(propensity.predict_orders, actions, "whole")[session])
 
 
-@pytest.mark.parametrize("shop", ["unruly_shop", "medium_shop"])
-def test_recommendations_are_new_ranked_and_complete(spark, request, shop, folder):
-    data_dir = request.getfixturevalue(shop)
+def test_recommendations_are_new_ranked_and_complete(spark, data_dir, has_signal, folder):
     seen, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
     clicks = f"SELECT user_id, click_product_id, acted_at < '{CUTOFF}' FROM user_steps WHERE click_product_id NOTNULL"
     for user, product, is_past in sql_rows(data_dir, clicks):
@@ -98,13 +104,11 @@ def test_recommendations_are_new_ranked_and_complete(spark, request, shop, folde
         if user in later:
             hits.append(bool(products & later[user]))
     assert quality(folder)["hit_rate"] == pytest.approx(np.mean(hits))
-    if shop == "medium_shop":
+    if has_signal:
         assert quality(folder)["hit_rate"] > quality(folder)["popularity_hit_rate"]
 
 
-@pytest.mark.parametrize("shop, accuracy", [("unruly_shop", 0), ("medium_shop", 0.68)])
-def test_keyword_categories(spark, request, shop, accuracy):
-    data_dir = request.getfixturevalue(shop)
+def test_keyword_categories(spark, data_dir, has_signal):
     known_labels, held_out = set(), defaultdict(list)
     for keyword, label, is_past in sql_rows(
         data_dir,
@@ -124,28 +128,30 @@ def test_keyword_categories(spark, request, shop, accuracy):
     for keyword, examples, predicted, correct in rows:
         assert predicted in known_labels
         assert (examples, correct) == (len(held_out[keyword]), held_out[keyword].count(predicted))
-    assert sum(row.correct for row in rows) >= accuracy * sum(row.examples for row in rows)
+    if has_signal:
+        assert sum(row.correct for row in rows) >= 0.68 * sum(row.examples for row in rows)
 
 
-def test_session_segments(spark, medium_shop, folder):
-    sessions = queries.session_segments(spark, medium_shop, folder.path).toPandas()
+def test_session_segments(spark, data_dir, has_signal, folder):
+    sessions = queries.session_segments(spark, data_dir, folder.path).toPandas()
     measures = list(segments.MEASURES)
     expected = f"SELECT session_id, {', '.join(measures)} FROM all_sessions WHERE start_time NOTNULL ORDER BY 1"
-    assert sorted(sessions.drop(columns="segment").itertuples(index=False)) == sql_rows(medium_shop, expected)
+    assert sorted(sessions.drop(columns="segment").itertuples(index=False)) == sql_rows(data_dir, expected)
 
     points = np.log1p(sessions[measures])
     points = (points - points.mean()) / points.std()
     left_over = points - points.groupby(sessions.segment).transform("mean")
-    assert (left_over**2).to_numpy().sum() < 0.3 * (points**2).to_numpy().sum()
     assert sessions.groupby(measures).segment.nunique().max() == 1
     sizes = stored(folder, "segments").set_index("segment").sessions.to_dict()
     assert sizes == sessions.segment.value_counts().to_dict() and sizes.keys() == set(range(6))
+    if has_signal:
+        assert (left_over**2).to_numpy().sum() < 0.3 * (points**2).to_numpy().sum()
 
 
-def test_ages_beat_the_mean_without_seeing_the_holdout(spark, medium_shop, folder):
-    estimates = rows_of(queries.estimate_missing_age(spark, medium_shop, folder.path))
+def test_ages_beat_the_mean_without_seeing_the_holdout(spark, data_dir, has_signal, folder):
+    estimates = rows_of(queries.estimate_missing_age(spark, data_dir, folder.path))
     assert [row[:3] for row in estimates] == sql_rows(
-        medium_shop,
+        data_dir,
         """SELECT user_id, IF(usable, 'holdout', 'missing'), IF(usable, age, NULL)
            FROM (SELECT *, age BETWEEN 1 AND 110 AS usable FROM user_info)
            SEMI JOIN (FROM actions WHERE click_category_id NOTNULL) USING (user_id)
@@ -153,30 +159,32 @@ def test_ages_beat_the_mean_without_seeing_the_holdout(spark, medium_shop, folde
     )
     error = np.sqrt(np.mean([(estimate - age) ** 2 for _, _, age, estimate in estimates if age]))
     assert quality(folder)["holdout_error"] == pytest.approx(error)
-    assert error < 0.97 * quality(folder)["mean_age_error"]
 
-    shop = Shop.in_folder(spark, medium_shop)
+    shop = Shop.in_folder(spark, data_dir)
     other_ages = shop.users.selectExpr("user_id", "IF(user_id % 5 = 0, 99, age) AS age")
     blind = rows_of(ages.estimate_ages(shop.log, other_ages, ModelStore(folder / "blind")))
     assert [row[3] for row in blind] == pytest.approx([row[3] for row in estimates])
+    if has_signal:
+        assert error < 0.97 * quality(folder)["mean_age_error"]
 
 
-def test_nearest_products_share_their_category(spark, medium_shop):
-    products = [row for row in sql_rows(medium_shop, PRODUCTS) if row[1] >= 5]
-    rows = rows_of(queries.product_embeddings(spark, medium_shop))
+def test_nearest_products_share_their_category(spark, data_dir, has_signal):
+    products = [row for row in sql_rows(data_dir, PRODUCTS) if row[1] >= 5]
+    rows = rows_of(queries.product_embeddings(spark, data_dir))
     assert [row[:2] for row in rows] == [row[:2] for row in products]
 
     vectors, categories = np.array([row[2] for row in rows]), np.array([row[2] for row in products])
     assert vectors.shape[1] == 32
     np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), 1)
     nearest = np.argsort(3 * np.eye(len(rows)) - vectors @ vectors.T, axis=1)[:, :5]
-    assert (categories[nearest] == categories[:, None]).mean() > 0.7
+    if has_signal:
+        assert (categories[nearest] == categories[:, None]).mean() > 0.7
 
 
-def test_the_forecast_beats_repeating_last_week(spark, medium_shop):
-    result = queries.category_click_forecast(spark, medium_shop)
+def test_the_forecast_beats_repeating_last_week(spark, data_dir, has_signal):
+    result = queries.category_click_forecast(spark, data_dir)
     assert rows_of(result.drop("forecast_clicks")) == sql_rows(
-        medium_shop,
+        data_dir,
         f"""SELECT click_category_id, day, count(*) FILTER (action_day = day), count(*) FILTER (action_day = day - 7)
             FROM actions, (SELECT DATE '{CUTOFF}' + range::INT AS day FROM range(7))
             WHERE click_category_id NOTNULL GROUP BY 1, 2 HAVING min(action_day) < '{CUTOFF}' ORDER BY 1, 2""",
@@ -184,15 +192,17 @@ def test_the_forecast_beats_repeating_last_week(spark, medium_shop):
     days = result.toPandas()
     assert (days.forecast_clicks >= 0).all()
     errors = days[["forecast_clicks", "last_week_clicks"]].sub(days.actual_clicks, axis=0).abs().sum()
-    assert errors.forecast_clicks < 0.8 * errors.last_week_clicks
+    if has_signal:
+        assert errors.forecast_clicks < 0.8 * errors.last_week_clicks
 
 
-def test_robots_score_as_more_unusual_than_people(spark, medium_shop):
-    scored = queries.session_anomaly_scores(spark, medium_shop).toPandas()
-    assert [(len(scored),)] == sql_rows(medium_shop, "SELECT count(*) FROM all_sessions")
+def test_robots_score_as_more_unusual_than_people(spark, data_dir, has_signal):
+    scored = queries.session_anomaly_scores(spark, data_dir).toPandas()
+    assert [(len(scored),)] == sql_rows(data_dir, "SELECT count(*) FROM all_sessions")
     assert np.isfinite(scored.anomaly_score).all()
     is_robot = (scored.step_length > 60) & ~scored.visit_length.between(2 * scored.step_length, 86400)
-    assert area_under_roc(is_robot, scored.anomaly_score) > 0.98
+    if has_signal:
+        assert area_under_roc(is_robot, scored.anomaly_score) > 0.98
 
 
 @pytest.mark.parametrize(

@@ -11,11 +11,6 @@ from footfall.sketches import keywords, queries, reach
 from tests.comparing import sql_rows
 
 
-@pytest.fixture(params=["unruly_shop", "medium_shop"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_category_reach(spark, data_dir):
     exact = sql_rows(
         data_dir,
