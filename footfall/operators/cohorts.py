@@ -29,9 +29,12 @@ ACTION_FILTERS = {
 FILTERS = (*PROFILE_FILTERS, *ACTION_FILTERS)
 IS_MEMBER = " AND ".join(["known", *FILTERS])
 
+_IDS = ("task_id", "session_id", "user_id")
+_MEASURES = ("start_time", "visit_length", "step_length")
+
 
 def screen_sessions(log: DataFrame, users: DataFrame, tasks: TaskBatch) -> DataFrame:
-    """One row per task and session id in its range, with the session's measures, profile and filter outcomes.
+    """One row per task and session id in its range, with the session's measures and filter outcomes.
 
     A session that crosses the edge of a range is cut there, so each task forms its own sessions. The log is still
     read and shuffled once for all tasks.
@@ -62,14 +65,13 @@ def screen_parts(
     only after their last shuffle, and a hot session has no more parts than the tasks have periods and values.
     """
     known = profiles(users).selectExpr("*", "true AS has_profile")
-    with_profiles = lookup_join(parts, known, ["user_id"], "left", skew_like)
+    profiled = lookup_join(parts, known, ["user_id"], "left", skew_like)
     return (
-        tasks.fan_out(with_profiles.repartition("session_id"))
+        tasks.fan_out(profiled.repartition("session_id"))
         .groupBy("task_id", "session_id", *by)
         .agg(
             *named(
                 **FROM_PARTS,
-                **{name: f"min_by({name}, user_id)" for name in PROFILE_COLUMNS},
                 known=f"({HAS_SESSION} AND min_by(has_profile, user_id)) IS TRUE",
                 **{name: f"min_by({test}, user_id)" for name, test in PROFILE_FILTERS.items()},
                 **{name: f"bool_or({test})" for name, test in ACTION_FILTERS.items()},
@@ -81,9 +83,13 @@ def screen_parts(
 
 def select_cohort(screened: DataFrame, filters: tuple[str, ...] = FILTERS) -> DataFrame:
     """The screened sessions of known users that pass ``filters``, by default all six."""
-    return screened.where(" AND ".join(["known", *filters])).selectExpr(
-        "task_id", "session_id", "user_id", *PROFILE_COLUMNS, "start_time", "visit_length", "step_length"
-    )
+    return screened.where(" AND ".join(["known", *filters])).selectExpr(*_IDS, *_MEASURES)
+
+
+def with_profiles(cohort: DataFrame, users: DataFrame, skew_like: DataFrame | None = None) -> DataFrame:
+    """A cohort with the age, profession, city and sex of each session's user."""
+    profiled = lookup_join(cohort, profiles(users), ["user_id"], skew_like=skew_like)
+    return profiled.selectExpr(*_IDS, *PROFILE_COLUMNS, *_MEASURES)
 
 
 def attrition(screened: DataFrame, tasks: TaskBatch) -> DataFrame:

@@ -48,10 +48,16 @@ class Analysis:
     def screened_sessions(self) -> DataFrame:
         return cohorts.screen_sessions(self.shop.log, self.shop.users, self.tasks)
 
+    def members(self, filters: tuple[str, ...] = cohorts.FILTERS) -> DataFrame:
+        """The known sessions that pass some or all filters, unstaged, for a result that reads them only once."""
+        return cohorts.select_cohort(self.screened_sessions(), filters)
+
+    def members_with_profiles(self, filters: tuple[str, ...] = cohorts.FILTERS) -> DataFrame:
+        return cohorts.with_profiles(self.members(filters), self.shop.users, self.tasks.in_range(self.shop.log))
+
     @cached_property
     def cohort(self) -> DataFrame:
-        members = cohorts.select_cohort(self.screened_sessions())
-        return stage(members.select("task_id", "session_id", "user_id", "start_time", "visit_length", "step_length"))
+        return stage(self.members())
 
     def cohort_rows(self) -> DataFrame:
         """All raw log rows of the cohort's sessions, also those that matched no filter."""

@@ -17,7 +17,7 @@ from footfall.operators import cohorts, sampling
 from footfall.operators.joins import lookup_join
 from footfall.operators.tasks import parse_tasks
 from footfall.plans import comparisons, publishing, runs
-from footfall.plans.analysis import DEFAULT_SETTINGS, ReportSettings, analyses, for_all_tasks
+from footfall.plans.analysis import DEFAULT_SETTINGS, Analysis, ReportSettings, analyses, for_all_tasks
 from footfall.sources import catalog, results, schemas
 from footfall.sources.database import Database
 from footfall.sources.folders import output_folder
@@ -78,7 +78,7 @@ def parse_task_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that each task selects, with their users' profiles."""
-    return for_all_tasks(Shop.in_folder(spark, data_dir), lambda run: cohorts.select_cohort(run.screened_sessions()))
+    return for_all_tasks(Shop.in_folder(spark, data_dir), Analysis.members_with_profiles)
 
 
 def cohort_filter_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +108,8 @@ def session_stats_report(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def sample_quotas(spark: SparkSession, data_dir: str, sample_size: int = DEFAULT_SETTINGS.sample_size) -> DataFrame:
     """Each cohort's sessions per hour and per day, and how many of them its sample takes."""
-    return for_all_tasks(
-        Shop.in_folder(spark, data_dir),
-        lambda run: sampling.hourly_quotas(cohorts.select_cohort(run.screened_sessions()), sample_size),
-    )
+    shop = Shop.in_folder(spark, data_dir)
+    return for_all_tasks(shop, lambda run: sampling.hourly_quotas(run.members(), sample_size))
 
 
 def session_sample_report(

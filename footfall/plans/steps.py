@@ -33,7 +33,7 @@ def _range_rows(log: DataFrame, tasks: TaskBatch) -> DataFrame:
 
 
 def _passing(spark: SparkSession, data_dir: str, *filters: str) -> DataFrame:
-    passed = _step(spark, data_dir, lambda run: cohorts.select_cohort(run.screened_sessions(), filters))
+    passed = _step(spark, data_dir, lambda run: run.members(filters))
     return passed.select("task_id", "session_id", "user_id")
 
 
@@ -91,7 +91,7 @@ def session_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessions_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions in each task's range that have a known user, with the profile, before any filter."""
-    return _step(spark, data_dir, lambda run: cohorts.select_cohort(run.screened_sessions(), filters=()))
+    return _step(spark, data_dir, lambda run: run.members_with_profiles(filters=()))
 
 
 def filter_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ def session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day and hour in which each cohort session starts."""
-    cohort = _step(spark, data_dir, lambda run: cohorts.select_cohort(run.screened_sessions()))
+    cohort = _step(spark, data_dir, Analysis.members)
     return sessions.with_start_slot(cohort).select("task_id", "session_id", "start_day", "start_hour")
 
 
