@@ -1,11 +1,13 @@
 """Users who click much the same categories.
 
-MinHash finds enough matches for most users at a fixed cost per user. Those left short are then searched exactly, so
+MinHash, at a fixed cost per user, finds enough matches for many users. Those left short are searched exactly, so
 everyone gets as many matches as exist, up to the limit, though not necessarily the very best ones.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from footfall.functions.columns import evaluated_once, named
@@ -14,81 +16,107 @@ from footfall.operators.joins import lookup_join, shuffle_partitions
 from footfall.operators.ranking import rank_all, top_rows
 from footfall.sources.staging import checkpoint, stage
 
-_BANDS = 8
-_CELL_SIZE = 16
-_SIGNATURE_WORDS = 4
+# The bands and the cell size of each pass. The thorough second one only pays off while many users still seek.
+_MINHASH_PASSES = ((6, 24), (24, 128))
+_FEW_SEEKERS = 10_000
+_SIGNATURE = tuple(f"bits_{word}" for word in range(8))
 
 
 def find_lookalikes(actions: DataFrame, threshold: float = 0.25, limit: int = 5, min_categories: int = 3) -> DataFrame:
     """Up to ``limit`` others per user whose categories have a Jaccard ``similarity`` of at least ``threshold``."""
-    users = stage(_category_sets(actions).where(f"size(items) >= {min_categories}"))
 
     def best(matches: DataFrame) -> DataFrame:
         return top_rows(matches, ["user_id"], ["similarity DESC", "other_user_id"], limit, "match_rank")
 
-    quick = checkpoint(best(_matches(_minhash_pairs(users), threshold).distinct()))
-    served = quick.where(f"match_rank = {limit}").select("user_id")
-    seekers = users.join(served, "user_id", "left_anti")
-    exact = best(_matches(_prefix_pairs(seekers, users, threshold), threshold))
-    found = quick.join(served, "user_id", "left_semi").unionByName(exact)
-    return found.select("user_id", "other_user_id", "match_rank", "similarity")
+    users = stage(_category_sets(actions).where(f"length >= {min_categories}").selectExpr("*", "true AS seeks"))
+    found = []
+    for bands, cell_size in _MINHASH_PASSES:
+        candidates = _minhash_pairs(users, bands, cell_size).where(_may_match(threshold))
+        matches = checkpoint(best(_matches(candidates, users, threshold)))
+        served = matches.where(f"match_rank = {limit}").selectExpr("user_id", "true AS is_served")
+        found.append(matches.join(served, "user_id", "left_semi"))
+        still_seeks = "seeks AND is_served IS NULL AS seeks"
+        users = stage(users.join(served, "user_id", "left").selectExpr("* EXCEPT (seeks, is_served)", still_seeks))
+        if users.where("seeks").count() <= _FEW_SEEKERS:
+            break
+    found.append(best(_matches(_prefix_pairs(users, threshold), users, threshold)))
+    return reduce(DataFrame.unionByName, found).select("user_id", "other_user_id", "match_rank", "similarity")
 
 
 def _category_sets(actions: DataFrame) -> DataFrame:
-    """Each user's categories as ``items``: their places in the order of rarity, rarest first."""
+    """Each user's categories as ``items``, numbered and sorted rarest first, with a signature of one bit for each."""
     clicked = checkpoint(actions.where(f"{HAS_USER} AND {IS_CLICK}").select("user_id", "click_category_id").distinct())
     rarity = rank_all(clicked.groupBy("click_category_id").count(), ["count", "click_category_id"], "item")
-    numbered = lookup_join(clicked, rarity, ["click_category_id"])
-    return numbered.groupBy("user_id").agg(*named(items="sort_array(collect_list(item))"))
+    signature = {
+        name: f"bit_or(IF(item div 64 % {len(_SIGNATURE)} = {word}, shiftleft(1L, item % 64), 0))"
+        for word, name in enumerate(_SIGNATURE)
+    }
+    per_user = lookup_join(clicked, stage(rarity), ["click_category_id"]).groupBy("user_id")
+    return per_user.agg(*named(items="sort_array(collect_list(item))", length="count(*)", **signature))
+
+
+def _needed_overlap(threshold: float) -> str:
+    return f"({threshold / (1 + threshold)}D * (length + other_length) - 1e-9)"
+
 
+def _may_match(threshold: float) -> str:
+    """A cheap test that no match fails: two sets differ in at least as many items as their signatures in bits."""
+    differing = " + ".join(f"bit_count({name} ^ other_{name})" for name in _SIGNATURE)
+    return f"length + other_length - ({differing}) >= 2 * {_needed_overlap(threshold)} AND user_id <> other_user_id"
 
-def _matches(pairs: DataFrame, threshold: float) -> DataFrame:
+
+def _matches(candidates: DataFrame, users: DataFrame, threshold: float) -> DataFrame:
+    """The true matches among candidate pairs. Only here do the sets themselves travel."""
+    pairs = candidates.select("user_id", "other_user_id").distinct()
+    sets = users.select("user_id", "items", "length")
+    pairs = pairs.join(sets.toDF(*(f"other_{name}" for name in sets.columns)), "other_user_id").join(sets, "user_id")
     counted = pairs.selectExpr("*", f"{evaluated_once('size(array_intersect(items, other_items))')} AS shared")
-    similarity = "shared / (size(items) + size(other_items) - shared) AS similarity"
+    similarity = "shared / (length + other_length - shared) AS similarity"
     return counted.selectExpr("user_id", "other_user_id", similarity).where(f"similarity >= {threshold}D")
 
 
-def _minhash_pairs(users: DataFrame) -> DataFrame:
-    """Users who agree in two MinHash values. A crowded bucket is dealt into cells, and users meet within their cell."""
+def _minhash_pairs(users: DataFrame, bands: int, cell_size: int) -> DataFrame:
+    """Seekers with users who agree in two MinHash values. A crowded bucket is dealt into cells, where they meet."""
 
-    def minhash(number: int) -> str:
+    def minhash(number: str) -> str:
         return f"array_min(transform(items, item -> hash({number}, item)))"
 
-    bands = ", ".join(f"xxhash64({minhash(2 * band)}, {minhash(2 * band + 1)})" for band in range(_BANDS))
-    entries = checkpoint(users.selectExpr("*", f"explode(array({bands})) AS bucket"))
-    crowds = entries.groupBy("bucket").count().where("count > 1")
+    member = ("user_id", "length", *_SIGNATURE, "seeks")
+    entries = checkpoint(
+        _spread(users)
+        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+        .selectExpr(*member, f"xxhash64({minhash('band')}, {minhash('-band')}) AS bucket")
+    )
+    buckets = entries.groupBy("bucket").agg(*named(crowd="count(*)", is_sought="bool_or(seeks)"))
     return (
-        lookup_join(entries, crowds, ["bucket"])
-        .groupBy("bucket", *named(cell=f"pmod(xxhash64(bucket, user_id), ceil(count / {_CELL_SIZE}))"))
-        .agg(*named(members="collect_list(struct(user_id, items))"))
+        lookup_join(entries, buckets.where("crowd > 1 AND is_sought"), ["bucket"])
+        .groupBy("bucket", *named(cell=f"pmod(xxhash64(bucket, user_id), ceil(crowd / {cell_size}))"))
+        .agg(*named(members=f"collect_list(struct({', '.join(member)}))"))
         .selectExpr("inline(members)", "members")
-        .selectExpr("user_id", "items", "inline(members) AS (other_user_id, other_items)")
-        .where("user_id <> other_user_id")
+        .where("seeks")
+        .selectExpr(*member, f"inline(members) AS ({', '.join(f'other_{name}' for name in member)})")
     )
 
 
-def _prefix_pairs(seekers: DataFrame, users: DataFrame, threshold: float) -> DataFrame:
-    """Every user who can be a match of a seeker, once.
+def _prefix_pairs(users: DataFrame, threshold: float) -> DataFrame:
+    """Seekers with every user who may match them.
 
-    Similar sets must share one of their rarest items, so only those are joined on. Inside the join, pairs are refused
-    if too few items follow the shared one, or if their bit signatures differ in too many places.
+    Similar sets must share one of their rarest items, so only those are joined on. A pair is refused inside the join
+    if too few items follow the shared one, or if the signatures differ too much.
     """
-    words = range(_SIGNATURE_WORDS)
 
     def postings(sets: DataFrame, prefix: str) -> DataFrame:
-        in_word = (f"filter(items, item -> item % {_SIGNATURE_WORDS} = {word})" for word in words)
-        set_bit = f"(bits, item) -> bits | shiftleft(1L, CAST(item div {_SIGNATURE_WORDS} % 64 AS INT))"
-        signature = (f"aggregate({items}, 0L, {set_bit}) AS bits_{word}" for word, items in enumerate(in_word))
         rarest = f"slice(items, 1, CAST(length - ceil({threshold} * length) + 1 AS INT))"
-        signed = sets.selectExpr("*", "size(items) AS length", *signature)
-        listed = signed.selectExpr("*", f"posexplode({rarest}) AS (place, item)")
+        listed = sets.selectExpr("user_id", "length", *_SIGNATURE, f"posexplode({rarest}) AS (place, item)")
+        # Sorted, the seekers of one item lie together and stay in the processor's cache while they are compared.
+        listed = listed.sortWithinPartitions("item")
         return listed.toDF(*(name if name == "item" else prefix + name for name in listed.columns))
 
-    needed = f"({threshold / (1 + threshold)}D * (length + other_length) - 1e-9)"
-    differing = " + ".join(f"bit_count(bits_{word} ^ other_bits_{word})" for word in words)
-    spread = users.repartition(shuffle_partitions(users), "user_id")
-    return lookup_join(postings(spread, "other_"), stage(postings(seekers, "")), ["item"]).where(
-        f"least(length - place, other_length - other_place) >= {needed}"
-        f" AND length + other_length - ({differing}) >= 2 * {needed}"
-        " AND user_id <> other_user_id AND get(array_intersect(items, other_items), 0) = item"
+    return lookup_join(postings(_spread(users), "other_"), stage(postings(users.where("seeks"), "")), ["item"]).where(
+        f"least(length - place, other_length - other_place) >= {_needed_overlap(threshold)} AND {_may_match(threshold)}"
     )
+
+
+def _spread(users: DataFrame) -> DataFrame:
+    """Users take few bytes but much work, so they go to all partitions however small their table is."""
+    return users.repartition(shuffle_partitions(users), "user_id")

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from footfall.sketches import keywords, queries, reach
+from footfall.sketches import keywords, lookalikes, queries, reach
 from tests.comparing import sql_rows
 
 
@@ -99,7 +99,10 @@ def test_a_keyword_just_at_the_threshold_survives_a_long_tail(spark):
     assert keywords.heavy_keywords(searches).collect() == [("tea", 100, 100_000)]
 
 
-def test_every_user_gets_as_many_true_lookalikes_as_exist(spark, data_dir):
+@pytest.mark.parametrize("all_passes", [False, True])
+def test_every_user_gets_as_many_true_lookalikes_as_exist(spark, data_dir, monkeypatch, all_passes):
+    if all_passes:
+        monkeypatch.setattr(lookalikes, "_FEW_SEEKERS", 0)
     clicked = "SELECT user_id, list_distinct(list(click_category_id)) FROM actions WHERE user_id NOTNULL GROUP BY 1"
     sets = {user: set(items) for user, items in sql_rows(data_dir, clicked) if len(items) >= 3}
     found = defaultdict(list)
