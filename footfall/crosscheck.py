@@ -16,6 +16,8 @@ from importlib import resources
 def sql_for(query: Callable) -> str | None:
     """A self-contained statement for a query function, or ``None`` if its result cannot be stated in SQL."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     source = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return with_definitions(source.read_text(encoding="utf-8")) if source.is_file() else None
 
