@@ -20,6 +20,7 @@ Keep = Callable[[DataFrame], DataFrame]
 # A document's id and a hash of its text, which tells apart rows that share the id.
 TEXT_KEY = ["id", "variant"]
 
+_BROADCAST_IDS = 4_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -76,6 +77,18 @@ def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return rows.select(*TEXT_KEY, text_or_empty(F.col("row")[text_column]).alias("text"))
 
 
+def texts_of(listed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each row of a stored list of ``TEXT_KEY`` with its text. If the ids fit a broadcast, no other text moves."""
+    if listed.count() <= _BROADCAST_IDS:
+        texts = texts.join(F.broadcast(listed.select("id")), "id", "left_semi")
+    return texts.join(listed.hint("shuffle_hash"), TEXT_KEY)
+
+
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """All ``keyed_rows`` with what was found for them, if anything. A hash join spares the texts a sort."""
+    return rows.join(findings.hint("shuffle_hash"), TEXT_KEY, "left")
+
+
 def text_or_empty(text: Column) -> Column:
     """A text that is never null and always valid UTF-8."""
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))

@@ -14,6 +14,7 @@ from footfall.llm.frames import (
     restored,
     settle,
     text_or_empty,
+    with_findings,
     with_group_totals,
     workspace,
 )
@@ -46,7 +47,7 @@ def drop_shared_lines(
         losses = settle(shared.groupBy(*TEXT_KEY).agg(F.collect_set("position").alias("dropped")))
 
     text = F.col("row")[text_column]
-    rows = keyed_rows(docs, id_column, text_column).join(losses, TEXT_KEY, "left")
+    rows = with_findings(keyed_rows(docs, id_column, text_column), losses)
     rows = rows.withColumn("lines", F.split(text_or_empty(text), "\n"))
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), position -> lines[position])")
     return restored(

@@ -17,7 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
-from footfall.llm.frames import TEXT_KEY, Keep, keyed_rows, keyed_texts, restored, settle, with_group_totals, workspace
+from footfall.llm.frames import (
+    TEXT_KEY,
+    Keep,
+    keyed_rows,
+    keyed_texts,
+    restored,
+    settle,
+    texts_of,
+    with_findings,
+    with_group_totals,
+    workspace,
+)
 from footfall.llm.words import (
     distinct,
     gram_hashes,
@@ -57,7 +68,7 @@ def drop_repeated_passages(
         raise ValueError("A passage has at least two words")
     texts = keyed_texts(docs, id_column, text_column)
     with workspace(docs.sparkSession) as keep:
-        seeded = texts.join(_shared_seeds(texts, min_words, keep), TEXT_KEY)
+        seeded = texts_of(_shared_seeds(texts, min_words, keep), texts)
         suffixes = keep(seeded.mapInArrow(partial(_suffixes, min_words=min_words), _SUFFIXES))
         # A range sort parts even equal suffixes by their document, so a passage may be in any number of them.
         suffix_array = suffixes.orderBy("seed", "context", *TEXT_KEY, "position")
@@ -65,7 +76,7 @@ def drop_repeated_passages(
         spans = settle(_merged_spans(_across_batches(compared)))
 
     text, nothing = F.col("row")[text_column], F.array().cast(spans.schema["repeated"].dataType)
-    rows = keyed_rows(docs, id_column, text_column).join(spans, TEXT_KEY, "left")
+    rows = with_findings(keyed_rows(docs, id_column, text_column), spans)
     rows = rows.withColumn("n_words", word_count(text))
     between = F.zip_with(F.array_prepend("removed.end", 0), F.array_append("removed.start", F.col("n_words")), _span)
     return restored(
