@@ -57,9 +57,10 @@ def plan_mix(
         sources = settle(sainte_lague(sources, [], "source", "target"))
         shards = _in_shards(sizes, sources, sizes).groupBy("source", "shard", "seats")
         quotas = settle(sainte_lague(shards.agg(*named(shard_size="sum(size)")), ["source"], "shard", "shard_size"))
+        rows = _in_shards(rows, sources.drop("seats"), sizes)
 
     before = over(["source", "shard"], ["draw", "id", "size"], "ROWS UNBOUNDED PRECEDING")
-    placed = _in_shards(rows, sources.drop("seats"), sizes).selectExpr("*", f"sum(size) {before} - size AS offset")
+    placed = rows.selectExpr("*", f"sum(size) {before} - size AS offset")
     return restored(
         placed.join(quotas, ["source", "shard"]),
         size=F.col("size"),
