@@ -53,6 +53,8 @@ class Kind:
     harmless: frozenset[str]
     # Words that announce a value of this kind.
     cues: frozenset[str]
+    # Whether harmless text often looks the same, so that a span's looks can speak only against it.
+    is_ambiguous: bool = False
 
 
 EMAIL = Kind(
@@ -84,7 +86,7 @@ CARD = Kind(
 )
 PHONE = Kind(
     "phone",
-    shape=r"(\+[0-9]{1,3}[ .-]?)?(\([0-9]{2,4}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}|0[0-9]{1,4}([ /][0-9]{2,8}){1,4}",
+    shape=r"(\+\d{1,3}[ .-]?)?(\(\d{2,4}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|(?=.{11})0\d{1,4}([ /]\d{2,8}){1,4}",
     check=lambda value: 10 <= len(_digits(value)) <= 15,
     part=r"^\+[17]|^\+[0-9]{2}|^\(?8[0-9]{2}",
     known=_words("+1 +7 +31 +33 +34 +39 +41 +43 +44 +49 +52 +55 +61 +81 +86 +91"),
@@ -111,12 +113,13 @@ BANK_ACCOUNT = Kind(
 )
 SECRET = Kind(
     "secret",
-    shape=r"akia[0-9a-z]{16}|(gh[opsu]|sk|xox[abp])[_-][\w-]{16,}|[0-9a-f]{32}|[0-9a-f]{40}",
+    shape=r"akia[0-9a-z]{16}|(gh[opsu]|sk|xox[abp])[_-][\w-]{16,}|[0-9a-z]{32,64}",
     check=None,
     part=r"^akia|^[a-z]+(?=[_-])",
     known=_words("akia gho ghp ghs ghu sk xoxa xoxb xoxp"),
     harmless=_words("example dummy your"),
     cues=_words("token key secret password passwd bearer credential"),
+    is_ambiguous=True,
 )
 PERSON = Kind(
     "name",
@@ -132,6 +135,7 @@ PERSON = Kind(
     ),
     harmless=_words("avenue city company general inc license ltd new public road states street the united university"),
     cues=_words("mr mrs ms dr prof name dear signed herr frau monsieur madame señor señora"),
+    is_ambiguous=True,
 )
 KINDS = (EMAIL, IP, CARD, PHONE, NATIONAL_ID, BANK_ACCOUNT, SECRET, PERSON)
 
@@ -143,7 +147,7 @@ _HAS_SPELLED_AT, _HAS_TWO_CAPITALS = re.compile(r"[\[(]at[\])]"), re.compile(r"[
 _HAS_KEY = re.compile("[0-9]|AKIA")
 
 # Each search is a kind, a quick test that spares most texts the pattern, and the pattern. A match of a base search
-# that passes its kind's check is personal data whatever the votes are. The look-behinds only skip starts that must fail.
+# that passes its kind's check is personal data whatever the votes are. Its look-behinds skip starts that must fail.
 _BASE_SEARCHES = (
     (EMAIL, _HAS_AT, r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     (IP, _HAS_DIGIT, r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
@@ -197,10 +201,10 @@ def candidates(text: str) -> Iterator[Candidate]:
 
 
 def by_shape(span: Candidate) -> int:
-    """Regex: the usual spelling speaks for a span, except for two capitalised words, which are common."""
+    """Regex: whether a span has its kind's usual spelling."""
     if len(span.value) > 256 or not re.fullmatch(span.kind.shape, span.value.lower()):
         return -1
-    return int(span.kind is not PERSON)
+    return int(not span.kind.is_ambiguous)
 
 
 def by_check(span: Candidate) -> int:
@@ -230,10 +234,10 @@ def by_cue(span: Candidate) -> int:
 
 
 def by_edges(span: Candidate) -> int:
-    """Context: a value stands on its own, not inside a longer word or number. For a name that says little."""
+    """Context: a value stands on its own, not inside a longer word or number."""
     if re.search(r"(?:\w|[0-9][.-])\Z", span.before[-2:]) or re.match(r"\w|[.-][0-9]", span.after):
         return -1
-    return int(span.kind is not PERSON)
+    return int(not span.kind.is_ambiguous)
 
 
 LABELERS = (by_shape, by_check, by_monotony, by_gazetteer, by_cue, by_edges)
