@@ -22,6 +22,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -66,6 +70,29 @@ class Folder:
         if target.exists() or not self._files.rename(draft._hadoop_path, target._hadoop_path):
             raise FileExistsError(f"{target.path} could not be created; is another job writing here?")
 
+    def hand_over(self, pattern: str, target: Folder) -> None:
+        """Move the files that match a pattern ``<subfolder>/<file>`` into the same subfolders of ``target``."""
+        for status in self._files.globStatus((self / pattern)._hadoop_path) or ():
+            file = status.getPath()
+            subfolder = target / file.getParent().getName()
+            self._files.mkdirs(subfolder._hadoop_path)
+            if not self._files.rename(file, (subfolder / file.getName())._hadoop_path):
+                raise OSError(f"{file} could not be moved to {subfolder.path}")
+
+
+class OwnFolder(Folder):
+    """A folder under a new random name. These are the only folders that the library ever removes."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, (parent / f"{prefix}-{uuid.uuid4().hex}").path)
+
+    def remove(self) -> None:
+        self._files.delete(self._hadoop_path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder, which must exist by now, when the Spark application ends."""
+        self._files.deleteOnExit(self._hadoop_path)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
@@ -84,12 +111,16 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> F
     return Folder(spark, str(chosen) if chosen else f"{shared_root(spark)}/footfall/{job}-{uuid.uuid4().hex}")
 
 
+def staging_folder(spark: SparkSession) -> OwnFolder:
+    """A new place under the shared root for intermediate results."""
+    return OwnFolder(Folder(spark, f"{shared_root(spark)}/footfall/staging"), "scratch")
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
-    """Make a folder with a new random name for one block, and remove that same folder afterwards."""
-    folder = output_folder(spark, "staging/scratch")
-    folder._files.mkdirs(folder._hadoop_path)
+    """A ``staging_folder`` for one block, which is removed afterwards."""
+    folder = staging_folder(spark)
     try:
         yield folder
     finally:
-        folder._files.delete(folder._hadoop_path, True)
+        folder.remove()

@@ -11,6 +11,8 @@ USERS = "user_info"
 TASKS = "analysis_task"
 FEED = "action_feed"
 USER_CHANGES = "user_info_change"
+BACKFILL = "action_backfill"
+TASK_RUNS = "task_run"
 
 ACTION_COLUMNS = {
     "user_id": "bigint",
@@ -43,6 +45,14 @@ INPUT_TABLES = {
     },
     FEED: {"message_id": "bigint", "received_at": "timestamp_ntz", "payload": "string"},
     USER_CHANGES: {"change_id": "bigint", "changed_at": "timestamp_ntz", "change_type": "string", **USER_COLUMNS},
+    BACKFILL: {"record_id": "bigint", "loaded_at": "timestamp_ntz", "date": "string", **ACTION_COLUMNS},
+    TASK_RUNS: {
+        "run_id": "bigint",
+        "task_id": "bigint",
+        "started_at": "timestamp_ntz",
+        "finished_at": "timestamp_ntz",
+        "outcome": "string",
+    },
 }
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.actions import typed
 from footfall.sources import schemas
+from footfall.sources.folders import Folder
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -16,9 +17,15 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def table_in(folder: Folder, table: str) -> Folder:
+    """Where to write a table so that ``folder`` can serve as a folder of input tables."""
+    return Folder(folder.spark, table_path(folder.path, table))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One input table, read with its declared schema."""
-    return spark.read.schema(schemas.ddl(schemas.INPUT_TABLES[table])).parquet(table_path(data_dir, table))
+    columns = schemas.INPUT_TABLES[table]
+    return spark.read.schema(schemas.ddl(columns)).parquet(table_path(data_dir, table)).selectExpr(*columns)
 
 
 class Shop:
@@ -42,6 +49,10 @@ class Shop:
         """The same shop with its tasks from elsewhere, such as the front end's database."""
         return Shop(lambda name: tasks if name == schemas.TASKS else self._table(name))
 
+    def with_log(self, log: DataFrame) -> Shop:
+        """The same shop with another log, such as a corrected one."""
+        return Shop(lambda name: log if name == schemas.LOG else self._table(name))
+
     @cached_property
     def log(self) -> DataFrame:
         """The action log as it was recorded."""
@@ -63,3 +74,12 @@ class Shop:
     @cached_property
     def tasks(self) -> DataFrame:
         return self._table(schemas.TASKS)
+
+    @cached_property
+    def task_runs(self) -> DataFrame:
+        return self._table(schemas.TASK_RUNS)
+
+    @cached_property
+    def backfill(self) -> DataFrame:
+        """The rows recovered for closed days, each ``record_id`` once."""
+        return self._table(schemas.BACKFILL).distinct()

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from footfall.sources.folders import output_folder, scratch_folder, shared_root
+from footfall.sources.folders import scratch_folder, shared_root, staging_folder
 from footfall.sources.tables import create_table
 
+Keep = Callable[[DataFrame], DataFrame]
+
 _LITERAL_ROWS = 50_000
 
 
@@ -24,16 +27,27 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Write a frame to the shared folder and read it back, so that later joins know its real size.
 
-    A narrow frame that by construction has only a few rows, at most ``max_rows``, stays as a literal table instead.
+    The table is removed when the application ends. A narrow frame that by construction has only a few rows, at most
+    ``max_rows``, stays as a literal table instead.
     """
     spark = frame.sparkSession
     if max_rows is not None and max_rows <= _LITERAL_ROWS:
         return spark.createDataFrame(frame.toArrow(), frame.schema)
-    return create_table(frame, output_folder(spark, "staging/frame"))
+    folder = staging_folder(spark)
+    stored = create_table(frame, folder)
+    folder.remove_at_exit()
+    return stored
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """Gives a function like ``stage``, whose tables are removed when the block ends."""
+    with scratch_folder(spark) as folder:
+        yield lambda frame: create_table(frame, folder / uuid.uuid4().hex)
 
 
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """``stage`` for the length of a block, so that a stream that runs for months leaves nothing behind."""
-    with scratch_folder(frame.sparkSession) as folder:
-        yield create_table(frame, folder / "rows")
+    with workspace(frame.sparkSession) as keep:
+        yield keep(frame)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from footfall.functions.kinds import LOAD_DATE
 from footfall.sources.folders import Folder
 from footfall.sources.schemas import ddl
 
@@ -21,11 +20,11 @@ def create_table(rows: DataFrame, folder: Folder, *partitions: str) -> DataFrame
 
 
 def create_log(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Write log rows as a new table divided by ``load_date``, and return them as stored.
+    """Write log rows as a new table divided by ``date``, and return them as stored.
 
-    The files keep the ``date`` column itself, because a folder name cannot tell an empty date from a missing one.
+    An empty date is read back as null, since a folder name cannot tell the two apart. Neither is in any task's range.
     """
-    return create_table(rows.selectExpr("*", f"{LOAD_DATE} AS load_date"), folder, "load_date")
+    return create_table(rows, folder, "date").select(rows.columns)
 
 
 def replace_partitions(rows: DataFrame, folder: Folder, *partitions: str) -> None:

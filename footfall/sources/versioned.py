@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from footfall.functions.columns import over
-from footfall.sources.folders import Folder
+from footfall.functions.columns import is_among, over
+from footfall.sources.folders import Folder, OwnFolder
 from footfall.sources.schemas import ddl
 from footfall.sources.tables import literal_table
 
+_NAMED_VALUES = 1000
+
 
 class Ledger:
     """Numbered JSON notes of one writer, of which the last counts."""
@@ -33,18 +35,31 @@ class Ledger:
 class VersionedTable:
     """A keyed table whose updates cost as much as the changed rows, not as much as the table.
 
-    An update is written to a folder of its own and counts once the ledger names it, so a stop leaves the old or the
-    new table. Readers take each key from its latest update. After ``max_parts`` updates the next one writes the
-    table in full, which bounds the work of reading. Folders that the last note does not name may be expired.
-    A table without key columns is replaced as a whole by every update.
+    An update is written as a part of its own and counts once the ledger names it, so a stop leaves the old or the new
+    table. Readers take each key from its latest part. Every ``fan_in`` parts of one level merge into one of the next,
+    so n updates leave about log n parts and rewrite a row about log n times. A table without key columns is replaced
+    as a whole by every update.
+
+    Parts that this object wrote are removed at the merge after the one that superseded them, which gives readers time
+    to finish. Those of earlier runs are left for the storage to expire once the last note no longer names them.
     """
 
-    def __init__(self, folder: Folder, columns: Mapping[str, str], key: Sequence[str], max_parts: int = 16):
+    def __init__(
+        self,
+        folder: Folder,
+        columns: Mapping[str, str],
+        key: Sequence[str],
+        sorted_by: str | None = None,
+        fan_in: int = 8,
+    ):
+        """Parts are laid out by the integer column ``sorted_by``, whose value must never change for a key."""
         self._folder = folder
         self._columns = columns
         self._key = list(key)
-        self._max_parts = max_parts
+        self._sorted_by = sorted_by
+        self._fan_in = fan_in
         self._ledger = Ledger(folder / "_ledger")
+        self._written: dict[str, OwnFolder] = {}
 
     @property
     def progress(self) -> Any:
@@ -52,40 +67,76 @@ class VersionedTable:
         return self._ledger.note.get("progress")
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match ``keys``, a frame of some or all key columns."""
-        stored = self._stored()
-        if keys is not None:
+        """The current rows, or only those that match ``keys``, a frame of some or all key columns.
+
+        If ``keys`` also has the column ``sorted_by``, the stretches of the files without its values are skipped.
+        """
+        stored = self._stored(self._parts)
+        if keys is not None and self._parts:
+            if self._sorted_by in keys.columns:
+                stored = stored.where(self._holding(keys))
             stored = stored.join(keys, keys.columns, "left_semi")
         return (self._latest(stored) if len(self._parts) > 1 else stored).selectExpr(*self._columns)
 
     def upsert(self, rows: DataFrame, progress: Any) -> None:
         """Replace all stored rows of the keys that occur in ``rows``, and note ``progress`` in the same step."""
-        version, parts = self._ledger.length + 1, self._parts
+        version, before = self._ledger.length + 1, self._parts
         typed = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._columns.items())
         update = rows.selectExpr(*typed, f"{version}L AS version")
-        if not self._key:
-            parts = []
-        elif len(parts) >= self._max_parts:
-            update, parts = self._latest(self._stored().unionByName(update)), []
-        part = f"v{version}-{uuid.uuid4().hex}"
-        update.write.parquet((self._folder / part).path)
-        self._ledger.record(parts=[*parts, part], progress=progress)
+        kept, level = dict(before) if self._key else {}, 0
+        while list(kept.values()).count(level) >= self._fan_in - 1:
+            kept, level = {part: height for part, height in kept.items() if height > level}, level + 1
+        if level:
+            update = self._latest(self._stored(before.keys() - kept.keys()).unionByName(update))
+        if self._sorted_by:
+            update = (update.orderBy if level else update.sortWithinPartitions)(self._sorted_by, *self._key)
+
+        part = OwnFolder(self._folder, f"v{version}")
+        update.write.parquet(part.path)
+        self._ledger.record(parts={**kept, part.name: level}, progress=progress)
+        if len(kept) < len(before):
+            for name in self._written.keys() - before.keys():
+                self._written.pop(name).remove()
+        self._written[part.name] = part
 
     @property
-    def _parts(self) -> list[str]:
-        return self._ledger.note.get("parts", [])
+    def _parts(self) -> dict[str, int]:
+        """The level of each current part."""
+        return self._ledger.note.get("parts", {})
 
-    def _stored(self) -> DataFrame:
+    def _stored(self, parts: Collection[str]) -> DataFrame:
         spark, columns = self._folder.spark, {**self._columns, "version": "bigint"}
-        if not self._parts:
+        if not parts:
             return literal_table(spark, columns)
-        return spark.read.schema(ddl(columns)).parquet(*((self._folder / part).path for part in self._parts))
+        return spark.read.schema(ddl(columns)).parquet(*((self._folder / part).path for part in parts))
+
+    def _holding(self, keys: DataFrame) -> str:
+        """A filter for the scan that passes the keys' ``sorted_by`` values: the lowest by name, the rest as a range."""
+        lowest = keys.select(self._sorted_by).distinct().orderBy(self._sorted_by).limit(_NAMED_VALUES)
+        values = [value for (value,) in lowest.collect()]
+        rest = f" OR {self._sorted_by} > {values[-1]:d}L" if len(values) == _NAMED_VALUES else ""
+        return is_among(self._sorted_by, values) + rest
 
     def _latest(self, stored: DataFrame) -> DataFrame:
         ranked = stored.selectExpr("*", f"rank() {over(self._key, ['version DESC'])} AS recency")
         return ranked.where("recency = 1").drop("recency")
 
 
+def replace_table(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Make ``rows``, even none, the whole content of a table in one step, and return them as stored."""
+    columns = dict(rows.dtypes)
+    VersionedTable(folder, columns, key=[]).upsert(rows, progress=columns)
+    return current_table(folder)
+
+
+def current_table(folder: Folder) -> DataFrame:
+    """What ``replace_table`` last stored in a folder."""
+    note = Ledger(folder / "_ledger").note
+    if not note:
+        raise FileNotFoundError(f"No table has been stored in {folder.path}")
+    return VersionedTable(folder, note["progress"], key=[]).read()
+
+
 def build_once(folder: Folder, build: Callable[[Folder], object]) -> Folder:
     """The place inside ``folder`` that ``build`` has filled. It is only called if no earlier call ran to its end."""
     ledger = Ledger(folder / "_ledger")

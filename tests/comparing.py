@@ -9,8 +9,6 @@ import pyarrow as pa
 import pytest
 
 from footfall.crosscheck import sql_for, with_definitions
-from footfall.sources.schemas import INPUT_TABLES
-from footfall.sources.shop import table_path
 
 # Every product in a session's timed clicks, with its clicks and its most frequent category.
 PRODUCTS = """
@@ -21,11 +19,9 @@ PRODUCTS = """
 
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        path = Path(table_path(data_dir, table))
-        if path.exists():
-            files = path / "**" / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "**" / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
@@ -67,3 +63,9 @@ def rows_of(frame, *columns: str) -> list[tuple]:
 def files_in(folder) -> set[Path]:
     """The Parquet files below a folder. Spark never reuses a file name, so equal sets mean nothing was rewritten."""
     return set(Path(getattr(folder, "path", folder)).rglob("*.parquet"))
+
+
+def largest_share(frame) -> float:
+    """The share of a frame's rows that its fullest partition holds."""
+    sizes = [size for _, size in frame.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()]
+    return max(sizes) / sum(sizes)

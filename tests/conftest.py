@@ -59,13 +59,26 @@ def folder(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_tables():
+    """The folder that ``TEST_DATA_DIR`` names. Without it, the tests that need realistic tables are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_shop(sample_tables):
+    return str(sample_tables / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_shop(sample_tables):
+    return str(sample_tables / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_shop(sample_tables):
+    return str(sample_tables / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from footfall.sources.schemas import FEED, INPUT_TABLES, LOG, TASKS, USER_CHANGES, USERS
+from footfall.sources.schemas import BACKFILL, FEED, INPUT_TABLES, LOG, TASK_RUNS, TASKS, USER_CHANGES, USERS
 from footfall.sources.shop import table_path
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "timestamp_ntz": pa.timestamp("us")}
@@ -25,8 +25,9 @@ def write_rows(path, table: str, rows) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
 
-def write_shop(folder, log=(), users=(), tasks=(), feed=(), changes=()) -> str:
-    for table, rows in {LOG: log, USERS: users, TASKS: tasks, FEED: feed, USER_CHANGES: changes}.items():
+def write_shop(folder, log=(), users=(), tasks=(), feed=(), changes=(), backfill=(), runs=()) -> str:
+    tables = {LOG: log, USERS: users, TASKS: tasks, FEED: feed, USER_CHANGES: changes}
+    for table, rows in {**tables, BACKFILL: backfill, TASK_RUNS: runs}.items():
         write_rows(table_path(folder, table), table, rows)
     return str(folder)
 
@@ -151,6 +152,8 @@ def write_unruly_shop(folder, seed: int = 7) -> str:
     log += _session(chance, "endless", 1, _MIDNIGHT - timedelta(days=1), len(log) // 2)
     log += [{**row, "date": chance.choice([row["date"], "2024-03-12", None, ""])} for row in chance.sample(log, 120)]
     chance.shuffle(log)
+    eager = {"search_keyword": "voucher", "click_category_id": 21, "order_category_ids": "21"}
+    log += [action(f"brief{n}", 2 + n % 2, "2024-03-02 12:00:00", **eager if n < 45 else {}) for n in range(200)]
 
     users = [{"user_id": user_id, **_profile(chance)} for user_id in _USER_IDS if user_id % 7 not in (1, 6)]
     users.append({"user_id": 1, "age": 30, "professional": "cook", "city": "Avon", "sex": "male"})
@@ -170,7 +173,25 @@ def write_unruly_shop(folder, seed: int = 7) -> str:
         for number, payload in enumerate(payloads)
     ]
     tasks = [{"task_id": number, "task_param": text} for number, text in enumerate(_ODD_PARAMETERS, 1)]
-    return write_shop(folder, log, users, tasks, feed + chance.sample(feed, 150), changes + changes[::9])
+    feed += chance.sample(feed, 150)
+
+    recovered = [row | {"user_id": chance.choice([row["user_id"], -2])} for row in chance.sample(log, 60)]
+    recovered += _session(chance, "recovered", 2, _MIDNIGHT, 40)
+    backfill = [
+        row | {"record_id": number, "loaded_at": _MIDNIGHT + timedelta(days=8, hours=number // 20)}
+        for number, row in enumerate(recovered)
+        if row["date"] != "2024-03-09"
+    ]
+    runs = [
+        {
+            "run_id": number,
+            "task_id": chance.randrange(14),
+            "started_at": _MIDNIGHT + timedelta(days=8, hours=chance.randrange(-1, 6)),
+            "outcome": chance.choice(["done", "done", "Done", "failed", None]),
+        }
+        for number in range(50)
+    ]
+    return write_shop(folder, log, users, tasks, feed, changes + changes[::9], backfill + backfill[::7], runs)
 
 
 def _session(chance: random.Random, session_id: str, user_id, now: datetime, steps: int) -> list[dict]:

@@ -9,7 +9,7 @@ from footfall.sources import catalog, schemas
 from footfall.sources.folders import Folder, shared_root
 from footfall.sources.shop import Shop, table_path
 from footfall.sources.staging import staged
-from footfall.sources.versioned import Ledger, VersionedTable, build_once
+from footfall.sources.versioned import Ledger, VersionedTable, build_once, current_table, replace_table
 from tests.comparing import files_in, rows_of
 from tests.stopping import stop_at
 
@@ -49,7 +49,7 @@ def test_a_log_that_is_already_divided_by_date_keeps_its_date_text(spark, tea_sh
 
 def test_a_versioned_table_keeps_the_latest_rows_of_each_key(spark, folder):
     def reopened():
-        return VersionedTable(folder, {"key": "bigint", "value": "int"}, ["key"], max_parts=2)
+        return VersionedTable(folder, {"key": "bigint", "value": "int"}, ["key"], fan_in=2)
 
     expected = {}
     for update in range(4):
@@ -63,6 +63,29 @@ def test_a_versioned_table_keeps_the_latest_rows_of_each_key(spark, folder):
     assert rows_of(reopened().read(spark.range(2).toDF("key"))) == [(0, 0), (1, 1)]
 
 
+def test_a_versioned_table_merges_small_parts_and_removes_only_its_own(spark, folder):
+    def update(table, number):
+        table.upsert(spark.range(number, number + 1, numPartitions=1).toDF("key"), number)
+
+    update(VersionedTable(folder, {"key": "bigint"}, ["key"]), 0)
+    of_an_earlier_run = files_in(folder)
+    table = VersionedTable(folder, {"key": "bigint"}, ["key"], fan_in=2)
+    for number in range(1, 8):
+        update(table, number)
+    large_part = set(table.read().inputFiles())
+    for number in range(8, 12):
+        update(table, number)
+    assert rows_of(table.read()) == [(number,) for number in range(12)]
+    assert large_part < set(table.read().inputFiles()) and of_an_earlier_run < files_in(folder)
+    assert {path.parent.name.partition("-")[0] for path in files_in(folder)} == {"v1", "v8", "v10", "v11", "v12"}
+
+
+def test_a_replaced_table_may_become_empty(spark, folder):
+    assert replace_table(spark.range(3), folder).count() == 3
+    replace_table(spark.range(0), folder)
+    assert (current_table(folder).dtypes, current_table(folder).count()) == ([("id", "bigint")], 0)
+
+
 def test_a_second_writer_of_a_ledger_is_refused(folder):
     first, second = Ledger(folder), Ledger(folder)
     first.record(writer="first")
