@@ -13,7 +13,7 @@ from footfall.functions.columns import named, totals
 from footfall.functions.kinds import HAS_SESSION, IS_ORDER
 from footfall.graphs.browsing import product_clicks, product_moves
 from footfall.operators.actions import timed
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import hot_key_ways, lookup_join, with_every_salt
 from footfall.operators.sequences import with_previous
 from footfall.sources.staging import checkpoint, stage
 
@@ -33,7 +33,7 @@ def pagerank(actions: DataFrame, damping: float = 0.85, tolerance: float = 2e-8)
         moves.selectExpr(ends).where("node IS NOT NULL").groupBy("node").agg(*totals("in_weight", "out_weight"))
     )
     followed = lookup_join(moves, nodes.selectExpr("node AS source", "out_weight"), ["source"])
-    flows = _flows(followed.selectExpr("source", "target", f"{damping}D * weight / out_weight"), nodes, constant="1D")
+    flows = Flows(followed.selectExpr("source", "target", f"{damping}D * weight / out_weight"), nodes, constant="1D")
 
     visits = _fixed_point(flows, nodes.selectExpr("node", "1D AS value"), tolerance)
     total = visits.selectExpr("coalesce(sum(value), 1D)").first()[0]
@@ -57,11 +57,11 @@ def order_chances(actions: DataFrame, max_moves: int = 20) -> DataFrame:
     )
     # Chances flow backwards, from the product that is moved to.
     onward = lookup_join(moves.where("target IS NOT NULL"), products.selectExpr("node AS source", "clicks"), ["source"])
-    flows = _flows(onward.selectExpr("target", "source", "weight / clicks"), products, constant="direct_chance")
+    flows = Flows(onward.selectExpr("target", "source", "weight / clicks"), products, constant="direct_chance")
 
     chances = products.selectExpr("node", "direct_chance AS value")
     for done in range(1, max_moves, _STEPS_PER_JOB):
-        chances = checkpoint(_advance(flows, chances, min(_STEPS_PER_JOB, max_moves - done)))
+        chances = checkpoint(flows.advance(chances, min(_STEPS_PER_JOB, max_moves - done)))
     return products.join(chances, "node").selectExpr(
         "node AS product_id", "clicks", "direct_chance", "value AS order_chance"
     )
@@ -83,22 +83,33 @@ def _moves_with_orders(actions: DataFrame) -> DataFrame:
     )
 
 
-def _flows(edges: DataFrame, nodes: DataFrame, constant: str) -> DataFrame:
-    """Edges (source, target, factor) as flows, plus one per node that brings its constant and so keeps it present."""
-    along_edges = edges.toDF("source", "target", "factor").selectExpr("*", "0D AS constant")
-    return stage(along_edges.union(nodes.selectExpr("node", "node", "0D", constant)))
+class Flows:
+    """Edges (source, target, factor) as flows, plus one per node that brings its constant and so keeps it present.
 
+    The flows out of a hub are salted once, by their target. In each step only the hubs' values are then repeated.
+    """
+
+    def __init__(self, edges: DataFrame, nodes: DataFrame, constant: str):
+        along_edges = edges.toDF("node", "target", "factor").selectExpr("*", "0D AS constant")
+        self._outgoing = stage(along_edges.union(nodes.selectExpr("node", "node", "0D", constant)))
+        self._ways = hot_key_ways(self._outgoing, ["node"])
+
+    def carrying(self, values: DataFrame) -> DataFrame:
+        """Every flow with the ``value`` of its source."""
+        if self._ways is None:
+            return self._outgoing.join(values.hint("shuffle_hash"), "node")
+        salted = self._outgoing.selectExpr("*", f"CAST(pmod(xxhash64(target), {self._ways}) AS INT) AS salt")
+        return salted.join(with_every_salt(values, self._ways).hint("shuffle_hash"), ["node", "salt"])
 
-def _advance(flows: DataFrame, values: DataFrame, steps: int) -> DataFrame:
-    """Take several steps in one plan, so that the flows move once and each step shuffles only its partial sums."""
-    outgoing = flows.withColumnRenamed("source", "node")
-    target, value = named(node="target", value="sum(factor * value + constant)")
-    for _ in range(steps):
-        values = outgoing.join(values.hint("shuffle_hash"), "node").groupBy(target).agg(value)
-    return values
+    def advance(self, values: DataFrame, steps: int) -> DataFrame:
+        """Take several steps in one plan, so that the flows move once and each step shuffles only values."""
+        target, value = named(node="target", value="sum(factor * value + constant)")
+        for _ in range(steps):
+            values = self.carrying(values).groupBy(target).agg(value)
+        return values
 
 
-def _fixed_point(flows: DataFrame, start: DataFrame, tolerance: float, max_jobs: int = 100) -> DataFrame:
+def _fixed_point(flows: Flows, start: DataFrame, tolerance: float, max_jobs: int = 100) -> DataFrame:
     """The values that further steps change by less than the share ``tolerance`` at every node.
 
     Each job starts from the mix of recent results whose changes cancel best (Anderson acceleration), which about
@@ -107,7 +118,7 @@ def _fixed_point(flows: DataFrame, start: DataFrame, tolerance: float, max_jobs:
     state = start.selectExpr("node", "value", "array() AS results", "array() AS changes")
     for job in range(1, max_jobs + 1):
         kept = min(job, _REMEMBERED_JOBS)
-        result = _advance(flows, state.select("node", "value"), _STEPS_PER_JOB).toDF("node", "result")
+        result = flows.advance(state.select("node", "value"), _STEPS_PER_JOB).toDF("node", "result")
         state = stage(
             result.join(state, "node").selectExpr(
                 "node",

@@ -8,7 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.sources.staging import Keep
+
 _SAMPLE_SHARE = 0.01
+_LITERAL_BYTES = 8 << 20
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -22,38 +25,48 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     skew_like: DataFrame | None = None,
+    keep: Keep | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a smaller ``lookup``; ``how`` is inner, left, left_semi or left_anti.
 
-    A literal table is broadcast, and a lookup within the broadcast limit is left to Spark; ``rows`` then stay where
-    they are. With a larger one, each hot key is split over several partitions, which all get its lookup rows.
+    A small literal table is broadcast, and a lookup within the broadcast limit is left to Spark; ``rows`` then stay
+    where they are. With a larger one, each hot key is split over several partitions, which all get its lookup rows.
 
-    Hot keys are found in a sample of ``rows``. ``skew_like`` can name a cheaper frame with the same hot keys.
+    Hot keys are found in a sample of ``rows``. If these are costly to compute twice, ``skew_like`` can name a cheaper
+    frame with the same hot keys, or ``keep`` can store them first.
     """
-    on = list(on)
-    if _is_literal(lookup):
+    on, plan = list(on), lookup._jdf.queryExecution().optimizedPlan()
+    size = int(str(plan.stats().sizeInBytes()))
+    if size <= _LITERAL_BYTES and _is_literal(plan):
         return rows.join(F.broadcast(lookup), on, how)
-    splits = {} if _fits_broadcast(lookup) else _hot_keys(rows if skew_like is None else skew_like, on)
-    if not splits:
+    if size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return rows.join(lookup, on, how)
 
-    entries = ", ".join(f"{key}L, {count}" for key, count in splits.items())
-    ways = f"coalesce(try_element_at(map({entries}), {_key_hash(on)}), 1)"
+    rows = keep(rows) if keep else rows
+    ways = hot_key_ways(rows if skew_like is None else skew_like, on)
+    if ways is None:
+        return rows.join(lookup, on, how)
     # The partition number parts even identical rows and, unlike a random salt, is the same when a task is retried.
     salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {ways}) AS salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS salt")
-    return salted.join(repeated, [*on, "salt"], how).drop("salt")
+    return salted.join(with_every_salt(lookup, ways), [*on, "salt"], how).drop("salt")
+
+
+def hot_key_ways(rows: DataFrame, on: Sequence[str]) -> str | None:
+    """An expression for the number of pieces that a key of ``rows`` should be split in; ``None`` if none is hot."""
+    entries = ", ".join(f"{key}L, {count}" for key, count in _hot_keys(rows, on).items())
+    return f"coalesce(try_element_at(map({entries}), {_key_hash(on)}), 1)" if entries else None
 
 
-def _is_literal(frame: DataFrame) -> bool:
-    """Whether a frame's rows are part of its plan, as those of ``literal_table`` or of a bounded ``stage`` are."""
-    return frame._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
+def with_every_salt(lookup: DataFrame, ways: str) -> DataFrame:
+    """Each row once for every piece of its key, numbered in ``salt``."""
+    return lookup.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS salt")
 
 
-def _fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size statistics put a frame within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def _is_literal(plan) -> bool:
+    """Whether a plan holds its own rows, as ``literal_table``, a bounded ``stage`` and unions of these do."""
+    if plan.nodeName() == "Union":
+        return all(_is_literal(plan.children().apply(index)) for index in range(plan.children().size()))
+    return plan.nodeName() == "LocalRelation"
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:

@@ -5,33 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from footfall.functions.columns import named
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import lookup_join, shuffle_partitions
 from footfall.operators.pairs import NARROW_LIMIT, count_pairs
-from footfall.sources.staging import checkpoint, stage
+from footfall.sources.staging import stage
 
 
 def frequent_subsequences(lists: DataFrame, min_count: int, narrow_limit: int = NARROW_LIMIT) -> DataFrame:
     """Each ``pattern`` of two or three items that at least ``min_count`` ``lists`` hold in that order, gaps allowed.
 
     A list is an array of distinct ``items``. Every two items of a frequent pattern are a frequent pair, so these pairs
-    are found first, and patterns grow only along them. A list of any length is never unfolded into all its pairs.
+    are found first. A triple is two of a list's frequent pairs that meet in the middle item. Rows hold items and never
+    lists, and a long list is spread over as many tasks as it has middle items.
     """
-    merged = checkpoint(lists.where("size(items) > 1").groupBy("items").agg(*named(weight="count(*)")))
-    frequent = count_pairs(merged, min_count, narrow_limit)
-    pairs = stage(frequent.selectExpr("stack(2, item, other, other, item) AS (a, b)"))
-    partners = stage(pairs.groupBy("a").agg(*named(partners="collect_list(b)")))
-
-    def grow(patterns: DataFrame, items: list[str], new: str) -> DataFrame:
-        """Extend by each item of the list's ``rest`` that pairs with all ``items``, thinning a long rest first."""
-        offered = f"IF(size(rest) > {narrow_limit}, array_intersect(rest, partners), rest) AS items"
-        thinned = lookup_join(patterns, partners.toDF(items[-1], "partners"), items[-1:])
-        grown = _take_each(thinned.selectExpr(*items, "weight", offered), new)
-        for item in items:
-            grown = lookup_join(grown, pairs.toDF(item, new), [item, new], "left_semi")
-        return grown
-
-    twos = grow(_take_each(merged, "first"), ["first"], "second")
-    threes = grow(twos, ["first", "second"], "third")
+    merged = lists.where("size(items) > 1").groupBy("items").agg(*named(weight="count(*)"))
+    merged = stage(merged.selectExpr("*", "monotonically_increasing_id() AS list_no"))
+    frequent = count_pairs(merged.drop("list_no"), min_count, narrow_limit)
+    pairs = stage(frequent.selectExpr("stack(2, item, other, other, item) AS (first, second)"))
+
+    twos = stage(lookup_join(ordered_pairs(merged, narrow_limit), pairs, ["first", "second"], "left_semi"))
+    threes = lookup_join(chained(twos), pairs.toDF("first", "third"), ["first", "third"], "left_semi")
     return (
         threes.unionByName(twos, allowMissingColumns=True)
         .groupBy("first", "second", "third")
@@ -41,7 +33,27 @@ def frequent_subsequences(lists: DataFrame, min_count: int, narrow_limit: int =
     )
 
 
-def _take_each(lists: DataFrame, name: str) -> DataFrame:
-    """One row per entry of ``items``: the entry as column ``name``, and those after it as ``rest``."""
-    entries = lists.selectExpr("*", f"posexplode(items) AS (place, {name})")
-    return entries.selectExpr("* EXCEPT (items, place)", "slice(items, place + 2, size(items)) AS rest")
+def ordered_pairs(lists: DataFrame, width: int) -> DataFrame:
+    """Every ``first`` and later ``second`` item of each list, unfolded in tiles of ``width`` by ``width`` items."""
+    starts = f"size(items), {width}"
+    return (
+        lists.selectExpr("*", f"explode(sequence(1, {starts})) AS row_start")
+        .selectExpr("*", f"explode(sequence(row_start, {starts})) AS column_start")
+        .selectExpr(
+            "* EXCEPT (items)",
+            f"slice(items, row_start, {width}) AS firsts",
+            f"slice(items, column_start, {width}) AS seconds",
+        )
+        .repartition(shuffle_partitions(lists), "list_no", "row_start", "column_start")
+        .selectExpr("*", "posexplode(firsts) AS (row_no, first)")
+        .selectExpr("*", "posexplode(seconds) AS (column_no, second)")
+        .where("row_start + row_no < column_start + column_no")
+        .select("list_no", "weight", "first", "second")
+    )
+
+
+def chained(twos: DataFrame) -> DataFrame:
+    """Each pair with the ``third`` item of every pair of its list that starts where it ends."""
+    middle = ["list_no", "second"]
+    onward = twos.selectExpr("list_no", "first AS second", "second AS third")
+    return twos.repartition(shuffle_partitions(twos), *middle).join(onward.hint("shuffle_hash"), middle)

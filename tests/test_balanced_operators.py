@@ -2,16 +2,16 @@
 
 import random
 from collections import Counter
-from itertools import permutations
+from itertools import combinations, permutations
 
 import pytest
 
-from footfall.operators import pairs
+from footfall.operators import joins, pairs, patterns
 from footfall.operators.joins import lookup_join
 from footfall.operators.ranking import rank_all, rank_in_groups, top_rows
 from footfall.operators.sequences import SLICE_SECONDS, with_latest, with_previous
 from footfall.sources.tables import literal_table
-from tests.comparing import rows_of
+from tests.comparing import largest_share, rows_of
 
 
 @pytest.fixture
@@ -36,6 +36,15 @@ def test_a_salted_join_spreads_copies_and_nulls(spark, skewed, without_broadcast
     assert max(sizes.values()) < 30_000 / 5
 
 
+def test_a_literal_table_is_broadcast_only_if_it_is_small(spark, skewed, without_broadcast, monkeypatch):
+    def is_broadcast(rows):
+        lookup = literal_table(spark, {"key": "bigint"}, [{"key": key} for key in range(rows)])
+        return "Broadcast" in lookup_join(skewed, lookup, ["key"])._jdf.queryExecution().executedPlan().toString()
+
+    monkeypatch.setattr(joins, "_LITERAL_BYTES", 1000)
+    assert is_broadcast(10) and not is_broadcast(1000)
+
+
 @pytest.fixture
 def scores(spark):
     return spark.range(5000, numPartitions=4).selectExpr("id", "least(id % 9, 3) AS team", "hash(id) % 20 AS points")
@@ -115,3 +124,19 @@ def test_a_giant_basket_counts_in_full(spark):
     found = pairs.best_partners(basket_table(spark, [(list(range(5000)), 1), ([4998, 4999], 1)]), 1)
     expected = {item: (0, 1) for item in range(5000)} | {0: (1, 1), 4998: (4999, 2), 4999: (4998, 2)}
     assert {row.item: (row.other, row.together) for row in found.collect()} == expected
+
+
+@pytest.mark.parametrize("narrow_limit", [2, 100])
+def test_frequent_subsequences_are_exact(spark, without_broadcast, narrow_limit):
+    chance = random.Random(4)
+    routes = [chance.sample(range(14), chance.choice([0, 1, 2, 3, 5, 14])) for _ in range(60)] + [[3, 1, 2]] * 30
+    held = Counter(pattern for route in routes for length in (2, 3) for pattern in combinations(route, length))
+    found = patterns.frequent_subsequences(basket_table(spark, [(route, 1) for route in routes]), 5, narrow_limit)
+    assert rows_of(found) == sorted((list(pattern), lists) for pattern, lists in held.items() if lists >= 5)
+
+
+def test_the_patterns_of_one_long_route_are_spread(spark, without_broadcast, settings):
+    settings("spark.sql.shuffle.partitions", 16)
+    twos = patterns.ordered_pairs(basket_table(spark, [(list(range(160)), 1)]).selectExpr("*", "0L AS list_no"), 16)
+    assert (twos.count(), patterns.chained(twos).count()) == (160 * 159 // 2, 160 * 159 * 158 // 6)
+    assert largest_share(twos) < 1 / 5 and largest_share(patterns.chained(twos)) < 1 / 5

@@ -6,9 +6,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from footfall.graphs import browsing, communities, components, queries
+from footfall.graphs import browsing, communities, components, queries, walks
 from footfall.sources.tables import literal_table
-from tests.comparing import PRODUCTS, rows_of, sql_rows
+from tests.comparing import PRODUCTS, largest_share, rows_of, sql_rows
 
 MOVES = """
     SELECT source, target, count(*) FROM (
@@ -36,6 +36,16 @@ def test_pagerank_is_the_stationary_distribution(spark, request, shop):
     np.testing.assert_allclose(scores, stationary, rtol=2e-7)
 
 
+def test_the_flows_of_a_hub_are_spread(spark, without_broadcast, settings):
+    settings("spark.sql.shuffle.partitions", 16)
+    settings("spark.sql.adaptive.enabled", "false")
+    nodes = spark.range(10_000).toDF("node")
+    flows = walks.Flows(nodes.selectExpr("0L", "node", "0.5D"), nodes, constant="1D")
+    start = nodes.selectExpr("node", "8D AS value")
+    assert largest_share(flows.carrying(start)) < 1 / 5
+    assert rows_of(flows.advance(start, 2)) == [(node, 3.5) for node in range(10_000)]
+
+
 def test_long_chains_and_busy_hubs_are_connected(spark):
     chain = random.Random(3).sample(range(1000), 60)
     pairs = [*zip(chain, chain[1:]), *((2000, spoke) for spoke in range(2001, 2500)), (3000, 3001), (4000, 4000)]
