@@ -9,6 +9,8 @@ _INTEGER = "[+-]?[0-9]+"
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = _DATE + " [0-9]{1,2}:[0-9]{2}:[0-9]{2}"
 
+# What follows the opening quote of a JSON string.
+_STRING_REST = r'(?:[^"\\]|\\.)*+"'
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
 )
@@ -65,3 +67,27 @@ def json_object(text: str, fields: Mapping[str, str]) -> str:
     parsed = f"from_json({envelope}, 'body ARRAY<STRUCT<{members}>>, seal BIGINT, damage STRING', {_STRICT_JSON})"
     whole = f"opened.damage IS NULL AND opened.seal = xxhash64({text}) AND size(opened.body) = 1"
     return f"transform(array({parsed}), opened -> IF({whole}, opened.body[0], NULL))[0]"
+
+
+def json_values_quoted(text: str, depth: int) -> str:
+    """JSON in which every value inside ``depth`` brackets, unless null or a string, is a string of its own spelling.
+
+    ``from_json`` would otherwise respell what it reads as text, ``1.50`` as ``1.5``. This is slow, and it hides errors
+    inside those values, so it is for rare rows that are known to be valid.
+    """
+    tokens = rf"""regexp_extract_all({text}, r'"{_STRING_REST}|[\w.+-]++|\s++|.', 0)"""
+    escaped = "left(substr(to_json(array(token)), 3), length(to_json(array(token))) - 4)"
+    change = "CASE WHEN token IN ('[', '{') THEN 1 WHEN token IN (']', '}') THEN -1 ELSE 0 END"
+    written = rf"""CASE
+        WHEN done.level > {depth} THEN concat({escaped}, IF(done.level + {change} = {depth}, '"', ''))
+        WHEN done.level = {depth} AND {change} = 1 THEN concat('"', token)
+        WHEN done.level = {depth} AND token RLIKE '^[-0-9tf]' THEN concat('"', token, '"')
+        ELSE token END"""
+    step = f"(done, token) -> struct(concat(done.json, {written}) AS json, done.level + {change} AS level)"
+    return f"aggregate({tokens}, struct('' AS json, 0 AS level), {step}).json"
+
+
+def json_strings_padded(text: str) -> str:
+    """JSON with a space at the start of every member that is a string, so that none can pass for an array."""
+    up_to_the_next = rf'(?:"{_STRING_REST}|[^":]|:(?!\s*+"))*+:\s*+"'
+    return rf"regexp_replace({text}, r'\G({up_to_the_next})({_STRING_REST})', '$1 $2')"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 
@@ -9,7 +10,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import evaluated_once
-from footfall.functions.parsing import id_list, integer, json_object, text_list, valid_date
+from footfall.functions.parsing import (
+    id_list,
+    integer,
+    json_object,
+    json_strings_padded,
+    json_values_quoted,
+    text_list,
+    valid_date,
+)
 from footfall.sources.tables import literal_table
 
 BATCH_SIZE = 100
@@ -68,17 +77,21 @@ def parse_tasks(tasks: DataFrame) -> DataFrame:
     """
     names = list(_PARAMETER_KEYS.values())
 
-    def read_as(data_type: str) -> str:
-        parsed = json_object("task_param", dict.fromkeys(_PARAMETER_KEYS, data_type))
-        return f"CAST({parsed} AS STRUCT<{', '.join(f'{name}: {data_type}' for name in names)}>)"
+    def members(json: str) -> str:
+        parsed = json_object(json, dict.fromkeys(_PARAMETER_KEYS, "STRING"))
+        return f"CAST({parsed} AS STRUCT<{', '.join(f'{name}: STRING' for name in names)}>)"
 
-    is_array = "(text, shape) -> text IS NULL OR startswith(schema_of_variant(shape), 'ARRAY')"
+    is_array = "shape -> shape IS NULL OR startswith(shape, '[')"
     first_element = "text -> nullif(get(from_json(text, 'ARRAY<STRING>'), 0), '')"
-    # As text a number keeps its spelling, but only the variant tells an array from a string that looks like one.
-    opened = tasks.selectExpr("task_id", f"{read_as('STRING')} AS texts", f"{read_as('VARIANT')} AS shapes")
+    respelled = tasks.selectExpr(
+        "task_id",
+        f"{json_strings_padded('task_param')} AS padded",
+        f"{evaluated_once(json_values_quoted('task_param', depth=2))} AS quoted",
+    )
+    opened = respelled.selectExpr("task_id", f"{members('quoted')} AS texts", f"{members('padded')} AS shapes")
     elements = opened.selectExpr(
         "task_id",
-        f"shapes IS NOT NULL AND array_min(zip_with(array(texts.*), array(shapes.*), {is_array})) AS well_formed",
+        f"shapes IS NOT NULL AND forall(array(shapes.*), {is_array}) AS well_formed",
         f"{evaluated_once(f'transform(array(texts.*), {first_element})')} AS given",
     )
     given = {name: f"given[{index}]" for index, name in enumerate(names)}
@@ -112,7 +125,7 @@ class TaskBatch:
         self.ids = [task.task_id for task in tasks]
         self.keywords = sorted({keyword for task in tasks for keyword in task.keywords or ()})
         self.category_ids = sorted({category for task in tasks for category in task.category_ids or ()})
-        self._tasks = tasks
+        self.rows = tasks
         # A cut is a date and the comparison that holds for the date texts before it; "<" sorts before "<=".
         self._cuts = sorted(
             {(task.start_date, "<") for task in tasks} | {(task.end_date, "<=") for task in tasks if task.end_date}
@@ -128,6 +141,11 @@ class TaskBatch:
             raise TaskError(f"Task {task_id} cannot run: {REJECTION_REASONS[task.status]}")
         return cls(tasks.sparkSession, [task])
 
+    @property
+    def fingerprint(self) -> str:
+        """Differs between batches unless they have the same tasks with the same parameters."""
+        return hashlib.sha256(ascii([tuple(task) for task in self.rows]).encode()).hexdigest()
+
     @cached_property
     def frame(self) -> DataFrame:
         """One row per task: its id, its ``first_period`` and ``last_period``, and its filters."""
@@ -139,7 +157,7 @@ class TaskBatch:
                 "first_period": after[task.start_date, "<"],
                 "last_period": after[task.end_date, "<="] - 1 if task.end_date else len(self._cuts),
             }
-            for task in self._tasks
+            for task in self.rows
         ]
         columns = {"task_id": "bigint", "first_period": "int", "last_period": "int", **_FILTER_COLUMNS}
         return literal_table(self.spark, columns, rows)
@@ -148,7 +166,7 @@ class TaskBatch:
         """The rows in the range of any task, with their ``period``. The filter reaches the scan and prunes dates."""
         ranges = {
             f"date >= '{task.start_date}'" + (f" AND date <= '{task.end_date}'" if task.end_date else "")
-            for task in self._tasks
+            for task in self.rows
         }
         wanted = " OR ".join(sorted(ranges)) or "false"
         return log.where(wanted).selectExpr("*", f"{self._period(0, len(self._cuts))} AS period")

@@ -8,14 +8,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from footfall.functions.columns import evaluated_once
-from footfall.functions.parsing import json_object
+from footfall.functions.parsing import json_object, json_values_quoted
 from footfall.sources import schemas
 from footfall.sources.schemas import ACTION_COLUMNS
 from footfall.sources.tables import replace_partitions, stored_rows
 from footfall.streaming.live import LiveTable
 
 _MESSAGE_COLUMNS = schemas.INPUT_TABLES[schemas.FEED]
+# The start of a value that Spark might not give back as it is written. Only payloads with one are read twice.
+_RESPELLED_VALUE = r":\s*+([\[{]|-0|-?[0-9]++[.eE])"
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
@@ -35,7 +36,8 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 def decode(messages: DataFrame) -> DataFrame:
     """Messages with the action in their payload as columns, and a ``reason`` that is null if they are readable.
 
-    A payload must be one JSON object whose id fields are missing, null or 64-bit integers. Text is not checked.
+    A payload must be one JSON object whose id fields are missing, null or 64-bit integers. Text is not checked, and
+    any other value in a text field is taken exactly as it is written.
     """
     ids = [name for name, data_type in ACTION_COLUMNS.items() if data_type == "bigint"]
     fields = {name: "VARIANT" if name in ids else "STRING" for name in ACTION_COLUMNS}
@@ -43,11 +45,16 @@ def decode(messages: DataFrame) -> DataFrame:
         f"WHEN schema_of_variant(action.{name}) NOT IN ('BIGINT', 'VOID') THEN '{name} is not a 64-bit integer'"
         for name in ids
     )
-    opened = messages.selectExpr("*", f"{evaluated_once(json_object('payload', fields))} AS action")
+    texts = json_object("quoted", {name: "STRING" for name in ACTION_COLUMNS if name not in ids})
+    as_written = f"transform(array({json_values_quoted('payload', depth=1)}), quoted -> {texts})[0]"
+    readings = f"{json_object('payload', fields)}, IF(payload RLIKE r'{_RESPELLED_VALUE}', {as_written}, NULL)"
+    # As the output of a generator, the payload is parsed once however often its fields are used.
+    opened = messages.selectExpr("*", f"inline(array(struct({readings}))) AS (action, texts)")
     return opened.selectExpr(
         *_MESSAGE_COLUMNS,
         f"CASE WHEN action IS NULL THEN 'payload is not one JSON object' {mistyped} END AS reason",
-        *(f"try_cast(action.{name} AS {data_type}) AS {name}" for name, data_type in ACTION_COLUMNS.items()),
+        *(f"try_cast(action.{name} AS BIGINT) AS {name}" for name in ids),
+        *(f"coalesce(texts.{name}, action.{name}) AS {name}" for name in ACTION_COLUMNS if name not in ids),
     )
 
 

@@ -85,6 +85,21 @@ def test_broken_tasks_are_told_apart(spark, unruly_shop):
     assert statuses == ["ok"] * 10 + ["bad_age"] + ["bad_json"] * 2 + ["bad_date"] * 2 + ["bad_json"] * 5
 
 
+def test_a_parameter_is_its_first_element_as_it_is_written(spark):
+    cases = {
+        '"keywords":[1.50]': ("ok", ["1.50"], None, None),
+        '"cities":[12345678.9,1e400]': ("ok", None, ["12345678.9"], None),
+        '"sex":["male",{"a":1,"a":2}]': ("ok", None, None, "male"),
+        '"sex" : [ {"a\\"]":\n[-0, true]} ]': ("ok", None, None, '{"a\\"]":\n[-0, true]}'),
+        '"sex":[false],"keywords":["a\\":\\"b"]': ("ok", ['a":"b'], None, "false"),
+        '"sex":"[1]"': ("bad_json", None, None, None),
+        '"sex":[1.5.0]': ("bad_json", None, None, None),
+    }
+    texts = [(number, f'{{"startDate":["2024-03-10"],{member}}}') for number, member in enumerate(cases)]
+    parsed = parse_tasks(spark.createDataFrame(texts, "task_id bigint, task_param string"))
+    assert [row[1:] for row in rows_of(parsed, "task_id", "status", "keywords", "cities", "sex")] == [*cases.values()]
+
+
 def test_cohorts_do_not_depend_on_how_tasks_are_batched(spark, unruly_shop):
     shop = Shop.in_folder(spark, unruly_shop)
     batches = list(task_batches(shop.tasks, size=4))
