@@ -26,6 +26,11 @@ def touches(actions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Repeated list entries each give a row. All three kinds come out of one pass over the actions.
     """
+    return listed_categories(actions, keep).where("category_id IS NOT NULL")
+
+
+def listed_categories(actions: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``touches``, plus a row with a null category for every action that is no click, so that no action is lost."""
     ordered, paid = "coalesce(order_category_ids, array())", "coalesce(pay_category_ids, array())"
     listed = actions.selectExpr(
         *keep,
@@ -33,7 +38,7 @@ def touches(actions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         f"posexplode(concat(array(click_category_id), {ordered}, {paid})) AS (place, category_id)",
     )
     kind = "CASE WHEN place = 0 THEN 'click' WHEN place <= ordered THEN 'order' ELSE 'pay' END"
-    return listed.where("category_id IS NOT NULL").selectExpr(*keep, f"{kind} AS kind", "category_id")
+    return listed.selectExpr(*keep, f"{kind} AS kind", "category_id")
 
 
 def count_categories(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -41,10 +46,10 @@ def count_categories(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return touches(actions, by).groupBy(*by, "category_id").agg(*named(**CATEGORY_COUNTS))
 
 
-def best_categories(counts: DataFrame, by: Sequence[str], limit: int = TOP_LIMIT) -> DataFrame:
+def best_categories(counts: DataFrame, by: Sequence[str], limit: int = TOP_LIMIT, *carried: str) -> DataFrame:
     """Each group's first categories by clicks, then orders, then payments; the smaller id wins a tie."""
     best = top_rows(counts, by, CATEGORY_ORDER, limit, "category_rank")
-    return best.selectExpr(*by, "category_rank", "category_id", *CATEGORY_COUNTS)
+    return best.selectExpr(*by, "category_rank", "category_id", *CATEGORY_COUNTS, *carried)
 
 
 def count_session_clicks(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -13,6 +13,7 @@ from footfall.operators.joins import lookup_join
 from footfall.operators.sessions import FROM_ACTIONS, FROM_PARTS, profiles
 from footfall.operators.tasks import TaskBatch
 from footfall.sources.schemas import PROFILE_COLUMNS
+from footfall.sources.staging import Keep, stage
 
 # Each filter passes when the task does not give it, and fails on a null. Profile filters test the session's user.
 PROFILE_FILTERS = {
@@ -33,14 +34,15 @@ _IDS = ("task_id", "session_id", "user_id")
 _MEASURES = ("start_time", "visit_length", "step_length")
 
 
-def screen_sessions(log: DataFrame, users: DataFrame, tasks: TaskBatch) -> DataFrame:
-    """One row per task and session id in its range, with the session's measures and filter outcomes.
+def screen_sessions(
+    log: DataFrame, users: DataFrame, tasks: TaskBatch, keep: Keep = stage, **counts: str
+) -> DataFrame:
+    """One row per task and session id in its range, with its measures, filter outcomes and further ``counts``.
 
     A session that crosses the edge of a range is cut there, so each task forms its own sessions. The log is still
     read and shuffled once for all tasks.
     """
-    in_range = tasks.in_range(log)
-    return screen_parts(session_parts(in_range, tasks), users, tasks, skew_like=in_range)
+    return screen_parts(session_parts(tasks.in_range(log), tasks, **counts), users, tasks, keep, sums=list(counts))
 
 
 def session_parts(in_range: DataFrame, tasks: TaskBatch, **measures: str) -> DataFrame:
@@ -52,12 +54,7 @@ def session_parts(in_range: DataFrame, tasks: TaskBatch, **measures: str) -> Dat
 
 
 def screen_parts(
-    parts: DataFrame,
-    users: DataFrame,
-    tasks: TaskBatch,
-    by: Sequence[str] = (),
-    sums: Sequence[str] = (),
-    skew_like: DataFrame | None = None,
+    parts: DataFrame, users: DataFrame, tasks: TaskBatch, keep: Keep, by: Sequence[str] = (), sums: Sequence[str] = ()
 ) -> DataFrame:
     """Put ``session_parts`` together per task, session and ``by``, adding up the further columns ``sums``.
 
@@ -65,7 +62,7 @@ def screen_parts(
     only after their last shuffle, and a hot session has no more parts than the tasks have periods and values.
     """
     known = profiles(users).selectExpr("*", "true AS has_profile")
-    profiled = lookup_join(parts, known, ["user_id"], "left", skew_like)
+    profiled = lookup_join(parts, known, ["user_id"], "left", keep=keep)
     return (
         tasks.fan_out(profiled.repartition("session_id"))
         .groupBy("task_id", "session_id", *by)
@@ -86,9 +83,9 @@ def select_cohort(screened: DataFrame, filters: tuple[str, ...] = FILTERS) -> Da
     return screened.where(" AND ".join(["known", *filters])).selectExpr(*_IDS, *_MEASURES)
 
 
-def with_profiles(cohort: DataFrame, users: DataFrame, skew_like: DataFrame | None = None) -> DataFrame:
+def with_profiles(cohort: DataFrame, users: DataFrame, keep: Keep = stage) -> DataFrame:
     """A cohort with the age, profession, city and sex of each session's user."""
-    profiled = lookup_join(cohort, profiles(users), ["user_id"], skew_like=skew_like)
+    profiled = lookup_join(cohort, profiles(users), ["user_id"], keep=keep)
     return profiled.selectExpr(*_IDS, *PROFILE_COLUMNS, *_MEASURES)
 
 
@@ -106,8 +103,23 @@ def attrition(screened: DataFrame, tasks: TaskBatch) -> DataFrame:
     return tasks.for_every_task(counts)
 
 
-def session_rows(log: DataFrame, sessions: DataFrame, tasks: TaskBatch) -> DataFrame:
-    """For each row of ``sessions``, that session's log rows in its task's range, unchanged and led by ``task_id``."""
+def with_memberships(rows: DataFrame, cohort: DataFrame, how: str = "inner") -> DataFrame:
+    """Rows that are condensed per session, with the list of ``tasks`` whose cohort holds the session."""
+    return rows.join(cohort.groupBy("session_id").agg(*named(tasks="collect_list(task_id)")), "session_id", how)
+
+
+def per_task(rows: DataFrame, tasks: TaskBatch) -> DataFrame:
+    """Each row of ``with_memberships`` once for every ``task_id`` in its list whose range covers its ``period``."""
+    return _within_range(rows.selectExpr("* EXCEPT (tasks)", "explode(tasks) AS task_id"), tasks)
+
+
+def session_rows(log: DataFrame, sessions: DataFrame, tasks: TaskBatch, *carried: str) -> DataFrame:
+    """For each row of ``sessions``, its ``task_id`` and ``carried`` columns with each log row in the task's range."""
     # Both joins run in one stage, so a row is shuffled at most once, however many tasks hold its session.
-    rows = lookup_join(tasks.in_range(log.where(HAS_SESSION)), sessions.select("task_id", "session_id"), ["session_id"])
-    return tasks.attach(rows).where("period BETWEEN first_period AND last_period").selectExpr("task_id", *log.columns)
+    wanted = sessions.select("task_id", "session_id", *carried)
+    rows = lookup_join(tasks.in_range(log.where(HAS_SESSION)), wanted, ["session_id"])
+    return _within_range(rows, tasks).selectExpr("task_id", *carried, *log.columns)
+
+
+def _within_range(rows: DataFrame, tasks: TaskBatch) -> DataFrame:
+    return tasks.attach(rows).where("period BETWEEN first_period AND last_period")

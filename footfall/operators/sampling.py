@@ -17,7 +17,7 @@ from footfall.operators.actions import typed
 from footfall.operators.joins import lookup_join
 from footfall.operators.ranking import top_rows
 from footfall.operators.sessions import CATEGORY_SET, KEYWORD_SET, with_start_slot
-from footfall.sources.staging import checkpoint, stage
+from footfall.sources.staging import Keep, checkpoint, stage
 
 DEFAULT_SEED = 42
 
@@ -41,11 +41,11 @@ def hourly_quotas(cohort: DataFrame, size: int) -> DataFrame:
     ).selectExpr("*", "least(hour_sessions, hour_sessions * day_quota div day_sessions) AS quota")
 
 
-def draw_cohort_sample(cohort: DataFrame, size: int, seed: int) -> DataFrame:
+def draw_cohort_sample(cohort: DataFrame, size: int, seed: int, keep: Keep = stage) -> DataFrame:
     """Each task's sample: from every hour, exactly the quota that ``hourly_quotas`` gives it."""
     quotas = hourly_quotas(cohort, size).selectExpr(*_STRATUM, "hour_sessions AS stratum_sessions", "quota")
     candidates = with_start_slot(cohort).selectExpr(*_STRATUM, "session_id", "start_time")
-    drawn = _draw(candidates, quotas, _STRATUM, size, seed)
+    drawn = _draw(candidates, keep(quotas.where("quota > 0")), _STRATUM, size, seed)
     return drawn.selectExpr(*_STRATUM, "draw_no", "stratum_sessions", "session_id", "start_time")
 
 
@@ -89,14 +89,14 @@ def draw_full_sample(sessions: DataFrame, size: int = 1000, seed: int = DEFAULT_
     quotas = shares.join(favoured.selectExpr("start_hour", "1 AS extra"), "start_hour", "left").selectExpr(
         "start_hour", "stratum_sessions", "floor_share + coalesce(extra, 0) AS quota"
     )
-    return _draw(candidates, quotas, ["start_hour"], size, seed).selectExpr(
+    return _draw(candidates, stage(quotas.where("quota > 0")), ["start_hour"], size, seed).selectExpr(
         "start_hour", "draw_no", "session_id", "stratum_sessions", "stratum_sessions / quota AS weight"
     )
 
 
 def _draw(candidates: DataFrame, quotas: DataFrame, stratum: Sequence[str], size: int, seed: int) -> DataFrame:
     """The ``quota`` candidates of each stratum with the smallest tickets, numbered by session id in ``draw_no``."""
-    entered = lookup_join(candidates, stage(quotas.where("quota > 0")), stratum).selectExpr(
+    entered = lookup_join(candidates, quotas, stratum).selectExpr(
         "*", f"md5(concat('{seed:d}:', session_id)) AS ticket"
     )
     winners = top_rows(entered, stratum, ["ticket", "session_id"], size, "place").where("place <= quota")

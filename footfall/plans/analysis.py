@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from collections.abc import Callable, Collection, Iterator
+from dataclasses import dataclass, field
+from functools import partial, reduce, wraps
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from footfall.functions.bands import BANDS
-from footfall.functions.kinds import IS_CLICK, IS_ORDER, IS_PAYMENT
+from footfall.functions.columns import totals
+from footfall.functions.kinds import HAS_SESSION, IS_CLICK, IS_ORDER, IS_PAYMENT
 from footfall.operators import categories, cohorts, distribution, sampling
 from footfall.operators.actions import typed
 from footfall.operators.joins import lookup_join
@@ -17,7 +19,7 @@ from footfall.operators.tasks import TaskBatch, task_batches
 from footfall.sources import results
 from footfall.sources.results import TaskTable
 from footfall.sources.shop import Shop
-from footfall.sources.staging import stage
+from footfall.sources.staging import Keep, stage
 
 
 @dataclass(frozen=True)
@@ -33,38 +35,56 @@ class ReportSettings:
 DEFAULT_SETTINGS = ReportSettings()
 
 
+def _computed_once(compute: Callable[[Analysis], DataFrame]) -> property:
+    """A property that is computed on first use. Threads that ask meanwhile wait for it."""
+
+    @wraps(compute)
+    def get(analysis: Analysis) -> DataFrame:
+        lock, found = analysis._results.setdefault(compute.__name__, (Lock(), []))
+        with lock:
+            if not found:
+                found.append(compute(analysis))
+        return found[0]
+
+    return property(get)
+
+
 @dataclass(frozen=True)
 class Analysis:
     """Every intermediate and final result of a batch of tasks, each with a ``task_id`` column.
 
-    Nothing is computed until it is asked for. The four results that several reports build on are staged on first
-    use, so the cohort is formed once and all tables show the same draw and the same rankings.
+    Nothing is computed until it is asked for. What several of the wanted ``tables`` build on is stored with ``keep``,
+    so all tables show the same cohort, draw and rankings. Together they scan the log three times: to form the cohort,
+    to count its categories, and to fetch the actions of the sampled and top sessions.
     """
 
     shop: Shop
     tasks: TaskBatch
     settings: ReportSettings = DEFAULT_SETTINGS
+    tables: Collection[TaskTable] = results.ALL_PARTS
+    keep: Keep = stage
+    _results: dict = field(default_factory=dict, init=False, repr=False)
 
-    def screened_sessions(self) -> DataFrame:
-        return cohorts.screen_sessions(self.shop.log, self.shop.users, self.tasks)
+    def screened_sessions(self, **counts: str) -> DataFrame:
+        return cohorts.screen_sessions(self.shop.log, self.shop.users, self.tasks, self.keep, **counts)
 
     def members(self, filters: tuple[str, ...] = cohorts.FILTERS) -> DataFrame:
-        """The known sessions that pass some or all filters, unstaged, for a result that reads them only once."""
+        """The known sessions that pass some or all filters, not stored, for a result that reads them only once."""
         return cohorts.select_cohort(self.screened_sessions(), filters)
 
     def members_with_profiles(self, filters: tuple[str, ...] = cohorts.FILTERS) -> DataFrame:
-        return cohorts.with_profiles(self.members(filters), self.shop.users, self.tasks.in_range(self.shop.log))
+        return cohorts.with_profiles(self.members(filters), self.shop.users, self.keep)
 
-    @cached_property
+    @_computed_once
     def cohort(self) -> DataFrame:
-        return stage(self.members())
+        return self.keep(self.members())
 
     def cohort_rows(self) -> DataFrame:
         """All raw log rows of the cohort's sessions, also those that matched no filter."""
-        return self._rows(self.shop.log, self.cohort)
+        return cohorts.session_rows(self.shop.log, self.cohort, self.tasks)
 
     def band_counts(self) -> DataFrame:
-        return self.tasks.for_every_task(distribution.count_bands(self.cohort, ["task_id"]))
+        return self.tasks.for_every_task(distribution.count_bands(self._cohort_to_read_once(), ["task_id"]))
 
     def statistics(self) -> DataFrame:
         return distribution.band_ratios(self.band_counts())
@@ -73,41 +93,42 @@ class Analysis:
         """The statistics as they are stored, with the bare band labels as column names."""
         return self.statistics().withColumnsRenamed({f"{band.name}_ratio": band.label for band in BANDS})
 
-    @cached_property
+    @_computed_once
     def drawn_sessions(self) -> DataFrame:
-        drawn = sampling.draw_cohort_sample(self.cohort, self.settings.sample_size, self.settings.seed)
-        return self._stage_per_task(drawn, self.settings.sample_size)
+        # A task has no more hours with a quota than its sample has sessions.
+        keep = partial(self._stage_per_task, rows_per_task=self.settings.sample_size)
+        return keep(sampling.draw_cohort_sample(self.cohort, self.settings.sample_size, self.settings.seed, keep))
 
     def sample_details(self) -> DataFrame:
-        return self._rows(self.shop.log, self.drawn_sessions)
+        return self._details(results.SAMPLE_DETAILS)
 
     def sample(self) -> DataFrame:
         return sampling.describe_sample(self.drawn_sessions, self.sample_details())
 
     def category_counts(self) -> DataFrame:
-        touching = self.shop.log.where(f"{IS_CLICK} OR {IS_ORDER} OR {IS_PAYMENT}")
-        return categories.count_categories(self._rows(typed(touching), self.cohort), ["task_id"])
+        counts = cohorts.per_task(self._activity, self.tasks).groupBy("task_id", "category_id")
+        return counts.agg(*totals(*categories.CATEGORY_COUNTS))
 
-    @cached_property
+    @_computed_once
     def top_categories(self) -> DataFrame:
         best = categories.best_categories(self.category_counts(), ["task_id"], self.settings.top_categories)
         return self._stage_per_task(best, self.settings.top_categories)
 
     def top_category_clicks(self) -> DataFrame:
-        """Clicks per top category and cohort session. Clicks on other categories are dropped before any shuffle."""
-        wanted = self.top_categories.selectExpr("task_id", "category_id AS click_category_id")
-        clicks = lookup_join(self.shop.log, wanted, ["click_category_id"], "left_semi")
-        of_cohort = lookup_join(self._rows(clicks, self.cohort), wanted, wanted.columns, "left_semi")
-        return categories.count_session_clicks(of_cohort, ["task_id"])
+        """Clicks per top category and cohort session. Other categories are dropped before any shuffle."""
+        wanted = self.top_categories.select("task_id", "category_id")
+        clicks = lookup_join(self._activity.where("click_count > 0"), wanted, ["category_id"], "left_semi")
+        of_tasks = lookup_join(cohorts.per_task(clicks, self.tasks), wanted, wanted.columns, "left_semi")
+        return of_tasks.groupBy("task_id", "category_id", "session_id").agg(*totals("click_count"))
 
-    @cached_property
+    @_computed_once
     def top_sessions(self) -> DataFrame:
         best = categories.best_sessions(self.top_category_clicks(), ["task_id"], self.settings.top_sessions)
         return self._stage_per_task(best, self.settings.top_categories * self.settings.top_sessions)
 
     def top_details(self) -> DataFrame:
         """The rows of the top sessions, once for every category in which a session ranks."""
-        return self._rows(self.shop.log, self.top_sessions)
+        return self._details(results.TOP_DETAILS)
 
     def rows_of(self, table: TaskTable) -> DataFrame:
         """What these tasks store in one of the result tables."""
@@ -118,22 +139,55 @@ class Analysis:
             results.TOP_SESSIONS: lambda: self.top_sessions,
             results.SAMPLE_DETAILS: self.sample_details,
             results.TOP_DETAILS: self.top_details,
-            results.DETAILS: lambda: self.sample_details().unionByName(self.top_details()),
+            results.DETAILS: lambda: self._fetched_rows,
         }
         return table.shape(sources[table]())
 
-    def _rows(self, log: DataFrame, sessions: DataFrame) -> DataFrame:
-        return cohorts.session_rows(log, sessions, self.tasks)
+    def _wanted(self, *tables: TaskTable) -> int:
+        return sum(table in self.tables for table in tables)
+
+    def _cohort_to_read_once(self) -> DataFrame:
+        return self.cohort if len(self.tables) > 1 else self.members()
+
+    @_computed_once
+    def _activity(self) -> DataFrame:
+        """Category counts per cohort session and period. They are joined to the cohort once, for both rankings.
+
+        Counting comes first, so even an endless session brings at most the catalogue per period to the join.
+        """
+        touching = self.shop.log.where(f"{HAS_SESSION} AND ({IS_CLICK} OR {IS_ORDER} OR {IS_PAYMENT})")
+        counts = categories.count_categories(typed(self.tasks.in_range(touching)), ["session_id", "period"])
+        activity = cohorts.with_memberships(counts, self._cohort_to_read_once())
+        return self.keep(activity) if self._wanted(results.TOP_SESSIONS, results.TOP_DETAILS) else activity
+
+    @_computed_once
+    def _fetched_rows(self) -> DataFrame:
+        """The log rows of the sampled and the top sessions, as far as they are wanted, with their ``origin``."""
+        chosen = {}
+        if self._wanted(results.SAMPLE, results.SAMPLE_DETAILS):
+            chosen[results.SAMPLE_DETAILS.origin] = self.drawn_sessions
+        if self._wanted(results.TOP_DETAILS):
+            chosen[results.TOP_DETAILS.origin] = self.top_sessions
+        sessions = (each.selectExpr("task_id", "session_id", f"'{name}' AS origin") for name, each in chosen.items())
+        rows = cohorts.session_rows(self.shop.log, reduce(DataFrame.union, sessions), self.tasks, "origin")
+        readers = self._wanted(results.SAMPLE, results.SAMPLE_DETAILS, results.TOP_DETAILS)
+        return self.keep(rows) if readers > 1 else rows
+
+    def _details(self, table: TaskTable) -> DataFrame:
+        return self._fetched_rows.where(f"origin = '{table.origin}'").drop("origin")
 
     def _stage_per_task(self, frame: DataFrame, rows_per_task: int) -> DataFrame:
         return stage(frame, max_rows=rows_per_task * len(self.tasks.ids))
 
 
-def analyses(shop: Shop, settings: ReportSettings = DEFAULT_SETTINGS) -> Iterator[Analysis]:
+def analyses(
+    shop: Shop, settings: ReportSettings = DEFAULT_SETTINGS, tables: Collection[TaskTable] = results.ALL_PARTS
+) -> Iterator[Analysis]:
     """The analysis of every batch of the shop's runnable tasks."""
-    return (Analysis(shop, batch, settings) for batch in task_batches(shop.tasks))
+    return (Analysis(shop, batch, settings, tables) for batch in task_batches(shop.tasks))
 
 
-def for_all_tasks(shop: Shop, result: Callable[[Analysis], DataFrame]) -> DataFrame:
-    """One result of the analysis, for all runnable tasks."""
-    return reduce(DataFrame.unionByName, map(result, analyses(shop)))
+def for_all_tasks(shop: Shop, result: Callable[[Analysis], DataFrame], towards: TaskTable | None = None) -> DataFrame:
+    """One result of the analysis, for all runnable tasks. Naming the table that it leads to spares needless work."""
+    batches = analyses(shop, tables=[towards] if towards else results.ALL_PARTS)
+    return reduce(DataFrame.unionByName, map(result, batches))

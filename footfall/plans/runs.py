@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -15,43 +16,38 @@ from footfall.plans.analysis import DEFAULT_SETTINGS, Analysis, ReportSettings,
 from footfall.sources import results
 from footfall.sources.results import ResultStore, TaskTable
 from footfall.sources.shop import Shop
+from footfall.sources.staging import workspace
 from footfall.sources.tables import stored_rows
 
-# Each branch builds on the cohort alone, so the branches can run side by side.
-_BRANCHES = (
-    (results.STATS,),
-    (results.SAMPLE, results.SAMPLE_DETAILS),
-    (results.TOP_CATEGORIES, results.TOP_SESSIONS, results.TOP_DETAILS),
-)
-ALL_PARTS = tuple(table for branch in _BRANCHES for table in branch)
-
 _JOURNAL = "task_journal"
 _JOURNAL_COLUMNS = {"task_id": "bigint", "outcome": "string", "reason": "string"}
 
 
-def store_results(analysis: Analysis, store: ResultStore, tables: Sequence[TaskTable] = ALL_PARTS) -> None:
-    """Replace the batch's rows in the given result tables, by default in all of them."""
-    # Asking for the cohort here forms it once, before the branches need it.
-    spark = analysis.cohort.sparkSession
+def store_results(analysis: Analysis, store: ResultStore) -> Analysis:
+    """Replace the batch's rows in the analysis's tables, all side by side, and leave no intermediate table behind.
+
+    Of the analysis that is returned, only the draw and the rankings that were stored can still be read.
+    """
+    spark = analysis.tasks.spark
+    with workspace(spark) as keep, ThreadPoolExecutor(len(analysis.tables)) as pool:
+        run = replace(analysis, keep=keep)
 
-    def write(branch: Sequence[TaskTable]) -> None:
-        for table in branch:
-            if table in tables:
-                store.replace(table, analysis.tasks.ids, analysis.rows_of(table))
+        def write(table: TaskTable) -> None:
+            store.replace(table, run.tasks.ids, run.rows_of(table))
 
-    with ThreadPoolExecutor(len(_BRANCHES)) as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(write), branch) for branch in _BRANCHES]:
+        for running in [pool.submit(inheritable_thread_target(spark)(write), table) for table in run.tables]:
             running.result()
+    return run
 
 
 def store_for_all_tasks(
-    shop: Shop, store: ResultStore, tables: Sequence[TaskTable], settings: ReportSettings = DEFAULT_SETTINGS
+    shop: Shop,
+    store: ResultStore,
+    tables: Sequence[TaskTable] = results.ALL_PARTS,
+    settings: ReportSettings = DEFAULT_SETTINGS,
 ) -> list[Analysis]:
     """Replace the rows of all runnable tasks in the given tables, and return the analyses behind them."""
-    batches = list(analyses(shop, settings))
-    for analysis in batches:
-        store_results(analysis, store, tables)
-    return batches
+    return [store_results(analysis, store) for analysis in analyses(shop, settings, tables)]
 
 
 def run_one(shop: Shop, task_id: int, store: ResultStore, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

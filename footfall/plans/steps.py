@@ -20,12 +20,14 @@ from footfall.plans.analysis import Analysis, for_all_tasks
 from footfall.plans.queries import DEFAULT_TASK_ID
 from footfall.sources import catalog, results, schemas
 from footfall.sources.database import Database
-from footfall.sources.results import ResultStore
+from footfall.sources.results import ResultStore, TaskTable
 from footfall.sources.shop import Shop
 
 
-def _step(spark: SparkSession, data_dir: str, result: Callable[[Analysis], DataFrame]) -> DataFrame:
-    return for_all_tasks(Shop.in_folder(spark, data_dir), result)
+def _step(
+    spark: SparkSession, data_dir: str, result: Callable[[Analysis], DataFrame], towards: TaskTable | None = None
+) -> DataFrame:
+    return for_all_tasks(Shop.in_folder(spark, data_dir), result, towards)
 
 
 def _range_rows(log: DataFrame, tasks: TaskBatch) -> DataFrame:
@@ -38,7 +40,7 @@ def _passing(spark: SparkSession, data_dir: str, *filters: str) -> DataFrame:
 
 
 def _histogram(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
-    bands = distribution.band_rows(_step(spark, data_dir, Analysis.band_counts))
+    bands = distribution.band_rows(_step(spark, data_dir, Analysis.band_counts, results.STATS))
     return bands.where(f"measure = '{measure}'").select("task_id", "band", "sessions")
 
 
@@ -67,11 +69,13 @@ def catalog_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.union(users).groupBy("table_name").agg(*named(table_rows="count(*)", users="count(DISTINCT user_id)"))
 
 
-def task_lookup(spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID) -> DataFrame:
+def task_lookup(
+    spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID, tasks_table: str = schemas.TASKS
+) -> DataFrame:
     """Fetch a task from the front end's database by id, and count the rows that it would read on each date."""
     shop, database = Shop.in_folder(spark, data_dir), Database.from_settings(spark)
-    database.create(schemas.TASKS, shop.tasks)
-    rows = _range_rows(shop.log, TaskBatch.of_task(database.read(schemas.TASKS), task_id))
+    database.create(tasks_table, shop.tasks)
+    rows = _range_rows(shop.log, TaskBatch.of_task(database.read(tasks_table), task_id))
     return rows.groupBy("task_id", *named(load_date="date")).agg(*named(action_rows="count(*)"))
 
 
@@ -150,7 +154,7 @@ def filter_action_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each cohort."""
-    return _step(spark, data_dir, Analysis.band_counts).select("task_id", "session_count")
+    return _step(spark, data_dir, Analysis.band_counts, results.STATS).select("task_id", "session_count")
 
 
 def visit_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +169,7 @@ def step_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's shares of the duration and depth bands, without storing them."""
-    return _step(spark, data_dir, Analysis.statistics)
+    return _step(spark, data_dir, Analysis.statistics, results.STATS)
 
 
 # Sampling
@@ -196,7 +200,7 @@ def sample_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log rows of the drawn sessions."""
-    return _step(spark, data_dir, Analysis.sample_details)
+    return _step(spark, data_dir, Analysis.sample_details, results.SAMPLE_DETAILS)
 
 
 # Rankings
@@ -204,7 +208,7 @@ def sampled_session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's clicks, ordered articles and paid articles per category."""
-    return _step(spark, data_dir, Analysis.category_counts)
+    return _step(spark, data_dir, Analysis.category_counts, results.TOP_CATEGORIES)
 
 
 def touched_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +248,7 @@ def session_category_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_category_session_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort session's clicks in the task's top categories."""
-    return _step(spark, data_dir, Analysis.top_category_clicks)
+    return _step(spark, data_dir, Analysis.top_category_clicks, results.TOP_SESSIONS)
 
 
 def top_sessions_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +258,7 @@ def top_sessions_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_session_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log rows of the top sessions, once per category in which a session ranks."""
-    return _step(spark, data_dir, Analysis.top_details)
+    return _step(spark, data_dir, Analysis.top_details, results.TOP_DETAILS)
 
 
 # Stored tables
@@ -298,5 +302,5 @@ def sink_top_sessions(spark: SparkSession, data_dir: str, output_dir: str | None
 def write_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all five tables anew for all tasks, done before or not, and count each task's stored rows."""
     shop, store = Shop.in_folder(spark, data_dir), ResultStore.at(spark, output_dir)
-    runs.store_for_all_tasks(shop, store, runs.ALL_PARTS)
+    runs.store_for_all_tasks(shop, store)
     return runs.stored_sizes(store)

@@ -56,6 +56,7 @@ SAMPLE_DETAILS = TaskTable("session_detail", _DETAIL_COLUMNS, origin="sample")
 TOP_DETAILS = TaskTable("session_detail", _DETAIL_COLUMNS, origin="top")
 
 RESULT_TABLES = (STATS, SAMPLE, TOP_CATEGORIES, TOP_SESSIONS, DETAILS)
+ALL_PARTS = (STATS, SAMPLE, TOP_CATEGORIES, TOP_SESSIONS, SAMPLE_DETAILS, TOP_DETAILS)
 
 
 class ResultStore:

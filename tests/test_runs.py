@@ -1,12 +1,14 @@
 """Stored task results under reruns, stops and broken tasks."""
 
+from urllib.parse import urlparse
+
 import pytest
 from pyspark import TaskContext
 
 from footfall.operators.tasks import TaskError
 from footfall.plans import queries, runs
 from footfall.sources import results, schemas
-from footfall.sources.folders import Folder
+from footfall.sources.folders import Folder, shared_root
 from footfall.sources.results import ResultStore
 from footfall.sources.shop import Shop, read_table
 from tests.comparing import assert_matches_sql, files_in, rows_of
@@ -68,12 +70,28 @@ def test_tasks_that_fail_halfway_and_are_retried_change_nothing(spark, small_sho
 
 def test_a_stopped_queue_goes_on_and_ends_like_an_unbroken_one(spark, tea_shop, folder):
     shop, store = Shop.in_folder(spark, tea_shop), ResultStore(folder)
-    with stop_at(ResultStore, "replace", call=len(runs.ALL_PARTS) + 3):
+    with stop_at(ResultStore, "replace", call=len(results.ALL_PARTS) + 3):
         runs.run_queue(shop, store, batch_size=1)
     journal = rows_of(runs.read_journal(store), "task_id", "outcome", "split(reason, ':')[0]")
     assert journal == [(1, "done", None), (3, "rejected", "bad_date")]
     finished = {path for path in files_in(folder) if "task_id=1" in path.parts}
 
     assert_matches_sql(queries.run_task_queue, runs.run_queue(shop, store), tea_shop)
-    assert len(finished) >= len(runs.ALL_PARTS) and finished <= files_in(folder)
+    assert len(finished) >= len(results.ALL_PARTS) and finished <= files_in(folder)
     assert runs.read_journal(store).count() == 3
+
+
+def test_a_task_scans_the_log_three_times_and_leaves_nothing_staged(spark, unruly_shop, folder, without_broadcast):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    shop, staging = Shop.in_folder(spark, unruly_shop), urlparse(shared_root(spark)).path
+    staged_before = files_in(staging)
+    overview = runs.run_one(shop.with_log(shop.log.mapInArrow(count_rows, shop.log.schema)), 2, ResultStore(folder))
+    assert assert_matches_sql(queries.run_task, overview, unruly_shop)
+    assert rows_read.value == 3 * shop.log.count()
+    assert files_in(staging) <= staged_before
