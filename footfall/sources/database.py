@@ -87,7 +87,7 @@ class Database:
         try:
             for table, rows in results.items():
                 numbered, landing = self._numbered(table, rows), f"landing_{uuid.uuid4().hex}"
-                self._write(table.shape(rows).limit(0), table.name, "ignore", _text_columns(table))
+                self._create_result_table(table, rows)
                 self._write(numbered.limit(0), landing, "error", _text_columns(table))
                 landings.append(landing)
                 self._write(numbered, landing, "append")
@@ -100,6 +100,18 @@ class Database:
         finally:
             self._execute([f"DROP TABLE {landing}" for landing in landings])
 
+    def _create_result_table(self, table: TaskTable, rows: DataFrame) -> None:
+        """Make a missing table, indexed so that replacing or reading one task's rows does not scan the others."""
+        if not self._has(table.name):
+            self._write(table.shape(rows).limit(0), table.name, "error", _text_columns(table))
+            self._execute([f"CREATE INDEX {table.name}_by_task ON {table.name} ({self._quoted('task_id')})"])
+
+    def _has(self, table: str) -> bool:
+        with self._transaction() as connection:
+            catalog = connection.getMetaData()
+            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            return catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None).next()
+
     @staticmethod
     def _numbered(table: TaskTable, rows: DataFrame) -> DataFrame:
         """Rows with a lasting number. Null text travels as a flag, since Derby refuses Spark's nulls in a VARCHAR."""

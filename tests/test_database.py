@@ -31,6 +31,13 @@ def test_values_come_back_unchanged_and_reruns_spare_other_tasks(spark, database
     assert rows_of(database.read("notes", split_by="task_id")) == rows_of(notes.union(other))
 
 
+def test_result_tables_are_indexed_by_task_once(spark, database):
+    for task_id in (1, 2):
+        database.append({COUNTS: table_of(spark, COUNTS, [(task_id, 5)])}, [task_id])
+    indexes = "(SELECT conglomeratename FROM sys.sysconglomerates WHERE isindex AND conglomeratename LIKE 'C%') own"
+    assert rows_of(database.read(indexes)) == [("COUNTS_BY_TASK",)]
+
+
 def test_rows_that_a_retry_wrote_twice_are_stored_once(spark, database, monkeypatch):
     write = Database._write
     monkeypatch.setattr(Database, "_write", lambda self, rows, *rest: write(self, rows.union(rows), *rest))
