@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from footfall.functions.clock import first_moment_from, moment_of
 from footfall.functions.columns import named
-from footfall.functions.kinds import DISTINCT_SESSIONS, HAS_USER
-from footfall.operators.actions import typed
+from footfall.functions.kinds import DISTINCT_SESSIONS, HAS_SESSION, HAS_USER
 from footfall.operators.joins import lookup_join
 from footfall.operators.sequences import with_latest
 from footfall.operators.sessions import form_sessions
 from footfall.sources import schemas
 from footfall.sources.folders import Folder
 from footfall.sources.schemas import PROFILE_COLUMNS, USER_COLUMNS
+from footfall.sources.shop import table_in
 from footfall.sources.staging import checkpoint, stage
 from footfall.sources.tables import create_log, create_table
 from footfall.sources.versioned import VersionedTable
@@ -33,6 +33,12 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return latest.select("user_id", "latest.*")
 
 
+def open_accounts(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``user_id`` of every account that exists once all changes are applied."""
+    unchanged = users.select("user_id").join(changes.select("user_id").distinct(), "user_id", "left_anti")
+    return unchanged.union(deciding_changes(changes).where(f"NOT {_IS_DELETE}").select("user_id"))
+
+
 class UserTable:
     """A stored copy of the users that takes batches of changes, in any order and any number of times.
 
@@ -59,7 +65,7 @@ class UserTable:
 def profiles_as_of(actions: DataFrame, users: DataFrame, changes: DataFrame) -> DataFrame:
     """Each timed session of a user with the profile in force at its start, and where that profile comes from."""
     profile = f"struct({', '.join(PROFILE_COLUMNS)})"
-    starts = (
+    starts = stage(
         form_sessions(actions)
         .where(f"{HAS_USER} AND start_time IS NOT NULL")
         .selectExpr("session_id", "user_id", "start_time", f"{moment_of('start_time')} AS moment")
@@ -67,15 +73,17 @@ def profiles_as_of(actions: DataFrame, users: DataFrame, changes: DataFrame) ->
     in_force = changes.groupBy("user_id", *named(moment=first_moment_from("changed_at"))).agg(
         *named(change=f"max(struct(changed_at, change_id, {_IS_DELETE} AS deletes, {profile} AS profile))")
     )
-    events = starts.unionByName(in_force, allowMissingColumns=True)
-    sessions = with_latest(events, ["user_id"], "change").where("session_id IS NOT NULL")
+    # Sessions that start in the same second are resolved as one, however many a shared account has.
+    events = starts.select("user_id", "moment").distinct().unionByName(in_force, allowMissingColumns=True)
+    changed = with_latest(events, ["user_id"], "change").where("change IS NULL AND latest IS NOT NULL").drop("change")
+    sessions = lookup_join(starts, changed, ["user_id", "moment"], "left")
 
     snapshots = users.selectExpr("user_id", f"{profile} AS snapshot")
     source = """CASE WHEN latest.change.deletes THEN 'deleted' WHEN latest IS NOT NULL THEN 'change'
                      WHEN snapshot IS NOT NULL THEN 'snapshot' ELSE 'unknown' END"""
     chosen = "CASE WHEN latest IS NULL THEN snapshot WHEN NOT latest.change.deletes THEN latest.change.profile END"
     return (
-        lookup_join(sessions, snapshots, ["user_id"], "left", skew_like=actions)
+        lookup_join(sessions, snapshots, ["user_id"], "left", skew_like=starts)
         .selectExpr("session_id", "user_id", "start_time", f"{source} AS profile_source", f"{chosen} AS chosen")
         .select("session_id", "user_id", "start_time", "profile_source", "chosen.*")
     )
@@ -88,21 +96,23 @@ def erase(log: DataFrame, users: DataFrame, changes: DataFrame, folder: Folder)
     anything is reported, and ``ErasureError`` is raised if a closed account remains or rows went missing.
     """
     closed = stage(deciding_changes(changes).where(_IS_DELETE).selectExpr("user_id", "changed_at AS closed_at"))
-    session_users = form_sessions(typed(log)).select("session_id", "user_id")
-    closed_sessions = stage(lookup_join(session_users, closed, ["user_id"], "left_semi", skew_like=log))
-
-    by_user = lookup_join(log, closed.selectExpr("user_id", "user_id AS own"), ["user_id"], "left")
-    owned = lookup_join(
-        by_user, closed_sessions.selectExpr("session_id", "user_id AS inherited"), ["session_id"], "left", skew_like=log
-    ).selectExpr(*log.columns, f"IF({HAS_USER}, own, inherited) AS closed_owner")
-
-    kept_log = create_log(owned.where("closed_owner IS NULL").drop("closed_owner"), folder / schemas.LOG)
-    kept_users = create_table(users.join(closed, "user_id", "left_anti"), folder / schemas.USERS)
+    # Owners and the report come from this narrow summary, so each full row takes part in only one join.
+    parts = stage(log.groupBy("session_id", "user_id").agg(*named(rows="count(*)")))
+    guests = parts.where(HAS_SESSION).groupBy("session_id")
+    guests = guests.agg(*named(user_id="min(user_id)", rows=f"sum(IF({HAS_USER}, 0, rows))")).where("rows > 0")
+    inherited = stage(lookup_join(guests, closed, ["user_id"], "left_semi", skew_like=parts))
+
+    kept_rows = lookup_join(log.where(HAS_USER), closed, ["user_id"], "left_anti").unionByName(
+        lookup_join(log.where(f"NOT {HAS_USER}"), inherited, ["session_id"], "left_anti")
+    )
+    kept_log = create_log(kept_rows.select(log.columns), table_in(folder, schemas.LOG))
+    kept_users = create_table(users.join(closed, "user_id", "left_anti"), table_in(folder, schemas.USERS))
 
     erased = (
-        owned.where("closed_owner IS NOT NULL")
-        .groupBy(*named(user_id="closed_owner"))
-        .agg(*named(erased_rows="count(*)", touched_sessions=DISTINCT_SESSIONS))
+        lookup_join(parts, closed, ["user_id"], "left_semi")
+        .unionByName(inherited)
+        .groupBy("user_id")
+        .agg(*named(erased_rows="sum(rows)", touched_sessions=DISTINCT_SESSIONS))
     )
     report = checkpoint(
         closed.join(users.selectExpr("user_id", "true AS had_profile"), "user_id", "left")

@@ -1,82 +1,111 @@
 """Tables that are kept current load by load, without reading earlier loads again.
 
-A load is all log rows of some ``date`` values. Each table records the dates that it holds in the same step as their
-rows, so repeating a load, or cutting the loads differently after a stop, counts nothing twice.
+A load is all log rows of some ``date`` values. Each table records how many rows of each date it holds, in the same step
+as the rows, so repeating a load, or cutting the loads differently after a stop, counts nothing twice. It also keeps
+apart what each date contributed. When a date gains rows later, as the undated part of the log keeps doing, that date
+is loaded again in place of its earlier contribution.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.functions.clock import day_of
 from footfall.functions.columns import is_among, named, totals
+from footfall.functions.kinds import HAS_SESSION
 from footfall.operators.actions import timed, typed
 from footfall.operators.categories import CATEGORY_COUNTS, touches
-from footfall.operators.sessions import FROM_PARTS, SESSION_COLUMNS, form_sessions
+from footfall.operators.sessions import FROM_ACTIONS, FROM_PARTS, SESSION_COLUMNS
 from footfall.sources.folders import Folder
-from footfall.sources.staging import stage
+from footfall.sources.staging import Keep, workspace
 from footfall.sources.tables import replace_partitions, stored_rows
 from footfall.sources.versioned import VersionedTable
 
+_MAX_DATES = 50_000
+
+
+class LoadError(RuntimeError):
+    """The log has changed in a way that an incremental table cannot follow."""
+
 
 class LoadedTable(ABC):
-    """A stored summary of the log that knows which load dates are in it."""
+    """A stored summary of a log that only gains rows, though whole dates may expire from it."""
 
     def __init__(self, table: VersionedTable):
         self._table = table
 
     @property
-    def applied_dates(self) -> list[str | None]:
-        return self._table.progress or []
+    def applied_rows(self) -> dict[str | None, int]:
+        """How many rows of each date the table holds; ``None`` stands for rows without a date."""
+        return dict(self._table.progress or [])
 
     def apply(self, log: DataFrame, dates: Sequence[str | None]) -> None:
-        """Merge in the log's rows of those ``dates`` that are not applied yet; ``None`` means rows without a date."""
-        fresh = [date for date in dates if date not in self.applied_dates]
-        if fresh:
-            changed = self._merge(typed(log.where(is_among("date", fresh))))
-            self._table.upsert(changed, progress=[*self.applied_dates, *fresh])
+        """Merge in the log's rows of those ``dates`` that are new or have grown."""
+        self._load(log, self._outstanding(log.where(is_among("date", dates))))
 
     def catch_up(self, log: DataFrame, loads: int = 3) -> DataFrame:
-        """Apply all missing dates in this many loads, oldest first and undated rows last; returns the table."""
-        missing = {row.date for row in log.select("date").distinct().collect()} - set(self.applied_dates)
-        dates = sorted(missing, key=lambda date: (date is None, date))
+        """Apply all new and grown dates in this many loads, oldest first and undated rows last; returns the table."""
+        dates = list(self._outstanding(log).items())
         for load in range(loads):
-            self.apply(log, dates[len(dates) * load // loads : len(dates) * (load + 1) // loads])
+            self._load(log, dict(dates[len(dates) * load // loads : len(dates) * (load + 1) // loads]))
         return self.read()
 
+    def _outstanding(self, log: DataFrame) -> dict[str | None, int]:
+        """The number of rows of each date that has more than the table holds. Only the dates are read."""
+        counted = log.groupBy("date").count().orderBy(F.asc_nulls_last("date")).limit(_MAX_DATES + 1).collect()
+        if len(counted) > _MAX_DATES:
+            raise LoadError(f"The log has over {_MAX_DATES} different dates; is that column damaged?")
+        applied = self.applied_rows
+        if shrunk := [date for date, rows in counted if rows < applied.get(date, 0)]:
+            raise LoadError(f"Rows of {shrunk[0]} have left the log; build the table anew in another folder")
+        return {date: rows for date, rows in counted if rows > applied.get(date, 0)}
+
+    def _load(self, log: DataFrame, rows: Mapping[str | None, int]) -> None:
+        if rows:
+            in_load = is_among("date", rows)
+            with workspace(log.sparkSession) as keep:
+                changed = self._merge(typed(log.where(in_load)), f"({in_load}) IS NOT TRUE", keep)
+                self._table.upsert(changed, progress=list({**self.applied_rows, **rows}.items()))
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The table after the last complete load."""
 
     @abstractmethod
-    def _merge(self, actions: DataFrame) -> DataFrame:
-        """The new state of the rows that a load's typed actions change."""
+    def _merge(self, actions: DataFrame, other_dates: str, keep: Keep) -> DataFrame:
+        """The new state of the rows that a load changes: its typed actions, plus what ``other_dates`` contributed."""
 
 
 class SessionTable(LoadedTable):
     """One row per session. A load writes only the sessions that it has rows for."""
 
     def __init__(self, folder: Folder):
-        columns = {**SESSION_COLUMNS, "categories": "array<bigint>", "last_load_date": "string"}
+        columns = {**SESSION_COLUMNS, "categories": "array<bigint>", "dates": "array<struct<date: string, rows: bigint>>"}
         super().__init__(VersionedTable(folder, columns, ["session_id"]))
 
     def read(self) -> DataFrame:
         clicked = "CAST(size(categories) AS BIGINT) AS clicked_categories"
-        return self._table.read().selectExpr(*SESSION_COLUMNS, clicked, "last_load_date")
-
-    def _merge(self, actions: DataFrame) -> DataFrame:
-        arrived = form_sessions(actions, categories="collect_set(click_category_id)", last_load_date="max(date)")
-        if not self.applied_dates:
-            return arrived
-        arrived = stage(arrived)
-        categories = "array_distinct(flatten(collect_list(categories)))"
-        return (
-            arrived.unionByName(self._table.read(arrived.select("session_id")))
-            .groupBy("session_id")
-            .agg(*named(**FROM_PARTS, categories=categories, last_load_date="max(last_load_date)"))
+        return self._table.read().selectExpr(*SESSION_COLUMNS, clicked, "array_max(dates.date) AS last_load_date")
+
+    def _merge(self, actions: DataFrame, other_dates: str, keep: Keep) -> DataFrame:
+        per_date = actions.where(HAS_SESSION).groupBy("session_id", "date")
+        parts = per_date.agg(*named(**FROM_ACTIONS, categories="collect_set(click_category_id)"))
+        if self.applied_rows:
+            parts = keep(parts)
+            # Minima, maxima and sets come to no harm from seeing a row again; only the depth is needed by date.
+            stored = self._table.read(parts.select("session_id"))
+            stored = stored.selectExpr("* EXCEPT (step_length, dates)", "inline(dates) AS (date, step_length)")
+            parts = parts.unionByName(stored.where(other_dates))
+        return parts.groupBy("session_id").agg(
+            *named(
+                **FROM_PARTS,
+                categories="array_distinct(flatten(collect_list(categories)))",
+                dates="collect_list(struct(date, step_length))",
+            )
         )
 
 
@@ -91,25 +120,21 @@ class DailyCategoryTable(LoadedTable):
     _COLUMNS = {"action_day": "date", "category_id": "bigint", **dict.fromkeys(_MEASURES, "bigint")}
 
     def __init__(self, folder: Folder):
-        super().__init__(VersionedTable(folder / "totals", self._COLUMNS, ["action_day", "category_id"]))
+        super().__init__(VersionedTable(folder / "totals", {"date": "string", **self._COLUMNS}, ["action_day"]))
         self._daily = folder / "daily"
 
     def read(self) -> DataFrame:
         return stored_rows(self._daily, self._COLUMNS)
 
-    def _merge(self, actions: DataFrame) -> DataFrame:
+    def _merge(self, actions: DataFrame, other_dates: str, keep: Keep) -> DataFrame:
         dated = timed(actions).selectExpr("*", f"{day_of('moment')} AS action_day")
         late = "IF(date > CAST(action_day AS STRING), count(*), 0)"
-        arrived = stage(
+        arrived = keep(
             touches(dated, ["date", "action_day"])
             .groupBy("date", "action_day", "category_id")
             .agg(*named(**CATEGORY_COUNTS, late_touches=late))
-            .drop("date")
-        )
-        restated = (
-            arrived.unionByName(self._table.read(arrived.select("action_day").distinct()))
-            .groupBy("action_day", "category_id")
-            .agg(*totals(*self._MEASURES))
         )
+        per_date = arrived.unionByName(self._table.read(arrived.select("action_day").distinct()).where(other_dates))
+        restated = per_date.groupBy("action_day", "category_id").agg(*totals(*self._MEASURES))
         replace_partitions(restated.hint("rebalance", "action_day"), self._daily, "action_day")
-        return restated
+        return per_date

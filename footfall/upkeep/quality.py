@@ -11,7 +11,8 @@ from footfall.functions.parsing import id_list, valid_date, valid_time
 from footfall.operators.actions import ID_LISTS, timed
 from footfall.operators.joins import lookup_join
 from footfall.sources.folders import Folder
-from footfall.sources.schemas import ACTION_COLUMNS
+from footfall.sources.schemas import ACTION_COLUMNS, LOG
+from footfall.sources.shop import table_in
 from footfall.sources.tables import create_log
 
 # The faults that send a raw row to the quarantine.
@@ -23,19 +24,19 @@ FAULTS = {
 
 
 def audit(log: DataFrame, users: DataFrame, folder: Folder) -> DataFrame:
-    """Divide the log into ``accepted`` and ``quarantine`` under ``folder``, and count each load date's faults.
+    """Write the accepted rows as the log of ``folder`` and the others to ``quarantine``; count faults per date.
 
     Rows are written unchanged; quarantined ones carry all their ``reasons``. Unknown users and clicks that lack their
     category or their product are counted as warnings only.
     """
     found = ", ".join(f"IF({test}, '{fault}', NULL)" for fault, test in FAULTS.items())
     faulty = " OR ".join(FAULTS.values())
-    accepted = create_log(log.where(f"({faulty}) IS NOT TRUE"), folder / "accepted")
+    accepted = create_log(log.where(f"({faulty}) IS NOT TRUE"), table_in(folder, LOG))
     rejected = log.where(faulty).selectExpr("*", f"array_compact(array({found})) AS reasons")
     written = accepted.unionByName(create_log(rejected, folder / "quarantine"), allowMissingColumns=True)
     return (
         lookup_join(written, users.selectExpr("user_id", "true AS is_known"), ["user_id"], "left")
-        .groupBy("load_date")
+        .groupBy(*named(load_date=LOAD_DATE))
         .agg(
             *named(
                 action_rows="count(*)",
@@ -56,12 +57,12 @@ def without_copies(log: DataFrame) -> DataFrame:
 
 
 def deduplicate(log: DataFrame, folder: Folder) -> DataFrame:
-    """Write the log without copies to ``folder``, and count the rows that each load date kept and lost."""
-    kept = create_log(without_copies(log).hint("rebalance", "date"), folder).selectExpr("load_date", "true AS is_kept")
+    """Write the rows without copies as the log of ``folder``, and count those that each load date kept and lost."""
+    kept = create_log(without_copies(log).hint("rebalance", "date"), table_in(folder, LOG))
     return (
-        log.selectExpr(f"{LOAD_DATE} AS load_date", "false AS is_kept")
-        .unionByName(kept)
-        .groupBy("load_date")
+        log.selectExpr("date", "false AS is_kept")
+        .union(kept.selectExpr("date", "true"))
+        .groupBy(*named(load_date=LOAD_DATE))
         .agg(*named(input_rows="count_if(NOT is_kept)", kept_rows="count_if(is_kept)"))
         .selectExpr("*", "input_rows - kept_rows AS removed_rows")
     )

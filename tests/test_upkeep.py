@@ -2,11 +2,13 @@
 
 import pytest
 
+from footfall.plans.queries import load_catalog_tables
 from footfall.sources import schemas
-from footfall.sources.shop import Shop
+from footfall.sources.shop import Shop, read_table, table_in
 from footfall.sources.versioned import Ledger
 from footfall.upkeep import accounts, loads, quality, queries
 from tests.comparing import assert_matches_sql, files_in, rows_of, sql_rows
+from tests.shops import TEA_USERS, write_rows
 from tests.stopping import stop_at
 
 
@@ -15,22 +17,39 @@ def shop(spark, unruly_shop):
     return Shop.in_folder(spark, unruly_shop)
 
 
+def written_log(folder):
+    return Shop.in_folder(folder.spark, folder.path).log
+
+
 def test_accepted_and_quarantined_rows_are_exactly_the_log(spark, shop, folder):
     quality.audit(shop.log, shop.users, folder)
-    accepted, quarantine = (spark.read.parquet((folder / name).path) for name in ("accepted", "quarantine"))
-    assert rows_of(accepted.select(shop.log.columns).union(quarantine.select(shop.log.columns))) == rows_of(shop.log)
+    quarantine = spark.read.parquet((folder / "quarantine").path)
+    # A folder name cannot hold an empty date, which is therefore kept as a missing one.
+    expected = shop.log.replace("", None, "date")
+    assert rows_of(written_log(folder).union(quarantine.select(shop.log.columns))) == rows_of(expected)
     assert {reason for (reason,) in rows_of(quarantine, "explode_outer(reasons)")} == set(quality.FAULTS)
 
 
-def test_a_cleaned_log_has_no_more_copies_and_is_never_written_over(spark, shop, folder):
+def test_a_cleaned_log_has_no_more_copies_and_is_never_written_over(shop, folder):
     quality.deduplicate(shop.log, folder)
-    cleaned = spark.read.parquet(folder.path).drop("load_date")
-    assert cleaned.dtypes == shop.log.dtypes
+    cleaned = written_log(folder)
     assert quality.without_copies(cleaned).count() == cleaned.count() < shop.log.count()
     with pytest.raises(Exception, match="already exists"):
         quality.deduplicate(cleaned, folder)
 
 
+@pytest.mark.parametrize("job", [queries.dedupe_action_log, queries.action_quality_audit, queries.erase_closed_accounts])
+def test_a_written_log_has_the_raw_schema_and_is_pruned_by_date(spark, tea_shop, folder, job):
+    job(spark, tea_shop, folder.path)
+    if not table_in(folder, schemas.USERS).exists():
+        write_rows(table_in(folder, schemas.USERS).path, schemas.USERS, TEA_USERS)
+    loaded = load_catalog_tables(spark, folder.path)
+    assert rows_of(loaded, "load_date", "action_rows") == [("2019-02-27", 10), ("2019-02-28", 1)]
+    (outside,) = files_in(table_in(folder, schemas.LOG) / "date=2019-02-28")
+    outside.write_text("damaged on purpose: reading this file would fail")
+    assert len(written_log(folder).where("date <= '2019-02-27'").collect()) == 10
+
+
 @pytest.mark.parametrize(
     "table, query",
     [(loads.SessionTable, queries.session_table_merge), (loads.DailyCategoryTable, queries.category_daily_restatement)],
@@ -43,12 +62,26 @@ def test_loads_may_be_repeated_stopped_and_cut_differently(shop, unruly_shop, fo
 
     with stop_at(Ledger, "record", call=1):
         table(folder).apply(shop.log, ["2024-03-09", "2024-03-12"])
-    assert table(folder).applied_dates == ["2024-03-10", None]
+    assert list(table(folder).applied_rows) == ["2024-03-10", None]
 
     not_yet_loaded = shop.log.where("date <> '2024-03-10'")
     assert_matches_sql(query, table(folder).catch_up(not_yet_loaded, loads=2), unruly_shop)
 
 
+@pytest.mark.parametrize(
+    "table, query",
+    [(loads.SessionTable, queries.session_table_merge), (loads.DailyCategoryTable, queries.category_daily_restatement)],
+)
+def test_new_days_undated_rows_and_rows_of_applied_dates_all_count(shop, unruly_shop, folder, table, query):
+    comes_later = "date <=> '2024-03-11' OR (date IS NULL OR date = '2024-03-09') AND hash(session_id, page_id) > 0"
+    assert len(rows_of(shop.log.where(comes_later).select("date").distinct())) == 3
+    at_first = shop.log.where(f"NOT ({comes_later})")
+    table(folder).catch_up(at_first, loads=1)
+    assert_matches_sql(query, table(folder).catch_up(shop.log, loads=2), unruly_shop)
+    with pytest.raises(loads.LoadError, match="2024-03-09 have left the log"):
+        table(folder).catch_up(at_first)
+
+
 def test_a_load_rewrites_only_the_days_it_touches(spark, tea_shop, folder):
     table, log = loads.DailyCategoryTable(folder), Shop.in_folder(spark, tea_shop).log
     table.apply(log, ["2019-02-27"])
@@ -69,11 +102,12 @@ def test_erasure_keeps_every_other_row_unchanged(spark, shop, unruly_shop, folde
     closed = "(SELECT user_id FROM last_changes WHERE change_type = 'delete')"
     expected = {
         schemas.USERS: f"SELECT * FROM user_info WHERE user_id NOT IN {closed}",
-        schemas.LOG: f"""SELECT log.* FROM user_visit_action log LEFT JOIN all_sessions USING (session_id)
+        schemas.LOG: f"""SELECT log.* REPLACE (nullif(date, '') AS date)
+                         FROM user_visit_action log LEFT JOIN all_sessions USING (session_id)
                          WHERE (coalesce(log.user_id, all_sessions.user_id) IN {closed}) IS NOT TRUE""",
     }
     for table, statement in expected.items():
-        kept = rows_of(spark.read.parquet((folder / table).path), *schemas.INPUT_TABLES[table])
+        kept = rows_of(read_table(spark, folder.path, table))
         assert sorted(kept, key=repr) == sorted(sql_rows(unruly_shop, statement), key=repr)
 
 
@@ -84,3 +118,12 @@ def test_a_faulty_erasure_is_noticed(spark):
         accounts.verify_erasure(before, before.where("user_id < 3"), erased)
     with pytest.raises(accounts.ErasureError, match="by -1"):
         accounts.verify_erasure(before, before.where("user_id > 1"), erased)
+
+
+def test_erasure_spreads_a_dominant_account(spark, shop, folder, without_broadcast, settings):
+    settings("spark.sql.shuffle.partitions", 16)
+    settings("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(30_000, numPartitions=12).selectExpr("IF(id % 2 = 0, 100, 100 + id) AS user_id", "'' AS date")
+    accounts.erase(shop.log.limit(0).unionByName(rows, allowMissingColumns=True), shop.users, shop.user_changes, folder)
+    per_task = [rows for _, rows in written_log(folder).groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == 30_000 and max(per_task) < 30_000 / 4
