@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import named
+from footfall.functions.columns import named, totals
 from footfall.functions.kinds import IS_SEARCH
+from footfall.sources.staging import stage
 
 
 def heavy_keywords(actions: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The keywords that make up at least ``min_share`` of all searches, with their counts.
 
-    A Misra-Gries summary of ``2 / min_share`` counters finds candidates and cannot miss a heavy keyword. A second
-    pass counts only the candidates, and all other searches as one.
+    Each input partition lists its own frequent keywords from a bounded sketch. The lists are added up by keyword in
+    an ordinary shuffle, so no task merges them all, and they miss less than half of a heavy keyword's searches. A
+    second pass counts only those candidates, at most ``4 / min_share``, and all other searches as one.
     """
-    searches = actions.where(IS_SEARCH).select("search_keyword")
-    summary = searches.freqItems(["search_keyword"], min_share / 2)
-    candidates = F.broadcast(summary.selectExpr("explode(search_keyword_freqItems) AS keyword"))
+    searches, listed = actions.where(IS_SEARCH).select("search_keyword"), math.ceil(4 / min_share)
+    sketches = named(frequent=f"approx_top_k(search_keyword, {listed}, {4 * listed})", searches="count(*)")
+    lists = stage(searches.selectExpr("*", "spark_partition_id() AS part").groupBy("part").agg(*sketches))
+    least = min_share / 2 * lists.selectExpr("coalesce(sum(searches), 0)").first()[0]
+    estimates = lists.selectExpr("inline(frequent) AS (keyword, searches)").groupBy("keyword").agg(*totals("searches"))
+    candidates = F.broadcast(estimates.where(F.col("searches") >= least).select("keyword"))
     return (
         searches.join(candidates, F.expr("search_keyword = keyword"), "left")
         .groupBy("keyword")

@@ -1,13 +1,12 @@
-"""Users who click much the same categories.
+"""Users who click much the same categories, at a fixed cost per user.
 
-MinHash, at a fixed cost per user, finds enough matches for many users. Those left short are searched exactly, so
-everyone gets as many matches as exist, up to the limit, though not necessarily the very best ones.
+Sorting users by a few MinHash values puts similar ones side by side, equal ones first of all. Each user is compared
+with their neighbours in many such orders (Charikar, "Similarity estimation techniques from rounding algorithms", 2002).
+Every match is true, and about 99% of the possible ones are found, though not always the very best.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from footfall.functions.columns import evaluated_once, named
@@ -16,53 +15,64 @@ from footfall.operators.joins import lookup_join, shuffle_partitions
 from footfall.operators.ranking import rank_all, top_rows
 from footfall.sources.staging import checkpoint, stage
 
-# The bands and the cell size of each pass. The thorough second one only pays off while many users still seek.
-_MINHASH_PASSES = ((6, 24), (24, 128))
-_FEW_SEEKERS = 10_000
+# The orders of each pass. Users who have their matches after one pass do not seek in the next.
+PASSES = (range(8), range(8, 40))
+NEIGHBOURS_EACH_WAY = 8
+
+_SORT_HASHES = 4
 _SIGNATURE = tuple(f"bits_{word}" for word in range(8))
 
 
 def find_lookalikes(actions: DataFrame, threshold: float = 0.25, limit: int = 5, min_categories: int = 3) -> DataFrame:
     """Up to ``limit`` others per user whose categories have a Jaccard ``similarity`` of at least ``threshold``."""
-
-    def best(matches: DataFrame) -> DataFrame:
-        return top_rows(matches, ["user_id"], ["similarity DESC", "other_user_id"], limit, "match_rank")
-
-    users = stage(_category_sets(actions).where(f"length >= {min_categories}").selectExpr("*", "true AS seeks"))
-    found = []
-    for bands, cell_size in _MINHASH_PASSES:
-        candidates = _minhash_pairs(users, bands, cell_size).where(_may_match(threshold))
-        matches = checkpoint(best(_matches(candidates, users, threshold)))
-        served = matches.where(f"match_rank = {limit}").selectExpr("user_id", "true AS is_served")
-        found.append(matches.join(served, "user_id", "left_semi"))
-        still_seeks = "seeks AND is_served IS NULL AS seeks"
-        users = stage(users.join(served, "user_id", "left").selectExpr("* EXCEPT (seeks, is_served)", still_seeks))
-        if users.where("seeks").count() <= _FEW_SEEKERS:
-            break
-    found.append(best(_matches(_prefix_pairs(users, threshold), users, threshold)))
-    return reduce(DataFrame.unionByName, found).select("user_id", "other_user_id", "match_rank", "similarity")
-
-
-def _category_sets(actions: DataFrame) -> DataFrame:
-    """Each user's categories as ``items``, numbered and sorted rarest first, with a signature of one bit for each."""
+    users = stage(category_sets(actions).where(f"length >= {min_categories}"))
+    found = users.limit(0).selectExpr("user_id", "user_id AS other_user_id", "0D AS similarity", "0 AS match_rank")
+    for orders in PASSES:
+        served = found.where(f"match_rank = {limit}").selectExpr("user_id", "false AS seeks")
+        candidates = neighbours(users.join(served, "user_id", "left").fillna({"seeks": True}), orders)
+        matches = _matches(candidates.where(_may_match(threshold)), users, threshold)
+        so_far = matches.unionByName(found.drop("match_rank")).distinct()
+        found = stage(top_rows(so_far, ["user_id"], ["similarity DESC", "other_user_id"], limit, "match_rank"))
+    return found.select("user_id", "other_user_id", "match_rank", "similarity")
+
+
+def category_sets(actions: DataFrame) -> DataFrame:
+    """Each user's categories as numbered ``items``, with a signature of one bit for each."""
     clicked = checkpoint(actions.where(f"{HAS_USER} AND {IS_CLICK}").select("user_id", "click_category_id").distinct())
-    rarity = rank_all(clicked.groupBy("click_category_id").count(), ["count", "click_category_id"], "item")
+    numbers = rank_all(clicked.select("click_category_id").distinct(), ["click_category_id"], "item")
     signature = {
         name: f"bit_or(IF(item div 64 % {len(_SIGNATURE)} = {word}, shiftleft(1L, item % 64), 0))"
         for word, name in enumerate(_SIGNATURE)
     }
-    per_user = lookup_join(clicked, stage(rarity), ["click_category_id"]).groupBy("user_id")
+    per_user = lookup_join(clicked, stage(numbers), ["click_category_id"]).groupBy("user_id")
     return per_user.agg(*named(items="sort_array(collect_list(item))", length="count(*)", **signature))
 
 
-def _needed_overlap(threshold: float) -> str:
-    return f"({threshold / (1 + threshold)}D * (length + other_length) - 1e-9)"
+def neighbours(users: DataFrame, orders: range) -> DataFrame:
+    """Each user who ``seeks`` with the users next to them in each order. No key of the join has more than 24 rows."""
+    hashes = {
+        f"hash_{number}": f"array_min(transform(items, item -> hash(ordering, {number}, item)))"
+        for number in range(_SORT_HASHES)
+    }
+    member = ("user_id", "length", *_SIGNATURE, "seeks")
+    # Users take few bytes but much work, so they go to all partitions however small their table is.
+    entries = (
+        users.repartition(shuffle_partitions(users), "user_id")
+        .selectExpr("*", f"explode(sequence({orders[0]}, {orders[-1]})) AS ordering")
+        .select(*member, "ordering", *named(**hashes, lot="xxhash64(ordering, user_id)"))
+    )
+    placed = rank_all(stage(entries), ["ordering", *hashes, "lot"], "place", "BIGINT").select(*member, "place")
+    block = f"place div {NEIGHBOURS_EACH_WAY}"
+    seekers = placed.where("seeks").selectExpr("*", f"explode(sequence({block} - 1, {block} + 1)) AS block")
+    others = placed.selectExpr(*(f"{name} AS other_{name}" for name in placed.columns), f"{block} AS block")
+    return seekers.join(others, "block").where(f"abs(place - other_place) BETWEEN 1 AND {NEIGHBOURS_EACH_WAY}")
 
 
 def _may_match(threshold: float) -> str:
     """A cheap test that no match fails: two sets differ in at least as many items as their signatures in bits."""
     differing = " + ".join(f"bit_count({name} ^ other_{name})" for name in _SIGNATURE)
-    return f"length + other_length - ({differing}) >= 2 * {_needed_overlap(threshold)} AND user_id <> other_user_id"
+    allowed = f"{(1 - threshold) / (1 + threshold)}D * (length + other_length) + 1e-9"
+    return f"{differing} <= {allowed} AND user_id <> other_user_id"
 
 
 def _matches(candidates: DataFrame, users: DataFrame, threshold: float) -> DataFrame:
@@ -73,50 +83,3 @@ def _matches(candidates: DataFrame, users: DataFrame, threshold: float) -> DataF
     counted = pairs.selectExpr("*", f"{evaluated_once('size(array_intersect(items, other_items))')} AS shared")
     similarity = "shared / (length + other_length - shared) AS similarity"
     return counted.selectExpr("user_id", "other_user_id", similarity).where(f"similarity >= {threshold}D")
-
-
-def _minhash_pairs(users: DataFrame, bands: int, cell_size: int) -> DataFrame:
-    """Seekers with users who agree in two MinHash values. A crowded bucket is dealt into cells, where they meet."""
-
-    def minhash(number: str) -> str:
-        return f"array_min(transform(items, item -> hash({number}, item)))"
-
-    member = ("user_id", "length", *_SIGNATURE, "seeks")
-    entries = checkpoint(
-        _spread(users)
-        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .selectExpr(*member, f"xxhash64({minhash('band')}, {minhash('-band')}) AS bucket")
-    )
-    buckets = entries.groupBy("bucket").agg(*named(crowd="count(*)", is_sought="bool_or(seeks)"))
-    return (
-        lookup_join(entries, buckets.where("crowd > 1 AND is_sought"), ["bucket"])
-        .groupBy("bucket", *named(cell=f"pmod(xxhash64(bucket, user_id), ceil(crowd / {cell_size}))"))
-        .agg(*named(members=f"collect_list(struct({', '.join(member)}))"))
-        .selectExpr("inline(members)", "members")
-        .where("seeks")
-        .selectExpr(*member, f"inline(members) AS ({', '.join(f'other_{name}' for name in member)})")
-    )
-
-
-def _prefix_pairs(users: DataFrame, threshold: float) -> DataFrame:
-    """Seekers with every user who may match them.
-
-    Similar sets must share one of their rarest items, so only those are joined on. A pair is refused inside the join
-    if too few items follow the shared one, or if the signatures differ too much.
-    """
-
-    def postings(sets: DataFrame, prefix: str) -> DataFrame:
-        rarest = f"slice(items, 1, CAST(length - ceil({threshold} * length) + 1 AS INT))"
-        listed = sets.selectExpr("user_id", "length", *_SIGNATURE, f"posexplode({rarest}) AS (place, item)")
-        # Sorted, the seekers of one item lie together and stay in the processor's cache while they are compared.
-        listed = listed.sortWithinPartitions("item")
-        return listed.toDF(*(name if name == "item" else prefix + name for name in listed.columns))
-
-    return lookup_join(postings(_spread(users), "other_"), stage(postings(users.where("seeks"), "")), ["item"]).where(
-        f"least(length - place, other_length - other_place) >= {_needed_overlap(threshold)} AND {_may_match(threshold)}"
-    )
-
-
-def _spread(users: DataFrame) -> DataFrame:
-    """Users take few bytes but much work, so they go to all partitions however small their table is."""
-    return users.repartition(shuffle_partitions(users), "user_id")

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from footfall.sketches import keywords, lookalikes, queries, reach
-from tests.comparing import sql_rows
+from tests.comparing import rows_of, sql_rows
 
 
 def test_category_reach(spark, data_dir):
@@ -93,16 +93,14 @@ def test_heavy_keywords(spark, data_dir):
     assert set(queries.approx_heavy_keywords(spark, data_dir).collect()) == heavy
 
 
-def test_a_keyword_just_at_the_threshold_survives_a_long_tail(spark):
-    numbers = spark.range(100_000, numPartitions=7)
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_keyword_just_at_the_threshold_survives_a_long_tail(spark, without_broadcast, partitions):
+    numbers = spark.range(100_000, numPartitions=partitions)
     searches = numbers.selectExpr("IF(id % 1000 = 0, 'tea', string(id)) AS search_keyword")
     assert keywords.heavy_keywords(searches).collect() == [("tea", 100, 100_000)]
 
 
-@pytest.mark.parametrize("all_passes", [False, True])
-def test_every_user_gets_as_many_true_lookalikes_as_exist(spark, data_dir, monkeypatch, all_passes):
-    if all_passes:
-        monkeypatch.setattr(lookalikes, "_FEW_SEEKERS", 0)
+def test_nearly_all_possible_lookalikes_are_found_and_all_are_true(spark, data_dir):
     clicked = "SELECT user_id, list_distinct(list(click_category_id)) FROM actions WHERE user_id NOTNULL GROUP BY 1"
     sets = {user: set(items) for user, items in sql_rows(data_dir, clicked) if len(items) >= 3}
     found = defaultdict(list)
@@ -111,8 +109,21 @@ def test_every_user_gets_as_many_true_lookalikes_as_exist(spark, data_dir, monke
         assert row.match_rank == len(found[row.user_id])
 
     assert found and found.keys() <= sets.keys()
+    possible = 0
     for user, own in sets.items():
         others = ((-len(own & items) / len(own | items), other) for other, items in sets.items() if other != user)
         matches = {match for match in others if -match[0] >= 0.25}
         assert found[user] == sorted(matches & set(found[user]))
-        assert len(found[user]) == min(5, len(matches))
+        assert len(found[user]) <= 5
+        possible += min(5, len(matches))
+    assert sum(map(len, found.values())) >= 0.98 * possible
+
+
+@pytest.mark.parametrize("users", [300, 3000])
+def test_comparisons_per_user_are_fixed_even_if_a_third_are_alike(spark, without_broadcast, users):
+    clicks = spark.range(4 * users).selectExpr(
+        "id div 4 AS user_id", "IF(id div 4 % 3 = 0, id % 4, pmod(hash(id), 40)) AS click_category_id"
+    )
+    seekers = lookalikes.category_sets(clicks).selectExpr("*", "true AS seeks")
+    per_user = lookalikes.neighbours(seekers, range(3)).groupBy("user_id").count()
+    assert rows_of(per_user, "count(*)", "max(count)") == [(users, 3 * 2 * lookalikes.NEIGHBOURS_EACH_WAY)]
