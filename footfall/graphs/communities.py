@@ -2,45 +2,60 @@
 
 from __future__ import annotations
 
+from itertools import count
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
 
 from footfall.functions.columns import named, totals
 from footfall.operators.joins import lookup_join
 from footfall.operators.sampling import DEFAULT_SEED
-from footfall.sources.staging import stage
+from footfall.sources.staging import Keep, stage, workspace
 
 
-def find_communities(edges: DataFrame, levels: int = 3, sweeps: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 1e-3, seed: int = DEFAULT_SEED) -> DataFrame:
     """Divide the products of ``browsing.undirected`` edges so that modularity is high. One seed gives one result.
 
-    On each level, nodes move to better communities in a few ``sweeps``; the communities then become the nodes of the
-    next, much smaller level. A community is named by its smallest product.
+    Nodes move to better communities until modularity stops rising by ``min_gain``. The communities then become the
+    nodes of the next, much smaller level, until a whole level gains no more. A community is named by its smallest
+    product.
     """
-    edges = stage(edges)
-    total = edges.selectExpr("coalesce(sum(weight), 1)").first()[0]
-    products = edges.groupBy("source").agg(*named(edge_weight="sum(weight)"))
-    products = products.selectExpr("source AS product_id", "edge_weight", "source AS node")
-
-    for level in range(levels):
-        nodes = edges.groupBy("source").agg(*named(degree="sum(weight)"))
-        nodes = nodes.selectExpr("source AS node", "degree", "source AS community")
-        for sweep in range(sweeps):
-            # Neighbours that move at once can undo each other's gain, so the two halves of the nodes take turns.
-            has_turn = f"pmod(xxhash64({seed:d}, {level}, {sweep // 2}, node), 2) = {sweep % 2}"
-            nodes = stage(_move_nodes(edges, nodes, total, has_turn))
-        products = _relabel(products, nodes, "node")
-        if level < levels - 1:
+    with workspace(edges.sparkSession) as keep:
+        edges = keep(edges)
+        total = edges.selectExpr("coalesce(sum(weight), 1)").first()[0]
+        products = edges.groupBy("source").agg(*named(edge_weight="sum(weight)"))
+        products = products.selectExpr("source AS product_id", "edge_weight", "source AS node")
+        for level in count():
+            nodes, gain = _settle_level(edges, total, min_gain, f"{seed:d}, {level}", keep)
+            products = keep(_relabel(products, nodes, "node"))
+            if gain <= min_gain:
+                break
             merged = _relabel(_relabel(edges, nodes, "source"), nodes, "target")
-            edges = stage(merged.groupBy("source", "target").agg(*totals("weight")))
+            edges = keep(merged.groupBy("source", "target").agg(*totals("weight")))
+        communities = products.groupBy("node").agg(*named(community_id="min(product_id)", community_size="count(*)"))
+        return stage(lookup_join(products, communities, ["node"]).drop("node"))
+
 
-    products = stage(products)
-    communities = products.groupBy("node").agg(*named(community_id="min(product_id)", community_size="count(*)"))
-    return lookup_join(products, communities, ["node"]).drop("node")
+def _settle_level(edges: DataFrame, total: int, min_gain: float, seeds: str, keep: Keep) -> tuple[DataFrame, float]:
+    """The best division of one level's nodes, and how much more modularity it has than leaving each alone."""
+    nodes = edges.groupBy("source").agg(*named(degree="sum(weight)"))
+    nodes, tried = keep(nodes.selectExpr("source AS node", "degree", "source AS community")), []
+    while len(tried) < 3 or len(tried) % 2 == 0 or tried[-1][0] - tried[-3][0] > min_gain:
+        # Neighbours that move at once can undo each other's gain, so the two halves of the nodes take turns.
+        sweep, half = divmod(len(tried), 2)
+        moved = keep(_move_nodes(edges, nodes, total, f"pmod(xxhash64({seeds}, {sweep}, node), 2) = {half}"))
+        tried.append((moved.selectExpr(f"round(coalesce(sum(worth), 0) / {total}, 9)").first()[0], nodes))
+        nodes = moved.drop("worth")
+    modularity, best = max(tried, key=itemgetter(0))
+    return best, modularity - tried[0][0]
 
 
 def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, has_turn: str) -> DataFrame:
-    """Give each node whose turn it is the community, its own or a neighbour's, where it adds most to modularity."""
-    links = edges.where("source <> target").withColumnRenamed("source", "node").where(has_turn)
+    """Give each node whose turn it is the community, its own or a neighbour's, where it adds most to modularity.
+
+    ``worth`` is what a node added before the move. Its sum is ``total`` times the modularity, up to a constant.
+    """
+    links = edges.where("source <> target").withColumnRenamed("source", "node")
     offered = lookup_join(links, nodes.selectExpr("node AS target", "community AS option"), ["target"])
     options = (
         offered.select("node", "option", "weight")
@@ -48,13 +63,23 @@ def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, has_turn: str) -
         .groupBy("node", "option")
         .agg(*totals("weight"))
     )
-    volumes = nodes.groupBy(*named(option="community")).agg(*named(volume="sum(degree)"))
-    loss = f"degree / {total} * (volume - IF(option = community, degree, 0)) - weight"
+    volumes = nodes.groupBy(*named(option="community")).agg(
+        *named(volume="sum(degree)", may_vanish=f"count(*) = 1 AND bool_and({has_turn})")
+    )
+    worth = f"weight - degree / {total} * (volume - IF(option = community, degree, 0))"
+    # Of two lone nodes that want each other, only one moves; otherwise they would just trade places.
+    is_open = f"option = community OR {has_turn} AND NOT (may_vanish AND option > community)"
     return (
         lookup_join(options, volumes, ["option"], skew_like=nodes.selectExpr("community AS option"))
         .join(nodes, "node")
+        .where(is_open)
         .groupBy("node", "degree")
-        .agg(*named(community=f"min(struct({loss}, option)).option"))
+        .agg(
+            *named(
+                community=f"min(struct(-({worth}), option)).option",
+                worth=f"sum({worth}) FILTER (WHERE option = community)",
+            )
+        )
     )
 
 

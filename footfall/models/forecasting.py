@@ -7,37 +7,37 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from footfall.functions.clock import day_of
-from footfall.functions.columns import named
+from footfall.functions.columns import named, totals
 from footfall.functions.kinds import IS_CLICK
 from footfall.models.store import ModelStore
 from footfall.operators.actions import timed
 from footfall.sources.staging import checkpoint
 
 _WEEK = 7
-_LEVEL_WEEKS = 5
 _HALF_LIFE_DAYS = 28
 
 
 def forecast_clicks(actions: DataFrame, cutoff: date, store: ModelStore) -> DataFrame:
     """Store and give each known category's clicks for the week from ``cutoff``, beside the actual and last week's.
 
-    A forecast is the shop's usual clicks on that weekday times the category's share of recent clicks. The first is a
-    median, which a sale day does not move. The second pools all days, since one category's single days are noise.
+    A forecast is the shop's usual clicks on that weekday times the category's share of clicks. The first is a weighted
+    median, which a sale day does not move. The second pools all days, since one category's single days are noise. In
+    both, every day counts, with half the weight for every four weeks that it lies before the last one.
     """
     daily = checkpoint(
         timed(actions, IS_CLICK)
         .groupBy(*named(category_id="click_category_id", ahead=f"datediff({day_of('moment')}, DATE'{cutoff}')"))
         .agg(*named(clicks="count(*)"))
-        .selectExpr("*", f"IF(ahead < 0, clicks * pow(2, ahead / {_HALF_LIFE_DAYS}), NULL) AS faded")
     )
-    usual = (f"coalesce(median(IF(pmod(ahead, {_WEEK}) = {day}, recent, NULL)), 0)" for day in range(_WEEK))
-    levels, all_faded = (
-        daily.where("ahead < 0")
-        .groupBy("ahead")
-        .agg(*named(recent=f"IF(ahead >= {-_WEEK * _LEVEL_WEEKS}, sum(clicks), NULL)", faded="sum(faded)"))
-        .selectExpr(f"array({', '.join(usual)})", "sum(faded)")
-        .first()
+    last = daily.where("ahead < 0").selectExpr("coalesce(max(ahead), 0)").first()[0]
+    weight = f"pow(2, (ahead - {last}) / {_HALF_LIFE_DAYS})"
+    daily = daily.selectExpr("*", f"IF(ahead < 0, clicks * {weight}, NULL) AS faded")
+    usual = (
+        f"coalesce(percentile(IF(pmod(ahead, {_WEEK}) = {day}, clicks, NULL), 0.5, ceil(1e9 * {weight})), 0)"
+        for day in range(_WEEK)
     )
+    past_days = daily.where("ahead < 0").groupBy("ahead").agg(*totals("clicks", "faded"))
+    levels, all_faded = past_days.selectExpr(f"array({', '.join(usual)})", "sum(faded)").first()
 
     def clicks_on(ahead: int) -> str:
         return f"sum(IF(ahead = {ahead}, clicks, 0))"

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named
@@ -18,8 +18,6 @@ from footfall.sources.staging import checkpoint
 
 MEASURES = ("visit_length", *KIND_COUNTS)
 
-_CELLS_PER_DEVIATION = 4
-_SUMMARY_POINTS = 20_000
 _STARTS = 3
 
 
@@ -31,11 +29,9 @@ def segment_sessions(actions: DataFrame, store: ModelStore, segments: int = 6, s
     timed_sessions = form_sessions(actions, **KIND_COUNTS).where("start_time IS NOT NULL")
     sessions = checkpoint(timed_sessions.select("session_id", *MEASURES))
     any_spread = " OR ".join(f"min({name}) < max({name})" for name in MEASURES)
-    count, can_be_clustered = sessions.selectExpr("count(*)", any_spread).first()
-    if can_be_clustered or store.has_model():
-        logarithms = F.expr(f"array({', '.join(f'log1p({name})' for name in MEASURES)})")
-        points = sessions.withColumn("logarithms", array_to_vector(logarithms))
-        model = store.model(PipelineModel, lambda: _train(points, count, segments, seed))
+    if sessions.selectExpr(any_spread).first()[0] or store.has_model():
+        points = sessions.withColumn("logarithms", _logarithms())
+        model = store.model(PipelineModel, lambda: _train(points, segments, seed))
         assigned = model.transform(points).select(*sessions.columns, "segment")
     else:
         assigned = sessions.selectExpr("*", "0 AS segment")
@@ -45,22 +41,15 @@ def segment_sessions(actions: DataFrame, store: ModelStore, segments: int = 6, s
     return assigned
 
 
-def _train(points: DataFrame, count: int, segments: int, seed: int) -> PipelineModel:
-    """Cluster a weighted grid of the points, so that the many passes of k-means do not grow with the log."""
+def _train(points: DataFrame, segments: int, seed: int) -> PipelineModel:
+    """Cluster all distinct points, each weighted by its sessions. That is k-means on all sessions, in fewer rows."""
     scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(points)
-    axes = range(len(MEASURES))
-    cells = (
-        scaler.transform(points)
-        .select(vector_to_array("features").alias("point"))
-        .groupBy(*named(**{f"cell_{axis}": f"floor(point[{axis}] * {_CELLS_PER_DEVIATION})" for axis in axes}))
-        .agg(*named(centre=f"array({', '.join(f'avg(point[{axis}])' for axis in axes)})", sessions="count(*)"))
-    )
-    # Spark picks starting centres without regard to weights, so a full cell is entered as several lighter copies.
-    summary = checkpoint(
-        cells.selectExpr("*", f"ceil(sessions * {min(_SUMMARY_POINTS / count, 1)}D) AS copies")
-        .selectExpr("explode(array_repeat(centre, int(copies))) AS centre", "sessions / copies AS weight")
-        .withColumn("features", array_to_vector("centre"))
-    )
-    learner = KMeans(k=segments, weightCol="weight", predictionCol="segment", maxIter=15, tol=0.02)
-    attempts = (learner.setSeed(seed + start).fit(summary) for start in range(_STARTS))
+    distinct = points.groupBy(*MEASURES).agg(*named(sessions="count(*)")).withColumn("logarithms", _logarithms())
+    weighted = checkpoint(scaler.transform(distinct).select("features", "sessions"))
+    learner = KMeans(k=segments, weightCol="sessions", predictionCol="segment", maxIter=100, tol=0.02)
+    attempts = (learner.setSeed(seed + start).fit(weighted) for start in range(_STARTS))
     return PipelineModel([scaler, min(attempts, key=lambda model: model.summary.trainingCost)])
+
+
+def _logarithms() -> Column:
+    return array_to_vector(F.array(*map(F.log1p, MEASURES)))

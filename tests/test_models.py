@@ -168,6 +168,13 @@ def test_ages_beat_the_mean_without_seeing_the_holdout(spark, data_dir, has_sign
         assert error < 0.97 * quality(folder)["mean_age_error"]
 
 
+def test_ages_beat_the_mean_by_a_twentieth_on_a_large_holdout(spark, large_shop):
+    holdout = queries.estimate_missing_age(spark, large_shop).toPandas().dropna()
+    ages_known, estimates = holdout.iloc[:, 2], holdout.iloc[:, 3]
+    assert len(holdout) >= 1000
+    assert np.sqrt(((estimates - ages_known) ** 2).mean()) <= 0.95 * ages_known.std(ddof=0)
+
+
 def test_nearest_products_share_their_category(spark, data_dir, has_signal):
     products = [row for row in sql_rows(data_dir, PRODUCTS) if row[1] >= 5]
     rows = rows_of(queries.product_embeddings(spark, data_dir))
@@ -196,6 +203,13 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir, has_signal):
         assert errors.forecast_clicks < 0.8 * errors.last_week_clicks
 
 
+def test_clicks_of_long_ago_count_and_a_sale_day_does_not(spark, tmp_path):
+    days = [day for day in range(1, 29) for _ in range(50 if day == 16 else (day - 1) % 7 + 1)]
+    shop = write_shop(tmp_path, [action("s", 1, f"2024-01-{day:02d} 9:00:00", click_category_id=4) for day in days])
+    forecast = rows_of(queries.category_click_forecast(spark, shop), "forecast_day", "forecast_clicks")
+    assert [clicks for _, clicks in forecast] == pytest.approx([1, 2, 3, 4, 5, 6, 7])
+
+
 def test_robots_score_as_more_unusual_than_people(spark, data_dir, has_signal):
     scored = queries.session_anomaly_scores(spark, data_dir).toPandas()
     assert [(len(scored),)] == sql_rows(data_dir, "SELECT count(*) FROM all_sessions")
