@@ -2,64 +2,101 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.functions.columns import named, totals
 from footfall.functions.kinds import HAS_SESSION, KIND_COUNTS
 from footfall.operators.cohorts import IS_MEMBER, screen_parts, session_parts
 from footfall.operators.ranking import top_rows
 from footfall.operators.sessions import SESSION_COLUMNS
-from footfall.operators.tasks import TaskBatch
+from footfall.operators.tasks import TaskBatch, TaskError
 from footfall.sources.folders import Folder
-from footfall.sources.staging import staged
-from footfall.streaming.live import LiveTable, upsert_once
+from footfall.sources.staging import Keep, workspace
+from footfall.sources.versioned import Ledger
+from footfall.streaming.live import ARRIVAL, FIRST_SEEN, LiveTable, upsert_once
 
 _KINDS = {kind: KIND_COUNTS[kind] for kind in ("clicks", "orders", "payments")}
 _PART_KEY = {"session_id": "string", "period": "int", "search_keyword": "string", "click_category_id": "bigint"}
 _SIZES = ("session_count", "users", "action_rows", *_KINDS)
 
 
-class LiveCohorts(LiveTable):
-    """The size and activity of each task's cohort, for fixed tasks and users.
+class StandingTasks(LiveTable):
+    """A live result of fixed tasks and users. Starting it again with other tasks raises ``TaskError``.
 
     The state is the parts of every session in range, shared by all tasks, so a session that qualifies late joins with
-    all its rows. Each batch screens its sessions as they were and as they are, and passes on only the differences:
-    from sessions to users, and from users to tasks.
+    all its rows. One more part per session, without a period, tells when the session was first seen and so where its
+    other parts are stored.
     """
 
-    def __init__(self, folder: Folder, tasks: TaskBatch, users: DataFrame):
+    def __init__(
+        self, folder: Folder, tasks: TaskBatch, users: DataFrame, by: Mapping[str, str], measures: Mapping[str, str]
+    ):
+        """Parts are further divided ``by`` some columns, and stored with further ``measures``."""
         super().__init__(folder)
-        self._tasks, self._users = tasks, users
-        part_columns = {**_PART_KEY, **SESSION_COLUMNS, **dict.fromkeys(_KINDS, "bigint")}
+        self._tasks, self._users, self._key = tasks, users, [*_PART_KEY, *by]
+        columns = {**_PART_KEY, **by, **SESSION_COLUMNS, **measures, "first_seen": "bigint"}
+        self._parts = self._table("parts", columns, ["session_id"], sorted_by="first_seen")
+
+        started_with = Ledger(folder / "_tasks")
+        if not started_with.note:
+            started_with.record(fingerprint=tasks.fingerprint)
+        elif started_with.note["fingerprint"] != tasks.fingerprint:
+            raise TaskError(f"The state in {folder.path} belongs to other tasks; start these in a new folder")
+
+    def _rows_in_range(self, stream: DataFrame) -> DataFrame:
+        """Each row in range for its own part, and once more, blanked, for the part that stands for its session."""
+        rows = self._tasks.in_range(stream).where(HAS_SESSION)
+        twice = rows.selectExpr("*", ARRIVAL, "explode(array(true, false)) AS is_own")
+        return twice.withColumns({name: F.expr(f"IF(is_own, {name}, NULL)") for name in self._key[1:]})
+
+    def _before_and_after(self, changed: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+        """All parts of the sessions that a batch changed, as they were and as they are."""
+        sessions = changed.where("period IS NULL").select("session_id", "first_seen")
+        before = keep(self._parts.read(sessions))
+        arrived = changed.where("period IS NOT NULL").drop("first_seen").join(sessions, "session_id")
+        both = arrived.unionByName(before.select(arrived.columns))
+        # A part only grows, so its state with more rows is the newer one.
+        return before, keep(top_rows(both, self._key, ["step_length DESC"], 1, "age").drop("age"))
+
+
+class LiveCohorts(StandingTasks):
+    """The size and activity of each task's cohort.
+
+    Each batch screens its sessions as they were and as they are, and passes on only the differences: from sessions to
+    users, and from users to tasks.
+    """
+
+    def __init__(self, folder: Folder, tasks: TaskBatch, users: DataFrame):
+        super().__init__(folder, tasks, users, by={}, measures=dict.fromkeys(_KINDS, "bigint"))
         user_columns = dict.fromkeys(["task_id", "user_id", "member_sessions"], "bigint")
-        self._parts = self._table("parts", part_columns, ["session_id"])
-        self._by_user = self._table("users", user_columns, ["task_id", "user_id"])
+        self._by_user = self._table("users", user_columns, ["task_id", "user_id"], sorted_by="user_id")
         self._by_task = self._table("cohorts", dict.fromkeys(["task_id", *_SIZES], "bigint"), key=[])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return session_parts(self._tasks.in_range(stream).where(HAS_SESSION), self._tasks, **_KINDS)
+        return session_parts(self._rows_in_range(stream), self._tasks, **_KINDS, **FIRST_SEEN)
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        with staged(self._parts.read(changed.select("session_id"))) as before:
-            # A part only grows, so its state with more rows is the newer one.
-            after = top_rows(changed.unionByName(before), list(_PART_KEY), ["step_length DESC"], 1, "age").drop("age")
-            with staged(self._moves(before, after)) as moves:
-                users = self._with_membership(moves)
-                sizes = users.select("task_id", *_SIZES).unionByName(self._by_task.read())
-                # Each table is written before those whose earlier state it needs.
-                upsert_once(self._by_task, sizes.groupBy("task_id").agg(*totals(*_SIZES)), batch_id)
-                upsert_once(self._by_user, users.where("session_count <> 0"), batch_id)
+        with workspace(self.folder.spark) as keep:
+            before, after = self._before_and_after(changed, keep)
+            users = keep(self._with_membership(keep(self._moves(before, after, keep))))
+            sizes = users.select("task_id", *_SIZES).unionByName(self._by_task.read())
+            # Each table is written before those whose earlier state it needs.
+            upsert_once(self._by_task, sizes.groupBy("task_id").agg(*totals(*_SIZES)), batch_id)
+            upsert_once(self._by_user, users.where("session_count <> 0"), batch_id)
             upsert_once(self._parts, after, batch_id)
 
     def read(self) -> DataFrame:
         return self._tasks.for_every_task(self._by_task.read())
 
-    def _moves(self, before: DataFrame, after: DataFrame) -> DataFrame:
+    def _moves(self, before: DataFrame, after: DataFrame, keep: Keep) -> DataFrame:
         """Per task and user, what the cohort gains or loses when some sessions' parts change."""
         both = before.selectExpr("*", "-1 AS sign").unionByName(after.selectExpr("*", "1 AS sign"))
         amounts = {"session_count": "1", "action_rows": "step_length", **{kind: kind for kind in _KINDS}}
         return (
-            screen_parts(both, self._users, self._tasks, by=["sign"], sums=list(_KINDS))
+            screen_parts(both, self._users, self._tasks, keep, by=["sign"], sums=list(_KINDS))
             .where(IS_MEMBER)
             .groupBy("task_id", "user_id")
             .agg(*named(**{name: f"sum(sign * {amount})" for name, amount in amounts.items()}))

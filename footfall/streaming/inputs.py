@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from footfall.functions.columns import is_among
 from footfall.sources import schemas
 from footfall.sources.folders import Folder
 from footfall.sources.shop import read_table, table_path
@@ -13,22 +16,36 @@ from footfall.sources.versioned import build_once
 
 # Bounds the work that a stop can undo while a large backlog is being read.
 _MAX_FILES_PER_BATCH = 10_000
+_FILE = "_metadata.file_path"
+_CUT_FILES = "cut.json"
 
 
 def stream_table(data_dir: str, table: str, folder: Folder, batches: int = 3) -> DataFrame:
     """An input table as a file stream with its declared schema, whose backlog arrives in ``batches`` or more batches.
 
-    A table that is a folder is followed in place, files that are added later included. A single file cannot arrive
-    in batches, so its rows are first cut, once and in their order, into smaller files under ``folder``.
+    A table that is a folder is followed in place, files that are added later included. A batch is made of whole files,
+    so if there are too few at the first start, their rows are cut, once and in order, into pieces under ``folder``.
     """
-    spark, schema = folder.spark, schemas.ddl(schemas.INPUT_TABLES[table])
-
-    def cut(pieces: Folder) -> None:
-        rows = read_table(spark, data_dir, table)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(pieces.path)
-
+    spark, columns = folder.spark, schemas.INPUT_TABLES[table]
     source = Folder(spark, table_path(data_dir, table))
-    if source.is_file():
-        source = build_once(folder, cut)
-    per_batch = min(max(source.file_count() // batches, 1), _MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(source.path)
+
+    def cut_if_few(place: Folder) -> None:
+        names = []
+        if source.file_count() <= 2 * batches:
+            rows = read_table(spark, data_dir, table)
+            sizes = dict(rows.select(_FILE).groupBy("file_path").count().collect())
+            if source.is_file() or 0 < len(sizes) < batches:
+                names, piece = sorted(sizes), math.ceil(sum(sizes.values()) / batches)
+                rows.write.option("maxRecordsPerFile", piece).parquet((place / "pieces").path)
+        place.create_text(_CUT_FILES, json.dumps(names))
+
+    def follow(files: Folder) -> DataFrame:
+        per_batch = min(max(files.file_count() // batches, 1), _MAX_FILES_PER_BATCH)
+        return spark.readStream.schema(schemas.ddl(columns)).option("maxFilesPerTrigger", per_batch).parquet(files.path)
+
+    place = build_once(folder, cut_if_few)
+    cut = json.loads(place.read_text(_CUT_FILES))
+    streams = [follow(place / "pieces")] if (place / "pieces").exists() else []
+    if not source.is_file():
+        streams.append(follow(source).where(f"NOT {is_among(_FILE, cut)}").selectExpr(*columns))
+    return reduce(DataFrame.union, streams)

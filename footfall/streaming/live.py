@@ -22,6 +22,11 @@ _STATE_ON_DISK = {
 }
 _STARTING = threading.Lock()
 
+# When a row's batch began, the same on a replay. A key's earliest arrival never changes, so a table that is sorted by
+# it keeps the few keys that are still active together, and a batch reads only their stretch of it.
+ARRIVAL = "unix_millis(current_timestamp()) AS arrival"
+FIRST_SEEN = {"first_seen": "min(arrival)"}
+
 
 class LiveTable(ABC):
     """A stored result that follows a stream, and resumes from its ``folder`` after a stop.
@@ -63,8 +68,10 @@ class LiveTable(ABC):
         with staged(batch) as changed:
             self.apply(changed, batch_id)
 
-    def _table(self, name: str, columns: Mapping[str, str], key: Sequence[str]) -> VersionedTable:
-        return VersionedTable(self.folder / name, columns, key)
+    def _table(
+        self, name: str, columns: Mapping[str, str], key: Sequence[str], sorted_by: str | None = None
+    ) -> VersionedTable:
+        return VersionedTable(self.folder / name, columns, key, sorted_by)
 
 
 def upsert_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:

@@ -12,15 +12,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.tasks import task_batches
-from footfall.sources.folders import output_folder
+from footfall.sources.folders import Folder, output_folder
 from footfall.sources.schemas import FEED, LOG
 from footfall.sources.shop import Shop
 from footfall.streaming.alerts import ClickBursts, UnpaidOrders
-from footfall.streaming.cohorts import LiveCohorts
+from footfall.streaming.cohorts import LiveCohorts, StandingTasks
 from footfall.streaming.feed import FeedIngest
 from footfall.streaming.inputs import stream_table
 from footfall.streaming.live import LiveTable
 from footfall.streaming.rankings import HourlyTopCategories, TrendingKeywords
+from footfall.streaming.reports import LiveReports
 from footfall.streaming.sessions import LiveDistribution, LiveSessions
 
 
@@ -28,6 +29,13 @@ def _follow(live: LiveTable, data_dir: str, table: str) -> DataFrame:
     return live.catch_up(stream_table(data_dir, table, live.folder / "_input"))
 
 
+def _follow_tasks(kind: type[StandingTasks], folder: Folder, data_dir: str) -> DataFrame:
+    shop = Shop.in_folder(folder.spark, data_dir)
+    batches = enumerate(task_batches(shop.tasks))
+    results = (_follow(kind(folder / f"tasks-{number}", tasks, shop.users), data_dir, LOG) for number, tasks in batches)
+    return reduce(DataFrame.unionByName, results)
+
+
 def stream_ingest_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land queued action messages in the log exactly once, and quarantine those that cannot be read."""
     return _follow(FeedIngest(output_folder(spark, "ingest", output_dir)), data_dir, FEED)
@@ -50,12 +58,12 @@ def stream_hourly_top_categories(spark: SparkSession, data_dir: str, output_dir:
 
 def stream_task_cohorts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The live size and activity of every runnable task's cohort."""
-    shop, folder = Shop.in_folder(spark, data_dir), output_folder(spark, "live-cohorts", output_dir)
-    cohorts = (
-        _follow(LiveCohorts(folder / f"tasks-{number}", tasks, shop.users), data_dir, LOG)
-        for number, tasks in enumerate(task_batches(shop.tasks))
-    )
-    return reduce(DataFrame.unionByName, cohorts)
+    return _follow_tasks(LiveCohorts, output_folder(spark, "live-cohorts", output_dir), data_dir)
+
+
+def stream_task_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every runnable task's ten top categories and their ten top sessions, kept live."""
+    return _follow_tasks(LiveReports, output_folder(spark, "live-reports", output_dir), data_dir)
 
 
 def stream_trending_keywords(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from footfall.operators.actions import typed
 from footfall.operators.distribution import BAND_COUNT_COLUMNS, band_rows, count_bands
 from footfall.operators.sessions import SESSION_COLUMNS, form_sessions
 from footfall.sources.folders import Folder
-from footfall.streaming.live import LiveTable, upsert_once
+from footfall.streaming.live import ARRIVAL, FIRST_SEEN, LiveTable, upsert_once
 
 
 class LiveSessions(LiveTable):
@@ -35,18 +35,18 @@ class LiveSessions(LiveTable):
 class LiveDistribution(LiveTable):
     """Sessions per duration band and depth band. A session that grows leaves its old bands for its new ones."""
 
-    _LENGTHS = {"session_id": "string", "visit_length": "bigint", "step_length": "bigint"}
+    _LENGTHS = {"session_id": "string", "visit_length": "bigint", "step_length": "bigint", "first_seen": "bigint"}
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._lengths = self._table("lengths", self._LENGTHS, ["session_id"])
+        self._lengths = self._table("lengths", self._LENGTHS, ["session_id"], sorted_by="first_seen")
         self._counts = self._table("distribution", dict.fromkeys(BAND_COUNT_COLUMNS, "bigint"), key=[])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return form_sessions(typed(stream)).select(*self._LENGTHS)
+        return form_sessions(typed(stream).selectExpr("*", ARRIVAL), **FIRST_SEEN).select(*self._LENGTHS)
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        before = count_bands(self._lengths.read(changed.select("session_id")))
+        before = count_bands(self._lengths.read(changed.select("session_id", "first_seen")))
         leaving = before.selectExpr(*(f"-{name} AS {name}" for name in BAND_COUNT_COLUMNS))
         moves = count_bands(changed).unionByName(leaving)
         # The counts go first: they need the lengths as they were before this batch.

@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
+from footfall.operators.tasks import TaskError
 from footfall.sources import schemas
 from footfall.sources.shop import table_path
-from footfall.sources.versioned import Ledger
+from footfall.sources.versioned import Ledger, VersionedTable
 from footfall.streaming import feed, queries
 from tests.comparing import assert_matches_sql, rows_of
-from tests.shops import TEA_USERS, action, task, write_rows
+from tests.shops import TEA_LOG, TEA_USERS, action, task, write_rows
 from tests.stopping import stop_at
 
 
@@ -18,12 +19,13 @@ from tests.stopping import stop_at
     "query, owner, step, call",
     [
         # Each stop falls in the second batch, between two tables where there are several. The first note in a ledger
-        # is that of the input files.
+        # is that of the input files, or else the first two are those of the tasks and the files.
         (queries.stream_ingest_feed, feed, "replace_partitions", 4),
         (queries.stream_session_summary, Ledger, "record", 3),
         (queries.stream_session_stats, Ledger, "record", 5),
         (queries.stream_trending_keywords, Ledger, "record", 3),
-        (queries.stream_task_cohorts, Ledger, "record", 7),
+        (queries.stream_task_cohorts, Ledger, "record", 8),
+        (queries.stream_task_reports, Ledger, "record", 7),
     ],
 )
 def test_a_stopped_stream_resumes_without_losing_or_recounting(spark, unruly_shop, folder, query, owner, step, call):
@@ -81,3 +83,62 @@ def test_a_category_outside_the_list_enters_it_with_all_its_clicks(arrive):
     ranking = arrive(queries.stream_hourly_top_categories, clicks[11])
     expected = [(1, 11, 2), *((category + 2, category, 1) for category in range(9))]
     assert rows_of(ranking, "category_rank", "category_id", "click_count") == expected
+
+
+def test_displaced_categories_and_sessions_return_when_a_leader_leaves(arrive):
+    def visit(session, *categories):
+        time = "2024-01-01 9:00:00"
+        return [action(session, 2, time, search_keyword="tea", click_category_id=category) for category in categories]
+
+    crowd = [row for number in range(10) for row in visit(f"s{number}", 0, number)]
+    before = arrive(queries.stream_task_reports, *crowd, *visit("leader", 0, 0, 0, 99, 99))
+    assert rows_of(before.where("session_id IN ('leader', 's9')"), "category_id", "session_id") == [
+        (0, "leader"),
+        (99, "leader"),
+    ]
+    after = arrive(queries.stream_task_reports, action("leader", 1, "2024-01-01 9:00:01"))
+    assert rows_of(after.where("session_id IN ('leader', 's9')")) == [
+        (1, 1, 0, 11, 0, 0, 10, "s9", 1),
+        (1, 10, 9, 1, 0, 0, 1, "s9", 1),
+    ]
+
+
+def test_a_folder_of_one_file_arrives_in_several_batches(arrive, folder):
+    assert rows_of(arrive(queries.stream_session_summary, *TEA_LOG), "sum(step_length)") == [(len(TEA_LOG),)]
+    assert len(list(Path(folder.path).rglob("commits/[0-9]*"))) == 3
+
+
+def test_other_tasks_are_refused_on_a_restart(spark, arrive, tea_shop, folder):
+    arrive(queries.stream_task_cohorts, TEA_LOG[0])
+    with pytest.raises(TaskError, match="belongs to other tasks"):
+        queries.stream_task_cohorts(spark, tea_shop, folder.path)
+
+
+@pytest.mark.parametrize("query", [queries.stream_session_stats, queries.stream_task_cohorts])
+def test_a_small_batch_does_not_read_the_whole_stored_table(arrive, monkeypatch, settings, query):
+    settings("spark.sql.adaptive.enabled", "false")
+    arrive(query, *(action(f"old{number}", 2, "2024-01-01 9:00:00") for number in range(3000)))
+    arrive(query, action("recent", 2, "2024-01-02 9:00:00"))
+    read, rows_scanned = VersionedTable.read, []
+
+    def measured(table, keys=None):
+        rows = read(table, keys)
+        if keys is not None and "session_id" in keys.columns:
+            rows.collect()
+            stored_scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+            rows_scanned.append(stored_scan.metrics().apply("numOutputRows").value())
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "read", measured)
+    arrive(query, action("recent", 2, "2024-01-02 9:00:01"), action("new", 2, "2024-01-02 9:00:01"))
+    assert rows_scanned == [1]
+
+
+def test_other_values_in_text_fields_are_kept_as_they_are_written(spark):
+    values = ["1.50", "1e2", "12345678.90", "1e400", "-0", "12", "true", '[1.0, {"a" :"\\u00e9]"}]']
+    payloads = [f'{{"user_id": 7, "search_keyword": {value}, "session_id": "a\\"\\n"}}' for value in values]
+    payloads += ['{"user_id": 7.0}', '{"search_keyword": 1.5.0}']
+    messages = [(number, None, payload) for number, payload in enumerate(payloads)]
+    decoded = feed.decode(spark.createDataFrame(messages, schemas.ddl(schemas.INPUT_TABLES[schemas.FEED])))
+    accepted = rows_of(decoded.where("reason IS NULL"), "message_id", "search_keyword", "user_id", "session_id")
+    assert accepted == [(number, value, 7, 'a"\n') for number, value in enumerate(values)]
