@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.tasks import TaskError
-from footfall.plans import publishing, runs
+from footfall.plans import corrections, publishing, runs
 from footfall.plans.analysis import DEFAULT_SETTINGS, ReportSettings
 from footfall.registry import all_queries
 from footfall.session import build_session
@@ -59,10 +59,10 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="footfall", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in {"task": _task, "queue": _queue, "publish": _publish}.items():
+    for name, job in {"task": _task, "queue": _queue, "redo": _redo, "publish": _publish}.items():
         command = commands.add_parser(name, parents=[analysis], help=job.__doc__)
         command.set_defaults(job=job)
-        if job is not _queue:
+        if job in (_task, _publish):
             command.add_argument("task_id", type=int)
 
     queries = commands.add_parser("query", help="Run any query by name.").add_subparsers(required=True, metavar="NAME")
@@ -85,6 +85,11 @@ def _queue(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return runs.run_queue(**_analysis_arguments(spark, options))
 
 
+def _redo(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run again the tasks that task_result_staleness listed in the output folder."""
+    return corrections.redo_stale_tasks(**_analysis_arguments(spark, options))
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one task and store its results in the front end's database."""
     database = Database.from_settings(spark)

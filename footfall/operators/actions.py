@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from footfall.functions.clock import moment_of
@@ -38,3 +40,9 @@ def timed(actions: DataFrame, *conditions: str) -> DataFrame:
         actions = actions.where(" AND ".join(f"({condition})" for condition in conditions))
     parsed = actions.selectExpr("* EXCEPT (action_time)", f"{evaluated_once(moment_of('action_time'))} AS moment")
     return parsed.where("moment IS NOT NULL")
+
+
+def date_span(log: DataFrame) -> tuple[date | None, date | None]:
+    """The log's first and last real load date."""
+    day = valid_date("date")
+    return tuple(log.select("date").distinct().selectExpr(f"min({day})", f"max({day})").first())

@@ -1,21 +1,32 @@
-"""Comparing cohorts with each other and with all traffic."""
+"""Comparing cohorts with each other, with their own past and with all traffic."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from footfall.functions.columns import named, totals
-from footfall.functions.fractions import fraction_digits
-from footfall.functions.kinds import IS_CLICK
-from footfall.operators.categories import TOP_LIMIT
+from footfall.functions.fractions import fraction_digits, two_decimal_share
+from footfall.functions.kinds import IS_CLICK, KIND_COUNTS
+from footfall.operators.actions import date_span
+from footfall.operators.categories import CATEGORY_ORDER, TOP_LIMIT
+from footfall.operators.cohorts import IS_MEMBER
+from footfall.operators.distribution import band_rows
+from footfall.operators.joins import lookup_join
 from footfall.operators.pairs import count_pairs
-from footfall.operators.ranking import top_rows
+from footfall.operators.ranking import rank_in_groups, top_rows
+from footfall.operators.tasks import BATCH_SIZE, TaskBatch, task_batches
 from footfall.plans.analysis import Analysis
-from footfall.sources.staging import checkpoint
+from footfall.sources import results
+from footfall.sources.shop import Shop
+from footfall.sources.staging import checkpoint, stage
 from footfall.sources.tables import literal_table
 
+_PERIODS = ("current", "previous")
+
 
 def overlap(cohort: DataFrame, task_ids: Sequence[int]) -> DataFrame:
     """For every two of ``task_ids``, the users and sessions that their cohorts share.
@@ -78,3 +89,91 @@ def category_lift(analysis: Analysis, min_clicks: int = 5, limit: int = TOP_LIMI
         "range_clicks",
         "cohort_clicks / range_clicks / cohort_share AS lift",
     )
+
+
+def conversion_test(analysis: Analysis, z_score: float = 1.96) -> DataFrame:
+    """Per task, whether the cohort's sessions order more or less often than the other known sessions of its range.
+
+    One user's sessions are not independent, so the standard error is clustered by user.
+    """
+    groups = {"cohort": IS_MEMBER, "rest": f"NOT ({IS_MEMBER})"}
+    counts = {f"{group}_visits": f"count_if({test})" for group, test in groups.items()}
+    counts |= {f"{group}_orders": f"count_if({test} AND orders > 0)" for group, test in groups.items()}
+    sessions = analysis.screened_sessions(orders=KIND_COUNTS["orders"]).where("known")
+    users = analysis.keep(sessions.groupBy("task_id", "user_id").agg(*named(**counts)))
+
+    sizes = {f"{group}_sessions": f"sum({group}_visits)" for group in groups}
+    rates = {f"{group}_rate": f"try_divide(sum({group}_orders), sum({group}_visits))" for group in groups}
+    overall = stage(users.groupBy("task_id").agg(*named(**sizes, **rates)), max_rows=len(analysis.tasks.ids))
+    residuals = " - ".join(f"({group}_orders - {group}_visits * {group}_rate) / {group}_sessions" for group in groups)
+    errors = (
+        lookup_join(users, overall.where("cohort_sessions > 0 AND rest_sessions > 0"), ["task_id"])
+        .groupBy("task_id")
+        .agg(*named(standard_error=f"sqrt(sum(pow({residuals}, 2)))"))
+    )
+    verdict = f"""CASE WHEN standard_error IS NULL THEN 'untestable'
+        WHEN difference > {z_score}D * standard_error THEN 'higher'
+        WHEN difference < -{z_score}D * standard_error THEN 'lower' ELSE 'unclear' END"""
+    return (
+        analysis.tasks.frame.join(overall.join(errors, "task_id", "left"), "task_id", "left")
+        .fillna(0, list(sizes))
+        .selectExpr("task_id", *sizes, *rates, "cohort_rate - rest_rate AS difference", "standard_error")
+        .selectExpr("*", f"{verdict} AS verdict")
+    )
+
+
+def period_comparison(shop: Shop, limit: int = TOP_LIMIT) -> DataFrame:
+    """Each task's bands and top categories beside those of the equally long period before, under the same filters.
+
+    A task without an end runs to the log's last real date. Both periods become tasks of one batch and share its scans.
+    """
+    _, last_date = date_span(shop.log)
+    batches = task_batches(shop.tasks, BATCH_SIZE // len(_PERIODS))
+    return reduce(DataFrame.unionByName, (_compare_periods(shop, batch, last_date, limit) for batch in batches))
+
+
+def _compare_periods(shop: Shop, tasks: TaskBatch, last_date: date | None, limit: int) -> DataFrame:
+    as_tasks, names = [], []
+    for task in tasks.rows:
+        for side, start, end in _periods(task.start_date, task.end_date or last_date):
+            names.append({"task_id": len(as_tasks), "task": task.task_id, "side": side})
+            as_tasks.append(Row(**task.asDict() | {"task_id": len(as_tasks), "start_date": start, "end_date": end}))
+    analysis = Analysis(shop, TaskBatch(tasks.spark, as_tasks), tables=[results.STATS, results.TOP_CATEGORIES])
+
+    bands = band_rows(stage(analysis.band_counts(), max_rows=len(as_tasks)))
+    ranking = rank_in_groups(stage(analysis.category_counts()), ["task_id"], CATEGORY_ORDER, "rank")
+    ratio = two_decimal_share("sessions", "session_count")
+    category = named(measure="'category'", item="string(category_id)", count="click_count")
+    items = bands.select("task_id", "measure", *named(item="band", count="sessions", ratio=ratio))
+    items = items.unionByName(ranking.select("task_id", "rank", *category), allowMissingColumns=True)
+
+    def side_by_side(rows: DataFrame, by: Sequence[str], *values: str) -> DataFrame:
+        sides = literal_table(tasks.spark, {"task_id": "bigint", "task": "bigint", "side": "string"}, names)
+        columns = {f"{side}_{name}": f"max(IF(side = '{side}', {name}, NULL))" for name in values for side in _PERIODS}
+        return lookup_join(rows, sides, ["task_id"]).groupBy(*named(task_id="task"), *by).agg(*named(**columns))
+
+    sizes = side_by_side(bands.selectExpr("task_id", "session_count AS sessions"), [], "sessions")
+    return (
+        side_by_side(items, ["measure", "item"], "count", "ratio", "rank")
+        .where(f"measure <> 'category' OR least(current_rank, previous_rank) <= {limit:d}")
+        .fillna(0, ["current_count", "previous_count"])
+        .join(sizes, "task_id")
+        .selectExpr(
+            "task_id",
+            "measure",
+            "item",
+            *(f"{side}_{value}" for value in ("sessions", "count") for side in _PERIODS),
+            "current_count - previous_count AS count_change",
+            *(f"{side}_{value}" for value in ("ratio", "rank") for side in _PERIODS),
+        )
+    )
+
+
+def _periods(start: date, end: date | None) -> list[tuple[str, date, date]]:
+    """A period and the one before it, which cannot begin before the calendar does. None for a period without days."""
+    if end is None or end < start:
+        return []
+    if start == date.min:
+        return [("current", start, end), ("previous", date.max, date.min)]
+    earlier = date.fromordinal(max(start.toordinal() - (end - start).days - 1, 1))
+    return [("current", start, end), ("previous", earlier, start - timedelta(days=1))]

@@ -14,15 +14,17 @@ from footfall.functions.bands import BANDS
 from footfall.functions.columns import named
 from footfall.functions.kinds import KIND_COUNTS, LOAD_DATE
 from footfall.operators import cohorts, sampling
+from footfall.operators.actions import date_span
 from footfall.operators.joins import lookup_join
 from footfall.operators.tasks import parse_tasks
-from footfall.plans import comparisons, publishing, runs
+from footfall.plans import comparisons, corrections, discovery, publishing, runs
 from footfall.plans.analysis import DEFAULT_SETTINGS, Analysis, ReportSettings, analyses, for_all_tasks
 from footfall.sources import catalog, results, schemas
 from footfall.sources.database import Database
 from footfall.sources.folders import output_folder
 from footfall.sources.results import ResultStore, TaskTable
 from footfall.sources.shop import Shop
+from footfall.sources.versioned import replace_table
 
 DEFAULT_TASK_ID = 2
 
@@ -44,12 +46,16 @@ def run_task_queue(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def publish_to_database(
-    spark: SparkSession, data_dir: str, task_id: int = DEFAULT_TASK_ID, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    task_id: int = DEFAULT_TASK_ID,
+    output_dir: str | None = None,
+    tasks_table: str = schemas.TASKS,
 ) -> DataFrame:
     """Run a task of the front end's database and store its results there; a new database first gets the tasks."""
     shop, database = Shop.in_folder(spark, data_dir), Database.from_settings(spark)
-    database.create(schemas.TASKS, shop.tasks)
-    shop = shop.with_tasks(database.read(schemas.TASKS))
+    database.create(tasks_table, shop.tasks)
+    shop = shop.with_tasks(database.read(tasks_table))
     return publishing.publish(shop, database, task_id, ResultStore.at(spark, output_dir))
 
 
@@ -171,3 +177,31 @@ def cohort_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_category_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories that set each task's cohort apart from all traffic of the same dates."""
     return for_all_tasks(Shop.in_folder(spark, data_dir), comparisons.category_lift)
+
+
+def cohort_conversion_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each task's cohort really orders more or less often than the other sessions of its dates."""
+    return for_all_tasks(Shop.in_folder(spark, data_dir), comparisons.conversion_test)
+
+
+def cohort_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each task's bands and top categories beside those of the equally long period before it."""
+    return comparisons.period_comparison(Shop.in_folder(spark, data_dir))
+
+
+def discover_cohorts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the sizeable cohorts that order at least twice as often as average, and store them as proposed tasks."""
+    shop, folder = Shop.in_folder(spark, data_dir), output_folder(spark, "discovery", output_dir)
+    found = discovery.find_cohorts(shop.log, shop.users)
+    replace_table(discovery.as_tasks(found, *date_span(shop.log)), folder / "proposed_tasks")
+    return found
+
+
+def task_result_staleness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and give the done tasks whose dates have received rows since they ran, for the queue to redo."""
+    return corrections.list_stale_tasks(Shop.in_folder(spark, data_dir), ResultStore.at(spark, output_dir))
+
+
+def apply_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add recovered rows to a stored copy of the log, redo the tasks that they affect, and show what changed."""
+    return corrections.apply_backfill(Shop.in_folder(spark, data_dir), ResultStore.at(spark, output_dir))
