@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.behaviour import audience, baskets, engagement, merchandise, paths, payments, search
+from footfall.behaviour import audience, baskets, engagement, merchandise, paths, payments, retargeting, search
 from footfall.operators.sampling import DEFAULT_SEED, draw_full_sample
 from footfall.operators.sessions import form_sessions
 from footfall.sources.folders import output_folder
 from footfall.sources.shop import Shop
 from footfall.sources.tables import create_table
+from footfall.sources.versioned import replace_table
+from footfall.upkeep.accounts import open_accounts
 
 
 def daily_session_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,3 +149,10 @@ def payment_keyword_attribution(spark: SparkSession, data_dir: str) -> DataFrame
 def order_payment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many orders get paid and how fast."""
     return payments.payment_lag(Shop.in_folder(spark, data_dir).actions)
+
+
+def retargeting_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and give the products that each open account keeps coming back to without buying, for reminders."""
+    shop, folder = Shop.in_folder(spark, data_dir), output_folder(spark, "retargeting", output_dir)
+    favourites = retargeting.unbought_favourites(shop.actions, open_accounts(shop.users, shop.user_changes))
+    return replace_table(favourites, folder / "reminders")

@@ -13,7 +13,8 @@ from footfall.operators.categories import touches
 from footfall.operators.sessions import summarize_sessions
 from footfall.sources.folders import output_folder
 from footfall.sources.shop import Shop
-from footfall.upkeep import accounts, loads, quality
+from footfall.sources.versioned import replace_table
+from footfall.upkeep import accounts, loads, products, quality, spellings
 
 
 def normalize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +78,15 @@ def erase_closed_accounts(spark: SparkSession, data_dir: str, output_dir: str |
     """Store the log and the users without closed accounts, and report what was erased of each."""
     shop = Shop.in_folder(spark, data_dir)
     return accounts.erase(shop.log, shop.users, shop.user_changes, output_folder(spark, "erasure", output_dir))
+
+
+def derive_product_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and give every product with its category, and store the sightings that file it under another."""
+    actions = Shop.in_folder(spark, data_dir).actions
+    return products.derive_catalog(actions, output_folder(spark, "product-catalog", output_dir))
+
+
+def keyword_spelling_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and give every typed keyword's common spelling, to list the variants that exact filters miss."""
+    folder = output_folder(spark, "spellings", output_dir)
+    return replace_table(spellings.spelling_map(Shop.in_folder(spark, data_dir).log), folder / "spellings")
