@@ -5,10 +5,13 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from footfall.crosscheck import sql_for
+from footfall.plans import steps
 from footfall.registry import all_queries
 from tests.comparing import assert_matches_sql
 
 STATED = {name: query for name, query in all_queries().items() if sql_for(query)}
+# Single steps are parts of the reports' plans, so the reports stand for them where nothing is broadcast.
+REPORTS = [name for name, query in STATED.items() if query.__module__ != steps.__name__]
 
 
 @pytest.fixture(scope="class")
@@ -16,24 +19,36 @@ def results(spark, unruly_shop, request):
     """The selected queries, run a few at a time, since on so small a shop most of their time is planning."""
 
     def run(name):
-        return STATED[name](spark, unruly_shop).toArrow()
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", request.cls.broadcast_limit)
+        return STATED[name](session, unruly_shop).toArrow()
 
     names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
 class TestOnOddRows:
+    broadcast_limit = "10MB"
+
     @pytest.mark.parametrize("name", STATED)
     def test_query(self, results, unruly_shop, name):
         assert assert_matches_sql(STATED[name], results[name].result(), unruly_shop) > 0
 
 
+class TestWhenNothingFitsABroadcast:
+    broadcast_limit = "-1"
+
+    @pytest.mark.parametrize("name", REPORTS)
+    def test_query(self, results, unruly_shop, name):
+        assert assert_matches_sql(STATED[name], results[name].result(), unruly_shop) > 0
+
+
 @pytest.mark.parametrize(
     "name",
     ["run_task_queue", "erase_closed_accounts", "top_categories_by_city", "ordered_together_products"],
 )
-def test_when_nothing_fits_a_broadcast(spark, small_shop, without_broadcast, name):
+def test_realistic_rows_when_nothing_fits_a_broadcast(spark, small_shop, without_broadcast, name):
     query = STATED[name]
     assert assert_matches_sql(query, query(spark, small_shop), small_shop) > 0
