@@ -59,12 +59,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: str | bytes) -> None:
         """Make a small file appear whole or not at all. An existing file is never replaced."""
         draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
         stream = self._files.create(draft._hadoop_path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
         if target.exists() or not self._files.rename(draft._hadoop_path, target._hadoop_path):

@@ -27,7 +27,7 @@ class Ledger:
         self.note: dict[str, Any] = json.loads(folder.read_text(last)) if last else {}
 
     def record(self, **note: Any) -> None:
-        self._folder.create_text(f"{self.length + 1:012d}.json", json.dumps(note))
+        self._folder.create_file(f"{self.length + 1:012d}.json", json.dumps(note))
         self.length += 1
         self.note = note
 

@@ -37,7 +37,7 @@ def stream_table(data_dir: str, table: str, folder: Folder, batches: int = 3) ->
             if source.is_file() or 0 < len(sizes) < batches:
                 names, piece = sorted(sizes), math.ceil(sum(sizes.values()) / batches)
                 rows.write.option("maxRecordsPerFile", piece).parquet((place / "pieces").path)
-        place.create_text(_CUT_FILES, json.dumps(names))
+        place.create_file(_CUT_FILES, json.dumps(names))
 
     def follow(files: Folder) -> DataFrame:
         per_batch = min(max(files.file_count() // batches, 1), _MAX_FILES_PER_BATCH)
