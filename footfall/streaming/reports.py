@@ -85,7 +85,7 @@ class LiveReports(StandingTasks):
 
     def _contenders(self, stored: DataFrame, moves: DataFrame, keep: Keep) -> DataFrame:
         """The sessions that may lead a category after this batch, with their ``click_count``."""
-        earlier = stored.selectExpr(*_CATEGORY, "inline(leaders)").selectExpr(*_SESSION, "session_clicks AS click_count")
+        earlier = stored.selectExpr(*_CATEGORY, "inline(leaders) AS (place, session_id, click_count)").drop("place")
         vacated = keep(moves.where("click_count < 0").join(earlier, _SESSION, "left_semi").select(_CATEGORY))
         if not vacated.isEmpty():
             clicks = lookup_join(self._parts.read().where("click_count > 0"), vacated, ["category_id"], "left_semi")

@@ -84,8 +84,8 @@ class SessionTable(LoadedTable):
     """One row per session. A load writes only the sessions that it has rows for."""
 
     def __init__(self, folder: Folder):
-        columns = {**SESSION_COLUMNS, "categories": "array<bigint>", "dates": "array<struct<date: string, rows: bigint>>"}
-        super().__init__(VersionedTable(folder, columns, ["session_id"]))
+        lists = {"categories": "array<bigint>", "dates": "array<struct<date: string, rows: bigint>>"}
+        super().__init__(VersionedTable(folder, SESSION_COLUMNS | lists, ["session_id"]))
 
     def read(self) -> DataFrame:
         clicked = "CAST(size(categories) AS BIGINT) AS clicked_categories"

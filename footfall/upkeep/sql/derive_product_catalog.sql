@@ -1,5 +1,6 @@
 WITH seen AS (
-    SELECT acted_at, unnest(products) AS product_id, unnest(IF(len(products) = len(categories), categories, [])) AS named
+    SELECT acted_at, unnest(products) AS product_id,
+           unnest(IF(len(products) = len(categories), categories, [])) AS named
     FROM (SELECT acted_at, [click_product_id] AS products, [click_category_id] AS categories FROM actions
           UNION ALL SELECT acted_at, order_products, order_categories FROM actions
           UNION ALL SELECT acted_at, pay_products, pay_categories FROM actions)),

@@ -160,7 +160,8 @@ CASES = {
     ),
     "frequent_order_categories": Case(
         [order("a", 0, "10,2"), order("a", 1, "3"), order("b", 0, "3,2,10,4"), order("c", 0, "2"), order("d", 0, "")],
-        [("2,10", 2, 2, 2 / 3, 1.0), ("2,3", 2, 2, 2 / 3, 1.0), ("2,3,10", 3, 2, 2 / 3, 1.5), ("3,10", 2, 2, 2 / 3, 1.5)],
+        [("2,10", 2, 2, 2 / 3, 1.0), ("2,3", 2, 2, 2 / 3, 1.0)]
+        + [("2,3,10", 3, 2, 2 / 3, 1.5), ("3,10", 2, 2, 2 / 3, 1.5)],
     ),
     "frequent_click_sequences": Case(
         [click(session, second, category) for session in "abc" for second, category in [(0, 9), (1, 5), (1, 4), (2, 9)]]
@@ -172,7 +173,7 @@ CASES = {
         [(at(0), 1, "a", 2, 1.0), (at(0), 2, "b", 2, 1.0), (at(HOUR), 1, "c", 1, 1.0)],
     ),
     "late_arrival_profile": Case(
-        [row("a", DAY) | {"date": text} for text in ("2024-01-01", "2024-01-02", "2024-01-05", "2024-01-05", "2024-1-5")],
+        [row("a", DAY) | {"date": f"2024-01-{loaded}"} for loaded in ("01", "02", "05", "05", "5")],
         [(day(1), -1, 1, 1, 0.25), (day(1), 0, 1, 1, 0.5), (day(1), 3, 2, 1, 1.0)],
     ),
     "sessions_with_profile_as_of": Case(

@@ -38,7 +38,9 @@ def test_a_cleaned_log_has_no_more_copies_and_is_never_written_over(shop, folder
         quality.deduplicate(cleaned, folder)
 
 
-@pytest.mark.parametrize("job", [queries.dedupe_action_log, queries.action_quality_audit, queries.erase_closed_accounts])
+@pytest.mark.parametrize(
+    "job", [queries.dedupe_action_log, queries.action_quality_audit, queries.erase_closed_accounts]
+)
 def test_a_written_log_has_the_raw_schema_and_is_pruned_by_date(spark, tea_shop, folder, job):
     job(spark, tea_shop, folder.path)
     if not table_in(folder, schemas.USERS).exists():
