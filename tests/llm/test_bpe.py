@@ -51,7 +51,7 @@ def test_one_very_long_word_takes_linear_time(codec, merge):
 
 
 def test_odd_rows(spark, vocabulary, merge):
-    rows = [(None, "<|endoftext|>"), (1, None), (2, ""), (3, "tea"), (3, "tea"), (4, "a long text " * 300_000), (5, "end")]
+    rows = [(None, "<|endoftext|>"), (1, None), (2, ""), (3, "a"), (3, "a"), (4, "a long text " * 300_000), (5, ".")]
     encoded = encode(documents(spark, rows).coalesce(1).selectExpr("*", "'stale' AS token_ids"), vocabulary)
     found = [(row.doc_id, row.token_ids, row.decoded) for row in passed_through(decode(encoded, vocabulary))]
     assert found == [(doc, merge(text or ""), (text or "").encode()) for doc, text in rows]

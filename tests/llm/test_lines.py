@@ -22,7 +22,8 @@ def test_odd_lines_equal_brute_force(spark, without_broadcast):
     chance = random.Random(1)
     lines = [FOOTER, f"\x0b {FOOTER.upper()}\t\r", FOOTER[:19], "É" * 20, "é" * 20, "Aé" * 10, "aé" * 10, "🎁" * 19, ""]
     lines += [f"\xa0{FOOTER}", *(f"a rarer line, number {number}" for number in range(40))]
-    texts = {doc: "\n".join(chance.choices(lines, [9] * 10 + [1] * 40, k=chance.randint(1, 9))) for doc in range(-9, 50)}
+    weights = [9] * 10 + [1] * 40
+    texts = {doc: "\n".join(chance.choices(lines, weights, k=chance.randint(1, 9))) for doc in range(-9, 50)}
     texts[-10] = "\n".join([FOOTER, "short"] * 100_000)
     rows = passed_through(drop_shared_lines(documents(spark, texts)))
     assert {row.doc_id: (row.n_lines, row.n_dropped, row.text) for row in rows} == brute_force.line_dedup(texts)
@@ -30,7 +31,8 @@ def test_odd_lines_equal_brute_force(spark, without_broadcast):
 
 def test_nulls_repeated_rows_and_an_output_name_in_the_input(spark):
     twice = "this line is in two documents only"
-    rows = [(None, FOOTER), (0, None), (1, ""), (2, twice), (2, twice), (2, FOOTER), (3, f"{FOOTER}\n{twice}"), (4, FOOTER)]
+    rows = [(None, FOOTER), (0, None), (1, ""), (2, twice), (2, twice), (2, FOOTER)]
+    rows += [(3, f"{FOOTER}\n{twice}"), (4, FOOTER)]
     cleaned = drop_shared_lines(documents(spark, rows).selectExpr("*", "'stale' AS N_LINES"))
     assert rows_of(cleaned, "doc_id", "text", "n_lines", "n_dropped") == [
         (None, FOOTER, 1, 0),

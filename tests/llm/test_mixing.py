@@ -19,7 +19,8 @@ def rows():
     chance = random.Random(1)
     sources = ["hot"] * 8 + ["Zed", "", "é", "～", "🎁", None]
     made = [(doc, chance.choice(sources), " ".join(prose(chance, chance.randint(1, 60)))) for doc in range(600)]
-    return made + made[:20] + [(None, "hot", " a\tb\n"), (600, "wordless", None), (601, "hot", ""), (602, "é", "x " * 9000)]
+    odd = [(None, "hot", " a\tb\n"), (600, "wordless", None), (601, "hot", ""), (602, "é", "x " * 9000)]
+    return made + made[:20] + odd
 
 
 def test_seats_go_to_the_highest_quotients(spark):
@@ -32,7 +33,9 @@ def test_seats_go_to_the_highest_quotients(spark):
     listed = [(number, *party, seats) for number, (votes, seats) in enumerate(elections) for party in votes.items()]
     parties = spark.createDataFrame(listed, "election int, party int, votes long, seats long")
     assert rows_of(sainte_lague(parties, ["election"], "party", "votes"), "election", "party", "seats") == [
-        (number, *won) for number, election in enumerate(elections) for won in brute_force.highest_quotients(*election).items()
+        (number, *won)
+        for number, election in enumerate(elections)
+        for won in brute_force.highest_quotients(*election).items()
     ]
 
 
@@ -47,7 +50,7 @@ def test_every_source_gives_its_target_within_a_block_per_shard(spark, rows, wit
 
     plan = plan_mix(table(spark, COLUMNS, rows), [5, 2, 1], block_words=4, shard_words=500)
     planned = passed_through(plan)
-    assert len(planned) == len(rows) and largest_share(plan.where("source = 'hot' AND size(spans) < 9")) < 1 / 3
+    assert len(planned) == len(rows) and largest_share(plan.where("source = 'hot'")) < 1 / 3
     for row in planned:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         assert max(Counter(at for span in row.spans for at in range(*span)).values(), default=0) <= 2
@@ -74,7 +77,8 @@ def test_without_words_nothing_is_taken(spark, few):
 
 def test_the_query_takes_one_and_a_half_times_the_corpus(spark, corpus, corpus_texts):
     mix = queries.source_mix(spark, corpus).toPandas()
-    assert dict(zip(mix.doc_id, mix["size"])) == {doc: len(brute_force.words(text)) for doc, text in corpus_texts.items()}
+    sizes = {doc: len(brute_force.words(text)) for doc, text in corpus_texts.items()}
+    assert dict(zip(mix.doc_id, mix["size"])) == sizes
     sources = mix.groupby("source").agg({"taken": "sum", "target": "first"})
     assert sources.target.sum() == pytest.approx(1.5 * mix["size"].sum())
     assert (mix.taken <= 2 * mix["size"]).all() and ((sources.taken - sources.target).abs() <= 16).all()

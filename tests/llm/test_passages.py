@@ -16,7 +16,7 @@ def positions(spans):
 
 
 @pytest.mark.parametrize("min_words, batch_rows", [(2, 10_000), (9, 10_000), (12, 7)])
-def test_every_repeat_is_found_wherever_the_suffix_array_is_cut(spark, settings, without_broadcast, min_words, batch_rows):
+def test_every_repeat_is_found_wherever_batches_end(spark, settings, without_broadcast, min_words, batch_rows):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     chance = random.Random(min_words)
     # With two words, suffixes that agree to the right but not to the left lie between those that match.

@@ -14,10 +14,12 @@ from tests.llm.corpora import documents, passed_through
 FOUND = {
     "🎁 write to ann.lee@example.com.": [("email", "ann.lee@example.com", True)],
     "or ann [at] example [dot] org": [("email", "ann [at] example [dot] org", False)],
-    "login from 203.0.113.7 and 2001:db8::8a2e:7334": [("ip", "203.0.113.7", True), ("ip", "2001:db8::8a2e:7334", False)],
+    "login from 203.0.113.7": [("ip", "203.0.113.7", True)],
+    "and 2001:db8::8a2e:7334": [("ip", "2001:db8::8a2e:7334", False)],
     "4111 1111 1111 1111": [("card", "4111 1111 1111 1111", True)],
     "a mistyped card 4929 5512 3487 9001": [("card", "4929 5512 3487 9001", False)],
-    "call +1 (202) 555-0147 or (202) 555-0199": [("phone", "+1 (202) 555-0147", True), ("phone", "(202) 555-0199", False)],
+    "call +1 (202) 555-0147": [("phone", "+1 (202) 555-0147", True)],
+    "or (202) 555-0199": [("phone", "(202) 555-0199", False)],
     "SSN 123-45-6789": [("ssn", "123-45-6789", False)],
     "IBAN GB82WEST12345698765432": [("iban", "GB82WEST12345698765432", False)],
     'token = "0123456789abcdef0fedcba987654321"': [("secret", "0123456789abcdef0fedcba987654321", False)],
@@ -36,7 +38,7 @@ def test_votes_add_what_the_base_patterns_miss_and_spare_lookalikes(spark):
     assert {row.text: [(s.kind, row.text[s.start : s.end], s.base) for s in row.spans] for row in rows} == FOUND
 
 
-PIECES = ["a", "é", "@", ".", "-", " ", "+", "(", "0", "1", "255", "256", "0007", "x.y", "1.2.3.4", "4111 1111 1111 1111"]
+PIECES = [*"aé@.- +(01", "255", "256", "0007", "x.y", "1.2.3.4", "4111 1111 1111 1111"]
 
 
 @settings(max_examples=1500, deadline=None, database=None, derandomize=True)

@@ -40,7 +40,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, vocabulary):
 
     assert {row.doc_id for row in calm} == {doc for doc, _ in texts} - toxic
     assert len(trimmed) == len(calm) and [row.doc_id for row in trimmed if FOOTER in (row.text or "")] == [19]
-    assert len(distinct) == len(trimmed) - 2 and {row.doc_id for row in trimmed} - {row.doc_id for row in distinct} == {100}
+    assert len(distinct) == len(trimmed) - 2
+    assert {row.doc_id for row in trimmed} - {row.doc_id for row in distinct} == {100}
     assert all(row.n_chars == len(row.text) for row in trimmed + mixed if row.text)
     before, after = (sum(len(brute_force.words(row.text)) for row in rows) for rows in (distinct, mixed))
     assert after == pytest.approx(1.5 * before, abs=32)

@@ -92,8 +92,8 @@ def test_a_forest_ascends_no_further_than_its_budget_asks():
 
 def test_few_candidates_all_come_back_with_ties_to_the_smaller_id(spark):
     rows = table(spark, COLUMNS, ODD_ROWS)
-    found = nearest_neighbours(rows, rows.where("vec_id NOT IN (1, 2, 3, 5)"), shard_values=2)
-    assert rows_of(found.where("query_id <> 6")) == [(4, 1, 2, 1e150), (4, 2, 1, 1), (4, 3, 3, 1), (4, 4, 5, 1), (4, 5, 6, -1)]
+    found = nearest_neighbours(rows, rows.where("vec_id NOT IN (1, 2, 3, 5, 6)"), shard_values=2)
+    assert rows_of(found) == [(4, 1, 2, 1e150), (4, 2, 1, 1), (4, 3, 3, 1), (4, 4, 5, 1), (4, 5, 6, -1)]
 
 
 def test_the_queries(spark, sample_tables):

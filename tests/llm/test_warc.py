@@ -33,10 +33,12 @@ def test_the_query_describes_every_page(spark, corpus):
 
 def test_odd_pages_come_back_and_copies_revisit_the_smallest_id(spark, folder):
     long, folder = "x" * 5_000_000, folder / "a name with 100% odd signs?"
-    pages = [(None, "u", TRICKY), (5, None, TRICKY), (-1, "a b\r\né", TRICKY), (2, "u", None), (3, "u", ""), (4, "u", long)]
+    pages = [(None, "u", TRICKY), (5, None, TRICKY), (-1, "a b\r\né", TRICKY)]
+    pages += [(2, "u", None), (3, "u", ""), (4, "u", long)]
     write_archive(table(spark, COLUMNS, pages + pages[1:2]), folder)
     records = read_archive(folder)
-    assert rows_of(records, "page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload") == [
+    described = ("page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload")
+    assert rows_of(records, *described) == [
         (None, "u", "response", None, 41, digest(TRICKY), TRICKY.encode()),
         (-1, "a%20b%0D%0A%C3%A9", "response", None, 41, digest(TRICKY), TRICKY.encode()),
         (2, "u", "response", None, 0, digest(""), b""),
@@ -54,9 +56,8 @@ def test_bundles_are_plain_zstandard_and_one_record_needs_one_frame(spark, folde
     noon = datetime(2024, 3, 10, 12, tzinfo=timezone.utc)
     index = write_archive(table(spark, COLUMNS, PAGES), folder, noon, frame_bytes=4000, bundle_bytes=3000)
     bundles = list(Path(folder.path).glob("bundles/*.warc.zst"))
-    plain = b"".join(
-        zstandard.ZstdDecompressor().stream_reader(path.read_bytes(), read_across_frames=True).read() for path in bundles
-    )
+    stored = b"".join(path.read_bytes() for path in bundles)
+    plain = zstandard.ZstdDecompressor().stream_reader(stored, read_across_frames=True).read()
     at = records = 0
     while at < len(plain):
         head = re.compile(rb"WARC/1\.1\r\n(?:.+\r\n)*?Content-Length: (\d+)\r\n\r\n").match(plain, at)
