@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from footfall.llm.frames import carrying, restored, text_or_empty
 from footfall.llm.words import slices
+from footfall.sources.shipping import ship_library
 
 # The usual pattern of byte-level vocabularies; each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -80,6 +81,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
 
 def _with_codec(rows: DataFrame, vocabulary: Vocabulary, given: Column, convert: Callable, outputs: str) -> DataFrame:
     """Add the columns that ``convert`` yields, a few rows at a time, for a batch of the ``given`` values."""
+    ship_library(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
     packed, added = carrying(rows, given=given), StructType.fromDDL(outputs)
 

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named, over
 from footfall.operators.joins import shuffle_partitions
-from footfall.sources.folders import scratch_folder
-from footfall.sources.staging import stage
-from footfall.sources.tables import create_table
-
-Keep = Callable[[DataFrame], DataFrame]
+from footfall.sources import staging
+from footfall.sources.staging import Keep
 
 # A document's id and a hash of its text, which tells apart rows that share the id.
 TEXT_KEY = ["id", "variant"]
@@ -27,12 +23,11 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Keep]:
     """Gives a function that stores a frame as a table in the shared folder until the block ends."""
-    numbers = count()
-    with scratch_folder(spark) as folder:
+    with staging.workspace(spark) as store:
 
         def keep(frame: DataFrame) -> DataFrame:
             with _freeing_shuffles(spark):
-                return create_table(frame, folder / f"step-{next(numbers)}")
+                return store(frame)
 
         yield keep
 
@@ -40,7 +35,7 @@ def workspace(spark: SparkSession) -> Iterator[Keep]:
 def settle(frame: DataFrame) -> DataFrame:
     """Store a result in the shared folder, so that it outlives the workspace that it was computed in."""
     with _freeing_shuffles(frame.sparkSession):
-        return stage(frame)
+        return staging.stage(frame)
 
 
 @contextmanager

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import totals
 from footfall.graphs.components import connected_components
-from footfall.llm.frames import Keep, with_group_totals
+from footfall.llm.frames import with_group_totals
 from footfall.operators.joins import lookup_join
+from footfall.sources.staging import Keep
 
 BOTH, LEFT, RIGHT = 0, 1, 2
 REGION = ["area", "path"]

@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named, totals
-from footfall.llm.frames import Keep, carrying, restored, text_or_empty, workspace
+from footfall.llm.frames import carrying, restored, text_or_empty, workspace
 from footfall.llm.logistic import fit_logistic
 from footfall.llm.words import distinct, gram_hashes, hash_lists, slices, word_hashes
 from footfall.operators.ranking import top_rows
+from footfall.sources.shipping import ship_library
+from footfall.sources.staging import Keep
 
 CLASSES = ("ordinary", "toxic")
 # Words are hashed to this many bits, and a bigram is the bits of its two words. Word 0 stands before every text.
@@ -104,6 +106,7 @@ def fit_toxicity(
     known = known.join(texts.select("id"), "id", "left_semi")
     drawn = top_rows(known, ["label"], [f"xxhash64({seed}, id)", "id"], max_documents, "turn").drop("turn")
 
+    ship_library(docs.sparkSession)
     with workspace(docs.sparkSession) as keep:
         examples = keep(_without_copies(texts.join(F.broadcast(keep(drawn)), "id")))
         model = _language_models(examples, max_expressions, keep)
@@ -119,6 +122,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     on the whole text and on nothing else, so repeated rows score alike. For a text that is null or has no words,
     both are 0 and so is the score. Other columns pass through, unless they have the name of an output.
     """
+    ship_library(docs.sparkSession)
     rows = carrying(docs, per_word=_log_likelihoods(docs.sparkSession, model, text_or_empty(F.col(text_column))))
     toxic, ordinary = F.col("per_word.toxic"), F.col("per_word.ordinary")
     chance = 1 / (1 + F.exp(-(model.slope * (toxic - ordinary) + model.intercept)))
