@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from footfall.functions.columns import named, over
-from footfall.llm.frames import TEXT_KEY, keyed_rows, keyed_texts, restored, settle, with_group_totals, workspace
+from footfall.llm.frames import (
+    TEXT_KEY,
+    keyed_rows,
+    keyed_texts,
+    restored,
+    settle,
+    texts_of,
+    with_group_totals,
+    workspace,
+)
 from footfall.llm.linking import with_classes, with_copy_groups
 from footfall.llm.voronoi import join_areas
 from footfall.llm.words import distinct, gram_hashes, hash_lists, slices, word_hashes
@@ -58,7 +67,7 @@ def near_duplicate_classes(
             documents = keep(with_copy_groups(chosen.select("id", "chosen.*")))
             nodes = documents.where("id = node AND size > 0").drop("node")
             suspects = keep(_not_ruled_out(nodes, profiles, percent))
-        sets = keep(_sets(texts.join(suspects, TEXT_KEY).dropDuplicates(TEXT_KEY), shingle_words))
+        sets = keep(_sets(texts_of(suspects, texts).dropDuplicates(TEXT_KEY), shingle_words))
         reports = join_areas(sets, keep(_areas(sets, percent, keep)), percent, capacity, keep)
         classes = settle(with_classes(documents, reports, keep).select("id", "size", "component_id", "n_links"))
     return classes.toDF(id_column, "n_shingles", "component_id", "n_links")
