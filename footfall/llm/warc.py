@@ -106,10 +106,11 @@ def read_archive(folder: Folder, where: Column | None = None) -> DataFrame:
     """
     ship_library(folder.spark)
     places = read_index(folder) if where is None else read_index(folder).where(where)
-    frames = places.groupBy("bundle", "frame").agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
-    # These few rows stand for much reading, so their number of tasks is not left to their size.
-    dealt = frames.repartition(shuffle_partitions(frames), "bundle", "frame").sortWithinPartitions("bundle", "frame")
-    return dealt.mapInArrow(partial(_read_frames, uri=folder.uri()), from_arrow_schema(_RECORDS))
+    # These few bytes stand for much reading, so their number of tasks is not left to their size.
+    dealt = places.repartition(shuffle_partitions(places), "bundle", "frame")
+    frames = dealt.groupBy("bundle", "frame").agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
+    read = partial(_read_frames, uri=folder.uri())
+    return frames.sortWithinPartitions("bundle", "frame").mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def _revisits(rows: DataFrame, keep: Keep) -> DataFrame:
