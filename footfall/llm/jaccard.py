@@ -50,8 +50,8 @@ def near_duplicate_classes(
     """One row per document: its id, ``n_shingles``, ``component_id`` (the smallest id that links reach), ``n_links``.
 
     A document's set is its distinct runs of ``shingle_words`` words, with A-Z lower-cased; fewer words make one
-    shingle. Two documents link if their intersection is at least ``percent`` of their union. Equal sets are compared
-    once, and a task compares about ``capacity`` documents with as many others, or fewer if they are long.
+    shingle. Two documents link if their intersection is at least ``percent`` of their union. Equal sets and twins are
+    compared once. A task compares about ``capacity`` documents with as many others, or fewer if they are long.
 
     A null or blank text has an empty set and links with nothing. Rows that share an id are one document, for which the
     text with the smallest hash stands. Rows without an id are left out, and other columns are ignored.
@@ -68,8 +68,11 @@ def near_duplicate_classes(
             nodes = documents.where("id = node AND size > 0").drop("node")
             suspects = keep(_not_ruled_out(nodes, profiles, percent))
         sets = keep(_sets(texts_of(suspects, texts).dropDuplicates(TEXT_KEY), shingle_words))
-        reports = join_areas(sets, keep(_areas(sets, percent, keep)), percent, capacity, keep)
-        classes = settle(with_classes(documents, reports, keep).select("id", "size", "component_id", "n_links"))
+        sharing = keep(with_copy_groups(keep(_shared_parts(sets, percent, keep)), stands_for="equal_sets"))
+        leaders = sharing.where("id = node")
+        reports = join_areas(sets, keep(_areas(leaders)), percent, capacity, keep)
+        classes = with_classes(_with_twins_merged(documents, sharing, keep), reports, keep)
+        classes = settle(classes.select("id", "size", "component_id", "n_links"))
     return classes.toDF(id_column, "n_shingles", "component_id", "n_links")
 
 
@@ -123,16 +126,36 @@ def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.select("id", "size", "copies", "text").mapInArrow(shingle, schema)
 
 
-def _areas(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
-    """Each set's ``areas``: for each of its rare shingles, the smallest id to which that shingle is rare.
+def _shared_parts(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """The sets that share enough shingles with others to have a link, with their ``rare`` ones and a ``content``.
 
     A set shares at least m of its shingles with any partner, and all but its m - 1 commonest are rare to it. The
-    rarest shingle that two partners share is thus rare to both. Boilerplate is common, and makes no area.
+    rarest shingle that two partners share is thus rare to both, while boilerplate is rare to hardly any set.
+
+    The content is equal for *twins*: linked sets of one size that differ only in shingles which no other has, like
+    one page with many timestamps. Every third set is equally similar to them all, so one can stand for any number.
     """
     held = sets.selectExpr("id", "size", "explode(elements) AS shingle")
     shared = keep(held.groupBy("shingle").agg(*named(holders="count(*)")).where("holders > 1"))
     place = f"row_number() {over(['id'], ['holders DESC', 'shingle'])} AS place"
-    ranked = lookup_join(held, shared, ["shingle"]).selectExpr("id", "size", "shingle", place)
-    rare = keep(ranked.where(f"100L * place >= {percent} * size").drop("place"))
+    fingerprint = "struct(size, bit_xor(xxhash64(1, shingle)) AS high, bit_xor(xxhash64(2, shingle)) AS low)"
+    parts = named(
+        rare=f"collect_list(shingle) FILTER (WHERE 100L * place >= {percent} * size)",
+        content=f"if(100 * count(*) >= {percent} * (2 * size - count(*)), {fingerprint}, NULL)",
+    )
+    per_set = lookup_join(held, shared, ["shingle"]).selectExpr("*", place).groupBy("id", "size").agg(*parts)
+    return per_set.where("size(rare) > 0").join(sets.selectExpr("id", "copies AS equal_sets"), "id")
+
+
+def _areas(leaders: DataFrame) -> DataFrame:
+    """Each set's ``areas``: for each of its rare shingles, the smallest id to which that shingle is rare."""
+    rare = leaders.selectExpr("id", "size", "copies", "explode(rare) AS shingle")
     met = with_group_totals(rare, ["shingle"], "id", area=("min(id)", "min"), last=("max(id)", "max"))
-    return met.where("area < last").groupBy("id", "size").agg(F.collect_set("area").alias("areas"))
+    return met.where("area < last").groupBy("id", "size", "copies").agg(F.collect_set("area").alias("areas"))
+
+
+def _with_twins_merged(documents: DataFrame, sharing: DataFrame, keep: Keep) -> DataFrame:
+    twins = keep(sharing.where("copies > equal_sets").selectExpr("id AS node", "node AS first_twin", "copies AS twins"))
+    return lookup_join(documents, twins, ["node"], "left").selectExpr(
+        "id", "size", "coalesce(first_twin, node) AS node", "coalesce(twins, copies) AS copies"
+    )

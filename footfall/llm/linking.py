@@ -23,14 +23,14 @@ REGION = ["area", "path"]
 TILE_REPORT = "node long, links long, root long"
 
 
-def with_copy_groups(items: DataFrame) -> DataFrame:
+def with_copy_groups(items: DataFrame, stands_for: str = "1L") -> DataFrame:
     """Replace each item's ``content`` hash by its ``node``, the smallest ``id`` with that content, and its ``copies``.
 
     Only nodes need comparing. An item without content is a node of its own.
     """
-    grouped = with_group_totals(items, ["content"], "id", node=("min(id)", "min"), copies=("count(*)", "sum"))
-    alone = items.where("content IS NULL").selectExpr("*", "id AS node", "1L AS copies")
-    return grouped.unionByName(alone).drop("content")
+    group = {"node": ("min(id)", "min"), "copies": (f"sum({stands_for})", "sum")}
+    alone = items.where("content IS NULL").selectExpr("*", "id AS node", f"{stands_for} AS copies")
+    return with_group_totals(items, ["content"], "id", **group).unionByName(alone).drop("content")
 
 
 def whole_areas(members: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ _MATRIX_CELLS = 1 << 22
 def join_areas(sets: DataFrame, areas: DataFrame, percent: int, capacity: int, keep: Keep) -> DataFrame:
     """Tile reports of all pairs that share an area and have a Jaccard similarity of at least ``percent``.
 
-    ``sets`` has ``id``, ``copies`` and the distinct ``elements``; ``areas`` has ``id``, ``size`` and a list of
+    ``sets`` has ``id`` and the distinct ``elements``; ``areas`` has ``id``, ``size``, ``copies`` and a list of
     ``areas``. A pair that shares several areas is reported in the first. A task gets a load of about ``capacity``.
     """
     members = linking.whole_areas(areas.selectExpr("id", "size", "explode(areas) AS area"))
@@ -50,7 +50,7 @@ def join_areas(sets: DataFrame, areas: DataFrame, percent: int, capacity: int, k
         members = keep(_divided(members.where(divisible), sets, percent, capacity))
 
     tiles = linking.in_tiles(reduce(DataFrame.union, finished), capacity)
-    filled = tiles.join(areas.select("id", "areas"), "id").join(sets.select("id", "copies", "elements"), "id")
+    filled = tiles.join(areas.select("id", "copies", "areas"), "id").join(sets.select("id", "elements"), "id")
     return filled.groupBy(*REGION).applyInArrow(lambda tile: _join_tile(tile, percent), linking.TILE_REPORT)
 
 

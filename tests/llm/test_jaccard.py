@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from footfall.llm import frames, queries, voronoi
+from footfall.llm import frames, jaccard, queries, voronoi
 from footfall.llm.jaccard import drop_near_duplicates, near_duplicate_classes
 from tests.comparing import assert_matches_sql, rows_of
 from tests.llm import brute_force
@@ -40,6 +40,20 @@ def test_another_threshold_and_lost_tasks(spark, texts):
     assert {row[0]: row[1:] for row in found.collect()} == brute_force.jaccard_classes(texts, 3, 65)
 
 
+def test_one_page_with_many_timestamps_is_compared_once(spark, monkeypatch):
+    join_areas, compared = jaccard.join_areas, []
+
+    def counting(sets, areas, *rest):
+        compared.append(areas.count())
+        return join_areas(sets, areas, *rest)
+
+    monkeypatch.setattr(jaccard, "join_areas", counting)
+    page = " ".join(prose(random.Random(3), 40))
+    texts = {doc: f"{page} at {doc // 2}" for doc in range(6000)} | {6000: page}
+    found = near_duplicate_classes(documents(spark, texts))
+    assert rows_of(found, "component_id", "n_links") == [(0, 6000)] * 6001 and compared == [2]
+
+
 def test_windows_spare_most_comparisons_and_lose_no_pair(monkeypatch):
     sets = voronoi._Sets.of(pa.table({"id": range(600), "elements": [np.arange(500) + 2 * at for at in range(600)]}))
     pairs_where, compared = voronoi.linking.pairs_where, []
