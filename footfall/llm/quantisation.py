@@ -26,6 +26,7 @@ _ROTATION_STEPS = 20
 _BUCKET_ROWS = 64
 _KEY_BITS = range(6, 31)
 _MAX_TABLES = 256
+_MIN_CODE_BITS = 192
 
 
 def near_duplicate_vectors(
@@ -73,11 +74,12 @@ def near_duplicate_vectors(
 
 @dataclass(frozen=True)
 class BinaryCoder:
-    """Gives a vector a code that is cut into one key for each table. Candidates differ in at most ``radius`` bits."""
+    """Gives a vector a code, cut into keys of which the first are for ``tables``. Candidates lie within ``radius``."""
 
     centre: np.ndarray
     directions: np.ndarray
     key_bits: int
+    tables: int
     radius: int
 
     @classmethod
@@ -99,11 +101,11 @@ class BinaryCoder:
         needed = {bits: math.ceil(math.log1p(-recall) / math.log1p(-((1 - flip) ** bits))) for bits in _KEY_BITS}
         useful = (bits for bits in _KEY_BITS if _BUCKET_ROWS << bits <= 2 * rows and needed[bits] <= _MAX_TABLES)
         key_bits = max(useful, default=_KEY_BITS[0])
-        bits = key_bits * needed[key_bits]
+        bits = key_bits * max(needed[key_bits], math.ceil(_MIN_CODE_BITS / key_bits))
         while directions.shape[1] < bits:
             directions = np.hstack([directions, principal @ learn_rotation(centred @ principal, random)])
         radius = math.ceil(bits * flip + 5 * math.sqrt(bits * flip * (1 - flip)))
-        return cls(centre, directions[:, :bits], key_bits, radius)
+        return cls(centre, directions[:, :bits], key_bits, needed[key_bits], radius)
 
     def bits(self, matrix: np.ndarray) -> np.ndarray:
         return (unit_rows(matrix) - self.centre) @ self.directions > 0
@@ -153,7 +155,7 @@ def _search(nodes: DataFrame, coder: BinaryCoder, min_cosine: float, capacity: i
         return linking.tile_report(tile, pairs[:, (units @ units.T)[pairs[0], pairs[1]] >= min_cosine])
 
     codes = keep(nodes.select("id", "label", keys_of("vector").alias("keys")))
-    entries = codes.selectExpr("*", "posexplode(keys) AS (table_number, key)")
+    entries = codes.selectExpr("*", f"posexplode(slice(keys, 1, {coder.tables})) AS (table_number, key)")
     buckets = linking.whole_areas(entries.selectExpr("id", "keys", "struct(label, table_number, key) AS area"))
     tiles = linking.in_tiles(linking.with_loads(buckets, "1"), capacity)
     shortlisted = tiles.groupBy(*REGION).applyInArrow(shortlist, tiles.schema)
