@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from footfall.sources.staging import Keep
 
 _SAMPLE_SHARE = 0.01
+# A key that the sample holds no more often than this has too few rows to matter.
+_CHANCE_SIGHTINGS = 5
 _LITERAL_BYTES = 8 << 20
 
 
@@ -78,7 +80,8 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     sample = rows.selectExpr(f"{_key_hash(on)} AS key").sample(fraction=_SAMPLE_SHARE, seed=0)
     largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(slots + 1).collect())
     sampled = largest.pop(None, 0)
-    return {key: math.ceil(count * slots / sampled) for key, count in largest.items() if count * slots > sampled}
+    least = max(sampled / slots, _CHANCE_SIGHTINGS)
+    return {key: math.ceil(count * slots / sampled) for key, count in largest.items() if count > least}
 
 
 def _key_hash(on: Sequence[str]) -> str:
