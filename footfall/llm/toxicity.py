@@ -21,7 +21,6 @@ from footfall.functions.columns import named, totals
 from footfall.llm.frames import carrying, restored, text_or_empty, workspace
 from footfall.llm.logistic import fit_logistic
 from footfall.llm.words import distinct, gram_hashes, hash_lists, slices, word_hashes
-from footfall.operators.ranking import top_rows
 from footfall.sources.shipping import ship_library
 from footfall.sources.staging import Keep
 
@@ -103,12 +102,11 @@ def fit_toxicity(
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(F.col(text_column)).alias("text"))
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     known = known.where("label IN (0, 1)").groupBy("id").agg(*named(label="max(label)"))
-    known = known.join(texts.select("id"), "id", "left_semi")
-    drawn = top_rows(known, ["label"], [f"xxhash64({seed}, id)", "id"], max_documents, "turn").drop("turn")
 
     ship_library(docs.sparkSession)
     with workspace(docs.sparkSession) as keep:
-        examples = keep(_without_copies(texts.join(F.broadcast(keep(drawn)), "id")))
+        drawn = keep(_drawn(keep(known.join(texts.select("id"), "id", "left_semi")), max_documents, seed))
+        examples = keep(_without_copies(texts.join(F.broadcast(drawn), "id")))
         model = _language_models(examples, max_expressions, keep)
         scored = examples.select("label", _log_likelihoods(docs.sparkSession, model, F.col("text")).alias("per_word"))
         margins = scored.selectExpr("label", "per_word.toxic - per_word.ordinary AS margin").groupBy("label", "margin")
@@ -155,6 +153,18 @@ def _log_likelihoods(spark: SparkSession, model: ToxicityModel, text: Column) ->
     return per_word(text)
 
 
+def _drawn(known: DataFrame, limit: int, seed: int) -> DataFrame:
+    """The ``limit`` ids of each label with the lowest tickets. Only about twice as many are ever sorted."""
+    sizes = dict(known.groupBy("label").count().collect())
+    ticket = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 53)) / (1 << 53)
+
+    def lowest(label: int) -> DataFrame:
+        hopeful = known.where(f"label = {label}").where(ticket * sizes.get(label, 0) < 2 * limit + 30)
+        return hopeful.orderBy(ticket, "id").limit(limit)
+
+    return lowest(0).union(lowest(1))
+
+
 def _without_copies(examples: DataFrame) -> DataFrame:
     """One text for each label and smallest shingle hash, which near copies mostly share."""
 
