@@ -13,8 +13,9 @@ from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
+from sys import intern
 
 import ahocorasick
 import numpy as np
@@ -25,16 +26,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.llm.frames import carrying, restored, text_or_empty
+from footfall.llm.frames import carrying, prepare_workers, restored, text_or_empty
 from footfall.llm.words import slices
-from footfall.sources.shipping import ship_library
 
 # The usual pattern of byte-level vocabularies; each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _MAX_FILE_BYTES = 64 << 20
-_MEMO_ENTRIES = 1 << 18
-_MEMO_PIECE_LENGTH = 64
+_MEMO_ENTRIES = 340_000
+_MEMO_RESULT_BYTES = 64
 _DECODED_ROWS = 256
 
 
@@ -81,7 +81,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
 
 def _with_codec(rows: DataFrame, vocabulary: Vocabulary, given: Column, convert: Callable, outputs: str) -> DataFrame:
     """Add the columns that ``convert`` yields, a few rows at a time, for a batch of the ``given`` values."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
     packed, added = carrying(rows, given=given), StructType.fromDDL(outputs)
 
@@ -103,20 +103,22 @@ def _codec(vocabulary: Vocabulary) -> Codec:
     return Codec(vocabulary)
 
 
-class _PieceMemo(dict):
-    """The packed ids of short pieces met lately. It starts afresh when full, and frequent pieces soon return."""
+class _Memo(dict):
+    """The results of a function. When full it forgets the later half, since frequent arguments tend to come early."""
 
-    def __init__(self, encode_piece: Callable[[str], bytes]):
+    def __init__(self, compute: Callable, is_small: Callable[[object], bool] = lambda result: True):
         super().__init__()
-        self._encode_piece = encode_piece
+        self._compute, self._is_small = compute, is_small
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._encode_piece(piece)
-        if len(self) >= 2 * _MEMO_ENTRIES:
+    def __missing__(self, argument):
+        result = self._compute(argument)
+        if len(self) >= _MEMO_ENTRIES:
+            earlier = dict(islice(self.items(), _MEMO_ENTRIES // 2))
             self.clear()
-        if len(piece) <= _MEMO_PIECE_LENGTH:
-            self[piece] = ids
-        return ids
+            self.update(earlier)
+        if self._is_small(result):
+            self[argument] = result
+        return result
 
 
 class Codec:
@@ -135,9 +137,9 @@ class Codec:
         self._automaton.make_automaton()
         self._bytes = pa.array([token and token.encode("latin-1") for token in self._tokens], pa.binary())
         self._split = regex.compile(vocabulary.pattern).findall
-        self._pieces = _PieceMemo(self._encode_piece)
+        self._pieces = _Memo(self._encode_piece, lambda ids: len(ids) <= _MEMO_RESULT_BYTES)
         self._history = cache(self._merge_history)
-        self._compatible = lru_cache(maxsize=_MEMO_ENTRIES)(self._stay_apart)
+        self._compatible = _Memo(self._stay_apart)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -170,7 +172,7 @@ class Codec:
                 at -= len(self._tokens[path.pop()])
                 continue
             token, length = untried[at].pop()
-            if compatible(path[-1], token) if at else self._history(token):
+            if compatible[path[-1] << 32 | token] if at else self._history(token):
                 path.append(token)
                 at += length
         return path.tobytes()
@@ -184,14 +186,14 @@ class Codec:
         while True:
             merges = ((self._ranks.get(a + b, math.inf), at) for at, (a, b) in enumerate(pairwise(parts)))
             rank, at = min(merges, default=(math.inf, 0))
-            stages.append((rank, parts[0], parts[-1]))
+            stages.append((rank, intern(parts[0]), intern(parts[-1])))
             if rank == math.inf:
                 return tuple(stages) if len(parts) == 1 else ()
             parts[at : at + 2] = [self._tokens[rank]]
 
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether two tokens form side by side without a merge across their seam ever being the next in turn."""
-        before, after = self._history(left), self._history(right)
+    def _stay_apart(self, pair: int) -> bool:
+        """Whether two tokens, given in 32 bits each, form side by side without a merge across their seam."""
+        before, after = map(self._history, divmod(pair, 1 << 32))
         i = j = 0
         while after:
             (left_next, _, left_edge), (right_next, right_edge, _) = before[i], after[j]

@@ -11,10 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.frames import settle, workspace
+from footfall.llm.frames import prepare_workers, settle, workspace
 from footfall.llm.vectors import as_matrix, one_vector_per_id, unit_rows, usual_length
 from footfall.operators.ranking import top_rows
-from footfall.sources.shipping import ship_library
 
 _HASH_BITS = 48
 _PROBES = 64
@@ -52,7 +51,7 @@ def nearest_neighbours(
         cell = cell.sort_by([("draw", "ascending"), ("id", "ascending")])
         return _search(cell.filter(~pc.field("asks")), cell.filter(pc.field("asks")), neighbours, recall, trees, seed)
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     with workspace(rows.sparkSession) as keep:
         indexed = keep(vectors_of(rows))
         length, count = usual_length(indexed)

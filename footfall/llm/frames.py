@@ -11,15 +11,27 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import named, over
 from footfall.operators.joins import shuffle_partitions
 from footfall.sources import staging
+from footfall.sources.shipping import ship_library
 from footfall.sources.staging import Keep
 
 # A document's id and a hash of its text, which tells apart rows that share the id.
 TEXT_KEY = ["id", "variant"]
 
 _BROADCAST_IDS = 4_000_000
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import the library, and feed them a few megabytes at a time unless the session says otherwise.
+
+    Spark's default batch of long texts costs each worker, and the JVM beside it, several times 64 MB off the heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "3m")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Keep]:
     """Gives a function that stores a frame as a table in the shared folder until the block ends."""

@@ -22,6 +22,7 @@ from footfall.llm.frames import (
     TEXT_KEY,
     keyed_rows,
     keyed_texts,
+    prepare_workers,
     restored,
     settle,
     texts_of,
@@ -32,7 +33,6 @@ from footfall.llm.linking import with_classes, with_copy_groups
 from footfall.llm.voronoi import join_areas
 from footfall.llm.words import distinct, gram_hashes, hash_lists, slices, word_hashes
 from footfall.operators.joins import lookup_join
-from footfall.sources.shipping import ship_library
 from footfall.sources.staging import Keep
 
 # Witnesses are this many times the share of its shingles that a document may have to itself and still be linked.
@@ -59,7 +59,7 @@ def near_duplicate_classes(
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be above 0 and at most 100 percent")
     texts = keyed_texts(docs, id_column, text_column)
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with workspace(docs.sparkSession) as keep:
         with workspace(docs.sparkSession) as keep_briefly:
             profiles = keep_briefly(_profiles(texts, shingle_words, percent))

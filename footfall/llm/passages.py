@@ -21,6 +21,7 @@ from footfall.llm.frames import (
     TEXT_KEY,
     keyed_rows,
     keyed_texts,
+    prepare_workers,
     restored,
     settle,
     texts_of,
@@ -39,7 +40,6 @@ from footfall.llm.words import (
     word_ranges,
 )
 from footfall.operators.joins import lookup_join
-from footfall.sources.shipping import ship_library
 from footfall.sources.staging import Keep
 
 # ``context`` packs the words after the seed, then those before it, nearest first. The windows that picked the seed
@@ -68,7 +68,7 @@ def drop_repeated_passages(
     if min_words < 2:
         raise ValueError("A passage has at least two words")
     texts = keyed_texts(docs, id_column, text_column)
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with workspace(docs.sparkSession) as keep:
         seeded = texts_of(_shared_seeds(texts, min_words, keep), texts)
         suffixes = keep(seeded.mapInArrow(partial(_suffixes, min_words=min_words), _SUFFIXES))

@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from footfall.llm.frames import text_or_empty
+from footfall.llm.frames import prepare_workers, text_or_empty
 from footfall.llm.labelers import KINDS, LABELERS, Candidate, candidates
 from footfall.llm.logistic import fit_logistic, sigmoid
-from footfall.sources.shipping import ship_library
 
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_(), "chance": pa.float64()})
@@ -61,7 +60,7 @@ def fit_span_classifier(docs: DataFrame, text_column: str = "text") -> SpanClass
         patterns, spans = pa.array(list(found), pa.list_(pa.int8())), pa.array(list(found.values()), pa.int64())
         yield pa.record_batch([patterns, spans], ["pattern", "spans"])
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     partial = docs.select(text_or_empty(F.col(text_column)).alias("text"))
     partial = partial.mapInArrow(count, "pattern array<tinyint>, spans long")
     counts = np.zeros(_PATTERNS)
@@ -107,7 +106,7 @@ def find_personal_data(
     def spans_in(texts: pa.Array) -> pa.Array:
         return pa.array([_spans(text.as_py(), classifier, min_chance) for text in texts], _SPANS)
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.withColumn("spans", spans_in(text_or_empty(F.col(text_column))))
 
 

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import linking
-from footfall.llm.frames import settle, workspace
+from footfall.llm.frames import prepare_workers, settle, workspace
 from footfall.llm.linking import REGION
 from footfall.llm.vectors import as_matrix, one_vector_per_id, unit_rows, usual_length
-from footfall.sources.shipping import ship_library
 from footfall.sources.staging import Keep
 
 _ROTATION_BITS = 64
@@ -55,7 +54,7 @@ def near_duplicate_vectors(
         raise ValueError("The cosine and the recall must lie between 0 and 1")
     label = F.col(label_column) if label_column else F.lit(0)
     given = rows.select(F.col(id_column).cast("long"), label, F.when(label.isNotNull(), F.col(vector_column)))
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     with workspace(rows.sparkSession) as keep:
         vectors = keep(one_vector_per_id(given.toDF("id", "label", "vector")))
         length, count = usual_length(vectors)

@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named, totals
-from footfall.llm.frames import carrying, restored, text_or_empty, workspace
+from footfall.llm.frames import carrying, prepare_workers, restored, text_or_empty, workspace
 from footfall.llm.logistic import fit_logistic
 from footfall.llm.words import distinct, gram_hashes, hash_lists, slices, word_hashes
-from footfall.sources.shipping import ship_library
 from footfall.sources.staging import Keep
 
 CLASSES = ("ordinary", "toxic")
@@ -103,7 +102,7 @@ def fit_toxicity(
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     known = known.where("label IN (0, 1)").groupBy("id").agg(*named(label="max(label)"))
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with workspace(docs.sparkSession) as keep:
         drawn = keep(_drawn(keep(known.join(texts.select("id"), "id", "left_semi")), max_documents, seed))
         examples = keep(_without_copies(texts.join(F.broadcast(drawn), "id")))
@@ -120,7 +119,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     on the whole text and on nothing else, so repeated rows score alike. For a text that is null or has no words,
     both are 0 and so is the score. Other columns pass through, unless they have the name of an output.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = carrying(docs, per_word=_log_likelihoods(docs.sparkSession, model, text_or_empty(F.col(text_column))))
     toxic, ordinary = F.col("per_word.toxic"), F.col("per_word.ordinary")
     chance = 1 / (1 + F.exp(-(model.slope * (toxic - ordinary) + model.intercept)))

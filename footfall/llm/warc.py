@@ -25,12 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from footfall.llm.frames import text_or_empty, with_group_totals, workspace
+from footfall.llm.frames import prepare_workers, text_or_empty, with_group_totals, workspace
 from footfall.llm.seekable import SeekableReader, SeekableWriter
 from footfall.llm.words import slices
 from footfall.operators.joins import shuffle_partitions
 from footfall.sources.folders import Folder
-from footfall.sources.shipping import ship_library
 from footfall.sources.staging import Keep
 from footfall.sources.tables import create_table
 
@@ -85,7 +84,7 @@ def write_archive(
     write = partial(
         _write_bundles, uri=folder.uri(), date=date, frame_bytes=frame_bytes, bundle_bytes=bundle_bytes, level=level
     )
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     with workspace(pages.sparkSession) as keep:
         revisits = _revisits(rows.where(F.length("payload") >= min_revisit_bytes), keep)
         records = rows.join(revisits, ["id", "content"], "left")
@@ -104,7 +103,7 @@ def read_archive(folder: Folder, where: Column | None = None) -> DataFrame:
     ``payload_digest`` (SHA-1 in base32), and the page and record that a revisit ``refers_to``. A revisit has the size
     and digest of the full payload but a null ``payload``. A payload that does not match its digest raises an error.
     """
-    ship_library(folder.spark)
+    prepare_workers(folder.spark)
     places = read_index(folder) if where is None else read_index(folder).where(where)
     # These few bytes stand for much reading, so their number of tasks is not left to their size.
     dealt = places.repartition(shuffle_partitions(places), "bundle", "frame")

@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 # What parts words. These are exactly the characters that \s matches in Spark's patterns.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def word_count(text: Column) -> Column:
@@ -35,7 +35,7 @@ def word_ranges(text: Column, ranges: Column) -> Column:
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of about two megabytes of text, which bounds what is computed from them at once."""
+    """Cut a batch into runs of about a megabyte of text, which bounds what is computed from them at once."""
     sizes = pc.binary_length(texts).to_numpy()
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
