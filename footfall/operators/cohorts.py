@@ -110,16 +110,11 @@ def with_memberships(rows: DataFrame, cohort: DataFrame, how: str = "inner") ->
 
 def per_task(rows: DataFrame, tasks: TaskBatch) -> DataFrame:
     """Each row of ``with_memberships`` once for every ``task_id`` in its list whose range covers its ``period``."""
-    return _within_range(rows.selectExpr("* EXCEPT (tasks)", "explode(tasks) AS task_id"), tasks)
+    return tasks.covering(rows.selectExpr("* EXCEPT (tasks)", "explode(tasks) AS task_id"))
 
 
-def session_rows(log: DataFrame, sessions: DataFrame, tasks: TaskBatch, *carried: str) -> DataFrame:
-    """For each row of ``sessions``, its ``task_id`` and ``carried`` columns with each log row in the task's range."""
-    # Both joins run in one stage, so a row is shuffled at most once, however many tasks hold its session.
-    wanted = sessions.select("task_id", "session_id", *carried)
-    rows = lookup_join(tasks.in_range(log.where(HAS_SESSION)), wanted, ["session_id"])
-    return _within_range(rows, tasks).selectExpr("task_id", *carried, *log.columns)
-
-
-def _within_range(rows: DataFrame, tasks: TaskBatch) -> DataFrame:
-    return tasks.attach(rows).where("period BETWEEN first_period AND last_period")
+def session_rows(log: DataFrame, sessions: DataFrame, tasks: TaskBatch) -> DataFrame:
+    """For each row of ``sessions``, that session's log rows in its task's range, unchanged and led by ``task_id``."""
+    # A row is shuffled at most once, however many tasks hold its session.
+    rows = lookup_join(tasks.in_range(log.where(HAS_SESSION)), sessions.select("task_id", "session_id"), ["session_id"])
+    return tasks.covering(rows).selectExpr("task_id", *log.columns)

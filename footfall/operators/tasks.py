@@ -149,15 +149,9 @@ class TaskBatch:
     @cached_property
     def frame(self) -> DataFrame:
         """One row per task: its id, its ``first_period`` and ``last_period``, and its filters."""
-        after = {cut: index + 1 for index, cut in enumerate(self._cuts)}
         rows = [
-            {
-                **task.asDict(),
-                "wanted_sex": task.sex,
-                "first_period": after[task.start_date, "<"],
-                "last_period": after[task.end_date, "<="] - 1 if task.end_date else len(self._cuts),
-            }
-            for task in self.rows
+            {**task.asDict(), "wanted_sex": task.sex, "first_period": periods.start, "last_period": periods.stop - 1}
+            for task, periods in zip(self.rows, self._periods)
         ]
         columns = {"task_id": "bigint", "first_period": "int", "last_period": "int", **_FILTER_COLUMNS}
         return literal_table(self.spark, columns, rows)
@@ -178,15 +172,26 @@ class TaskBatch:
         )
         return rows.join(F.broadcast(by_period), "period")
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Rows that have a ``task_id``, with that task's columns of ``frame``."""
-        return rows.join(F.broadcast(self.frame), "task_id")
+    def covering(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``period`` lies in the range of their ``task_id``."""
+        by_period = (
+            ", ".join(f"{task_id:d}L" for task_id, periods in zip(self.ids, self._periods) if period in periods)
+            for period in range(len(self._cuts) + 1)
+        )
+        lists = ", ".join(f"CAST(array({ids}) AS ARRAY<BIGINT>)" for ids in by_period)
+        return rows.where(f"array_contains(array({lists})[period], task_id)")
 
     def for_every_task(self, counts: DataFrame) -> DataFrame:
         """Counts by ``task_id``, completed with zeros for the tasks that have none."""
         zeros = (f"coalesce(`{name}`, 0) AS `{name}`" for name in counts.columns if name != "task_id")
         return self.frame.select("task_id").join(counts, "task_id", "left").selectExpr("task_id", *zeros)
 
+    @cached_property
+    def _periods(self) -> list[range]:
+        """The periods of each task's range."""
+        after = {cut: index + 1 for index, cut in enumerate(self._cuts)} | {(None, "<="): len(self._cuts) + 1}
+        return [range(after[task.start_date, "<"], after[task.end_date, "<="]) for task in self.rows]
+
     def _period(self, low: int, high: int) -> str:
         """A binary search for the period of the column ``date``, known to be between ``low`` and ``high``."""
         if low == high:

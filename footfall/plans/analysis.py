@@ -100,7 +100,7 @@ class Analysis:
         return keep(sampling.draw_cohort_sample(self.cohort, self.settings.sample_size, self.settings.seed, keep))
 
     def sample_details(self) -> DataFrame:
-        return self._details(results.SAMPLE_DETAILS)
+        return cohorts.session_rows(self._fetched_rows, self.drawn_sessions, self.tasks)
 
     def sample(self) -> DataFrame:
         return sampling.describe_sample(self.drawn_sessions, self.sample_details())
@@ -117,8 +117,8 @@ class Analysis:
     def top_category_clicks(self) -> DataFrame:
         """Clicks per top category and cohort session. Other categories are dropped before any shuffle."""
         wanted = self.top_categories.select("task_id", "category_id")
-        clicks = lookup_join(self._activity.where("click_count > 0"), wanted, ["category_id"], "left_semi")
-        of_tasks = lookup_join(cohorts.per_task(clicks, self.tasks), wanted, wanted.columns, "left_semi")
+        clicks = cohorts.per_task(self._activity.where("click_count > 0"), self.tasks)
+        of_tasks = lookup_join(clicks, wanted, wanted.columns, "left_semi")
         return of_tasks.groupBy("task_id", "category_id", "session_id").agg(*totals("click_count"))
 
     @_computed_once
@@ -128,7 +128,7 @@ class Analysis:
 
     def top_details(self) -> DataFrame:
         """The rows of the top sessions, once for every category in which a session ranks."""
-        return self._details(results.TOP_DETAILS)
+        return cohorts.session_rows(self._fetched_rows, self.top_sessions, self.tasks)
 
     def rows_of(self, table: TaskTable) -> DataFrame:
         """What these tasks store in one of the result tables."""
@@ -139,7 +139,7 @@ class Analysis:
             results.TOP_SESSIONS: lambda: self.top_sessions,
             results.SAMPLE_DETAILS: self.sample_details,
             results.TOP_DETAILS: self.top_details,
-            results.DETAILS: lambda: self._fetched_rows,
+            results.DETAILS: lambda: self.sample_details().unionByName(self.top_details()),
         }
         return table.shape(sources[table]())
 
@@ -162,19 +162,14 @@ class Analysis:
 
     @_computed_once
     def _fetched_rows(self) -> DataFrame:
-        """The log rows of the sampled and the top sessions, as far as they are wanted, with their ``origin``."""
-        chosen = {}
-        if self._wanted(results.SAMPLE, results.SAMPLE_DETAILS):
-            chosen[results.SAMPLE_DETAILS.origin] = self.drawn_sessions
+        """What the detail tables read: the log itself if only one does, else its rows of the chosen sessions."""
+        if self._wanted(results.SAMPLE, results.SAMPLE_DETAILS, results.TOP_DETAILS) < 2:
+            return self.shop.log
+        chosen = self.drawn_sessions.select("session_id")
         if self._wanted(results.TOP_DETAILS):
-            chosen[results.TOP_DETAILS.origin] = self.top_sessions
-        sessions = (each.selectExpr("task_id", "session_id", f"'{name}' AS origin") for name, each in chosen.items())
-        rows = cohorts.session_rows(self.shop.log, reduce(DataFrame.union, sessions), self.tasks, "origin")
-        readers = self._wanted(results.SAMPLE, results.SAMPLE_DETAILS, results.TOP_DETAILS)
-        return self.keep(rows) if readers > 1 else rows
-
-    def _details(self, table: TaskTable) -> DataFrame:
-        return self._fetched_rows.where(f"origin = '{table.origin}'").drop("origin")
+            chosen = chosen.union(self.top_sessions.select("session_id"))
+        rows = lookup_join(self.tasks.in_range(self.shop.log), chosen, ["session_id"], "left_semi")
+        return self.keep(rows.selectExpr(*self.shop.log.columns))
 
     def _stage_per_task(self, frame: DataFrame, rows_per_task: int) -> DataFrame:
         return stage(frame, max_rows=rows_per_task * len(self.tasks.ids))

@@ -17,6 +17,8 @@ _ONE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
     # Lets a file of a few megabytes be read by more than one core.
     "spark.sql.files.openCostInBytes": "1m",
+    # Condensed rows are few but are repeated per task after their shuffle, so even small shuffles keep all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
