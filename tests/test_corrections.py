@@ -58,7 +58,8 @@ def test_a_backfill_shows_what_changed_and_spares_other_tasks(spark, recovering_
 
 def test_new_rankings_are_those_of_the_whole_corrected_log(spark, unruly_shop, folder, tmp_path, without_broadcast):
     def table(statement):
-        return connect(unruly_shop).execute(statement).to_arrow_table().to_pylist()
+        with connect(unruly_shop) as connection:
+            return connection.sql(statement).to_arrow_table().to_pylist()
 
     recovered = table("SELECT DISTINCT * FROM action_backfill")
     log = table("FROM user_visit_action") + recovered
