@@ -27,11 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.llm.frames import carrying, prepare_workers, restored, text_or_empty
+from footfall.llm.splitting import SPLIT_PATTERN, split_texts
 from footfall.llm.words import slices
 
-# The usual pattern of byte-level vocabularies; each match is encoded on its own.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _MAX_FILE_BYTES = 64 << 20
 _MEMO_ENTRIES = 340_000
 _MEMO_RESULT_BYTES = 64
@@ -136,14 +134,14 @@ class Codec:
             self._automaton.add_word(token, (rank, len(token)))
         self._automaton.make_automaton()
         self._bytes = pa.array([token and token.encode("latin-1") for token in self._tokens], pa.binary())
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._pattern = regex.compile(vocabulary.pattern)
         self._pieces = _Memo(self._encode_piece, lambda ids: len(ids) <= _MEMO_RESULT_BYTES)
         self._history = cache(self._merge_history)
         self._compatible = _Memo(self._stay_apart)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        packed = [b"".join(map(self._pieces.__getitem__, self._split(text))) for text in texts.to_pylist()]
+        packed = [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in split_texts(texts, self._pattern)]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays((np.cumsum([0, *map(len, packed)]) // ids.itemsize).astype(np.int32), ids)
 

@@ -3,13 +3,17 @@
 import base64
 import hashlib
 import random
+import sys
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings, strategies
 
 from footfall.llm import queries
 from footfall.llm.bpe import Codec, Vocabulary, decode, encode
+from footfall.llm.splitting import split_texts
 from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import documents, passed_through, table
@@ -33,6 +37,25 @@ def test_any_text_gets_the_ids_of_merging_and_decodes_back(codec, merge, text):
     assert codec.decode(ids).to_pylist() == [text.encode()]
 
 
+@pytest.mark.parametrize("character_class", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_code_point_is_in_the_classes_that_the_library_puts_it_in(vocabulary, character_class):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    library = brute_force.merging_encoder(replace(vocabulary, pattern=character_class))
+    (pieces,) = split_texts(pa.array([everything]), regex.compile(character_class))
+    assert not set("".join(pieces)) ^ set(library.decode(library.encode_ordinary(everything)))
+
+
+def test_letters_of_later_unicode_versions_are_symbols(codec, merge):
+    texts = ["it\u088f's", "plain's", "\U000323b0'll 1\U00011de0't"]
+    assert codec.encode(pa.array(texts)).to_pylist() == [merge(text) for text in texts]
+
+
+def test_a_pattern_with_groups_loses_no_text(vocabulary):
+    grouped = replace(vocabulary, pattern=r"'(s|t)|\w+|\W")
+    expected = brute_force.merging_encoder(grouped).encode_ordinary("it's here")
+    assert Codec(grouped).encode(pa.array(["it's here"])).to_pylist() == [expected]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_ranks_in_any_order_with_tokens_that_merging_cannot_reach(seed):
     chance = random.Random(seed)
