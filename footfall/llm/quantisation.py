@@ -25,7 +25,7 @@ _ROTATION_STEPS = 20
 _BUCKET_ROWS = 64
 _KEY_BITS = range(6, 31)
 _MAX_TABLES = 256
-_MIN_CODE_BITS = 192
+_SIGNATURE_BITS = 192
 
 
 def near_duplicate_vectors(
@@ -73,12 +73,16 @@ def near_duplicate_vectors(
 
 @dataclass(frozen=True)
 class BinaryCoder:
-    """Gives a vector a code, cut into keys of which the first are for ``tables``. Candidates lie within ``radius``."""
+    """Gives a vector a code, cut into keys of which the first are for ``tables``.
+
+    The first ``signature_keys`` are also its signature, and the signatures of candidates lie within ``radius``.
+    """
 
     centre: np.ndarray
     directions: np.ndarray
     key_bits: int
     tables: int
+    signature_keys: int
     radius: int
 
     @classmethod
@@ -100,11 +104,13 @@ class BinaryCoder:
         needed = {bits: math.ceil(math.log1p(-recall) / math.log1p(-((1 - flip) ** bits))) for bits in _KEY_BITS}
         useful = (bits for bits in _KEY_BITS if _BUCKET_ROWS << bits <= 2 * rows and needed[bits] <= _MAX_TABLES)
         key_bits = max(useful, default=_KEY_BITS[0])
-        bits = key_bits * max(needed[key_bits], math.ceil(_MIN_CODE_BITS / key_bits))
+        tables, signature_keys = needed[key_bits], math.ceil(_SIGNATURE_BITS / key_bits)
+        bits = key_bits * max(tables, signature_keys)
         while directions.shape[1] < bits:
             directions = np.hstack([directions, principal @ learn_rotation(centred @ principal, random)])
-        radius = math.ceil(bits * flip + 5 * math.sqrt(bits * flip * (1 - flip)))
-        return cls(centre, directions[:, :bits], key_bits, needed[key_bits], radius)
+        flips = key_bits * signature_keys * flip
+        radius = math.ceil(flips + 5 * math.sqrt(flips * (1 - flip)))
+        return cls(centre, directions[:, :bits], key_bits, tables, signature_keys, radius)
 
     def bits(self, matrix: np.ndarray) -> np.ndarray:
         return (unit_rows(matrix) - self.centre) @ self.directions > 0
@@ -137,8 +143,12 @@ def _fit(nodes: DataFrame, min_cosine: float, recall: float, sample_rows: int, s
 
 
 def _search(nodes: DataFrame, coder: BinaryCoder, min_cosine: float, capacity: int, keep: Keep) -> DataFrame:
-    """Tile reports of the links. The tables hold codes only; a vector travels just to where it has a candidate."""
-    key_bits, radius = coder.key_bits, coder.radius
+    """Tile reports of the links. A vector and its whole code travel just to where it has a candidate.
+
+    The tables hold signatures only, so an entry has the same size however many tables there are. Close vectors, which
+    meet in many tables, nearly always share a key of their signatures too, and are shortlisted in the first alone.
+    """
+    key_bits = coder.key_bits
 
     @F.arrow_udf("array<int>")
     def keys_of(vectors: pa.Array) -> pa.Array:
@@ -147,26 +157,36 @@ def _search(nodes: DataFrame, coder: BinaryCoder, min_cosine: float, capacity: i
         return pa.FixedSizeListArray.from_arrays(keys.ravel(), keys.shape[1]).cast(pa.list_(pa.int32()))
 
     def shortlist(tile: pa.Table) -> pa.Table:
-        return tile.take(np.flatnonzero(np.bincount(_candidates(tile, key_bits, radius).ravel(), minlength=1)))
+        return tile.take(np.flatnonzero(np.bincount(_candidates(tile, coder).ravel(), minlength=1)))
 
     def rerank(tile: pa.Table) -> pa.Table:
-        pairs, units = _candidates(tile, key_bits, radius), unit_rows(as_matrix(tile["vector"]))
+        pairs, units = _candidates(tile, coder), unit_rows(as_matrix(tile["vector"]))
         return linking.tile_report(tile, pairs[:, (units @ units.T)[pairs[0], pairs[1]] >= min_cosine])
 
-    codes = keep(nodes.select("id", "label", keys_of("vector").alias("keys")))
-    entries = codes.selectExpr("*", f"posexplode(slice(keys, 1, {coder.tables})) AS (table_number, key)")
-    buckets = linking.whole_areas(entries.selectExpr("id", "keys", "struct(label, table_number, key) AS area"))
-    tiles = linking.in_tiles(linking.with_loads(buckets, "1"), capacity)
-    shortlisted = tiles.groupBy(*REGION).applyInArrow(shortlist, tiles.schema)
-    return shortlisted.join(nodes.drop("label"), "id").groupBy(*REGION).applyInArrow(rerank, linking.TILE_REPORT)
+    coded = keep(nodes.withColumn("keys", keys_of("vector")))
+    tiles = linking.in_tiles(linking.with_loads(linking.whole_areas(table_entries(coded, coder)), "1"), capacity)
+    shortlisted = tiles.groupBy(*REGION).applyInArrow(shortlist, tiles.schema).drop("keys")
+    return shortlisted.join(coded.drop("label"), "id").groupBy(*REGION).applyInArrow(rerank, linking.TILE_REPORT)
+
+
+def table_entries(coded: DataFrame, coder: BinaryCoder) -> DataFrame:
+    """Each ``id`` once for every table, with its bucket there as ``area``, and of its ``keys`` only the signature."""
+    entries = coded.selectExpr(
+        "id",
+        "label",
+        f"slice(keys, 1, {coder.signature_keys}) AS signature",
+        f"posexplode(slice(keys, 1, {coder.tables})) AS (table_number, key)",
+    )
+    return entries.selectExpr("id", "signature AS keys", "struct(label, table_number, key) AS area")
 
 
-def _candidates(tile: pa.Table, key_bits: int, radius: int) -> np.ndarray:
-    """The pairs of a tile whose codes are within the Hamming radius and that met in no earlier table."""
+def _candidates(tile: pa.Table, coder: BinaryCoder) -> np.ndarray:
+    """The pairs of a tile that are within the Hamming radius, unless their keys show an earlier meeting."""
     keys = as_matrix(tile["keys"]).astype(np.int32)
-    signs = (((keys[:, :, None] >> np.arange(key_bits, dtype=np.int32)) & 1) * 2 - 1).reshape(len(keys), -1)
+    bits = (keys[:, : coder.signature_keys, None] >> np.arange(coder.key_bits, dtype=np.int32)) & 1
+    signs = (bits * 2 - 1).reshape(len(keys), -1).astype(np.float32)
     left, right = linking.sides_of(tile)
-    close = signs[left].astype(np.float32) @ signs[right].astype(np.float32).T >= signs.shape[1] - 2 * radius
+    close = signs[left] @ signs[right].T >= signs.shape[1] - 2 * coder.radius
     pairs = linking.pairs_where(close, left, right)
     for earlier in keys.T[: tile["area"][0]["table_number"].as_py()] if pairs.size else ():
         pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]

@@ -8,7 +8,7 @@ import pytest
 
 from footfall.llm import queries
 from footfall.llm.forest import PrefixForest, nearest_neighbours
-from footfall.llm.quantisation import learn_rotation, near_duplicate_vectors
+from footfall.llm.quantisation import BinaryCoder, learn_rotation, near_duplicate_vectors, table_entries
 from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import table
@@ -42,6 +42,24 @@ def test_links_near_the_threshold_are_found_once_and_none_below_it(spark, withou
     assert np.mean([(row.component_id, row.n_links) == expected[row.vec_id] for row in found]) > 0.97
 
 
+def test_pairs_that_meet_only_in_tables_beyond_the_signature_count_once(spark):
+    chance = np.random.default_rng(6)
+    ones, others = np.split(np.linalg.qr(chance.standard_normal((64, 64)))[0], 2)
+    matrix = np.vstack([ones, 0.21 * ones + math.sqrt(1 - 0.21**2) * others])
+    coder = BinaryCoder.fit(matrix, len(matrix), 0.2, 0.995, seed=0)
+    assert coder.tables > 2 * coder.signature_keys
+    found = near_duplicate_vectors(vectors(spark, matrix, np.zeros(64, int)), min_cosine=0.2).collect()
+    assert max(row.n_links for row in found) == 1
+    assert np.mean([(row.n_links, row.component_id) == (1, row.vec_id % 32) for row in found]) > 0.9
+
+
+def test_table_entries_do_not_grow_with_the_number_of_tables(spark):
+    coder = BinaryCoder.fit(np.random.default_rng(7).standard_normal((200, 64)), 10**9, 0.93, 0.995, seed=0)
+    coded = spark.range(1).selectExpr("id", "0 AS label", f"sequence(1, {coder.tables}) AS keys")
+    assert coder.tables > 100
+    assert rows_of(table_entries(coded, coder), "size(keys)") == [(8,)] * coder.tables
+
+
 def test_rotation_lowers_the_quantisation_error():
     points = np.random.default_rng(2).standard_normal((500, 16)) * np.linspace(0.1, 2, 16)
     random, learnt = (learn_rotation(points, np.random.default_rng(3), steps) for steps in (0, 20))
