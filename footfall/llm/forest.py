@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.frames import prepare_workers, settle, workspace
 from footfall.llm.vectors import as_matrix, one_vector_per_id, unit_rows, usual_length
+from footfall.operators.joins import shuffle_partitions
 from footfall.operators.ranking import top_rows
 
 _HASH_BITS = 48
@@ -38,7 +40,8 @@ def nearest_neighbours(
 
     Rows are dealt by id into shards of about ``shard_values`` components, so copies of one vector cannot crowd a
     task, and the queries visit each shard's forest in blocks of that size. A forest measures itself against brute
-    force on 64 of its queries, and ascends as far as it takes to reach ``recall`` on them.
+    force on 64 of its queries, and ascends as far as it takes to reach ``recall`` on them. Blocks go in waves that
+    just fill the shuffle partitions, so the shuffle files on disk do not grow with the number of queries.
 
     A vector takes no part if it is null, empty or zero, has a null or non-finite component, or has not the commonest
     length of the rows; nor does a row without an id. Rows that share an id are one vector. Other columns are ignored.
@@ -57,22 +60,26 @@ def nearest_neighbours(
         length, count = usual_length(indexed)
         asking = keep(vectors_of(queries).where(F.size("vector") == length))
         shards, blocks = (max(math.ceil(size * length / shard_values), 1) for size in (count, asking.count()))
-        cells = _dealt(indexed.where(F.size("vector") == length), False, ("shard", shards), ("block", blocks))
-        cells = cells.unionByName(_dealt(asking, True, ("block", blocks), ("shard", shards)))
-        found = cells.groupBy("shard", "block").applyInArrow(search, "query_id long, id long, score double")
-        nearest = settle(top_rows(found, ["query_id"], ["score DESC", "id"], neighbours, "rank"))
-    return nearest.select("query_id", "rank", F.col("id").alias(id_column), "score")
-
-
-def _dealt(vectors: DataFrame, asks: bool, among: tuple[str, int], to_all: tuple[str, int]) -> DataFrame:
-    """Each vector in one part of the first kind and in all parts of the second; a kind is a name and a number."""
-    return vectors.selectExpr(
-        "*",
-        f"{asks} AS asks",
-        "xxhash64(id) AS draw",
-        f"CAST(pmod(xxhash64(id), {among[1]}) AS INT) AS {among[0]}",
-        f"explode(sequence(0, {to_all[1] - 1})) AS {to_all[0]}",
-    )
+        indexed = _dealt(indexed.where(F.size("vector") == length), "shard", shards)
+        asking = _dealt(asking, "block", blocks)
+        answers, at_once = [], max(shuffle_partitions(rows) // shards, 1)
+        for first in range(0, blocks, at_once):
+            cells = _cells(indexed, shards, asking, range(blocks)[first : first + at_once])
+            found = cells.groupBy("shard", "block").applyInArrow(search, "query_id long, id long, score double")
+            answers.append(settle(top_rows(found, ["query_id"], ["score DESC", "id"], neighbours, "rank")))
+    return reduce(DataFrame.union, answers).select("query_id", "rank", F.col("id").alias(id_column), "score")
+
+
+def _dealt(vectors: DataFrame, part: str, parts: int) -> DataFrame:
+    """Each vector with its random ``draw``, and the number of the ``part`` that this puts it in."""
+    return vectors.selectExpr("*", "xxhash64(id) AS draw", f"CAST(pmod(xxhash64(id), {parts}) AS INT) AS {part}")
+
+
+def _cells(indexed: DataFrame, shards: int, asking: DataFrame, wave: range) -> DataFrame:
+    """The rows of each shard beside the queries of each block of a wave."""
+    rows = indexed.selectExpr("*", "false AS asks", f"explode(sequence({wave[0]}, {wave[-1]})) AS block")
+    queries = asking.where(f"block BETWEEN {wave[0]} AND {wave[-1]}")
+    return rows.unionByName(queries.selectExpr("*", "true AS asks", f"explode(sequence(0, {shards - 1})) AS shard"))
 
 
 class PrefixForest:

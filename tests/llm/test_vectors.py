@@ -100,6 +100,17 @@ def test_recall_with_uneven_lengths_many_copies_and_several_shards(spark):
     assert recall_of(result, range(6000), matrix) >= 0.9
 
 
+def test_queries_in_several_waves_are_each_answered_once(spark, settings):
+    settings("spark.sql.shuffle.partitions", 4)
+    matrix = np.random.default_rng(8).standard_normal((100, 4))
+    everyone = vectors(spark, matrix, np.zeros(100, int))
+    # Two shards and five blocks make two full waves and a short one.
+    found = nearest_neighbours(everyone.where("vec_id < 21"), everyone, shard_values=4 * 20)
+    ranked = [[row for row in np.argsort(-matrix[:21] @ matrix[query]) if row != query][:20] for query in range(100)]
+    expected = [(query, rank, row) for query, best in enumerate(ranked) for rank, row in enumerate(best, 1)]
+    assert rows_of(found, "query_id", "rank", "vec_id") == expected
+
+
 def test_a_forest_ascends_no_further_than_its_budget_asks():
     chance = np.random.default_rng(5)
     matrix = np.repeat(np.eye(50), 40, axis=0) + 0.02 * chance.standard_normal((2000, 50))
