@@ -42,7 +42,8 @@ def find_robots(actions: DataFrame, min_rows: int = 61) -> DataFrame:
 
 def ranking_without(actions: DataFrame, robots: DataFrame) -> DataFrame:
     """Every category's counts and rank without the sessions in ``robots``, beside its rank with them."""
-    flagged = lookup_join(actions, robots.selectExpr("session_id", "true AS is_robot"), ["session_id"], "left")
+    flags = robots.selectExpr("session_id", "true AS is_robot")
+    flagged = lookup_join(actions, flags, ["session_id"], "left", spread="click_category_id")
     counts = (
         categories.touches(flagged, ["is_robot"])
         .groupBy("category_id")
@@ -61,7 +62,8 @@ def best_by_city(actions: DataFrame, users: DataFrame, limit: int = TOP_LIMIT) -
     """Each city's first categories, where all of a session's actions count for the city of its user."""
     cities = users.where("city <> ''").select("user_id", "city")
     located = lookup_join(form_sessions(actions), cities, ["user_id"], skew_like=actions).select("session_id", "city")
-    counts = categories.count_categories(lookup_join(actions, stage(located), ["session_id"]), ["city"])
+    with_city = lookup_join(actions, stage(located), ["session_id"], spread="click_category_id")
+    counts = categories.count_categories(with_city, ["city"])
     return categories.best_categories(counts, ["city"], limit)
 
 

@@ -27,7 +27,7 @@ def unbought_favourites(actions: DataFrame, accounts: DataFrame, min_sessions: i
     looks = actions.where(f"{HAS_USER} AND {HAS_SESSION} AND click_product_id IS NOT NULL")
     looks = looks.selectExpr("user_id", "click_product_id AS product_id", "session_id", "action_time")
     interests = (
-        lookup_join(timed(looks), last_bought, _INTEREST, "left", skew_like=looks)
+        lookup_join(timed(looks), last_bought, _INTEREST, "left", skew_like=looks, spread="session_id")
         .where("bought_at IS NULL OR moment > bought_at")
         .groupBy(*_INTEREST)
         .agg(
@@ -39,6 +39,6 @@ def unbought_favourites(actions: DataFrame, accounts: DataFrame, min_sessions: i
         )
         .where(f"sessions >= {min_sessions:d}")
     )
-    wanted = stage(lookup_join(interests, accounts, ["user_id"], "left_semi", keep=stage))
+    wanted = stage(lookup_join(interests, accounts, ["user_id"], "left_semi", keep=stage, spread="product_id"))
     ranked = rank_in_groups(wanted, ["user_id"], ["sessions DESC", "last_look DESC", "product_id"], "product_rank")
     return ranked.select("user_id", "product_rank", "product_id", "sessions", "first_look", "last_look")

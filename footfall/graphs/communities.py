@@ -56,7 +56,7 @@ def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, has_turn: str) -
     ``worth`` is what a node added before the move. Its sum is ``total`` times the modularity, up to a constant.
     """
     links = edges.where("source <> target").withColumnRenamed("source", "node")
-    offered = lookup_join(links, nodes.selectExpr("node AS target", "community AS option"), ["target"])
+    offered = lookup_join(links, nodes.selectExpr("node AS target", "community AS option"), ["target"], spread="node")
     options = (
         offered.select("node", "option", "weight")
         .union(nodes.selectExpr("node", "community", "0L"))

@@ -42,9 +42,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         around = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
         smallest = named(component=f"min_by(component, xxhash64({len(merges)}, component))")
         one_link = around.toDF("near", "component").groupBy("near").agg(*smallest)
-        merges.append(stage(lookup_join(around, stage(one_link), ["near"]).groupBy("node").agg(*smallest)))
-        for end in ("a", "b"):
-            relabelled = lookup_join(links, merges[-1].toDF(end, "merged"), [end])
+        two_links = lookup_join(around, stage(one_link), ["near"], spread="node")
+        merges.append(stage(two_links.groupBy("node").agg(*smallest)))
+        for end, other_end in ("ab", "ba"):
+            relabelled = lookup_join(links, merges[-1].toDF(end, "merged"), [end], spread=other_end)
             links = relabelled.drop(end).withColumnRenamed("merged", end)
 
     labels = merges.pop() if merges else links.toDF("node", "component")

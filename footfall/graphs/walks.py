@@ -32,7 +32,7 @@ def pagerank(actions: DataFrame, damping: float = 0.85, tolerance: float = 2e-8)
     nodes = stage(
         moves.selectExpr(ends).where("node IS NOT NULL").groupBy("node").agg(*totals("in_weight", "out_weight"))
     )
-    followed = lookup_join(moves, nodes.selectExpr("node AS source", "out_weight"), ["source"])
+    followed = lookup_join(moves, nodes.selectExpr("node AS source", "out_weight"), ["source"], spread="target")
     flows = Flows(followed.selectExpr("source", "target", f"{damping}D * weight / out_weight"), nodes, constant="1D")
 
     visits = _fixed_point(flows, nodes.selectExpr("node", "1D AS value"), tolerance)
@@ -56,7 +56,8 @@ def order_chances(actions: DataFrame, max_moves: int = 20) -> DataFrame:
         .selectExpr("node", "clicks", "orders / clicks AS direct_chance")
     )
     # Chances flow backwards, from the product that is moved to.
-    onward = lookup_join(moves.where("target IS NOT NULL"), products.selectExpr("node AS source", "clicks"), ["source"])
+    sources = products.selectExpr("node AS source", "clicks")
+    onward = lookup_join(moves.where("target IS NOT NULL"), sources, ["source"], spread="target")
     flows = Flows(onward.selectExpr("target", "source", "weight / clicks"), products, constant="direct_chance")
 
     chances = products.selectExpr("node", "direct_chance AS value")

@@ -62,7 +62,7 @@ def screen_parts(
     only after their last shuffle, and a hot session has no more parts than the tasks have periods and values.
     """
     known = profiles(users).selectExpr("*", "true AS has_profile")
-    profiled = lookup_join(parts, known, ["user_id"], "left", keep=keep)
+    profiled = lookup_join(parts, known, ["user_id"], "left", keep=keep, spread="session_id")
     return (
         tasks.fan_out(profiled.repartition("session_id"))
         .groupBy("task_id", "session_id", *by)
@@ -85,7 +85,7 @@ def select_cohort(screened: DataFrame, filters: tuple[str, ...] = FILTERS) -> Da
 
 def with_profiles(cohort: DataFrame, users: DataFrame, keep: Keep = stage) -> DataFrame:
     """A cohort with the age, profession, city and sex of each session's user."""
-    profiled = lookup_join(cohort, profiles(users), ["user_id"], keep=keep)
+    profiled = lookup_join(cohort, profiles(users), ["user_id"], keep=keep, spread="session_id")
     return profiled.selectExpr(*_IDS, *PROFILE_COLUMNS, *_MEASURES)
 
 
@@ -116,5 +116,6 @@ def per_task(rows: DataFrame, tasks: TaskBatch) -> DataFrame:
 def session_rows(log: DataFrame, sessions: DataFrame, tasks: TaskBatch) -> DataFrame:
     """For each row of ``sessions``, that session's log rows in its task's range, unchanged and led by ``task_id``."""
     # A row is shuffled at most once, however many tasks hold its session.
-    rows = lookup_join(tasks.in_range(log.where(HAS_SESSION)), sessions.select("task_id", "session_id"), ["session_id"])
+    wanted = sessions.select("task_id", "session_id")
+    rows = lookup_join(tasks.in_range(log.where(HAS_SESSION)), wanted, ["session_id"], spread="action_time")
     return tasks.covering(rows).selectExpr("task_id", *log.columns)

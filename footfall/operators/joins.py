@@ -28,6 +28,7 @@ def lookup_join(
     how: str = "inner",
     skew_like: DataFrame | None = None,
     keep: Keep | None = None,
+    spread: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a smaller ``lookup``; ``how`` is inner, left, left_semi or left_anti.
 
@@ -36,7 +37,12 @@ def lookup_join(
 
     Hot keys are found in a sample of ``rows``. If these are costly to compute twice, ``skew_like`` can name a cheaper
     frame with the same hot keys, or ``keep`` can store them first.
+
+    A hot key is split by the partitions that its rows come from. If ``spread`` names a column in which these rows
+    differ, it is split by that too, and so just as evenly when all of them lie in one partition.
     """
+    if spread and spread not in rows.columns:
+        raise ValueError(f"The rows have no column {spread} to spread a hot key by")
     on, plan = list(on), lookup._jdf.queryExecution().optimizedPlan()
     size = int(str(plan.stats().sizeInBytes()))
     if size <= _LITERAL_BYTES and _is_literal(plan):
@@ -49,7 +55,8 @@ def lookup_join(
     if ways is None:
         return rows.join(lookup, on, how)
     # The partition number parts even identical rows and, unlike a random salt, is the same when a task is retried.
-    salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {ways}) AS salt")
+    piece = f"hash(spark_partition_id(), {spread})" if spread else "spark_partition_id()"
+    salted = rows.selectExpr("*", f"pmod({piece}, {ways}) AS salt")
     return salted.join(with_every_salt(lookup, ways), [*on, "salt"], how).drop("salt")
 
 

@@ -46,5 +46,5 @@ def rank_in_groups(frame: DataFrame, by: Sequence[str], order: Sequence[str], ra
     """Number all rows of each group from 1 in ``order``. A large group is sorted by as many tasks as it needs."""
     numbered = rank_all(frame, [*by, *order], "overall", "BIGINT")
     starts = numbered.groupBy(*by).agg(*named(group_start="min(overall)"))
-    placed = lookup_join(numbered, starts, by)
+    placed = lookup_join(numbered, starts, by, spread="overall")
     return placed.selectExpr(*frame.columns, f"CAST(overall - group_start + 1 AS INT) AS {rank}")

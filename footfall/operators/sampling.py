@@ -96,7 +96,7 @@ def draw_full_sample(sessions: DataFrame, size: int = 1000, seed: int = DEFAULT_
 
 def _draw(candidates: DataFrame, quotas: DataFrame, stratum: Sequence[str], size: int, seed: int) -> DataFrame:
     """The ``quota`` candidates of each stratum with the smallest tickets, numbered by session id in ``draw_no``."""
-    entered = lookup_join(candidates, quotas, stratum).selectExpr(
+    entered = lookup_join(candidates, quotas, stratum, spread="session_id").selectExpr(
         "*", f"md5(concat('{seed:d}:', session_id)) AS ticket"
     )
     winners = top_rows(entered, stratum, ["ticket", "session_id"], size, "place").where("place <= quota")

@@ -102,8 +102,8 @@ def erase(log: DataFrame, users: DataFrame, changes: DataFrame, folder: Folder)
     guests = guests.agg(*named(user_id="min(user_id)", rows=f"sum(IF({HAS_USER}, 0, rows))")).where("rows > 0")
     inherited = stage(lookup_join(guests, closed, ["user_id"], "left_semi", skew_like=parts))
 
-    kept_rows = lookup_join(log.where(HAS_USER), closed, ["user_id"], "left_anti").unionByName(
-        lookup_join(log.where(f"NOT {HAS_USER}"), inherited, ["session_id"], "left_anti")
+    kept_rows = lookup_join(log.where(HAS_USER), closed, ["user_id"], "left_anti", spread="action_time").unionByName(
+        lookup_join(log.where(f"NOT {HAS_USER}"), inherited, ["session_id"], "left_anti", spread="action_time")
     )
     kept_log = create_log(kept_rows.select(log.columns), table_in(folder, schemas.LOG))
     kept_users = create_table(users.join(closed, "user_id", "left_anti"), table_in(folder, schemas.USERS))

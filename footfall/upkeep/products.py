@@ -62,6 +62,7 @@ def derive_catalog(actions: DataFrame, folder: Folder) -> DataFrame:
         ),
         folder / "products",
     )
-    disputed = lookup_join(seen, products.where("misfiled > 0").select("product_id", "category_id"), ["product_id"])
+    doubtful = products.where("misfiled > 0").select("product_id", "category_id")
+    disputed = lookup_join(seen, doubtful, ["product_id"], spread="session_id")
     replace_table(disputed.where("named_category_id <> category_id"), folder / "misfiled")
     return products

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from footfall.crosscheck import sql_for
+from footfall.operators import joins
 from footfall.plans import steps
 from footfall.registry import all_queries
 from tests.comparing import assert_matches_sql
@@ -52,3 +53,23 @@ class TestWhenNothingFitsABroadcast:
 def test_realistic_rows_when_nothing_fits_a_broadcast(spark, small_shop, without_broadcast, name):
     query = STATED[name]
     assert assert_matches_sql(query, query(spark, small_shop), small_shop) > 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "task_cohort",
+        "cohort_actions",
+        "erase_closed_accounts",
+        "linked_accounts",
+        "full_size_session_sample",
+        "retargeting_list",
+        "robot_free_category_ranking",
+        "top_categories_by_city",
+        "derive_product_catalog",
+    ],
+)
+def test_odd_rows_when_every_key_is_hot(spark, unruly_shop, without_broadcast, monkeypatch, name):
+    monkeypatch.setattr(joins, "hot_key_ways", lambda rows, on: "3")
+    query = STATED[name]
+    assert assert_matches_sql(query, query(spark, unruly_shop), unruly_shop) > 0

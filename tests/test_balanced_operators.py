@@ -36,6 +36,21 @@ def test_a_salted_join_spreads_copies_and_nulls(spark, skewed, without_broadcast
     assert max(sizes.values()) < 30_000 / 5
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_spread_by_another_column(spark, without_broadcast, settings):
+    settings("spark.sql.shuffle.partitions", 16)
+    settings("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(30_000, numPartitions=3).selectExpr("id", "IF(id < 10000, 0, id) AS key")
+    lookup = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
+    joined = lookup_join(rows, lookup, ["key"], "left", spread="id")
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
+    assert largest_share(joined.where("value IS NULL OR value <= 0")) < 1 / 5
+
+
+def test_an_unknown_spreading_column_is_refused_even_without_a_hot_key(spark):
+    with pytest.raises(ValueError, match="no column other"):
+        lookup_join(spark.range(1), spark.range(1), ["id"], spread="other")
+
+
 def test_a_literal_table_is_broadcast_only_if_it_is_small(spark, skewed, without_broadcast, monkeypatch):
     def is_broadcast(rows):
         lookup = literal_table(spark, {"key": "bigint"}, [{"key": key} for key in range(rows)])
