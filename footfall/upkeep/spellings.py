@@ -8,19 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import named
+from footfall.functions.columns import named, over
 from footfall.functions.kinds import IS_SEARCH
 from footfall.functions.parsing import plain_keyword
 from footfall.operators.joins import lookup_join, shuffle_partitions
 from footfall.operators.ranking import rank_all
 from footfall.sources.staging import stage
 
-# Edits at the code point ``at``. A gap is written as a line feed, which no form holds.
-_HEAD = "left(form, at - 1)"
-_REPLACED = f"concat({_HEAD}, '\\n', substr(form, at + 1))"
-_INSERTED = f"concat({_HEAD}, '\\n', substr(form, at))"
-_DELETED = f"concat({_HEAD}, substr(form, at + 1))"
-_SWAPPED = f"concat({_HEAD}, reverse(substr(form, at, 2)), substr(form, at + 2))"
+_PATTERN = ["digits", "head", "tail"]
 
 
 def spelling_map(log: DataFrame, min_length: int = 4, min_ratio: int = 5) -> DataFrame:
@@ -56,21 +51,39 @@ def spelling_map(log: DataFrame, min_length: int = 4, min_ratio: int = 5) -> Dat
 def _heaviest_neighbours(forms: DataFrame, min_ratio: int) -> DataFrame:
     """By ``place``, the ``best_place`` among the forms within one edit, itself included. No two forms are compared.
 
-    A form that is heavy enough to correct another is filed under itself and under each way to put a gap in it. A
-    pattern keeps only its best form, and every form looks up the patterns of its own edits.
+    A form that is heavy enough to correct another is filed under its patterns. A pattern keeps only its best form, and
+    every form looks up its own patterns.
     """
-    forms = forms.selectExpr("*", "regexp_replace(form, '[^0-9]+', '') AS digits", "length(form) AS letters")
+    digits = "xxhash64(regexp_replace(form, '[^0-9]+', ''))"
+    forms = forms.select("*", *named(digits=digits, letters="length(form)"))
     heavy = forms.where(f"weight >= {min_ratio:d}")
     in_reach = heavy.selectExpr("digits", "explode(sequence(letters - 1, letters + 1)) AS letters").distinct()
-    doubtful = lookup_join(forms, stage(in_reach), ["digits", "letters"], "left_semi")
-
-    def patterns(rows: DataFrame, *edits: str) -> DataFrame:
-        hashes = ", ".join(f"unhex(md5(concat(digits, ' ', {edit})))" for edit in edits)
-        dealt = rows.repartition(shuffle_partitions(rows), "place")
-        at_each = dealt.selectExpr("*", "explode(sequence(1, letters + 1)) AS at")
-        return at_each.selectExpr("place", f"explode(array({hashes})) AS pattern")
-
-    filed = patterns(heavy, f"IF(at > letters, form, {_REPLACED})").groupBy("pattern")
-    sought = patterns(doubtful, _REPLACED, _INSERTED, _DELETED, _SWAPPED)
-    found = sought.join(stage(filed.agg(*named(best_place="min(place)"))), "pattern")
-    return found.groupBy("place").agg(*named(best_place="min(best_place)"))
+    doubtful = lookup_join(forms, stage(in_reach), ["digits", "letters"], "left_semi", spread="place")
+
+    filed = stage(_patterns(heavy).groupBy(*_PATTERN).agg(*named(best_place="min(place)")))
+    return _patterns(doubtful).join(filed, _PATTERN).groupBy("place").agg(*named(best_place="min(best_place)"))
+
+
+def _patterns(forms: DataFrame) -> DataFrame:
+    """What each edit leaves of a form, as hashes of ``head`` and ``tail``. Forms within one edit share a pattern.
+
+    A head's hash is the XOR of those of its code points, each with its distance from the start, and a tail's likewise
+    from the end. All come from one running XOR, so a form costs time in step with its length.
+    """
+    # The line feed, which no form holds, gives the gap after the last code point a row too.
+    points = forms.repartition(shuffle_partitions(forms), "place").selectExpr(
+        "place", "digits", "letters", "posexplode(split(concat(form, '\\n'), '')) AS (at, point)"
+    )
+    in_order, so_far = over(["place"], ["at"]), over(["place"], ["at"], "ROWS UNBOUNDED PRECEDING")
+    in_head, in_tail = "xxhash64(at, point)", "xxhash64(letters - at, point)"
+    around = named(
+        before=f"bit_xor({in_head}) {so_far} ^ {in_head}",
+        after=f"bit_xor({in_tail}) {over(['place'])} ^ bit_xor({in_tail}) {so_far}",
+        next_point=f"lead(point) {in_order}",
+    )
+    without_point = "before, after"
+    with_gap = f"before, after ^ {in_tail}"
+    either_order = "xxhash64(least(point, next_point), greatest(point, next_point))"
+    swapped = f"before ^ {either_order}, after ^ xxhash64(letters - at - 1, next_point)"
+    edits = f"stack(3, {without_point}, {with_gap}, {swapped}) AS (head, tail)"
+    return points.select("*", *around).selectExpr("place", "digits", edits)

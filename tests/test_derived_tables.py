@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from footfall.behaviour.queries import retargeting_list
+from footfall.operators import joins
 from footfall.operators.tasks import parse_tasks
 from footfall.plans.queries import cohort_conversion_test, cohort_period_comparison, discover_cohorts
 from footfall.sources.versioned import current_table
@@ -46,7 +47,16 @@ def test_spellings_need_length_weight_and_the_same_digits(spark, tmp_path):
     assert found["taepot"] == ("taepot", 2, "taepot", "teapot", 10)
 
 
-def test_spellings_equal_a_search_of_all_edits(spark, tmp_path, without_broadcast):
+def test_very_long_keywords_count_in_full_and_take_linear_time(spark, tmp_path):
+    half = "".join(random.Random(6).choices("abcé", k=40_000))
+    usual, swapped, two_edits = f"{half}xy{half}", f"{half}yx{half}", f"{half}yx{half}z"
+    found = spellings(spark, tmp_path, {usual: 5, swapped: 1, two_edits: 1})
+    assert [found[keyword].spelling_searches for keyword in (usual, swapped, two_edits)] == [5, 5, 1]
+
+
+@pytest.mark.parametrize("hot_key_ways", [None, "3"])
+def test_spellings_equal_a_search_of_all_edits(spark, tmp_path, without_broadcast, monkeypatch, hot_key_ways):
+    monkeypatch.setattr(joins, "hot_key_ways", lambda rows, on: hot_key_ways)
     chance, letters = random.Random(5), "ab1"
     weights = {"".join(chance.choices(letters, k=chance.randint(3, 6))): chance.choice([1, 5, 30]) for _ in range(400)}
 
