@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from footfall.functions.columns import is_among, named, totals
+from footfall.functions.clock import seconds_between
+from footfall.functions.columns import is_among, named
 from footfall.functions.kinds import HAS_SESSION
 from footfall.operators.actions import typed
 from footfall.operators.joins import lookup_join
-from footfall.operators.sessions import FROM_ACTIONS, FROM_PARTS, profiles
+from footfall.operators.sessions import FROM_ACTIONS, profiles
 from footfall.operators.tasks import TaskBatch
 from footfall.sources.schemas import PROFILE_COLUMNS
 from footfall.sources.staging import Keep, stage
@@ -24,14 +25,15 @@ PROFILE_FILTERS = {
 }
 # A session passes an action filter if any of its actions does.
 ACTION_FILTERS = {
-    "pass_keywords": "(keywords IS NULL OR array_contains(keywords, search_keyword)) IS TRUE",
-    "pass_categories": "(category_ids IS NULL OR array_contains(category_ids, click_category_id)) IS TRUE",
+    "pass_keywords": "(keywords IS NULL OR arrays_overlap(keywords, searched)) IS TRUE",
+    "pass_categories": "(category_ids IS NULL OR arrays_overlap(category_ids, clicked)) IS TRUE",
 }
 FILTERS = (*PROFILE_FILTERS, *ACTION_FILTERS)
 IS_MEMBER = " AND ".join(["known", *FILTERS])
 
 _IDS = ("task_id", "session_id", "user_id")
 _MEASURES = ("start_time", "visit_length", "step_length")
+_NEVER = 2**31 - 1
 
 
 def screen_sessions(
@@ -58,35 +60,60 @@ def screen_parts(
 ) -> DataFrame:
     """Put ``session_parts`` together per task, session and ``by``, adding up the further columns ``sums``.
 
-    ``known`` tells whether it is a real session whose user is in the user table. Parts are repeated for the tasks
-    only after their last shuffle, and a hot session has no more parts than the tasks have periods and values.
+    ``known`` tells whether it is a real session whose user is in the user table, which also gives the profile columns.
+    A session meets the user table once, as one row, and is repeated for the tasks only after the last shuffle.
     """
+    sessions = _session_cuts(parts, tasks, by, sums)
     known = profiles(users).selectExpr("*", "true AS has_profile")
-    profiled = lookup_join(parts, known, ["user_id"], "left", keep=keep, spread="session_id")
+    profiled = lookup_join(sessions, known, ["user_id"], "left", keep=keep, spread="session_id")
     return (
-        tasks.fan_out(profiled.repartition("session_id"))
-        .groupBy("task_id", "session_id", *by)
-        .agg(
-            *named(
-                **FROM_PARTS,
-                known=f"({HAS_SESSION} AND min_by(has_profile, user_id)) IS TRUE",
-                **{name: f"min_by({test}, user_id)" for name, test in PROFILE_FILTERS.items()},
-                **{name: f"bool_or({test})" for name, test in ACTION_FILTERS.items()},
-            ),
-            *totals(*sums),
+        tasks.fan_out(profiled)
+        .where("first_period > period_before AND last_period >= final_period AND last_period < period_after")
+        .selectExpr(
+            *_IDS,
+            *by,
+            *PROFILE_COLUMNS,
+            *_MEASURES,
+            *sums,
+            f"({HAS_SESSION} AND has_profile) IS TRUE AS known",
+            *(f"{test} AS {name}" for name, test in (PROFILE_FILTERS | ACTION_FILTERS).items()),
         )
     )
 
 
-def select_cohort(screened: DataFrame, filters: tuple[str, ...] = FILTERS) -> DataFrame:
-    """The screened sessions of known users that pass ``filters``, by default all six."""
-    return screened.where(" AND ".join(["known", *filters])).selectExpr(*_IDS, *_MEASURES)
+def _session_cuts(parts: DataFrame, tasks: TaskBatch, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """One row for each different stretch that the tasks' ranges cut out of a session: for most, the whole session.
+
+    A cut runs from ``period`` to ``final_period``. It is the session of every task that covers these two, but neither
+    ``period_before`` nor ``period_after``, the nearest ones outside it in which the session has rows. Even an endless
+    session has no more parts than the tasks have periods and values, and no more cuts than they have ranges.
+    """
+    added = ("step_length", *sums)
+    fields = ", ".join(["period", "search_keyword", "click_category_id", "user_id", "start_time", "end_time", *added])
+    sessions = parts.groupBy("session_id", *by).agg(*named(parts=f"collect_list(struct({fields}))"))
+
+    inside = "filter(parts, part -> part.period BETWEEN span[0] AND span[1])"
+    by_range = f"filter(array_distinct(transform({tasks.spans}, span -> {inside})), cut -> size(cut) > 0)"
+    cuts = f"IF(array_min(parts.period) = array_max(parts.period), array(parts), {by_range})"
+    return sessions.selectExpr("session_id", *by, "parts.period AS periods", f"explode({cuts}) AS cut").selectExpr(
+        "session_id",
+        *by,
+        "array_min(cut.period) AS period",
+        "array_max(cut.period) AS final_period",
+        "coalesce(array_max(filter(periods, other -> other < array_min(cut.period))), -1) AS period_before",
+        f"coalesce(array_min(filter(periods, other -> other > array_max(cut.period))), {_NEVER}) AS period_after",
+        "array_min(cut.user_id) AS user_id",
+        "array_min(cut.start_time) AS start_time",
+        f"{seconds_between('array_min(cut.start_time)', 'array_max(cut.end_time)')} AS visit_length",
+        "array_compact(cut.search_keyword) AS searched",
+        "array_compact(cut.click_category_id) AS clicked",
+        *(f"aggregate(cut.{name}, 0L, (total, amount) -> total + amount) AS {name}" for name in added),
+    )
 
 
-def with_profiles(cohort: DataFrame, users: DataFrame, keep: Keep = stage) -> DataFrame:
-    """A cohort with the age, profession, city and sex of each session's user."""
-    profiled = lookup_join(cohort, profiles(users), ["user_id"], keep=keep, spread="session_id")
-    return profiled.selectExpr(*_IDS, *PROFILE_COLUMNS, *_MEASURES)
+def select_cohort(screened: DataFrame, filters: tuple[str, ...] = FILTERS, profile: Sequence[str] = ()) -> DataFrame:
+    """The screened sessions of known users that pass ``filters``, by default all six, with some ``profile`` columns."""
+    return screened.where(" AND ".join(["known", *filters])).selectExpr(*_IDS, *profile, *_MEASURES)
 
 
 def attrition(screened: DataFrame, tasks: TaskBatch) -> DataFrame:

@@ -156,6 +156,12 @@ class TaskBatch:
         columns = {"task_id": "bigint", "first_period": "int", "last_period": "int", **_FILTER_COLUMNS}
         return literal_table(self.spark, columns, rows)
 
+    @property
+    def spans(self) -> str:
+        """An array literal with the first and last period of each different range."""
+        pairs = sorted({f"array({periods.start}, {periods.stop - 1})" for periods in self._periods})
+        return f"CAST(array({', '.join(pairs)}) AS ARRAY<ARRAY<INT>>)"
+
     def in_range(self, log: DataFrame) -> DataFrame:
         """The rows in the range of any task, with their ``period``. The filter reaches the scan and prunes dates."""
         ranges = {

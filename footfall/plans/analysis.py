@@ -18,6 +18,7 @@ from footfall.operators.joins import lookup_join
 from footfall.operators.tasks import TaskBatch, task_batches
 from footfall.sources import results
 from footfall.sources.results import TaskTable
+from footfall.sources.schemas import PROFILE_COLUMNS
 from footfall.sources.shop import Shop
 from footfall.sources.staging import Keep, stage
 
@@ -73,7 +74,7 @@ class Analysis:
         return cohorts.select_cohort(self.screened_sessions(), filters)
 
     def members_with_profiles(self, filters: tuple[str, ...] = cohorts.FILTERS) -> DataFrame:
-        return cohorts.with_profiles(self.members(filters), self.shop.users, self.keep)
+        return cohorts.select_cohort(self.screened_sessions(), filters, PROFILE_COLUMNS)
 
     @_computed_once
     def cohort(self) -> DataFrame:

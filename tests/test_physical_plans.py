@@ -5,7 +5,12 @@ import re
 import pytest
 
 from footfall.behaviour import queries as behaviour
+from footfall.operators import cohorts
+from footfall.operators.tasks import task_batches
 from footfall.plans import queries as tasks
+from footfall.plans import steps
+from footfall.sources import staging
+from footfall.sources.shop import Shop
 from footfall.upkeep import queries as upkeep
 
 
@@ -27,6 +32,36 @@ def test_all_cohorts_come_from_one_pruned_scan(plan):
     assert not re.search("NestedLoop|Cartesian|Python", text)
 
 
+@pytest.mark.parametrize("query", [tasks.task_cohort, steps.sessions_with_users])
+def test_users_are_scanned_and_joined_once_and_tasks_come_last(plan, without_broadcast, monkeypatch, query):
+    create_table, stored = staging.create_table, []
+
+    def recording(rows, folder):
+        stored.append(plan(lambda *_: rows))
+        return create_table(rows, folder)
+
+    monkeypatch.setattr(staging, "create_table", recording)
+    last = plan(query)
+    everything = "\n".join([*stored, last])
+    assert len(re.findall(r"FileScan.*user_info", everything)) == 1
+    assert len(re.findall(r"FileScan.*user_visit_action", everything)) == 1
+    assert len(re.findall("SortMergeJoin|ShuffledHashJoin", everything)) == 1
+    assert last.index("BroadcastHashJoin [period") < last.index("Exchange")
+
+
+def test_a_session_meets_the_users_about_once_however_many_tasks_hold_it(spark, medium_shop, without_broadcast):
+    shop, joined = Shop.in_folder(spark, medium_shop), []
+
+    def keep(rows):
+        joined.append(staging.stage(rows))
+        return joined[-1]
+
+    (batch,) = task_batches(shop.tasks)
+    screened = cohorts.screen_sessions(shop.log, shop.users, batch, keep)
+    sessions = screened.select("session_id").distinct().count()
+    assert sessions <= joined[0].count() < 1.1 * sessions and screened.count() > 5 * sessions
+
+
 def test_sessions_are_condensed_before_their_only_shuffle(plan):
     text = plan(upkeep.session_summary)
     assert shuffles(text) == 1
