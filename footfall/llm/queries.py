@@ -11,7 +11,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import named
+from footfall.llm.auditing import audit_filters, judge_texts
 from footfall.llm.bpe import Vocabulary, encode
+from footfall.llm.collocations import collocations, frequent_phrases
 from footfall.llm.forest import nearest_neighbours
 from footfall.llm.frames import settle, text_or_empty
 from footfall.llm.jaccard import near_duplicate_classes
@@ -20,12 +23,15 @@ from footfall.llm.mixing import plan_mix
 from footfall.llm.passages import drop_repeated_passages
 from footfall.llm.personal_data import find_personal_data, fit_span_classifier
 from footfall.llm.quantisation import near_duplicate_vectors
+from footfall.llm.substrings import drop_repeated_substrings
 from footfall.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from footfall.llm.warc import read_archive, write_archive
 from footfall.llm.words import word_count
+from footfall.operators.joins import lookup_join
 from footfall.sources.folders import output_folder
 from footfall.sources.shop import table_path
 
+FILTER_LETTERS = {"A": "too_short", "B": "repetitive", "C": "shouting", "D": "has_symbols", "E": "is_copy"}
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXIC_SCORE = 0.5
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -121,6 +127,32 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
 
 
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what five text filters remove in each of their orders, and how many good and toxic texts go."""
+    labels = corpus_table(spark, data_dir, "labels").groupBy("doc_id")
+    labels = settle(labels.agg(*named(good="bool_or(quality = 1)", toxic="bool_or(toxic = 1)")))
+    verdicts = judge_texts(corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    return audit_filters(
+        lookup_join(verdicts, labels, ["doc_id"], "left"),
+        fails={letter: F.col(verdict) for letter, verdict in FILTER_LETTERS.items()},
+        part=F.col("source"),
+        tracked={"good_lost": F.col("good"), "toxic_lost": F.col("toxic")},
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words, how many lie in a run of 20 that occurred before, and a digest of the others."""
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[^\S ]", " "))
+    return drop_repeated_substrings(_texts(spark, data_dir)).select(
+        "doc_id", "n_words", _words_in("removed").alias("n_removed"), _sha256(single_spaced).alias("kept_sha256")
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words, among those that occur ten times."""
+    return collocations(frequent_phrases(corpus_table(spark, data_dir, "documents")))
+
+
 def corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, table))

@@ -7,6 +7,7 @@ import heapq
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import permutations
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -150,3 +151,78 @@ def nearest(ids, matrix, query_ids, limit=20):
     ids = np.asarray(ids)
     ranked = {query: ids[np.lexsort((ids, -(matrix * matrix[ids == query]).sum(axis=1)))] for query in query_ids}
     return {query: order[order != query][:limit].tolist() for query, order in ranked.items()}
+
+
+def filter_audit(rows, good=(), toxic=()):
+    """The report for rows of (id, text, source), by taking every document through every order."""
+    parts = defaultdict(list)
+    for doc, text, source in rows:
+        text, each = text or "", words(text)
+        tests = {
+            "A": len(each) < 50,
+            "B": 100 * len(set(each)) < 65 * len(each),
+            "C": 100 * sum(character in ascii_uppercase for character in text) > 5 * len(text),
+            "D": any(symbol in text for symbol in "#$%&*|"),
+            "E": any(None not in (doc, other) and other < doc and (same or "") == text for other, same, _ in rows),
+        }
+        parts[source or ""].append((doc, {letter for letter, fails in tests.items() if fails}))
+
+    report, shapley = [], Counter()
+    for part, docs in parts.items():
+        for order in permutations("ABCDE"):
+            left = docs
+            for step, letter in enumerate(order, 1):
+                removed = [doc for doc, fails in left if letter in fails]
+                left = [(doc, fails) for doc, fails in left if letter not in fails]
+                redundant = sum(letter in fails for _, fails in docs) - len(removed)
+                counts = (len(left), len(removed), redundant, sum(fails == {letter} for _, fails in docs))
+                lost = (sum(doc in labelled for doc in removed) for labelled in (good, toxic))
+                report.append((part, "".join(order), step, *counts, *lost))
+                shapley[part, letter] += len(removed)
+    return sorted((*row, shapley[row[0], row[1][row[2] - 1]]) for row in report)
+
+
+def substring_dedup(texts, length=20):
+    """By id: the positions of the words that go, and the words that stay."""
+    seen, results = set(), {}
+    for doc in sorted(texts):
+        each, gone = words(texts[doc]), set()
+        for at in range(len(each) - length + 1):
+            window = " ".join(each[at : at + length])
+            if window in seen:
+                gone.update(range(at, at + length))
+            seen.add(window)
+        results[doc] = (sorted(gone), [word for at, word in enumerate(each) if at not in gone])
+    return results
+
+
+def phrase_counts(rows, max_words=3):
+    """By language, for rows of (text, language): how often each tuple of words occurs. The empty one counts words."""
+    counts = defaultdict(Counter)
+    for text, lang in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(_LOWER)):
+            each = re.findall(r"[^\x20\x09]+", piece)
+            ends = ((at, end) for at in range(len(each)) for end in range(at, min(at + max_words, len(each)) + 1))
+            counts["und" if lang is None else lang].update(tuple(each[at:end]) for at, end in ends)
+    return counts
+
+
+def collocations(rows, max_words=3, min_count=10, limit=2000):
+    report = []
+    for lang, f in phrase_counts(rows, max_words).items():
+        candidates = [phrase for phrase, count in f.items() if len(phrase) > 1 and count >= min_count]
+        nested = {
+            longer[at : at + size]
+            for longer in candidates
+            for size in range(2, len(longer))
+            for at in range(len(longer) - size + 1)
+            if 100 * f[longer] >= 50 * f[longer[at : at + size]]
+        }
+        scored = []
+        for phrase in set(candidates) - nested:
+            a = f[phrase]
+            score, k = min((10**6 * a * a // (f[phrase[:k]] * f[phrase[k:]]), k) for k in range(1, len(phrase)))
+            scored.append((" ".join(phrase), a, f[phrase[:k]], f[phrase[k:]], f[()], score))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        report += [(lang, rank, *row) for rank, row in enumerate(scored[:limit], 1)]
+    return sorted(report)
