@@ -21,6 +21,11 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a frame's size, which for a stored table comes from its files."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -43,9 +48,8 @@ def lookup_join(
     """
     if spread and spread not in rows.columns:
         raise ValueError(f"The rows have no column {spread} to spread a hot key by")
-    on, plan = list(on), lookup._jdf.queryExecution().optimizedPlan()
-    size = int(str(plan.stats().sizeInBytes()))
-    if size <= _LITERAL_BYTES and _is_literal(plan):
+    on, size = list(on), estimated_bytes(lookup)
+    if size <= _LITERAL_BYTES and _is_literal(lookup._jdf.queryExecution().optimizedPlan()):
         return rows.join(F.broadcast(lookup), on, how)
     if size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return rows.join(lookup, on, how)

@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.functions.columns import named, over, sort_columns
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import lookup_join, shuffle_partitions
 from footfall.sources.staging import checkpoint
 
 # monotonically_increasing_id() holds the partition above this many bits and the row's place in it below them.
 _ROW_BITS = 33
+_FAN_IN = 256
 
 
 def top_rows(frame: DataFrame, by: Sequence[str], order: Sequence[str], limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each group in ``order``, numbered from 1 in the column ``rank``.
 
     Spark trims every input partition to its own best rows before the shuffle, so a group's size does not matter.
-    It does so only for limits up to a threshold; beyond that the same trimming is spelled out.
+    It does so only for limits up to a threshold; beyond that the same trimming is spelled out, in as many rounds as
+    it takes for no task to merge more than a few hundred lists.
     """
     if limit > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        parts = frame.selectExpr("*", "spark_partition_id() AS part")
-        frame = _first_rows(parts, [*by, "part"], order, limit, rank).drop("part", rank)
+        frame = frame.selectExpr("*", "spark_partition_id() AS part")
+        for _ in range(max(math.ceil(math.log(shuffle_partitions(frame), _FAN_IN)), 1)):
+            trimmed = _first_rows(frame, [*by, "part"], order, limit, rank).drop(rank)
+            frame = trimmed.withColumn("part", F.expr(f"part div {_FAN_IN}"))
+        frame = frame.drop("part")
     return _first_rows(frame, by, order, limit, rank)
 
 
