@@ -1,10 +1,17 @@
-"""Nearest neighbours by inner product, from a hash-prefix forest (Bawa et al., "LSH Forest", 2005)."""
+"""Nearest neighbours by inner product, from a stored hash-prefix forest (Bawa et al., "LSH Forest", 2005).
+
+Each tree is cut by hash prefix into pages of a few thousand rows. A query chooses its subtrees from a small sample of
+the trees (see ``prefixes``), and is sent only to the pages that hold them.
+"""
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterator
-from functools import reduce
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,172 +19,313 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.frames import prepare_workers, settle, workspace
-from footfall.llm.vectors import as_matrix, one_vector_per_id, unit_rows, usual_length
-from footfall.operators.joins import shuffle_partitions
+from footfall.functions.columns import named, over
+from footfall.llm.blocks import changes
+from footfall.llm.frames import prepare_workers, settle, with_lookup, workspace
+from footfall.llm.linking import with_copy_groups
+from footfall.llm.prefixes import STRING_BITS, Crown
+from footfall.llm.vectors import as_matrix, grouped_by, one_vector_per_id, seeded_sample, small_batches
+from footfall.operators.joins import lookup_join
 from footfall.operators.ranking import top_rows
+from footfall.sources.folders import Folder, scratch_folder
+from footfall.sources.staging import Keep
+from footfall.sources.tables import create_table
+from footfall.sources.versioned import build_once
 
-_HASH_BITS = 48
-_PROBES = 64
-_QUERIES_AT_ONCE = 1024
-
-
-def nearest_neighbours(
-    rows: DataFrame,
-    queries: DataFrame,
-    neighbours: int = 20,
-    recall: float = 0.96,
-    trees: int = 64,
-    shard_values: int = 1 << 21,
-    seed: int = 0,
-    id_column: str = "vec_id",
-    vector_column: str = "embedding",
-) -> DataFrame:
-    """Each query's nearest ``neighbours`` found among ``rows``: ``query_id``, ``rank`` from 1, the id and ``score``.
-
-    The score is the exact inner product in double precision; ties go to the smaller id, and a query never finds its
-    own id. With fewer candidates than ``neighbours``, all are returned.
-
-    Rows are dealt by id into shards of about ``shard_values`` components, so copies of one vector cannot crowd a
-    task, and the queries visit each shard's forest in blocks of that size. A forest measures itself against brute
-    force on 64 of its queries, and ascends as far as it takes to reach ``recall`` on them. Blocks go in waves that
-    just fill the shuffle partitions, so the shuffle files on disk do not grow with the number of queries.
-
-    A vector takes no part if it is null, empty or zero, has a null or non-finite component, or has not the commonest
-    length of the rows; nor does a row without an id. Rows that share an id are one vector. Other columns are ignored.
-    """
-
-    def vectors_of(frame: DataFrame) -> DataFrame:
-        return one_vector_per_id(frame.select(F.col(id_column).cast("long"), vector_column).toDF("id", "vector"))
-
-    def search(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by([("draw", "ascending"), ("id", "ascending")])
-        return _search(cell.filter(~pc.field("asks")), cell.filter(pc.field("asks")), neighbours, recall, trees, seed)
-
-    prepare_workers(rows.sparkSession)
-    with workspace(rows.sparkSession) as keep:
-        indexed = keep(vectors_of(rows))
-        length, count = usual_length(indexed)
-        asking = keep(vectors_of(queries).where(F.size("vector") == length))
-        shards, blocks = (max(math.ceil(size * length / shard_values), 1) for size in (count, asking.count()))
-        indexed = _dealt(indexed.where(F.size("vector") == length), "shard", shards)
-        asking = _dealt(asking, "block", blocks)
-        answers, at_once = [], max(shuffle_partitions(rows) // shards, 1)
-        for first in range(0, blocks, at_once):
-            cells = _cells(indexed, shards, asking, range(blocks)[first : first + at_once])
-            found = cells.groupBy("shard", "block").applyInArrow(search, "query_id long, id long, score double")
-            answers.append(settle(top_rows(found, ["query_id"], ["score DESC", "id"], neighbours, "rank")))
-    return reduce(DataFrame.union, answers).select("query_id", "rank", F.col("id").alias(id_column), "score")
+_MAX_TREES = 1 << (62 - STRING_BITS)
+_FITTING_ROWS = 4096
+_LEAST_STRIDE = 16
+_TUNING_QUERIES = 256
+_PAIRS_AT_ONCE = 1024
+_SCORES_AT_ONCE = 1 << 21
+_CROWNS_FILE = "crowns.json"
+_PAGE = ["length", "page"]
+_TILE = [*_PAGE, "row_block", "query_block"]
 
 
-def _dealt(vectors: DataFrame, part: str, parts: int) -> DataFrame:
-    """Each vector with its random ``draw``, and the number of the ``part`` that this puts it in."""
-    return vectors.selectExpr("*", "xxhash64(id) AS draw", f"CAST(pmod(xxhash64(id), {parts}) AS INT) AS {part}")
-
-
-def _cells(indexed: DataFrame, shards: int, asking: DataFrame, wave: range) -> DataFrame:
-    """The rows of each shard beside the queries of each block of a wave."""
-    rows = indexed.selectExpr("*", "false AS asks", f"explode(sequence({wave[0]}, {wave[-1]})) AS block")
-    queries = asking.where(f"block BETWEEN {wave[0]} AND {wave[-1]}")
-    return rows.unionByName(queries.selectExpr("*", "true AS asks", f"explode(sequence(0, {shards - 1})) AS shard"))
+def nearest_neighbours(rows: DataFrame, queries: DataFrame, neighbours: int = 20, recall: float = 0.96) -> DataFrame:
+    """``PrefixForest.search`` in a forest that is built for this one search."""
+    with scratch_folder(rows.sparkSession) as folder:
+        return PrefixForest.build(rows, folder).search(queries, neighbours, recall)
 
 
 class PrefixForest:
-    """Trees of sign hashes. A tree is a sorted array of hash strings, in which a subtree is a range.
+    """A forest in a folder, which any number of searches can use.
 
-    A string starts with the number of its tree, so one array holds all trees. Rows get one more component that makes
-    them equally long, after which a smaller angle means a larger inner product (Neyshabur and Srebro, 2015).
+    A vector takes no part if it is null, empty or zero, or has a null or non-finite component; nor does a row without
+    an id. Vectors of each length are searched apart. Rows that share an id are one vector, other columns are ignored,
+    and no rows or no queries give no answers.
     """
 
-    def __init__(self, matrix: np.ndarray, trees: int, seed: int):
-        self._planes = np.random.default_rng(seed).standard_normal((trees, matrix.shape[1] + 1, _HASH_BITS), np.float32)
-        scaled = matrix / np.abs(matrix).max()
-        squares = np.einsum("ij,ij->i", scaled, scaled)
-        self.row_hashes = self._hashes(np.column_stack([scaled, np.sqrt(squares.max() - squares)]))
-        order = np.argsort(self.row_hashes, axis=None)
-        self._sorted, self._rows = self.row_hashes.ravel()[order], order // trees
-
-    def query_hashes(self, queries: np.ndarray) -> np.ndarray:
-        return self._hashes(np.pad(unit_rows(queries), ((0, 0), (0, 1))))
-
-    def _hashes(self, points: np.ndarray) -> np.ndarray:
-        points, digits = points.astype(np.float32), 1 << np.arange(_HASH_BITS)
-        strings = [(points @ planes > 0) @ digits | tree << _HASH_BITS for tree, planes in enumerate(self._planes)]
-        return np.column_stack(strings)
-
-    def subtrees(self, hashes: np.ndarray, heights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each query and tree, the range of strings that differ from the query's in its last ``height`` bits."""
-        low_bits = (1 << heights[:, None]) - 1
-        starts = np.searchsorted(self._sorted, hashes & ~low_bits)
-        return starts, np.searchsorted(self._sorted, hashes | low_bits, side="right")
-
-    def descend(self, hashes: np.ndarray) -> np.ndarray:
-        """For each query, the height of its longest prefix match in any tree, which is beside it in sorted order."""
-        at = np.searchsorted(self._sorted, hashes)
-        beside = [meeting_heights(hashes, self._sorted.take(place, mode="clip")) for place in (at - 1, at)]
-        return np.minimum(np.minimum(*beside), _HASH_BITS)
-
-    def candidates(self, hashes: np.ndarray, budget: int) -> Iterator[np.ndarray]:
-        """Each query's distinct rows, after all trees have ascended together until they hold ``budget`` entries."""
-        heights, short = self.descend(hashes), np.arange(len(hashes))
-        while len(short):
-            starts, ends = self.subtrees(hashes[short], heights[short])
-            short = short[((ends - starts).sum(axis=1) < budget) & (heights[short] < _HASH_BITS)]
-            heights[short] += 1
-        for starts, ends in zip(*(bounds.tolist() for bounds in self.subtrees(hashes, heights))):
-            seen = np.zeros(len(self.row_hashes), bool)
-            seen[np.concatenate([self._rows[start:end] for start, end in zip(starts, ends)])] = True
-            yield np.flatnonzero(seen)
-
-
-def meeting_heights(these: np.ndarray, those: np.ndarray) -> np.ndarray:
-    """The lowest height at which two rows of hash strings share a subtree in some tree."""
-    return np.frexp((these ^ those).min(axis=-1))[1].astype(np.int64)
-
-
-def _search(shard: pa.Table, block: pa.Table, neighbours: int, recall: float, trees: int, seed: int) -> pa.Table:
-    """The best rows of one shard for each query of one block."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(shard) and len(block):
-        ids, matrix = shard["id"].to_numpy(), as_matrix(shard["vector"])
-        query_ids, queries = block["id"].to_numpy(), as_matrix(block["vector"])
-        forest, every_row = PrefixForest(matrix, trees, seed), np.arange(len(ids))
+    def __init__(self, folder: Folder):
+        """Open the place that ``build`` has filled."""
+        prepare_workers(folder.spark)
+        self._crowns = folder.spark.sparkContext.broadcast(_Crowns.from_json(folder.read_text(_CROWNS_FILE)))
+        tables = (folder.spark.read.parquet((folder / name).path) for name in ("entries", "pages", "copies"))
+        self.entries, self.pages, self._copies = tables
+
+    @classmethod
+    def build(
+        cls,
+        rows: DataFrame,
+        folder: Folder,
+        trees: int = 6,
+        page_values: int = 1 << 18,
+        sample_rows: int = 1 << 17,
+        seed: int = 0,
+        id_column: str = "vec_id",
+        vector_column: str = "embedding",
+    ) -> PrefixForest:
+        """Index all rows under ``folder``, unless an earlier call has finished doing so.
+
+        Every tree stores each distinct vector once, in pages of about ``page_values`` components. The pages are cut,
+        and queries routed, by the hash strings of every sixteenth vector, or of fewer to stay within ``sample_rows``.
+        """
+        if not 0 < trees <= _MAX_TREES:
+            raise ValueError(f"A forest has 1 to {_MAX_TREES} trees")
+
+        def write(place: Folder) -> None:
+            with workspace(folder.spark) as keep:
+                vectors = keep(vectors_of(rows, id_column, vector_column))
+                content = "struct(length, xxhash64(vector), xxhash64(1, vector)) AS content"
+                items = keep(with_copy_groups(vectors.selectExpr("id", content)))
+                create_table(items.where("copies > 1").select("node", "id"), place / "copies")
+                nodes = keep(vectors.join(items.where("id = node"), "id", "left_semi"))
+                crowns = _Crowns.fit(nodes, trees, page_values, sample_rows, seed)
+                entries = _entries(nodes, crowns).repartition(*_PAGE).sortWithinPartitions("length", "string")
+                pages = create_table(entries, place / "entries").groupBy(*_PAGE).agg(*named(rows="count(*)"))
+                create_table(pages, place / "pages")
+                place.create_file(_CROWNS_FILE, crowns.to_json())
+
+        prepare_workers(folder.spark)
+        return cls(build_once(folder, write))
+
+    def search(
+        self,
+        queries: DataFrame,
+        neighbours: int = 20,
+        recall: float = 0.96,
+        id_column: str = "vec_id",
+        vector_column: str = "embedding",
+    ) -> DataFrame:
+        """Each query's nearest ``neighbours`` found: ``query_id``, ``rank`` from 1, the id and ``score``.
+
+        The score is the exact inner product in double precision; ties go to the smaller id, and a query never finds
+        its own id. Queries ascend as far as it takes to reach ``recall`` on a sample of them, and further while they
+        lack neighbours, so with fewer rows than that all are returned. A ``recall`` of 1 makes the search exact.
+        """
+        if neighbours < 1 or not 0 < recall <= 1:
+            raise ValueError("A search needs at least one neighbour, and a recall above 0 and at most 1")
+        answers = []
+        with workspace(queries.sparkSession) as keep:
+            asking = keep(vectors_of(queries, id_column, vector_column))
+            budget = self.budget_for(asking, neighbours, recall)
+            while True:
+                routes = keep(self.routes(asking, budget))
+                found = settle(self._nearest(routes, neighbours, keep))
+                filled = found.where(f"rank = {neighbours:d}").selectExpr("query_id AS id")
+                short = routes.where(f"height < {STRING_BITS}").join(filled, "id", "left_anti")
+                if short.isEmpty():
+                    break
+                asking, budget = keep(short.select(asking.columns)), 8 * budget
+                answers.append(settle(found.join(asking.selectExpr("id AS query_id"), "query_id", "left_anti")))
+        complete = reduce(DataFrame.unionByName, answers, found)
+        return complete.select("query_id", "rank", F.col("id").alias(id_column), "score")
+
+    def budget_for(self, asking: DataFrame, neighbours: int, recall: float) -> float:
+        """The least budget with which some of the ``vectors_of`` queries find this share of their true neighbours."""
+        if recall == 1:
+            return math.inf
+        crowns = self._crowns.value
+        with workspace(asking.sparkSession) as keep:
+            drawn = keep(self.routes(seeded_sample(asking, asking.count(), _TUNING_QUERIES, crowns.seed), math.inf))
+            truths = keep(self._nearest(drawn, neighbours, keep).selectExpr("query_id", "rank", "node AS id"))
+            placed = self.entries.join(F.broadcast(truths), "id").groupBy("query_id", "rank")
+            wanted = placed.agg(*named(strings="collect_list(string)")).toArrow()
+            trials = [
+                _Trial.of(crowns.of(length), queries, wanted)
+                for (length,), queries in grouped_by(drawn.select(asking.columns).toArrow().sort_by("id"), "length")
+            ]
+
+        def suffices(budget: int) -> bool:
+            return sum(trial.found(budget) for trial in trials) >= recall * len(wanted)
+
+        budgets = range(1, max((len(trial.crown.strings) for trial in trials), default=0) + 1)
+        return 1 + bisect_left(budgets, True, key=suffices)
+
+    def routes(self, asking: DataFrame, budget: float) -> DataFrame:
+        """The ``vectors_of`` queries with a ``height``, an estimate of their ``candidates``, and their ``visits``."""
+        shared = self._crowns
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for crown, queries in shared.value.pieces(batches):
+                subtrees = crown.subtrees(as_matrix(queries["vector"]), budget)
+                owners, pages, prefixes = crown.visits(subtrees)
+                opens = changes(owners, pages)
+                visits = pa.StructArray.from_arrays([pages[opens], _lists(prefixes, opens)], ["page", "prefixes"])
+                added = {
+                    "height": subtrees.heights,
+                    "candidates": subtrees.sampled * shared.value.stride,
+                    "visits": _lists(visits, changes(owners[opens])),
+                }
+                yield pa.record_batch(dict(zip(queries.schema.names, queries.columns)) | added)
+
+        visit = "struct<page: long, prefixes: array<long>>"
+        return asking.mapInArrow(route, f"{asking.schema.toDDL()}, height long, candidates long, visits array<{visit}>")
+
+    def _nearest(self, routes: DataFrame, neighbours: int, keep: Keep) -> DataFrame:
+        """The best rows along some routes, each with the ``node`` that stands for its vector in the trees."""
+        # One more than wanted, since a query may meet itself.
+        limit = neighbours + 1
+        rows, visits = (side.groupBy(*_TILE) for side in self._tiles(routes, keep))
+        met = rows.cogroup(visits).applyInArrow(
+            lambda page, queries: _search_tile(page, queries, limit), "query_id long, node long, score double"
+        )
+        # A dense rank is trimmed before the shuffle too, and counts a node that several trees found only once.
+        ranked = met.selectExpr("*", f"dense_rank() {over(['query_id'], ['score DESC', 'node'])} AS place")
+        nodes = ranked.where(f"place <= {limit}").distinct()
+        copies = top_rows(self._copies, ["node"], ["id"], limit, "turn")
+        found = lookup_join(nodes, copies, ["node"], "left", keep=keep, spread="query_id")
+        others = found.selectExpr("query_id", "node", "coalesce(id, node) AS id", "score").where("id <> query_id")
+        return top_rows(others, ["query_id"], ["score DESC", "id"], neighbours, "rank")
+
+    def _tiles(self, routes: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+        """The rows of the visited pages, and the visits. Too many of either are cut in blocks that meet one another."""
+        visits = routes.selectExpr("id", "length", "vector", "height", "inline(visits)")
+        page_values = self._crowns.value.page_values
+        demand = visits.groupBy(*_PAGE).count().join(self.pages, _PAGE)
+        blocks = named(
+            row_blocks=f"ceil(rows * length / {2 * page_values})",
+            query_blocks=f"ceil(count * length / {4 * page_values})",
+        )
+        demand = keep(demand.select(*_PAGE, *blocks))
+
+        def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+            return with_lookup(side, demand, _PAGE).selectExpr(
+                *side.columns, f"pmod(xxhash64(id), {own}s) AS {own}", f"explode(sequence(0, {other}s - 1)) AS {other}"
+            )
+
+        return dealt(self.entries, "row_block", "query_block"), dealt(visits, "query_block", "row_block")
+
+
+def vectors_of(rows: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+    """The ``id``, ``vector`` and ``length`` of the rows that take part."""
+    vectors = one_vector_per_id(rows.select(F.col(id_column).cast("long"), vector_column).toDF("id", "vector"))
+    return vectors.where("vector IS NOT NULL").withColumn("length", F.size("vector"))
+
+
+@dataclass(frozen=True)
+class _Crowns:
+    """A forest's settings and its crown for each length. A sampled string stands for ``stride`` rows."""
+
+    trees: int
+    seed: int
+    page_values: int
+    stride: int
+    by_length: Mapping[int, Crown]
+
+    @classmethod
+    def fit(cls, nodes: DataFrame, trees: int, page_values: int, sample_rows: int, seed: int) -> _Crowns:
+        count = nodes.count()
+        stride = max(math.ceil(count / sample_rows), _LEAST_STRIDE)
+        samples = grouped_by(seeded_sample(nodes, count, _FITTING_ROWS, seed).toArrow(), "length")
+        fitted = {length: Crown.fit(as_matrix(sample["vector"]), trees, seed) for (length,), sample in samples}
+        bare, grown = cls(trees, seed, page_values, stride, fitted), {}
+        sampled = _entries(nodes.where(f"pmod(xxhash64({seed:d}, 'crown', id), {stride}) = 0"), bare)
+        for (length,), entries in grouped_by(sampled.select("length", "string").toArrow(), "length"):
+            per_page = max(page_values // (length * stride), 1)
+            grown[length] = replace(bare.of(length), strings=np.sort(entries["string"]), per_page=per_page)
+        return replace(bare, by_length=fitted | grown)
+
+    @classmethod
+    def from_json(cls, text: str) -> _Crowns:
+        def crown(fields: dict) -> Crown:
+            return Crown(**fields | {"centre": np.array(fields["centre"]), "strings": np.int64(fields["strings"])})
+
+        fields = json.loads(text)
+        return cls(**fields | {"by_length": {int(length): crown(each) for length, each in fields["by_length"].items()}})
+
+    def to_json(self) -> str:
+        return json.dumps(self, default=lambda part: part.tolist() if isinstance(part, np.ndarray) else vars(part))
+
+    def of(self, length: int) -> Crown:
+        """A length too rare to be sampled has one page per tree, and its queries search all of its rows."""
+        return self.by_length.get(length) or Crown(self.trees, self.seed)
+
+    def pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Crown, pa.RecordBatch]]:
+        """Vectors in small batches of one length, each with its crown."""
+        for batch in small_batches(batches):
+            for (length,), piece in grouped_by(batch, "length"):
+                yield self.of(length), piece
+
+
+@dataclass(frozen=True)
+class _Trial:
+    """Queries of one length, and for each of their true neighbours the row of its query and its strings."""
+
+    crown: Crown
+    queries: np.ndarray
+    owners: np.ndarray
+    strings: np.ndarray
+
+    @classmethod
+    def of(cls, crown: Crown, queries: pa.Table, wanted: pa.Table) -> _Trial:
+        theirs = wanted.filter(pc.is_in(wanted["query_id"], queries["id"].combine_chunks()))
+        strings = pc.list_flatten(theirs["strings"]).to_numpy().reshape(-1, crown.trees)
+        return cls(crown, as_matrix(queries["vector"]), np.searchsorted(queries["id"], theirs["query_id"]), strings)
+
+    def found(self, budget: int) -> int:
+        prefixes, heights, _ = (each[self.owners] for each in self.crown.subtrees(self.queries, budget))
+        inside = (self.strings[:, :, None] ^ prefixes[:, None]) >> heights[:, None, None] == 0
+        return int(inside.any(axis=(1, 2)).sum())
+
+
+def _entries(nodes: DataFrame, crowns: _Crowns) -> DataFrame:
+    """Each vector once per tree, with its ``string`` and ``page`` there."""
+    shared = nodes.sparkSession.sparkContext.broadcast(crowns)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for crown, vectors in shared.value.pieces(batches):
+            strings = crown.row_strings(as_matrix(vectors["vector"])).ravel()
+            places = pa.StructArray.from_arrays([strings, crown.pages(strings)], ["string", "page"])
+            yield vectors.append_column("places", _lists(places, strings >> STRING_BITS == 0))
+
+    placed = nodes.mapInArrow(place, f"{nodes.schema.toDDL()}, places array<struct<string: long, page: long>>")
+    return placed.selectExpr(*nodes.columns, "inline(places)")
+
+
+def _lists(values: pa.Array | np.ndarray, opens: np.ndarray) -> pa.ListArray:
+    """Values cut into lists, with a new one wherever ``opens`` is true."""
+    return pa.ListArray.from_arrays(np.append(np.flatnonzero(opens), len(opens)), pa.array(values))
 
-        def best(query: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return _best_rows(matrix, ids, rows[ids[rows] != query_ids[query]], queries[query], neighbours)
 
-        truths = [best(query, every_row)[0] for query in range(min(_PROBES, len(queries)))]
-        # Every row is in all trees, so this many entries are enough distinct rows for a full answer.
-        budget = max(_budget(forest, forest.query_hashes(queries[:_PROBES]), truths, recall), trees * (neighbours + 1))
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            hashes = forest.query_hashes(queries[start : start + _QUERIES_AT_ONCE])
-            for query, candidates in enumerate(forest.candidates(hashes, budget), start):
-                rows, scores = best(query, candidates)
-                found.append((np.full(len(rows), query_ids[query]), ids[rows], scores))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "id", "score"])
+def _search_tile(page: pa.Table, visits: pa.Table, limit: int) -> pa.Table:
+    """For each visit, the best ``limit`` rows of its subtrees in one page."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if len(page):
+        page, step = page.sort_by("string"), max(_SCORES_AT_ONCE // len(page), 1)
+        best = partial(_best_rows, page["id"].to_numpy(), page["string"].to_numpy(), as_matrix(page["vector"]))
+        found += [best(visits.slice(start, step), limit) for start in range(0, len(visits), step)]
+    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "node", "score"])
 
 
 def _best_rows(
-    matrix: np.ndarray, ids: np.ndarray, rows: np.ndarray, query: np.ndarray, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The best of some rows and their scores. Unlike a matrix product, ``einsum`` scores equal rows exactly alike."""
-    parts = np.array_split(rows, len(rows) // 1024 + 1)
-    scores = np.concatenate([np.einsum("ij,j->i", matrix.take(part, axis=0), query) for part in parts])
-    if len(rows) > limit:
-        contending = ~(scores < np.partition(scores, -limit)[-limit])
-        rows, scores = rows[contending], scores[contending]
-    order = np.lexsort((ids[rows], -scores))[:limit]
-    return rows[order], scores[order]
-
-
-def _budget(forest: PrefixForest, probes: np.ndarray, truths: list[np.ndarray], recall: float) -> int:
-    """The smallest budget with which the probing queries find the share ``recall`` of their true neighbours.
-
-    A neighbour is found if the subtrees one step below where it meets the query hold less than the budget.
-    """
-    hashes = np.repeat(probes, [len(truth) for truth in truths], axis=0)
-    if not len(hashes):
-        return 0
-    heights = meeting_heights(hashes, forest.row_hashes[np.concatenate(truths)])
-    starts, ends = forest.subtrees(hashes, np.maximum(heights - 1, 0))
-    return int(np.quantile(np.where(heights > 0, (ends - starts).sum(axis=1), 0), recall, method="higher")) + 1
+    ids: np.ndarray, strings: np.ndarray, matrix: np.ndarray, visits: pa.Table, limit: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    queries, lists = as_matrix(visits["vector"]), visits["prefixes"].combine_chunks()
+    owners, prefixes = np.repeat(np.arange(len(lists)), lists.value_lengths()), lists.flatten().to_numpy()
+    starts, ends = np.searchsorted(strings, [prefixes, prefixes + (1 << visits["height"].to_numpy()[owners])])
+
+    rough, order = np.full((len(queries), len(ids)), -np.inf), np.lexsort((ends, starts))
+    for sharing in np.split(order, np.flatnonzero(changes(starts[order], ends[order]))[1:]):
+        subtree = slice(starts[sharing[0]], ends[sharing[0]])
+        rough[owners[sharing], subtree] = np.nan_to_num(queries[owners[sharing]] @ matrix[subtree].T)
+
+    # A matrix product rounds by position, so whatever is near the cut is scored again, alike in every tile.
+    cut = np.partition(rough, -min(limit, len(ids)))[:, -min(limit, len(ids))]
+    rounding = 1e-15 * matrix.shape[1] * np.abs(queries).sum(axis=1) * np.abs(matrix).max()
+    asked, rows = np.nonzero((rough >= (cut - rounding)[:, None]) & (rough > -np.inf))
+    pieces = np.array_split(np.arange(len(rows)), len(rows) // _PAIRS_AT_ONCE + 1)
+    scores = np.concatenate([(queries[asked[piece]] * matrix[rows[piece]]).sum(axis=1) for piece in pieces])
+    best = np.lexsort((ids[rows], -scores, asked))[np.arange(len(asked)) - np.searchsorted(asked, asked) < limit]
+    return visits["id"].to_numpy()[asked[best]], ids[rows[best]], scores[best]

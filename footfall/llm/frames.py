@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import named, over
-from footfall.operators.joins import shuffle_partitions
+from footfall.operators.joins import estimated_bytes, lookup_join, shuffle_partitions
 from footfall.sources import staging
 from footfall.sources.shipping import ship_library
 from footfall.sources.staging import Keep
@@ -18,6 +18,8 @@ from footfall.sources.staging import Keep
 TEXT_KEY = ["id", "variant"]
 
 _BROADCAST_IDS = 4_000_000
+# The most that one task builds a hash table from, as stored.
+_HASHED_BYTES = 8 << 20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -88,12 +90,25 @@ def texts_of(listed: DataFrame, texts: DataFrame) -> DataFrame:
     """Each row of a stored list of ``TEXT_KEY`` with its text. If the ids fit a broadcast, no other text moves."""
     if listed.count() <= _BROADCAST_IDS:
         texts = texts.join(F.broadcast(listed.select("id")), "id", "left_semi")
-    return texts.join(listed.hint("shuffle_hash"), TEXT_KEY)
+    return texts.join(_hashed_if_it_fits(listed), TEXT_KEY)
 
 
 def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
-    """All ``keyed_rows`` with what was found for them, if anything. A hash join spares the texts a sort."""
-    return rows.join(findings.hint("shuffle_hash"), TEXT_KEY, "left")
+    """All ``keyed_rows`` with what a stored table has found for them, if anything."""
+    return rows.join(_hashed_if_it_fits(findings), TEXT_KEY, "left")
+
+
+def _hashed_if_it_fits(stored: DataFrame) -> DataFrame:
+    """A hash join spares the texts a sort but cannot spill, so it is only asked for if a task's share is small."""
+    fits = estimated_bytes(stored) <= _HASHED_BYTES * shuffle_partitions(stored)
+    return stored.hint("shuffle_hash") if fits else stored
+
+
+def with_lookup(rows: DataFrame, stored: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Rows with an ``id`` joined to a stored table: in place if that is small, and else with hot keys split by id."""
+    if estimated_bytes(stored) <= _HASHED_BYTES:
+        return rows.join(F.broadcast(stored), list(on), how)
+    return lookup_join(rows, stored, on, how, spread="id")
 
 
 def text_or_empty(text: Column) -> Column:

@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import totals
+from footfall.functions.columns import named, over, totals
 from footfall.graphs.components import connected_components
-from footfall.llm.frames import with_group_totals
+from footfall.llm.frames import with_group_totals, with_lookup
 from footfall.operators.joins import lookup_join
 from footfall.sources.staging import Keep
 
@@ -69,9 +69,35 @@ def in_tiles(members: DataFrame, capacity: int) -> DataFrame:
     return subdivided(members.selectExpr("*", own, other)).drop("load")
 
 
-def sides_of(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def in_overlapping_blocks(members: DataFrame, capacity: int) -> DataFrame:
+    """Deal each region twice into blocks, each a region of its own. Their links are enough to connect a dense group."""
+    dealt = members.selectExpr("*", "explode(array(0, 1)) AS deal")
+    block = f"pmod(xxhash64(id, deal), ceil(2 * load / {capacity}))"
+    return dealt.selectExpr("area", f"concat(path, '/', deal, ':', {block}) AS path", f"{BOTH} AS side", "id")
+
+
+def in_tiles_between(members: DataFrame, components: DataFrame, capacity: int, keep: Keep) -> DataFrame:
+    """Like ``in_tiles``, but without the tiles whose members are known to be in one of the ``components``.
+
+    Members have a ``weight``. A component that fills half a block gets blocks of its own, which meet only the others.
+    """
+    labelled = keep(members.join(components.withColumnRenamed("node", "id"), "id", "left"))
+    loads = labelled.groupBy(*REGION, "component").agg(*totals("weight"))
+    large = keep(loads.where(f"2 * weight >= {capacity}").selectExpr(*REGION, "component", "true AS is_large"))
+    parted = with_lookup(labelled, large, [*REGION, "component"], "left").selectExpr(
+        *REGION, "side", "id", "weight", "if(is_large, string(component), '') AS part"
+    )
+    parts = parted.groupBy(*REGION, "part").agg(*named(blocks=f"ceil(sum(weight) / {capacity})"))
+    numbered = named(last=f"sum(blocks) {over(REGION, ['part'])} - 1", total=f"sum(blocks) {over(REGION)}")
+    placed = with_lookup(parted, keep(parts.select("*", *numbered)), [*REGION, "part"])
+    to_meet = "if(part = '', total, total - blocks)"
+    steps = placed.where(f"{to_meet} > 0").selectExpr("*", f"explode(sequence(1, {to_meet})) AS step")
+    own, other = "last - pmod(xxhash64(id, path), blocks) AS own", "(last + step) % total AS other"
+    return subdivided(steps.selectExpr(*REGION, "side", "id", own, other))
+
+
+def sides_of(sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers of a tile's two sides. They are one and the same array if its members are on both."""
-    sides = tile["side"].to_numpy()
     left = np.flatnonzero(sides != RIGHT)
     return left, left if sides[0] == BOTH else np.flatnonzero(sides == RIGHT)
 
@@ -102,6 +128,6 @@ def with_classes(items: DataFrame, reports: DataFrame, keep: Keep) -> DataFrame:
     labels = connected_components(reports.selectExpr("node AS a", "root AS b"))
     classes = with_group_totals(labels, ["component"], "node", smallest=("min(node)", "min"))
     linked = keep(classes.join(reports.groupBy("node").agg(*totals("links")), "node").drop("component"))
-    return lookup_join(items, linked, ["node"], "left").selectExpr(
+    return lookup_join(items, linked, ["node"], "left", spread="id").selectExpr(
         *items.columns, "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(smallest, node) AS component_id"
     )

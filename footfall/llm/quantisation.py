@@ -1,31 +1,51 @@
 """Near-duplicate embeddings: binary codes by iterative quantisation, multi-index Hamming search, exact cosines.
 
-See Gong and Lazebnik, "Iterative Quantization", 2011, and Norouzi et al., "Fast search in Hamming space with
-multi-index hashing", 2012.
+Vectors are searched in *scopes*, at first one for each label and length. A scope's codes are centred on the scope
+itself, and its tables are planned for its own size and spread (see ``codes``). A bucket that is crowded all the same
+becomes a scope of its own, and is so split by further bits.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
+from functools import reduce
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from footfall.functions.columns import named
 from footfall.llm import linking
-from footfall.llm.frames import prepare_workers, settle, workspace
+from footfall.llm.blocks import changes, hash_partitions
+from footfall.llm.codes import (
+    SIGNATURE_BITS,
+    TablePlan,
+    hamming_distances,
+    keys_in,
+    learn_directions,
+    unlearnt_directions,
+)
+from footfall.llm.frames import prepare_workers, settle, with_lookup, workspace
 from footfall.llm.linking import REGION
-from footfall.llm.vectors import as_matrix, one_vector_per_id, unit_rows, usual_length
+from footfall.llm.vectors import as_matrix, grouped_by, one_vector_per_id, seeded_sample, small_batches, unit_rows
+from footfall.operators.ranking import top_rows
 from footfall.sources.staging import Keep
 
-_ROTATION_BITS = 64
-_ROTATION_STEPS = 20
-_BUCKET_ROWS = 64
-_KEY_BITS = range(6, 31)
-_MAX_TABLES = 256
-_SIGNATURE_BITS = 192
+_ONE_BUCKET_ROWS = 32
+_PLANNING_ROWS = 192
+_BUNDLE_ENTRIES = 1 << 16
+# Rotations are learnt for each length that makes up this share of the sample.
+_LEARNING_SHARE = 1 / 8
+# A bucket that keeps more than this share of its scope is too dense to be split.
+_PROGRESS = 0.75
+_PLAN_SIZES = dict.fromkeys(["key_bits", "tables", "radius"], pa.int32())
+_PLAN = pa.schema({"scope": pa.binary(), "centre": pa.list_(pa.float64()), **_PLAN_SIZES})
 
 
 def near_duplicate_vectors(
@@ -35,159 +55,174 @@ def near_duplicate_vectors(
     recall: float = 0.995,
     sample_rows: int = 4096,
     capacity: int = 1024,
+    split_rows: int = 1 << 15,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
     """One row per vector: its id, ``n_links``, ``component_id`` (the smallest id that links reach) and ``kept``.
 
-    Vectors link if their cosine, in double precision, is at least ``min_cosine`` and, given a ``label_column``, their
-    labels are equal. No link is below the threshold. The index is sized so that a pair right at the threshold is
-    found with probability ``recall``, and closer pairs more surely. It is fitted on at most ``sample_rows`` vectors
-    and holds them all. Equal vectors are compared once, and a bucket of over ``capacity`` is compared whole, in tiles.
+    Vectors link if their cosine, in double precision, is at least ``min_cosine``, their lengths are equal and, given a
+    ``label_column``, so are their labels. No link is below the threshold. A pair right at the threshold is found with
+    probability ``recall`` in each scope that it passes, and closer pairs more surely; a ``recall`` of 1 compares all
+    pairs. Codes are learnt from at most ``sample_rows`` vectors, and all are indexed. Equal vectors are compared once.
+    A bucket of over ``split_rows`` is split if it can be, and one of over ``capacity`` is compared whole, in tiles.
 
-    A vector links with nothing if its label is null, if it is null, empty or zero, has a null or non-finite
-    component, or has not the commonest length. Rows that share an id are one vector, rows without an id are left
-    out, and other columns are ignored.
+    A vector links with nothing if its label is null, if it is null, empty or zero, or has a null or non-finite
+    component. Rows that share an id are one vector, rows without an id are left out, other columns are ignored, and
+    an empty table gives no rows.
     """
-    if not (0 < min_cosine <= 1 and 0 < recall < 1):
-        raise ValueError("The cosine and the recall must lie between 0 and 1")
+    if not (0 < min_cosine <= 1 and 0 < recall <= 1):
+        raise ValueError("The cosine and the recall must be above 0 and at most 1")
     label = F.col(label_column) if label_column else F.lit(0)
     given = rows.select(F.col(id_column).cast("long"), label, F.when(label.isNotNull(), F.col(vector_column)))
+    scope = "unhex(md5(concat(array_size(vector), ':', string(label)))) AS scope"
+    content = "if(vector IS NULL, NULL, struct(scope, xxhash64(vector), xxhash64(1, vector))) AS content"
+    search = _Search(min_cosine, recall, sample_rows, capacity, split_rows, seed)
+
     prepare_workers(rows.sparkSession)
     with workspace(rows.sparkSession) as keep:
-        vectors = keep(one_vector_per_id(given.toDF("id", "label", "vector")))
-        length, count = usual_length(vectors)
-        content = f"if(size(vector) = {length}, struct(label, xxhash64(vector), xxhash64(1, vector)), NULL) AS content"
+        vectors = keep(one_vector_per_id(given.toDF("id", "label", "vector")).selectExpr("id", "vector", scope))
         items = keep(linking.with_copy_groups(vectors.selectExpr("id", content)))
-        nodes = vectors.where(F.size("vector") == length).join(items.where("id = node").drop("node"), "id")
-        if count:
-            nodes = keep(nodes)
-            reports = _search(nodes, _fit(nodes, min_cosine, recall, sample_rows, seed), min_cosine, capacity, keep)
-        else:
-            reports = nodes.selectExpr("id AS node", "copies AS links", "id AS root")
-        classes = settle(linking.with_classes(items, reports, keep))
+        nodes = keep(vectors.where("vector IS NOT NULL").join(items.where("id = node").drop("node"), "id"))
+        classes = settle(linking.with_classes(items, reduce(DataFrame.union, search.reports(nodes, keep)), keep))
     kept = F.col("id") == F.col("component_id")
     return classes.select(F.col("id").alias(id_column), "n_links", "component_id", kept.alias("kept"))
 
 
 @dataclass(frozen=True)
-class BinaryCoder:
-    """Gives a vector a code, cut into keys of which the first are for ``tables``.
+class _Search:
+    """A pair counts only in the first table in which it meets, so each vector brings its ``earlier`` keys along."""
+
+    min_cosine: float
+    recall: float
+    sample_rows: int
+    capacity: int
+    split_rows: int
+    seed: int
+
+    def reports(self, nodes: DataFrame, keep: Keep) -> Iterator[DataFrame]:
+        """The tile reports of each depth of scopes."""
+        vectors = nodes.select("id", "vector", "copies")
+        members = nodes.selectExpr("id", "vector", "scope", "CAST(array() AS ARRAY<INT>) AS earlier")
+        for depth in count():
+            coded = keep(self._coded(members, self.seed + depth, keep))
+            entries = table_entries(coded)
+            loads = entries.groupBy("area", "scope_rows").agg(*named(load="count(*)")).where(f"load > {self.capacity}")
+            splits = f"load > {self.split_rows} AND load <= {_PROGRESS} * scope_rows AS splits"
+            crowded = keep(loads.selectExpr("area", "load", splits))
+            entries = with_lookup(entries.drop("scope_rows"), crowded, ["area"], "left")
+
+            replicas = crowded.selectExpr(f"if(splits, 0, load * ceil(load / {self.capacity})) AS size", "splits")
+            sizes = replicas.union(coded.selectExpr("size(keys)", "false"))
+            size, any_split = sizes.selectExpr("coalesce(sum(size), 0)", "bool_or(splits)").first()
+            shortlisted = self._shortlisted(entries.where("splits IS NOT TRUE").drop("splits"), size)
+            candidates = _with_earlier_keys(shortlisted, coded).join(vectors, "id")
+            yield candidates.groupBy(*REGION).applyInArrow(lambda tile: self._reranked(tile), linking.TILE_REPORT)
+            if not any_split:
+                return
+            moving = _with_earlier_keys(entries.where("splits").select("id", "area"), coded).join(vectors, "id")
+            members = keep(moving.selectExpr("id", "vector", "unhex(md5(to_json(area))) AS scope", "earlier"))
+
+    def _coded(self, members: DataFrame, seed: int, keep: Keep) -> DataFrame:
+        """Each member with its ``signature`` and ``keys`` in place of its vector, by the plan of its scope."""
+        plans = keep(self._plans(members))
+        most_bits = f"greatest(max(key_bits * tables), {SIGNATURE_BITS})"
+        rows, bits = plans.selectExpr("coalesce(sum(scope_rows), 0)", most_bits).first()
+        planned = with_lookup(members, plans, ["scope"]).withColumns(
+            {"length": F.size("vector"), "centre": F.expr("coalesce(centre, array_repeat(0D, size(vector)))")}
+        )
+        sample = seeded_sample(planned, rows, self.sample_rows, seed).select("length", "vector", "centre").toArrow()
+        learnt = {
+            length: learn_directions(_centred(part), bits, seed)
+            for (length,), part in grouped_by(sample, "length")
+            if len(part) >= _LEARNING_SHARE * len(sample)
+        }
+        shared = members.sparkSession.sparkContext.broadcast(learnt)
+        carried = planned.select("id", "scope", "scope_rows", "earlier", "key_bits", "radius").schema
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece in small_batches(batches):
+                for (length, key_bits, tables), part in grouped_by(piece, "length", "key_bits", "tables"):
+                    known = shared.value.get(length)
+                    code = _centred(part) @ (unlearnt_directions(length, bits, seed) if known is None else known) > 0
+                    signatures = pa.array(map(bytes, np.packbits(code[:, :SIGNATURE_BITS], axis=1)), pa.binary())
+                    keys = pa.FixedSizeListArray.from_arrays(keys_in(code, key_bits, tables).ravel(), tables)
+                    coded = part.select(carried.names).append_column("signature", signatures)
+                    yield coded.append_column("keys", keys.cast(pa.list_(pa.int32())))
+
+        return planned.mapInArrow(encode, f"{carried.toDDL()}, signature binary, keys array<int>")
+
+    def _plans(self, members: DataFrame) -> DataFrame:
+        """Each scope's number of rows and its ``TablePlan``."""
+
+        def plan(sample: pa.Table) -> pa.Table:
+            rows, vectors = sample["scope_rows"][0].as_py(), as_matrix(sample.sort_by("turn")["vector"])
+            fitted = TablePlan.fit(vectors, rows, self.min_cosine, self.recall)
+            return pa.Table.from_pylist([{"scope": sample["scope"][0].as_py(), **asdict(fitted)}], _PLAN)
+
+        sizes = members.groupBy("scope").agg(*named(scope_rows="count(*)"))
+        large = sizes.where(F.col("scope_rows") > (math.inf if self.recall == 1 else _ONE_BUCKET_ROWS))
+        samples = top_rows(members.drop("earlier"), ["scope"], ["xxhash64(id)", "id"], _PLANNING_ROWS, "turn")
+        fitted = samples.join(large, "scope").groupBy("scope").applyInArrow(plan, from_arrow_schema(_PLAN))
+        plain = TablePlan.of_one_bucket(self.min_cosine, self.recall)
+        return sizes.join(fitted, "scope", "left").fillna({name: getattr(plain, name) for name in _PLAN_SIZES})
+
+    def _shortlisted(self, entries: DataFrame, size: int) -> DataFrame:
+        """The entries of each tile that have a candidate there. Most tiles are small, so they travel in bundles."""
+        tiles = linking.in_tiles(linking.whole_areas(entries.fillna({"load": 1})), self.capacity)
+        bundle = F.pmod(F.xxhash64(*REGION), F.lit(hash_partitions(tiles, size, _BUNDLE_ENTRIES)))
+        return tiles.groupBy(bundle).applyInArrow(_with_candidates, tiles.schema)
+
+    def _reranked(self, tile: pa.Table) -> pa.Table:
+        pairs = _close_pairs(_signatures(tile), tile["side"].to_numpy(), tile["radius"][0].as_py())
+        pairs, units = _not_met_in(as_matrix(tile["earlier"]), pairs), unit_rows(as_matrix(tile["vector"]))
+        return linking.tile_report(tile, pairs[:, (units @ units.T)[pairs[0], pairs[1]] >= self.min_cosine])
+
+
+def table_entries(coded: DataFrame) -> DataFrame:
+    """Each member once for every table, with its bucket there as ``area``. An entry holds neither vector nor keys."""
+    entries = coded.drop("earlier").selectExpr("* EXCEPT (keys)", "posexplode(keys) AS (table_number, key)")
+    return entries.selectExpr("* EXCEPT (scope, table_number, key)", "struct(scope, table_number, key) AS area")
+
+
+def _with_earlier_keys(entries: DataFrame, coded: DataFrame) -> DataFrame:
+    keyed = entries.selectExpr("*", "area.scope").join(coded.select("id", "scope", "earlier", "keys"), ["id", "scope"])
+    return keyed.selectExpr(*entries.columns, "concat(earlier, slice(keys, 1, area.table_number)) AS earlier")
+
+
+def _with_candidates(bundle: pa.Table) -> pa.Table:
+    """Close vectors meet in many tables. Their signatures hold the first keys, so most are shortlisted just once."""
+    scopes, table_numbers, keys = bundle["area"].combine_chunks().flatten()
+    names = (pc.dictionary_encode(texts).indices for texts in (scopes, bundle["path"].combine_chunks()))
+    tile_keys = [column.to_numpy() for column in (table_numbers, keys, *names)]
+    order, signatures = np.lexsort(tile_keys), _signatures(bundle)
+    sides, radii, key_bits = (bundle[name].to_numpy() for name in ("side", "radius", "key_bits"))
+    chosen = np.zeros(len(bundle), bool)
+    for start, end in pairwise([*np.flatnonzero(changes(*(key[order] for key in tile_keys))).tolist(), len(order)]):
+        rows, first = order[start:end], order[start]
+        if len(rows) > 1 and (pairs := _close_pairs(signatures[rows], sides[rows], radii[first])).size:
+            tables = min(tile_keys[0][first], SIGNATURE_BITS // max(key_bits[first], 1))
+            earlier = keys_in(np.unpackbits(signatures[rows].view(np.uint8), axis=1), key_bits[first], tables)
+            chosen[rows[_not_met_in(earlier, pairs)]] = True
+    return bundle.filter(chosen)
+
+
+def _close_pairs(signatures: np.ndarray, sides: np.ndarray, radius: int) -> np.ndarray:
+    left, right = linking.sides_of(sides)
+    return linking.pairs_where(hamming_distances(signatures[left], signatures[right]) <= radius, left, right)
+
+
+def _not_met_in(keys: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The pairs that differ in every column of ``keys``."""
+    for table in keys.T:
+        pairs = pairs[:, table[pairs[0]] != table[pairs[1]]]
+    return pairs
 
-    The first ``signature_keys`` are also its signature, and the signatures of candidates lie within ``radius``.
-    """
 
-    centre: np.ndarray
-    directions: np.ndarray
-    key_bits: int
-    tables: int
-    signature_keys: int
-    radius: int
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, rows: int, min_cosine: float, recall: float, seed: int) -> BinaryCoder:
-        """Learn a code for ``rows`` vectors like the ``sample``.
-
-        Keys lengthen with the rows, which keeps buckets small, and tables are added to hold the ``recall``. A code
-        that needs more bits than one rotation gives is made of several, each learnt from another start.
-        """
-        random, units = np.random.default_rng(seed), unit_rows(sample)
-        # Drawn towards the origin, so that a few similar vectors are not centred into noise.
-        centre = units.sum(axis=0) / (len(units) + _ROTATION_BITS)
-        centred = units - centre
-        principal = np.linalg.eigh(centred.T @ centred)[1][:, -_ROTATION_BITS:]
-        directions = principal @ learn_rotation(centred @ principal, random)
-
-        flipped = (centred @ directions > 0) != ((_turned(units, min_cosine, random) - centre) @ directions > 0)
-        flip = max(flipped.mean(), math.acos(min_cosine) / math.pi, 1e-3)
-        needed = {bits: math.ceil(math.log1p(-recall) / math.log1p(-((1 - flip) ** bits))) for bits in _KEY_BITS}
-        useful = (bits for bits in _KEY_BITS if _BUCKET_ROWS << bits <= 2 * rows and needed[bits] <= _MAX_TABLES)
-        key_bits = max(useful, default=_KEY_BITS[0])
-        tables, signature_keys = needed[key_bits], math.ceil(_SIGNATURE_BITS / key_bits)
-        bits = key_bits * max(tables, signature_keys)
-        while directions.shape[1] < bits:
-            directions = np.hstack([directions, principal @ learn_rotation(centred @ principal, random)])
-        flips = key_bits * signature_keys * flip
-        radius = math.ceil(flips + 5 * math.sqrt(flips * (1 - flip)))
-        return cls(centre, directions[:, :bits], key_bits, tables, signature_keys, radius)
-
-    def bits(self, matrix: np.ndarray) -> np.ndarray:
-        return (unit_rows(matrix) - self.centre) @ self.directions > 0
-
-
-def learn_rotation(points: np.ndarray, random: np.random.Generator, steps: int = _ROTATION_STEPS) -> np.ndarray:
-    """The rotation that brings centred points closest to the corners of a cube, which evens out their bits."""
-    rotation = np.linalg.qr(random.standard_normal((points.shape[1],) * 2))[0]
-    for _ in range(steps):
-        # The small pull towards the last rotation settles the directions in which the points do not vary.
-        left, _, right = np.linalg.svd(points.T @ np.sign(points @ rotation) + 1e-3 * rotation)
-        rotation = left @ right
-    return rotation
-
-
-def _turned(units: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
-    """Each unit vector turned towards another of them, until it has just the given cosine with itself."""
-    aside = random.permutation(units) + 1e-3 * random.standard_normal(units.shape)
-    aside -= (aside * units).sum(axis=1, keepdims=True) * units
-    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
-    return cosine * units + math.sqrt(1 - cosine**2) * aside
-
-
-def _fit(nodes: DataFrame, min_cosine: float, recall: float, sample_rows: int, seed: int) -> BinaryCoder:
-    rows, largest_label = nodes.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
-    drawn = nodes.withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(rows)))
-    sample = drawn.where(F.col("draw") < 2 * sample_rows).orderBy("draw", "id").limit(sample_rows)
-    vectors = sample.select("vector").toArrow() or nodes.orderBy("id").limit(1).toArrow()
-    return BinaryCoder.fit(as_matrix(vectors["vector"]), largest_label, min_cosine, recall, seed)
-
-
-def _search(nodes: DataFrame, coder: BinaryCoder, min_cosine: float, capacity: int, keep: Keep) -> DataFrame:
-    """Tile reports of the links. A vector and its whole code travel just to where it has a candidate.
-
-    The tables hold signatures only, so an entry has the same size however many tables there are. Close vectors, which
-    meet in many tables, nearly always share a key of their signatures too, and are shortlisted in the first alone.
-    """
-    key_bits = coder.key_bits
-
-    @F.arrow_udf("array<int>")
-    def keys_of(vectors: pa.Array) -> pa.Array:
-        parts = [coder.bits(as_matrix(vectors.slice(at, capacity))) for at in range(0, len(vectors), capacity)]
-        keys = np.vstack([bits.reshape(len(bits), -1, key_bits) @ (1 << np.arange(key_bits)) for bits in parts])
-        return pa.FixedSizeListArray.from_arrays(keys.ravel(), keys.shape[1]).cast(pa.list_(pa.int32()))
-
-    def shortlist(tile: pa.Table) -> pa.Table:
-        return tile.take(np.flatnonzero(np.bincount(_candidates(tile, coder).ravel(), minlength=1)))
-
-    def rerank(tile: pa.Table) -> pa.Table:
-        pairs, units = _candidates(tile, coder), unit_rows(as_matrix(tile["vector"]))
-        return linking.tile_report(tile, pairs[:, (units @ units.T)[pairs[0], pairs[1]] >= min_cosine])
-
-    coded = keep(nodes.withColumn("keys", keys_of("vector")))
-    tiles = linking.in_tiles(linking.with_loads(linking.whole_areas(table_entries(coded, coder)), "1"), capacity)
-    shortlisted = tiles.groupBy(*REGION).applyInArrow(shortlist, tiles.schema).drop("keys")
-    return shortlisted.join(coded.drop("label"), "id").groupBy(*REGION).applyInArrow(rerank, linking.TILE_REPORT)
-
-
-def table_entries(coded: DataFrame, coder: BinaryCoder) -> DataFrame:
-    """Each ``id`` once for every table, with its bucket there as ``area``, and of its ``keys`` only the signature."""
-    entries = coded.selectExpr(
-        "id",
-        "label",
-        f"slice(keys, 1, {coder.signature_keys}) AS signature",
-        f"posexplode(slice(keys, 1, {coder.tables})) AS (table_number, key)",
-    )
-    return entries.selectExpr("id", "signature AS keys", "struct(label, table_number, key) AS area")
-
-
-def _candidates(tile: pa.Table, coder: BinaryCoder) -> np.ndarray:
-    """The pairs of a tile that are within the Hamming radius, unless their keys show an earlier meeting."""
-    keys = as_matrix(tile["keys"]).astype(np.int32)
-    bits = (keys[:, : coder.signature_keys, None] >> np.arange(coder.key_bits, dtype=np.int32)) & 1
-    signs = (bits * 2 - 1).reshape(len(keys), -1).astype(np.float32)
-    left, right = linking.sides_of(tile)
-    close = signs[left] @ signs[right].T >= signs.shape[1] - 2 * coder.radius
-    pairs = linking.pairs_where(close, left, right)
-    for earlier in keys.T[: tile["area"][0]["table_number"].as_py()] if pairs.size else ():
-        pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
-    return pairs
+def _signatures(entries: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(entries["signature"].to_numpy()), np.uint64).reshape(len(entries), -1)
+
+
+def _centred(members: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return unit_rows(as_matrix(members["vector"])) - as_matrix(members["centre"])

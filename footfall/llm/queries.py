@@ -15,7 +15,7 @@ from footfall.functions.columns import named
 from footfall.llm.auditing import audit_filters, judge_texts
 from footfall.llm.bpe import Vocabulary, encode
 from footfall.llm.collocations import collocations, frequent_phrases
-from footfall.llm.forest import nearest_neighbours
+from footfall.llm.forest import PrefixForest
 from footfall.llm.frames import settle, text_or_empty
 from footfall.llm.jaccard import near_duplicate_classes
 from footfall.llm.lines import drop_shared_lines
@@ -121,10 +121,11 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(corpus_table(spark, data_dir, "embeddings"), label_column="label")
 
 
-def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every twentieth vector, the twenty others with the largest inner product."""
+def embedding_neighbours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Index all vectors, and find for every twentieth the twenty others with the largest inner product."""
     vectors = corpus_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+    forest = PrefixForest.build(vectors, output_folder(spark, "forest", output_dir))
+    return forest.search(vectors.where("vec_id % 20 = 0"))
 
 
 def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:

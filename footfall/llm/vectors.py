@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.ranking import top_rows
 
+_BATCH_ROWS = 1024
 _USABLE = """
     forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity')) AND exists(vector, x -> x <> 0)"""
 
@@ -23,10 +26,22 @@ def one_vector_per_id(rows: DataFrame) -> DataFrame:
     return top_rows(cleaned, ["id"], order, 1, "turn").drop("turn")
 
 
-def usual_length(vectors: DataFrame) -> tuple[int, int]:
-    """The commonest length of ``vector``, the shorter on a tie, and how many have it. (0, 0) without vectors."""
-    lengths = vectors.where("vector IS NOT NULL").groupBy(F.size("vector").alias("length")).count()
-    return tuple(lengths.orderBy(F.desc("count"), "length").first() or (0, 0))
+def seeded_sample(rows: DataFrame, count: int, limit: int, seed: int) -> DataFrame:
+    """At most ``limit`` of ``count`` rows, drawn by a hash of their ``id``. Only about twice as many are sorted."""
+    draw = F.xxhash64(F.lit(seed), "id")
+    return rows.where(F.pmod(draw, F.lit(max(count, 1))) < 2 * limit).orderBy(draw, "id").limit(limit)
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows a thousand at a time, since the hash codes of short vectors are far larger than these."""
+    return (batch.slice(start, _BATCH_ROWS) for batch in batches for start in range(0, len(batch), _BATCH_ROWS))
+
+
+def grouped_by(rows: pa.Table | pa.RecordBatch, *columns: str) -> Iterator[tuple[list[int], pa.Table | pa.RecordBatch]]:
+    """Each combination of values in some integer columns, with its rows."""
+    values = np.column_stack([rows[name].to_numpy() for name in columns])
+    for combination in np.unique(values, axis=0):
+        yield combination.tolist(), rows.filter((values == combination).all(axis=1))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -39,3 +54,9 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1, without overflow for huge or tiny components."""
     scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def orthonormal(matrix: np.ndarray) -> np.ndarray:
+    """The nearest matrix whose columns, or else rows, are orthonormal."""
+    left, _, right = np.linalg.svd(matrix, full_matrices=False)
+    return left @ right

@@ -16,7 +16,9 @@ from itertools import combinations_with_replacement, product
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from footfall.graphs.components import connected_components
 from footfall.llm import linking
 from footfall.llm.linking import REGION
 from footfall.llm.words import distinct
@@ -38,18 +40,44 @@ def join_areas(sets: DataFrame, areas: DataFrame, percent: int, capacity: int, k
     ``sets`` has ``id`` and the distinct ``elements``; ``areas`` has ``id``, ``size``, ``copies`` and a list of
     ``areas``. A pair that shares several areas is reported in the first. A task gets a load of about ``capacity``.
     """
+    return _reports(linking.in_tiles(_regions(sets, areas, percent, capacity, keep), capacity), sets, areas, percent)
+
+
+def connect_areas(sets: DataFrame, areas: DataFrame, percent: int, capacity: int, keep: Keep) -> DataFrame:
+    """Tile reports that give exactly the classes of ``join_areas``, though not its numbers of links.
+
+    In a crowded region, every set first meets a few blocks' worth of others. Sets that this connects need not meet,
+    so a dense group costs time in proportion to its size, and only those left outside it are compared with all.
+    """
+    regions = _regions(sets, areas, percent, capacity, keep)
+    crowded = regions.where(f"load > {capacity}")
+    # Any meeting of a pair may report it here, which is the same as having no earlier area.
+    areas = areas.withColumn("areas", F.slice("areas", 1, 0))
+    tiles = regions.where(f"load <= {capacity}").select(*REGION, "side", "id")
+    if crowded.isEmpty():
+        return _reports(tiles, sets, areas, percent)
+    scouted = keep(_reports(linking.in_overlapping_blocks(crowded, capacity), sets, areas, percent))
+    components = connected_components(scouted.selectExpr("node AS a", "root AS b"))
+    tiles = tiles.unionByName(linking.in_tiles_between(crowded, components, capacity, keep))
+    return scouted.union(_reports(tiles, sets, areas, percent))
+
+
+def _regions(sets: DataFrame, areas: DataFrame, percent: int, capacity: int, keep: Keep) -> DataFrame:
+    """The members of regions that fit a task, or that pivots cannot divide any further."""
     members = linking.whole_areas(areas.selectExpr("id", "size", "explode(areas) AS area"))
     members = members.selectExpr("*", "CAST(NULL AS BIGINT) AS parent_load")
     divisible = f"load > {capacity} AND (parent_load IS NULL OR load <= {_PROGRESS} * parent_load)"
     finished = []
     while True:
         members = keep(linking.with_loads(members, _WEIGHT))
-        finished.append(members.where(f"NOT ({divisible})").select(*REGION, "side", "id", "load"))
+        final = members.where(f"NOT ({divisible})")
+        finished.append(final.selectExpr(*REGION, "side", "id", "load", f"{_WEIGHT} AS weight"))
         if members.where(divisible).isEmpty():
-            break
+            return reduce(DataFrame.union, finished)
         members = keep(_divided(members.where(divisible), sets, percent, capacity))
 
-    tiles = linking.in_tiles(reduce(DataFrame.union, finished), capacity)
+
+def _reports(tiles: DataFrame, sets: DataFrame, areas: DataFrame, percent: int) -> DataFrame:
     filled = tiles.join(areas.select("id", "copies", "areas"), "id").join(sets.select("id", "elements"), "id")
     return filled.groupBy(*REGION).applyInArrow(lambda tile: _join_tile(tile, percent), linking.TILE_REPORT)
 
@@ -106,7 +134,8 @@ class _Sets:
 
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     sets = _Sets.of(tile).without_private_elements()
-    pairs = np.hstack([np.empty((2, 0), np.int64), *_links(sets, *linking.sides_of(tile), percent)])
+    left, right = linking.sides_of(tile["side"].to_numpy())
+    pairs = np.hstack([np.empty((2, 0), np.int64), *_links(sets, left, right, percent)])
     area = tile["area"][0].as_py()
     earlier = [areas[areas < area] for areas in (each.values.to_numpy() for each in tile["areas"])]
     if pairs.size and any(map(len, earlier)):

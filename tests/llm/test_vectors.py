@@ -2,23 +2,31 @@
 
 import math
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from footfall.llm import queries
-from footfall.llm.forest import PrefixForest, nearest_neighbours
-from footfall.llm.quantisation import BinaryCoder, learn_rotation, near_duplicate_vectors, table_entries
-from tests.comparing import rows_of
+from footfall.llm import quantisation, queries
+from footfall.llm.codes import SIGNATURE_BITS, TablePlan, keys_in, learn_directions, learn_rotation
+from footfall.llm.forest import PrefixForest, nearest_neighbours, vectors_of
+from footfall.llm.prefixes import STRING_BITS, Crown
+from footfall.llm.quantisation import near_duplicate_vectors, table_entries
+from footfall.llm.vectors import unit_rows
+from footfall.sources.shop import table_path
+from tests.comparing import files_in, rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import table
+from tests.llm.corpora import table, unreliable
 
 COLUMNS = {"vec_id": "bigint", "embedding": "array<double>", "label": "int"}
-UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
+UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
 ODD_ROWS = [
     *((10 + 2 * number + copy, vector, 0) for number, vector in enumerate(UNUSABLE) for copy in (0, 1)),
     *[(None, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (1, None, 0), (2, [1e150, 1e149], 0)],
     *[(3, [1.0, 0.0], None), (4, [1.0, 0.0], None), (5, [1.0, 0.0], 1), (6, [-1.0, 0.0], 0)],
+    *[(7, [1.0, 0.0, 0.0], 0), (8, [1.0, 0.0, 0.0], 0), (9, [2.0, 0.0, 0.1], 0)],
 ]
 
 
@@ -26,6 +34,27 @@ def vectors(spark, matrix, labels):
     return table(spark, COLUMNS, zip(range(len(matrix)), matrix.tolist(), labels.tolist()))
 
 
+def cluster(chance, rows, cosine, length=64):
+    """Unit vectors of which any two have about this cosine."""
+    middle, scatter = (unit_rows(chance.standard_normal((count, length))) for count in (1, rows))
+    return unit_rows(math.sqrt(cosine) * middle + math.sqrt(1 - cosine) * scatter)
+
+
+def partners(units, towards, cosine=0.935):
+    """Each unit vector turned towards another until it has just this cosine with itself."""
+    aside = unit_rows(towards - (towards * units).sum(axis=1, keepdims=True) * units)
+    return cosine * units + math.sqrt(1 - cosine**2) * aside
+
+
+def share_of_links(found, matrix, labels):
+    """The share of the true links that were found, after a check that none is false or counted twice."""
+    expected = brute_force.cosine_classes(range(len(matrix)), matrix, labels)
+    assert len(found) == len(matrix)
+    for row in found:
+        assert row.n_links <= expected[row.vec_id][1] and expected[row.component_id][0] == expected[row.vec_id][0]
+    return sum(row.n_links for row in found) / sum(links for _, links in expected.values())
+
+
 @pytest.mark.parametrize("offset, capacity", [(0, 40), (1.2, 1024)])
 def test_links_near_the_threshold_are_found_once_and_none_below_it(spark, without_broadcast, offset, capacity):
     chance = np.random.default_rng(1)
@@ -42,22 +71,64 @@ def test_links_near_the_threshold_are_found_once_and_none_below_it(spark, withou
     assert np.mean([(row.component_id, row.n_links) == expected[row.vec_id] for row in found]) > 0.97
 
 
-def test_pairs_that_meet_only_in_tables_beyond_the_signature_count_once(spark):
+def test_pairs_at_a_low_threshold_count_once(spark):
     chance = np.random.default_rng(6)
     ones, others = np.split(np.linalg.qr(chance.standard_normal((64, 64)))[0], 2)
     matrix = np.vstack([ones, 0.21 * ones + math.sqrt(1 - 0.21**2) * others])
-    coder = BinaryCoder.fit(matrix, len(matrix), 0.2, 0.995, seed=0)
-    assert coder.tables > 2 * coder.signature_keys
     found = near_duplicate_vectors(vectors(spark, matrix, np.zeros(64, int)), min_cosine=0.2).collect()
     assert max(row.n_links for row in found) == 1
     assert np.mean([(row.n_links, row.component_id) == (1, row.vec_id % 32) for row in found]) > 0.9
 
 
+def test_the_tables_of_a_tight_label_hold_few_pairs_and_nearly_all_links():
+    chance, rows = np.random.default_rng(9), 50_000
+    units = cluster(chance, rows, cosine=0.7)
+    units[1000:2000] = partners(units[:1000], units[2000:3000])
+    plan = TablePlan.fit(units[-192:], rows, 0.93, 0.995)
+    centred = units - plan.centre
+    code = centred @ learn_directions(centred[-4096:], plan.key_bits * plan.tables, seed=0) > 0
+    keys = keys_in(code, plan.key_bits, plan.tables)
+    assert sum((sizes * (sizes - 1)).sum() for sizes in map(np.bincount, keys.T)) < 0.1 * rows * (rows - 1)
+    close = (code[:1000] != code[1000:2000])[:, :SIGNATURE_BITS].sum(axis=1) <= plan.radius
+    assert np.mean(close & (keys[:1000] == keys[1000:2000]).any(axis=1)) > 0.99
+
+
+def test_crowded_buckets_are_split_by_further_bits_and_links_still_count_once(spark, without_broadcast, monkeypatch):
+    chance, largest = np.random.default_rng(10), []
+    matrix = np.vstack([cluster(chance, 500, cosine=0.75), cluster(chance, 1500, cosine=0)])
+    matrix = np.vstack([matrix, partners(matrix[::5], matrix[1::5])])
+
+    def recording(coded):
+        largest.append(coded.selectExpr("max(scope_rows)", "max(size(keys))").first())
+        return table_entries(coded)
+
+    monkeypatch.setattr(quantisation, "table_entries", recording)
+    labels = np.zeros(len(matrix), int)
+    found = near_duplicate_vectors(vectors(spark, matrix, labels), capacity=100, split_rows=250).collect()
+    assert share_of_links(found, matrix, labels) > 0.97
+    assert largest[0][0] == len(matrix) and 250 < largest[1][0] < 700
+
+
+def test_a_recall_of_one_finds_every_link(spark):
+    matrix, labels = cluster(np.random.default_rng(11), 400, cosine=0.9, length=16), np.arange(400) % 2
+    found = near_duplicate_vectors(vectors(spark, matrix, labels), label_column="label", recall=1, capacity=64)
+    assert share_of_links(found.collect(), matrix, labels) == 1
+
+
 def test_table_entries_do_not_grow_with_the_number_of_tables(spark):
-    coder = BinaryCoder.fit(np.random.default_rng(7).standard_normal((200, 64)), 10**9, 0.93, 0.995, seed=0)
-    coded = spark.range(1).selectExpr("id", "0 AS label", f"sequence(1, {coder.tables}) AS keys")
-    assert coder.tables > 100
-    assert rows_of(table_entries(coded, coder), "size(keys)") == [(8,)] * coder.tables
+    plan = TablePlan.fit(np.random.default_rng(7).standard_normal((200, 64)), 10**9, 0.93, 0.995)
+    coded = spark.range(1).selectExpr("id", "0 AS scope", "'bits' AS signature", f"sequence(1, {plan.tables}) AS keys")
+    assert plan.tables > 100
+    assert rows_of(table_entries(coded)) == [(0, "bits", (0, number, number + 1)) for number in range(plan.tables)]
+
+
+def test_the_dedup_query_finds_planted_links_among_wide_vectors(spark, folder):
+    chance = np.random.default_rng(12)
+    matrix = np.vstack([cluster(chance, 400, cosine, length=768) for cosine in (0, 0.5)])
+    matrix = np.vstack([matrix, partners(matrix[::4], matrix[1::4])])
+    labels = np.repeat([0, 1, 0, 1], [400, 400, 100, 100])
+    vectors(spark, matrix, labels).write.parquet(table_path(folder.path, "embeddings"))
+    assert share_of_links(queries.embedding_dedup(spark, folder.path).collect(), matrix, labels) > 0.98
 
 
 def test_rotation_lowers_the_quantisation_error():
@@ -67,10 +138,11 @@ def test_rotation_lowers_the_quantisation_error():
     assert np.linalg.norm(np.abs(points @ learnt) - 1) < 0.97 * np.linalg.norm(np.abs(points @ random) - 1)
 
 
-def test_odd_vectors_link_with_nothing(spark):
+def test_odd_vectors_link_with_nothing_and_each_length_is_searched(spark):
     found = near_duplicate_vectors(table(spark, COLUMNS, ODD_ROWS), label_column="label")
-    alone = [(vector, 0, vector, True) for vector in (3, 4, 5, 6, *range(10, 24))]
-    assert rows_of(found) == [(1, 1, 1, True), (2, 1, 1, False), *alone]
+    alone = [(vector, 0, vector, True) for vector in (3, 4, 5, 6, *range(10, 22))]
+    of_a_rare_length = [(vector, 2, 7, vector == 7) for vector in (7, 8, 9)]
+    assert rows_of(found) == sorted([(1, 1, 1, True), (2, 1, 1, False), *alone, *of_a_rare_length])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, 0)], [(1, [2.0], 0)]])
@@ -91,38 +163,68 @@ def recall_of(result, ids, matrix):
     return np.mean([other in expected[query] for query, best in found.items() for _, other in best])
 
 
-def test_recall_with_uneven_lengths_many_copies_and_several_shards(spark):
+def test_recall_with_uneven_lengths_many_copies_and_lost_tasks(spark, folder, without_broadcast):
     chance = np.random.default_rng(4)
     matrix = chance.standard_normal((6000, 16)) * chance.lognormal(0, 0.4, (6000, 1))
     matrix[::3] = 2 * matrix[1]
     rows = vectors(spark, matrix, np.zeros(6000, int))
-    result = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), shard_values=16 * 2500)
-    assert recall_of(result, range(6000), matrix) >= 0.9
-
-
-def test_queries_in_several_waves_are_each_answered_once(spark, settings):
-    settings("spark.sql.shuffle.partitions", 4)
-    matrix = np.random.default_rng(8).standard_normal((100, 4))
-    everyone = vectors(spark, matrix, np.zeros(100, int))
-    # Two shards and five blocks make two full waves and a short one.
-    found = nearest_neighbours(everyone.where("vec_id < 21"), everyone, shard_values=4 * 20)
-    ranked = [[row for row in np.argsort(-matrix[:21] @ matrix[query]) if row != query][:20] for query in range(100)]
-    expected = [(query, rank, row) for query, best in enumerate(ranked) for rank, row in enumerate(best, 1)]
-    assert rows_of(found, "query_id", "rank", "vec_id") == expected
-
-
-def test_a_forest_ascends_no_further_than_its_budget_asks():
+    forest = PrefixForest.build(unreliable(rows.select("vec_id", "embedding")), folder, page_values=16 * 250)
+    assert recall_of(forest.search(rows.where("vec_id % 20 = 0")), range(6000), matrix) >= 0.9
+    assert forest.entries.count() == 6 * 4001
+
+
+def test_a_stored_forest_is_built_once_and_searched_exactly_in_blocks(spark, folder):
+    matrix = np.random.default_rng(8).integers(1, 5, (300, 4)).astype(float)
+    everyone = vectors(spark, matrix, np.zeros(300, int))
+    PrefixForest.build(everyone, folder, page_values=4 * 10, sample_rows=4)
+    written = files_in(folder)
+    found = PrefixForest.build(everyone.limit(0), folder).search(everyone, recall=1)
+    ranked = brute_force.nearest(range(300), matrix, range(300))
+    expected = [(query, rank, row) for query, best in ranked.items() for rank, row in enumerate(best, 1)]
+    assert rows_of(found, "query_id", "rank", "vec_id") == expected and files_in(folder) == written
+
+
+def test_ten_times_the_clusters_cost_a_query_little_more(spark, folder, tmp_path):
+    chance, costs = np.random.default_rng(13), []
+    for clusters in (40, 400):
+        matrix = np.vstack([cluster(chance, 100, cosine=0.9, length=32) for _ in range(clusters)])
+        pq.write_table(pa.table({"vec_id": range(len(matrix)), "embedding": list(matrix)}), tmp_path / str(clusters))
+        rows = spark.read.parquet(str(tmp_path / str(clusters)))
+        forest = PrefixForest.build(rows, folder / str(clusters), page_values=32 * 512)
+        asking = rows.where(f"vec_id % {clusters} = 0")
+        routes = forest.routes(vectors_of(asking), forest.budget_for(vectors_of(asking), 20, 0.96))
+        costs.append(routes.selectExpr("avg(candidates)", f"avg(size(visits)) / {forest.pages.count()}").first())
+    (few_candidates, _), (many_candidates, share_of_pages) = costs
+    assert many_candidates < 3 * few_candidates and share_of_pages < 0.1
+    assert forest.search(asking).selectExpr("avg(int(query_id div 100 = vec_id div 100))").first()[0] > 0.95
+
+
+def test_queries_ascend_further_until_they_have_enough_neighbours(spark, folder, monkeypatch):
+    matrix = cluster(np.random.default_rng(14), 2000, cosine=0, length=8)
+    rows = vectors(spark, matrix, np.zeros(2000, int))
+    monkeypatch.setattr(PrefixForest, "budget_for", lambda *_: 1)
+    found = PrefixForest.build(rows, folder).search(rows.where("vec_id < 30"), neighbours=300)
+    assert rows_of(found, "query_id", "rank") == [(query, rank) for query in range(30) for rank in range(1, 301)]
+
+
+def test_a_query_ascends_no_further_than_its_budget_asks():
     chance = np.random.default_rng(5)
     matrix = np.repeat(np.eye(50), 40, axis=0) + 0.02 * chance.standard_normal((2000, 50))
-    forest = PrefixForest(matrix, trees=8, seed=0)
-    few, everyone = (next(forest.candidates(forest.query_hashes(matrix[:1]), budget)) for budget in (60, 10**6))
-    assert 0 < len(few) < 100 and np.mean(few < 40) > 0.8 and len(everyone) == 2000
+    crown = Crown.fit(matrix, trees=8, seed=0)
+    strings = crown.row_strings(matrix)
+    crown = replace(crown, strings=np.sort(strings, axis=None))
+    low, high = (crown.subtrees(matrix[:1], budget) for budget in (60, 10**6))
+    own = crown._strings(crown._margins(np.pad(unit_rows(matrix[:1]), ((0, 0), (0, 1)))))
+    few, probed = (np.isin(strings >> low.heights, each >> low.heights).any(axis=1) for each in (own, low.prefixes))
+    assert 0 < few.sum() < 100 and few[:40].sum() > 0.8 * few.sum() and probed[:40].all() and probed.mean() < 0.1
+    assert (high.heights, high.sampled) == (STRING_BITS, 2000)
 
 
 def test_few_candidates_all_come_back_with_ties_to_the_smaller_id(spark):
     rows = table(spark, COLUMNS, ODD_ROWS)
-    found = nearest_neighbours(rows, rows.where("vec_id NOT IN (1, 2, 3, 5, 6)"), shard_values=2)
-    assert rows_of(found) == [(4, 1, 2, 1e150), (4, 2, 1, 1), (4, 3, 3, 1), (4, 4, 5, 1), (4, 5, 6, -1)]
+    found = rows_of(nearest_neighbours(rows, rows.where("vec_id NOT IN (1, 2, 3, 5, 6, 7, 9)")))
+    assert found[:5] == [(4, 1, 2, 1e150), (4, 2, 1, 1), (4, 3, 3, 1), (4, 4, 5, 1), (4, 5, 6, -1)]
+    assert found[5:] == [(8, 1, 9, 2), (8, 2, 7, 1)]
 
 
 def test_the_queries(spark, sample_tables):
