@@ -30,7 +30,7 @@ from footfall.llm.frames import (
     workspace,
 )
 from footfall.llm.linking import with_classes, with_copy_groups
-from footfall.llm.voronoi import join_areas
+from footfall.llm.voronoi import connect_areas, join_areas
 from footfall.llm.words import distinct, gram_hashes, hash_lists, slices, word_hashes
 from footfall.operators.joins import lookup_join
 from footfall.sources.staging import Keep
@@ -44,6 +44,7 @@ def near_duplicate_classes(
     shingle_words: int = 5,
     percent: int = 80,
     capacity: int = 512,
+    count_links: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -52,9 +53,12 @@ def near_duplicate_classes(
     A document's set is its distinct runs of ``shingle_words`` words, with A-Z lower-cased; fewer words make one
     shingle. Two documents link if their intersection is at least ``percent`` of their union. Equal sets and twins are
     compared once. A task compares about ``capacity`` documents with as many others, or fewer if they are long.
+    Counting the links within a large group of different near copies takes quadratic time. Without ``count_links``
+    there is no ``n_links``, the classes are the same, and such a group takes linear time.
 
-    A null or blank text has an empty set and links with nothing. Rows that share an id are one document, for which the
-    text with the smallest hash stands. Rows without an id are left out, and other columns are ignored.
+    A null or blank text has an empty set and links with nothing, and a very long one counts whole. Rows that share an
+    id are one document, for which the text with the smallest hash stands. Rows without an id are left out, other
+    columns are ignored, and an empty table gives no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be above 0 and at most 100 percent")
@@ -70,17 +74,21 @@ def near_duplicate_classes(
         sets = keep(_sets(texts_of(suspects, texts).dropDuplicates(TEXT_KEY), shingle_words))
         sharing = keep(with_copy_groups(keep(_shared_parts(sets, percent, keep)), stands_for="equal_sets"))
         leaders = sharing.where("id = node")
-        reports = join_areas(sets, keep(_areas(leaders)), percent, capacity, keep)
+        join = join_areas if count_links else connect_areas
+        reports = join(sets, keep(_areas(leaders)), percent, capacity, keep)
         classes = with_classes(_with_twins_merged(documents, sharing, keep), reports, keep)
         classes = settle(classes.select("id", "size", "component_id", "n_links"))
-    return classes.toDF(id_column, "n_shingles", "component_id", "n_links")
+    classes = classes.toDF(id_column, "n_shingles", "component_id", "n_links")
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """One row, with all its columns, of each class's smallest id. Rows without an id all stay."""
-    classes = near_duplicate_classes(docs, shingle_words, percent, id_column=id_column, text_column=text_column)
+    classes = near_duplicate_classes(
+        docs, shingle_words, percent, count_links=False, id_column=id_column, text_column=text_column
+    )
     firsts = classes.where(F.col(id_column) == F.col("component_id")).selectExpr("component_id AS id")
     rows = keyed_rows(docs, id_column, text_column)
     turns = rows.join(firsts, "id", "left_semi").selectExpr("row", f"row_number() {over(['id'], ['variant'])} AS turn")
@@ -143,7 +151,8 @@ def _shared_parts(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
         rare=f"collect_list(shingle) FILTER (WHERE 100L * place >= {percent} * size)",
         content=f"if(100 * count(*) >= {percent} * (2 * size - count(*)), {fingerprint}, NULL)",
     )
-    per_set = lookup_join(held, shared, ["shingle"]).selectExpr("*", place).groupBy("id", "size").agg(*parts)
+    placed = lookup_join(held, shared, ["shingle"], spread="id").selectExpr("*", place)
+    per_set = placed.groupBy("id", "size").agg(*parts)
     return per_set.where("size(rare) > 0").join(sets.selectExpr("id", "copies AS equal_sets"), "id")
 
 
@@ -156,6 +165,6 @@ def _areas(leaders: DataFrame) -> DataFrame:
 
 def _with_twins_merged(documents: DataFrame, sharing: DataFrame, keep: Keep) -> DataFrame:
     twins = keep(sharing.where("copies > equal_sets").selectExpr("id AS node", "node AS first_twin", "copies AS twins"))
-    return lookup_join(documents, twins, ["node"], "left").selectExpr(
+    return lookup_join(documents, twins, ["node"], "left", spread="id").selectExpr(
         "id", "size", "coalesce(first_twin, node) AS node", "coalesce(twins, copies) AS copies"
     )

@@ -1,11 +1,14 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from footfall.graphs.components import connected_components
 from footfall.llm import frames, jaccard, queries, voronoi
 from footfall.llm.jaccard import drop_near_duplicates, near_duplicate_classes
 from tests.comparing import assert_matches_sql, rows_of
@@ -35,6 +38,32 @@ def test_regions_that_are_divided_and_tiled_lose_and_repeat_no_link(spark, texts
     assert {row[0]: row[1:] for row in found.collect()} == brute_force.jaccard_classes(texts)
 
 
+def test_classes_without_link_counts_are_the_same(spark, texts):
+    found = near_duplicate_classes(documents(spark, texts), capacity=12, count_links=False)
+    assert rows_of(found) == sorted((doc, *row[:2]) for doc, row in brute_force.jaccard_classes(texts).items())
+
+
+def test_a_large_group_of_different_near_copies_is_connected_in_linear_time(spark, monkeypatch):
+    reports, compared = voronoi._reports, Counter()
+
+    def counting(tiles, *rest):
+        pairs = "pow(count_if(side = 0), 2) / 2 + count_if(side = 1) * count_if(side = 2)"
+        for area, _, count in tiles.groupBy("area", "path").agg(F.expr(pairs)).collect():
+            compared[area] += count
+        return reports(tiles, *rest)
+
+    monkeypatch.setattr(voronoi, "_reports", counting)
+    # Areas of 400 and 1,600 sets that each lack two of 100 elements, and in each one more set that links with none.
+    lacking = "if(id IN (0, 400), sequence(1L, 25L), array(id % 50, 50 + id div 50))"
+    sets = spark.range(2000).selectExpr("id", f"array_except(sequence(0L, 99L), {lacking}) AS elements")
+    areas = sets.selectExpr("id", "bigint(size(elements)) AS size", "1L AS copies", "array(bigint(id >= 400)) AS areas")
+    with frames.workspace(spark) as keep:
+        found = keep(voronoi.connect_areas(sets, areas, 80, 64, keep))
+        classes = connected_components(found.selectExpr("node AS a", "root AS b")).groupBy("component").count()
+        assert rows_of(classes, "count") == [(399,), (1599,)]
+    assert compared[1] < 5 * compared[0] and compared[1] < 0.05 * 1600**2 / 2
+
+
 def test_another_threshold_and_lost_tasks(spark, texts):
     found = near_duplicate_classes(unreliable(documents(spark, texts).select("doc_id", "text")), 3, percent=65)
     assert {row[0]: row[1:] for row in found.collect()} == brute_force.jaccard_classes(texts, 3, 65)

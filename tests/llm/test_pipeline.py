@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from footfall.sources.shop import table_path
 from footfall.sources.staging import stage
+from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import edited, prose, table
 
@@ -48,6 +49,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, vocabulary):
     merge = brute_force.merging_encoder(vocabulary).encode_ordinary
     assert sorted(row.token_ids for row in encoded) == sorted(merge(row.text) for row in mixed)
     assert all(row.round_trip for row in encoded)
+    assert rows_of(corpus_pipeline.run(spark, folder.path)) == rows_of(docs)
 
 
 def test_no_documents(spark, folder, vocabulary):
