@@ -1,15 +1,9 @@
-"""Toxicity scores from two Kneser-Ney bigram models, one of toxic and one of ordinary text.
-
-Each class interpolates its discounted bigram counts with its discounted continuation counts, and both then back off
-to one shared distribution, which holds all the continuation counts that they gave up. Beyond the fixed discount, a
-class keeps a count only as far as the evidence says that the expression belongs to it. Rare and neutral expressions
-are thus equally likely under both models, and their noise does not drown the few words that matter.
-"""
+"""Toxicity scores from two Kneser-Ney models (see ``kneser_ney``), one of toxic and one of ordinary text."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,64 +11,33 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import named, totals
+from footfall.functions.columns import named, over, totals
 from footfall.llm.frames import carrying, prepare_workers, restored, text_or_empty, workspace
+from footfall.llm.kneser_ney import WORD_BITS, WORD_MASK, Counts, LanguageModels, bigrams_of
 from footfall.llm.logistic import fit_logistic
 from footfall.llm.words import distinct, gram_hashes, hash_lists, slices, word_hashes
-from footfall.sources.staging import Keep
 
 CLASSES = ("ordinary", "toxic")
-# Words are hashed to this many bits, and a bigram is the bits of its two words. Word 0 stands before every text.
-WORD_BITS = 22
-
-_WORD_MASK = (1 << WORD_BITS) - 1
-_DISCOUNT = 0.75
-# An expression belongs to a class that uses it this many times as often as the other, which one in a thousand does.
-_CONTRAST = 30
-_PRIOR_LOG_ODDS = math.log(1e-3)
-_LEAST_BELIEF = 0.02
-
-
-@dataclass(frozen=True)
-class _Table:
-    """A value for each class by sorted key. The last row of ``values`` is for all other keys."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray, otherwise: float) -> _Table:
-        order = np.argsort(keys)
-        return cls(np.append(keys[order], np.iinfo(np.int64).max), np.vstack([values[order], [otherwise] * 2]))
 
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.keys, keys)
-        return self.values.take(np.where(self.keys[at] == keys, at, -1), axis=0)
+# One example in four calibrates the score. The columns of the counts without these examples have this prefix.
+_CALIBRATES = "pmod(draw, 4) = 0"
+_TRIAL = "trial_"
+_BIGRAM, _CONTEXT, _CONTINUATION = range(3)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Both language models, and the line that turns the difference of their log-likelihoods into log-odds."""
 
-    bigrams: _Table
-    bigram_backoff: _Table
-    words: _Table
-    word_backoff: np.ndarray
-    shared: np.ndarray
+    languages: LanguageModels
     slope: float = 0.0
     intercept: float = -math.inf
 
-    def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
-        """For each bigram and class, the probability of the second word after the first."""
-        words = bigrams & _WORD_MASK
-        lower = self.words[words] + self.word_backoff * self.shared[words][:, None]
-        return self.bigrams[bigrams] + self.bigram_backoff[bigrams >> WORD_BITS] * lower
-
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """For each text and class, the log-likelihood per word; 0 for a text without words."""
-        each = [_bigrams_of(words) for words in word_hashes(texts, _split)]
+        each = [bigrams_of(words) for words in word_hashes(texts, _split)]
         lengths = np.array([len(bigrams) for bigrams in each])
-        logs = np.log(self.probabilities(np.concatenate(each).view(np.int64)))
+        logs = np.log(self.languages.probabilities(np.concatenate(each).view(np.int64)))
         means = np.zeros((len(each), len(CLASSES)))
         worded = lengths > 0
         means[worded] = np.add.reduceat(logs, (np.cumsum(lengths) - lengths)[worded]) / lengths[worded, None]
@@ -85,18 +48,21 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 20_000,
-    max_expressions: int = 500_000,
+    max_bytes: int = 128 << 20,
+    contrast: float = 4.0,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
-    """Fit on a seeded sample of at most ``max_documents`` labelled documents of each class, using their whole texts.
+    """Fit on a seeded sample of whole labelled texts: for each class at most ``max_documents``, of ``max_bytes``.
+
+    Every expression of the sample is counted, and only the sample bounds the model. A bigram counts once per document,
+    and copies of a document mostly count once. The score is calibrated on a quarter of the sample, by models of the
+    other three; the final models then learn from all. For ``contrast``, see ``kneser_ney``.
 
     ``labels`` gives an id the label 1 (toxic) or 0; other and null labels and null ids are ignored, and 1 wins among
-    repeated ones. A bigram counts once per document, and copies of a document mostly count once. The classes keep
-    counts of their own for at most ``max_expressions`` words and as many bigrams, the strongest, and the rest back
-    off; that bounds the model at about 60 MB. Without examples of both classes, the model scores every text 0.
+    repeated ones. Without calibration texts of both classes, the model scores every text 0.
     """
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(F.col(text_column)).alias("text"))
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
@@ -105,11 +71,10 @@ def fit_toxicity(
     prepare_workers(docs.sparkSession)
     with workspace(docs.sparkSession) as keep:
         drawn = keep(_drawn(keep(known.join(texts.select("id"), "id", "left_semi")), max_documents, seed))
-        examples = keep(_without_copies(texts.join(F.broadcast(drawn), "id")))
-        model = _language_models(examples, max_expressions, keep)
-        scored = examples.select("label", _log_likelihoods(docs.sparkSession, model, F.col("text")).alias("per_word"))
-        margins = scored.selectExpr("label", "per_word.toxic - per_word.ordinary AS margin").groupBy("label", "margin")
-        return _calibrated(model, margins.count().orderBy("margin", "label").toArrow())
+        examples = _within(keep(_without_copies(texts.join(F.broadcast(drawn), "id"), seed)), max_bytes)
+        counts = keep(_count_table(examples))
+        line = _calibration(examples.where(_CALIBRATES), _language_models(counts, _TRIAL, contrast))
+        return ToxicityModel(_language_models(counts, "", contrast), *line)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
@@ -117,7 +82,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
 
     The score is the chance that the text is toxic, from the difference of those log-likelihoods per word. It depends
     on the whole text and on nothing else, so repeated rows score alike. For a text that is null or has no words,
-    both are 0 and so is the score. Other columns pass through, unless they have the name of an output.
+    both are 0 and so is the score. An empty table stays empty. Other columns pass through, unless they have the name of
+    an output.
     """
     prepare_workers(docs.sparkSession)
     rows = carrying(docs, per_word=_log_likelihoods(docs.sparkSession, model, text_or_empty(F.col(text_column))))
@@ -135,12 +101,6 @@ def _split(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN]+")
 
 
-def _bigrams_of(words: np.ndarray) -> np.ndarray:
-    bigrams = words & np.uint64(_WORD_MASK)
-    bigrams[1:] |= bigrams[:-1] << np.uint64(WORD_BITS)
-    return bigrams
-
-
 def _log_likelihoods(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     shared = spark.sparkContext.broadcast(model)
 
@@ -164,82 +124,65 @@ def _drawn(known: DataFrame, limit: int, seed: int) -> DataFrame:
     return lowest(0).union(lowest(1))
 
 
-def _without_copies(examples: DataFrame) -> DataFrame:
-    """One text for each label and smallest shingle hash, which near copies mostly share."""
+def _without_copies(examples: DataFrame, seed: int) -> DataFrame:
+    """One text for each label and ``draw``. That comes from the smallest shingle hash, which near copies share."""
 
     @F.arrow_udf("array<long>")
     def min_hash(texts: pa.Array) -> pa.Array:
         return hash_lists([np.sort(gram_hashes(words, 16))[:1].copy() for words in word_hashes(texts)])
 
-    return examples.groupBy("label", min_hash("text")).agg(F.min("text").alias("text")).select("label", "text")
+    draw = F.xxhash64(F.lit(seed), min_hash("text")).alias("draw")
+    return examples.select("label", "text", draw).groupBy("label", "draw").agg(F.min("text").alias("text"))
+
+
+def _within(examples: DataFrame, max_bytes: int) -> DataFrame:
+    """Each label's first examples by their draw, as many as fit."""
+    filled = examples.selectExpr("label", "draw", f"sum(octet_length(text)) {over(['label'], ['draw'])} AS filled")
+    for label, first_beyond in filled.where(f"filled > {max_bytes:d}").groupBy("label").min("draw").collect():
+        examples = examples.where(f"label <> {label} OR draw < {first_beyond}")
+    return examples
+
 
+def _count_table(examples: DataFrame) -> DataFrame:
+    """By ``level`` and ``key``, the counts of each class in all examples and in those that do not calibrate."""
 
-def _language_models(examples: DataFrame, max_expressions: int, keep: Keep) -> ToxicityModel:
     @F.arrow_udf("array<long>")
     def bigrams_in(texts: pa.Array) -> pa.Array:
-        return hash_lists([distinct(_bigrams_of(words)) for words in word_hashes(texts, _split)])
-
-    used = examples.select("label", F.explode(bigrams_in("text")).alias("key"))
-    bigrams = keep(used.groupBy("key").agg(*named(ordinary="count_if(label = 0)", toxic="count_if(label = 1)")))
-    continuations = named(**{name: f"count_if({name} > 0)" for name in CLASSES})
-    words = keep(bigrams.groupBy(*named(key=f"key & {_WORD_MASK}")).agg(*continuations))
-    return ToxicityModel(*_bigram_level(bigrams, max_expressions, keep), *_word_level(words, max_expressions))
-
-
-def _bigram_level(bigrams: DataFrame, max_expressions: int, keep: Keep) -> tuple[_Table, _Table]:
-    """Each class's own probability of a bigram, and the probability that a first word leaves for backing off."""
-    first = named(first=f"shiftright(key, {WORD_BITS})")
-    own = keep(_own_counts(bigrams, _class_totals(bigrams), max_expressions).select("*", *first))
-    following = bigrams.select("*", *first).join(F.broadcast(own.select("first")), "first", "left_semi")
-    wholes = following.groupBy("first").agg(*named(**{f"all_{name}": f"sum({name})" for name in CLASSES}))
-    shares = named(**{name: f"{name} / greatest(all_{name}, 1)" for name in CLASSES})
-    keys, probabilities = _collected(own.join(wholes, "first").select("key", *shares))
-    firsts, position = np.unique(keys >> WORD_BITS, return_inverse=True)
-    backoff = np.ones((len(firsts), len(CLASSES)))
-    np.subtract.at(backoff, position, probabilities)
-    return _Table.of(keys, probabilities, 0.0), _Table.of(firsts, backoff, 1.0)
-
-
-def _word_level(words: DataFrame, max_expressions: int) -> tuple[_Table, np.ndarray, np.ndarray]:
-    """Each class's own continuation probabilities, what they leave for backing off, and the shared distribution."""
-    class_totals = _class_totals(words)
-    keys, own = _collected(_own_counts(words, class_totals, max_expressions))
-    pooled = words.selectExpr("CAST(key AS INT)", "CAST(ordinary + toxic AS FLOAT)").toArrow()
-    given_up = np.zeros(1 << WORD_BITS, np.float32)
-    given_up[pooled[0].to_numpy()] = pooled[1].to_numpy()
-    given_up[keys] -= own.sum(axis=1)
-    whole = float(given_up.sum(dtype=np.float64)) + 1
-    shared = np.maximum(given_up - _DISCOUNT, 0) / whole
-    shared += (1 - float(shared.sum(dtype=np.float64))) / len(shared)
-    return _Table.of(keys, own / class_totals, 0.0), 1 - own.sum(axis=0) / class_totals, shared
-
-
-def _class_totals(counts: DataFrame) -> np.ndarray:
-    return np.array([total or 1 for total in counts.agg(*totals(*CLASSES)).first()], float)
-
-
-def _own_counts(counts: DataFrame, class_totals: np.ndarray, limit: int) -> DataFrame:
-    """What each class keeps of its discounted counts: the share that is the belief that the expression is its own."""
-    kept = {}
-    for name, other, usual in zip(CLASSES, reversed(CLASSES), class_totals / class_totals.sum()):
-        raised = _CONTRAST * usual / (_CONTRAST * usual + 1 - usual)
-        evidence = F.col(name) * math.log(raised / usual) + F.col(other) * math.log((1 - raised) / (1 - usual))
-        belief = 1 / (1 + F.exp(-evidence - _PRIOR_LOG_ODDS))
-        kept[name] = F.when(belief >= _LEAST_BELIEF, belief * (F.col(name) - _DISCOUNT)).otherwise(0.0)
-    strength = F.col("ordinary") / class_totals[0] + F.col("toxic") / class_totals[1]
-    return counts.withColumns(kept).where(strength > 0).orderBy(strength.desc(), "key").limit(limit)
-
-
-def _collected(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = values.toArrow().sort_by("key")
-    return table["key"].to_numpy(), np.column_stack([table[name].to_numpy() for name in CLASSES])
-
-
-def _calibrated(model: ToxicityModel, margins: pa.Table) -> ToxicityModel:
-    """The model with the logistic curve that best gives the examples' labels from their margins."""
-    labels, margin, counts = (column.to_numpy() for column in margins.columns)
+        return hash_lists([distinct(bigrams_of(words)) for words in word_hashes(texts, _split)])
+
+    used = examples.select("label", F.expr(_CALIBRATES).alias("calibrates"), F.explode(bigrams_in("text")).alias("key"))
+    counts = {name: f"count_if(label = {label})" for label, name in enumerate(CLASSES)}
+    counts |= {_TRIAL + name: f"count_if(label = {label} AND NOT calibrates)" for label, name in enumerate(CLASSES)}
+    times, once = ", ".join(counts), ", ".join(f"least({name}, 1L)" for name in counts)
+    levels = f"""stack(3,
+        {_BIGRAM}, key, {times},
+        {_CONTEXT}, shiftright(key, {WORD_BITS}), {times},
+        {_CONTINUATION}, key & {WORD_MASK}, {once}) AS (level, key, {times})"""
+    stacked = used.groupBy("key").agg(*named(**counts)).selectExpr(levels)
+    return stacked.where(f"level <> {_BIGRAM} OR ordinary + toxic > 1").groupBy("level", "key").agg(*totals(*counts))
+
+
+def _language_models(table: DataFrame, prefix: str, contrast: float) -> LanguageModels:
+    counts = table.selectExpr("level", "key", *(f"int({prefix}{name}) AS {name}" for name in CLASSES))
+    sums = {level: sizes for level, *sizes in counts.groupBy("level").agg(*totals(*CLASSES)).collect()}
+
+    def collected(level: int, summed_level: int) -> Counts:
+        rows = counts.where(f"level = {level} AND ordinary + toxic > 1").drop("level").toArrow().sort_by("key")
+        by_class = np.column_stack([rows[name].to_numpy() for name in CLASSES])
+        return Counts(rows["key"].to_numpy(), by_class, np.array(sums.get(summed_level, [0, 0])))
+
+    levels = [(_BIGRAM, _CONTEXT), (_CONTEXT, _CONTEXT), (_CONTINUATION, _CONTINUATION)]
+    return LanguageModels.from_counts(*(collected(*pair) for pair in levels), contrast)
+
+
+def _calibration(unseen: DataFrame, languages: LanguageModels) -> tuple[float, float]:
+    """The slope and intercept of the logistic curve that best gives the labels of some examples from their margins."""
+    per_word = _log_likelihoods(unseen.sparkSession, ToxicityModel(languages), F.col("text"))
+    margins = unseen.select("label", (per_word.toxic - per_word.ordinary).alias("margin"))
+    in_order = margins.toArrow().sort_by([("margin", "ascending"), ("label", "ascending")])
+    labels, margin = (column.to_numpy() for column in in_order.columns)
     if len(set(labels)) < len(CLASSES):
-        return model
-    scale = np.abs(margin).mean() or 1.0
-    slope, intercept = fit_logistic(np.column_stack([margin / scale, np.ones(len(margin))]), labels, counts, ridge=1.0)
-    return replace(model, slope=float(slope / scale), intercept=float(intercept))
+        return 0.0, -math.inf
+    scale, ones = np.abs(margin).mean() or 1.0, np.ones(len(margin))
+    slope, intercept = fit_logistic(np.column_stack([margin / scale, ones]), labels, ones, ridge=1.0)
+    return float(slope / scale), float(intercept)

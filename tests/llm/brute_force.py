@@ -226,3 +226,43 @@ def collocations(rows, max_words=3, min_count=10, limit=2000):
         scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
         report += [(lang, rank, *row) for rank, row in enumerate(scored[:limit], 1)]
     return sorted(report)
+
+
+def kneser_ney(texts_by_class, contrast):
+    """A function that gives a text's log-likelihood per word under the model of each of two classes."""
+
+    def pairs(text):
+        each = re.findall(r"[^\W_]+", text.lower())
+        return list(zip(["<start>", *each], each))
+
+    def interpolated(kept, counts, key, peers, lower):
+        whole = sum(counts[peer] for peer in peers)
+        return (kept[key] + (whole - sum(kept[peer] for peer in peers)) * lower) / whole if whole else lower
+
+    def with_shared(counts):
+        """The kept and the whole counts of both classes, then of the shared model."""
+        levels = []
+        for mine, theirs in (counts, counts[::-1]):
+            scale = contrast * mine.total() / theirs.total()
+            levels.append((+Counter({key: n - 1 - scale * (theirs[key] + 1) for key, n in mine.items()}), mine))
+        pooled = sum((whole - kept for kept, whole in levels), Counter())
+        return [*levels, (+Counter({key: n - 1 for key, n in pooled.items()}), pooled)]
+
+    bigram_counts = [Counter(pair for text in texts for pair in set(pairs(text))) for texts in texts_by_class]
+    bigrams = with_shared(bigram_counts)
+    continuations = with_shared([Counter(word for _, word in counts) for counts in bigram_counts])
+
+    def probability(model, pair, lower):
+        lower = interpolated(*continuations[model], pair[1], continuations[model][1], lower)
+        return interpolated(*bigrams[model], pair, [peer for peer in bigrams[model][1] if peer[0] == pair[0]], lower)
+
+    return lambda text: [
+        np.mean([np.log(probability(model, pair, probability(2, pair, 2**-31))) for pair in pairs(text)])
+        for model in (0, 1)
+    ]
+
+
+def revisits(pages):
+    """By id, for pages by id: the record's type and the page that it refers to."""
+    originals = {page: min(other for other in pages if (pages[other] or "") == (pages[page] or "")) for page in pages}
+    return {page: ("response", None) if first == page else ("revisit", first) for page, first in originals.items()}

@@ -7,8 +7,11 @@ import numpy as np
 import pytest
 
 from footfall.llm import queries
-from footfall.llm.toxicity import WORD_BITS, fit_toxicity, score_toxicity
+from footfall.llm.kneser_ney import WORD_BITS, WORD_MASK
+from footfall.llm.toxicity import fit_toxicity, score_toxicity
+from footfall.sources.shop import table_path
 from tests.comparing import rows_of
+from tests.llm import brute_force
 from tests.llm.corpora import documents, passed_through, prose, table
 
 LABELS = {"doc_id": "bigint", "toxic": "int"}
@@ -38,9 +41,39 @@ def test_unseen_texts_are_told_apart_by_words_and_by_word_order(spark, model):
 
 
 def test_both_models_are_probability_distributions(model):
-    for first in (model.bigram_backoff.keys[0], 12345):
-        after_it = first << WORD_BITS | np.arange(1 << WORD_BITS)
-        assert model.probabilities(after_it).sum(axis=0) == pytest.approx([1, 1], abs=1e-4)
+    languages = model.languages
+    known = np.union1d(languages.words.keys[:-1], languages.bigrams.keys[:-1] & WORD_MASK)
+    for first in (*languages.bigram_backoff.keys[:20], 12345):
+        *each, unknown = languages.probabilities(first << WORD_BITS | np.append(known, 54321))
+        assert sum(each) + ((1 << WORD_BITS) - len(known)) * unknown == pytest.approx([1, 1], abs=1e-4)
+
+
+@pytest.mark.parametrize("contrast", [0, 4])
+def test_log_likelihoods_equal_those_of_plain_dictionaries(spark, contrast):
+    chance = random.Random(4)
+    texts = {doc: example(chance, doc % 3 == 0) for doc in range(90)}
+    labels = table(spark, LABELS, [(doc, int(doc % 3 == 0)) for doc in texts])
+    by_class = [[texts[doc] for doc in texts if (doc % 3 == 0) == toxic] for toxic in (False, True)]
+    plain = brute_force.kneser_ney(by_class, contrast)
+    unseen = documents(spark, {0: example(chance, True), 1: example(chance, False), 2: "Nothing known, w7!"})
+    for row in score_toxicity(unseen, fit_toxicity(documents(spark, texts), labels, contrast=contrast)).collect():
+        assert [row.ordinary_log_likelihood, row.toxic_log_likelihood] == pytest.approx(plain(row.text), rel=1e-6)
+
+
+def test_the_sample_stays_within_its_bytes(spark):
+    texts = {doc: f"own{doc:02} a own{doc:02} b own{doc:02}" for doc in range(100)}
+    labels = table(spark, LABELS, [(doc, doc % 2) for doc in texts])
+    model = fit_toxicity(documents(spark, texts), labels, max_bytes=10 * len(texts[0]))
+    assert len(model.languages.words.keys[:-1]) == 2 * 10 + len(["a", "b"])
+
+
+def test_held_out_labels_change_no_score(spark, corpus, folder):
+    held_out = "crc32(string(doc_id)) % 5 = 0"
+    flipped = queries.corpus_table(spark, corpus, "labels").selectExpr("doc_id", f"toxic ^ int({held_out}) AS toxic")
+    flipped.write.parquet(table_path(folder.path, "labels"))
+    queries.corpus_table(spark, corpus, "documents").write.parquet(table_path(folder.path, "documents"))
+    before, after = (rows_of(queries.toxicity_scores(spark, data), "doc_id", "score") for data in (corpus, folder.path))
+    assert before == after and max(score for _, score in before) > 0.5
 
 
 def test_odd_rows_and_the_end_of_a_very_long_text(spark, model):
