@@ -172,6 +172,7 @@ _SEARCHES = [
 ]
 _HINTS = {hint for _, hint, _, _ in _SEARCHES}
 _SHORTEST = 6
+_FILLER = regex.compile(r"(\w{1,32}?)(?:\W?\1)++")
 
 
 class Candidate(NamedTuple):
@@ -202,7 +203,7 @@ def candidates(text: str) -> Iterator[Candidate]:
 
 def by_shape(span: Candidate) -> int:
     """Regex: whether a span has its kind's usual spelling."""
-    if len(span.value) > 256 or not re.fullmatch(span.kind.shape, span.value.lower()):
+    if not re.fullmatch(span.kind.shape, span.value.lower()):
         return -1
     return int(not span.kind.is_ambiguous)
 
@@ -214,7 +215,7 @@ def by_check(span: Candidate) -> int:
 
 def by_monotony(span: Candidate) -> int:
     """Regex: one short piece over and over is a filler."""
-    return -bool(re.fullmatch(r"(\w{1,32}?)(?:\W?\1)+", span.value[:256]))
+    return -bool(_FILLER.fullmatch(span.value))
 
 
 def by_gazetteer(span: Candidate) -> int:

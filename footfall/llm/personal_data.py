@@ -1,7 +1,7 @@
 """Finding personal data without labelled examples, by weak supervision.
 
 The labelers vote on every candidate span of the corpus. Expectation-maximisation estimates from their agreement how
-reliable each is for each kind (Dawid and Skene, 1979), and the resulting soft labels train the span classifier, which
+reliable each is for each kind (see ``label_model``), and the resulting soft labels train the span classifier, which
 also sees traits that no labeler votes on (Ratner et al., "Data programming", 2016).
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from footfall.llm.frames import prepare_workers, text_or_empty
+from footfall.llm.label_model import PERSONAL, PRIOR_SPANS, LabelModel
 from footfall.llm.labelers import KINDS, LABELERS, Candidate, candidates
 from footfall.llm.logistic import fit_logistic, sigmoid
 
@@ -31,16 +32,12 @@ _LENGTH_BANDS = (10, 14, 20, 32)
 _RADIXES = (*[3] * len(LABELERS), len(_LENGTH_BANDS) + 1, 3)
 _PATTERNS = (len(KINDS), *_RADIXES)
 
-# Before any evidence, a labeler is taken to have been right in this share of so many votes.
-_PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 20
-_ACCURACY_RANGE = (0.55, 0.99)
-
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """For each kind: the estimated accuracy of each labeler, and the coefficients of the final classifier."""
+    """For each kind: the estimated reliabilities of the labelers, and the coefficients of the final classifier."""
 
-    reliabilities: np.ndarray
+    label_models: dict[str, LabelModel]
     coefficients: np.ndarray
 
     def chance(self, span: Candidate) -> float:
@@ -49,7 +46,7 @@ class SpanClassifier:
 
 
 def fit_span_classifier(docs: DataFrame, text_column: str = "text") -> SpanClassifier:
-    """Learn from all candidates in all texts. Without candidates of a kind, its labelers count equally.
+    """Learn from all candidates in all texts. Without candidates of a kind, prior beliefs about its votes stand.
 
     Spans with the same votes and traits are alike to the model, so Spark only counts patterns. However large the
     corpus is, there are fewer than 90,000.
@@ -68,25 +65,14 @@ def fit_span_classifier(docs: DataFrame, text_column: str = "text") -> SpanClass
         counts[tuple(pattern)] = spans
 
     digits = np.indices(_RADIXES).reshape(len(_RADIXES), -1).T
-    votes, features = digits[:, : len(LABELERS)] - 1, _features(digits)
-    reliabilities, coefficients = [], []
-    for seen in counts.reshape(len(KINDS), -1):
-        reliabilities.append(estimate_reliabilities(votes[seen > 0], seen[seen > 0]))
+    votes, features = digits[:, : len(LABELERS)], _features(digits)
+    models, coefficients = {}, []
+    for kind, seen in zip(KINDS, counts.reshape(len(KINDS), -1)):
+        models[kind.name] = LabelModel.fit(votes[seen > 0], seen[seen > 0], kind)
         # Patterns that the corpus lacks get a little weight, so that the classifier follows the votes on them.
-        weights = seen + _PRIOR_VOTES / len(seen)
-        coefficients.append(fit_logistic(features, _posterior(votes, reliabilities[-1]), weights, ridge=0.01))
-    return SpanClassifier(np.array(reliabilities), np.array(coefficients))
-
-
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each labeler (column) is right when it votes, given how many spans got each row of votes."""
-    accuracies = np.full(votes.shape[1], _PRIOR_ACCURACY)
-    while True:
-        personal = _posterior(votes, accuracies)[:, None]
-        right = counts @ ((votes > 0) * personal + (votes < 0) * (1 - personal)) + _PRIOR_ACCURACY * _PRIOR_VOTES
-        before, accuracies = accuracies, np.clip(right / (counts @ (votes != 0) + _PRIOR_VOTES), *_ACCURACY_RANGE)
-        if np.abs(accuracies - before).max() < 1e-6:
-            return accuracies
+        weights = seen + PRIOR_SPANS / len(seen)
+        coefficients.append(fit_logistic(features, models[kind.name].posterior(votes)[:, PERSONAL], weights, 0.01))
+    return SpanClassifier(models, np.array(coefficients))
 
 
 def find_personal_data(
@@ -99,7 +85,8 @@ def find_personal_data(
     then of kind as in ``labelers.KINDS``.
 
     Nothing is shuffled, and every row is searched whole and on its own, so repeated rows and null ids do not matter.
-    A null or empty text has no spans. Other columns pass through, unless one is called ``spans``.
+    A null or empty text has no spans, and an empty table stays empty. Other columns pass through, unless one is called
+    ``spans``.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))
@@ -129,8 +116,3 @@ def _pattern(span: Candidate) -> tuple[int, ...]:
 def _features(digits: np.ndarray) -> np.ndarray:
     """One indicator for each value of each digit."""
     return np.hstack([digits[:, [place]] == np.arange(radix) for place, radix in enumerate(_RADIXES)]).astype(float)
-
-
-def _posterior(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
-    """The chance that a span is personal data, if labelers err independently."""
-    return sigmoid(votes @ np.log(accuracies / (1 - accuracies)))

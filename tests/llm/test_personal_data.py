@@ -1,16 +1,19 @@
 """Personal data. Every name, address, number and key here is made up for the test."""
 
 import hashlib
+import random
 
 import numpy as np
 import pytest
 from hypothesis import given, settings, strategies
 
 from footfall.llm import labelers, queries
-from footfall.llm.personal_data import estimate_reliabilities, find_personal_data, fit_span_classifier
+from footfall.llm.label_model import AGAINST, LOOK_ALIKE, PERSONAL, UNRELATED, LabelModel
+from footfall.llm.personal_data import find_personal_data, fit_span_classifier
 from tests.llm import brute_force
 from tests.llm.corpora import documents, passed_through
 
+LONG_KEY = "sk-" + random.Random(0).randbytes(1000).hex()
 FOUND = {
     "🎁 write to ann.lee@example.com.": [("email", "ann.lee@example.com", True)],
     "or ann [at] example [dot] org": [("email", "ann [at] example [dot] org", False)],
@@ -23,9 +26,11 @@ FOUND = {
     "SSN 123-45-6789": [("ssn", "123-45-6789", False)],
     "IBAN GB82WEST12345698765432": [("iban", "GB82WEST12345698765432", False)],
     'token = "0123456789abcdef0fedcba987654321"': [("secret", "0123456789abcdef0fedcba987654321", False)],
+    f"see {LONG_KEY}": [("secret", LONG_KEY, False)],
     "signed by Dr Maria Weber today": [("name", "Maria Weber", False)],
     "commit 0123456789abcdef0fedcba987654321, order 7301234567890124, version 1.2.3.456": [],
     "The General Public License of 2024-03-10 at 10:30:45, The The, 12 34 56 and Green Tea": [],
+    "parcel 4929551234879001 left": [],
     "": [],
     None: [],
 }
@@ -59,11 +64,39 @@ def test_the_query_reports_all_base_spans(spark, corpus, corpus_texts):
         assert set(listed) <= set(row.spans.split(","))
 
 
-def test_reliabilities_are_recovered_without_labels():
-    chance, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.75, 0.6])
-    truth = chance.choice([-1, 1], (40_000, 1))
-    votes = np.where(chance.random((40_000, 4)) < accuracies, truth, -truth) * (chance.random((40_000, 4)) < 0.7)
-    assert estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True)) == pytest.approx(accuracies, abs=0.02)
+def test_the_class_shares_and_each_class_s_error_rates_are_recovered_without_labels():
+    chance = np.random.default_rng(0)
+    errors = np.array([[0.02, 0.05, 0.1, 0.2, 0.3, 0.1], [0.2, 0.15, 0.4, 0.05, 0.02, 0.6]])
+    is_personal = chance.random((60_000, 1)) < 0.2
+    is_wrong = chance.random((60_000, 6)) < np.where(is_personal, *errors)
+    votes = np.where(chance.random((60_000, 6)) < 0.7, 2 * (is_personal != is_wrong), 1)
+    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True), labelers.EMAIL)
+    assert model.shares == pytest.approx([0.2, 0, 0.8], abs=0.01)
+    assert model.rates[[PERSONAL, UNRELATED], :, [0, 2]] == pytest.approx(0.7 * errors, abs=0.02)
+
+
+def test_added_spans_are_precise_in_a_corpus_full_of_numbers_that_look_like_cards(spark):
+    chance = random.Random(1)
+
+    def number(passes_luhn):
+        stem = f"4{chance.randrange(10**14):014}"
+        return next(stem + last for last in "0123456789" if bool(brute_force.base_spans(stem + last)) == passes_luhn)
+
+    planted = {f"my card {number(False)}": "card" for _ in range(30)}
+    planted |= {f"try (202) 555-{line:04}": "phone" for line in range(100, 150)}
+    planted |= {f"token: {chance.randbytes(20).hex()}": "secret" for _ in range(50)}
+    planted |= {f"see ghp_{chance.randbytes(18).hex()}": "secret" for _ in range(50)}
+    others = [f"{chance.choice(['my card', 'it is'])} {number(True)}" for _ in range(300)]
+    others += [f"parcel {number(False)} left" for _ in range(3000)] + [f"row {10**7 + row}" for row in range(3000)]
+    others += [f"file {chance.randbytes(20).hex()}" for _ in range(1000)]
+
+    docs = documents(spark, list(enumerate([*planted, *others])))
+    classifier = fit_span_classifier(docs)
+    rows = find_personal_data(docs, classifier).collect()
+    added = {(row.text, span.kind) for row in rows for span in row.spans if not span.base}
+    assert len(added & planted.items()) >= 0.98 * max(len(added), len(planted))
+    cards, luhn = classifier.label_models["card"], labelers.LABELERS.index(labelers.by_check)
+    assert cards.shares[LOOK_ALIKE] > 0.4 and cards.rates[PERSONAL, luhn, AGAINST] < 0.2
 
 
 def test_a_classifier_of_no_documents_searches_very_long_texts_whole(spark):
