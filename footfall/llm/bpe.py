@@ -56,7 +56,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", r
 
     Nothing is shuffled, and every row is encoded whole and on its own, so repeated rows and null ids do not matter.
     A null or empty text has no tokens, and the names of special tokens are ordinary text. Other columns pass through,
-    unless they have the name of an output.
+    unless they have the name of an output. An empty table stays empty.
     """
 
     def convert(codec: Codec, texts: pa.Array) -> Iterator[list[pa.Array]]:

@@ -36,7 +36,7 @@ def drop_shared_lines(
 
     Every row comes back. A null or empty text is one empty line and stays as it is; a text that loses all its lines
     becomes empty. Rows that share an id count as one document, and rows without an id take no part. Other columns pass
-    through, unless they have the name of an output.
+    through, unless they have the name of an output. A very long text is split whole, and an empty table stays empty.
     """
     with workspace(docs.sparkSession) as keep:
         lines = keep(_hashed_lines(keyed_texts(docs, id_column, text_column), min_length))

@@ -37,11 +37,13 @@ def plan_mix(
     each of the source's shards of about ``shard_words``, so a dominant source is spread over many tasks. A shard lays
     its documents end to end in a seeded order, as a ring, and takes its quota of consecutive blocks from a seeded
     first block. That is a uniform sample which cuts at most two documents of the shard. A span is ``start`` to ``end``
-    in words, and a document that is taken twice has two.
+    in words, and a document that is taken twice has two. A source's words are within one block of its target, so
+    sources of only a few words need a smaller ``block_words``.
 
     ``size`` defaults to the words of the column ``text``. A document without words has size 0 and no spans. Null is a
     source and an id like any other, and repeated rows each count. The result depends only on the rows and the seed.
-    Other columns pass through, unless they have the name of an output.
+    A very long text counts whole, and an empty table stays empty. Other columns pass through, unless they have the name
+    of an output.
     """
     words = word_count(F.col("text")) if size is None else F.greatest(size.cast("long"), F.lit(0))
     # Inside a struct, the null source joins like any other.

@@ -63,7 +63,7 @@ def drop_repeated_passages(
 
     Every row comes back. A null, empty or short text stays as it is; a text that loses all its words becomes empty.
     Rows that share an id count as one document, and rows without an id take no part. Other columns pass through,
-    unless they have the name of an output.
+    unless they have the name of an output. A very long text is searched whole, and an empty table stays empty.
     """
     if min_words < 2:
         raise ValueError("A passage has at least two words")

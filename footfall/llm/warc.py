@@ -73,7 +73,8 @@ def write_archive(
 
     A null page is empty, a null URL is ``about:blank``, and what a URL may not hold is percent-encoded. A row without
     an id is always a response. A record's id follows from its page's id and payload, so repeated rows give repeated
-    records. Other columns are ignored, and no rows give an archive without bundles.
+    records. A very long page is stored whole, in a frame that grows to fit it. Other columns are ignored, and no rows
+    give an archive without bundles. A task that was lost may leave bundles behind; only those in the index count.
     """
     if folder.exists():
         raise FileExistsError(f"{folder.path} exists already")

@@ -37,7 +37,7 @@ def test_phrases_that_are_rare_in_every_block_with_ties_and_lost_tasks(
     phrases = frequent_phrases(docs, max_words, min_count, block_bytes=1500, partition_ngrams=2000)
     counts = brute_force.phrase_counts(rows, max_words)
     assert rows_of(phrases) == sorted(
-        (lang, " ".join(phrase), count) for lang in counts for phrase, count in counts[lang].items() if count >= min_count
+        (lang, " ".join(phrase), n) for lang in counts for phrase, n in counts[lang].items() if n >= min_count
     )
     assert rows_of(collocations(phrases, limit)) == brute_force.collocations(rows, max_words, min_count, limit)
 

@@ -67,8 +67,8 @@ def test_doubling_stops_when_no_fragment_survives(spark, words_by_level):
     words = prose(random.Random(2), 40, vocabulary=10**6)
     # Every five words of the first text occur again, but no ten.
     pieces = " ".join(f"{' '.join(words[at : at + 5])} gap{at}" for at in range(36))
-    assert rows_of(drop_repeated_substrings(documents(spark, {1: " ".join(words), 2: pieces})), "removed") == [([],)] * 2
-    assert words_by_level == [256, 40]
+    cleaned = drop_repeated_substrings(documents(spark, {1: " ".join(words), 2: pieces}))
+    assert rows_of(cleaned, "removed") == [([],)] * 2 and words_by_level == [256, 40]
 
 
 def test_runs_are_right_even_if_hashes_differ_only_in_their_lowest_bits():

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 import re
 from datetime import datetime, timezone
 from pathlib import Path
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from footfall.llm import queries
 from footfall.llm.warc import read_archive, write_archive
+from footfall.sources.shop import table_path
 from tests.comparing import rows_of
+from tests.llm import brute_force
 from tests.llm.corpora import table, unreliable
 
 COLUMNS = {"page_id": "bigint", "url": "string", "html": "string"}
@@ -31,6 +34,18 @@ def test_the_query_describes_every_page(spark, corpus):
     assert rows_of(queries.warc_round_trip(spark, corpus)) == expected
 
 
+def test_the_query_on_many_equal_pages(spark, folder, without_broadcast):
+    chance = random.Random(1)
+    bodies = [None, "", " ", TRICKY, *[f"<p>{number}</p>" for number in range(150)], *["<p>common</p>"] * 80]
+    pages = {page: chance.choice(bodies) for page in chance.sample(range(-500, 500), 400)}
+    rows = table(spark, COLUMNS, [(page, "u", html) for page, html in pages.items()])
+    rows.write.parquet(table_path(folder.path, "pages"))
+    assert rows_of(queries.warc_round_trip(spark, folder.path)) == sorted(
+        (page, len((pages[page] or "").encode()), digest(pages[page]), *record)
+        for page, record in brute_force.revisits(pages).items()
+    )
+
+
 def test_odd_pages_come_back_and_copies_revisit_the_smallest_id(spark, folder):
     long, folder = "x" * 5_000_000, folder / "a name with 100% odd signs?"
     pages = [(None, "u", TRICKY), (5, None, TRICKY), (-1, "a b\r\né", TRICKY)]
