@@ -2,7 +2,7 @@
 
 A stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the last
 return the columns of ``documents``, with ``n_chars`` made to fit a changed text; further columns are dropped. No
-documents give no documents.
+documents give no documents, and every stage reads even a very long text whole.
 """
 
 from __future__ import annotations
@@ -22,28 +22,40 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that score below one half. Null and empty texts stay, and so does all if a class has no labels."""
+    """The rows that score below one half; exactly one half goes, and repeated rows share their fate.
+
+    Null and empty texts stay, and so does everything if a class has too few labels to calibrate the score.
+    """
     scored = score_toxicity(docs.select(DOCUMENT_COLUMNS), queries.toxicity_model(docs, sf_dir))
     return scored.where(F.col("score") < queries.TOXIC_SCORE).select(DOCUMENT_COLUMNS)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row, without the lines that three documents share. Null texts and rows without an id are unchanged."""
+    """Every row, without the lines that three documents share; the largest id keeps them.
+
+    Repeated rows are one document and are cut alike. Null and empty texts and rows without an id are unchanged.
+    """
     return _remeasured(drop_shared_lines(_measured(docs)))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of the smallest id in each class. Blank and null texts link with nothing; rows without an id stay."""
+    """One row of the smallest id in each class; of rows that share that id, the one with the smallest text hash.
+
+    A similarity of exactly 0.8 links. Blank and null texts link with nothing, and rows without an id stay.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each time the mix takes a document, under its own id. Texts without words add nothing and go."""
+    """A row for each time the mix takes a document, under its own id, and the same rows on every run.
+
+    Repeated rows each count, and a null source is one more source. Texts without words add nothing and go.
+    """
     return _remeasured(take_mix(plan_mix(_measured(docs), queries.SOURCE_WEIGHTS)))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ids, and whether they decode to its text. A null text counts as empty."""
+    """Every row's token ids, and whether they decode to its text. A null text is empty; repeated rows all stay."""
     return encode(docs.select("doc_id", "text", "lang", "source"), queries.vocabulary(), round_trip=True).select(
         "doc_id",
         "lang",
