@@ -27,6 +27,14 @@ def create_log(rows: DataFrame, folder: Folder) -> DataFrame:
     return create_table(rows, folder, "date").select(rows.columns)
 
 
+def create_exact_log(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Write log rows unchanged, empty dates included, as a new undivided table, and return them as stored.
+
+    Every file is sorted by ``date``, so a date filter skips the other dates' pages, and no row has to be shuffled.
+    """
+    return create_table(rows.sortWithinPartitions("date"), folder)
+
+
 def replace_partitions(rows: DataFrame, folder: Folder, *partitions: str) -> None:
     """Write the partitions that ``rows`` fall in anew, without a shuffle, and leave the table's others alone."""
     writer = rows.write.partitionBy(*partitions).option("partitionOverwriteMode", "dynamic")

@@ -15,7 +15,7 @@ from footfall.sources.folders import Folder
 from footfall.sources.schemas import PROFILE_COLUMNS, USER_COLUMNS
 from footfall.sources.shop import table_in
 from footfall.sources.staging import checkpoint, stage
-from footfall.sources.tables import create_log, create_table
+from footfall.sources.tables import create_exact_log, create_table
 from footfall.sources.versioned import VersionedTable
 
 _IS_DELETE = "change_type <=> 'delete'"
@@ -39,6 +39,11 @@ def open_accounts(users: DataFrame, changes: DataFrame) -> DataFrame:
     return unchanged.union(deciding_changes(changes).where(f"NOT {_IS_DELETE}").select("user_id"))
 
 
+def closed_accounts(changes: DataFrame) -> DataFrame:
+    """The ``user_id`` of every account whose deciding change closes it, and when it was ``closed_at``."""
+    return deciding_changes(changes).where(_IS_DELETE).selectExpr("user_id", "changed_at AS closed_at")
+
+
 class UserTable:
     """A stored copy of the users that takes batches of changes, in any order and any number of times.
 
@@ -95,7 +100,7 @@ def erase(log: DataFrame, users: DataFrame, changes: DataFrame, folder: Folder)
     A row belongs to its own user or, lacking one, to its session's user. The written tables are checked before
     anything is reported, and ``ErasureError`` is raised if a closed account remains or rows went missing.
     """
-    closed = stage(deciding_changes(changes).where(_IS_DELETE).selectExpr("user_id", "changed_at AS closed_at"))
+    closed = stage(closed_accounts(changes))
     # Owners and the report come from this narrow summary, so each full row takes part in only one join.
     parts = stage(log.groupBy("session_id", "user_id").agg(*named(rows="count(*)")))
     guests = parts.where(HAS_SESSION).groupBy("session_id")
@@ -105,7 +110,7 @@ def erase(log: DataFrame, users: DataFrame, changes: DataFrame, folder: Folder)
     kept_rows = lookup_join(log.where(HAS_USER), closed, ["user_id"], "left_anti", spread="action_time").unionByName(
         lookup_join(log.where(f"NOT {HAS_USER}"), inherited, ["session_id"], "left_anti", spread="action_time")
     )
-    kept_log = create_log(kept_rows.select(log.columns), table_in(folder, schemas.LOG))
+    kept_log = create_exact_log(kept_rows.select(log.columns), table_in(folder, schemas.LOG))
     kept_users = create_table(users.join(closed, "user_id", "left_anti"), table_in(folder, schemas.USERS))
 
     erased = (

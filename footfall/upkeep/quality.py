@@ -13,7 +13,7 @@ from footfall.operators.joins import lookup_join
 from footfall.sources.folders import Folder
 from footfall.sources.schemas import ACTION_COLUMNS, LOG
 from footfall.sources.shop import table_in
-from footfall.sources.tables import create_log
+from footfall.sources.tables import create_exact_log, create_log
 
 # The faults that send a raw row to the quarantine.
 FAULTS = {
@@ -31,9 +31,9 @@ def audit(log: DataFrame, users: DataFrame, folder: Folder) -> DataFrame:
     """
     found = ", ".join(f"IF({test}, '{fault}', NULL)" for fault, test in FAULTS.items())
     faulty = " OR ".join(FAULTS.values())
-    accepted = create_log(log.where(f"({faulty}) IS NOT TRUE"), table_in(folder, LOG))
+    accepted = create_exact_log(log.where(f"({faulty}) IS NOT TRUE"), table_in(folder, LOG))
     rejected = log.where(faulty).selectExpr("*", f"array_compact(array({found})) AS reasons")
-    written = accepted.unionByName(create_log(rejected, folder / "quarantine"), allowMissingColumns=True)
+    written = accepted.unionByName(create_exact_log(rejected, folder / "quarantine"), allowMissingColumns=True)
     return (
         lookup_join(written, users.selectExpr("user_id", "true AS is_known"), ["user_id"], "left")
         .groupBy(*named(load_date=LOAD_DATE))
@@ -49,11 +49,14 @@ def audit(log: DataFrame, users: DataFrame, folder: Folder) -> DataFrame:
     )
 
 
-def without_copies(log: DataFrame) -> DataFrame:
-    """One row for all that are equal but for their date, with the smallest date. Copies merge before the shuffle."""
+def without_copies(log: DataFrame, **measures: str) -> DataFrame:
+    """One row for all that are equal but for their date, with the smallest date and further ``measures`` of them.
+
+    Copies merge before the shuffle.
+    """
     # Leading with the session id lets most comparisons end at the first column.
     identity = dict.fromkeys(["session_id", *ACTION_COLUMNS])
-    return log.groupBy(*identity).agg(*named(date="min(date)")).select(*log.columns)
+    return log.groupBy(*identity).agg(*named(date="min(date)", **measures)).select(*log.columns, *measures)
 
 
 def deduplicate(log: DataFrame, folder: Folder) -> DataFrame:
