@@ -9,12 +9,17 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from footfall.functions.columns import is_among, over
+from footfall.functions.columns import is_among, named, over
 from footfall.sources.folders import Folder, OwnFolder
+from footfall.sources.lookups import LookupTable, look_up
 from footfall.sources.schemas import ddl
 from footfall.sources.tables import literal_table
 
+ROWS_PER_INDEXED_FILE = 500_000
+
 _NAMED_VALUES = 1000
+_NOTES = "[0-9]*.json"
+_KEY_INDEX = "_keys"
 
 
 class Ledger:
@@ -22,7 +27,7 @@ class Ledger:
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        last = folder.last_name("[0-9]*.json")
+        last = folder.last_name(_NOTES)
         self.length = int(last.removesuffix(".json")) if last else 0
         self.note: dict[str, Any] = json.loads(folder.read_text(last)) if last else {}
 
@@ -31,6 +36,12 @@ class Ledger:
         self.length += 1
         self.note = note
 
+    def notes(self, columns: Mapping[str, str]) -> DataFrame:
+        """Some fields of all notes so far, as a table."""
+        if not self.length:
+            return literal_table(self._folder.spark, columns)
+        return self._folder.spark.read.schema(ddl(columns)).json((self._folder / _NOTES).path, mode="FAILFAST")
+
 
 class VersionedTable:
     """A keyed table whose updates cost as much as the changed rows, not as much as the table.
@@ -51,12 +62,19 @@ class VersionedTable:
         key: Sequence[str],
         sorted_by: str | None = None,
         fan_in: int = 8,
+        clustered_by: str | None = None,
     ):
-        """Parts are laid out by the integer column ``sorted_by``, whose value must never change for a key."""
+        """Readers of a few keys can skip most of the table in one of two ways.
+
+        If they know an integer column that never changes for a key, parts are laid out by that, ``sorted_by``.
+        Otherwise ``clustered_by`` names a column, such as a time of last use, in which keys that are asked for together
+        are alike. Parts are then cut into files by it, and each gets an index from its keys' hashes to its files.
+        """
         self._folder = folder
         self._columns = columns
         self._key = list(key)
         self._sorted_by = sorted_by
+        self._clustered_by = clustered_by
         self._fan_in = fan_in
         self._ledger = Ledger(folder / "_ledger")
         self._written: dict[str, OwnFolder] = {}
@@ -66,17 +84,27 @@ class VersionedTable:
         """What the last update noted about the input applied so far; ``None`` for a new table."""
         return self._ledger.note.get("progress")
 
+    def history(self, progress_type: str) -> DataFrame:
+        """The ``progress`` that each update so far has noted, as a table."""
+        return self._ledger.notes({"progress": progress_type})
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match ``keys``, a frame of some or all key columns.
 
-        If ``keys`` also has the column ``sorted_by``, the stretches of the files without its values are skipped.
+        Given whole keys, a table with an index opens only the files that hold one. If ``keys`` also has the column
+        ``sorted_by``, the stretches of the files without its values are skipped.
         """
-        stored = self._stored(self._parts)
-        if keys is not None and self._parts:
-            if self._sorted_by in keys.columns:
-                stored = stored.where(self._holding(keys))
-            stored = stored.join(keys, keys.columns, "left_semi")
-        return (self._latest(stored) if len(self._parts) > 1 else stored).selectExpr(*self._columns)
+        if keys is None or not self._parts:
+            return self._current(self._stored(self._parts))
+        has_index = self._clustered_by and set(self._key) <= set(keys.columns)
+        stored = self._stored(self._files_holding(keys) if has_index else self._parts)
+        if self._sorted_by in keys.columns:
+            stored = stored.where(self._holding(keys))
+        return self._current(stored.join(keys, keys.columns, "left_semi"))
+
+    def stretches(self, values: DataFrame) -> DataFrame:
+        """The current rows whose ``sorted_by`` occurs in ``values``, and perhaps others, without a join."""
+        return self._current(self._stored(self._parts).where(self._holding(values)))
 
     def upsert(self, rows: DataFrame, progress: Any) -> None:
         """Replace all stored rows of the keys that occur in ``rows``, and note ``progress`` in the same step."""
@@ -92,7 +120,10 @@ class VersionedTable:
             update = (update.orderBy if level else update.sortWithinPartitions)(self._sorted_by, *self._key)
 
         part = OwnFolder(self._folder, f"v{version}")
-        update.write.parquet(part.path)
+        if self._clustered_by:
+            self._write_indexed(update, part)
+        else:
+            update.write.parquet(part.path)
         self._ledger.record(parts={**kept, part.name: level}, progress=progress)
         if len(kept) < len(before):
             for name in self._written.keys() - before.keys():
@@ -104,6 +135,22 @@ class VersionedTable:
         """The level of each current part."""
         return self._ledger.note.get("parts", {})
 
+    @property
+    def _key_hash(self) -> str:
+        return f"xxhash64({', '.join(f'CAST({name} AS {self._columns[name]})' for name in self._key)})"
+
+    def _write_indexed(self, rows: DataFrame, part: Folder) -> None:
+        writer = rows.orderBy(self._clustered_by, *self._key).write
+        writer.option("maxRecordsPerFile", ROWS_PER_INDEXED_FILE).parquet(part.path)
+        entry = named(key_hash=self._key_hash, file=f"concat('{part.name}/', _metadata.file_name)")
+        LookupTable.write(self._stored([part.name]).select(*entry), ["key_hash"], part / _KEY_INDEX)
+
+    def _files_holding(self, keys: DataFrame) -> list[str]:
+        """The files that the parts' indexes name for some keys. Equal hashes only cause a needless read."""
+        indexes = [LookupTable(self._folder / part / _KEY_INDEX) for part in self._parts]
+        entries = look_up(indexes, keys.select(*named(key_hash=self._key_hash)))
+        return [file for (file,) in entries.select("file").distinct().collect()]
+
     def _stored(self, parts: Collection[str]) -> DataFrame:
         spark, columns = self._folder.spark, {**self._columns, "version": "bigint"}
         if not parts:
@@ -117,6 +164,9 @@ class VersionedTable:
         rest = f" OR {self._sorted_by} > {values[-1]:d}L" if len(values) == _NAMED_VALUES else ""
         return is_among(self._sorted_by, values) + rest
 
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return (self._latest(stored) if len(self._parts) > 1 else stored).selectExpr(*self._columns)
+
     def _latest(self, stored: DataFrame) -> DataFrame:
         ranked = stored.selectExpr("*", f"rank() {over(self._key, ['version DESC'])} AS recency")
         return ranked.where("recency = 1").drop("recency")

@@ -8,10 +8,11 @@ is loaded again in place of its earlier contribution.
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import day_of
@@ -21,11 +22,15 @@ from footfall.operators.actions import timed, typed
 from footfall.operators.categories import CATEGORY_COUNTS, touches
 from footfall.operators.sessions import FROM_ACTIONS, FROM_PARTS, SESSION_COLUMNS
 from footfall.sources.folders import Folder
-from footfall.sources.staging import Keep, workspace
+from footfall.sources.listing import rows_per_date
+from footfall.sources.schemas import LOG
+from footfall.sources.shop import read_table
+from footfall.sources.staging import Keep, staged, workspace
 from footfall.sources.tables import replace_partitions, stored_rows
 from footfall.sources.versioned import VersionedTable
 
-_MAX_DATES = 50_000
+# A load names its dates in a filter that reaches the scan. Further dates wait for the next load.
+DATES_PER_LOAD = 10_000
 
 
 class LoadError(RuntimeError):
@@ -35,41 +40,54 @@ class LoadError(RuntimeError):
 class LoadedTable(ABC):
     """A stored summary of a log that only gains rows, though whole dates may expire from it."""
 
-    def __init__(self, table: VersionedTable):
-        self._table = table
+    def __init__(self, folder: Folder, table: VersionedTable):
+        self._census, self._table = folder / "_files", table
 
-    @property
-    def applied_rows(self) -> dict[str | None, int]:
-        """How many rows of each date the table holds; ``None`` stands for rows without a date."""
-        return dict(self._table.progress or [])
+    def applied(self) -> DataFrame:
+        """How many ``rows`` of each ``date`` the table holds."""
+        loaded = self._table.history("array<struct<date: string, rows: bigint>>").selectExpr("inline(progress)")
+        return loaded.groupBy("date").agg(*named(rows="max(rows)"))
 
     def apply(self, log: DataFrame, dates: Sequence[str | None]) -> None:
         """Merge in the log's rows of those ``dates`` that are new or have grown."""
-        self._load(log, self._outstanding(log.where(is_among("date", dates))))
-
-    def catch_up(self, log: DataFrame, loads: int = 3) -> DataFrame:
-        """Apply all new and grown dates in this many loads, oldest first and undated rows last; returns the table."""
-        dates = list(self._outstanding(log).items())
-        for load in range(loads):
-            self._load(log, dict(dates[len(dates) * load // loads : len(dates) * (load + 1) // loads]))
+        self.catch_up(log.where(is_among("date", dates)), loads=1)
+
+    def follow(self, data_dir: str, loads: int = 3) -> DataFrame:
+        """``catch_up`` with the log in a folder of input tables, counting only the files that came since last time."""
+        sizes = rows_per_date(data_dir, self._census)
+        return self.catch_up(read_table(sizes.sparkSession, data_dir, LOG), loads, sizes)
+
+    def catch_up(self, log: DataFrame, loads: int = 3, sizes: DataFrame | None = None) -> DataFrame:
+        """Apply all new and grown dates, oldest first and undated rows last; returns the table.
+
+        They are cut into this many ``loads``, or more if they are very many. Unless ``sizes`` gives the log's ``rows``
+        of each ``date``, these are counted.
+        """
+        sizes = log.groupBy("date").agg(*named(rows="count(*)")) if sizes is None else sizes
+        with staged(self._differing(sizes)) as pending:
+            first_shrunk = "min(IF(rows < applied, struct(date IS NULL, date), NULL))"
+            total, shrunk = pending.selectExpr("count(*)", first_shrunk).first()
+            if shrunk:
+                raise LoadError(f"Rows of {shrunk.date} have left the log; build the table anew in another folder")
+            loads = min(max(loads, math.ceil(total / DATES_PER_LOAD)), total)
+            for load in range(loads):
+                size = total * (load + 1) // loads - total * load // loads
+                dates = pending.select("date", "rows").orderBy(F.asc_nulls_last("date")).limit(size).collect()
+                self._load(log, dates)
+                pending = pending.where(F.isnull("date") | (F.col("date") > F.lit(dates[-1].date)))
         return self.read()
 
-    def _outstanding(self, log: DataFrame) -> dict[str | None, int]:
-        """The number of rows of each date that has more than the table holds. Only the dates are read."""
-        counted = log.groupBy("date").count().orderBy(F.asc_nulls_last("date")).limit(_MAX_DATES + 1).collect()
-        if len(counted) > _MAX_DATES:
-            raise LoadError(f"The log has over {_MAX_DATES} different dates; is that column damaged?")
-        applied = self.applied_rows
-        if shrunk := [date for date, rows in counted if rows < applied.get(date, 0)]:
-            raise LoadError(f"Rows of {shrunk[0]} have left the log; build the table anew in another folder")
-        return {date: rows for date, rows in counted if rows > applied.get(date, 0)}
-
-    def _load(self, log: DataFrame, rows: Mapping[str | None, int]) -> None:
-        if rows:
-            in_load = is_among("date", rows)
-            with workspace(log.sparkSession) as keep:
-                changed = self._merge(typed(log.where(in_load)), f"({in_load}) IS NOT TRUE", keep)
-                self._table.upsert(changed, progress=list({**self.applied_rows, **rows}.items()))
+    def _differing(self, sizes: DataFrame) -> DataFrame:
+        """The log's dates whose number of ``rows`` is not the number ``applied``."""
+        both = sizes.unionByName(self.applied().toDF("date", "applied"), allowMissingColumns=True)
+        compared = both.groupBy("date").agg(*named(rows="max(rows)", applied="coalesce(max(applied), 0)"))
+        return compared.where("rows <> applied")
+
+    def _load(self, log: DataFrame, dates: Sequence[Row]) -> None:
+        in_load = is_among("date", (entry.date for entry in dates))
+        with workspace(log.sparkSession) as keep:
+            changed = self._merge(typed(log.where(in_load)), f"({in_load}) IS NOT TRUE", keep)
+            self._table.upsert(changed, progress=[entry.asDict() for entry in dates])
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -81,11 +99,16 @@ class LoadedTable(ABC):
 
 
 class SessionTable(LoadedTable):
-    """One row per session. A load writes only the sessions that it has rows for."""
+    """One row per session. A load writes only the sessions that it has rows for, and reads only their files.
+
+    Sessions are stored by when they ended. Those that a load continues ended lately, so they lie in few files, which
+    the table's key index names.
+    """
 
     def __init__(self, folder: Folder):
         lists = {"categories": "array<bigint>", "dates": "array<struct<date: string, rows: bigint>>"}
-        super().__init__(VersionedTable(folder, SESSION_COLUMNS | lists, ["session_id"]))
+        table = VersionedTable(folder, SESSION_COLUMNS | lists, ["session_id"], clustered_by="end_time")
+        super().__init__(folder, table)
 
     def read(self) -> DataFrame:
         clicked = "CAST(size(categories) AS BIGINT) AS clicked_categories"
@@ -94,7 +117,7 @@ class SessionTable(LoadedTable):
     def _merge(self, actions: DataFrame, other_dates: str, keep: Keep) -> DataFrame:
         per_date = actions.where(HAS_SESSION).groupBy("session_id", "date")
         parts = per_date.agg(*named(**FROM_ACTIONS, categories="collect_set(click_category_id)"))
-        if self.applied_rows:
+        if self._table.progress:
             parts = keep(parts)
             # Minima, maxima and sets come to no harm from seeing a row again; only the depth is needed by date.
             stored = self._table.read(parts.select("session_id"))
@@ -120,7 +143,7 @@ class DailyCategoryTable(LoadedTable):
     _COLUMNS = {"action_day": "date", "category_id": "bigint", **dict.fromkeys(_MEASURES, "bigint")}
 
     def __init__(self, folder: Folder):
-        super().__init__(VersionedTable(folder / "totals", {"date": "string", **self._COLUMNS}, ["action_day"]))
+        super().__init__(folder, VersionedTable(folder / "totals", {"date": "string", **self._COLUMNS}, ["action_day"]))
         self._daily = folder / "daily"
 
     def read(self) -> DataFrame:

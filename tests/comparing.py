@@ -69,3 +69,9 @@ def largest_share(frame) -> float:
     """The share of a frame's rows that its fullest partition holds."""
     sizes = [size for _, size in frame.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()]
     return max(sizes) / sum(sizes)
+
+
+def rows_scanned(frame) -> int:
+    """How many rows the first scan of a frame reads, in a session without adaptive execution."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()

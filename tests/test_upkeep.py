@@ -7,8 +7,8 @@ from footfall.sources import schemas
 from footfall.sources.shop import Shop, read_table, table_in
 from footfall.sources.versioned import Ledger
 from footfall.upkeep import accounts, loads, quality, queries
-from tests.comparing import assert_matches_sql, files_in, rows_of, sql_rows
-from tests.shops import TEA_USERS, write_rows
+from tests.comparing import assert_matches_sql, files_in, rows_of, rows_scanned, sql_rows
+from tests.shops import TEA_USERS, action, write_rows, write_shop
 from tests.stopping import stop_at
 
 
@@ -24,9 +24,7 @@ def written_log(folder):
 def test_accepted_and_quarantined_rows_are_exactly_the_log(spark, shop, folder):
     quality.audit(shop.log, shop.users, folder)
     quarantine = spark.read.parquet((folder / "quarantine").path)
-    # A folder name cannot hold an empty date, which is therefore kept as a missing one.
-    expected = shop.log.replace("", None, "date")
-    assert rows_of(written_log(folder).union(quarantine.select(shop.log.columns))) == rows_of(expected)
+    assert rows_of(written_log(folder).union(quarantine.select(shop.log.columns))) == rows_of(shop.log)
     assert {reason for (reason,) in rows_of(quarantine, "explode_outer(reasons)")} == set(quality.FAULTS)
 
 
@@ -41,12 +39,24 @@ def test_a_cleaned_log_has_no_more_copies_and_is_never_written_over(shop, folder
 @pytest.mark.parametrize(
     "job", [queries.dedupe_action_log, queries.action_quality_audit, queries.erase_closed_accounts]
 )
-def test_a_written_log_has_the_raw_schema_and_is_pruned_by_date(spark, tea_shop, folder, job):
+def test_a_written_log_has_the_raw_schema(spark, tea_shop, folder, job):
     job(spark, tea_shop, folder.path)
     if not table_in(folder, schemas.USERS).exists():
         write_rows(table_in(folder, schemas.USERS).path, schemas.USERS, TEA_USERS)
     loaded = load_catalog_tables(spark, folder.path)
     assert rows_of(loaded, "load_date", "action_rows") == [("2019-02-27", 10), ("2019-02-28", 1)]
+
+
+@pytest.mark.parametrize("job", [queries.action_quality_audit, queries.erase_closed_accounts])
+def test_an_undivided_log_is_pruned_by_date(spark, tmp_path, folder, settings, job):
+    settings("spark.sql.adaptive.enabled", "false")
+    week = [action("s", 1, f"2024-01-0{day} 9:00:00") for day in range(1, 8)]
+    job(spark, write_shop(tmp_path / "data", week * 30_000), folder.path)
+    assert 30_000 <= rows_scanned(written_log(folder).where("date = '2024-01-04'").select("date")) <= 210_000 / 3
+
+
+def test_a_deduplicated_log_is_divided_by_date(spark, tea_shop, folder):
+    queries.dedupe_action_log(spark, tea_shop, folder.path)
     (outside,) = files_in(table_in(folder, schemas.LOG) / "date=2019-02-28")
     outside.write_text("damaged on purpose: reading this file would fail")
     assert len(written_log(folder).where("date <= '2019-02-27'").collect()) == 10
@@ -64,7 +74,7 @@ def test_loads_may_be_repeated_stopped_and_cut_differently(shop, unruly_shop, fo
 
     with stop_at(Ledger, "record", call=1):
         table(folder).apply(shop.log, ["2024-03-09", "2024-03-12"])
-    assert list(table(folder).applied_rows) == ["2024-03-10", None]
+    assert rows_of(table(folder).applied(), "date") == [(None,), ("2024-03-10",)]
 
     not_yet_loaded = shop.log.where("date <> '2024-03-10'")
     assert_matches_sql(query, table(folder).catch_up(not_yet_loaded, loads=2), unruly_shop)
@@ -104,8 +114,7 @@ def test_erasure_keeps_every_other_row_unchanged(spark, shop, unruly_shop, folde
     closed = "(SELECT user_id FROM last_changes WHERE change_type = 'delete')"
     expected = {
         schemas.USERS: f"SELECT * FROM user_info WHERE user_id NOT IN {closed}",
-        schemas.LOG: f"""SELECT log.* REPLACE (nullif(date, '') AS date)
-                         FROM user_visit_action log LEFT JOIN all_sessions USING (session_id)
+        schemas.LOG: f"""SELECT log.* FROM user_visit_action log LEFT JOIN all_sessions USING (session_id)
                          WHERE (coalesce(log.user_id, all_sessions.user_id) IN {closed}) IS NOT TRUE""",
     }
     for table, statement in expected.items():
