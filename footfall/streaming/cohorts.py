@@ -11,11 +11,12 @@ from footfall.functions.columns import named, totals
 from footfall.functions.kinds import HAS_SESSION, KIND_COUNTS
 from footfall.operators.cohorts import IS_MEMBER, screen_parts, session_parts
 from footfall.operators.ranking import top_rows
-from footfall.operators.sessions import SESSION_COLUMNS
+from footfall.operators.sessions import SESSION_COLUMNS, profiles
 from footfall.operators.tasks import TaskBatch, TaskError
 from footfall.sources.folders import Folder
+from footfall.sources.lookups import LookupTable, look_up
 from footfall.sources.staging import Keep, workspace
-from footfall.sources.versioned import Ledger
+from footfall.sources.versioned import Ledger, build_once
 from footfall.streaming.live import ARRIVAL, FIRST_SEEN, LiveTable, upsert_once
 
 _KINDS = {kind: KIND_COUNTS[kind] for kind in ("clicks", "orders", "payments")}
@@ -28,7 +29,7 @@ class StandingTasks(LiveTable):
 
     The state is the parts of every session in range, shared by all tasks, so a session that qualifies late joins with
     all its rows. One more part per session, without a period, tells when the session was first seen and so where its
-    other parts are stored.
+    other parts are stored. The users' profiles are stored at the first start, and a batch looks up only its own.
     """
 
     def __init__(
@@ -36,7 +37,7 @@ class StandingTasks(LiveTable):
     ):
         """Parts are further divided ``by`` some columns, and stored with further ``measures``."""
         super().__init__(folder)
-        self._tasks, self._users, self._key = tasks, users, [*_PART_KEY, *by]
+        self._tasks, self._key = tasks, [*_PART_KEY, *by]
         columns = {**_PART_KEY, **by, **SESSION_COLUMNS, **measures, "first_seen": "bigint"}
         self._parts = self._table("parts", columns, ["session_id"], sorted_by="first_seen")
 
@@ -45,6 +46,12 @@ class StandingTasks(LiveTable):
             started_with.record(fingerprint=tasks.fingerprint)
         elif started_with.note["fingerprint"] != tasks.fingerprint:
             raise TaskError(f"The state in {folder.path} belongs to other tasks; start these in a new folder")
+        stored = build_once(folder / "profiles", lambda place: LookupTable.write(profiles(users), ["user_id"], place))
+        self._profiles = LookupTable(stored)
+
+    def _users_of(self, parts: DataFrame, keep: Keep) -> DataFrame:
+        """The profiles of the users of some stored parts."""
+        return keep(look_up([self._profiles], parts.select("user_id").distinct()))
 
     def _rows_in_range(self, stream: DataFrame) -> DataFrame:
         """Each row in range for its own part, and once more, blanked, for the part that stands for its session."""
@@ -96,7 +103,7 @@ class LiveCohorts(StandingTasks):
         both = before.selectExpr("*", "-1 AS sign").unionByName(after.selectExpr("*", "1 AS sign"))
         amounts = {"session_count": "1", "action_rows": "step_length", **{kind: kind for kind in _KINDS}}
         return (
-            screen_parts(both, self._users, self._tasks, keep, by=["sign"], sums=list(_KINDS))
+            screen_parts(both, self._users_of(both, keep), self._tasks, keep, by=["sign"], sums=list(_KINDS))
             .where(IS_MEMBER)
             .groupBy("task_id", "user_id")
             .agg(*named(**{name: f"sum(sign * {amount})" for name, amount in amounts.items()}))

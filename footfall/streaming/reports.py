@@ -19,6 +19,7 @@ from footfall.streaming.live import FIRST_SEEN, upsert_once
 _COUNTS = dict.fromkeys(CATEGORY_COUNTS, "bigint")
 _CATEGORY = ["task_id", "category_id"]
 _SESSION = [*_CATEGORY, "session_id"]
+_CLICKS = {**dict.fromkeys(_CATEGORY, "bigint"), "session_id": "string", "clicks_now": "bigint"}
 _STANDING = {
     **dict.fromkeys(_CATEGORY, "bigint"),
     **_COUNTS,
@@ -31,13 +32,14 @@ class LiveReports(StandingTasks):
 
     Every category of a cohort is stored with its counts and its leading sessions, so it can enter the top ten at any
     time. A session that a batch did not change cannot overtake another, so new leaders come from the old ones and the
-    batch. Only when a leader leaves its cohort are the stored sessions searched for a successor.
+    batch. Only when a leader leaves its cohort is a successor sought, among the stored clicks of that one category.
     """
 
     def __init__(self, folder: Folder, tasks: TaskBatch, users: DataFrame, limit: int = TOP_LIMIT):
         super().__init__(folder, tasks, users, {"category_id": "bigint"}, {**_COUNTS, "tasks": "array<bigint>"})
         self._limit = limit
         self._categories = self._table("categories", _STANDING, _CATEGORY)
+        self._clicks = self._table("clicks", _CLICKS, _SESSION, sorted_by="category_id")
         self._report = self._table("report", {**_STANDING, "category_rank": "int"}, key=[])
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -55,10 +57,12 @@ class LiveReports(StandingTasks):
     def apply(self, changed: DataFrame, batch_id: int) -> None:
         with workspace(self.folder.spark) as keep:
             before, after = self._before_and_after(changed, keep)
-            members = select_cohort(screen_parts(after, self._users, self._tasks, keep))
+            members = select_cohort(screen_parts(after, self._users_of(after, keep), self._tasks, keep))
             after = keep(with_memberships(after, members, "left"))
-            # The parts go last, since the categories need their earlier state.
-            upsert_once(self._categories, self._standings(before, after, keep), batch_id)
+            moves = keep(self._moves(before, after))
+            # The parts go last, since the other tables need their earlier state.
+            upsert_once(self._categories, self._standings(moves, keep), batch_id)
+            upsert_once(self._clicks, moves.where("click_count <> 0"), batch_id)
             upsert_once(self._report, self._top_categories(), batch_id)
             upsert_once(self._parts, after, batch_id)
 
@@ -69,12 +73,15 @@ class LiveReports(StandingTasks):
         )
         return rows.fillna({"session_rank": 0, "session_clicks": 0})
 
-    def _standings(self, before: DataFrame, after: DataFrame, keep: Keep) -> DataFrame:
-        """The new counts and leaders of the categories that the changed sessions touch, or touched, in each cohort."""
+    def _moves(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """Per cohort, category and changed session: the counts that it gains or loses, and its ``clicks_now``."""
         both = before.selectExpr("*", "-1 AS sign").unionByName(after.selectExpr("*", "1 AS sign"))
         gains = {name: f"sum(sign * {name})" for name in CATEGORY_COUNTS}
         touched = per_task(both.where("category_id IS NOT NULL"), self._tasks).groupBy(*_SESSION)
-        moves = keep(touched.agg(*named(**gains, clicks_now="sum(IF(sign > 0, click_count, 0))")))
+        return touched.agg(*named(**gains, clicks_now="sum(IF(sign > 0, click_count, 0))"))
+
+    def _standings(self, moves: DataFrame, keep: Keep) -> DataFrame:
+        """The new counts and leaders of the categories that the changed sessions touch, or touched, in each cohort."""
         gained = keep(moves.groupBy(*_CATEGORY).agg(*totals(*CATEGORY_COUNTS)))
         stored = keep(self._categories.read(gained.select(_CATEGORY)))
 
@@ -88,9 +95,9 @@ class LiveReports(StandingTasks):
         earlier = stored.selectExpr(*_CATEGORY, "inline(leaders) AS (place, session_id, click_count)").drop("place")
         vacated = keep(moves.where("click_count < 0").join(earlier, _SESSION, "left_semi").select(_CATEGORY))
         if not vacated.isEmpty():
-            clicks = lookup_join(self._parts.read().where("click_count > 0"), vacated, ["category_id"], "left_semi")
-            clicks = lookup_join(per_task(clicks, self._tasks), vacated, _CATEGORY, "left_semi")
-            earlier = earlier.union(clicks.groupBy(*_SESSION).agg(*totals("click_count"))).distinct()
+            clicks = self._clicks.stretches(vacated).where("clicks_now > 0")
+            rivals = lookup_join(clicks, vacated, _CATEGORY, "left_semi", spread="session_id")
+            earlier = earlier.union(rivals.select(*_CLICKS)).distinct()
         unchanged = earlier.join(moves, _SESSION, "left_anti")
         return unchanged.union(moves.where("clicks_now > 0").select(*_SESSION, "clicks_now"))
 

@@ -19,13 +19,13 @@ from tests.stopping import stop_at
     "query, owner, step, call",
     [
         # Each stop falls in the second batch, between two tables where there are several. The first note in a ledger
-        # is that of the input files, or else the first two are those of the tasks and the files.
+        # is that of the input files, or else the first three are those of the tasks, the users and the files.
         (queries.stream_ingest_feed, feed, "replace_partitions", 4),
         (queries.stream_session_summary, Ledger, "record", 3),
         (queries.stream_session_stats, Ledger, "record", 5),
         (queries.stream_trending_keywords, Ledger, "record", 3),
-        (queries.stream_task_cohorts, Ledger, "record", 8),
-        (queries.stream_task_reports, Ledger, "record", 7),
+        (queries.stream_task_cohorts, Ledger, "record", 9),
+        (queries.stream_task_reports, Ledger, "record", 9),
     ],
 )
 def test_a_stopped_stream_resumes_without_losing_or_recounting(spark, unruly_shop, folder, query, owner, step, call):
