@@ -20,9 +20,14 @@ from footfall.sources.folders import Folder
 from footfall.sources.results import ResultStore
 from footfall.sources.schemas import SchemaMismatch
 from footfall.sources.shop import Shop
+from footfall.upkeep.archive import ArchivedLog
 
 # How the optional arguments of queries are read from the command line; all others are text.
-_OPTION_TYPES = {"task_id": int, "sample_size": int, "seed": int, "cutoff": date.fromisoformat}
+_OPTION_TYPES = {
+    **dict.fromkeys(["task_id", "sample_size", "seed", "min_users"], int),
+    "threshold": float,
+    "cutoff": date.fromisoformat,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -50,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     source = analysis.add_mutually_exclusive_group()
     source.add_argument("--data", metavar="FOLDER", help="read the input tables from this folder")
     source.add_argument("--database", help="read them from this catalog database (default: the current one)")
+    analysis.add_argument("--archive", metavar="FOLDER", help="read the log from both tiers of this archive instead")
     tasks = analysis.add_mutually_exclusive_group()
     tasks.add_argument("--tasks-file", metavar="PATH", help="read the tasks from this Parquet table instead")
     tasks.add_argument("--tasks-table", metavar="NAME", help="read them from this table of the front end's database")
@@ -103,6 +109,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _analysis_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
     shop = Shop.in_folder(spark, options.data) if options.data else Shop.in_catalog(spark, options.database)
+    if options.archive:
+        shop = shop.with_log(ArchivedLog(Folder(spark, options.archive)).whole())
     if options.tasks_file:
         shop = shop.with_tasks(spark.read.parquet(options.tasks_file))
     elif options.tasks_table:

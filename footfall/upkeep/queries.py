@@ -6,6 +6,8 @@ Incremental jobs go on from what their ``output_dir`` already holds. No job chan
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.actions import normalize
@@ -14,7 +16,9 @@ from footfall.operators.sessions import summarize_sessions
 from footfall.sources.folders import output_folder
 from footfall.sources.shop import Shop
 from footfall.sources.versioned import replace_table
-from footfall.upkeep import accounts, loads, products, quality, spellings
+from footfall.upkeep import accounts, archive, loads, products, quality, release, spellings
+
+DEFAULT_CUTOFF = date(2024, 3, 4)
 
 
 def normalize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +55,13 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_table_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the log's new dates into a stored session table, load by load, and give the table."""
     table = loads.SessionTable(output_folder(spark, "sessions", output_dir))
-    return table.catch_up(Shop.in_folder(spark, data_dir).log)
+    return table.follow(data_dir)
 
 
 def category_daily_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring stored daily category counts up to date, correcting earlier days for late rows, and give them."""
     table = loads.DailyCategoryTable(output_folder(spark, "daily-categories", output_dir))
-    return table.catch_up(Shop.in_folder(spark, data_dir).log)
+    return table.follow(data_dir)
 
 
 def user_info_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,3 +94,20 @@ def keyword_spelling_map(spark: SparkSession, data_dir: str, output_dir: str | N
     """Store and give every typed keyword's common spelling, to list the variants that exact filters miss."""
     folder = output_folder(spark, "spellings", output_dir)
     return replace_table(spellings.spelling_map(Shop.in_folder(spark, data_dir).log), folder / "spellings")
+
+
+def archive_old_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """In a stored copy of the log, archive the sessions that ended before a day; give both tiers' sizes per date."""
+    log = archive.ArchivedLog(output_folder(spark, "archive", output_dir), Shop.in_folder(spark, data_dir).log)
+    log.move_sessions_before(cutoff)
+    return log.sizes()
+
+
+def deidentified_session_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_users: int = 10
+) -> DataFrame:
+    """Store and give sessions without ids, with profiles coarsened until each stands for at least ``min_users``."""
+    shop, folder = Shop.in_folder(spark, data_dir), output_folder(spark, "release", output_dir)
+    return release.release_sessions(shop.actions, shop.users, folder, min_users)
