@@ -17,7 +17,7 @@ from footfall.operators import cohorts, sampling
 from footfall.operators.actions import date_span
 from footfall.operators.joins import lookup_join
 from footfall.operators.tasks import parse_tasks
-from footfall.plans import comparisons, corrections, discovery, publishing, runs
+from footfall.plans import comparisons, corrections, discovery, nightly, publishing, runs
 from footfall.plans.analysis import DEFAULT_SETTINGS, Analysis, ReportSettings, analyses, for_all_tasks
 from footfall.sources import catalog, results, schemas
 from footfall.sources.database import Database
@@ -205,3 +205,8 @@ def task_result_staleness(spark: SparkSession, data_dir: str, output_dir: str |
 def apply_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add recovered rows to a stored copy of the log, redo the tasks that they affect, and show what changed."""
     return corrections.apply_backfill(Shop.in_folder(spark, data_dir), ResultStore.at(spark, output_dir))
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the queue, drop copies, update and erase accounts, redo all tasks, and publish the outcome as one state."""
+    return nightly.NightlyRefresh(data_dir, output_folder(spark, "nightly", output_dir)).run().overview()

@@ -79,6 +79,11 @@ class Shop:
     def task_runs(self) -> DataFrame:
         return self._table(schemas.TASK_RUNS)
 
+    @cached_property
+    def feed(self) -> DataFrame:
+        """Every delivery of a queued message."""
+        return self._table(schemas.FEED)
+
     @cached_property
     def backfill(self) -> DataFrame:
         """The rows recovered for closed days, each ``record_id`` once."""

@@ -14,6 +14,8 @@ from footfall.sources.schemas import ACTION_COLUMNS
 from footfall.sources.tables import replace_partitions, stored_rows
 from footfall.streaming.live import LiveTable
 
+RECEIPT_DATE = "CAST(CAST(received_at AS DATE) AS STRING)"
+
 _MESSAGE_COLUMNS = schemas.INPUT_TABLES[schemas.FEED]
 # The start of a value that Spark might not give back as it is written. Only payloads with one are read twice.
 _RESPELLED_VALUE = r":\s*+([\[{]|-0|-?[0-9]++[.eE])"
@@ -72,7 +74,7 @@ class FeedIngest(LiveTable):
         return decode(first_deliveries(stream))
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        dated = changed.selectExpr("*", "CAST(CAST(received_at AS DATE) AS STRING) AS date", f"{batch_id}L AS batch")
+        dated = changed.selectExpr("*", f"{RECEIPT_DATE} AS date", f"{batch_id}L AS batch")
         accepted, rejected = dated.where("reason IS NULL"), dated.where("reason IS NOT NULL")
         replace_partitions(accepted.select(*self._LOG), self.folder / "log", *self._LAYOUT)
         replace_partitions(rejected.select(*self._QUARANTINE), self.folder / "quarantine", *self._LAYOUT)
