@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.behaviour import audience, baskets, engagement, merchandise, paths, payments, retargeting, search
+from footfall.behaviour.history import history_at_start
+from footfall.behaviour.suggestions import completions
+from footfall.behaviour.traffic import judge_category_days
 from footfall.operators.sampling import DEFAULT_SEED, draw_full_sample
 from footfall.operators.sessions import form_sessions
 from footfall.sources.folders import output_folder
@@ -156,3 +159,23 @@ def retargeting_list(spark: SparkSession, data_dir: str, output_dir: str | None
     shop, folder = Shop.in_folder(spark, data_dir), output_folder(spark, "retargeting", output_dir)
     favourites = retargeting.unbought_favourites(shop.actions, open_accounts(shop.users, shop.user_changes))
     return replace_table(favourites, folder / "reminders")
+
+
+def session_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session with what its user had done before it started: how long ago, and how much in the past week."""
+    return history_at_start(Shop.in_folder(spark, data_dir).actions)
+
+
+def search_suggestions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and give the search box's completions: for the text typed so far, the ten most searched keywords."""
+    folder = output_folder(spark, "suggestions", output_dir)
+    return replace_table(completions(Shop.in_folder(spark, data_dir).log), folder / "completions")
+
+
+def category_traffic_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = 3
+) -> DataFrame:
+    """Judge each category's daily sessions against its usual share of the shop, and store the surges and drops."""
+    judged = judge_category_days(Shop.in_folder(spark, data_dir).actions, threshold)
+    replace_table(judged.where("verdict <> 'usual'"), output_folder(spark, "traffic", output_dir) / "alerts")
+    return judged

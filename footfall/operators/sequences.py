@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from footfall.functions.clock import MINUTE, floor_to
-from footfall.functions.columns import over
+from footfall.functions.clock import DAY, MINUTE, floor_to
+from footfall.functions.columns import named, over
 from footfall.sources.staging import checkpoint
 
 SLICE_SECONDS = 10 * MINUTE
@@ -57,3 +57,23 @@ def with_latest(events: DataFrame, key: Sequence[str], marker: str) -> DataFrame
     waiting = marked.where("latest IS NULL").drop("latest")
     across = waiting.join(carried_in.where("latest IS NOT NULL"), [*key, "slice"], "left")
     return marked.where("latest IS NOT NULL").unionByName(across).select(*events.columns, "latest")
+
+
+def with_running(events: DataFrame, key: Sequence[str], **totals: str) -> DataFrame:
+    """Replace some columns by their ``sum``, ``min`` or ``max`` over the key's events up to and including this one.
+
+    ``with_running(events, ["user_id"], clicks="sum")`` counts each user's clicks so far. A key may have only one event
+    per moment. The events are read twice, so they should be stored.
+    """
+
+    def combined(window: str = "") -> list[Column]:
+        return named(**{name: f"{how}({name}) {window}" for name, how in totals.items()})
+
+    sliced = events.selectExpr("*", f"{floor_to('moment', DAY)} AS slice")
+    earlier_slices = over(key, ["slice"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    carried_in = sliced.groupBy(*key, "slice").agg(*combined()).select(*key, "slice", *combined(earlier_slices))
+    # What is carried into a slice has no moment, and so comes before its events.
+    both = sliced.unionByName(carried_in, allowMissingColumns=True)
+    others = (name for name in events.columns if name not in totals)
+    so_far = over([*key, "slice"], ["moment"], "ROWS UNBOUNDED PRECEDING")
+    return both.select(*others, *combined(so_far)).where("moment IS NOT NULL").select(events.columns)

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.functions.columns import named, over
+from footfall.functions.keywords import with_form
 from footfall.functions.kinds import IS_SEARCH
-from footfall.functions.parsing import plain_keyword
 from footfall.operators.joins import lookup_join, shuffle_partitions
 from footfall.operators.ranking import rank_all
 from footfall.sources.staging import stage
@@ -24,14 +20,8 @@ def spelling_map(log: DataFrame, min_length: int = 4, min_ratio: int = 5) -> Dat
     That is the most searched form one edit away, if it has the same digits and ``min_ratio`` times the searches and
     both have ``min_length`` code points; else the form itself.
     """
-
-    @F.arrow_udf("string")
-    def composed(keywords: pa.Array) -> pa.Array:
-        return pa.array([unicodedata.normalize("NFKC", keyword) for keyword in keywords.to_pylist()], pa.string())
-
     typed_in = log.where(IS_SEARCH).groupBy(*named(keyword="search_keyword")).agg(*named(searches="count(*)"))
-    form = f"coalesce({plain_keyword('composed')}, '') AS form"
-    keywords = stage(typed_in.withColumn("composed", composed("keyword")).selectExpr("keyword", "searches", form))
+    keywords = stage(with_form(typed_in, "keyword"))
     forms = keywords.groupBy("form").agg(*named(weight="sum(searches)"))
     forms = stage(rank_all(forms, ["weight DESC", "form"], "place", "BIGINT"))
 
