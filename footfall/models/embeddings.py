@@ -32,7 +32,7 @@ def embed_products(
     pooled = f"array({', '.join(f'sum(weight * vector[{axis}])' for axis in range(dimensions))})"
     for _ in range(steps):
         vectors = stage(
-            lookup_join(edges, vectors.withColumnRenamed("product_id", "source"), ["source"])
+            lookup_join(edges, vectors.withColumnRenamed("product_id", "source"), ["source"], spread="target")
             .groupBy(*named(product_id="target"))
             .agg(*named(pooled=pooled))
             .selectExpr("*", "sqrt(aggregate(pooled, 0D, (total, value) -> total + value * value)) AS norm")

@@ -35,7 +35,7 @@ def find_cohorts(
     with workspace(log.sparkSession) as keep:
         measures = named(user_id="min(user_id)", sessions="1L", ordering_sessions=f"bigint(bool_or({IS_ORDER}))")
         sessions = in_sessions.groupBy("session_id").agg(*measures)
-        sessions = keep(lookup_join(sessions, profiles, ["user_id"], "left_semi", keep=keep))
+        sessions = keep(lookup_join(sessions, profiles, ["user_id"], "left_semi", keep=keep, spread="session_id"))
         total, ordering = sessions.selectExpr("count(*)", "greatest(sum(ordering_sessions), 1)").first()
 
         def has_lift(size: str) -> str:
@@ -45,9 +45,10 @@ def find_cohorts(
         viable = f"sessions >= {min_sessions} AND {has_lift(str(min_sessions))}"
         per_user = keep(_behaviour_per_user(in_sessions, sessions, viable, keep))
         promising = keep(_summed(per_user, *_BEHAVIOUR).where(viable))
-        per_user = lookup_join(per_user, promising, _BEHAVIOUR, "left_semi")
+        per_user = lookup_join(per_user, promising, _BEHAVIOUR, "left_semi", spread="user_id")
+        per_user = per_user.selectExpr("*", f"hash({', '.join(_BEHAVIOUR)}) AS behaviour")
         return stage(
-            _with_profile_choices(lookup_join(per_user, profiles, ["user_id"]))
+            _with_profile_choices(lookup_join(per_user, profiles, ["user_id"], spread="behaviour"))
             .groupBy(*_PROFILE, *_BEHAVIOUR)
             .agg(*totals("sessions"), *named(users="count(*)"), *totals("ordering_sessions"))
             .where(f"{viable} AND {has_lift('sessions')}")
@@ -91,7 +92,8 @@ def _behaviour_per_user(log: DataFrame, sessions: DataFrame, viable: str, keep:
     """Each user's sessions with every viable keyword or none, and every viable category or none."""
     items = f"stack(2, {_usable('search_keyword')}, '', '', string(click_category_id)) AS (keyword, category)"
     singles = keep(log.selectExpr("session_id", items).dropna().distinct().join(sessions, "session_id"))
-    common = lookup_join(singles, keep(_summed(singles, *_BEHAVIOUR).where(viable)), _BEHAVIOUR, "left_semi")
+    promising = keep(_summed(singles, *_BEHAVIOUR).where(viable))
+    common = lookup_join(singles, promising, _BEHAVIOUR, "left_semi", spread="session_id")
     lists = common.groupBy("session_id").agg(*named(**{name: f"collect_set({name})" for name in _BEHAVIOUR}))
 
     def each_or_none(rows: DataFrame, name: str) -> DataFrame:

@@ -67,6 +67,11 @@ def test_realistic_rows_when_nothing_fits_a_broadcast(spark, small_shop, without
         "robot_free_category_ranking",
         "top_categories_by_city",
         "derive_product_catalog",
+        "discover_cohorts",
+        "archive_old_sessions",
+        "deidentified_session_release",
+        "session_user_history",
+        "category_traffic_alerts",
     ],
 )
 def test_odd_rows_when_every_key_is_hot(spark, unruly_shop, without_broadcast, monkeypatch, name):
