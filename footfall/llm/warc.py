@@ -2,8 +2,8 @@
 
 An archive is a folder with ``bundles/*.warc.zst`` and the Parquet table ``index``, which maps each record's id to its
 bundle, frame and offset in that frame. Tasks write and read the bundles themselves, so the folder must be on a file
-system that pyarrow can open. Spark commits the index last, and readers go by it, so the bundles of a failed or
-repeated task attempt are never read.
+system that pyarrow can open. Bundles start as drafts, and only those of the task attempts that Spark accepted move into
+``bundles``, so no tool sees a record twice. The index is written last.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,7 +29,7 @@ from footfall.llm.frames import prepare_workers, text_or_empty, with_group_total
 from footfall.llm.seekable import SeekableReader, SeekableWriter
 from footfall.llm.words import slices
 from footfall.operators.joins import shuffle_partitions
-from footfall.sources.folders import Folder
+from footfall.sources.folders import Folder, OwnFolder
 from footfall.sources.staging import Keep
 from footfall.sources.tables import create_table
 
@@ -74,7 +74,7 @@ def write_archive(
     A null page is empty, a null URL is ``about:blank``, and what a URL may not hold is percent-encoded. A row without
     an id is always a response. A record's id follows from its page's id and payload, so repeated rows give repeated
     records. A very long page is stored whole, in a frame that grows to fit it. Other columns are ignored, and no rows
-    give an archive without bundles. A task that was lost may leave bundles behind; only those in the index count.
+    give an archive without bundles.
     """
     if folder.exists():
         raise FileExistsError(f"{folder.path} exists already")
@@ -82,14 +82,19 @@ def write_archive(
     rows = pages.select(F.col(id_column).cast("long"), F.col(url_column).cast("string"), payload)
     rows = rows.toDF("id", "url", "payload").withColumn("content", F.unhex(F.sha2("payload", 256)))
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    drafts = OwnFolder(folder, "_drafts")
     write = partial(
-        _write_bundles, uri=folder.uri(), date=date, frame_bytes=frame_bytes, bundle_bytes=bundle_bytes, level=level
+        _write_bundles, uri=drafts.uri(), date=date, frame_bytes=frame_bytes, bundle_bytes=bundle_bytes, level=level
     )
     prepare_workers(pages.sparkSession)
     with workspace(pages.sparkSession) as keep:
         revisits = _revisits(rows.where(F.length("payload") >= min_revisit_bytes), keep)
         records = rows.join(revisits, ["id", "content"], "left")
-        return create_table(records.mapInArrow(write, from_arrow_schema(_INDEX)), folder / "index")
+        index = keep(records.mapInArrow(write, from_arrow_schema(_INDEX)))
+        accepted = index.select("bundle").distinct().repartition(shuffle_partitions(index))
+        accepted.mapInArrow(partial(_move_bundles, source=drafts.uri(), target=folder.uri()), accepted.schema).count()
+        drafts.remove()
+        return create_table(index, folder / "index")
 
 
 def read_index(folder: Folder) -> DataFrame:
@@ -146,6 +151,17 @@ def _write_bundles(
         yield pa.RecordBatch.from_pylist(places, _INDEX)
 
 
+def _move_bundles(batches: Iterable[pa.RecordBatch], source: str, target: str) -> Iterator[pa.RecordBatch]:
+    """Move the named bundles, but for those that an earlier attempt has moved."""
+    (files, drafts), (_, bundles) = _bundle_folder(source), _bundle_folder(target)
+    for batch in batches:
+        files.create_dir(bundles)
+        for name in batch["bundle"].to_pylist():
+            if files.get_file_info(f"{bundles}/{name}").type == FileType.NotFound:
+                files.move(f"{drafts}/{name}", f"{bundles}/{name}")
+        yield batch
+
+
 def _read_frames(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     files, path = _bundle_folder(uri)
     wanted = (frame for batch in batches for frame in zip(*batch.columns))

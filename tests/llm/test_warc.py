@@ -9,9 +9,10 @@ from pathlib import Path
 
 import pytest
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from footfall.llm import queries
+from footfall.llm import queries, warc
 from footfall.llm.warc import read_archive, write_archive
 from footfall.sources.shop import table_path
 from tests.comparing import rows_of
@@ -28,6 +29,11 @@ def digest(html):
     return base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
 
 
+def decompressed(bundles):
+    stored = b"".join(path.read_bytes() for path in bundles)
+    return zstandard.ZstdDecompressor().stream_reader(stored, read_across_frames=True).read()
+
+
 def test_the_query_describes_every_page(spark, corpus):
     pages = rows_of(queries.corpus_table(spark, corpus, "pages"), "page_id", "html")
     expected = [(page, len(html.encode()), digest(html), "response", None) for page, html in pages]
@@ -71,8 +77,7 @@ def test_bundles_are_plain_zstandard_and_one_record_needs_one_frame(spark, folde
     noon = datetime(2024, 3, 10, 12, tzinfo=timezone.utc)
     index = write_archive(table(spark, COLUMNS, PAGES), folder, noon, frame_bytes=4000, bundle_bytes=3000)
     bundles = list(Path(folder.path).glob("bundles/*.warc.zst"))
-    stored = b"".join(path.read_bytes() for path in bundles)
-    plain = zstandard.ZstdDecompressor().stream_reader(stored, read_across_frames=True).read()
+    plain = decompressed(bundles)
     at = records = 0
     while at < len(plain):
         head = re.compile(rb"WARC/1\.1\r\n(?:.+\r\n)*?Content-Length: (\d+)\r\n\r\n").match(plain, at)
@@ -95,5 +100,18 @@ def test_lost_tasks_double_nothing_and_small_copies_may_stay_responses(spark, fo
     assert rows_of(read_archive(folder), "page_id", "url", "string(payload)") == PAGES
 
 
+def test_the_bundles_of_a_lost_task_never_enter_the_archive(spark, folder, monkeypatch):
+    write_bundles = warc._write_bundles
+
+    def lost_after_writing(batches, **options):
+        yield from write_bundles(batches, **options)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+
+    monkeypatch.setattr(warc, "_write_bundles", lost_after_writing)
+    write_archive(table(spark, COLUMNS, PAGES), folder)
+    assert decompressed(Path(folder.path).rglob("*.warc.zst")).count(b"WARC/1.1\r\n") == len(PAGES)
+
+
 def test_no_pages(spark, folder):
     assert write_archive(table(spark, COLUMNS, []), folder).count() == read_archive(folder).count() == 0
