@@ -101,7 +101,7 @@ def _shared_seeds(texts: DataFrame, min_words: int, keep: Keep) -> DataFrame:
     seeds = keep(texts.select(*TEXT_KEY, seeds_of("text").alias("seeds")))
     seeds = seeds.select(*TEXT_KEY, F.explode("seeds").alias("seed"))
     shared = keep(seeds.groupBy("seed").agg(*named(shared="min(id) < max(id)")).where("shared").select("seed"))
-    found = lookup_join(seeds, shared, ["seed"], "left_semi")
+    found = lookup_join(seeds, shared, ["seed"], "left_semi", spread="id")
     return keep(found.groupBy(*TEXT_KEY).agg(F.collect_set("seed").alias("seeds")))
 
 

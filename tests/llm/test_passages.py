@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from footfall.llm import queries
+from footfall.llm import frames, queries
 from footfall.llm.passages import drop_repeated_passages
+from footfall.operators import joins
 from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import documents, passed_through, prose
@@ -52,6 +53,12 @@ def test_no_documents(spark):
     assert drop_repeated_passages(documents(spark, [])).count() == 0
 
 
-def test_the_query_counts_repeated_and_removed_words(spark, corpus, corpus_texts):
+@pytest.mark.parametrize("as_if_huge", [False, True])
+def test_the_query_counts_repeated_and_removed_words(spark, corpus, corpus_texts, settings, monkeypatch, as_if_huge):
+    if as_if_huge:
+        settings("spark.sql.autoBroadcastJoinThreshold", -1)
+        monkeypatch.setattr(frames, "_BROADCAST_IDS", 0)
+        monkeypatch.setattr(frames, "_HASHED_BYTES", 0)
+        monkeypatch.setattr(joins, "hot_key_ways", lambda rows, on: "3")
     expected = [(doc, *map(len, found)) for doc, found in sorted(brute_force.repeated_words(corpus_texts).items())]
     assert rows_of(queries.passage_dedup(spark, corpus), "doc_id", "n_repeated_words", "n_removed_words") == expected
