@@ -1,7 +1,8 @@
 """Nearest neighbours by inner product, from a stored hash-prefix forest (Bawa et al., "LSH Forest", 2005).
 
 Each tree is cut by hash prefix into pages of a few thousand rows. A query chooses its subtrees from a small sample of
-the trees (see ``prefixes``), and is sent only to the pages that hold them.
+the trees (see ``prefixes``), and is sent only to the pages that hold them. A page answers only with rows that are good
+enough to be among the query's best overall, so the answers do not grow with the number of pages.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from footfall.llm.blocks import changes
 from footfall.llm.frames import prepare_workers, settle, with_lookup, workspace
 from footfall.llm.linking import with_copy_groups
 from footfall.llm.prefixes import STRING_BITS, Crown
-from footfall.llm.vectors import as_matrix, grouped_by, one_vector_per_id, seeded_sample, small_batches
+from footfall.llm.vectors import as_matrix, grouped_by, one_vector_per_id, row_norms, seeded_sample, small_batches
 from footfall.operators.joins import lookup_join
 from footfall.operators.ranking import top_rows
 from footfall.sources.folders import Folder, scratch_folder
@@ -49,6 +51,13 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, neighbours: int = 20
         return PrefixForest.build(rows, folder).search(queries, neighbours, recall)
 
 
+class Effort(NamedTuple):
+    """How many sampled strings a query ascends to, and the least score, per unit of its length, worth reporting."""
+
+    budget: float
+    floor: float = -math.inf
+
+
 class PrefixForest:
     """A forest in a folder, which any number of searches can use.
 
@@ -113,34 +122,40 @@ class PrefixForest:
         The score is the exact inner product in double precision; ties go to the smaller id, and a query never finds
         its own id. Queries ascend as far as it takes to reach ``recall`` on a sample of them, and further while they
         lack neighbours, so with fewer rows than that all are returned. A ``recall`` of 1 makes the search exact.
+
+        The floor of the ``Effort`` loses nothing: a query with too few rows above it is searched again without one.
         """
         if neighbours < 1 or not 0 < recall <= 1:
             raise ValueError("A search needs at least one neighbour, and a recall above 0 and at most 1")
         answers = []
         with workspace(queries.sparkSession) as keep:
             asking = keep(vectors_of(queries, id_column, vector_column))
-            budget = self.budget_for(asking, neighbours, recall)
+            budget, floor = self.effort_for(asking, neighbours, recall)
             while True:
                 routes = keep(self.routes(asking, budget))
-                found = settle(self._nearest(routes, neighbours, keep))
+                found = settle(self._nearest(routes, neighbours, keep, floor))
                 filled = found.where(f"rank = {neighbours:d}").selectExpr("query_id AS id")
-                short = routes.where(f"height < {STRING_BITS}").join(filled, "id", "left_anti")
+                unfinished = routes if floor > -math.inf else routes.where(f"height < {STRING_BITS}")
+                short = unfinished.join(filled, "id", "left_anti")
                 if short.isEmpty():
                     break
-                asking, budget = keep(short.select(asking.columns)), 8 * budget
+                asking, budget, floor = keep(short.select(asking.columns)), 8 * budget, -math.inf
                 answers.append(settle(found.join(asking.selectExpr("id AS query_id"), "query_id", "left_anti")))
         complete = reduce(DataFrame.unionByName, answers, found)
         return complete.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
-    def budget_for(self, asking: DataFrame, neighbours: int, recall: float) -> float:
-        """The least budget with which some of the ``vectors_of`` queries find this share of their true neighbours."""
+    def effort_for(self, asking: DataFrame, neighbours: int, recall: float) -> Effort:
+        """The least budget with which some of the ``vectors_of`` queries find this share of their true neighbours.
+
+        The floor lies below the last neighbour of all these queries, by as much as the worst is below the median.
+        """
         if recall == 1:
-            return math.inf
+            return Effort(math.inf)
         crowns = self._crowns.value
         with workspace(asking.sparkSession) as keep:
             drawn = keep(self.routes(seeded_sample(asking, asking.count(), _TUNING_QUERIES, crowns.seed), math.inf))
-            truths = keep(self._nearest(drawn, neighbours, keep).selectExpr("query_id", "rank", "node AS id"))
-            placed = self.entries.join(F.broadcast(truths), "id").groupBy("query_id", "rank")
+            truths = keep(self._nearest(drawn, neighbours, keep).selectExpr("query_id", "rank", "score", "node AS id"))
+            placed = self.entries.join(F.broadcast(truths), "id").groupBy("query_id", "rank", "score")
             wanted = placed.agg(*named(strings="collect_list(string)")).toArrow()
             trials = [
                 _Trial.of(crowns.of(length), queries, wanted)
@@ -151,7 +166,9 @@ class PrefixForest:
             return sum(trial.found(budget) for trial in trials) >= recall * len(wanted)
 
         budgets = range(1, max((len(trial.crown.strings) for trial in trials), default=0) + 1)
-        return 1 + bisect_left(budgets, True, key=suffices)
+        last = sorted(score for trial in trials for score in trial.unit_scores[trial.ranks == neighbours].tolist())
+        floor = 2 * last[0] - last[len(last) // 2] if last else math.nan
+        return Effort(1 + bisect_left(budgets, True, key=suffices), floor if math.isfinite(floor) else -math.inf)
 
     def routes(self, asking: DataFrame, budget: float) -> DataFrame:
         """The ``vectors_of`` queries with a ``height``, an estimate of their ``candidates``, and their ``visits``."""
@@ -173,13 +190,13 @@ class PrefixForest:
         visit = "struct<page: long, prefixes: array<long>>"
         return asking.mapInArrow(route, f"{asking.schema.toDDL()}, height long, candidates long, visits array<{visit}>")
 
-    def _nearest(self, routes: DataFrame, neighbours: int, keep: Keep) -> DataFrame:
+    def _nearest(self, routes: DataFrame, neighbours: int, keep: Keep, floor: float = -math.inf) -> DataFrame:
         """The best rows along some routes, each with the ``node`` that stands for its vector in the trees."""
         # One more than wanted, since a query may meet itself.
         limit = neighbours + 1
         rows, visits = (side.groupBy(*_TILE) for side in self._tiles(routes, keep))
         met = rows.cogroup(visits).applyInArrow(
-            lambda page, queries: _search_tile(page, queries, limit), "query_id long, node long, score double"
+            lambda page, queries: _search_tile(page, queries, limit, floor), "query_id long, node long, score double"
         )
         # A dense rank is trimmed before the shuffle too, and counts a node that several trees found only once.
         ranked = met.selectExpr("*", f"dense_rank() {over(['query_id'], ['score DESC', 'node'])} AS place")
@@ -261,18 +278,22 @@ class _Crowns:
 
 @dataclass(frozen=True)
 class _Trial:
-    """Queries of one length, and for each of their true neighbours the row of its query and its strings."""
+    """Queries of one length, and for each true neighbour: its query's row, its strings, rank and score per unit."""
 
     crown: Crown
     queries: np.ndarray
     owners: np.ndarray
     strings: np.ndarray
+    ranks: np.ndarray
+    unit_scores: np.ndarray
 
     @classmethod
     def of(cls, crown: Crown, queries: pa.Table, wanted: pa.Table) -> _Trial:
         theirs = wanted.filter(pc.is_in(wanted["query_id"], queries["id"].combine_chunks()))
         strings = pc.list_flatten(theirs["strings"]).to_numpy().reshape(-1, crown.trees)
-        return cls(crown, as_matrix(queries["vector"]), np.searchsorted(queries["id"], theirs["query_id"]), strings)
+        matrix, owners = as_matrix(queries["vector"]), np.searchsorted(queries["id"], theirs["query_id"])
+        unit_scores = theirs["score"].to_numpy() / row_norms(matrix)[owners]
+        return cls(crown, matrix, owners, strings, theirs["rank"].to_numpy(), unit_scores)
 
     def found(self, budget: int) -> int:
         prefixes, heights, _ = (each[self.owners] for each in self.crown.subtrees(self.queries, budget))
@@ -299,18 +320,18 @@ def _lists(values: pa.Array | np.ndarray, opens: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(np.flatnonzero(opens), len(opens)), pa.array(values))
 
 
-def _search_tile(page: pa.Table, visits: pa.Table, limit: int) -> pa.Table:
-    """For each visit, the best ``limit`` rows of its subtrees in one page."""
+def _search_tile(page: pa.Table, visits: pa.Table, limit: int, floor: float) -> pa.Table:
+    """For each visit, the best ``limit`` rows of its subtrees in one page, of those that reach the ``floor``."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(page):
         page, step = page.sort_by("string"), max(_SCORES_AT_ONCE // len(page), 1)
         best = partial(_best_rows, page["id"].to_numpy(), page["string"].to_numpy(), as_matrix(page["vector"]))
-        found += [best(visits.slice(start, step), limit) for start in range(0, len(visits), step)]
+        found += [best(visits.slice(start, step), limit, floor) for start in range(0, len(visits), step)]
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "node", "score"])
 
 
 def _best_rows(
-    ids: np.ndarray, strings: np.ndarray, matrix: np.ndarray, visits: pa.Table, limit: int
+    ids: np.ndarray, strings: np.ndarray, matrix: np.ndarray, visits: pa.Table, limit: int, floor: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     queries, lists = as_matrix(visits["vector"]), visits["prefixes"].combine_chunks()
     owners, prefixes = np.repeat(np.arange(len(lists)), lists.value_lengths()), lists.flatten().to_numpy()
@@ -322,10 +343,12 @@ def _best_rows(
         rough[owners[sharing], subtree] = np.nan_to_num(queries[owners[sharing]] @ matrix[subtree].T)
 
     # A matrix product rounds by position, so whatever is near the cut is scored again, alike in every tile.
-    cut = np.partition(rough, -min(limit, len(ids)))[:, -min(limit, len(ids))]
+    least = floor * row_norms(queries)
+    cut = np.fmax(np.partition(rough, -min(limit, len(ids)))[:, -min(limit, len(ids))], least)
     rounding = 1e-15 * matrix.shape[1] * np.abs(queries).sum(axis=1) * np.abs(matrix).max()
     asked, rows = np.nonzero((rough >= (cut - rounding)[:, None]) & (rough > -np.inf))
     pieces = np.array_split(np.arange(len(rows)), len(rows) // _PAIRS_AT_ONCE + 1)
     scores = np.concatenate([(queries[asked[piece]] * matrix[rows[piece]]).sum(axis=1) for piece in pieces])
     best = np.lexsort((ids[rows], -scores, asked))[np.arange(len(asked)) - np.searchsorted(asked, asked) < limit]
+    best = best[~(scores[best] < least[asked[best]])]
     return visits["id"].to_numpy()[asked[best]], ids[rows[best]], scores[best]

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 from footfall.llm.blocks import changes, spanned
-from footfall.llm.vectors import orthonormal, unit_rows
+from footfall.llm.vectors import orthonormal, row_norms, unit_rows
 
 STRING_BITS = 48
 
@@ -51,7 +51,7 @@ class Crown:
 
     @classmethod
     def fit(cls, sample: np.ndarray, trees: int, seed: int) -> Crown:
-        longest = float(_norms(sample).max())
+        longest = float(row_norms(sample).max())
         # Drawn towards the origin, so that a few vectors are not centred into noise.
         return cls(trees, seed, longest, _lifted(sample, longest).sum(axis=0) / (len(sample) + 1))
 
@@ -127,10 +127,6 @@ def _planes(components: int, trees: int, seed: int) -> np.ndarray:
     return np.hstack(list(orthonormal(drawn)))
 
 
-def _norms(matrix: np.ndarray) -> np.ndarray:
-    return np.nan_to_num((matrix * unit_rows(matrix)).sum(axis=1))
-
-
 def _lifted(matrix: np.ndarray, longest: float) -> np.ndarray:
-    shares = np.minimum(_norms(matrix), longest)[:, None] / longest
+    shares = np.minimum(row_norms(matrix), longest)[:, None] / longest
     return np.hstack([unit_rows(matrix) * shares, np.sqrt(1 - shares**2)])

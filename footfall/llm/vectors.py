@@ -56,6 +56,11 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def row_norms(matrix: np.ndarray) -> np.ndarray:
+    """The length of each row, which is finite even if its square is not."""
+    return np.nan_to_num((matrix * unit_rows(matrix)).sum(axis=1))
+
+
 def orthonormal(matrix: np.ndarray) -> np.ndarray:
     """The nearest matrix whose columns, or else rows, are orthonormal."""
     left, _, right = np.linalg.svd(matrix, full_matrices=False)

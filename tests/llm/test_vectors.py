@@ -11,7 +11,8 @@ import pytest
 
 from footfall.llm import quantisation, queries
 from footfall.llm.codes import SIGNATURE_BITS, TablePlan, keys_in, learn_directions, learn_rotation
-from footfall.llm.forest import PrefixForest, nearest_neighbours, vectors_of
+from footfall.llm.forest import Effort, PrefixForest, nearest_neighbours, vectors_of
+from footfall.llm.frames import settle
 from footfall.llm.prefixes import STRING_BITS, Crown
 from footfall.llm.quantisation import near_duplicate_vectors, table_entries
 from footfall.llm.vectors import unit_rows
@@ -192,7 +193,7 @@ def test_ten_times_the_clusters_cost_a_query_little_more(spark, folder, tmp_path
         rows = spark.read.parquet(str(tmp_path / str(clusters)))
         forest = PrefixForest.build(rows, folder / str(clusters), page_values=32 * 512)
         asking = rows.where(f"vec_id % {clusters} = 0")
-        routes = forest.routes(vectors_of(asking), forest.budget_for(vectors_of(asking), 20, 0.96))
+        routes = forest.routes(vectors_of(asking), forest.effort_for(vectors_of(asking), 20, 0.96).budget)
         costs.append(routes.selectExpr("avg(candidates)", f"avg(size(visits)) / {forest.pages.count()}").first())
     (few_candidates, _), (many_candidates, share_of_pages) = costs
     assert many_candidates < 3 * few_candidates and share_of_pages < 0.1
@@ -202,11 +203,26 @@ def test_ten_times_the_clusters_cost_a_query_little_more(spark, folder, tmp_path
 def test_queries_ascend_further_until_they_have_enough_neighbours(spark, folder, monkeypatch):
     matrix = cluster(np.random.default_rng(14), 2000, cosine=0, length=8)
     rows = vectors(spark, matrix, np.zeros(2000, int))
-    monkeypatch.setattr(PrefixForest, "budget_for", lambda *_: 1)
+    monkeypatch.setattr(PrefixForest, "effort_for", lambda *_: Effort(1))
     found = PrefixForest.build(rows, folder).search(rows.where("vec_id < 30"), neighbours=300)
     assert rows_of(found, "query_id", "rank") == [(query, rank) for query in range(30) for rank in range(1, 301)]
 
 
+def test_the_floor_keeps_answers_few_and_changes_no_result(spark, folder, monkeypatch):
+    chance = np.random.default_rng(15)
+    matrix = cluster(chance, 4000, cosine=0, length=16)
+    rows = vectors(spark, matrix, np.zeros(4000, int))
+    forest, asking = PrefixForest.build(rows, folder, page_values=16 * 64), rows.where("vec_id % 20 = 0")
+    floor = forest.effort_for(vectors_of(asking), 20, 0.96).floor
+    reported = forest._nearest(settle(forest.routes(vectors_of(asking), math.inf)), 900, settle, floor)
+    assert 20 * 200 <= reported.count() < 100 * 200
+
+    # About half of the queries have too few rows above this floor.
+    too_high = np.median(np.sort(matrix[::20] @ matrix.T)[:, -21] / np.linalg.norm(matrix[::20], axis=1))
+    monkeypatch.setattr(PrefixForest, "effort_for", lambda *_: Effort(math.inf, too_high))
+    assert recall_of(forest.search(asking), range(4000), matrix) == 1
+
+
 def test_a_query_ascends_no_further_than_its_budget_asks():
     chance = np.random.default_rng(5)
     matrix = np.repeat(np.eye(50), 40, axis=0) + 0.02 * chance.standard_normal((2000, 50))
