@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from footfall.functions.columns import named, totals
 from footfall.functions.kinds import HAS_USER, IS_ORDER
 from footfall.operators.joins import lookup_join
-from footfall.operators.sessions import form_sessions, with_start_slot
+from footfall.operators.sessions import form_sessions, profiles, with_start_slot
 from footfall.sources.folders import Folder
 from footfall.sources.staging import Keep, workspace
 from footfall.sources.tables import literal_table
 from footfall.sources.versioned import replace_table
 
-# A profile's values as text, those that are hidden last first.
+# A profile's values as text. They are hidden from the end of this list.
 _VALUES = {
     "sex": "coalesce(sex, '')",
     "age_group": "IF(age BETWEEN 0 AND 119, CAST(age div 10 * 10 AS STRING), '')",
@@ -47,7 +47,7 @@ def release_sessions(actions: DataFrame, users: DataFrame, folder: Folder, min_u
         sessions = with_start_slot(form_sessions(actions, ordered=f"bool_or({IS_ORDER})")).where(HAS_USER)
         sessions = keep(sessions.select("user_id", "start_time", *_MEASURES))
         activity = sessions.groupBy("user_id").agg(*named(sessions="count(*)"))
-        placed = keep(place_users(keep(users.join(activity, "user_id").drop("username", "name")), min_users, keep))
+        placed = keep(place_users(keep(profiles(users).join(activity, "user_id")), min_users, keep))
 
         rows = lookup_join(sessions, placed.where("level IS NOT NULL"), ["user_id"], spread="start_time")
         verify_release(rows, min_users)

@@ -64,7 +64,7 @@ def test_running_totals_spread_one_key_over_its_days(spark, settings):
 
 def plain_completions(data_dir):
     sessions = defaultdict(set)
-    searches = "SELECT search_keyword, session_id FROM user_visit_action WHERE search_keyword <> '' AND session_id <> ''"
+    searches = "SELECT search_keyword, session_id FROM actions WHERE search_keyword <> '' AND session_id <> ''"
     for keyword, session_id in sql_rows(data_dir, searches):
         sessions[re.sub("[ \t\r\n]+", " ", unicodedata.normalize("NFKC", keyword).lower()).strip(" ")].add(session_id)
 
