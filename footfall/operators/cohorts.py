@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from footfall.functions.clock import seconds_between
-from footfall.functions.columns import is_among, named
+from footfall.functions.columns import is_among, named, over, totals
 from footfall.functions.kinds import HAS_SESSION
 from footfall.operators.actions import typed
 from footfall.operators.joins import lookup_join
-from footfall.operators.sessions import FROM_ACTIONS, profiles
+from footfall.operators.sessions import FROM_ACTIONS, FROM_PARTS, profiles
 from footfall.operators.tasks import TaskBatch
 from footfall.sources.schemas import PROFILE_COLUMNS
 from footfall.sources.staging import Keep, stage
@@ -23,17 +23,17 @@ PROFILE_FILTERS = {
     "pass_city": "(cities IS NULL OR array_contains(cities, city)) IS TRUE",
     "pass_sex": "(wanted_sex IS NULL OR sex = wanted_sex) IS TRUE",
 }
-# A session passes an action filter if any of its actions does.
+# A session passes an action filter if any of its actions does. It has a bit in ``met`` for each of the batch's lists.
+_WORD_BITS = 64
 ACTION_FILTERS = {
-    "pass_keywords": "(keywords IS NULL OR arrays_overlap(keywords, searched)) IS TRUE",
-    "pass_categories": "(category_ids IS NULL OR arrays_overlap(category_ids, clicked)) IS TRUE",
+    name: f"({wish} IS NULL OR bit_get(met[int({wish} DIV {_WORD_BITS})], {wish} % {_WORD_BITS}) = 1) IS TRUE"
+    for name, wish in {"pass_keywords": "keyword_list", "pass_categories": "category_list"}.items()
 }
 FILTERS = (*PROFILE_FILTERS, *ACTION_FILTERS)
 IS_MEMBER = " AND ".join(["known", *FILTERS])
 
 _IDS = ("task_id", "session_id", "user_id")
 _MEASURES = ("start_time", "visit_length", "step_length")
-_NEVER = 2**31 - 1
 
 
 def screen_sessions(
@@ -44,11 +44,13 @@ def screen_sessions(
     A session that crosses the edge of a range is cut there, so each task forms its own sessions. The log is still
     read and shuffled once for all tasks.
     """
-    return screen_parts(session_parts(tasks.in_range(log), tasks, **counts), users, tasks, keep, sums=list(counts))
+    measures = named(**FROM_ACTIONS, **counts, met=_lists_met(tasks))
+    periods = typed(tasks.in_range(log)).groupBy("session_id", "period").agg(*measures)
+    return _screen(periods, users, tasks, keep, by=(), sums=counts)
 
 
 def session_parts(in_range: DataFrame, tasks: TaskBatch, **measures: str) -> DataFrame:
-    """Condense log rows as far as the tasks allow: per session, period, and keyword or category that one asks for."""
+    """Condense log rows into parts that can be stored: per session, period, and keyword or category asked for."""
     asked_for = {"search_keyword": tasks.keywords, "click_category_id": tasks.category_ids}
     if_asked_for = {name: f"IF({is_among(name, values)}, {name}, NULL)" for name, values in asked_for.items()}
     parts = typed(in_range).groupBy("session_id", "period", *named(**if_asked_for))
@@ -58,17 +60,38 @@ def session_parts(in_range: DataFrame, tasks: TaskBatch, **measures: str) -> Dat
 def screen_parts(
     parts: DataFrame, users: DataFrame, tasks: TaskBatch, keep: Keep, by: Sequence[str] = (), sums: Sequence[str] = ()
 ) -> DataFrame:
-    """Put ``session_parts`` together per task, session and ``by``, adding up the further columns ``sums``.
+    """``screen_sessions`` from ``session_parts``, kept apart ``by`` some columns and adding up those in ``sums``."""
+    measures = [*named(**FROM_PARTS, met=_lists_met(tasks)), *totals(*sums)]
+    return _screen(parts.groupBy("session_id", *by, "period").agg(*measures), users, tasks, keep, by, sums)
+
+
+def _lists_met(tasks: TaskBatch) -> str:
+    """An aggregate with a bit for each of the tasks' ``action_lists``, set if any row has a value in it."""
+    bits = [
+        f"IF({is_among(column, values)}, shiftleft(1L, {number % _WORD_BITS}), 0L)"
+        for number, (column, values) in enumerate(tasks.action_lists)
+    ]
+    return _any_bits([" | ".join(bits[first : first + _WORD_BITS]) for first in range(0, len(bits), _WORD_BITS)])
+
+
+def _any_bits(words: Sequence[str]) -> str:
+    return f"CAST(array({', '.join(f'bit_or({word})' for word in words)}) AS ARRAY<BIGINT>)"
+
+
+def _screen(
+    periods: DataFrame, users: DataFrame, tasks: TaskBatch, keep: Keep, by: Sequence[str], sums: Collection[str]
+) -> DataFrame:
+    """Put the summaries of each session and period together per task.
 
     ``known`` tells whether it is a real session whose user is in the user table, which also gives the profile columns.
     A session meets the user table once, as one row, and is repeated for the tasks only after the last shuffle.
     """
-    sessions = _session_cuts(parts, tasks, by, sums)
+    sessions = _session_cuts(periods, tasks, by, sums)
     known = profiles(users).selectExpr("*", "true AS has_profile")
     profiled = lookup_join(sessions, known, ["user_id"], "left", keep=keep, spread="session_id")
     return (
         tasks.fan_out(profiled)
-        .where("first_period > period_before AND last_period >= final_period AND last_period < period_after")
+        .where("greatest(first_period, earliest) = period AND least(last_period, latest) = final_period")
         .selectExpr(
             *_IDS,
             *by,
@@ -81,33 +104,23 @@ def screen_parts(
     )
 
 
-def _session_cuts(parts: DataFrame, tasks: TaskBatch, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+def _session_cuts(periods: DataFrame, tasks: TaskBatch, by: Sequence[str], sums: Collection[str]) -> DataFrame:
     """One row for each different stretch that the tasks' ranges cut out of a session: for most, the whole session.
 
-    A cut runs from ``period`` to ``final_period``. It is the session of every task that covers these two, but neither
-    ``period_before`` nor ``period_after``, the nearest ones outside it in which the session has rows. Even an endless
-    session has no more parts than the tasks have periods and values, and no more cuts than they have ranges.
+    A session has rows from its ``earliest`` to its ``latest`` period. A cut, from ``period`` to ``final_period``, is
+    what a range shares with these. Even an endless session brings only one row of fixed width per period to its
+    window, and has no more cuts than the tasks have ranges.
     """
-    added = ("step_length", *sums)
-    fields = ", ".join(["period", "search_keyword", "click_category_id", "user_id", "start_time", "end_time", *added])
-    sessions = parts.groupBy("session_id", *by).agg(*named(parts=f"collect_list(struct({fields}))"))
-
-    inside = "filter(parts, part -> part.period BETWEEN span[0] AND span[1])"
-    by_range = f"filter(array_distinct(transform({tasks.spans}, span -> {inside})), cut -> size(cut) > 0)"
-    cuts = f"IF(array_min(parts.period) = array_max(parts.period), array(parts), {by_range})"
-    return sessions.selectExpr("session_id", *by, "parts.period AS periods", f"explode({cuts}) AS cut").selectExpr(
-        "session_id",
-        *by,
-        "array_min(cut.period) AS period",
-        "array_max(cut.period) AS final_period",
-        "coalesce(array_max(filter(periods, other -> other < array_min(cut.period))), -1) AS period_before",
-        f"coalesce(array_min(filter(periods, other -> other > array_max(cut.period))), {_NEVER}) AS period_after",
-        "array_min(cut.user_id) AS user_id",
-        "array_min(cut.start_time) AS start_time",
-        f"{seconds_between('array_min(cut.start_time)', 'array_max(cut.end_time)')} AS visit_length",
-        "array_compact(cut.search_keyword) AS searched",
-        "array_compact(cut.click_category_id) AS clicked",
-        *(f"aggregate(cut.{name}, 0L, (total, amount) -> total + amount) AS {name}" for name in added),
+    session = ["session_id", *by]
+    covering = f"filter({tasks.spans}, span -> period BETWEEN span[0] AND span[1])"
+    shared = "span -> struct(greatest(span[0], earliest) AS earliest, least(span[1], latest) AS latest)"
+    cuts = f"IF(earliest = latest, array(struct(earliest, latest)), array_distinct(transform({covering}, {shared})))"
+    met = _any_bits([f"met[{word}]" for word in range(math.ceil(len(tasks.action_lists) / _WORD_BITS))])
+    return (
+        periods.selectExpr("*", f"min(period) {over(session)} AS earliest", f"max(period) {over(session)} AS latest")
+        .selectExpr("* EXCEPT (period)", f"inline({cuts}) AS (period, final_period)")
+        .groupBy(*session, "earliest", "latest", "period", "final_period")
+        .agg(*named(**FROM_PARTS, met=met), *totals(*sums))
     )
 
 

@@ -23,6 +23,9 @@ from footfall.sources.tables import literal_table
 
 BATCH_SIZE = 100
 
+# A column of the log, and the values of which a session must have one in it.
+ActionList = tuple[str, tuple[str | int, ...]]
+
 # The JSON keys that the front end writes, and their columns. Some tasks spell the upper age bound in lower case.
 _PARAMETER_KEYS = {
     "startDate": "start_date",
@@ -55,8 +58,8 @@ _FILTER_COLUMNS = {
     "professionals": "array<string>",
     "cities": "array<string>",
     "wanted_sex": "string",
-    "keywords": "array<string>",
-    "category_ids": "array<bigint>",
+    "keyword_list": "int",
+    "category_list": "int",
 }
 
 REJECTION_REASONS = {
@@ -146,11 +149,17 @@ class TaskBatch:
         """Differs between batches unless they have the same tasks with the same parameters."""
         return hashlib.sha256(ascii([tuple(task) for task in self.rows]).encode()).hexdigest()
 
+    @cached_property
+    def action_lists(self) -> list[ActionList]:
+        """The different lists of keywords and of categories that the tasks filter by."""
+        return sorted({listed for task in self.rows for listed in _action_lists(task).values()})
+
     @cached_property
     def frame(self) -> DataFrame:
-        """One row per task: its id, its ``first_period`` and ``last_period``, and its filters."""
+        """One row per task: its id, ``first_period``, ``last_period`` and filters, with ``action_lists`` by number."""
         rows = [
             {**task.asDict(), "wanted_sex": task.sex, "first_period": periods.start, "last_period": periods.stop - 1}
+            | {name: self.action_lists.index(listed) for name, listed in _action_lists(task).items()}
             for task, periods in zip(self.rows, self._periods)
         ]
         columns = {"task_id": "bigint", "first_period": "int", "last_period": "int", **_FILTER_COLUMNS}
@@ -207,6 +216,15 @@ class TaskBatch:
         return f"IF(date {before} '{day}', {self._period(low, middle)}, {self._period(middle + 1, high)})"
 
 
+def _action_lists(task: Row) -> dict[str, ActionList]:
+    """The lists that a task gives, by their column in a batch's ``frame``."""
+    lists = {
+        "keyword_list": ("search_keyword", task.keywords),
+        "category_list": ("click_category_id", task.category_ids),
+    }
+    return {name: (column, tuple(sorted(values))) for name, (column, values) in lists.items() if values is not None}
+
+
 def task_batches(tasks: DataFrame, size: int = BATCH_SIZE) -> Iterator[TaskBatch]:
     """All runnable tasks in order of id, ``size`` at a time. Without any, there is one empty batch."""
     runnable = parse_tasks(tasks).where("status = 'ok'")

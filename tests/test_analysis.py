@@ -1,15 +1,17 @@
 """Session analysis on cases that can be worked out by hand."""
 
+import random
 from datetime import date, timedelta
 
 import pytest
 
 from footfall.operators import cohorts, sampling
 from footfall.operators.tasks import TaskBatch, parse_tasks, task_batches
+from footfall.plans import queries
 from footfall.plans.analysis import Analysis, ReportSettings
 from footfall.sources import results
 from footfall.sources.shop import Shop, read_table
-from tests.comparing import rows_of, sql_rows
+from tests.comparing import assert_matches_sql, rows_of, sql_rows
 from tests.shops import TEA_DAY, TEA_LOG, TEA_USERS, action, task, write_shop
 
 
@@ -118,6 +120,26 @@ def test_a_hot_session_outside_the_cohort_is_spread_too(spark, tmp_path, without
     assert rows.count() == 9
 
 
+def test_a_full_batch_of_different_lists_and_ranges_cuts_sessions_with_gaps(spark, tmp_path):
+    chance, days = random.Random(3), [str(date(2024, 1, day)) for day in range(1, 31)]
+
+    def step(session):
+        asked = {"search_keyword": f"k{chance.randrange(100)}", "click_category_id": chance.randrange(100)}
+        return action(f"s{session}", chance.choice([1, 2, 3, None]), f"{chance.choice(days)} 8:00:00", **asked)
+
+    def request(task_id):
+        first, last = sorted(chance.choices(days, k=2))
+        keywords, categories = (",".join(f"{mark}{n}" for n in chance.sample(range(100), 20)) for mark in ("k", ""))
+        return task(task_id, startDate=first, endDate=last, keywords=keywords, categoryIds=categories)
+
+    log = [step(session) for session in range(80) for _ in range(chance.choice([1, 2, 5, 20]))]
+    data_dir = write_shop(tmp_path, log, TEA_USERS, [request(task_id) for task_id in range(100)])
+    (batch,) = task_batches(Shop.in_folder(spark, data_dir).tasks)
+    assert len(batch.action_lists) == 200
+    for query in (queries.task_cohort, queries.cohort_filter_attrition):
+        assert assert_matches_sql(query, query(spark, data_dir), data_dir) >= 100
+
+
 def cohort_starting(spark, times):
     rows = [(1, f"s{number}", time) for number, time in enumerate(times)]
     frame = spark.createDataFrame(rows, "task_id bigint, session_id string, time string")

@@ -49,6 +49,12 @@ def test_users_are_scanned_and_joined_once_and_tasks_come_last(plan, without_bro
     assert last.index("BroadcastHashJoin [period") < last.index("Exchange")
 
 
+def test_cohorts_are_formed_in_rows_of_fixed_width(plan):
+    text = plan(tasks.task_cohort)
+    assert shuffles(text) == 2
+    assert not re.search("ObjectHashAggregate|SortAggregate", text)
+
+
 def test_a_session_meets_the_users_about_once_however_many_tasks_hold_it(spark, medium_shop, without_broadcast):
     shop, joined = Shop.in_folder(spark, medium_shop), []
 
