@@ -10,11 +10,16 @@ _EVERYWHERE = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Reports share most of their stages, whose generated code should be compiled once, wherever they are in a plan.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 _ONE_MACHINE = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # No job adds classes to its session, so tasks can share one class loader, and with it their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Lets a file of a few megabytes be read by more than one core.
     "spark.sql.files.openCostInBytes": "1m",
     # Condensed rows are few but are repeated per task after their shuffle, so even small shuffles keep all cores.
