@@ -47,6 +47,10 @@ class Folder:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._hadoop_path).toString()
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob pattern."""
+        return [status.getPath().getName() for status in self._files.globStatus((self / pattern)._hadoop_path) or ()]
+
     def last_name(self, pattern: str) -> str | None:
         """The last name, in text order, of the entries that match a glob pattern."""
         matches = self._files.globStatus((self / pattern)._hadoop_path)

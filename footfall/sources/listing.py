@@ -22,7 +22,11 @@ _CENSUS = {"path": "string", "size": "bigint", "modified": "bigint", "date": "st
 
 def files_of(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> DataFrame:
     """The ``path``, ``size`` and time ``modified`` of the files that some input tables have now."""
-    paths = [table_path(data_dir, table) for table in tables]
+    return files_under(spark, [table_path(data_dir, table) for table in tables])
+
+
+def files_under(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``path``, ``size`` and time ``modified`` of the data files at or below some paths."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths).select(*named(**_FILE))
 
 

@@ -103,14 +103,10 @@ def erase(log: DataFrame, users: DataFrame, changes: DataFrame, folder: Folder)
     closed = stage(closed_accounts(changes))
     # Owners and the report come from this narrow summary, so each full row takes part in only one join.
     parts = stage(log.groupBy("session_id", "user_id").agg(*named(rows="count(*)")))
-    guests = parts.where(HAS_SESSION).groupBy("session_id")
-    guests = guests.agg(*named(user_id="min(user_id)", rows=f"sum(IF({HAS_USER}, 0, rows))")).where("rows > 0")
-    inherited = stage(lookup_join(guests, closed, ["user_id"], "left_semi", skew_like=parts))
+    inherited = stage(inherited_sessions(parts, closed))
 
-    kept_rows = lookup_join(log.where(HAS_USER), closed, ["user_id"], "left_anti", spread="action_time").unionByName(
-        lookup_join(log.where(f"NOT {HAS_USER}"), inherited, ["session_id"], "left_anti", spread="action_time")
-    )
-    kept_log = create_exact_log(kept_rows.select(log.columns), table_in(folder, schemas.LOG))
+    kept_rows = join_owners(log, closed, inherited, "left_anti", spread="action_time")
+    kept_log = create_exact_log(kept_rows, table_in(folder, schemas.LOG))
     kept_users = create_table(users.join(closed, "user_id", "left_anti"), table_in(folder, schemas.USERS))
 
     erased = (
@@ -129,6 +125,26 @@ def erase(log: DataFrame, users: DataFrame, changes: DataFrame, folder: Folder)
     return report
 
 
+def inherited_sessions(parts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The sessions of some ``accounts`` that have ``rows`` without a user, from stored counts per session and user."""
+    guests = parts.where(HAS_SESSION).groupBy("session_id")
+    guests = guests.agg(*named(user_id="min(user_id)", rows=f"sum(IF({HAS_USER}, 0, rows))")).where("rows > 0")
+    return lookup_join(guests, accounts, ["user_id"], "left_semi", skew_like=parts)
+
+
+def join_owners(rows: DataFrame, accounts: DataFrame, inherited: DataFrame, how: str, spread: str) -> DataFrame:
+    """Match each row with ``accounts`` by its user or, if it has none, with their ``inherited_sessions``.
+
+    A ``left_anti`` join gives the rows of all others. An ``inner`` join gives theirs, with the account as ``owner``.
+    """
+
+    def matched(condition: str, owners: DataFrame, key: str) -> DataFrame:
+        return lookup_join(rows.where(condition), owners.selectExpr(key, "user_id AS owner"), [key], how, spread=spread)
+
+    both = matched(HAS_USER, accounts, "user_id").unionByName(matched(f"NOT {HAS_USER}", inherited, "session_id"))
+    return both.select(*rows.columns, *(["owner"] if how == "inner" else []))
+
+
 def verify_erasure(before: DataFrame, kept: DataFrame, erased: DataFrame) -> None:
     """Raise unless ``kept`` holds no user of ``erased`` and, with their ``erased_rows``, is as large as ``before``."""
     entries = (

@@ -1,22 +1,27 @@
-"""Keeping the live log short, by moving old sessions whole to an archive."""
+"""Keeping the live log short by moving old sessions whole to an archive, and erasing accounts from both."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from footfall.functions.columns import named
+from footfall.functions.columns import named, totals
 from footfall.functions.kinds import HAS_SESSION, LOAD_DATE
 from footfall.functions.parsing import valid_date, valid_time
 from footfall.operators.joins import lookup_join
 from footfall.sources import schemas
 from footfall.sources.folders import Folder, OwnFolder
+from footfall.sources.listing import files_under
 from footfall.sources.staging import Keep, workspace
-from footfall.sources.tables import create_exact_log, literal_table
+from footfall.sources.tables import create_exact_log, create_table, literal_table
 from footfall.sources.versioned import Ledger
+from footfall.upkeep.accounts import inherited_sessions, join_owners, verify_erasure
 
 _COLUMNS = schemas.INPUT_TABLES[schemas.LOG]
+_TIERS = ("live", "archive")
+_ERASED = {"user_id": "bigint", "tier": "string", "erased_rows": "bigint"}
 _DAY = f"coalesce({valid_date('date')}, CAST({valid_time('action_time')} AS DATE))"
 
 
@@ -28,8 +33,8 @@ class ArchivedLog:
     """A stored log in two tiers, ``live`` and ``archive``, both in the raw schema and with every row unchanged.
 
     A move writes what leaves and what stays to new folders and checks them. One note then names both, so a stop at any
-    point leaves each row in exactly one tier. The archive only ever gains folders. Those of earlier live logs are left
-    for the storage to expire once the last note no longer names them.
+    point leaves each row in exactly one tier. A move only adds to the archive, and an erasure replaces single files in
+    the same way. Nothing is ever deleted here: ``superseded_files`` lists what the storage has to expire.
     """
 
     def __init__(self, folder: Folder, original: DataFrame | None = None):
@@ -77,6 +82,49 @@ class ArchivedLog:
         moved = {"live": staying, "archive": state["archive"] + leaving, "cutoff": cutoff.isoformat()}
         self._ledger.record(**state | moved)
 
+    def erase(self, accounts: DataFrame) -> None:
+        """Take the rows of each ``user_id`` in ``accounts`` out of both tiers, rewriting only the files that hold any.
+
+        A row belongs to its own user or, lacking one, to its session's user, in whichever tier that is named. Of the
+        other files, only these two columns are read. ``ErasureError`` leaves both tiers as they were. The rows are gone
+        from the storage only once it has expired the ``superseded_files``.
+        """
+        if not self._ledger.note:
+            self.add(self._read([]), load="")
+        state, erasure = self._state, OwnFolder(self._folder, "erasure")
+        with workspace(self._folder.spark) as keep:
+            accounts, parts = keep(accounts.select("user_id").distinct()), keep(self._rows_per_file())
+            inherited = keep(inherited_sessions(parts, accounts))
+            owned = join_owners(parts, accounts, inherited, "inner", spread="file")
+            found = keep(owned.groupBy(*named(user_id="owner"), "tier", "file").agg(*named(erased_rows="sum(rows)")))
+            touched = found.select("tier", "file").distinct().collect()
+            for tier in {entry.tier for entry in touched}:
+                stale, spared = self._divide(state[tier], {entry.file for entry in touched if entry.tier == tier})
+                before = self._read(stale)
+                others = join_owners(before, accounts, inherited, "left_anti", spread="action_time")
+                verify_erasure(before, create_exact_log(others, erasure / tier), found.where(f"tier = '{tier}'"))
+                state |= {tier: [*spared, f"{erasure.name}/{tier}"]}
+            if touched:
+                create_table(found.groupBy("user_id", "tier").agg(*totals("erased_rows")), erasure / "erased")
+                self._ledger.record(**state | {"erasures": [*state["erasures"], f"{erasure.name}/erased"]})
+
+    def erased(self) -> DataFrame:
+        """Per account that has lost rows, how many ``live_rows`` and ``archived_rows`` all erasures have taken."""
+        lost = named(
+            live_rows="sum(IF(tier = 'live', erased_rows, 0))", archived_rows="sum(IF(tier = 'live', 0, erased_rows))"
+        )
+        return self._read(self._state["erasures"], _ERASED).groupBy("user_id").agg(*lost)
+
+    def superseded_files(self) -> DataFrame:
+        """The ``path`` and ``size`` of the files that are no longer part of the log, or never came to be.
+
+        They may hold erased rows. Ask only while no job is writing here, since unfinished files are listed too.
+        """
+        state, stored = self._state, files_under(self._folder.spark, [self._folder.path])
+        in_use = [(self._folder / part).path for role in (*_TIERS, "erasures") for part in state[role]]
+        unused = stored.join(files_under(self._folder.spark, in_use), "path", "left_anti") if in_use else stored
+        return unused.select("path", "size")
+
     def sizes(self) -> DataFrame:
         """Per load date, the rows and sessions that each tier holds."""
         both = self.live().selectExpr("*", "true AS is_live").union(self.archive().selectExpr("*", "false"))
@@ -92,14 +140,40 @@ class ArchivedLog:
 
     @property
     def _state(self) -> dict:
-        """The folders of each tier, the loads added, and the ``cutoff`` before which no session is live any more."""
-        return self._ledger.note or {"live": [], "archive": [], "loads": [], "cutoff": ""}
+        """The folders and files of each tier, the loads and erasures so far, and the ``cutoff`` of the last move."""
+        return {"live": [], "archive": [], "loads": [], "erasures": [], "cutoff": ""} | self._ledger.note
 
-    def _read(self, parts: list[str]) -> DataFrame:
+    def _read(self, parts: list[str], columns: Mapping[str, str] = _COLUMNS) -> DataFrame:
         spark = self._folder.spark
         if not parts:
-            return literal_table(spark, _COLUMNS)
-        return spark.read.schema(schemas.ddl(_COLUMNS)).parquet(*((self._folder / part).path for part in parts))
+            return literal_table(spark, columns)
+        return spark.read.schema(schemas.ddl(columns)).parquet(*((self._folder / part).path for part in parts))
+
+    def _rows_per_file(self) -> DataFrame:
+        """How many ``rows`` each session has under each user in each ``file``, whose name is unique in its ``tier``."""
+        live, archive = (
+            self._read(self._state[tier]).selectExpr(
+                "session_id",
+                "user_id",
+                f"'{tier}' AS tier",
+                "_metadata.file_name AS file" if self._state[tier] else "'' AS file",
+            )
+            for tier in _TIERS
+        )
+        return live.union(archive).groupBy(*live.columns).agg(*named(rows="count(*)"))
+
+    def _divide(self, parts: list[str], names: set[str]) -> tuple[list[str], list[str]]:
+        """The files of some ``names`` among a tier's parts, and all the rest. A folder without any stays one entry."""
+        chosen, others = [], []
+        for part in parts:
+            if part.endswith(".parquet"):
+                (chosen if (self._folder / part).name in names else others).append(part)
+            elif names.isdisjoint(inside := (self._folder / part).names("*.parquet")):
+                others.append(part)
+            else:
+                chosen += [f"{part}/{name}" for name in inside if name in names]
+                others += [f"{part}/{name}" for name in inside if name not in names]
+        return chosen, others
 
 
 def verify_same_rows(before: DataFrame, after: DataFrame) -> None:

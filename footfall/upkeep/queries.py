@@ -105,6 +105,18 @@ def archive_old_sessions(
     return log.sizes()
 
 
+def apply_retention(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Archive a stored log's old sessions and erase closed accounts from both tiers; give what each account lost."""
+    shop = Shop.in_folder(spark, data_dir)
+    log = archive.ArchivedLog(output_folder(spark, "archive", output_dir), shop.log)
+    closed = accounts.closed_accounts(shop.user_changes)
+    log.move_sessions_before(cutoff)
+    log.erase(closed)
+    return closed.join(log.erased(), "user_id", "left").fillna(0, ["live_rows", "archived_rows"])
+
+
 def deidentified_session_release(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_users: int = 10
 ) -> DataFrame:

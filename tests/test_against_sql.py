@@ -69,6 +69,7 @@ def test_realistic_rows_when_nothing_fits_a_broadcast(spark, small_shop, without
         "derive_product_catalog",
         "discover_cohorts",
         "archive_old_sessions",
+        "apply_retention",
         "deidentified_session_release",
         "session_user_history",
         "category_traffic_alerts",

@@ -1,6 +1,7 @@
-"""Moving old sessions from the live log to the archive."""
+"""Moving old sessions from the live log to the archive, and erasing accounts from both."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from footfall.plans.queries import run_task
 from footfall.sources.shop import Shop
 from footfall.sources.versioned import Ledger
 from footfall.upkeep import archive, queries
+from footfall.upkeep.accounts import ErasureError
 from footfall.upkeep.archive import ArchivedLog, ArchiveError
 from tests.comparing import assert_matches_sql, files_in, rows_of
 from tests.shops import action, write_shop
@@ -88,7 +90,68 @@ def test_a_task_reads_both_tiers(spark, unruly_shop, log, folder):
     assert assert_matches_sql(run_task, spark.read.parquet((folder / "overview").path), unruly_shop) > 0
 
 
+OLD, RECENT = "2024-03-01 8:00:00", "2024-03-09 8:00:00"
+
+
+@pytest.fixture
+def tiered(spark, tmp_path, folder):
+    """An archive and two later loads. Session "late" is a guest's in the archive, and names user 1 in the live log."""
+    loads = {
+        "first": [action("late", None, OLD), *[action("shared", user, OLD) for user in (2, 3, 3, None)]],
+        "second": [action("late", 1, RECENT), action("", 1, RECENT), action("", None, RECENT) | {"date": ""}],
+        "third": [action("other", 4, RECENT)],
+    }
+    rows = {name: Shop.in_folder(spark, write_shop(tmp_path / name, load)).log for name, load in loads.items()}
+    ArchivedLog(folder, rows.pop("first")).move_sessions_before(date(2024, 3, 4))
+    for name, load in rows.items():
+        ArchivedLog(folder).add(load, name)
+    return folder
+
+
+def accounts(spark, *ids):
+    return spark.sql(f"SELECT explode(CAST(array({', '.join(map(str, ids))}) AS ARRAY<BIGINT>)) AS user_id")
+
+
+def test_an_erasure_rewrites_only_the_files_of_its_accounts(spark, tiered):
+    def in_use():
+        return {Path(path).name for path in ArchivedLog(tiered).whole().inputFiles()}
+
+    before = in_use()
+    ArchivedLog(tiered).erase(accounts(spark, 1, 3, 3, 99, "NULL"))
+    assert rows_of(ArchivedLog(tiered).archive(), "session_id", "user_id") == [("shared", None), ("shared", 2)]
+    assert rows_of(ArchivedLog(tiered).live(), "date", "user_id") == [("", None), ("2024-03-09", 4)]
+    assert len(before) == 3 and len(before & in_use()) == 1
+    assert {Path(file.path).name for file in ArchivedLog(tiered).superseded_files().collect()} == before - in_use()
+
+    written = files_in(tiered)
+    ArchivedLog(tiered).erase(accounts(spark, 1, 3))
+    assert files_in(tiered) == written
+
+    ArchivedLog(tiered).erase(accounts(spark, 1, 2))
+    assert ArchivedLog(tiered).archive().isEmpty()
+    assert rows_of(ArchivedLog(tiered).erased()) == [(1, 2, 1), (2, 0, 2), (3, 0, 2)]
+
+
+def test_a_folder_is_replaced_file_by_file(spark, tmp_path, folder):
+    log = Shop.in_folder(spark, write_shop(tmp_path / "data", [action(f"s{n}", n, OLD) for n in range(3)])).log
+    ArchivedLog(folder, log.repartitionByRange(3, "user_id")).erase(accounts(spark, 0))
+    ArchivedLog(folder).erase(accounts(spark, 2))
+    assert rows_of(ArchivedLog(folder).whole()) == rows_of(log.where("user_id = 1"))
+    assert ArchivedLog(folder).superseded_files().count() == 2
+
+
+def test_a_stopped_or_faulty_erasure_changes_nothing(spark, tiered, monkeypatch):
+    before, write = rows_of(ArchivedLog(tiered).whole()), archive.create_exact_log
+    with stop_at(Ledger, "record", call=1):
+        ArchivedLog(tiered).erase(accounts(spark, 4))
+    monkeypatch.setattr(archive, "create_exact_log", lambda rows, place: write(rows.distinct(), place))
+    with pytest.raises(ErasureError):
+        ArchivedLog(tiered).erase(accounts(spark, 2))
+    assert rows_of(ArchivedLog(tiered).whole()) == before and ArchivedLog(tiered).erased().isEmpty()
+
+
 def test_an_empty_log_has_empty_tiers(spark, tmp_path, folder):
     assert queries.archive_old_sessions(spark, write_shop(tmp_path / "data"), folder.path).count() == 0
+    assert queries.apply_retention(spark, str(tmp_path / "data"), folder.path).count() == 0
     with pytest.raises(FileNotFoundError):
         ArchivedLog(folder / "elsewhere")
