@@ -3,13 +3,17 @@
 A shuffled row for every n-gram would be many times the size of the corpus. A block instead lists each of its n-grams
 once, sends every hash partition its share of that list as one *parcel*, and gets a yes or no back for each entry.
 However frequent an n-gram is, its partition thus sees it only once per block.
+
+Partitions multiply with the corpus while blocks keep their size, so at some terabytes a parcel would shrink to a single
+entry. Long before that, parcels go by way of *relays*, each of which gathers one zone of hashes from many blocks and
+sends it on as a block would. Either hop then fans out only to the square root of the number of partitions.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import repeat
 from typing import Any, NamedTuple
 
@@ -25,10 +29,14 @@ from xxhash import xxh3_64_intdigest
 from footfall.operators.joins import shuffle_partitions
 
 TOKEN_COLUMNS = {"vocabulary": pa.binary(), "codes": pa.binary()}
+# Up to this many partitions, a parcel's entries outweigh its labels even without relays.
+DIRECT_PARTITIONS = 16_384
 
 Block = Mapping[str, Any]
 Entries = Mapping[str, np.ndarray]
 
+_REPLY_COLUMNS = "block long, first long, answers binary"
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -158,37 +166,70 @@ class Question:
     ) -> DataFrame:
         """What ``conclude`` makes of each stored block, given the numbers of its entries that got a yes."""
 
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from (self._parcels(block, partitions) for block in batch.to_pylist())
-
-        def reply(parcels: pa.Table) -> pa.Table:
-            return self._replies(parcels)
-
         def receive(block: pa.Table, replies: pa.Table) -> pa.Table:
-            numbers = spanned(replies["first"].to_numpy(), pc.binary_length(replies["answers"]).to_numpy())
-            return conclude(block.to_pylist()[0], numbers[_unpacked(replies["answers"], "?")])
+            return conclude(block.to_pylist()[0], _affirmed(replies))
 
-        fields = ", ".join(f"{name} binary" for name in self.fields)
-        parcels = blocks.mapInArrow(send, f"partition long, block long, first long, size long, {fields}")
-        replies = parcels.groupBy("partition").applyInArrow(reply, "block long, first long, answers binary")
+        if partitions <= DIRECT_PARTITIONS:
+            replies = self._answered(self._sent(blocks, partitions))
+        else:
+            replies = self._relayed(blocks, partitions)
         answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
         return answered.applyInArrow(receive, from_arrow_schema(schema))
 
-    def _parcels(self, block: Block, partitions: int) -> pa.RecordBatch:
-        hashes, entries = self.entries(block)
-        partition = ((hashes >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).view(np.int64)
+    def _sent(self, blocks: DataFrame, partitions: int) -> DataFrame:
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in batch.to_pylist():
+                    hashes, entries = self.entries(block)
+                    yield self._parcels(block["block"], {**entries, "route": hashes >> np.uint64(32)}, partitions)
+
+        return blocks.mapInArrow(send, self._parcel_columns)
+
+    def _answered(self, parcels: DataFrame) -> DataFrame:
+        def reply(arrived: pa.Table) -> pa.Table:
+            return _replies(arrived, self.answer(self._contents(arrived)))
+
+        return parcels.groupBy("partition").applyInArrow(reply, _REPLY_COLUMNS)
+
+    def _relayed(self, blocks: DataFrame, partitions: int) -> DataFrame:
+        """The same replies by two hops. A relay serves as many blocks as there are zones, so it is as large as one."""
+        zones, routed = math.isqrt(partitions - 1) + 1, replace(self, fields={**self.fields, "route": "<u4"})
+        relays = max(math.ceil(blocks.count() / zones), 1)
+        relay = F.expr(f"partition * {relays} + pmod(xxhash64(block), {relays})")
+        gathered = routed._sent(blocks, zones).withColumn("relay", relay).groupBy("relay")
+
+        # Both directions put the parcels in the order of their blocks, however the shuffle delivers them.
+        def forward(arrived: pa.Table) -> pa.Table:
+            entries = routed._contents(arrived.sort_by("block"))
+            order = np.argsort(entries["route"], kind="stable")
+            merged = {name: values[order] for name, values in entries.items()}
+            return pa.Table.from_batches([self._parcels(arrived["relay"][0].as_py(), merged, partitions)])
+
+        def hand_back(arrived: pa.Table, replies: pa.Table) -> pa.Table:
+            arrived = arrived.sort_by("block")
+            order = np.argsort(_unpacked(arrived["route"], "<u4"), kind="stable")
+            answers = np.zeros(len(order), bool)
+            answers[order[_affirmed(replies)]] = True
+            return _replies(arrived, answers)
+
+        replies = self._answered(gathered.applyInArrow(forward, self._parcel_columns))
+        return gathered.cogroup(replies.groupBy("block")).applyInArrow(hand_back, _REPLY_COLUMNS)
+
+    @property
+    def _parcel_columns(self) -> str:
+        return ", ".join(["partition long, block long, first long, size long", *map("{} binary".format, self.fields)])
+
+    def _parcels(self, sender: int, entries: Entries, partitions: int) -> pa.RecordBatch:
+        """Entries that ascend by their ``route``, the upper half of their hash, as one parcel per partition."""
+        partition = (entries["route"].astype(np.uint64) * np.uint64(partitions) >> np.uint64(32)).view(np.int64)
         firsts = np.flatnonzero(changes(partition))
-        sizes = np.diff(firsts, append=len(hashes))
-        labels = {"partition": partition[firsts], "block": np.full(len(firsts), block["block"])}
+        sizes = np.diff(firsts, append=len(partition))
+        labels = {"partition": partition[firsts], "block": np.full(len(firsts), sender), "first": firsts, "size": sizes}
         contents = {name: _packed(entries[name].astype(kind), sizes) for name, kind in self.fields.items()}
-        return pa.record_batch({**labels, "first": firsts, "size": sizes, **contents})
+        return pa.record_batch(labels | contents)
 
-    def _replies(self, parcels: pa.Table) -> pa.Table:
-        answers = self.answer({name: _unpacked(parcels[name], kind) for name, kind in self.fields.items()})
-        sizes = parcels["size"].to_numpy()
-        replies = parcels.select(["block", "first"]).append_column("answers", _packed(answers, sizes))
-        return replies.filter(np.logical_or.reduceat(answers, np.cumsum(sizes) - sizes))
+    def _contents(self, parcels: pa.Table) -> Entries:
+        return {name: _unpacked(parcels[name], kind) for name, kind in self.fields.items()}
 
 
 def hash_partitions(blocks: DataFrame, entries: int, partition_entries: int) -> int:
@@ -201,6 +242,19 @@ def spanned(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
+def _replies(parcels: pa.Table, answers: np.ndarray) -> pa.Table:
+    """The answers to some parcels' entries, addressed to their senders. A parcel without a yes gets no reply."""
+    sizes = parcels["size"].to_numpy()
+    replies = parcels.select(["block", "first"]).append_column("answers", _packed(answers, sizes))
+    return replies.filter(np.logical_or.reduceat(answers, np.cumsum(sizes) - sizes))
+
+
+def _affirmed(replies: pa.Table) -> np.ndarray:
+    """The numbers of a sender's entries that got a yes."""
+    numbers = spanned(replies["first"].to_numpy(), pc.binary_length(replies["answers"]).to_numpy())
+    return numbers[_unpacked(replies["answers"], "?")]
+
+
 def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Consecutive stretches of an array as byte strings."""
     offsets = (np.concatenate([[0], np.cumsum(sizes)]) * values.itemsize).astype(np.int32)

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from footfall.llm import queries
+from footfall.llm import blocks, queries
 
 
 @pytest.fixture(scope="session")
@@ -20,3 +20,10 @@ def corpus(sample_tables):
 @pytest.fixture(scope="session")
 def corpus_texts(spark, corpus):
     return dict(queries.corpus_table(spark, corpus, "documents").select("doc_id", "text").collect())
+
+
+@pytest.fixture(params=["direct", "relayed"])
+def either_route(request, monkeypatch):
+    """Runs a test once more with the relays that only a huge corpus gets."""
+    if request.param == "relayed":
+        monkeypatch.setattr(blocks, "DIRECT_PARTITIONS", 0)

@@ -23,7 +23,7 @@ def test_the_query_equals_its_sql(spark, corpus):
 
 @pytest.mark.parametrize("max_words, min_count, limit", [(3, 10, 2000), (4, 3, 25)])
 def test_phrases_that_are_rare_in_every_block_with_ties_and_lost_tasks(
-    spark, without_broadcast, max_words, min_count, limit
+    spark, without_broadcast, either_route, max_words, min_count, limit
 ):
     chance = random.Random(max_words)
     units = [*"abcdeÉ🎁～", "New York", "new\tyork City", "la la la", "x y z", *".,;:!?\n\x0b\x0c\r"]

@@ -36,7 +36,9 @@ def test_the_query_equals_its_sql(spark, corpus):
 
 
 @pytest.mark.parametrize("length, block_bytes", [(20, 3000), (3, 1 << 20)])
-def test_copies_overlaps_and_periodic_texts_with_lost_tasks(spark, without_broadcast, length, block_bytes):
+def test_copies_overlaps_and_periodic_texts_with_lost_tasks(
+    spark, without_broadcast, either_route, length, block_bytes
+):
     chance = random.Random(length)
     page = prose(chance, 150)
     made = [page] * 40 + [edited(chance, page, chance.randint(1, 12)) for _ in range(30)]
