@@ -21,8 +21,9 @@ from footfall.sources.results import ResultStore
 from footfall.sources.schemas import SchemaMismatch
 from footfall.sources.shop import Shop
 from footfall.upkeep.archive import ArchivedLog
+from footfall.upkeep.loads import LoadError
 
-# How the optional arguments of queries are read from the command line; all others are text.
+# How the optional arguments of queries are read from the command line; all others are switches or text.
 _OPTION_TYPES = {
     **dict.fromkeys(["task_id", "sample_size", "seed", "min_users"], int),
     "threshold": float,
@@ -35,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         result = options.job(build_session(options.local_cores), options)
-    except (TaskError, SchemaMismatch) as error:
+    except (TaskError, SchemaMismatch, LoadError) as error:
         print(error, file=sys.stderr)
         return 1
     if options.save:
@@ -77,7 +78,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=_query, query=query)
         command.add_argument("--data", required=True, metavar="FOLDER", help="the folder of input tables")
         for option, default in _optional_arguments(query).items():
-            command.add_argument(f"--{option.replace('_', '-')}", type=_OPTION_TYPES.get(option, str), default=default)
+            reading = {"action": "store_true"} if default is False else {"type": _OPTION_TYPES.get(option, str)}
+            command.add_argument(f"--{option.replace('_', '-')}", default=default, **reading)
     return parser
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from footfall.functions.columns import named, totals
 from footfall.sources.folders import Folder
@@ -17,7 +17,7 @@ _FILE = {
     "size": "_metadata.file_size",
     "modified": "unix_micros(_metadata.file_modification_time)",
 }
-_CENSUS = {"path": "string", "size": "bigint", "modified": "bigint", "date": "string", "rows": "bigint"}
+_CENSUS = {"path": "string", "date": "string", **dict.fromkeys(["size", "modified", "rows", "checksum"], "bigint")}
 
 
 def files_of(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> DataFrame:
@@ -35,10 +35,18 @@ def fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> st
     return files_of(spark, data_dir, tables).selectExpr("lower(hex(coalesce(bit_xor(xxhash64(*)), 0)))").first()[0]
 
 
-def rows_per_date(data_dir: str, folder: Folder) -> DataFrame:
-    """The log's number of ``rows`` of each ``date``. Counts are kept per file in ``folder``, so few files are read.
+def tally(columns: Sequence[str]) -> list[Column]:
+    """Aggregates for the number of ``rows`` and a ``checksum`` of some columns, whatever the rows' order and files."""
+    # Spark's hash skips nulls, so without the flags a value could move to the next column unnoticed.
+    row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})" if columns else "0"
+    return named(rows="count(*)", checksum=_wrapping_sum(row_hash))
 
-    Those are the files that are new or rewritten, and any that were modified after the oldest of them.
+
+def rows_per_date(data_dir: str, folder: Folder, columns: Sequence[str] = ()) -> DataFrame:
+    """The log's ``tally`` of each ``date``. Tallies are kept per file in ``folder``, so few files are read.
+
+    Those are the files that are new or rewritten, and any that were modified after the oldest of them. One folder
+    serves one choice of ``columns``.
     """
     spark, census = folder.spark, VersionedTable(folder, _CENSUS, key=[])
     files = files_of(spark, data_dir, [LOG])
@@ -48,7 +56,12 @@ def rows_per_date(data_dir: str, folder: Folder) -> DataFrame:
     if since is not None:
         # The log is opened after it was listed, so it has every listed file even while it grows.
         recent = read_table(spark, data_dir, LOG).where(f"{_FILE['modified']} >= {since:d}")
-        counted = recent.groupBy(*named(path=_FILE["path"]), "date").agg(*named(rows="count(*)"))
+        counted = recent.groupBy(*named(path=_FILE["path"]), "date").agg(*tally(columns))
         census.upsert(known.unionByName(unknown.join(counted, "path", "left")), progress=since)
         known = census.read()
-    return known.where("rows > 0").groupBy("date").agg(*totals("rows"))
+    return known.where("rows > 0").groupBy("date").agg(*totals("rows"), *named(checksum=_wrapping_sum("checksum")))
+
+
+def _wrapping_sum(value: str) -> str:
+    """A sum modulo 2^63. Unlike an exclusive or, it does not let a repeated row cancel itself."""
+    return f"CAST(pmod(sum(CAST({value} AS DECIMAL(28, 0))), {2**63}BD) AS BIGINT)"

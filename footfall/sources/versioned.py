@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from footfall.functions.columns import is_among, named, over
 from footfall.sources.folders import Folder, OwnFolder
@@ -63,18 +63,23 @@ class VersionedTable:
         sorted_by: str | None = None,
         fan_in: int = 8,
         clustered_by: str | None = None,
+        deleted_if: str = "false",
     ):
         """Readers of a few keys can skip most of the table in one of two ways.
 
         If they know an integer column that never changes for a key, parts are laid out by that, ``sorted_by``.
         Otherwise ``clustered_by`` names a column, such as a time of last use, in which keys that are asked for together
         are alike. Parts are then cut into files by it, and each gets an index from its keys' hashes to its files.
+
+        A row that meets the condition ``deleted_if`` is a tombstone: it replaces its key's rows, and no reader sees it.
+        It is dropped by the first merge that leaves no older part.
         """
         self._folder = folder
         self._columns = columns
         self._key = list(key)
         self._sorted_by = sorted_by
         self._clustered_by = clustered_by
+        self._is_live = f"({deleted_if}) IS NOT TRUE"
         self._fan_in = fan_in
         self._ledger = Ledger(folder / "_ledger")
         self._written: dict[str, OwnFolder] = {}
@@ -84,6 +89,11 @@ class VersionedTable:
         """What the last update noted about the input applied so far; ``None`` for a new table."""
         return self._ledger.note.get("progress")
 
+    @property
+    def version(self) -> int:
+        """How many updates the table has taken."""
+        return self._ledger.length
+
     def history(self, progress_type: str) -> DataFrame:
         """The ``progress`` that each update so far has noted, as a table."""
         return self._ledger.notes({"progress": progress_type})
@@ -106,9 +116,16 @@ class VersionedTable:
         """The current rows whose ``sorted_by`` occurs in ``values``, and perhaps others, without a join."""
         return self._current(self._stored(self._parts).where(self._holding(values)))
 
+    def keys_where(self, condition: Column | str) -> DataFrame:
+        """The keys of the current rows that meet a condition, and perhaps of replaced ones, not made distinct.
+
+        Since versions are not told apart, the condition reaches the scan and nothing is shuffled.
+        """
+        return self._stored(self._parts).where(condition).select(self._key)
+
     def upsert(self, rows: DataFrame, progress: Any) -> None:
         """Replace all stored rows of the keys that occur in ``rows``, and note ``progress`` in the same step."""
-        version, before = self._ledger.length + 1, self._parts
+        version, before = self.version + 1, self._parts
         typed = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._columns.items())
         update = rows.selectExpr(*typed, f"{version}L AS version")
         kept, level = dict(before) if self._key else {}, 0
@@ -116,6 +133,8 @@ class VersionedTable:
             kept, level = {part: height for part, height in kept.items() if height > level}, level + 1
         if level:
             update = self._latest(self._stored(before.keys() - kept.keys()).unionByName(update))
+        if not kept:
+            update = update.where(self._is_live)
         if self._sorted_by:
             update = (update.orderBy if level else update.sortWithinPartitions)(self._sorted_by, *self._key)
 
@@ -165,7 +184,8 @@ class VersionedTable:
         return is_among(self._sorted_by, values) + rest
 
     def _current(self, stored: DataFrame) -> DataFrame:
-        return (self._latest(stored) if len(self._parts) > 1 else stored).selectExpr(*self._columns)
+        current = self._latest(stored).where(self._is_live) if len(self._parts) > 1 else stored
+        return current.selectExpr(*self._columns)
 
     def _latest(self, stored: DataFrame) -> DataFrame:
         ranked = stored.selectExpr("*", f"rank() {over(self._key, ['version DESC'])} AS recency")

@@ -1,9 +1,9 @@
 """Tables that are kept current load by load, without reading earlier loads again.
 
-A load is all log rows of some ``date`` values. Each table records how many rows of each date it holds, in the same step
-as the rows, so repeating a load, or cutting the loads differently after a stop, counts nothing twice. It also keeps
-apart what each date contributed. When a date gains rows later, as the undated part of the log keeps doing, that date
-is loaded again in place of its earlier contribution.
+A load is all log rows of some ``date`` values. Each table records the number and a checksum of the rows that it holds
+of each date, in the same step as the rows, so repeating a load, or cutting the loads differently after a stop, counts
+nothing twice. It also keeps apart what each date contributed. When a date's rows change later, through late arrivals,
+a correction or an erasure, that date is *restated*: loaded again in place of its earlier contribution.
 """
 
 from __future__ import annotations
@@ -12,144 +12,199 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import day_of
-from footfall.functions.columns import is_among, named, totals
+from footfall.functions.clock import day_of, seconds_between
+from footfall.functions.columns import evaluated_once, is_among, named, totals
 from footfall.functions.kinds import HAS_SESSION
 from footfall.operators.actions import timed, typed
 from footfall.operators.categories import CATEGORY_COUNTS, touches
-from footfall.operators.sessions import FROM_ACTIONS, FROM_PARTS, SESSION_COLUMNS
+from footfall.operators.sessions import CATEGORY_SET, FROM_ACTIONS, SESSION_COLUMNS
 from footfall.sources.folders import Folder
-from footfall.sources.listing import rows_per_date
-from footfall.sources.schemas import LOG
+from footfall.sources.listing import rows_per_date, tally
+from footfall.sources.schemas import INPUT_TABLES, LOG, ddl
 from footfall.sources.shop import read_table
 from footfall.sources.staging import Keep, staged, workspace
-from footfall.sources.tables import replace_partitions, stored_rows
+from footfall.sources.tables import literal_table, replace_partitions, stored_rows
 from footfall.sources.versioned import VersionedTable
 
 # A load names its dates in a filter that reaches the scan. Further dates wait for the next load.
 DATES_PER_LOAD = 10_000
 
+Dates = Sequence[str | None]
+
 
 class LoadError(RuntimeError):
-    """The log has changed in a way that an incremental table cannot follow."""
+    """An incremental table cannot follow the log, or must not without being told to."""
 
 
 class LoadedTable(ABC):
-    """A stored summary of a log that only gains rows, though whole dates may expire from it."""
+    """A stored summary of a log. A date that has left the log altogether counts as expired, and stays in the table."""
+
+    # The columns of the log that the table is made from, beside the date. A change in any other needs no load.
+    READS: tuple[str, ...]
 
-    def __init__(self, folder: Folder, table: VersionedTable):
-        self._census, self._table = folder / "_files", table
+    def __init__(self, folder: Folder, table: VersionedTable, allow_losses: bool):
+        """A date with fewer rows than before may be half expired, and raises ``LoadError`` unless ``allow_losses``."""
+        if table.progress and "checksum" not in table.progress[0]:
+            raise LoadError(f"The table in {folder.path} was stored without checksums; build it anew in another folder")
+        self._census, self._table, self._allow_losses = folder / "_files", table, allow_losses
 
     def applied(self) -> DataFrame:
-        """How many ``rows`` of each ``date`` the table holds."""
-        loaded = self._table.history("array<struct<date: string, rows: bigint>>").selectExpr("inline(progress)")
-        return loaded.groupBy("date").agg(*named(rows="max(rows)"))
+        """How many ``rows`` of each ``date`` the table holds, and their ``checksum``."""
+        loaded = self._table.history("array<struct<date: string, rows: bigint, checksum: bigint, version: bigint>>")
+        entries = loaded.selectExpr("inline(progress)").groupBy("date")
+        return entries.agg(*named(rows="max_by(rows, version)", checksum="max_by(checksum, version)")).where("rows > 0")
 
-    def apply(self, log: DataFrame, dates: Sequence[str | None]) -> None:
-        """Merge in the log's rows of those ``dates`` that are new or have grown."""
+    def apply(self, log: DataFrame, dates: Dates) -> None:
+        """Merge in the log's rows of those ``dates`` that are new or have changed."""
         self.catch_up(log.where(is_among("date", dates)), loads=1)
 
+    def withdraw(self, dates: Dates) -> None:
+        """Take out all that some dates contributed, such as a load made by mistake. They can be loaded again later."""
+        held = self.applied().where(is_among("date", dates))
+        if entries := held.select("date", *named(rows="0", checksum="0", rows_before="rows")).collect():
+            self._load(literal_table(held.sparkSession, INPUT_TABLES[LOG]), entries)
+
     def follow(self, data_dir: str, loads: int = 3) -> DataFrame:
         """``catch_up`` with the log in a folder of input tables, counting only the files that came since last time."""
-        sizes = rows_per_date(data_dir, self._census)
-        return self.catch_up(read_table(sizes.sparkSession, data_dir, LOG), loads, sizes)
+        tallies = rows_per_date(data_dir, self._census, self.READS)
+        return self.catch_up(read_table(tallies.sparkSession, data_dir, LOG), loads, tallies)
 
-    def catch_up(self, log: DataFrame, loads: int = 3, sizes: DataFrame | None = None) -> DataFrame:
-        """Apply all new and grown dates, oldest first and undated rows last; returns the table.
+    def catch_up(self, log: DataFrame, loads: int = 3, tallies: DataFrame | None = None) -> DataFrame:
+        """Apply all new and changed dates, oldest first and undated rows last; returns the table.
 
-        They are cut into this many ``loads``, or more if they are very many. Unless ``sizes`` gives the log's ``rows``
-        of each ``date``, these are counted.
+        They are cut into this many ``loads``, or more if they are very many. Unless ``tallies`` gives the log's
+        ``rows`` and ``checksum`` of each ``date``, these are computed.
         """
-        sizes = log.groupBy("date").agg(*named(rows="count(*)")) if sizes is None else sizes
-        with staged(self._differing(sizes)) as pending:
-            first_shrunk = "min(IF(rows < applied, struct(date IS NULL, date), NULL))"
+        tallies = log.groupBy("date").agg(*tally(self.READS)) if tallies is None else tallies
+        with staged(self._differing(tallies)) as pending:
+            first_shrunk = "min(IF(rows < rows_before, struct(date IS NULL, date), NULL))"
             total, shrunk = pending.selectExpr("count(*)", first_shrunk).first()
-            if shrunk:
-                raise LoadError(f"Rows of {shrunk.date} have left the log; build the table anew in another folder")
+            if shrunk and not self._allow_losses:
+                raise LoadError(f"Rows of {shrunk.date} have left the log; allow losses if they should leave the table")
             loads = min(max(loads, math.ceil(total / DATES_PER_LOAD)), total)
             for load in range(loads):
                 size = total * (load + 1) // loads - total * load // loads
-                dates = pending.select("date", "rows").orderBy(F.asc_nulls_last("date")).limit(size).collect()
-                self._load(log, dates)
-                pending = pending.where(F.isnull("date") | (F.col("date") > F.lit(dates[-1].date)))
+                entries = pending.orderBy(F.asc_nulls_last("date")).limit(size).collect()
+                self._load(log, entries)
+                pending = pending.where(F.isnull("date") | (F.col("date") > F.lit(entries[-1].date)))
         return self.read()
 
-    def _differing(self, sizes: DataFrame) -> DataFrame:
-        """The log's dates whose number of ``rows`` is not the number ``applied``."""
-        both = sizes.unionByName(self.applied().toDF("date", "applied"), allowMissingColumns=True)
-        compared = both.groupBy("date").agg(*named(rows="max(rows)", applied="coalesce(max(applied), 0)"))
-        return compared.where("rows <> applied")
+    def _differing(self, tallies: DataFrame) -> DataFrame:
+        """The log's tallies that are not those applied, with the ``rows_before``, which are null for a new date."""
+        applied = self.applied().toDF("applied_date", "rows_before", "checksum_before")
+        both = tallies.join(applied, F.expr("date <=> applied_date"), "left")
+        differing = both.where("NOT (rows <=> rows_before AND checksum <=> checksum_before)")
+        return differing.select("date", "rows", "checksum", "rows_before")
 
-    def _load(self, log: DataFrame, dates: Sequence[Row]) -> None:
-        in_load = is_among("date", (entry.date for entry in dates))
+    def _load(self, log: DataFrame, entries: Sequence[Row]) -> None:
+        dates, restated = [entry.date for entry in entries], [entry.date for entry in entries if entry.rows_before]
+        progress = [entry.asDict() | {"version": self._table.version + 1} for entry in entries]
         with workspace(log.sparkSession) as keep:
-            changed = self._merge(typed(log.where(in_load)), f"({in_load}) IS NOT TRUE", keep)
-            self._table.upsert(changed, progress=[entry.asDict() for entry in dates])
+            self._table.upsert(self._merge(typed(log.where(is_among("date", dates))), restated, keep), progress)
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The table after the last complete load."""
 
     @abstractmethod
-    def _merge(self, actions: DataFrame, other_dates: str, keep: Keep) -> DataFrame:
-        """The new state of the rows that a load changes: its typed actions, plus what ``other_dates`` contributed."""
+    def _merge(self, actions: DataFrame, restated: Dates, keep: Keep) -> DataFrame:
+        """The rows that change when a load's typed actions come in and what its ``restated`` dates contributed goes."""
 
 
 class SessionTable(LoadedTable):
-    """One row per session. A load writes only the sessions that it has rows for, and reads only their files.
+    """One row per session. A load writes only the sessions that it changes, and reads only the files of its own.
 
     Sessions are stored by when they ended. Those that a load continues ended lately, so they lie in few files, which
-    the table's key index names.
+    the table's key index names. A session that is left without rows is deleted.
     """
 
-    def __init__(self, folder: Folder):
-        lists = {"categories": "array<bigint>", "dates": "array<struct<date: string, rows: bigint>>"}
-        table = VersionedTable(folder, SESSION_COLUMNS | lists, ["session_id"], clustered_by="end_time")
-        super().__init__(folder, table)
+    READS = ("session_id", "user_id", "action_time", "click_category_id")
+
+    # What one date contributed to a session.
+    _PART = {
+        "date": "string",
+        **{name: SESSION_COLUMNS[name] for name in ("user_id", "start_time", "end_time", "step_length")},
+        "categories": "array<bigint>",
+    }
+    _SHOWN = {**SESSION_COLUMNS, "clicked_categories": "bigint", "last_load_date": "string"}
+    _STORED = {**_SHOWN, "first_load_date": "string", "parts": f"array<struct<{ddl(_PART)}>>"}
+    # Parts ascend by date, so the first load date of a session with undated rows is null.
+    _FROM_PARTS = {
+        "user_id": "array_min(parts.user_id)",
+        "start_time": "array_min(parts.start_time)",
+        "end_time": "array_max(parts.end_time)",
+        "visit_length": seconds_between("array_min(parts.start_time)", "array_max(parts.end_time)"),
+        "step_length": "aggregate(parts.step_length, 0L, (total, steps) -> total + steps)",
+        "clicked_categories": "size(array_distinct(flatten(parts.categories)))",
+        "first_load_date": "get(parts.date, 0)",
+        "last_load_date": "array_max(parts.date)",
+    }
+
+    def __init__(self, folder: Folder, allow_losses: bool = False):
+        key = ["session_id"]
+        table = VersionedTable(folder, self._STORED, key, clustered_by="end_time", deleted_if="step_length = 0")
+        super().__init__(folder, table, allow_losses)
 
     def read(self) -> DataFrame:
-        clicked = "CAST(size(categories) AS BIGINT) AS clicked_categories"
-        return self._table.read().selectExpr(*SESSION_COLUMNS, clicked, "array_max(dates.date) AS last_load_date")
+        return self._table.read().select(*self._SHOWN)
 
-    def _merge(self, actions: DataFrame, other_dates: str, keep: Keep) -> DataFrame:
+    def _merge(self, actions: DataFrame, restated: Dates, keep: Keep) -> DataFrame:
         per_date = actions.where(HAS_SESSION).groupBy("session_id", "date")
-        parts = per_date.agg(*named(**FROM_ACTIONS, categories="collect_set(click_category_id)"))
-        if self._table.progress:
-            parts = keep(parts)
-            # Minima, maxima and sets come to no harm from seeing a row again; only the depth is needed by date.
-            stored = self._table.read(parts.select("session_id"))
-            stored = stored.selectExpr("* EXCEPT (step_length, dates)", "inline(dates) AS (date, step_length)")
-            parts = parts.unionByName(stored.where(other_dates))
-        return parts.groupBy("session_id").agg(
-            *named(
-                **FROM_PARTS,
-                categories="array_distinct(flatten(collect_list(categories)))",
-                dates="collect_list(struct(date, step_length))",
-            )
-        )
+        parts = per_date.agg(*named(**FROM_ACTIONS, categories=CATEGORY_SET)).groupBy("session_id")
+        sessions = parts.agg(*named(parts=f"sort_array(collect_list(struct({', '.join(self._PART)})))"))
+        if self._table.version:
+            sessions = self._with_stored_parts(keep(sessions), restated, keep)
+        return sessions.select("*", *named(**self._FROM_PARTS))
+
+    def _with_stored_parts(self, arrived: DataFrame, restated: Dates, keep: Keep) -> DataFrame:
+        """All ``parts`` of the sessions that a load changes. One that loses its last part has an empty list."""
+        keys = arrived.select("session_id")
+        if restated:
+            keys = keep(keys.union(self._table.keys_where(self._has_part_of(restated))))
+        stored = self._table.read(keys).select("session_id", *named(stored_parts="parts"))
+        staying = f"filter(coalesce(stored_parts, array()), part -> ({is_among('part.date', restated)}) IS NOT TRUE)"
+        merged = evaluated_once(f"sort_array(concat({staying}, coalesce(parts, array())))")
+        both = arrived.join(stored, "session_id", "full").selectExpr("*", f"{merged} AS merged")
+        return both.where("NOT (merged <=> stored_parts)").select("session_id", *named(parts="merged"))
+
+    @staticmethod
+    def _has_part_of(dates: Dates) -> Column:
+        """Whether a stored session has rows of some dates. The bounds let the scan skip the sessions of other times."""
+        first, last = F.col("first_load_date"), F.col("last_load_date")
+        in_reach = first.isNull()
+        if dated := [date for date in dates if date is not None]:
+            in_reach |= (first <= max(dated)) & (last >= min(dated))
+        if None not in dates:
+            in_reach &= last >= min(dated)
+        return in_reach & F.expr(f"exists(parts.date, date -> {is_among('date', dates)})")
 
 
 class DailyCategoryTable(LoadedTable):
     """Category counts per day of action, in ``daily/action_day=<day>``. A load rewrites only the days it touches.
 
     A day is restated from the totals of the last complete load, never from its own folder, so writing it again after
-    a stop gives the same rows.
+    a stop gives the same rows. A day that loses all its rows is written over with one row without a category, which
+    ``read`` leaves out.
     """
 
+    READS = ("action_time", "click_category_id", "order_category_ids", "pay_category_ids")
+
     _MEASURES = (*CATEGORY_COUNTS, "late_touches")
     _COLUMNS = {"action_day": "date", "category_id": "bigint", **dict.fromkeys(_MEASURES, "bigint")}
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder, VersionedTable(folder / "totals", {"date": "string", **self._COLUMNS}, ["action_day"]))
+    def __init__(self, folder: Folder, allow_losses: bool = False):
+        columns = {"date": "string", **self._COLUMNS}
+        table = VersionedTable(folder / "totals", columns, ["action_day"], deleted_if="category_id IS NULL")
+        super().__init__(folder, table, allow_losses)
         self._daily = folder / "daily"
 
     def read(self) -> DataFrame:
-        return stored_rows(self._daily, self._COLUMNS)
+        return stored_rows(self._daily, self._COLUMNS).where("category_id IS NOT NULL")
 
-    def _merge(self, actions: DataFrame, other_dates: str, keep: Keep) -> DataFrame:
+    def _merge(self, actions: DataFrame, restated: Dates, keep: Keep) -> DataFrame:
         dated = timed(actions).selectExpr("*", f"{day_of('moment')} AS action_day")
         late = "IF(date > CAST(action_day AS STRING), count(*), 0)"
         arrived = keep(
@@ -157,7 +212,12 @@ class DailyCategoryTable(LoadedTable):
             .groupBy("date", "action_day", "category_id")
             .agg(*named(**CATEGORY_COUNTS, late_touches=late))
         )
-        per_date = arrived.unionByName(self._table.read(arrived.select("action_day").distinct()).where(other_dates))
-        restated = per_date.groupBy("action_day", "category_id").agg(*totals(*self._MEASURES))
-        replace_partitions(restated.hint("rebalance", "action_day"), self._daily, "action_day")
+        is_restated = is_among("date", restated)
+        earlier_days = self._table.keys_where(is_restated).distinct()
+        stored = self._table.read(arrived.select("action_day").union(earlier_days).distinct())
+        per_date = arrived.unionByName(stored.where(f"({is_restated}) IS NOT TRUE"))
+        emptied = earlier_days.join(per_date, "action_day", "left_anti")
+        per_date = per_date.unionByName(emptied, allowMissingColumns=True)
+        per_day = per_date.groupBy("action_day", "category_id").agg(*totals(*self._MEASURES))
+        replace_partitions(per_day.hint("rebalance", "action_day"), self._daily, "action_day")
         return per_date

@@ -52,15 +52,19 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.lateness(Shop.in_folder(spark, data_dir).actions)
 
 
-def session_table_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the log's new dates into a stored session table, load by load, and give the table."""
-    table = loads.SessionTable(output_folder(spark, "sessions", output_dir))
+def session_table_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, allow_losses: bool = False
+) -> DataFrame:
+    """Merge the log's new and corrected dates into a stored session table, load by load, and give the table."""
+    table = loads.SessionTable(output_folder(spark, "sessions", output_dir), allow_losses)
     return table.follow(data_dir)
 
 
-def category_daily_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def category_daily_restatement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, allow_losses: bool = False
+) -> DataFrame:
     """Bring stored daily category counts up to date, correcting earlier days for late rows, and give them."""
-    table = loads.DailyCategoryTable(output_folder(spark, "daily-categories", output_dir))
+    table = loads.DailyCategoryTable(output_folder(spark, "daily-categories", output_dir), allow_losses)
     return table.follow(data_dir)
 
 

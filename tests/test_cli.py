@@ -7,6 +7,7 @@ from footfall.registry import all_queries
 from footfall.sources.schemas import TASKS
 from footfall.sources.shop import table_path
 from tests.comparing import rows_of
+from tests.shops import TEA_LOG, write_shop
 
 
 def test_a_task_runs_by_id_on_a_loaded_warehouse(spark, tea_shop, folder, capsys):
@@ -28,6 +29,15 @@ def test_a_query_takes_its_options(spark, tea_shop, folder):
     assert spark.read.parquet(folder.path).count() == 2
 
 
+def test_a_table_loses_rows_only_when_that_is_allowed(spark, tea_shop, tmp_path, folder, capsys):
+    merge, saved = ["query", "session_table_merge", "--output-dir", folder.path, "--data"], str(tmp_path / "saved")
+    shorter = write_shop(tmp_path / "shorter", TEA_LOG[:-1])
+    assert [cli.main([*merge, tea_shop]), cli.main([*merge, shorter])] == [0, 1]
+    assert "2019-02-27 have left the log" in capsys.readouterr().err
+    assert cli.main([*merge, shorter, "--allow-losses", "--save", saved]) == 0
+    assert rows_of(spark.read.parquet(saved), "session_id") == [("s1",), ("s2",), ("s3",)]
+
+
 def test_the_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])

@@ -91,7 +91,8 @@ def test_files_are_counted_once_unless_they_change(spark, tmp_path, folder):
         os.utime(log / name, (modified, modified))
 
     def state():
-        return rows_of(rows_per_date(str(tmp_path), folder)), fingerprint(spark, str(tmp_path), [schemas.LOG])
+        counts = rows_of(rows_per_date(str(tmp_path), folder), "date", "rows")
+        return counts, fingerprint(spark, str(tmp_path), [schemas.LOG])
 
     write("first one.parquet", 2, day=1, modified=1000)
     write("empty.parquet", 0, day=1, modified=1000)
