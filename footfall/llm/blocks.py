@@ -6,7 +6,8 @@ However frequent an n-gram is, its partition thus sees it only once per block.
 
 Partitions multiply with the corpus while blocks keep their size, so at some terabytes a parcel would shrink to a single
 entry. Long before that, parcels go by way of *relays*, each of which gathers one zone of hashes from many blocks and
-sends it on as a block would. Either hop then fans out only to the square root of the number of partitions.
+sends it on as a block would, with each n-gram listed once. Either hop then fans out only to the square root of the
+number of partitions, and an n-gram that all blocks hold reaches its partition only once per relay.
 """
 
 from __future__ import annotations
@@ -110,6 +111,13 @@ class Runs(NamedTuple):
         return spread
 
 
+class Combined(NamedTuple):
+    """The ``entries`` that a relay sends on, and which of those that it got are ``settled`` with a yes already."""
+
+    entries: Entries
+    settled: np.ndarray | bool = False
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Which rows differ from the row before them in some column. The first row does."""
     differs = np.ones(len(columns[0]), bool)
@@ -151,11 +159,15 @@ class Question:
 
     ``entries`` gives the ascending hashes of a block's n-grams, which choose their partitions, and an array for each
     of the ``fields``. ``answer`` gets the entries of all blocks in one partition, and says yes or no to each.
+
+    Within a partition, an n-gram is known by the field ``name``. ``combine`` gets a relay's entries and their runs of
+    one n-gram, each ascending by the fields, and makes one entry of each run. A yes to that is a yes to the whole run.
     """
 
     fields: Mapping[str, str]
     entries: Callable[[Block], tuple[np.ndarray, Entries]]
     answer: Callable[[Entries], np.ndarray]
+    combine: Callable[[Entries, Runs], Combined]
 
     def ask(
         self,
@@ -199,18 +211,22 @@ class Question:
         gathered = routed._sent(blocks, zones).withColumn("relay", relay).groupBy("relay")
 
         # Both directions put the parcels in the order of their blocks, however the shuffle delivers them.
-        def forward(arrived: pa.Table) -> pa.Table:
+        def opened(arrived: pa.Table) -> tuple[Entries, Runs]:
             entries = routed._contents(arrived.sort_by("block"))
-            order = np.argsort(entries["route"], kind="stable")
-            merged = {name: values[order] for name, values in entries.items()}
+            order = np.lexsort([entries[name] for name in reversed(dict.fromkeys(["route", "name", *self.fields]))])
+            heads = np.flatnonzero(changes(entries["route"][order], entries["name"][order]))
+            return entries, Runs(order, heads, np.diff(heads, append=len(order)))
+
+        def forward(arrived: pa.Table) -> pa.Table:
+            entries, runs = opened(arrived)
+            merged = {**self.combine(entries, runs).entries, "route": entries["route"][runs.firsts]}
             return pa.Table.from_batches([self._parcels(arrived["relay"][0].as_py(), merged, partitions)])
 
         def hand_back(arrived: pa.Table, replies: pa.Table) -> pa.Table:
-            arrived = arrived.sort_by("block")
-            order = np.argsort(_unpacked(arrived["route"], "<u4"), kind="stable")
-            answers = np.zeros(len(order), bool)
-            answers[order[_affirmed(replies)]] = True
-            return _replies(arrived, answers)
+            entries, runs = opened(arrived)
+            answers = np.zeros(len(runs.heads), bool)
+            answers[_affirmed(replies)] = True
+            return _replies(arrived.sort_by("block"), runs.by_position(answers) | self.combine(entries, runs).settled)
 
         replies = self._answered(gathered.applyInArrow(forward, self._parcel_columns))
         return gathered.cogroup(replies.groupBy("block")).applyInArrow(hand_back, _REPLY_COLUMNS)

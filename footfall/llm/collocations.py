@@ -20,7 +20,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from footfall.functions.columns import named, totals
-from footfall.llm.blocks import TOKEN_COLUMNS, Block, Entries, Question, Runs, Tokens, hash_partitions, in_blocks
+from footfall.llm.blocks import (
+    TOKEN_COLUMNS,
+    Block,
+    Combined,
+    Entries,
+    Question,
+    Runs,
+    Tokens,
+    hash_partitions,
+    in_blocks,
+)
 from footfall.llm.frames import prepare_workers, settle, text_or_empty, workspace
 from footfall.llm.words import gram_hashes
 from footfall.operators.joins import lookup_join
@@ -68,6 +78,11 @@ def frequent_phrases(
         summary = MisraGries.of_stream(names, counts, capacity=int(counts.sum(dtype=np.int64)) // min_count + 1)
         return pc.is_in(names, pa.array(summary.may_reach(min_count))).to_numpy(zero_copy_only=False)
 
+    def added_up(gathered: Entries, runs: Runs) -> Combined:
+        # The first pass only asks whether a sum reaches the threshold, so more than that need not travel.
+        counts = np.add.reduceat(gathered["count"][runs.order], runs.heads, dtype=np.int64)
+        return Combined({"name": gathered["name"][runs.firsts], "count": np.minimum(counts, min_count)})
+
     def spelled_out(block: Block, survivors: np.ndarray) -> pa.Table:
         return _Grams.of(block, max_words).spelled_out(survivors, block["lang"])
 
@@ -77,7 +92,7 @@ def frequent_phrases(
     with workspace(docs.sparkSession) as keep:
         blocks = keep(in_blocks(texts, block_bytes, _blocks_by_language, _BLOCK))
         partitions = hash_partitions(blocks, max_words * (blocks.agg(F.sum("words")).first()[0] or 0), partition_ngrams)
-        question = Question({"name": "<u4", "count": "<u4"}, entries, may_be_frequent)
+        question = Question({"name": "<u4", "count": "<u4"}, entries, may_be_frequent, added_up)
         counted = question.ask(blocks, partitions, spelled_out, _COUNTS).union(blocks.selectExpr("lang", "''", "words"))
         return settle(counted.groupBy(*_PHRASE).agg(*totals("count")).where(F.col("count") >= min_count))
 

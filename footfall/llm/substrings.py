@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from footfall.llm.blocks import (
     TOKEN_COLUMNS,
     Block,
+    Combined,
     Entries,
     Question,
     Runs,
@@ -173,6 +174,9 @@ def _repeated_fragments(blocks: DataFrame, length: int, shortest: int, partition
         runs = Runs.of(partition["name"].astype(np.uint64) << np.uint64(32))
         return runs.by_position(runs.sizes > 1)
 
+    def one_of_each(gathered: Entries, runs: Runs) -> Combined:
+        return Combined({"name": gathered["name"][runs.firsts]}, settled=runs.by_position(runs.sizes > 1))
+
     def narrowed(block: Block, elsewhere: np.ndarray) -> pa.Table:
         fragments = _Fragments.of(block)
         offsets, _, runs = fragments.windows(length)
@@ -184,7 +188,7 @@ def _repeated_fragments(blocks: DataFrame, length: int, shortest: int, partition
         survivors = fragments.cut_to(offsets[heads], np.diff(heads, append=len(offsets)) + length - 1, shortest)
         return pa.Table.from_pylist(survivors.rows(block["block"]), _BLOCK)
 
-    return Question({"name": "<u4"}, entries, occurs_elsewhere).ask(blocks, partitions, narrowed, _BLOCK)
+    return Question({"name": "<u4"}, entries, occurs_elsewhere, one_of_each).ask(blocks, partitions, narrowed, _BLOCK)
 
 
 def _later_windows(blocks: DataFrame, length: int, partitions: int) -> DataFrame:
@@ -207,12 +211,17 @@ def _later_windows(blocks: DataFrame, length: int, partitions: int) -> DataFrame
         later[order] = occurrence > np.maximum.accumulate(occurrence * changes(partition["name"][order]))
         return later
 
+    def earliest_of_each(gathered: Entries, runs: Runs) -> Combined:
+        earliest = {field: gathered[field][runs.firsts] for field in _OCCURRENCE}
+        differences = [gathered[field] != runs.by_position(values) for field, values in earliest.items()]
+        return Combined(earliest, settled=np.any(differences, axis=0))
+
     def spans(block: Block, preceded: np.ndarray) -> pa.Table:
         fragments = _Fragments.of(block)
         offsets, _, runs = fragments.windows(length)
         return _covered(fragments.locate(np.delete(offsets, np.delete(runs.firsts, preceded))), length)
 
-    return Question(_OCCURRENCE, entries, has_earlier).ask(blocks, partitions, spans, _REMOVALS)
+    return Question(_OCCURRENCE, entries, has_earlier, earliest_of_each).ask(blocks, partitions, spans, _REMOVALS)
 
 
 def _covered(windows: np.ndarray, length: int) -> pa.Table:

@@ -6,37 +6,57 @@ import numpy as np
 import pyarrow as pa
 
 from footfall.llm import blocks
-from footfall.llm.blocks import Question
+from footfall.llm.blocks import Combined, Question
 from footfall.llm.frames import prepare_workers
 from tests.comparing import rows_of
 
-BLOCKS, ENTRIES, PARTITIONS = 60, 200, 400
+BLOCKS, NAMES, PARTITIONS = 60, 30_000, 400
 SHARED = pa.schema({"block": pa.int64(), "entry": pa.int64()})
 
 
-def test_relays_give_the_same_answers_in_far_fewer_parcels(spark, monkeypatch):
+def parcels_by_route(spark, monkeypatch, names_of):
+    """Check that blocks learn which of their names occur elsewhere; gives the direct and the relayed parcels."""
+
     def entries(block):
-        drawn = np.random.default_rng(block["block"]).choice(30_000, ENTRIES, replace=False)
-        hashes = np.sort(drawn).astype(np.uint64) * np.uint64(2**64 // 30_000)
+        hashes = np.sort(names_of(block["block"])).astype(np.uint64) * np.uint64(2**64 // NAMES)
         return hashes, {"name": hashes}
 
     def occurs_elsewhere(partition):
         _, names, counts = np.unique(partition["name"], return_inverse=True, return_counts=True)
         return counts[names] > 1
 
+    def one_of_each(gathered, runs):
+        return Combined({"name": gathered["name"][runs.firsts]}, settled=runs.by_position(runs.sizes > 1))
+
     def listed(block, numbers):
         return pa.table([np.full(len(numbers), block["block"]), numbers], schema=SHARED)
 
+    def recording(question, sent):
+        parcels.append(rows_of(sent, "partition", "size"))
+        return answered(question, sent)
+
     answered, parcels = Question._answered, []
-    monkeypatch.setattr(Question, "_answered", lambda self, sent: parcels.append(sent.count()) or answered(self, sent))
+    monkeypatch.setattr(Question, "_answered", recording)
     names = [entries({"block": block})[0].tolist() for block in range(BLOCKS)]
     counts = Counter(name for held in names for name in held)
     expected = [(block, at) for block, held in enumerate(names) for at, name in enumerate(held) if counts[name] > 1]
 
     prepare_workers(spark)
-    question = Question({"name": "<u8"}, entries, occurs_elsewhere)
+    question = Question({"name": "<u8"}, entries, occurs_elsewhere, one_of_each)
     for direct_partitions in (PARTITIONS, PARTITIONS - 1):
         monkeypatch.setattr(blocks, "DIRECT_PARTITIONS", direct_partitions)
         assert rows_of(question.ask(spark.range(BLOCKS).toDF("block"), PARTITIONS, listed, SHARED)) == expected
-    direct, relayed = parcels
-    assert relayed < direct / 5
+    return parcels
+
+
+def test_relays_give_the_same_answers_in_far_fewer_parcels(spark, monkeypatch):
+    def drawn(block):
+        return np.random.default_rng(block).choice(NAMES, 200, replace=False)
+
+    direct, relayed = parcels_by_route(spark, monkeypatch, drawn)
+    assert len(relayed) < len(direct) / 5
+
+
+def test_a_name_that_every_block_holds_reaches_its_partition_once_per_relay(spark, monkeypatch):
+    routes = parcels_by_route(spark, monkeypatch, lambda block: [0, 100 + 400 * block])
+    assert [sum(size for partition, size in parcels if partition == 0) for parcels in routes] == [BLOCKS, 3]
