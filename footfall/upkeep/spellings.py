@@ -28,10 +28,10 @@ def spelling_map(log: DataFrame, min_length: int = 4, min_ratio: int = 5) -> Dat
     nearest = _heaviest_neighbours(forms.where(f"length(form) >= {min_length:d}"), min_ratio)
     corrections = (
         lookup_join(nearest, forms.toDF("spelling", "spelling_searches", "best_place"), ["best_place"], keep=stage)
-        .join(forms, "place", "right")
+        .join(forms.hint("merge"), "place", "right")
         .selectExpr("*", f"spelling_searches >= {min_ratio:d} * weight AS is_corrected")
     )
-    return keywords.join(corrections, "form").selectExpr(
+    return keywords.join(corrections.hint("merge"), "form").selectExpr(
         *keywords.columns,
         "IF(is_corrected, spelling, form) AS spelling",
         "IF(is_corrected, spelling_searches, weight) AS spelling_searches",
@@ -51,7 +51,9 @@ def _heaviest_neighbours(forms: DataFrame, min_ratio: int) -> DataFrame:
     doubtful = lookup_join(forms, stage(in_reach), ["digits", "letters"], "left_semi", spread="place")
 
     filed = stage(_patterns(heavy).groupBy(*_PATTERN).agg(*named(best_place="min(place)")))
-    return _patterns(doubtful).join(filed, _PATTERN).groupBy("place").agg(*named(best_place="min(best_place)"))
+    # Spark takes the patterns to be as small as their forms, and would broadcast three rows for every code point.
+    found = _patterns(doubtful).join(filed.hint("merge"), _PATTERN)
+    return found.groupBy("place").agg(*named(best_place="min(best_place)"))
 
 
 def _patterns(forms: DataFrame) -> DataFrame:
