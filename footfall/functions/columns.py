@@ -26,6 +26,11 @@ def evaluated_once(expression: str) -> str:
     return f"explode(array({expression}))"
 
 
+def row_hash(columns: Iterable[str]) -> str:
+    """A 64-bit hash of some columns. A hash skips nulls, so it is also told which columns hold them."""
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"
+
+
 def over(by: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """The ``OVER`` clause of a window function."""
     partition = f"PARTITION BY {', '.join(by)}" if by else ""

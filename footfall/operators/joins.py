@@ -8,12 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.sources.staging import Keep
+from footfall.functions.columns import named
+from footfall.sources.staging import Keep, stage
 
 _SAMPLE_SHARE = 0.01
 # A key that the sample holds no more often than this has too few rows to matter.
 _CHANCE_SIGHTINGS = 5
 _LITERAL_BYTES = 8 << 20
+_SIEVE_WORDS = 1 << 19
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -64,6 +66,20 @@ def lookup_join(
     return salted.join(with_every_salt(lookup, ways), [*on, "salt"], how).drop("salt")
 
 
+def sift(rows: DataFrame, hashes: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without a shuffle, into those whose 64-bit hash ``on`` may be among ``hashes``, and the rest.
+
+    Each of the hashes sets three bits in a table of bounded size, which is broadcast. The first part holds every
+    match, and the more other rows the fuller that table is, so it still needs an exact comparison.
+    """
+    word = f"pmod({on}, {_SIEVE_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({on}, {shift}) & 63))" for shift in (40, 46, 52))
+    sieve = stage(hashes.groupBy(*named(sieve_word=word)).agg(*named(sieve_bits=f"bit_or({bits})")))
+    tested = rows.selectExpr("*", f"{word} AS sieve_word").join(F.broadcast(sieve), "sieve_word", "left")
+    passes = f"(({bits}) & ~coalesce(sieve_bits, 0L)) = 0"
+    return tested.where(passes).select(rows.columns), tested.where(f"({passes}) IS NOT TRUE").select(rows.columns)
+
+
 def hot_key_ways(rows: DataFrame, on: Sequence[str]) -> str | None:
     """An expression for the number of pieces that a key of ``rows`` should be split in; ``None`` if none is hot."""
     entries = ", ".join(f"{key}L, {count}" for key, count in _hot_keys(rows, on).items())

@@ -14,7 +14,7 @@ from footfall.functions.columns import totals
 from footfall.functions.kinds import HAS_SESSION, IS_CLICK, IS_ORDER, IS_PAYMENT
 from footfall.operators import categories, cohorts, distribution, sampling
 from footfall.operators.actions import typed
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import estimated_bytes, lookup_join
 from footfall.operators.tasks import TaskBatch, task_batches
 from footfall.sources import results
 from footfall.sources.results import TaskTable
@@ -35,6 +35,9 @@ class ReportSettings:
 
 DEFAULT_SETTINGS = ReportSettings()
 
+# A fetched row is repeated for every task and category that chose its session, so a Spark task takes only a few.
+_FETCHED_BYTES_PER_TASK = 256 << 10
+
 
 def _computed_once(compute: Callable[[Analysis], DataFrame]) -> property:
     """A property that is computed on first use. Threads that ask meanwhile wait for it."""
@@ -170,7 +173,9 @@ class Analysis:
         if self._wanted(results.TOP_DETAILS):
             chosen = chosen.union(self.top_sessions.select("session_id"))
         rows = lookup_join(self.tasks.in_range(self.shop.log), chosen, ["session_id"], "left_semi")
-        return self.keep(rows.selectExpr(*self.shop.log.columns))
+        fetched = self.keep(rows.selectExpr(*self.shop.log.columns))
+        pieces = estimated_bytes(fetched) // _FETCHED_BYTES_PER_TASK
+        return fetched.repartition(pieces, "session_id", "action_time") if pieces > 1 else fetched
 
     def _stage_per_task(self, frame: DataFrame, rows_per_task: int) -> DataFrame:
         return stage(frame, max_rows=rows_per_task * len(self.tasks.ids))

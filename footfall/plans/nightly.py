@@ -20,8 +20,9 @@ from footfall.sources.folders import Folder, OwnFolder, scratch_folder
 from footfall.sources.listing import fingerprint
 from footfall.sources.results import ResultStore
 from footfall.sources.shop import Shop, read_table
+from footfall.sources.sizing import bounded_tasks
 from footfall.sources.staging import staged
-from footfall.sources.tables import create_table, stored_rows
+from footfall.sources.tables import COMPACT, create_table, stored_rows
 from footfall.sources.versioned import Ledger
 from footfall.streaming.feed import RECEIPT_DATE, decode
 from footfall.upkeep import accounts, quality
@@ -86,12 +87,13 @@ class NightlyRefresh:
             self._journal.record(inputs=inputs, edition=f"edition-{uuid.uuid4().hex}", places={}, figures={})
 
         shop = Shop.in_folder(self._spark, self._data_dir)
-        self._stage(["landed", "rejected"], self._land, shop)
-        self._stage(["distinct"], self._drop_copies, shop)
-        self._stage(["tables"], self._update_accounts, shop)
-        refreshed = Shop.in_folder(self._spark, self._place("tables").path).with_tasks(shop.tasks)
-        # The queue keeps a journal of its own, by batch of tasks.
-        outcomes = runs.run_queue(refreshed, ResultStore(self._edition / "results"))
+        with bounded_tasks(shop.log):
+            self._stage(["landed", "rejected"], self._land, shop)
+            self._stage(["distinct"], self._drop_copies, shop)
+            self._stage(["tables"], self._update_accounts, shop)
+            refreshed = Shop.in_folder(self._spark, self._place("tables").path).with_tasks(shop.tasks)
+            # The queue keeps a journal of its own, by batch of tasks.
+            outcomes = runs.run_queue(refreshed, ResultStore(self._edition / "results"))
 
         self._verify(shop, refreshed, outcomes)
         published.record(**self._journal.note)
@@ -101,14 +103,14 @@ class NightlyRefresh:
         return Edition(self._folder)
 
     def _land(self, shop: Shop, landed: Folder, rejected: Folder) -> dict[str, int]:
-        with staged(decode(shop.feed.distinct())) as messages:
+        with staged(decode(shop.feed.distinct()), COMPACT) as messages:
             create_table(messages.where("reason IS NOT NULL").select(*_REJECTED), rejected)
             actions = messages.where("reason IS NULL").select(*named(date=RECEIPT_DATE), *schemas.ACTION_COLUMNS)
-            return {"landed_rows": create_table(actions, landed).count()}
+            return {"landed_rows": create_table(actions, landed, codec=COMPACT).count()}
 
     def _drop_copies(self, shop: Shop, place: Folder) -> dict[str, int]:
         arrived = shop.log.unionByName(stored_rows(self._place("landed"), _LOG))
-        distinct = create_table(quality.without_copies(arrived, copies="count(*) - 1"), place)
+        distinct = create_table(quality.without_copies(arrived, counted=True), place, codec=COMPACT)
         return distinct.select(*named(copy_rows="coalesce(sum(copies), 0)")).first().asDict()
 
     def _update_accounts(self, shop: Shop, place: Folder) -> dict[str, int]:

@@ -40,14 +40,14 @@ def stage(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Keep]:
+def workspace(spark: SparkSession, codec: str | None = None) -> Iterator[Keep]:
     """Gives a function like ``stage``, whose tables are removed when the block ends."""
     with scratch_folder(spark) as folder:
-        yield lambda frame: create_table(frame, folder / uuid.uuid4().hex)
+        yield lambda frame: create_table(frame, folder / uuid.uuid4().hex, codec=codec)
 
 
 @contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
+def staged(frame: DataFrame, codec: str | None = None) -> Iterator[DataFrame]:
     """``stage`` for the length of a block, so that a stream that runs for months leaves nothing behind."""
-    with workspace(frame.sparkSession) as keep:
+    with workspace(frame.sparkSession, codec) as keep:
         yield keep(frame)

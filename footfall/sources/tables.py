@@ -12,10 +12,13 @@ from pyspark.sql.types import StructType
 from footfall.sources.folders import Folder
 from footfall.sources.schemas import ddl
 
+# The codec for large tables that are mostly session ids. Spark's default cannot shorten random text, and this one can.
+COMPACT = "zstd"
 
-def create_table(rows: DataFrame, folder: Folder, *partitions: str) -> DataFrame:
+
+def create_table(rows: DataFrame, folder: Folder, *partitions: str, codec: str | None = None) -> DataFrame:
     """Write a new table and return its rows as stored. An existing folder is refused, so no input can be lost."""
-    rows.write.partitionBy(list(partitions)).parquet(folder.path)
+    rows.write.partitionBy(list(partitions)).parquet(folder.path, compression=codec)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 

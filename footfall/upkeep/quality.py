@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from footfall.functions.clock import day_of
-from footfall.functions.columns import named, over
+from footfall.functions.columns import named, over, row_hash
 from footfall.functions.kinds import DISTINCT_SESSIONS, HAS_SESSION, HAS_USER, LOAD_DATE
 from footfall.functions.parsing import id_list, valid_date, valid_time
 from footfall.operators.actions import ID_LISTS, timed
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import lookup_join, sift
 from footfall.sources.folders import Folder
 from footfall.sources.schemas import ACTION_COLUMNS, LOG
 from footfall.sources.shop import table_in
+from footfall.sources.sizing import bounded_tasks
 from footfall.sources.tables import create_exact_log, create_log
 
 # The faults that send a raw row to the quarantine.
@@ -49,14 +50,20 @@ def audit(log: DataFrame, users: DataFrame, folder: Folder) -> DataFrame:
     )
 
 
-def without_copies(log: DataFrame, **measures: str) -> DataFrame:
-    """One row for all that are equal but for their date, with the smallest date and further ``measures`` of them.
+def without_copies(log: DataFrame, counted: bool = False) -> DataFrame:
+    """One row for all that are equal but for their date, with the smallest date; if ``counted``, with its ``copies``.
 
-    Copies merge before the shuffle.
+    Of most rows only a hash is shuffled. Those whose hash may occur twice are compared in full, so equal hashes never
+    merge different rows. Copies merge before the shuffle.
     """
+    hashed = log.selectExpr("*", f"{row_hash(ACTION_COLUMNS)} AS action_hash")
+    with bounded_tasks(log):
+        doubtful, single = sift(hashed, hashed.groupBy("action_hash").count().where("count > 1"), "action_hash")
     # Leading with the session id lets most comparisons end at the first column.
     identity = dict.fromkeys(["session_id", *ACTION_COLUMNS])
-    return log.groupBy(*identity).agg(*named(date="min(date)", **measures)).select(*log.columns, *measures)
+    merged = doubtful.groupBy(*identity).agg(*named(date="min(date)", copies="count(*) - 1"))
+    rows = single.select(*log.columns, *named(copies="0L")).unionByName(merged.hint("rebalance", "date"))
+    return rows if counted else rows.drop("copies")
 
 
 def deduplicate(log: DataFrame, folder: Folder) -> DataFrame:

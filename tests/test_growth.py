@@ -5,8 +5,11 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from footfall.plans import analysis
+from footfall.sources import sizing
 from footfall.sources.schemas import LOG
 from footfall.sources.shop import Shop, table_path
+from footfall.upkeep import quality
 from footfall.upkeep.spellings import spelling_map
 from tests import comparing
 from tests.shops import action, write_rows
@@ -48,3 +51,63 @@ def test_edit_patterns_are_never_broadcast(shop):
     plan = spellings._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line and "head#" in line]
     assert joins and not any("Broadcast" in join for join in joins)
+
+
+@pytest.fixture
+def one_large_task(settings, monkeypatch):
+    """A session that would give the whole log to one task, which is many times the share that a task should have."""
+    settings("spark.sql.files.minPartitionNum", 1)
+    settings("spark.sql.shuffle.partitions", 1)
+    monkeypatch.setattr(sizing, "TASK_BYTES", 4096)
+
+
+def measure_calls(monkeypatch, module, name, measure) -> list:
+    """A list that gains the ``measure`` of the first argument whenever ``module.name`` is called."""
+    original, found = getattr(module, name), []
+
+    def measured(frame, *arguments, **options):
+        found.append(measure(frame))
+        return original(frame, *arguments, **options)
+
+    monkeypatch.setattr(module, name, measured)
+    return found
+
+
+def rows_shuffled(frame) -> int:
+    """How many rows all shuffles of a frame write, in a session without adaptive execution."""
+
+    def below(node):
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
+def test_only_rows_that_may_be_copies_are_shuffled_whole(shop, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    distinct = quality.without_copies(shop.log.union(shop.log.where("session_id = 's7'")))
+    assert rows_shuffled(distinct) < ROWS / 20
+    assert comparing.rows_of(distinct) == comparing.rows_of(shop.log)
+
+
+def test_equal_hashes_merge_no_different_rows(shop, monkeypatch):
+    monkeypatch.setattr(quality, "row_hash", lambda columns: "xxhash64(user_id % 2)")
+    distinct = quality.without_copies(shop.log.union(shop.log.where("session_id = 's7'")), counted=True)
+    assert comparing.rows_of(distinct, "count(*)", "sum(copies)") == [(ROWS, 20)]
+
+
+def test_bounding_tasks_leaves_the_settings_as_they_were(spark, shop, settings, one_large_task):
+    settings("spark.sql.files.maxPartitionBytes", "1g")
+    before = spark.conf.getAll
+    with pytest.raises(RuntimeError), sizing.bounded_tasks(shop.log):
+        assert comparing.largest_share(shop.log) == 1 / FILES
+        raise RuntimeError
+    assert spark.conf.getAll == before
+
+
+def test_fetched_rows_are_dealt_out_before_they_are_repeated(shop, one_large_task, monkeypatch):
+    monkeypatch.setattr(analysis, "_FETCHED_BYTES_PER_TASK", 512)
+    (run,) = analysis.analyses(shop)
+    assert comparing.largest_share(run.top_details()) < 1 / 3
+    assert run.top_details().count() == 20 * run.top_sessions.count()
