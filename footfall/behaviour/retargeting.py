@@ -10,6 +10,7 @@ from footfall.functions.kinds import HAS_SESSION, HAS_USER
 from footfall.operators.actions import timed
 from footfall.operators.joins import lookup_join
 from footfall.operators.ranking import rank_in_groups
+from footfall.sources.sizing import bounded_tasks
 from footfall.sources.staging import stage
 
 _INTEREST = ["user_id", "product_id"]
@@ -18,15 +19,24 @@ _INTEREST = ["user_id", "product_id"]
 def unbought_favourites(actions: DataFrame, accounts: DataFrame, min_sessions: int = 2) -> DataFrame:
     """For each of the ``accounts``, the products that it clicked in ``min_sessions`` sessions since last buying them.
 
-    Looks are held against one time per user and product, that of the last order or payment.
+    A longer log is dealt to more tasks, so each sorts and counts a bounded number of looks.
     """
+    with bounded_tasks(actions):
+        interests = _open_interests(actions).where(f"sessions >= {min_sessions:d}")
+        wanted = stage(lookup_join(interests, accounts, ["user_id"], "left_semi", keep=stage, spread="product_id"))
+        ranked = rank_in_groups(wanted, ["user_id"], ["sessions DESC", "last_look DESC", "product_id"], "product_rank")
+    return ranked.select("user_id", "product_rank", "product_id", "sessions", "first_look", "last_look")
+
+
+def _open_interests(actions: DataFrame) -> DataFrame:
+    """Per user and product, the looks since one time: that of the last order or payment."""
     articles = "concat(coalesce(order_product_ids, array()), coalesce(pay_product_ids, array()))"
     bought = timed(actions.selectExpr("user_id", "action_time", f"explode({articles}) AS product_id"), HAS_USER)
     last_bought = stage(bought.groupBy(*_INTEREST).agg(*named(bought_at="max(moment)")))
 
     looks = actions.where(f"{HAS_USER} AND {HAS_SESSION} AND click_product_id IS NOT NULL")
     looks = looks.selectExpr("user_id", "click_product_id AS product_id", "session_id", "action_time")
-    interests = (
+    return (
         lookup_join(timed(looks), last_bought, _INTEREST, "left", skew_like=looks, spread="session_id")
         .where("bought_at IS NULL OR moment > bought_at")
         .groupBy(*_INTEREST)
@@ -37,8 +47,4 @@ def unbought_favourites(actions: DataFrame, accounts: DataFrame, min_sessions: i
                 last_look=time_of("max(moment)"),
             )
         )
-        .where(f"sessions >= {min_sessions:d}")
     )
-    wanted = stage(lookup_join(interests, accounts, ["user_id"], "left_semi", keep=stage, spread="product_id"))
-    ranked = rank_in_groups(wanted, ["user_id"], ["sessions DESC", "last_look DESC", "product_id"], "product_rank")
-    return ranked.select("user_id", "product_rank", "product_id", "sessions", "first_look", "last_look")

@@ -5,6 +5,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from footfall.behaviour import history, retargeting
 from footfall.plans import analysis
 from footfall.sources import sizing
 from footfall.sources.schemas import LOG
@@ -111,3 +112,10 @@ def test_fetched_rows_are_dealt_out_before_they_are_repeated(shop, one_large_tas
     (run,) = analysis.analyses(shop)
     assert comparing.largest_share(run.top_details()) < 1 / 3
     assert run.top_details().count() == 20 * run.top_sessions.count()
+
+
+def test_looks_are_counted_by_as_many_tasks_as_the_log_needs(shop, one_large_task, monkeypatch):
+    shares = measure_calls(monkeypatch, retargeting, "lookup_join", comparing.largest_share)
+    favourites = retargeting.unbought_favourites(shop.actions, shop.users.select("user_id"))
+    assert comparing.rows_of(favourites, "count(*)", "max(product_rank)", "min(sessions)") == [(750, 5, 2)]
+    assert max(shares) < 1 / 3
