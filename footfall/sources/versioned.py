@@ -64,6 +64,7 @@ class VersionedTable:
         fan_in: int = 8,
         clustered_by: str | None = None,
         deleted_if: str = "false",
+        codec: str | None = None,
     ):
         """Readers of a few keys can skip most of the table in one of two ways.
 
@@ -81,6 +82,7 @@ class VersionedTable:
         self._clustered_by = clustered_by
         self._is_live = f"({deleted_if}) IS NOT TRUE"
         self._fan_in = fan_in
+        self._codec = codec
         self._ledger = Ledger(folder / "_ledger")
         self._written: dict[str, OwnFolder] = {}
 
@@ -142,7 +144,7 @@ class VersionedTable:
         if self._clustered_by:
             self._write_indexed(update, part)
         else:
-            update.write.parquet(part.path)
+            update.write.parquet(part.path, compression=self._codec)
         self._ledger.record(parts={**kept, part.name: level}, progress=progress)
         if len(kept) < len(before):
             for name in self._written.keys() - before.keys():
@@ -160,7 +162,7 @@ class VersionedTable:
 
     def _write_indexed(self, rows: DataFrame, part: Folder) -> None:
         writer = rows.orderBy(self._clustered_by, *self._key).write
-        writer.option("maxRecordsPerFile", ROWS_PER_INDEXED_FILE).parquet(part.path)
+        writer.option("maxRecordsPerFile", ROWS_PER_INDEXED_FILE).parquet(part.path, compression=self._codec)
         entry = named(key_hash=self._key_hash, file=f"concat('{part.name}/', _metadata.file_name)")
         LookupTable.write(self._stored([part.name]).select(*entry), ["key_hash"], part / _KEY_INDEX)
 

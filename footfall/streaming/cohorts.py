@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import named, totals
+from footfall.functions.columns import named, over, totals
 from footfall.functions.kinds import HAS_SESSION, KIND_COUNTS
 from footfall.operators.cohorts import IS_MEMBER, screen_parts, session_parts
 from footfall.operators.ranking import top_rows
@@ -62,12 +62,19 @@ class StandingTasks(LiveTable):
     def _before_and_after(self, changed: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
         """All parts of the sessions that a batch changed, as they were and as they are."""
         sessions = changed.where("period IS NULL").select("session_id", "first_seen")
-        before = keep(self._parts.read(sessions))
-        arrived = changed.where("period IS NOT NULL").drop("first_seen").join(sessions, "session_id")
-        both = arrived.unionByName(before.select(arrived.columns))
+        before = keep(self._parts.read(keep(self._without_newcomers(sessions))))
+        first_seen = f"max(IF(period IS NULL, first_seen, NULL)) {over(['session_id'])}"
+        both = changed.unionByName(before.select(changed.columns))
+        both = both.withColumn("first_seen", F.expr(first_seen)).where("period IS NOT NULL")
         # A part only grows, so its state with more rows is the newer one.
         return before, keep(top_rows(both, self._key, ["step_length DESC"], 1, "age").drop("age"))
 
+    def _without_newcomers(self, sessions: DataFrame) -> DataFrame:
+        """The sessions that may have stored parts. Most of a batch's are new, and the others seldom need a shuffle."""
+        (latest,) = sessions.selectExpr("coalesce(max(first_seen), 0)").first()
+        is_new = self._parts.keys_where(f"first_seen = {latest:d}L").isEmpty()
+        return sessions.where(f"first_seen < {latest:d}L") if is_new else sessions
+
 
 class LiveCohorts(StandingTasks):
     """The size and activity of each task's cohort.

@@ -36,6 +36,9 @@ class LiveTable(ABC):
     with the rows of a key. It is kept on disk, in RocksDB, unless the session names another state store.
     """
 
+    # How batches and stored tables are compressed, if not as the session says.
+    CODEC: str | None = None
+
     def __init__(self, folder: Folder):
         self.folder = folder
 
@@ -65,13 +68,13 @@ class LiveTable(ABC):
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The state only advances when the whole batch is computed, even if the tables took it before a stop.
-        with staged(batch) as changed:
+        with staged(batch, self.CODEC) as changed:
             self.apply(changed, batch_id)
 
     def _table(
         self, name: str, columns: Mapping[str, str], key: Sequence[str], sorted_by: str | None = None
     ) -> VersionedTable:
-        return VersionedTable(self.folder / name, columns, key, sorted_by)
+        return VersionedTable(self.folder / name, columns, key, sorted_by, codec=self.CODEC)
 
 
 def upsert_once(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:

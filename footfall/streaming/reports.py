@@ -13,6 +13,7 @@ from footfall.operators.sessions import FROM_ACTIONS
 from footfall.operators.tasks import TaskBatch
 from footfall.sources.folders import Folder
 from footfall.sources.staging import Keep, workspace
+from footfall.sources.tables import COMPACT
 from footfall.streaming.cohorts import StandingTasks
 from footfall.streaming.live import FIRST_SEEN, upsert_once
 
@@ -35,6 +36,8 @@ class LiveReports(StandingTasks):
     batch. Only when a leader leaves its cohort is a successor sought, among the stored clicks of that one category.
     """
 
+    CODEC = COMPACT
+
     def __init__(self, folder: Folder, tasks: TaskBatch, users: DataFrame, limit: int = TOP_LIMIT):
         super().__init__(folder, tasks, users, {"category_id": "bigint"}, {**_COUNTS, "tasks": "array<bigint>"})
         self._limit = limit
@@ -44,18 +47,20 @@ class LiveReports(StandingTasks):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         asked_keyword = f"IF({is_among('search_keyword', self._tasks.keywords)}, search_keyword, NULL)"
-        own = ["date", "session_id", "user_id", "action_time"]
+        own = ["date", "session_id", "user_id"]
         entries = listed_categories(typed(stream), [*own, "search_keyword"]).select(
             *own,
             "kind",
             "category_id",
+            # No filter or ranking looks at times, which would take a good share of every part.
+            *named(action_time="CAST(NULL AS TIMESTAMP_NTZ)"),
             *named(search_keyword=asked_keyword, click_category_id="IF(kind = 'click', category_id, NULL)"),
         )
         parts = self._rows_in_range(entries).groupBy(*self._key)
         return parts.agg(*named(**FROM_ACTIONS, **CATEGORY_COUNTS, **FIRST_SEEN))
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        with workspace(self.folder.spark) as keep:
+        with workspace(self.folder.spark, self.CODEC) as keep:
             before, after = self._before_and_after(changed, keep)
             members = select_cohort(screen_parts(after, self._users_of(after, keep), self._tasks, keep))
             after = keep(with_memberships(after, members, "left"))
@@ -77,7 +82,9 @@ class LiveReports(StandingTasks):
         """Per cohort, category and changed session: the counts that it gains or loses, and its ``clicks_now``."""
         both = before.selectExpr("*", "-1 AS sign").unionByName(after.selectExpr("*", "1 AS sign"))
         gains = {name: f"sum(sign * {name})" for name in CATEGORY_COUNTS}
-        touched = per_task(both.where("category_id IS NOT NULL"), self._tasks).groupBy(*_SESSION)
+        # A session's parts meet before they are repeated for its tasks, so the repeats are never shuffled.
+        parts = both.where("category_id IS NOT NULL AND tasks IS NOT NULL").repartition("session_id")
+        touched = per_task(parts, self._tasks).groupBy(*_SESSION)
         return touched.agg(*named(**gains, clicks_now="sum(IF(sign > 0, click_count, 0))"))
 
     def _standings(self, moves: DataFrame, keep: Keep) -> DataFrame:
@@ -98,7 +105,8 @@ class LiveReports(StandingTasks):
             clicks = self._clicks.stretches(vacated).where("clicks_now > 0")
             rivals = lookup_join(clicks, vacated, _CATEGORY, "left_semi", spread="session_id")
             earlier = earlier.union(rivals.select(*_CLICKS)).distinct()
-        unchanged = earlier.join(moves, _SESSION, "left_anti")
+        # Only a session that had clicks before this batch can be among the earlier ones.
+        unchanged = earlier.join(moves.where("clicks_now > click_count"), _SESSION, "left_anti")
         return unchanged.union(moves.where("clicks_now > 0").select(*_SESSION, "clicks_now"))
 
     def _top_categories(self) -> DataFrame:

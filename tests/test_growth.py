@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from footfall.behaviour import history, retargeting
+from footfall.operators.tasks import task_batches
 from footfall.plans import analysis
 from footfall.sources import sizing
 from footfall.sources.schemas import LOG
 from footfall.sources.shop import Shop, table_path
+from footfall.streaming.reports import LiveReports
 from footfall.upkeep import quality
 from footfall.upkeep.spellings import spelling_map
 from tests import comparing
@@ -119,3 +121,20 @@ def test_looks_are_counted_by_as_many_tasks_as_the_log_needs(shop, one_large_tas
     favourites = retargeting.unbought_favourites(shop.actions, shop.users.select("user_id"))
     assert comparing.rows_of(favourites, "count(*)", "max(product_rank)", "min(sessions)") == [(750, 5, 2)]
     assert max(shares) < 1 / 3
+
+
+def test_live_reports_shuffle_a_part_once_for_all_tasks(shop, folder, settings, without_broadcast):
+    settings("spark.sql.adaptive.enabled", "false")
+    (tasks,) = task_batches(shop.tasks)
+    reports, shuffled = LiveReports(folder, tasks, shop.users), []
+    changed = reports.changes(shop.log).localCheckpoint().coalesce(2)
+
+    def keep(frame):
+        shuffled.append(rows_shuffled(frame))
+        return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)
+
+    _, parts = reports._before_and_after(changed, keep)
+    assert sum(shuffled) <= changed.count()
+    members = parts.selectExpr("*", "sequence(0L, 9L) AS tasks")
+    moves = reports._moves(members.limit(0), members)
+    assert rows_shuffled(moves) <= parts.count() == moves.count() / len(tasks.ids)
