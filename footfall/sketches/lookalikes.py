@@ -13,6 +13,7 @@ from footfall.functions.columns import evaluated_once, named
 from footfall.functions.kinds import HAS_USER, IS_CLICK
 from footfall.operators.joins import lookup_join, shuffle_partitions
 from footfall.operators.ranking import rank_all, top_rows
+from footfall.sources.sizing import bounded_tasks
 from footfall.sources.staging import checkpoint, stage
 
 # The orders of each pass. Users who have their matches after one pass do not seek in the next.
@@ -25,14 +26,15 @@ _SIGNATURE = tuple(f"bits_{word}" for word in range(8))
 
 def find_lookalikes(actions: DataFrame, threshold: float = 0.25, limit: int = 5, min_categories: int = 3) -> DataFrame:
     """Up to ``limit`` others per user whose categories have a Jaccard ``similarity`` of at least ``threshold``."""
-    users = stage(category_sets(actions).where(f"length >= {min_categories}"))
-    found = users.limit(0).selectExpr("user_id", "user_id AS other_user_id", "0D AS similarity", "0 AS match_rank")
-    for orders in PASSES:
-        served = found.where(f"match_rank = {limit}").selectExpr("user_id", "false AS seeks")
-        candidates = neighbours(users.join(served, "user_id", "left").fillna({"seeks": True}), orders)
-        matches = _matches(candidates.where(_may_match(threshold)), users, threshold)
-        so_far = matches.unionByName(found.drop("match_rank")).distinct()
-        found = stage(top_rows(so_far, ["user_id"], ["similarity DESC", "other_user_id"], limit, "match_rank"))
+    with bounded_tasks(actions):
+        users = stage(category_sets(actions).where(f"length >= {min_categories}"))
+        found = users.limit(0).selectExpr("user_id", "user_id AS other_user_id", "0D AS similarity", "0 AS match_rank")
+        for orders in PASSES:
+            served = found.where(f"match_rank = {limit}").selectExpr("user_id", "false AS seeks")
+            candidates = neighbours(users.join(served, "user_id", "left").fillna({"seeks": True}), orders)
+            matches = _matches(candidates.where(_may_match(threshold)), users, threshold)
+            so_far = matches.unionByName(found.drop("match_rank")).distinct()
+            found = stage(top_rows(so_far, ["user_id"], ["similarity DESC", "other_user_id"], limit, "match_rank"))
     return found.select("user_id", "other_user_id", "match_rank", "similarity")
 
 
@@ -65,7 +67,9 @@ def neighbours(users: DataFrame, orders: range) -> DataFrame:
     block = f"place div {NEIGHBOURS_EACH_WAY}"
     seekers = placed.where("seeks").selectExpr("*", f"explode(sequence({block} - 1, {block} + 1)) AS block")
     others = placed.selectExpr(*(f"{name} AS other_{name}" for name in placed.columns), f"{block} AS block")
-    return seekers.join(others, "block").where(f"abs(place - other_place) BETWEEN 1 AND {NEIGHBOURS_EACH_WAY}")
+    # Stored orders take a small part of the memory that they need as rows, so their size must not lead to a broadcast.
+    side_by_side = seekers.join(others.hint("merge"), "block")
+    return side_by_side.where(f"abs(place - other_place) BETWEEN 1 AND {NEIGHBOURS_EACH_WAY}")
 
 
 def _may_match(threshold: float) -> str:

@@ -8,6 +8,7 @@ import pytest
 from footfall.behaviour import history, retargeting
 from footfall.operators.tasks import task_batches
 from footfall.plans import analysis
+from footfall.sketches import lookalikes
 from footfall.sources import sizing
 from footfall.sources.schemas import LOG
 from footfall.sources.shop import Shop, table_path
@@ -138,3 +139,9 @@ def test_live_reports_shuffle_a_part_once_for_all_tasks(shop, folder, settings,
     members = parts.selectExpr("*", "sequence(0L, 9L) AS tasks")
     moves = reports._moves(members.limit(0), members)
     assert rows_shuffled(moves) <= parts.count() == moves.count() / len(tasks.ids)
+
+
+def test_lookalikes_are_sought_by_as_many_tasks_as_the_log_needs(shop, one_large_task, monkeypatch):
+    shares = measure_calls(monkeypatch, lookalikes, "_matches", comparing.largest_share)
+    assert comparing.rows_of(lookalikes.find_lookalikes(shop.log), "count(DISTINCT user_id)") == [(150,)]
+    assert max(shares) < 1 / 3
