@@ -11,10 +11,14 @@ from pyspark.sql.types import StructType
 
 from footfall.sources.folders import Folder
 from footfall.sources.schemas import ddl
+from footfall.sources.sizing import bounded_tasks
 
 # The codec for large tables that are mostly session ids. Spark's default cannot shorten random text, and this one can.
 COMPACT = "zstd"
 
+# A log that is divided by date may have this many times the files that it needs, if that spares a shuffle.
+_SPARE_FILES = 3
+
 
 def create_table(rows: DataFrame, folder: Folder, *partitions: str, codec: str | None = None) -> DataFrame:
     """Write a new table and return its rows as stored. An existing folder is refused, so no input can be lost."""
@@ -22,12 +26,21 @@ def create_table(rows: DataFrame, folder: Folder, *partitions: str, codec: str |
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def is_scattered(log: DataFrame) -> bool:
+    """Whether most partitions of a log hold many of its dates, so that dividing it as it lies makes tiny files."""
+    with bounded_tasks(log):
+        files = log.selectExpr("date", "spark_partition_id() AS part").distinct()
+        fewest = "approx_count_distinct(part) + approx_count_distinct(date)"
+        return files.selectExpr(f"count(*) > {_SPARE_FILES} * ({fewest})").first()[0]
+
+
 def create_log(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write log rows as a new table divided by ``date``, and return them as stored.
 
     An empty date is read back as null, since a folder name cannot tell the two apart. Neither is in any task's range.
     """
-    return create_table(rows, folder, "date").select(rows.columns)
+    with bounded_tasks(rows):
+        return create_table(rows, folder, "date", codec=COMPACT).select(rows.columns)
 
 
 def create_exact_log(rows: DataFrame, folder: Folder) -> DataFrame:

@@ -14,7 +14,7 @@ from footfall.sources.folders import Folder
 from footfall.sources.schemas import ACTION_COLUMNS, LOG
 from footfall.sources.shop import table_in
 from footfall.sources.sizing import bounded_tasks
-from footfall.sources.tables import create_exact_log, create_log
+from footfall.sources.tables import create_exact_log, create_log, is_scattered
 
 # The faults that send a raw row to the quarantine.
 FAULTS = {
@@ -68,7 +68,8 @@ def without_copies(log: DataFrame, counted: bool = False) -> DataFrame:
 
 def deduplicate(log: DataFrame, folder: Folder) -> DataFrame:
     """Write the rows without copies as the log of ``folder``, and count those that each load date kept and lost."""
-    kept = create_log(without_copies(log).hint("rebalance", "date"), table_in(folder, LOG))
+    distinct = without_copies(log)
+    kept = create_log(distinct.hint("rebalance", "date") if is_scattered(log) else distinct, table_in(folder, LOG))
     return (
         log.selectExpr("date", "false AS is_kept")
         .union(kept.selectExpr("date", "true"))

@@ -145,3 +145,17 @@ def test_lookalikes_are_sought_by_as_many_tasks_as_the_log_needs(shop, one_large
     shares = measure_calls(monkeypatch, lookalikes, "_matches", comparing.largest_share)
     assert comparing.rows_of(lookalikes.find_lookalikes(shop.log), "count(DISTINCT user_id)") == [(150,)]
     assert max(shares) < 1 / 3
+
+
+def test_a_log_that_lies_by_date_is_cleaned_without_a_shuffle(shop, folder, settings):
+    settings("spark.sql.files.minPartitionNum", FILES)
+    assert comparing.rows_of(quality.deduplicate(shop.log, folder), "sum(kept_rows)") == [(ROWS,)]
+    cleaned = Shop.in_folder(folder.spark, folder.path).log
+    assert [pq.read_metadata(file).num_rows for file in cleaned.inputFiles()] == [ROWS // FILES] * FILES
+
+
+def test_a_scattered_log_is_gathered_by_date(shop, folder, settings):
+    settings("spark.sql.files.minPartitionNum", FILES)
+    scattered = shop.log.selectExpr("right(action_time, 2) AS date", "* EXCEPT (date)")
+    assert comparing.rows_of(quality.deduplicate(scattered, folder), "count(*)", "sum(kept_rows)") == [(20, ROWS)]
+    assert len(Shop.in_folder(folder.spark, folder.path).log.inputFiles()) == 20
