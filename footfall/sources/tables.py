@@ -47,8 +47,10 @@ def create_exact_log(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write log rows unchanged, empty dates included, as a new undivided table, and return them as stored.
 
     Every file is sorted by ``date``, so a date filter skips the other dates' pages, and no row has to be shuffled.
+    A task sorts only a bounded piece of the log.
     """
-    return create_table(rows.sortWithinPartitions("date"), folder)
+    with bounded_tasks(rows):
+        return create_table(rows.sortWithinPartitions("date"), folder, codec=COMPACT)
 
 
 def replace_partitions(rows: DataFrame, folder: Folder, *partitions: str) -> None:

@@ -14,6 +14,7 @@ from footfall.sources.schemas import LOG
 from footfall.sources.shop import Shop, table_path
 from footfall.streaming.reports import LiveReports
 from footfall.upkeep import quality
+from footfall.upkeep.queries import action_quality_audit, erase_closed_accounts
 from footfall.upkeep.spellings import spelling_map
 from tests import comparing
 from tests.shops import action, write_rows
@@ -159,3 +160,14 @@ def test_a_scattered_log_is_gathered_by_date(shop, folder, settings):
     scattered = shop.log.selectExpr("right(action_time, 2) AS date", "* EXCEPT (date)")
     assert comparing.rows_of(quality.deduplicate(scattered, folder), "count(*)", "sum(kept_rows)") == [(20, ROWS)]
     assert len(Shop.in_folder(folder.spark, folder.path).log.inputFiles()) == 20
+
+
+def assert_sorted_in_small_pieces(log, rows: int) -> None:
+    pieces = [pq.read_table(file, columns=["date"])["date"].to_pylist() for file in log.inputFiles()]
+    assert sum(map(len, pieces)) == rows and max(map(len, pieces)) <= ROWS / FILES
+    assert all(dates == sorted(dates) for dates in pieces)
+
+
+def test_an_erasure_sorts_the_log_in_small_pieces(spark, busy_shop, folder, one_large_task):
+    erase_closed_accounts(spark, busy_shop, folder.path)
+    assert_sorted_in_small_pieces(Shop.in_folder(spark, folder.path).log, ROWS - 40)
