@@ -171,3 +171,8 @@ def assert_sorted_in_small_pieces(log, rows: int) -> None:
 def test_an_erasure_sorts_the_log_in_small_pieces(spark, busy_shop, folder, one_large_task):
     erase_closed_accounts(spark, busy_shop, folder.path)
     assert_sorted_in_small_pieces(Shop.in_folder(spark, folder.path).log, ROWS - 40)
+
+
+def test_an_audit_sorts_the_log_in_small_pieces(spark, busy_shop, folder, one_large_task):
+    action_quality_audit(spark, busy_shop, folder.path)
+    assert_sorted_in_small_pieces(Shop.in_folder(spark, folder.path).log, ROWS)
