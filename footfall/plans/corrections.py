@@ -18,8 +18,9 @@ from footfall.sources import results, schemas
 from footfall.sources.folders import Folder, OwnFolder
 from footfall.sources.results import ResultStore
 from footfall.sources.shop import Shop, table_in
+from footfall.sources.sizing import bounded_tasks
 from footfall.sources.staging import stage, workspace
-from footfall.sources.tables import stored_rows
+from footfall.sources.tables import COMPACT, is_scattered, stored_rows
 from footfall.sources.versioned import VersionedTable, current_table, replace_table
 
 _STALE_TASKS = "stale_tasks"
@@ -89,14 +90,15 @@ class CorrectedLog:
         elif self._log.exists():
             raise FileExistsError(f"{self._log.path} holds a log that this job did not write")
         else:
-            self._add(original, original.limit(0).selectExpr("0L AS record_id"))
+            by_date = original.hint("rebalance", "date") if is_scattered(original) else original
+            self._add(by_date, original.limit(0).selectExpr("0L AS record_id"))
 
     def apply(self, records: DataFrame) -> None:
         """Add those of some distinct records that are not in the log yet."""
         with workspace(records.sparkSession) as keep:
             fresh = keep(records.join(self._records.read(records.select("record_id")), "record_id", "left_anti"))
             if not fresh.isEmpty():
-                self._add(fresh, fresh)
+                self._add(fresh.hint("rebalance", "date"), fresh)
 
     def catch_up(self, records: DataFrame, loads: int = 3) -> DataFrame:
         """Apply all records in this many loads, in the order in which they were handed in; returns the log."""
@@ -111,7 +113,8 @@ class CorrectedLog:
 
     def _add(self, rows: DataFrame, records: DataFrame) -> None:
         delivery = OwnFolder(self._incoming, "load")
-        rows.select(*_LOG_COLUMNS).hint("rebalance", "date").write.partitionBy("date").parquet(delivery.path)
+        with bounded_tasks(rows):
+            rows.select(*_LOG_COLUMNS).write.partitionBy("date").parquet(delivery.path, compression=COMPACT)
         self._records.upsert(records, progress=delivery.name)
         self._deliver()
 
@@ -124,10 +127,11 @@ def apply_backfill(shop: Shop, store: ResultStore, settings: ReportSettings = DE
 
     Returns the top categories of those tasks before and after. The stored results of other tasks are not touched.
     """
-    records = stage(shop.backfill)
-    corrected = shop.with_log(CorrectedLog(store.folder, shop.log).catch_up(records))
-    changes = (_correct(analysis, corrected, records, store) for analysis in analyses(shop, settings))
-    return reduce(DataFrame.unionByName, changes).selectExpr("*", f"{corrected.log.count()}L AS log_rows")
+    with bounded_tasks(shop.log):
+        records = stage(shop.backfill)
+        corrected = shop.with_log(CorrectedLog(store.folder, shop.log).catch_up(records))
+        changes = (_correct(analysis, corrected, records, store) for analysis in analyses(shop, settings))
+        return reduce(DataFrame.unionByName, changes).selectExpr("*", f"{corrected.log.count()}L AS log_rows")
 
 
 def _correct(analysis: Analysis, corrected: Shop, records: DataFrame, store: ResultStore) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from footfall.behaviour import history, retargeting
 from footfall.operators.tasks import task_batches
 from footfall.plans import analysis
+from footfall.plans.corrections import CorrectedLog
 from footfall.sketches import lookalikes
 from footfall.sources import sizing
 from footfall.sources.schemas import LOG
@@ -176,3 +177,10 @@ def test_an_erasure_sorts_the_log_in_small_pieces(spark, busy_shop, folder, one_
 def test_an_audit_sorts_the_log_in_small_pieces(spark, busy_shop, folder, one_large_task):
     action_quality_audit(spark, busy_shop, folder.path)
     assert_sorted_in_small_pieces(Shop.in_folder(spark, folder.path).log, ROWS)
+
+
+def test_a_log_that_lies_by_date_is_copied_without_a_shuffle(shop, folder, settings):
+    settings("spark.sql.files.minPartitionNum", FILES)
+    copy = CorrectedLog(folder, shop.log).read()
+    assert [pq.read_metadata(file).num_rows for file in copy.inputFiles()] == [ROWS // FILES] * FILES
+    assert comparing.rows_of(copy) == comparing.rows_of(shop.log)
