@@ -14,8 +14,9 @@ from footfall.operators.joins import lookup_join
 from footfall.sources import schemas
 from footfall.sources.folders import Folder, OwnFolder
 from footfall.sources.listing import files_under
+from footfall.sources.sizing import bounded_tasks
 from footfall.sources.staging import Keep, workspace
-from footfall.sources.tables import create_exact_log, create_table, literal_table
+from footfall.sources.tables import COMPACT, create_exact_log, create_table, literal_table
 from footfall.sources.versioned import Ledger
 from footfall.upkeep.accounts import inherited_sessions, join_owners, verify_erasure
 
@@ -72,9 +73,9 @@ class ArchivedLog:
         if cutoff.isoformat() <= state["cutoff"]:
             return
         move = OwnFolder(self._folder, f"before-{cutoff}")
-        with workspace(self._folder.spark) as keep:
+        with workspace(self._folder.spark) as keep, bounded_tasks(before):
             tiered = _with_tier(before, cutoff, keep).sortWithinPartitions("tier", "date")
-            tiered.write.partitionBy("tier").parquet(move.path)
+            tiered.write.partitionBy("tier").parquet(move.path, compression=COMPACT)
         staying, leaving = (
             [f"{move.name}/{tier}"] if (move / tier).exists() else [] for tier in ("tier=live", "tier=archive")
         )
@@ -92,7 +93,7 @@ class ArchivedLog:
         if not self._ledger.note:
             self.add(self._read([]), load="")
         state, erasure = self._state, OwnFolder(self._folder, "erasure")
-        with workspace(self._folder.spark) as keep:
+        with workspace(self._folder.spark) as keep, bounded_tasks(self.whole()):
             accounts, parts = keep(accounts.select("user_id").distinct()), keep(self._rows_per_file())
             inherited = keep(inherited_sessions(parts, accounts))
             owned = join_owners(parts, accounts, inherited, "inner", spread="file")

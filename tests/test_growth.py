@@ -15,6 +15,7 @@ from footfall.sources.schemas import LOG
 from footfall.sources.shop import Shop, table_path
 from footfall.streaming.reports import LiveReports
 from footfall.upkeep import quality
+from footfall.upkeep.archive import ArchivedLog
 from footfall.upkeep.queries import action_quality_audit, erase_closed_accounts
 from footfall.upkeep.spellings import spelling_map
 from tests import comparing
@@ -184,3 +185,10 @@ def test_a_log_that_lies_by_date_is_copied_without_a_shuffle(shop, folder, setti
     copy = CorrectedLog(folder, shop.log).read()
     assert [pq.read_metadata(file).num_rows for file in copy.inputFiles()] == [ROWS // FILES] * FILES
     assert comparing.rows_of(copy) == comparing.rows_of(shop.log)
+
+
+def test_retention_sorts_both_tiers_in_small_pieces(shop, folder, one_large_task):
+    log = ArchivedLog(folder, shop.log)
+    log.move_sessions_before(date(2024, 3, 4))
+    log.erase(shop.users.where("user_id % 10 = 0"))
+    assert_sorted_in_small_pieces(log.whole(), ROWS * 9 // 10)
