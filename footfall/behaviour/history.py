@@ -2,20 +2,21 @@
 
 Sessions are never joined to their users' rows, which for a shared account would be nearly all pairs. Instead each row
 changes its user's totals twice, when it enters their recent past and when it leaves it, and a session reads the
-running totals at its start.
+running totals at its start. Changes that no start lies between are added up first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from footfall.functions.clock import DAY, floor_to, moment_of
+from footfall.functions.clock import DAY, HOUR, floor_to, moment_of
 from footfall.functions.columns import named, over
 from footfall.functions.kinds import HAS_USER, IS_CLICK, IS_ORDER
 from footfall.operators.actions import timed
 from footfall.operators.joins import lookup_join
 from footfall.operators.sequences import with_running
 from footfall.operators.sessions import form_sessions
+from footfall.sources.sizing import bounded_tasks
 from footfall.sources.staging import stage, workspace
 
 _COUNTS = ("week_clicks", "week_orders", "week_sessions", "week_categories")
@@ -28,7 +29,7 @@ def history_at_start(actions: DataFrame, window: int = 7 * DAY) -> DataFrame:
     These are the seconds since their latest action and their latest order, null without one, and their clicks, orders,
     distinct sessions and distinct clicked categories of the last ``window`` seconds, all exact.
     """
-    with workspace(actions.sparkSession) as keep:
+    with workspace(actions.sparkSession) as keep, bounded_tasks(actions):
         sessions = form_sessions(actions).where(f"{HAS_USER} AND start_time IS NOT NULL")
         starts = keep(sessions.select("session_id", "user_id", "start_time", *named(moment=moment_of("start_time"))))
         own = timed(actions, HAS_USER)
@@ -36,10 +37,8 @@ def history_at_start(actions: DataFrame, window: int = 7 * DAY) -> DataFrame:
             starts.selectExpr("user_id", "moment", "true AS is_start")
             .unionByName(_row_changes(own, window), allowMissingColumns=True)
             .unionByName(_distinct_changes(own, window), allowMissingColumns=True)
-            .groupBy("user_id", "moment")
-            .agg(*named(is_start="bool_or(is_start)", **{name: f"{how}({name})" for name, how in _TOTALS.items()}))
         )
-        states = keep(with_running(keep(changes), ["user_id"], **_TOTALS).where("is_start"))
+        states = keep(with_running(keep(_gathered(changes)), ["user_id"], **_TOTALS).where("is_start"))
         return stage(
             lookup_join(starts, states, ["user_id", "moment"], spread="session_id").select(
                 "session_id",
@@ -51,6 +50,24 @@ def history_at_start(actions: DataFrame, window: int = 7 * DAY) -> DataFrame:
         )
 
 
+def _gathered(changes: DataFrame) -> DataFrame:
+    """A user's changes added up at their next start or, if the hour holds none, at its last second.
+
+    Single changes cross only this one shuffle. However busy an account is, at most one row per second is sorted.
+    """
+    hour = ["user_id", "hour"]
+    sums = {"is_start": "bool_or(is_start)"} | {name: f"{how}({name})" for name, how in _TOTALS.items()}
+    times = {
+        "last_action": "max(IF(enters, moment - 1, NULL))",
+        "last_order": "max(IF(week_orders > 0, moment - 1, NULL))",
+    }
+    hourly = changes.select("*", *named(hour=floor_to("moment", HOUR))).repartition(*hour)
+    seconds = hourly.groupBy(*hour, "moment").agg(*named(**sums | times))
+    next_start = f"min(IF(is_start, moment, NULL)) {over(hour, ['moment DESC'], 'ROWS UNBOUNDED PRECEDING')}"
+    due = seconds.selectExpr("* EXCEPT (moment)", f"coalesce({next_start}, hour + {HOUR - 1}) AS moment")
+    return due.groupBy(*hour, "moment").agg(*named(**sums)).drop("hour")
+
+
 def _row_changes(rows: DataFrame, window: int) -> DataFrame:
     """What each row adds to the totals a second after it happened, and takes away ``window`` seconds later."""
     signs = f"IF({IS_CLICK} OR {IS_ORDER}, array(1, -1), array(1))"
@@ -58,8 +75,7 @@ def _row_changes(rows: DataFrame, window: int) -> DataFrame:
         "user_id",
         *named(
             moment=f"acted + 1 + IF(sign > 0, 0, {window:d})",
-            last_action="acted",
-            last_order=f"IF({IS_ORDER}, acted, NULL)",
+            enters="sign > 0",
             week_clicks=f"IF({IS_CLICK}, sign, 0)",
             week_orders=f"IF({IS_ORDER}, sign, 0)",
         ),

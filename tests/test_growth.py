@@ -192,3 +192,10 @@ def test_retention_sorts_both_tiers_in_small_pieces(shop, folder, one_large_task
     log.move_sessions_before(date(2024, 3, 4))
     log.erase(shop.users.where("user_id % 10 = 0"))
     assert_sorted_in_small_pieces(log.whole(), ROWS * 9 // 10)
+
+
+def test_changes_between_two_starts_travel_on_as_one_row(shop, monkeypatch):
+    sizes = measure_calls(monkeypatch, history, "with_running", lambda changes: changes.count())
+    returning = history.history_at_start(shop.actions).where("week_sessions = 1")
+    assert comparing.rows_of(returning, "week_clicks", "week_categories") == [(20, 5)] * 150
+    assert sizes[0] < ROWS / 5
