@@ -199,3 +199,10 @@ def test_changes_between_two_starts_travel_on_as_one_row(shop, monkeypatch):
     returning = history.history_at_start(shop.actions).where("week_sessions = 1")
     assert comparing.rows_of(returning, "week_clicks", "week_categories") == [(20, 5)] * 150
     assert sizes[0] < ROWS / 5
+
+
+def test_a_move_to_the_archive_sorts_the_log_in_small_pieces(shop, folder, one_large_task):
+    log = ArchivedLog(folder, shop.log)
+    log.move_sessions_before(date(2024, 3, 4))
+    assert_sorted_in_small_pieces(log.live(), ROWS // 2)
+    assert_sorted_in_small_pieces(log.archive(), ROWS // 2)
