@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.bands import BANDS
 from footfall.functions.columns import named
-from footfall.functions.kinds import KIND_COUNTS, LOAD_DATE
+from footfall.functions.kinds import KIND_COUNTS
 from footfall.operators import cohorts, sampling
 from footfall.operators.actions import date_span
-from footfall.operators.joins import lookup_join
 from footfall.operators.tasks import parse_tasks
 from footfall.plans import comparisons, corrections, discovery, nightly, publishing, runs
 from footfall.plans.analysis import DEFAULT_SETTINGS, Analysis, ReportSettings, analyses, for_all_tasks
@@ -24,7 +23,9 @@ from footfall.sources.database import Database
 from footfall.sources.folders import output_folder
 from footfall.sources.results import ResultStore, TaskTable
 from footfall.sources.shop import Shop
+from footfall.sources.sizing import bounded_tasks
 from footfall.sources.versioned import replace_table
+from footfall.upkeep.quality import count_by_load_date
 
 DEFAULT_TASK_ID = 2
 
@@ -70,11 +71,9 @@ def load_catalog_tables(
     database = database or f"footfall_{hashlib.sha256(location.path.encode()).hexdigest()[:12]}"
     log, users = (catalog.read_as_stored(spark, data_dir, table) for table in (schemas.LOG, schemas.USERS))
     shop = catalog.load_warehouse(log, users, database, location)
-    return (
-        lookup_join(shop.log, shop.users.selectExpr("user_id", "true AS is_known"), ["user_id"], "left")
-        .groupBy(*named(load_date=LOAD_DATE))
-        .agg(*named(action_rows="count(*)", **KIND_COUNTS, known_user_rows="count(is_known)"))
-    )
+    # The catalog does not know the size of a partitioned table, so the loaded files stand in for it.
+    with bounded_tasks(log):
+        return count_by_load_date(shop.log, shop.users, **KIND_COUNTS).drop("unknown_user")
 
 
 def parse_task_params(spark: SparkSession, data_dir: str) -> DataFrame:

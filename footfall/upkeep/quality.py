@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from footfall.functions.clock import day_of
-from footfall.functions.columns import named, over, row_hash
+from footfall.functions.columns import named, over, row_hash, totals
 from footfall.functions.kinds import DISTINCT_SESSIONS, HAS_SESSION, HAS_USER, LOAD_DATE
 from footfall.functions.parsing import id_list, valid_date, valid_time
 from footfall.operators.actions import ID_LISTS, timed
@@ -14,6 +14,7 @@ from footfall.sources.folders import Folder
 from footfall.sources.schemas import ACTION_COLUMNS, LOG
 from footfall.sources.shop import table_in
 from footfall.sources.sizing import bounded_tasks
+from footfall.sources.staging import stage, workspace
 from footfall.sources.tables import create_exact_log, create_log, is_scattered
 
 # The faults that send a raw row to the quarantine.
@@ -35,19 +36,33 @@ def audit(log: DataFrame, users: DataFrame, folder: Folder) -> DataFrame:
     accepted = create_exact_log(log.where(f"({faulty}) IS NOT TRUE"), table_in(folder, LOG))
     rejected = log.where(faulty).selectExpr("*", f"array_compact(array({found})) AS reasons")
     written = accepted.unionByName(create_exact_log(rejected, folder / "quarantine"), allowMissingColumns=True)
-    return (
-        lookup_join(written, users.selectExpr("user_id", "true AS is_known"), ["user_id"], "left")
-        .groupBy(*named(load_date=LOAD_DATE))
-        .agg(
-            *named(
-                action_rows="count(*)",
-                **{fault: f"count_if(array_contains(reasons, '{fault}'))" for fault in FAULTS},
-                rejected_rows="count(reasons)",
-                unknown_user=f"count_if({HAS_USER} AND is_known IS NULL)",
-                half_click="count_if((click_category_id IS NULL) <> (click_product_id IS NULL))",
-            )
-        )
+    counts = count_by_load_date(
+        written,
+        users,
+        **{fault: f"count_if(array_contains(reasons, '{fault}'))" for fault in FAULTS},
+        rejected_rows="count(reasons)",
+        half_click="count_if((click_category_id IS NULL) <> (click_product_id IS NULL))",
     )
+    return counts.select("load_date", "action_rows", *FAULTS, "rejected_rows", "unknown_user", "half_click")
+
+
+def count_by_load_date(log: DataFrame, users: DataFrame, **counts: str) -> DataFrame:
+    """Per load date: its ``action_rows``, other ``counts`` that add up, ``known_user_rows`` and ``unknown_user``.
+
+    The last two count the rows that name a user who is among ``users``, or is not. A user is looked up once per date,
+    and all counting is done here, in tasks of bounded size.
+    """
+    counts = {"action_rows": "count(*)", **counts}
+    # Spark judges the ids by their stored size, a small part of what a broadcast of them would take in every task.
+    known = users.selectExpr("user_id", "true AS is_known").hint("merge")
+    with workspace(log.sparkSession) as keep, bounded_tasks(log.select("user_id").union(users.select("user_id"))):
+        per_user = log.groupBy("user_id", *named(load_date=LOAD_DATE)).agg(*named(**counts))
+        users_found = named(
+            known_user_rows="sum(IF(is_known, action_rows, 0))",
+            unknown_user=f"sum(IF({HAS_USER} AND is_known IS NULL, action_rows, 0))",
+        )
+        checked = lookup_join(per_user, known, ["user_id"], "left", keep=keep)
+        return stage(checked.groupBy("load_date").agg(*totals(*counts), *users_found))
 
 
 def without_copies(log: DataFrame, counted: bool = False) -> DataFrame:

@@ -9,6 +9,7 @@ from footfall.behaviour import history, retargeting
 from footfall.operators.tasks import task_batches
 from footfall.plans import analysis
 from footfall.plans.corrections import CorrectedLog
+from footfall.plans.queries import load_catalog_tables
 from footfall.sketches import lookalikes
 from footfall.sources import sizing
 from footfall.sources.schemas import LOG
@@ -206,3 +207,30 @@ def test_a_move_to_the_archive_sorts_the_log_in_small_pieces(shop, folder, one_l
     log.move_sessions_before(date(2024, 3, 4))
     assert_sorted_in_small_pieces(log.live(), ROWS // 2)
     assert_sorted_in_small_pieces(log.archive(), ROWS // 2)
+
+
+@pytest.mark.parametrize("job", [action_quality_audit, load_catalog_tables])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_users_are_looked_up_once_per_date_in_small_tasks(
+    spark, busy_shop, settings, one_large_task, monkeypatch, job, broadcast_limit
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    frames = type(spark.range(0))
+    joined = measure_calls(monkeypatch, frames, "join", lambda rows: (rows.count(), comparing.largest_share(rows)))
+    comparing.assert_matches_sql(job, job(spark, busy_shop), busy_shop)
+    ((rows, share),) = joined
+    assert rows == 2 * 150 and share < 1 / 2
+
+
+def test_an_audit_never_broadcasts_the_users(shop, folder, monkeypatch):
+    join, plans = quality.lookup_join, []
+
+    def recording(*arguments, **options):
+        joined = join(*arguments, **options)
+        plans.append(joined._jdf.queryExecution().executedPlan().toString())
+        return joined
+
+    monkeypatch.setattr(quality, "lookup_join", recording)
+    quality.audit(shop.log, shop.users, folder)
+    (plan,) = plans
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
