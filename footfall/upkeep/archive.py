@@ -15,7 +15,7 @@ from footfall.sources import schemas
 from footfall.sources.folders import Folder, OwnFolder
 from footfall.sources.listing import files_under
 from footfall.sources.sizing import bounded_tasks
-from footfall.sources.staging import Keep, workspace
+from footfall.sources.staging import Keep, stage, workspace
 from footfall.sources.tables import COMPACT, create_exact_log, create_table, literal_table
 from footfall.sources.versioned import Ledger
 from footfall.upkeep.accounts import inherited_sessions, join_owners, verify_erasure
@@ -127,10 +127,10 @@ class ArchivedLog:
         return unused.select("path", "size")
 
     def sizes(self) -> DataFrame:
-        """Per load date, the rows and sessions that each tier holds."""
+        """Per load date, the rows and sessions that each tier holds, counted at once in tasks of bounded size."""
         both = self.live().selectExpr("*", "true AS is_live").union(self.archive().selectExpr("*", "false"))
         parts = both.groupBy(*named(load_date=LOAD_DATE), "is_live", "session_id").count()
-        return parts.groupBy("load_date").agg(
+        sizes = parts.groupBy("load_date").agg(
             *named(
                 live_rows="sum(IF(is_live, count, 0))",
                 archived_rows="sum(IF(is_live, 0, count))",
@@ -138,6 +138,8 @@ class ArchivedLog:
                 archived_sessions=f"count_if(NOT is_live AND {HAS_SESSION})",
             )
         )
+        with bounded_tasks(both):
+            return stage(sizes)
 
     @property
     def _state(self) -> dict:

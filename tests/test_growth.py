@@ -17,7 +17,7 @@ from footfall.sources.shop import Shop, table_path
 from footfall.streaming.reports import LiveReports
 from footfall.upkeep import quality
 from footfall.upkeep.archive import ArchivedLog
-from footfall.upkeep.queries import action_quality_audit, erase_closed_accounts
+from footfall.upkeep.queries import action_quality_audit, archive_old_sessions, erase_closed_accounts
 from footfall.upkeep.spellings import spelling_map
 from tests import comparing
 from tests.shops import action, write_rows
@@ -234,3 +234,21 @@ def test_an_audit_never_broadcasts_the_users(shop, folder, monkeypatch):
     quality.audit(shop.log, shop.users, folder)
     (plan,) = plans
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_the_tiers_are_counted_by_as_many_tasks_as_the_log_needs(spark, busy_shop, shop, folder, one_large_task):
+    log, context = ArchivedLog(folder, shop.log), spark.sparkContext
+    log.move_sessions_before(date(2024, 3, 4))
+    context.setLocalProperty("spark.jobGroup.id", folder.path)
+    try:
+        sizes = log.sizes().toArrow()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    comparing.assert_matches_sql(archive_old_sessions, sizes, busy_shop)
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    ids = {stage for job in tracker.getJobIdsForGroup(folder.path) for stage in tracker.getJobInfo(job).stageIds}
+    stages = filter(None, map(tracker.getStageInfo, sorted(ids)))
+    reading, merging, *_ = (stage.numCompletedTasks for stage in stages if stage.numCompletedTasks)
+    assert reading >= FILES and merging > 1
